@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from zoneinfo import available_timezones
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,9 +22,6 @@ from tideline.functions.windows import CustomWindows, contains, require_at_least
 CALENDAR_START_MS = -2_208_988_800_000
 CALENDAR_END_MS = 32_503_680_000_000
 
-# The shape of an IANA region name, Area/Location, as opposed to an offset or an abbreviation.
-REGION_NAME = r"\A[A-Za-z]+(/[A-Za-z0-9_+-]+)+\z"
-
 
 def on_calendar(time: Column | str) -> Column:
     """Whether ``time`` lies in the years 1900 to 2999."""
@@ -62,10 +61,9 @@ def cumulative(period_ms: int, step_ms: int) -> CustomWindows:
 
 
 def region_or_utc(zone: Column) -> Column:
-    """``zone`` if it is exactly the name of a known IANA region, else ``UTC``."""
-    new_year = (F.lit(part) for part in (2000, 1, 1, 0, 0, 0))
-    known = F.try_make_timestamp(*new_year, zone).isNotNull()
-    return F.when(zone.rlike(REGION_NAME) & known, zone).otherwise("UTC")
+    """``zone`` if it is exactly an IANA region name, of the form Area/Location, else ``UTC``."""
+    regions = " ".join(sorted(name for name in available_timezones() if "/" in name))
+    return F.when(F.array_contains(F.split(F.lit(regions), " "), zone), zone).otherwise("UTC")
 
 
 def local_date(time: Column | str, zone: Column) -> Column:

@@ -30,6 +30,11 @@ def floor_to(time: Column | str, step_ms: int | Column) -> Column:
     return time - F.pmod(time, long(step_ms))
 
 
+def floor_div(number: Column | str, divisor: int | Column) -> Column:
+    """Whole-number division that goes down, not towards zero, for negative numbers."""
+    return F.call_function("div", floor_to(number, divisor), long(divisor))
+
+
 def steps_covering(start: Column | str, end: Column | str, step_ms: int | Column) -> Column:
     """The starts of all aligned steps that the non-empty interval ``[start, end)`` touches."""
     last = floor_to(as_column(end) - 1, step_ms)
@@ -38,8 +43,7 @@ def steps_covering(start: Column | str, end: Column | str, step_ms: int | Column
 
 def wall_clock_to_millis(timestamp: Column | str) -> Column:
     """Read a TIMESTAMP_NTZ as UTC, floored to milliseconds."""
-    micros = F.timestamp_diff("MICROSECOND", _epoch(), as_column(timestamp))
-    return F.call_function("div", floor_to(micros, 1_000), F.lit(1_000))
+    return floor_div(F.timestamp_diff("MICROSECOND", _epoch(), as_column(timestamp)), 1_000)
 
 
 def millis_to_wall_clock(time: Column | str) -> Column:
@@ -49,8 +53,7 @@ def millis_to_wall_clock(time: Column | str) -> Column:
 
 def millis_to_date(time: Column | str) -> Column:
     """The UTC date at ``time``."""
-    days = F.call_function("div", floor_to(time, DAY_MS), F.lit(DAY_MS))
-    return F.date_from_unix_date(days.cast("int"))
+    return F.date_from_unix_date(floor_div(time, DAY_MS).cast("int"))
 
 
 def date_to_millis(date: Column | str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.columns import IS_LATE, TIME
-from tideline.functions.times import floor_to, long
+from tideline.functions.times import floor_div, long
 from tideline.functions.windows import Sliding
 
 # Floating-point sums may differ by this share of the values' total magnitude.
@@ -24,9 +24,8 @@ def balance(
     What was delivered comes from ``placed``, the pairs of event and window. Returns ``n_events``,
     ``n_untimed``, ``n_unassigned``, and the count and value of the counted and the late pairs.
     """
-    newest = floor_to(TIME, windows.slide_ms)
-    last_missed = floor_to(F.col(TIME) - windows.size_ms, windows.slide_ms)
-    n_windows = F.call_function("div", newest - last_missed, long(windows.slide_ms))
+    n_begun = floor_div(TIME, windows.slide_ms)
+    n_windows = n_begun - floor_div(F.col(TIME) - windows.size_ms, windows.slide_ms)
     amount, late = F.col(value).cast("double"), F.col(IS_LATE)
     read = {
         "n_events": long(1),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.columns import END, IS_LATE, SEQ, TIME, WM_BEFORE
-from tideline.functions.times import floor_to, long
+from tideline.functions.times import floor_div, floor_to, long
 from tideline.functions.windows import Tumbling, require_at_least, timed
 from tideline.operators.percentiles import N_THROUGH, N_VALUES, at_rank, rank_values
 from tideline.operators.watermarked_sessions import place_in_sessions
@@ -110,7 +110,7 @@ def _with_needed(stamped: DataFrame, end: Column) -> DataFrame:
 def _meet_targets(needs: DataFrame, permilles: Sequence[int]) -> DataFrame:
     def target(permille: int) -> Column:
         n = F.col(N_VALUES)
-        allowed = F.call_function("div", n * permille, F.lit(1000))
+        allowed = floor_div(n * permille, 1000)
         return F.struct(
             F.lit(permille).alias("target_permille"),
             F.zeroifnull(F.max(allowed)).alias("n_allowed"),

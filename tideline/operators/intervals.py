@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.columns import END, START, TIME
 from tideline.functions.aggregates import Aggregates, merged
-from tideline.functions.times import floor_to, long, steps_covering
+from tideline.functions.times import floor_div, floor_to, long, steps_covering
 from tideline.functions.windows import contains
 from tideline.operators.joins import join_on_keys
 from tideline.operators.running import Frame, running_sum, with_running
@@ -78,12 +79,13 @@ def join_periods(events: DataFrame, periods: DataFrame, start: str, end: str) ->
     """
     length = F.greatest(F.col(end).cast("double") - F.col(start), F.lit(1.0))
     width = F.pow(TILE_BASE, F.floor(F.log(float(TILE_BASE), length))).cast("long")
+    tile_of = partial(floor_div, divisor=F.col(_TILE_MS))
     periods = periods.where(F.col(start) < F.col(end)).withColumn(_TILE_MS, width)
     widths = sorted(periods.agg(F.collect_set(_TILE_MS)).first()[0])
-    tiled = periods.withColumn(_TILE, F.explode(steps_covering(start, end, F.col(_TILE_MS))))
+    tiled = periods.withColumn(_TILE, F.explode(F.sequence(tile_of(start), tile_of(F.col(end) - 1))))
     return (
         events.withColumn(_TILE_MS, F.explode(F.lit(widths).cast("array<long>")))
-        .withColumn(_TILE, floor_to(TIME, F.col(_TILE_MS)))
+        .withColumn(_TILE, tile_of(TIME))
         .join(tiled, [_TILE_MS, _TILE])
         .where(contains(TIME, start, end))
         .drop(_TILE_MS, _TILE)

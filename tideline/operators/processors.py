@@ -23,13 +23,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tideline.columns import SEQ, WM_BEFORE
-from tideline.functions.times import LONG_MIN, long
+from tideline.functions.times import LONG_MAX, LONG_MIN, long
 from tideline.operators.ranges import RANGE, Ranges
 from tideline.operators.running import Running, with_carried
 from tideline.runtime.session import ship_package
 
-STRETCH = "stretch"
-CARRIED = "carried"
+# The columns that Processor.split adds.
+STRETCH = "_stretch"
+CARRIED = "_carried"
+
 _KEY = "_key"
 _FIRST = "_first"
 
@@ -68,8 +70,12 @@ class Processor(ABC):
         """Give up whatever is still held: the key, or this stretch of it, has ended."""
         return ()
 
+    def due_ms(self) -> int:
+        """The watermark at which a stream should call :meth:`on_watermark` for an idle key."""
+        return LONG_MAX
+
     def split(self, events: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add a ``stretch`` number and a ``carried`` struct. By default keys stay whole."""
+        """Add a ``STRETCH`` number and a ``CARRIED`` struct. By default keys stay whole."""
         return events
 
     def combine(self, output: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -110,6 +116,14 @@ def process(events: DataFrame, keys: Sequence[str], processor: Processor) -> Dat
     return processor.combine(processed.select(f"{_KEY}.*", *output.names), keys)
 
 
+def to_arrays(chunks: Sequence[Chunk], schema: pa.Schema) -> list[pa.Array]:
+    """Join output chunks into one Arrow array per field."""
+    return [
+        pa.concat_arrays([pa.array(chunk[field.name], field.type, from_pandas=True) for chunk in chunks])
+        for field in schema
+    ]
+
+
 def _run_partition(
     processor: Processor, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -144,8 +158,5 @@ def _to_batch(emitted: list[tuple[pa.Array, Chunk]], schema: pa.Schema) -> Itera
         return
     keys, chunks = zip(*emitted)
     lengths = [len(chunk[schema.names[0]]) for chunk in chunks]
-    arrays = [pa.concat_arrays(keys).take(np.repeat(np.arange(len(keys)), lengths))]
-    for name, kind in zip(schema.names, schema.types):
-        parts = [pa.array(chunk[name], kind, from_pandas=True) for chunk in chunks]
-        arrays.append(pa.concat_arrays(parts))
-    yield pa.record_batch(arrays, names=[_KEY, *schema.names])
+    repeated = pa.concat_arrays(keys).take(np.repeat(np.arange(len(keys)), lengths))
+    yield pa.record_batch([repeated, *to_arrays(chunks, schema)], names=[_KEY, *schema.names])

@@ -66,7 +66,8 @@ class JobSettings:
     def watermark(self) -> HoldBack:
         return HoldBack(self.lateness_ms)
 
-    def query(self, keys: Sequence[str], value: str) -> WindowedQuery:
+    def query(self, keys: Sequence[str], value: str, watermarked: bool = True) -> WindowedQuery:
         """The query that aggregates column ``value`` per ``keys`` with these settings."""
         aggregates = {VALUE: BUILT_IN[self.agg_name](value)}
-        return WindowedQuery(keys, self.windows(), aggregates, self.watermark())
+        watermark = self.watermark() if watermarked else None
+        return WindowedQuery(keys, self.windows(), aggregates, watermark)

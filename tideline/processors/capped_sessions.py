@@ -86,11 +86,11 @@ class CappedSessions(Processor):
         )
         large = Ranges.sample(moments, [TIME], keys, n_rows=n_moments).is_split()
         block = floor_to(TIME, self._cap_ms * BLOCK_SESSIONS)
-        blocks = moments.withColumn(STRETCH, F.when(large, block))
-        exits = process(blocks.where(large), [*keys, STRETCH], _BlockExits(*self._limits))
-        entries = process(exits, keys, _BlockEntries(*self._limits))
-        carried = entries.select(*keys, STRETCH, F.struct("first_ms", "last_ms").alias(CARRIED))
-        return join_on_keys(blocks, materialize(carried, "entries").rows, [*keys, STRETCH], "left")
+        blocks, per_block = moments.withColumn("block", F.when(large, block)), [*keys, "block"]
+        exits = process(blocks.where(large), per_block, _BlockExits(*self._limits))
+        entries = materialize(process(exits, keys, _BlockEntries(*self._limits)), "entries").rows
+        carried = entries.select(*per_block, F.struct("first_ms", "last_ms").alias(CARRIED))
+        return join_on_keys(blocks, carried, per_block, "left").withColumnRenamed("block", STRETCH)
 
     def combine(self, output: DataFrame, keys: Sequence[str]) -> DataFrame:
         return output.groupBy(*keys, "first_ms").agg(
@@ -168,9 +168,9 @@ class _BlockExits(Processor):
 class _BlockEntries(Processor):
     """Follows a key's exit tables and emits, for each block, the session open as it begins."""
 
-    inputs = (STRETCH, "entry_ms", "exit_ms", "earliest_ms", "latest_ms")
-    order_by = (STRETCH, "entry_ms")
-    output = f"{STRETCH} bigint, first_ms bigint, last_ms bigint"
+    inputs = ("block", "entry_ms", "exit_ms", "earliest_ms", "latest_ms")
+    order_by = ("block", "entry_ms")
+    output = "block bigint, first_ms bigint, last_ms bigint"
 
     def __init__(self, gap_ms: int, cap_ms: int):
         self._gap_ms, self._cap_ms = gap_ms, cap_ms
@@ -187,4 +187,4 @@ class _BlockEntries(Processor):
                 entries.append((block, self._first_ms, self._last_ms))
                 self._first_ms, self._last_ms = max(self._first_ms, exit_ms), latest_ms
         if entries:
-            yield dict(zip((STRETCH, "first_ms", "last_ms"), np.array(entries).T))
+            yield dict(zip(("block", "first_ms", "last_ms"), np.array(entries).T))

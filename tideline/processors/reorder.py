@@ -66,6 +66,9 @@ class Reorder(Processor):
     def flush(self) -> Iterator[Chunk]:
         return self.on_watermark(LONG_MAX)
 
+    def due_ms(self) -> int:
+        return int(self._times.min(initial=LONG_MAX))
+
     def split(self, events: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Cut along the order of release, so that no held event has to cross a cut."""
         on_time = F.coalesce(F.col(TIME) >= F.col(WM_BEFORE), F.lit(True))

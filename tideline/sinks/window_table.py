@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tideline.columns import END, START
 from tideline.functions.aggregates import Aggregates, finish, kinds, maximum, total
-from tideline.functions.times import WEEK_MS, floor_to, long, steps_covering
+from tideline.functions.times import WEEK_MS, floor_div, long, steps_covering
 from tideline.functions.windows import Session, Windows, require_at_least
 from tideline.operators.states import merge_states, partial_states
 from tideline.runtime.files import SharedPath
@@ -105,8 +105,7 @@ class WindowTable:
         return self.log.read(list(commit["shards"].values()), commit["schema"])
 
     def _shard_of(self, time: Column | str) -> Column:
-        number = F.call_function("div", floor_to(time, self._shard_ms), long(self._shard_ms))
-        return F.pmod(number, MAX_SHARDS)
+        return F.pmod(floor_div(time, self._shard_ms), MAX_SHARDS)
 
     def _touched(self, new: DataFrame) -> list[str]:
         """The shards that hold a row which the new states could change, or will receive one."""

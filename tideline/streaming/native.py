@@ -22,9 +22,9 @@ CLOCK = "_clock"
 # Spark's watermark starts at 1970 and would drop anything older, so the clock runs this far ahead.
 CLOCK_OFFSET_MS = 1_000_000 * DAY_MS
 
-# An event at this time, in the year 33658, closes every window before it and so flushes a stream.
+# An event at this time, in the year 5138, closes every window before it and so flushes a stream.
 # Its own window never closes. The stream can take no input after it.
-END_OF_INPUT_MS = 10**15
+END_OF_INPUT_MS = 10**14
 
 
 def with_clock(stream: DataFrame, lateness_ms: int) -> DataFrame:
