@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from tideline import Session, Sliding
 from tideline.runtime.scratch import literal_table
 
 SCHEMA = "seq bigint, key string, value double, event_ms bigint"
@@ -95,11 +96,20 @@ def session_windows(stamped: Iterable[tuple[Event, float]], gap: int) -> Outcome
     return outcome
 
 
+def run(events: Iterable[Event], windows: Sliding | Session, lateness_ms: int | None) -> Outcome:
+    """The outcome of a whole query. A lateness of ``None`` means that there is no watermark."""
+    stamped = with_watermarks(events, math.inf if lateness_ms is None else lateness_ms)
+    if isinstance(windows, Session):
+        return session_windows(stamped, windows.gap_ms)
+    return fixed_windows(stamped, windows.size_ms, windows.slide_ms)
+
+
 def capped_sessions(events: Iterable[Event], gap: int, cap: int) -> list[tuple]:
     by_key = defaultdict(list)
     for event in sorted((e for e in events if e.event_ms is not None), key=lambda e: e.event_ms):
         sessions, time = by_key[event.key], event.event_ms
-        if not sessions or time >= min(sessions[-1][-1].event_ms + gap, sessions[-1][0].event_ms + cap):
+        current = sessions[-1] if sessions else []
+        if not current or time >= min(current[-1].event_ms + gap, current[0].event_ms + cap):
             sessions.append([])
         sessions[-1].append(event)
     return [
@@ -117,7 +127,8 @@ def messy_feed(seed: int, n_events: int = 1500, step_ms: int = 20) -> list[Event
         seq += rng.choice([1, 1, 7, 10**9])
         time = (number - n_events // 3) * step_ms
         time -= rng.randrange(step_ms * rng.choice([3, 3, 3, 20, 20, 150]))
-        time = rng.choices([time, time // 100 * 100, time + 300, -(10**12), None], [80, 17, 1, 1, 1])[0]
+        clocks = [time, time // 100 * 100, time + 300, -(10**12), None]
+        time = rng.choices(clocks, [80, 17, 1, 1, 1])[0]
         key = rng.choices(["hot", "warm", "Warm", "", None], [10, 4, 2, 1, 1])[0]
         value = rng.choices([rng.randrange(-500, 5000) / 100, None], [9, 1])[0]
         events.append(Event(seq, key, value, time))

@@ -33,7 +33,8 @@ def zone_sessions(trips):
 
 def both_kinds(outcome, summary):
     windows = [("window", *row[:3], None, *row[3:]) for row in outcome.window_rows(summary)]
-    return windows + [("late", e.key, start, end, e.seq, 1, e.value) for e, start, end in outcome.late]
+    late = [("late", e.key, start, end, e.seq, 1, e.value) for e, start, end in outcome.late]
+    return windows + late
 
 
 def test_session_fare_job(spark, data_dir, bursts):
@@ -64,7 +65,8 @@ def test_session_fare_percentiles(spark, data_dir, zone_sessions):
 
 
 def test_supplied_watermark_sessions(spark, duck, data_dir, trips):
-    marks = duck.sql("SELECT seq, watermark_ms FROM feed_marks WHERE watermark_ms NOTNULL").fetchall()
+    sent = duck.sql("SELECT seq, watermark_ms FROM feed_marks WHERE watermark_ms NOTNULL")
+    marks = sent.fetchall()
     last = max(mark for _, mark in marks)
     rows = session_windows(with_watermarks(trips, marks=marks), 2000).window_rows(sum)
     expected = [(*row, "watermark" if row[2] <= last else "flush") for row in rows]
@@ -82,8 +84,10 @@ def test_configured_window_jobs(spark, duck, data_dir, folder, trips):
     defaults = ("tumbling", "sum", 1000, 500, 2000, 500)
     expected = []
     for spec_id, *chosen in duck.sql("FROM job_specs").fetchall():
-        kind, agg, size, slide, gap, lateness = (d if c is None else c for c, d in zip(chosen, defaults))
-        durations = {"tumbling": (size, size), "sliding": (size, slide), "session": (gap,)}.get(kind)
+        filled = (default if own is None else own for own, default in zip(chosen, defaults))
+        kind, agg, size, slide, gap, lateness = filled
+        by_kind = {"tumbling": (size, size), "sliding": (size, slide), "session": (gap,)}
+        durations = by_kind.get(kind)
         faults = {
             "bad_agg": agg not in summaries,
             "bad_kind": durations is None,
@@ -125,15 +129,16 @@ def test_session_holdback_search(spark, data_dir, trips):
 
 
 def test_capped_courier_shifts(spark, duck, data_dir):
-    rows = duck.sql("SELECT delivery_id, courier_id, duration_s, event_ms FROM deliveries").fetchall()
-    expected = brute_force.capped_sessions([Event(*row) for row in rows], 1_800_000, 7_200_000)
+    rows = duck.sql("SELECT delivery_id, courier_id, duration_s, event_ms FROM deliveries")
+    expected = brute_force.capped_sessions(map(Event._make, rows.fetchall()), 1_800_000, 7_200_000)
     assert_rows(custom_processing.capped_courier_shifts(spark, data_dir), expected)
 
 
 def test_session_gap_fit(spark, duck, data_dir):
     couriers = duck.sql(
         "SELECT city_id, list(DISTINCT event_ms) FROM deliveries "
-        "WHERE city_id NOTNULL AND courier_id NOTNULL AND event_ms NOTNULL GROUP BY city_id, courier_id"
+        "WHERE city_id NOTNULL AND courier_id NOTNULL AND event_ms NOTNULL "
+        "GROUP BY city_id, courier_id"
     )
     pauses = defaultdict(list)
     for city, times in couriers.fetchall():

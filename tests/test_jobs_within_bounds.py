@@ -9,6 +9,7 @@ from threading import Event
 import pytest
 
 from tests.brute_force import assert_settled_clusters
+from tideline.functions.times import DAY_MS
 from tideline.jobs import ingestion, percentiles, predictions, specifications, streams, trip_windows
 from tideline.jobs.common import HISTORY_END_MS
 from tideline.jobs.predictions import TRIP_TRAINING_END_MS
@@ -31,7 +32,8 @@ def assert_binomial(observed, n, share):
 def test_approx_distinct_riders(spark, duck, data_dir):
     exact = duck.sql(f"""
         SELECT zone_key, {floored(300_000)} - back, count(*), count(DISTINCT rider_id)
-        FROM (SELECT *, unnest([0, 300000]) AS back FROM trips WHERE event_ms NOTNULL) GROUP BY ALL""")
+        FROM (SELECT *, unnest([0, 300000]) AS back FROM trips WHERE event_ms NOTNULL)
+        GROUP BY ALL""")
     truth = by_key(exact.fetchall())
     found = by_key(trip_windows.approx_distinct_riders(spark, data_dir).collect())
     assert found.keys() == truth.keys()
@@ -70,8 +72,8 @@ def test_sketched_percentiles(spark, duck, data_dir, job, key, size_ms):
         assert n == len(values)
         for percent, value in zip((50, 99), estimates):
             rank, slack = math.ceil(percent * n / 100), math.ceil(n / 200)
-            assert value in values
-            assert bisect_left(values, value) + 1 - slack <= rank <= bisect_right(values, value) + slack
+            lowest, highest = bisect_left(values, value) + 1, bisect_right(values, value)
+            assert value in values and lowest - slack <= rank <= highest + slack
 
 
 def test_synthetic_events(spark, duck, data_dir):
@@ -92,13 +94,15 @@ def test_inject_disorder(spark, duck, data_dir):
     for delayed, low, high in [(True, -2000, -1), (False, -250, 250)]:
         shifts = [row.event_ms - row.original_ms for row in rows if row.delayed == delayed]
         assert low <= min(shifts) and max(shifts) <= high
-        assert abs(fmean(shifts) - (low + high) / 2) <= 5 * (high - low) / math.sqrt(12 * len(shifts))
+        standard_error = (high - low) / math.sqrt(12 * len(shifts))
+        assert abs(fmean(shifts) - (low + high) / 2) <= 5 * standard_error
 
 
 def test_late_count_nowcast_keeps_up_with_each_gateways_plain_rate(spark, duck, data_dir):
     exact = duck.sql(f"""
         WITH judged AS (
-          SELECT gateway, {floored(60_000)} AS minute_ms, minute_ms < {TRIP_TRAINING_END_MS} AS past,
+          SELECT gateway, {floored(60_000)} AS minute_ms,
+                 minute_ms < {TRIP_TRAINING_END_MS} AS past,
                  {floored(1000)} + 1500 <= max(event_ms) OVER (ORDER BY seq) AS late
           FROM trips WHERE event_ms NOTNULL),
         rates AS (SELECT gateway, count_if(late) / count_if(NOT late) AS rate
@@ -113,11 +117,11 @@ def test_late_count_nowcast_keeps_up_with_each_gateways_plain_rate(spark, duck,
 
 
 def test_route_demand_forecast_keeps_up_with_weekday_means(spark, duck, data_dir):
-    days = duck.sql(f"SELECT route_key, {floored(86_400_000)} FROM deliveries WHERE event_ms NOTNULL")
-    counts, week_ms = Counter(days.fetchall()), 604_800_000
+    days = duck.sql(f"SELECT route_key, {floored(DAY_MS)} FROM deliveries WHERE event_ms NOTNULL")
+    counts, week_ms = Counter(days.fetchall()), 7 * DAY_MS
     routes = {route for route, day in counts if 0 < HISTORY_END_MS - day <= 7 * week_ms}
     found = by_key(predictions.route_demand_forecast(spark, data_dir).collect())
-    assert set(found) == {(r, HISTORY_END_MS + day * 86_400_000) for r in routes for day in range(7)}
+    assert set(found) == {(r, HISTORY_END_MS + day * DAY_MS) for r in routes for day in range(7)}
     error = plain_error = 0
     for (route, day), (n, predicted) in found.items():
         assert n == counts[route, day] and predicted >= 0
@@ -148,7 +152,8 @@ def test_route_profile_clusters(spark, duck, data_dir):
         SELECT route_key, list((event_ms % 86400000 + 86400000) % 86400000 // 3600000)
         FROM deliveries WHERE event_ms NOTNULL GROUP BY ALL HAVING count(*) >= 20""")
     hours = dict(exact.fetchall())
-    routes, sizes, numbers, distances = zip(*predictions.route_profile_clusters(spark, data_dir).collect())
+    rows = predictions.route_profile_clusters(spark, data_dir).collect()
+    routes, sizes, numbers, distances = zip(*rows)
     assert dict(zip(routes, sizes)) == {route: len(own) for route, own in hours.items()}
     profiles = [[hours[r].count(hour) / len(hours[r]) for hour in range(24)] for r in routes]
     assert_settled_clusters(profiles, numbers, distances, k=4, tolerance=0.001)
@@ -170,16 +175,19 @@ def test_a_timed_run_drains_the_whole_feed(spark, data_dir, default_run):
 def test_a_cancelled_run_reports_what_it_had_read(spark, data_dir, default_run):
     cancelled = Event()
     cancelled.set()
-    report = streams.stream_timed_drain(spark, data_dir, duration_s=3600, cancelled=cancelled).first()
-    assert report.stopped_by == "cancel" and 0 < report.n_flushed < report.n_windows < default_run[0]
+    report = streams.stream_timed_drain(spark, data_dir, None, 3600, cancelled).first()
+    assert report.stopped_by == "cancel"
+    assert 0 < report.n_flushed < report.n_windows < default_run[0]
 
 
 def test_the_health_table_accounts_for_every_batch(spark, duck, data_dir, default_run):
     n_windows, n_flushed, _, n_late = default_run
     rows = sorted(streams.stream_health_monitor(spark, data_dir).collect())
     assert len(rows) > 1
-    assert [(sum(row.n_events for row in rows),)] == duck.sql("SELECT count(*) FROM trips").fetchall()
+    ((n_trips,),) = duck.sql("SELECT count(*) FROM trips").fetchall()
+    assert sum(row.n_events for row in rows) == n_trips
     assert sum(row.n_late for row in rows) == n_late
     assert sum(row.n_published for row in rows) == n_windows - n_flushed
     assert rows[-1].n_open_windows == n_flushed
-    assert 0 < rows[-1].p50_latency_ms <= rows[-1].p99_latency_ms == max(row.latency_ms for row in rows)
+    slowest_ms = max(row.latency_ms for row in rows)
+    assert 0 < rows[-1].p50_latency_ms <= rows[-1].p99_latency_ms == slowest_ms

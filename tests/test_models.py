@@ -45,7 +45,8 @@ def test_clusters_are_settled_and_the_same_under_any_partitioning(spark):
     rows = cluster(table, ["id"], "vector", 4, tolerance=0.01).collect()
     _, vectors, numbers, distances = zip(*rows)
     brute_force.assert_settled_clusters(vectors, numbers, distances, k=4, tolerance=0.01)
-    assert sorted(cluster(table.repartition(3), ["id"], "vector", 4, 0.01).collect()) == sorted(rows)
+    again = cluster(table.repartition(3), ["id"], "vector", 4, tolerance=0.01).collect()
+    assert sorted(again) == sorted(rows)
 
 
 @pytest.mark.parametrize("vectors", [[], [[0.1, 0.9]] * 3, [[0.1, 0.9], [0.7, 0.3], [0.1, 0.9]]])
@@ -59,8 +60,8 @@ def test_a_forecast_learns_only_from_its_weeks(spark):
     day_ms = 86_400_000
 
     def forecast(*days):
-        events = as_table(spark, [(None, day * day_ms) for day in days], "key string, event_ms bigint")
-        return sorted(forecast_week(events, ["key"], 14 * day_ms, n_weeks=2).collect(), key=lambda r: r[1])
+        events = as_table(spark, [(0, None, None, day * day_ms) for day in days])
+        return forecast_week(events, ["key"], 14 * day_ms, n_weeks=2).orderBy("day_ms").collect()
 
     learnt = forecast(2, 2, 9, 13)
     assert max(learnt, key=lambda row: row.predicted_n).day_ms == 16 * day_ms

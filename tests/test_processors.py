@@ -72,7 +72,8 @@ def test_reorder(spark, lateness_ms):
     for key, released in held.items():
         released.sort()
         for i, (time, seq) in enumerate(released):
-            expected.append((key, seq, time, False, i + 1, time - released[i - 1][0] if i else None))
+            pause = time - released[i - 1][0] if i else None
+            expected.append((key, seq, time, False, i + 1, pause))
     stamped = stamp(HoldBack(lateness_ms).feed(timed(as_table(spark, events))))
     assert_rows(process(stamped, ["key"], Reorder()), expected)
 

@@ -15,7 +15,8 @@ from tideline.operators import fixed_windows, watermarked_sessions
 from tideline.operators.audit import balance
 from tideline.operators.intervals import join_periods, peak_overlap
 from tideline.operators.sessions import label_sessions
-from tideline.operators.watermarked_sessions import place_in_sessions, with_outcomes
+from tideline.operators.watermarked_sessions import WatermarkedSessions
+from tideline.operators.watermarks import store_stamped
 
 MARKS = "seq bigint, watermark_ms bigint"
 
@@ -77,11 +78,7 @@ def test_hand_worked_cases(spark, windows, cases):
 
 
 def assert_follows_the_rules(spark, events, windows, lateness_ms):
-    stamped = with_watermarks(events) if lateness_ms is None else with_watermarks(events, lateness_ms)
-    if isinstance(windows, Session):
-        expected = brute_force.session_windows(stamped, windows.gap_ms)
-    else:
-        expected = brute_force.fixed_windows(stamped, windows.size_ms, windows.slide_ms)
+    expected = brute_force.run(events, windows, lateness_ms)
     watermark = None if lateness_ms is None else HoldBack(lateness_ms)
     query = WindowedQuery(["key"], windows, measures("value", "sum", "max"), watermark)
     result = query.evaluate(as_table(spark, events))
@@ -130,9 +127,10 @@ def test_a_backlog_sent_newest_first_is_rescued_far_beyond_the_first_horizon(spa
 def test_what_each_event_did_to_the_open_sessions(spark, finely_split, gap_ms, lateness_ms):
     events = messy_feed(gap_ms)
     fates = brute_force.session_windows(with_watermarks(events, lateness_ms), gap_ms).fates
-    placed = place_in_sessions(HoldBack(lateness_ms).feed(as_table(spark, events)), ["key"], gap_ms)
+    stamped = store_stamped(HoldBack(lateness_ms).feed(as_table(spark, events)))
+    outcomes = WatermarkedSessions(stamped, ["key"], gap_ms).outcomes()
     assert_rows(
-        with_outcomes(placed, ["key"], gap_ms).select("seq", "outcome", "rescued"),
+        outcomes.select("seq", "outcome", "rescued"),
         [(seq, *fate) for seq, fate in fates.items()],
     )
 
@@ -151,7 +149,8 @@ def test_events_are_labelled_with_their_numbered_session(spark, finely_split):
 
 
 def test_periods_of_any_length_hold_exactly_their_events(spark):
-    bounds = [(0, 1), (-50, 50), (-50, 50), (50, 4000), (-(2**63), 2**63 - 1), (9, 9), (9, -9), (None, 5)]
+    bounds = [(0, 1), (-50, 50), (-50, 50), (50, 4000), (-(2**63), 2**63 - 1)]
+    bounds += [(9, 9), (9, -9), (None, 5)]
     periods = [(number, *pair) for number, pair in enumerate(bounds)]
     events = messy_feed(12, 400)
     expected = [

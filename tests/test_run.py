@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests import brute_force
-from tests.brute_force import Event, as_table, messy_feed, with_watermarks
+from tests.brute_force import Event, as_table, messy_feed
 from tests.comparing import assert_rows
 from tideline import (
     HoldBack,
@@ -41,11 +41,7 @@ def test_batch_cuts_and_restarts_do_not_change_the_outcome(spark, folder, window
         run.process(as_table(spark, events[begin:end]), number)
     run.flush()
 
-    stamped = with_watermarks(events, lateness_ms) if lateness_ms else with_watermarks(events)
-    if isinstance(windows, Session):
-        expected = brute_force.session_windows(stamped, windows.gap_ms)
-    else:
-        expected = brute_force.fixed_windows(stamped, windows.size_ms, windows.slide_ms)
+    expected = brute_force.run(events, windows, lateness_ms)
     assert_rows(run.windows().drop("closed_by"), expected.window_rows(sum))
     assert_rows(run.late(), expected.late_rows())
     assert_rows(run.untimed(), [event for event in events if event.event_ms is None])
@@ -56,17 +52,19 @@ def test_a_window_is_published_once_as_soon_as_the_watermark_reaches_its_end(spa
     run.process(batch(spark, (1, 100), (2, 1499), (3, None)), 0)
     assert run.summary() == Summary(n_windows=0, n_late=0, n_untimed=1)
     run.process(batch(spark, (4, 1500), (5, 200)), 1)
-    assert_rows(run.windows(), [("z", 0, 1000, 1, 1.0, "watermark")])
+    first = ("z", 0, 1000, 1, 1.0, "watermark")
+    assert_rows(run.windows(), [first])
     run.flush()
     run.flush()
-    assert_rows(run.windows(), [("z", 0, 1000, 1, 1.0, "watermark"), ("z", 1000, 2000, 2, 2.0, "flush")])
+    assert_rows(run.windows(), [first, ("z", 1000, 2000, 2, 2.0, "flush")])
     assert run.summary() == Summary(n_windows=2, n_late=1, n_untimed=1)
     with pytest.raises(ValueError, match="flushed"):
         run.process(batch(spark, (6, 9000)), 2)
 
 
 def test_saved_sessions_are_bridged_and_rescue_old_events(spark, folder):
-    run = WindowedRun(spark, JobSettings("session", gap_ms=1000, lateness_ms=600).query(["key"], "value"), folder)
+    settings = JobSettings("session", gap_ms=1000, lateness_ms=600)
+    run = WindowedRun(spark, settings.query(["key"], "value"), folder)
     run.process(batch(spark, (1, 0), (2, 1500)), 0)
     run.process(batch(spark, (3, -1700), (4, -900), (5, 800), (6, -1700)), 1, flush=True)
     assert_rows(run.windows(), [("z", -1700, 2500, 5.0, "flush")])
@@ -116,5 +114,5 @@ def test_settings_name_their_first_fault(values, status):
 
 
 def test_settings_fill_in_defaults_and_ignore_what_the_kind_does_not_use():
-    settings = JobSettings.from_mapping({"size_ms": None, "slide_ms": 0, "gap_ms": -1, "spec_id": 7})
+    settings = JobSettings.from_mapping({"size_ms": None, "slide_ms": 0, "gap_ms": -1, "id": 7})
     assert (settings.windows(), settings.watermark()) == (Tumbling(1000), HoldBack(500))

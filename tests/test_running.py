@@ -77,4 +77,5 @@ def test_grouped_percentiles_with_nulls_and_a_hot_group(spark):
 def test_percentile_curve(spark, n_values):
     values = random.Random(n_values).choices(range(-200, 200), k=n_values)
     curve = percentile_curve(as_table(spark, [(v,) for v in values], "value bigint"), "value")
-    assert_rows(curve, [(q, n_values, percentile(values, q) if values else None) for q in range(101)])
+    expected = [(q, n_values, percentile(values, q) if values else None) for q in range(101)]
+    assert_rows(curve, expected)

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
-from tests.brute_force import Event, as_table, messy_feed, with_watermarks
+from tests.brute_force import Event, as_table, messy_feed
 from tests.comparing import assert_rows
 from tideline import Session, Sliding, Tumbling, WindowTable
 from tideline.functions.aggregates import measures
@@ -27,11 +27,8 @@ def test_loads_in_any_order_add_up_to_one_run(spark, folder, finely_split, windo
     loads = [events[700::2], events[:100], [], events[100:700] + events[701::2]]
     for number, load in enumerate([*loads, loads[0]]):
         open_table(spark, folder, windows).upsert(as_table(spark, load), number % len(loads))
-    if isinstance(windows, Session):
-        expected = brute_force.session_windows(with_watermarks(events), 150)
-    else:
-        expected = brute_force.fixed_windows(with_watermarks(events), 400, 200)
-    assert_rows(open_table(spark, folder, windows).results(), expected.window_rows(statistics.fmean))
+    expected = brute_force.run(events, windows, None).window_rows(statistics.fmean)
+    assert_rows(open_table(spark, folder, windows).results(), expected)
 
 
 def test_a_load_finds_sessions_that_began_in_earlier_shards(spark, folder):
@@ -91,8 +88,10 @@ def test_a_second_writer_cannot_replace_a_commit(spark, folder):
 def test_exported_files_give_byte_order_when_read_by_name(spark, folder, finely_split):
     keys = [None, "", " a", "Z", "a", "é", "é", "～", "\U0001f695"]
     rows = [(key, start) for key in keys for start in (-1000, 0, 20, 1000)]
-    numbered = export_ordered(as_table(spark, rows, "key string, start bigint"), ["key", "start"], folder)
+    table = as_table(spark, rows, "key string, start bigint")
+    numbered = export_ordered(table, ["key", "start"], folder)
     assert_rows(numbered, [(*row, number) for number, row in enumerate(rows, 1)])
     files = sorted(Path(folder).glob("*.parquet"))
     assert len(files) > 1
-    assert [tuple(row.values()) for file in files for row in pq.read_table(file).to_pylist()] == rows
+    written = [tuple(row.values()) for file in files for row in pq.read_table(file).to_pylist()]
+    assert written == rows

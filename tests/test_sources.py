@@ -19,7 +19,8 @@ ACCEPTED = {
 }
 REJECTED = {
     "malformed": [
-        *(None, "", " ", "null", "5", '"text"', "[]", f"[{GOOD}]", GOOD[:-1], GOOD.replace('"', "'")),
+        *(None, "", " ", "null", "5", '"text"', "[]", f"[{GOOD}]", GOOD[:-1]),
+        GOOD.replace('"', "'"),
         *(GOOD + tail for tail in (" x", "]", ",", GOOD, "," + GOOD, ',{"event_ms":1}]')),
         *(GOOD.replace("1.5", bad) for bad in ("NaN", "Infinity", "01", "1.", "+1", "1,")),
         *(GOOD.replace('"a"', bad) for bad in ('"\\q"', '"a\tb"')),
@@ -27,7 +28,8 @@ REJECTED = {
     "bad_time": [
         "{}",
         GOOD.upper(),
-        *(GOOD.replace(":5", f":{bad}") for bad in ("null", '"5"', "5.0", "5e0", 2**63, "true", "[5]")),
+        *(GOOD.replace(":5", f":{bad}") for bad in ("5.0", "5e0", 2**63)),
+        *(GOOD.replace(":5", f":{bad}") for bad in ("null", '"5"', "true", "[5]")),
     ],
     "bad_zone": [
         '{"app":{"zone":"a"},"fare":"x","event_ms":5}',
@@ -41,7 +43,8 @@ REJECTED = {
 
 
 def messages(spark, *rows):
-    return as_table(spark, [(number, 0, payload) for number, payload in rows], SCHEMAS["trip_messages"])
+    arrivals = [(number, 0, payload) for number, payload in rows]
+    return as_table(spark, arrivals, SCHEMAS["trip_messages"])
 
 
 def test_payloads_are_held_to_strict_json_and_the_event_schema(spark):
@@ -74,14 +77,21 @@ def test_times_are_floored_to_milliseconds_in_utc(spark, time):
 
 @pytest.mark.parametrize(
     "columns",
-    [(["gone"], "amount", "at"), (["kind"], "kind", "at"), (["kind"], "amount", "kind"), (["amount"], "at", "at")],
+    [
+        (["gone"], "amount", "at"),
+        (["kind"], "kind", "at"),
+        (["kind"], "amount", "kind"),
+        (["amount"], "at", "at"),
+    ],
 )
 def test_missing_or_mistyped_columns_are_rejected(spark, columns):
     with pytest.raises(ValueError):
         to_events(spark.sql("SELECT 'k' AS kind, 1.5D AS amount, 3L AS at"), *columns)
 
 
-@pytest.mark.parametrize(("rate", "offsets"), [(3000, [0, 0, 0, 1]), (400, [0, 2, 5, 7]), (0, [0, 1, 2, 3])])
+@pytest.mark.parametrize(
+    ("rate", "offsets"), [(3000, [0, 0, 0, 1]), (400, [0, 2, 5, 7]), (0, [0, 1, 2, 3])]
+)
 def test_generated_events_are_evenly_spaced(spark, rate, offsets):
     events = Load(-5, rate, zones=["only"]).table(spark, 4).drop("fare")
     assert_rows(events, [(seq, "only", offset - 5) for seq, offset in enumerate(offsets)])

@@ -5,11 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.brute_force import Event, as_table, messy_feed, with_watermarks
+from tests.brute_force import SCHEMA, Event, as_table, messy_feed
 from tests.comparing import assert_rows
 from tideline import HoldBack, Session, Sliding, Tumbling, WindowedQuery, WindowTable, run_for
 from tideline.functions.aggregates import measures
 from tideline.functions.times import long
+from tideline.processors.capped_sessions import CappedSessions
 from tideline.processors.reorder import Reorder
 from tideline.streaming.native import CLOCK, END_OF_INPUT_MS, closed_windows, with_clock
 from tideline.streaming.processors import process_stream
@@ -26,7 +27,8 @@ def test_a_replay_lands_in_order_and_resumes_with_what_is_left(spark, folder):
 
     for n_landings in (1, None):
         replay = Replay(rows, F.floor(F.col("id") / 50), folder)
-        replay.play_and_stop(start_batches(replay.stream(), note, f"{folder}/checkpoint"), n_landings)
+        query = start_batches(replay.stream(), note, f"{folder}/checkpoint")
+        replay.play_and_stop(query, n_landings)
     assert seen == [(0, -20, -1, 20), (1, 0, 49, 50), (2, 50, 99, 50)]
 
 
@@ -34,15 +36,13 @@ def test_a_replay_lands_in_order_and_resumes_with_what_is_left(spark, folder):
 def test_native_windows_equal_those_of_the_table_also_before_1970(spark, folder, windows):
     events = messy_feed(41, 600)
     replay = Replay.in_order(as_table(spark, events), ["event_ms"], folder, n_landings=2)
-    closed = closed_windows(with_clock(replay.stream(), 0), ["key"], windows, measures("value", "sum"))
+    clocked = with_clock(replay.stream(), lateness_ms=0)
+    closed = closed_windows(clocked, ["key"], windows, measures("value", "sum"))
     query = start_appending(closed.drop(CLOCK), f"{folder}/results", f"{folder}/checkpoint")
     replay.play(query)
     replay.land_row("end", event_ms=long(END_OF_INPUT_MS))
     replay.play_and_stop(query)
-    if isinstance(windows, Session):
-        expected = brute_force.session_windows(with_watermarks(events), windows.gap_ms)
-    else:
-        expected = brute_force.fixed_windows(with_watermarks(events), windows.size_ms, windows.slide_ms)
+    expected = brute_force.run(events, windows, None)
     assert_rows(spark.read.parquet(f"{folder}/results"), expected.window_rows(sum))
 
 
@@ -66,7 +66,19 @@ def test_a_stream_processor_gets_late_events_timers_a_restart_and_a_flush(spark,
     assert_rows(spark.read.parquet(f"{folder}/results"), before_flush)
     replay.land_row("end", event_ms=long(END_OF_INPUT_MS))
     replay.play_and_stop(start(replay.stream()))
-    assert_rows(spark.read.parquet(f"{folder}/results"), [*before_flush, ("z", 5, 900, False, 4, 600)])
+    flushed = ("z", 5, 900, False, 4, 600)
+    assert_rows(spark.read.parquet(f"{folder}/results"), [*before_flush, flushed])
+
+
+def test_the_watermark_ends_a_capped_session_of_a_key_that_has_gone_quiet(spark, folder):
+    arrivals = [("idle", 0), ("z", 10), ("z", 90), ("z", 170), ("z", 250), ("z", 330)]
+    events = [Event(seq, key, 2, time) for seq, (key, time) in enumerate(arrivals)]
+    table = as_table(spark, events, SCHEMA.replace("double", "bigint"))
+    replay = Replay(table, F.floor(F.col("seq") / 3), folder)
+    ended = process_stream(replay.stream(), ["key"], CappedSessions("value", 100, 200), 0)
+    replay.play_and_stop(start_appending(ended, f"{folder}/results", f"{folder}/checkpoint"))
+    expected = [("idle", 0, 0, 1, 1, 2), ("z", 10, 170, 3, 3, 6)]
+    assert_rows(spark.read.parquet(f"{folder}/results"), expected)
 
 
 def test_retries_are_recognized_within_a_batch_and_across_a_restart(spark, folder):

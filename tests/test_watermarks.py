@@ -57,4 +57,5 @@ def test_open_windows_after_each_event(spark):
         pairs = {pair for pair in pairs if pair[1] > max(watermark, event.event_ms - 50)}
         expected.append((event.seq, len(pairs)))
     feed = HoldBack(50).feed(as_table(spark, events))
-    assert_rows(with_open_windows(feed, ["key"], Sliding(200, 100)).select("seq", "n_open"), expected)
+    counted = with_open_windows(feed, ["key"], Sliding(200, 100))
+    assert_rows(counted.select("seq", "n_open"), expected)

@@ -40,7 +40,8 @@ def test_assignment(spark, windows, starts):
 @pytest.mark.parametrize(("size", "slide"), [(600, 600), (900, 300), (700, 300), (7, 1), (30, 70)])
 def test_a_time_gets_exactly_the_aligned_windows_that_hold_it(spark, size, slide):
     times = random.Random(1).sample(range(-(10**7), 10**7), 500)
-    expected = [(t, s, s + size) for t in times for s in range(t - size + 1, t + 1) if s % slide == 0]
+    holding = ((time, start) for time in times for start in range(time - size + 1, time + 1))
+    expected = [(time, start, start + size) for time, start in holding if start % slide == 0]
     assert_rows(Sliding(size, slide).assign(at(spark, *times)), expected)
 
 

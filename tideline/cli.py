@@ -121,6 +121,6 @@ def _parser() -> argparse.ArgumentParser:
     add = command("generate", _generate, "write a table of generated events", generating)
     add("--events", type=int, required=True, help="how many")
 
-    add = command("live", _live, "window a generated stream until time is up", windowing, generating)
+    add = command("live", _live, "window a generated stream for a time", windowing, generating)
     add("--duration-s", type=float, default=3.0, help="how long to run; Ctrl-C ends it early")
     return parser

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.columns import END, IS_LATE, SEQ, START
+from tideline.columns import END, IS_LATE, SEQ, START, TIME
 from tideline.functions.times import MINUTE_MS, long
 from tideline.functions.windows import timed
-from tideline.operators.watermarks import HoldBack, interleave
+from tideline.operators.watermarks import HoldBack, interleave, store_stamped
 from tideline.plans.run import WindowedRun
 from tideline.runtime.scratch import scratch_folder
 from tideline.sources.tables import read_table
@@ -34,13 +34,20 @@ def timed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return timed(read_table(spark, data_dir, "trips"))
 
 
+def stamped_trips(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+    """Each timed trip's order, zone, time and ``extra`` columns, stored with its watermark."""
+    trips = timed_trips(spark, data_dir).select(SEQ, *ZONE, TIME, *extra)
+    return store_stamped(DEFAULT_WATERMARK.feed(trips))
+
+
 def timed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return timed(read_table(spark, data_dir, "deliveries"))
 
 
 def trips_with_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips and the gateways' watermarks as one feed."""
-    return interleave(read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "feed_marks"))
+    marks = read_table(spark, data_dir, "feed_marks")
+    return interleave(read_table(spark, data_dir, "trips"), marks)
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:

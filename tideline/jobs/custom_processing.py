@@ -4,22 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tideline.columns import IS_LATE, SEQ, TIME, WM_BEFORE
+from tideline.columns import IS_LATE, SEQ, TIME
 from tideline.functions.times import HOUR_MS
-from tideline.jobs.common import (
-    COURIER,
-    DEFAULT_WATERMARK,
-    SHIFT_GAP_MS,
-    ZONE,
-    timed_deliveries,
-    timed_trips,
-)
+from tideline.jobs.common import COURIER, SHIFT_GAP_MS, ZONE, stamped_trips, timed_deliveries
 from tideline.operators.processors import process
-from tideline.operators.watermarks import stamp
 from tideline.processors.capped_sessions import CappedSessions
 from tideline.processors.count_batches import CountBatches
 from tideline.processors.reorder import Reorder
-from tideline.runtime.scratch import materialize
 from tideline.sources.tables import read_table
 
 
@@ -31,9 +22,8 @@ def hundred_trip_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_time_reorder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's trips numbered in event-time order as the watermark releases them."""
-    stamped = stamp(DEFAULT_WATERMARK.feed(timed_trips(spark, data_dir)))
-    stored = materialize(stamped.select(SEQ, *ZONE, TIME, WM_BEFORE), "stamped").rows
-    return process(stored, ZONE, Reorder()).select(SEQ, *ZONE, TIME, IS_LATE, "release_no", "pause_ms")
+    released = process(stamped_trips(spark, data_dir), ZONE, Reorder())
+    return released.select(SEQ, *ZONE, TIME, IS_LATE, "release_no", "pause_ms")
 
 
 def capped_courier_shifts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def local_day_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries per city and local day, of 23 to 25 hours. A city without a time zone uses UTC."""
     aggregates = measures("duration_s", "avg", prefix="duration")
     zone, date = F.col("time_zone"), F.col("local_date")
-    cities = read_table(spark, data_dir, "cities").select(*CITY, region_or_utc(zone).alias("time_zone"))
+    cities = read_table(spark, data_dir, "cities").withColumn("time_zone", region_or_utc(zone))
     days = (
         timed_deliveries(spark, data_dir)
         .where(on_calendar(TIME))
@@ -58,8 +58,9 @@ def local_day_windows(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*CITY, zone, local_date(TIME, zone).alias("local_date"))
         .agg(*added(aggregates))
     )
-    start, end = local_midnight(date, zone), local_midnight(F.date_add(date, 1), zone)
-    return finish(days, aggregates).select(*CITY, date, start.alias(START), end.alias(END), *aggregates)
+    start = local_midnight(date, zone).alias(START)
+    end = local_midnight(F.date_add(date, 1), zone).alias(END)
+    return finish(days, aggregates).select(*CITY, date, start, end, *aggregates)
 
 
 def period_totals(spark: SparkSession, data_dir: str) -> DataFrame:

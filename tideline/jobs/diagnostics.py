@@ -46,7 +46,7 @@ def grace_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_emission_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each published window, the trip that closed it and how long after its end that arrived."""
+    """For each published window, the trip that closed it and how long the result waited."""
     feed = DEFAULT_WATERMARK.feed(timed_trips(spark, data_dir))
     placed = place_in_windows(feed, Tumbling(SECOND_MS), of_closing_row=["arrival_ms"])
     return (
@@ -90,7 +90,7 @@ def zone_watermark_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watermark_jump_culprits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips that had pushed the watermark past late ones, and how far ahead their clocks ran."""
+    """The trips that pushed the watermark past late ones, and how far ahead their clocks ran."""
     candidate = F.struct(
         TIME,
         F.bitwise_not(SEQ).alias("earliness"),
@@ -150,6 +150,7 @@ def conservation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         windows = AUDITED_SHAPES[shape]
         placed = place_in_windows(DEFAULT_WATERMARK.feed(trips), windows)
         ledger = balance(trips, placed, ZONE, "fare", windows)
-        return ledger.select(F.lit(shape).alias("shape"), "*").withColumnRenamed("n_events", "n_trips")
+        return ledger.select(F.lit(shape).alias("shape"), "*")
 
-    return reduce(DataFrame.union, map_concurrently(spark, audit, AUDITED_SHAPES))
+    ledgers = reduce(DataFrame.union, map_concurrently(spark, audit, AUDITED_SHAPES))
+    return ledgers.withColumnRenamed("n_events", "n_trips")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.columns import CLOSED_BY, END, SEQ, START, TIME
+from tideline.columns import CLOSED_BY, END, SEQ, START
 from tideline.functions.aggregates import measures, total
 from tideline.functions.times import MINUTE_MS, SECOND_MS, long
 from tideline.functions.windows import Session, Sliding, Tumbling, timed
@@ -63,7 +63,7 @@ def session_fare_job(
     gap_ms: int = BURST_GAP_MS,
     lateness_ms: int = DEFAULT_LATENESS_MS,
 ) -> DataFrame:
-    """The average fare per burst of activity in a zone, and the trips that no session could take."""
+    """The average fare per burst of activity in a zone, and the trips that no session took."""
     query = WindowedQuery(ZONE, Session(gap_ms), measures("fare", "avg"), HoldBack(lateness_ms))
     return windows_and_late(_run_trips(spark, data_dir, query, output), "fare_avg")
 
@@ -137,9 +137,9 @@ def ordered_window_export(
 ) -> DataFrame:
     """Export the default run's windows by zone bytes and start, and its late trips by arrival."""
     query = WindowedQuery(ZONE, Tumbling(SECOND_MS), {"fare_sum": total("fare")}, DEFAULT_WATERMARK)
-    evaluation = query.evaluate(read_table(spark, data_dir, "trips"))
+    result = query.evaluate(read_table(spark, data_dir, "trips"))
     folder = output_folder(spark, output)
-    orders = {"windows": (evaluation.windows, [*ZONE, START, END]), "late": (evaluation.late, [SEQ])}
+    orders = {"windows": (result.windows, [*ZONE, START, END]), "late": (result.late, [SEQ])}
 
     def export(name: str) -> DataFrame:
         rows, order_by = orders[name]

@@ -61,7 +61,7 @@ def synthetic_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inject_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ordered event table with repeatable stragglers and jitter, to try lateness settings on."""
+    """The ordered event table with repeatable stragglers and jitter, to try hold-backs on."""
     events = timed(to_events(read_table(spark, data_dir, "events"), ["event_id"], "value", "ts"))
     moved = Disorder().apply(events.withColumn("original_ms", F.col(TIME)), "event_id")
     return moved.select("event_id", "original_ms", TIME, "delayed")

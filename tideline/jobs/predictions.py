@@ -72,7 +72,8 @@ def delivery_time_baseline(
     deliveries = timed_deliveries(spark, data_dir).where(F.col("duration_s") > 0)
     past = F.col(TIME) < from_ms
     recent = Tumbling(HOUR_MS).assign(deliveries.where(~past))
-    hours = percentiles(recent, [*ROUTE, START, END], "duration_s", {"median_s": 50}, {"n": count()})
+    route_hour = [*ROUTE, START, END]
+    hours = percentiles(recent, route_hour, "duration_s", {"median_s": 50}, {"n": count()})
     scored = with_usual_value(hours, deliveries.where(past), ROUTE, "duration_s")
     slow = (F.col("n") >= SLOW_MIN_DELIVERIES) & (F.col("median_s") > SLOW_FACTOR * F.col("usual"))
     return scored.withColumn("is_slow", slow).withColumnRenamed("usual", "expected_s")

@@ -5,24 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.columns import END, IS_LATE, SEQ, START, TIME
+from tideline.columns import END, SEQ, START, TIME
 from tideline.functions.aggregates import count, measures, minimum, total
 from tideline.functions.times import DAY_MS, floor_to
 from tideline.jobs.common import (
     BURST_GAP_MS,
     CITY,
     COURIER,
-    DEFAULT_WATERMARK,
     SHIFT_GAP_MS,
     ZONE,
     ZONE_GAP_MS,
+    stamped_trips,
     timed_deliveries,
     timed_trips,
 )
 from tideline.operators.intervals import peak_overlap
 from tideline.operators.percentiles import percentiles
 from tideline.operators.sessions import label_sessions, sessionize
-from tideline.operators.watermarked_sessions import place_in_sessions, with_outcomes
+from tideline.operators.watermarked_sessions import WatermarkedSessions
 from tideline.sources.events import to_events
 from tideline.sources.tables import read_table
 
@@ -42,17 +42,16 @@ def trip_session_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_trip_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each trip did on arrival: opened, joined or bridged its zone's sessions, or was late."""
-    feed = DEFAULT_WATERMARK.feed(timed_trips(spark, data_dir).select(SEQ, *ZONE, TIME))
-    explained = with_outcomes(place_in_sessions(feed, ZONE, BURST_GAP_MS), ZONE, BURST_GAP_MS)
-    return explained.select(SEQ, *ZONE, "outcome", "rescued")
+    bursts = WatermarkedSessions(stamped_trips(spark, data_dir), ZONE, BURST_GAP_MS)
+    return bursts.outcomes().select(SEQ, *ZONE, "outcome", "rescued")
 
 
 def session_fare_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median and p99 fare of each zone session under the default watermark."""
-    feed = DEFAULT_WATERMARK.feed(timed_trips(spark, data_dir).select(SEQ, *ZONE, TIME, "fare"))
-    members = place_in_sessions(feed, ZONE, ZONE_GAP_MS).where(~F.col(IS_LATE))
+    trips = stamped_trips(spark, data_dir, "fare")
+    members = WatermarkedSessions(trips, ZONE, ZONE_GAP_MS).members()
     percents = {"fare_p50": 50, "fare_p99": 99}
-    aggregates = {START: minimum(START), "n_fares": count("fare")}
+    aggregates = {START: minimum(TIME), "n_fares": count("fare")}
     sessions = percentiles(members, [*ZONE, END], "fare", percents, aggregates)
     return sessions.select(*ZONE, START, END, "n_fares", *percents)
 

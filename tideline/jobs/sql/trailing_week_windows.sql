@@ -3,7 +3,8 @@ WITH timed AS (
 ),
 placed AS (
   SELECT *,
-         event_ms - (event_ms % 3600000 + 3600000) % 3600000 - steps_back * 3600000 AS window_start_ms,
+         event_ms - (event_ms % 3600000 + 3600000) % 3600000
+           - steps_back * 3600000 AS window_start_ms,
          window_start_ms + 604800000 AS window_end_ms
   FROM (SELECT *, unnest(range(168)) AS steps_back FROM timed)
   WHERE event_ms < window_end_ms

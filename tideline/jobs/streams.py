@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from contextlib import suppress
 from threading import Event
 
 from pyspark.errors import StreamingQueryException
@@ -54,29 +53,31 @@ from tideline.streaming.native import CLOCK, END_OF_INPUT_MS, closed_windows, wi
 from tideline.streaming.replay import Replay
 from tideline.streaming.start import start_appending, start_batches
 
+DRILL_FAILURE = "recovery drill: this batch fails on purpose"
+
 
 def stream_tumbling_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The live default run: one-second fare totals and late trips, across a restart."""
-    trips = read_table(spark, data_dir, "trips")
-    return windows_and_late(_run_live(trips, _fare_totals(Tumbling(SECOND_MS)), output), "fare_sum")
+    trips, query = read_table(spark, data_dir, "trips"), _fare_totals(Tumbling(SECOND_MS))
+    return windows_and_late(_run_live(trips, query, output), "fare_sum")
 
 
 def stream_sliding_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Live overlapping fare totals, and one late row per missed window, across a restart."""
-    query = _fare_totals(Sliding(SECOND_MS, 500))
-    return windows_and_late(_run_live(read_table(spark, data_dir, "trips"), query, output), "fare_sum")
+    trips, query = read_table(spark, data_dir, "trips"), _fare_totals(Sliding(SECOND_MS, 500))
+    return windows_and_late(_run_live(trips, query, output), "fare_sum")
 
 
 def stream_session_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Live zone sessions that grow, bridge and rescue old trips while open, across a restart."""
-    trips = read_table(spark, data_dir, "trips")
-    return windows_and_late(_run_live(trips, _fare_totals(Session(ZONE_GAP_MS)), output), "fare_sum")
+    trips, query = read_table(spark, data_dir, "trips"), _fare_totals(Session(ZONE_GAP_MS))
+    return windows_and_late(_run_live(trips, query, output), "fare_sum")
 
 
 def stream_session_spread(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Custom aggregates, range and root mean square, carried through live sessions and a restart."""
+    """Custom aggregates, range and root mean square, through live sessions and a restart."""
     aggregates = {
         "n": count(),
         "fare_range": value_range("fare"),
@@ -122,11 +123,14 @@ def stream_restart_ledger(
     def write_then_crash(trips: DataFrame, batch_id: int) -> None:
         doomed_run.process(trips, batch_id)
         if batch_id == doomed_batch:
-            raise RuntimeError("recovery drill: this batch fails on purpose")
+            raise RuntimeError(DRILL_FAILURE)
 
-    # Any failure but the planned one comes up again after the restart.
-    with suppress(StreamingQueryException):
-        replay.play_and_stop(start_batches(replay.stream(), write_then_crash, checkpoint_of(folder)))
+    doomed_query = start_batches(replay.stream(), write_then_crash, checkpoint_of(folder))
+    try:
+        replay.play_and_stop(doomed_query)
+    except StreamingQueryException as failure:
+        if DRILL_FAILURE not in str(failure):
+            raise
     replay.play_and_stop(start_windowed(replay.stream(), query, folder))
 
     published = F.col("kind") == "window"
@@ -216,7 +220,8 @@ def stream_chained_windows(
         "peak_n": maximum("n"),
         "peak": first_by(["quietness", START]),
     }
-    days = closed_windows(hours.withColumn("quietness", -F.col("n")), keys, Tumbling(DAY_MS), per_day)
+    ranked = hours.withColumn("quietness", -F.col("n"))
+    days = closed_windows(ranked, keys, Tumbling(DAY_MS), per_day)
     days = days.withColumn("peak_hour_ms", F.col("peak")[START]).drop("peak")
     return _append_all(days, replay, folder, flush=True)
 

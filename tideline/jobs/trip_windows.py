@@ -120,8 +120,8 @@ def top_zones_per_minute(spark: SparkSession, data_dir: str, n_zones: int = 10)
 
     Spark applies the rank limit before the shuffle too, so a window's zones never meet in full.
     """
-    windows = Sliding(5 * MINUTE_MS, MINUTE_MS)
-    totals = aggregate_windows(_zoned_trips(spark, data_dir), ZONE, windows, measures("fare", "sum"))
+    trips, windows = _zoned_trips(spark, data_dir), Sliding(5 * MINUTE_MS, MINUTE_MS)
+    totals = aggregate_windows(trips, ZONE, windows, measures("fare", "sum"))
     busiest_first = Window.partitionBy(START).orderBy(F.desc("n"), *ZONE)
     return (
         totals.withColumn("zone_rank", F.row_number().over(busiest_first))
@@ -146,7 +146,8 @@ def zone_surge_alerts(
         .withColumn("n_before", F.zeroifnull(F.sum(n).over(before)))
         .where(F.col("day_ms") == floor_to(START, DAY_MS))
         .where((n >= min_trips) & (n * n_minutes >= n_before * factor))
-        .select(*ZONE, START, END, n, n_before, F.try_divide(n * n_minutes, n_before).alias("ratio"))
+        .withColumn("ratio", F.try_divide(n * n_minutes, n_before))
+        .drop("day_ms")
     )
 
 

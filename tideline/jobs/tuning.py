@@ -54,7 +54,8 @@ def session_holdback_search(
     """The smallest hold-back, in steps, that keeps late trips within 2% for bursts of a zone."""
     trips = timed_trips(spark, data_dir)
     found = search_session_holdback(trips, ZONE, BURST_GAP_MS, permille, step_ms)
-    return literal_table(spark, [vars(found)], "lateness_ms bigint, n_late bigint, n_sessions bigint")
+    schema = "lateness_ms bigint, n_late bigint, n_sessions bigint"
+    return literal_table(spark, [vars(found)], schema)
 
 
 def session_gap_sweep(
@@ -80,5 +81,5 @@ def session_gap_sweep(
 def session_gap_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's own shift gap: the line between its couriers' short and long pauses."""
     keys = [*CITY, *COURIER]
-    deliveries = timed_deliveries(spark, data_dir).where("city_id is not null and courier_id is not null")
+    deliveries = timed_deliveries(spark, data_dir).dropna(subset=keys)
     return fit_gap(pauses(deliveries, keys), CITY, initial_ms=SHIFT_GAP_MS)

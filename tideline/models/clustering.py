@@ -39,7 +39,9 @@ def cluster(
             earlier, centres = centres, means
 
 
-def _seed(points: DataFrame, keys: Sequence[str], point: Column, centres: Centres, k: int) -> Centres:
+def _seed(
+    points: DataFrame, keys: Sequence[str], point: Column, centres: Centres, k: int
+) -> Centres:
     """Fill up to ``k`` centres by k-means++, with draws hashed from the keys."""
     centres = list(centres)
     while len(centres) < k:

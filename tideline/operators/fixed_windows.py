@@ -55,7 +55,10 @@ def roll_up(
     panes = panes.select(*keys, F.col(START).alias(TIME), *aggregates)
     if windows.overlap > HEAVY_OVERLAP:
         block_ms = min(windows.pane_ms * windows.overlap * BLOCK_WINDOWS, LONG_MAX)
-        panes = panes.repartition(*keys, floor_to(TIME, block_ms))
+        # An explicit number, or Spark would size the tasks by their small input, not their work.
+        n_tasks = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        blocks = panes.repartition(n_tasks, *keys, floor_to(TIME, block_ms))
+        panes = blocks.sortWithinPartitions(*keys, TIME)
     group = [*keys, *windows.labels, START, END]
     return windows.assign(panes).groupBy(*group).agg(*merged(aggregates))
 
@@ -99,7 +102,7 @@ def closing_rows(feed: DataFrame, windows: FixedWindows, columns: Sequence[str]
     bounds, n_bounds = materialize(
         claims.unionByName(ends, allowMissingColumns=True)
         .groupBy(END)
-        .agg(F.when(F.min(SEQ).isNotNull(), first_row).alias("row"), F.max("in_use").alias("in_use")),
+        .agg(F.when(F.count(SEQ) > 0, first_row).alias("row"), F.max("in_use").alias("in_use")),
         "window-ends",
     )
     small = n_bounds <= MAX_BROADCAST_ENDS

@@ -8,12 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.columns import END, IS_LATE, SEQ, TIME, WM_BEFORE
+from tideline.columns import END, SEQ, TIME, WM_BEFORE
 from tideline.functions.times import floor_div, floor_to, long
 from tideline.functions.windows import Tumbling, require_at_least, timed
 from tideline.operators.percentiles import N_THROUGH, N_VALUES, at_rank, rank_values
-from tideline.operators.watermarked_sessions import place_in_sessions
-from tideline.operators.watermarks import HoldBack, stamp
+from tideline.operators.watermarked_sessions import WatermarkedSessions
+from tideline.operators.watermarks import HoldBack, stamp, store_stamped
+from tideline.runtime.scratch import scratch_scope
 
 # The smallest hold-back with which an event is on time.
 _NEEDED = "needed_ms"
@@ -63,12 +64,15 @@ def compare_holdbacks(
     )
 
 
-def holdbacks_for_targets(events: DataFrame, windows: Tumbling, permilles: Sequence[int]) -> DataFrame:
+def holdbacks_for_targets(
+    events: DataFrame, windows: Tumbling, permilles: Sequence[int]
+) -> DataFrame:
     """For each ``target_permille`` of late events, the smallest ``lateness_ms`` that keeps to it.
 
     ``n_allowed`` is the most late events that the target permits, and ``n_late`` how many remain.
     """
-    return _meet_targets(_with_needed(windows.assign(_with_newest_time(events)), F.col(END)), permilles)
+    needs = _with_needed(windows.assign(_with_newest_time(events)), F.col(END))
+    return _meet_targets(needs, permilles)
 
 
 def search_session_holdback(
@@ -81,8 +85,8 @@ def search_session_holdback(
     steps down from it in growing strides and then bisects.
     """
     require_at_least(1, gap_ms=gap_ms, step_ms=step_ms)
-    events = timed(events).select(*keys, SEQ, TIME)
-    needs = _with_needed(_with_newest_time(events), F.col(TIME) + gap_ms)
+    events = store_stamped(HoldBack(0).feed(events.select(*keys, SEQ, TIME)))
+    needs = _with_needed(events, F.col(TIME) + gap_ms)
     stepped = needs.withColumn(_NEEDED, floor_to(F.col(_NEEDED) + (step_ms - 1), step_ms))
     bound = _meet_targets(stepped, [permille]).first()
 
@@ -125,6 +129,7 @@ def _meet_targets(needs: DataFrame, permilles: Sequence[int]) -> DataFrame:
 def _try_sessions(
     events: DataFrame, keys: Sequence[str], gap_ms: int, lateness_ms: int
 ) -> SessionTrial:
-    placed = place_in_sessions(HoldBack(lateness_ms).feed(events), keys, gap_ms)
-    session = F.when(~F.col(IS_LATE), F.struct(*keys, END))
-    return SessionTrial(lateness_ms, *placed.agg(F.count_if(IS_LATE), F.count_distinct(session)).first())
+    held_back = events.withColumn(WM_BEFORE, F.col(WM_BEFORE) - lateness_ms)
+    with scratch_scope(events.sparkSession):
+        sessions = WatermarkedSessions(held_back, keys, gap_ms)
+        return SessionTrial(lateness_ms, sessions.late().count(), sessions.n_sessions)

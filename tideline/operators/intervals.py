@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,13 +78,14 @@ def join_periods(events: DataFrame, periods: DataFrame, start: str, end: str) ->
     """
     length = F.greatest(F.col(end).cast("double") - F.col(start), F.lit(1.0))
     width = F.pow(TILE_BASE, F.floor(F.log(float(TILE_BASE), length))).cast("long")
-    tile_of = partial(floor_div, divisor=F.col(_TILE_MS))
     periods = periods.where(F.col(start) < F.col(end)).withColumn(_TILE_MS, width)
     widths = sorted(periods.agg(F.collect_set(_TILE_MS)).first()[0])
-    tiled = periods.withColumn(_TILE, F.explode(F.sequence(tile_of(start), tile_of(F.col(end) - 1))))
+    tile_ms = F.col(_TILE_MS)
+    tiles = F.sequence(floor_div(start, tile_ms), floor_div(F.col(end) - 1, tile_ms))
+    tiled = periods.withColumn(_TILE, F.explode(tiles))
     return (
         events.withColumn(_TILE_MS, F.explode(F.lit(widths).cast("array<long>")))
-        .withColumn(_TILE, tile_of(TIME))
+        .withColumn(_TILE, floor_div(TIME, tile_ms))
         .join(tiled, [_TILE_MS, _TILE])
         .where(contains(TIME, start, end))
         .drop(_TILE_MS, _TILE)

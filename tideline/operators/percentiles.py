@@ -38,7 +38,10 @@ def rank_values(
     """
     counted = [F.count(value).alias(N_EQUAL), *added(aggregates or {})]
     counts, n_counts = materialize(rows.groupBy(*keys, value).agg(*counted), "value-counts")
-    sums = {N_THROUGH: running_sum(N_EQUAL, Frame.THROUGH), N_VALUES: running_sum(N_EQUAL, Frame.ALL)}
+    sums = {
+        N_THROUGH: running_sum(N_EQUAL, Frame.THROUGH),
+        N_VALUES: running_sum(N_EQUAL, Frame.ALL),
+    }
     return with_running(counts, [value], sums, keys, n_counts)
 
 

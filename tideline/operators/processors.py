@@ -74,6 +74,10 @@ class Processor(ABC):
         """The watermark at which a stream should call :meth:`on_watermark` for an idle key."""
         return LONG_MAX
 
+    def prepare(self, events: DataFrame) -> DataFrame:
+        """Derive any of the ``inputs`` that the events do not have, row by row."""
+        return events
+
     def split(self, events: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add a ``STRETCH`` number and a ``CARRIED`` struct. By default keys stay whole."""
         return events
@@ -96,7 +100,7 @@ def split_by_range(
 
 def process(events: DataFrame, keys: Sequence[str], processor: Processor) -> DataFrame:
     """Run ``processor`` over each key of a table."""
-    events = processor.split(events, keys)
+    events = processor.split(processor.prepare(events), keys)
     stretch = [STRETCH] if STRETCH in events.columns else []
     carried = [CARRIED] if CARRIED in events.columns else []
     if WM_BEFORE in processor.inputs:
@@ -119,8 +123,8 @@ def process(events: DataFrame, keys: Sequence[str], processor: Processor) -> Dat
 def to_arrays(chunks: Sequence[Chunk], schema: pa.Schema) -> list[pa.Array]:
     """Join output chunks into one Arrow array per field."""
     return [
-        pa.concat_arrays([pa.array(chunk[field.name], field.type, from_pandas=True) for chunk in chunks])
-        for field in schema
+        pa.concat_arrays([pa.array(chunk[name], kind, from_pandas=True) for chunk in chunks])
+        for name, kind in zip(schema.names, schema.types)
     ]
 
 

@@ -82,10 +82,12 @@ class Ranges:
     def number(self, rows: DataFrame) -> DataFrame:
         """Add the range number, from 0, by a binary search unrolled into projections."""
         rows = rows.withColumns({_POSITION: self._position(), RANGE: F.lit(0)})
-        cuts = F.from_json(F.lit(json.dumps(self.cuts)), ArrayType(rows.schema[_POSITION].dataType))
+        positions = ArrayType(rows.schema[_POSITION].dataType)
         for bit in reversed(range(len(self.cuts).bit_length())):
-            passed = F.get(cuts, F.col(RANGE) + (2**bit - 1)) <= F.col(_POSITION)
-            rows = rows.withColumn(RANGE, F.col(RANGE) + F.when(passed, 2**bit).otherwise(0))
+            # The bits found so far pick the cut that decides the next one.
+            deciding = F.lit(json.dumps(self.cuts[2**bit - 1 :: 2 * 2**bit]))
+            passed = F.get(F.from_json(deciding, positions), F.col(RANGE)) <= F.col(_POSITION)
+            rows = rows.withColumn(RANGE, F.col(RANGE) * 2 + F.when(passed, 1).otherwise(0))
         return rows.drop(_POSITION)
 
     def spread(self, numbered: DataFrame) -> DataFrame:

@@ -63,19 +63,20 @@ def with_running(
     sample and total it, so store it first if it is costly, and pass ``n_rows`` if it is known.
     """
     ranges = Ranges.sample(rows, order_by, keys, n_ranges, n_rows)
-    carried = {f"_carried_{name}": running for name, running in columns.items()}
     in_range = Window.partitionBy(*keys, RANGE).orderBy(*order_by)
+    values = {
+        name: running.aggregate(running.value).over(in_range.rowsBetween(*running.frame.value))
+        for name, running in columns.items()
+    }
+    if not ranges.cuts:
+        # The count showed that the rows are too few to be worth splitting.
+        return rows.withColumn(RANGE, F.lit(0)).withColumns(values).drop(RANGE)
 
-    def value(name: str, running: Running) -> Column:
-        local = running.aggregate(running.value).over(in_range.rowsBetween(*running.frame.value))
+    carried = {f"_carried_{name}": running for name, running in columns.items()}
+    for name, running in columns.items():
         combine = F.coalesce if running.frame is Frame.ALL else running.combine
-        return combine(F.col(f"_carried_{name}"), local)
-
-    return (
-        with_carried(rows, ranges, carried)
-        .withColumns({name: value(name, running) for name, running in columns.items()})
-        .drop(RANGE, *carried)
-    )
+        values[name] = combine(F.col(f"_carried_{name}"), values[name])
+    return with_carried(rows, ranges, carried).withColumns(values).drop(RANGE, *carried)
 
 
 def with_carried(rows: DataFrame, ranges: Ranges, columns: Mapping[str, Running]) -> DataFrame:

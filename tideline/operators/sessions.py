@@ -59,7 +59,7 @@ def fuse_sessions(
 def label_sessions(
     events: DataFrame, keys: Sequence[str], gap_ms: int, aggregates: Aggregates
 ) -> DataFrame:
-    """Add to each timed event its session's bounds, aggregates and ``session_no`` within the key."""
+    """Add to each timed event its session's bounds, aggregates and ``session_no`` per key."""
     sessions, n_sessions = materialize(sessionize(events, keys, gap_ms, aggregates), "sessions")
     number = {"session_no": running_sum(long(1), Frame.THROUGH)}
     numbered = with_running(sessions, [START], number, keys, n_sessions)

@@ -7,13 +7,13 @@ session is never extended, so final sessions can overlap; ``(key, end)`` identif
 
 Two facts make that parallel:
 
-1. Cut from each interval the part that lay behind the watermark on arrival. The remainders
-   overlap exactly when their events end up in one session, whatever the order. Fusing them gives
-   every session's end and its *span*, and a key's spans are disjoint.
-2. An event whose interval had closed entirely can only be rescued by the session whose span holds
-   the watermark that it met. If the event's time lies in that span too, it always is.
+1. Cut from each interval the part that lay behind the watermark on arrival. The remainders chain
+   up exactly when their events end up in one session, whatever the order. Fusing them gives every
+   session's end and its *span*, and a key's spans are disjoint.
+2. A *straggler*, an event that arrived behind the watermark, can only belong to the session whose
+   span holds that watermark. If the straggler's own time lies in the span too, it always does.
 
-Order therefore matters only for events that reach back before the start of a span, where one
+Order therefore matters only for stragglers that reach back before the start of a span, where one
 rescue can pull the session's start within reach of the next. Those alone are walked in order.
 """
 
@@ -25,13 +25,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline.columns import END, IS_LATE, MARK, SEQ, START, TIME, WM_BEFORE
+from tideline.columns import END, IS_LATE, SEQ, START, TIME, WM_BEFORE
+from tideline.functions.aggregates import Aggregates, added, merged
 from tideline.functions.times import LONG_MAX, floor_to, long
-from tideline.functions.windows import require_at_least, timed
 from tideline.operators.intervals import join_spans
 from tideline.operators.running import running_max, running_min, with_running
-from tideline.operators.sessions import TILE_GAPS, fuse_sessions
-from tideline.operators.watermarks import stamp
+from tideline.operators.sessions import TILE_GAPS, fuse_sessions, session_pieces
 from tideline.runtime.scratch import materialize, scratch_folder, write_measured
 from tideline.runtime.session import ship_package
 
@@ -43,56 +42,152 @@ _FIRST = "_first"
 HORIZON_GAPS = 64
 
 
-def place_in_sessions(
-    feed: DataFrame,
-    keys: Sequence[str],
-    gap_ms: int,
-    resume_ms: int | None = None,
-    open_sessions: DataFrame | None = None,
-) -> DataFrame:
-    """One row per timed event, with ``wm_before``, ``is_late`` and window bounds.
+class WatermarkedSessions:
+    """The sessions that a stamped feed ends up with, and what became of each event.
 
-    The start is the event's own time. The end is that of its final session, or of its own
-    interval if it is late. Use :func:`group_sessions` to aggregate the result.
-
-    ``resume_ms`` and ``open_sessions`` are what earlier input left behind. Each open session is
-    placed like an event that arrived first, and keeps its other columns.
+    Attributes:
+        n_sessions: the number of final sessions.
     """
-    require_at_least(1, gap_ms=gap_ms)
-    stamped = timed(stamp(feed, resume_ms=resume_ms)).drop(MARK)
-    proposals = stamped.withColumns({START: F.col(TIME), END: F.col(TIME) + gap_ms})
-    if open_sessions is not None:
-        proposals = proposals.unionByName(open_sessions, allowMissingColumns=True)
-
-    open_from = F.greatest(START, WM_BEFORE)
-    spans = _spans(proposals.select(*keys, open_from.alias(START), END), keys, gap_ms)
-    bounds = (_SPAN_START, _SPAN_END)
-    located = join_spans(proposals, spans, keys, open_from, gap_ms * TILE_GAPS, bounds)
-    judged = _judge(materialize(located, "session-members").rows, keys, gap_ms)
-    session_end = F.when(F.col(IS_LATE), F.col(END)).otherwise(F.col(_SPAN_END))
-    return judged.withColumn(END, session_end).drop(*bounds)
 
+    def __init__(
+        self,
+        stamped: DataFrame,
+        keys: Sequence[str],
+        gap_ms: int,
+        aggregates: Aggregates | None = None,
+        open_states: DataFrame | None = None,
+    ):
+        """Work out the sessions. This runs Spark jobs.
+
+        Args:
+            stamped: timed events with ``wm_before``. They are read several times, so store them.
+            open_states: the sessions that earlier input left open.
+        """
+        self._keys, self._gap_ms, self._aggregates = keys, gap_ms, aggregates or {}
+        behind = F.col(TIME) < _open_from()
+        self._punctual, stragglers = stamped.where(~behind), stamped.where(behind)
+
+        pieces = session_pieces(self._punctual, keys, gap_ms, self._aggregates).unionByName(
+            self._remainders(stragglers), allowMissingColumns=True
+        )
+        if open_states is not None:
+            pieces = pieces.unionByName(open_states)
+        spans = fuse_sessions(pieces, keys, gap_ms, self._aggregates)
+        self._spans, self.n_sessions = materialize(spans, "spans")
+        self._stragglers = self._judge(self._locate(stragglers))
+
+    def states(self) -> DataFrame:
+        """One row per session, with the states of the aggregates."""
+        kept = self._stragglers.where(~F.col(IS_LATE))
+        joiners = self._per_session(kept, added(self._aggregates))
+        return self._per_session(self._spans.unionByName(joiners), merged(self._aggregates))
+
+    def late(self) -> DataFrame:
+        """The events that no session took, with their own interval as the window."""
+        return self._stragglers.where(IS_LATE).drop(IS_LATE)
+
+    def members(self) -> DataFrame:
+        """The other events, each with the ``window_end_ms`` of its session."""
+        columns = [*self._punctual.columns, END]
+        punctual = self._locate(self._punctual).withColumnRenamed(_SPAN_END, END).select(columns)
+        return punctual.union(self._stragglers.where(~F.col(IS_LATE)).select(columns))
+
+    def outcomes(self) -> DataFrame:
+        """Every event with what it did on arrival: ``outcome`` and ``rescued``.
+
+        The outcome is ``late``, ``opened``, ``joined`` or ``bridged``. An event was rescued if it
+        joined although its own interval had closed.
+        """
+        columns = self._punctual.columns
+        closed = F.col(TIME) + self._gap_ms <= F.col(WM_BEFORE)
+        fate = F.when(F.col(IS_LATE), "late").otherwise("joined")
+        overdue = self._stragglers.where(closed).select(
+            *columns, fate.alias("outcome"), (~F.col(IS_LATE)).alias("rescued")
+        )
+        in_time = self._punctual.union(self._stragglers.where(~closed).select(columns))
+        explained = _with_outcome(in_time, self._keys, self._gap_ms)
+        return explained.withColumn("rescued", F.lit(False)).union(overdue)
+
+    def _per_session(self, rows: DataFrame, columns: Sequence[Column]) -> DataFrame:
+        sessions = rows.groupBy(*self._keys, END).agg(F.min(START).alias(START), *columns)
+        return sessions.select(*self._keys, START, END, *self._aggregates)
+
+    def _remainders(self, stragglers: DataFrame) -> DataFrame:
+        """What is left of the stragglers' intervals. Those that share a grid point are combined."""
+        end = F.col(TIME) + self._gap_ms
+        length = end - F.col(WM_BEFORE)
+        grid_ms = F.least(length, F.pow(2, F.floor(F.log2(length))).cast("long"))
+        return (
+            stragglers.where(length > 0)
+            .groupBy(*self._keys, floor_to(end - 1, grid_ms).alias("_point"))
+            .agg(F.min(WM_BEFORE).alias(START), F.max(end).alias(END))
+            .drop("_point")
+        )
+
+    def _locate(self, events: DataFrame) -> DataFrame:
+        bounds = (_SPAN_START, _SPAN_END)
+        spans = self._spans.select(*self._keys, START, END).toDF(*self._keys, *bounds)
+        return join_spans(events, spans, self._keys, _open_from(), self._gap_ms * TILE_GAPS, bounds)
+
+    def _judge(self, located: DataFrame) -> DataFrame:
+        """Add ``is_late`` and window bounds to stragglers that know their span.
+
+        Those within a horizon before a span queue up for it; each of the others is judged alone.
+        If no rescue comes within a gap of the horizon, none is possible beyond it. Otherwise the
+        walk is repeated with a wider one, so the answer is exact either way.
+        """
+        spark = located.sparkSession
+        ship_package(spark)
+        own_end, late = F.col(TIME) + self._gap_ms, F.col(IS_LATE)
+        waiting = located.withColumns({START: F.col(TIME), END: own_end, IS_LATE: F.lit(True)})
+        depth = F.col(_SPAN_START) - F.col(TIME)
+        deepest = F.zeroifnull(F.max(F.when(~late, depth)))
+        queue = ["_alone", _SPAN_END, *self._keys]
+        heads_queue = F.row_number().over(Window.partitionBy(queue).orderBy(SEQ)) == 1
+        horizon_ms = self._gap_ms
+        while True:
+            horizon_ms = min(horizon_ms * HORIZON_GAPS, LONG_MAX)
+            alone = F.when(depth.between(1, horizon_ms), None).otherwise(F.col(SEQ))
+            queued = waiting.withColumn("_alone", alone).withColumn(_FIRST, heads_queue)
+            walked = queued.sortWithinPartitions(*queue, SEQ).mapInArrow(_walk, queued.schema)
+            path = scratch_folder(spark, "stragglers")
+            measured = write_measured(walked.select(waiting.columns), path, deepest=deepest)
+            if measured["deepest"] + self._gap_ms <= horizon_ms:
+                break
+        judged = spark.read.schema(waiting.schema).parquet(path)
+        end = F.when(late, own_end).otherwise(F.col(_SPAN_END))
+        return judged.withColumn(END, end).drop(_SPAN_START, _SPAN_END)
+
+
+def _open_from() -> Column:
+    return F.greatest(TIME, WM_BEFORE)
 
-def group_sessions(members: DataFrame, keys: Sequence[str], *columns: Column) -> DataFrame:
-    """Aggregate placed rows, none of them late, to one row per session."""
-    sessions = members.groupBy(*keys, END).agg(F.min(START).alias(START), *columns)
-    leading = [*keys, START, END]
-    return sessions.select(*leading, *sessions.columns[len(leading) :])
 
+def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Go through each queue in arrival order, remembering only where its session starts."""
+    session_start = LONG_MAX
+    for batch in batches:
+        late = []
+        columns = (batch[_FIRST], batch[_SPAN_START].fill_null(LONG_MAX), batch[START], batch[END])
+        rows = zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in columns))
+        for first, span_start, start, end in rows:
+            if first:
+                session_start = span_start
+            late.append(end <= session_start)
+            if start < session_start < end:
+                session_start = start
+        index = batch.schema.get_field_index(IS_LATE)
+        yield batch.set_column(index, batch.field(index), pa.array(late, pa.bool_()))
 
-def with_outcomes(placed: DataFrame, keys: Sequence[str], gap_ms: int) -> DataFrame:
-    """Add what each placed event did on arrival: ``outcome`` and ``rescued``.
 
-    The outcome is ``late``, ``opened``, ``joined`` or ``bridged``. An event was rescued if it
-    joined although its own interval had closed.
+def _with_outcome(events: DataFrame, keys: Sequence[str], gap_ms: int) -> DataFrame:
+    """The ``outcome`` of events whose interval was still open.
 
-    For any other event, the outcome follows from its nearest neighbours in time among earlier
-    arrivals. With time cut into gap-wide cells, those are running extremes of its own cell and
-    the two beside it, so each event is shown to three cells.
+    It follows from an event's nearest neighbours in time among earlier arrivals. With time cut
+    into gap-wide cells, those are running extremes of its own cell and the two beside it, so each
+    event is shown to three cells.
     """
     time, side = F.col(TIME), F.col("_side")
-    open_from = F.greatest(time, WM_BEFORE)
-    closed = time + gap_ms <= open_from
     neighbours = {
         "_low": running_min(F.when(side == 0, time)),
         "_high": running_max(F.when(side == 0, time)),
@@ -102,78 +197,18 @@ def with_outcomes(placed: DataFrame, keys: Sequence[str], gap_ms: int) -> DataFr
     low, high, below, above = map(F.col, neighbours)
     before = F.when(high < time, high).otherwise(below)
     after = F.when(low > time, low).otherwise(above)
-    meets_before, meets_after = before + gap_ms > open_from, after < time + gap_ms
+    meets_before, meets_after = before + gap_ms > _open_from(), after < time + gap_ms
     outcome = (
         F.when(time.between(low, high), "joined")
         .when(meets_before & meets_after & (after - before >= gap_ms), "bridged")
         .when(meets_before | meets_after, "joined")
         .otherwise("opened")
     )
-    shown = (
-        placed.where(~closed)
-        .withColumn("_side", F.explode(F.lit([-1, 0, 1])))
-        .withColumn("_cell", floor_to(time, gap_ms) + side * long(gap_ms))
+    shown = events.withColumn("_side", F.explode(F.lit([-1, 0, 1]))).withColumn(
+        "_cell", floor_to(time, gap_ms) + side * long(gap_ms)
     )
-    in_time = (
-        with_running(shown, [SEQ], neighbours, [*keys, "_cell"])
+    return (
+        with_running(shown, [SEQ], neighbours, ["_cell", *keys])
         .where(side == 0)
-        .select(*placed.columns, outcome.alias("outcome"), F.lit(False).alias("rescued"))
+        .select(*events.columns, outcome.alias("outcome"))
     )
-    fate = F.when(F.col(IS_LATE), "late").otherwise("joined")
-    overdue = placed.where(closed).withColumns({"outcome": fate, "rescued": ~F.col(IS_LATE)})
-    return in_time.unionByName(overdue)
-
-
-def _spans(remainders: DataFrame, keys: Sequence[str], gap_ms: int) -> DataFrame:
-    """Fuse the remainders. Those that hold the same grid point are combined map-side first."""
-    length = F.col(END) - F.col(START)
-    finer = F.least(length, F.pow(2, F.floor(F.log2(length))).cast("long"))
-    grid_point = floor_to(F.col(END) - 1, F.when(length >= gap_ms, gap_ms).otherwise(finer))
-    pieces = (
-        remainders.where(F.col(START) < F.col(END))
-        .groupBy(*keys, grid_point.alias("_point"))
-        .agg(F.min(START).alias(START), F.max(END).alias(END))
-    )
-    spans = fuse_sessions(pieces, keys, gap_ms, {})
-    return spans.withColumnsRenamed({START: _SPAN_START, END: _SPAN_END})
-
-
-def _judge(located: DataFrame, keys: Sequence[str], gap_ms: int) -> DataFrame:
-    """Add ``is_late`` to rows that know their span.
-
-    Rows that reach back are presumed late, and those within a horizon of the span are walked to
-    find the rescued. If no rescue comes within a gap of the horizon, none is possible beyond it.
-    Otherwise the walk is repeated with a wider one, so the answer is exact either way.
-    """
-    spark = located.sparkSession
-    ship_package(spark)
-    depth = F.col(_SPAN_START) - F.col(START)
-    presumed = located.withColumn(IS_LATE, F.coalesce(depth > 0, F.lit(True)))
-    arrival = Window.partitionBy(*keys, _SPAN_END).orderBy(SEQ)
-    horizon_ms = gap_ms
-    while True:
-        horizon_ms = min(horizon_ms * HORIZON_GAPS, LONG_MAX)
-        near = F.coalesce(depth.between(1, horizon_ms), F.lit(False))
-        queue = presumed.where(near).withColumn(_FIRST, F.row_number().over(arrival) == 1)
-        walked = queue.sortWithinPartitions(*keys, _SPAN_END, SEQ).mapInArrow(_walk, queue.schema)
-        path = scratch_folder(spark, "rescues")
-        deepest = F.coalesce(F.max(F.when(~F.col(IS_LATE), depth)), F.lit(0))
-        measured = write_measured(walked.drop(_FIRST), path, deepest=deepest)
-        if measured["deepest"] + gap_ms <= horizon_ms:
-            return presumed.where(~near).union(spark.read.schema(presumed.schema).parquet(path))
-
-
-def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Go through each session's rows in arrival order, remembering only the session's start."""
-    session_start = 0
-    for batch in batches:
-        late = []
-        columns = (batch[name].to_pylist() for name in (_FIRST, _SPAN_START, START, END))
-        for first, span_start, start, end in zip(*columns):
-            if first:
-                session_start = span_start
-            late.append(end <= session_start)
-            if end > session_start > start:
-                session_start = start
-        index = batch.schema.get_field_index(IS_LATE)
-        yield batch.set_column(index, batch.field(index), pa.array(late, pa.bool_()))

@@ -72,6 +72,11 @@ def stamp(feed: DataFrame, keys: Sequence[str] = (), resume_ms: int | None = Non
     return stamped.withColumn(WM_BEFORE, F.greatest(WM_BEFORE, long(resume_ms)))
 
 
+def store_stamped(feed: DataFrame, resume_ms: int | None = None) -> DataFrame:
+    """The timed events of :func:`stamp` in a scratch table, for those who read them repeatedly."""
+    return materialize(timed(stamp(feed, resume_ms=resume_ms)).drop(MARK), "stamped").rows
+
+
 def with_progress(feed: DataFrame) -> DataFrame:
     """:func:`stamp`, plus the watermark that each row left and whether the row advanced it."""
     after = F.greatest(WM_BEFORE, MARK)
@@ -79,11 +84,6 @@ def with_progress(feed: DataFrame) -> DataFrame:
     return stamp(feed).withColumns({"wm_after": after, "advanced": advanced})
 
 
-def last_watermark(feed: DataFrame) -> int | None:
-    """The watermark at the end of the feed."""
-    return feed.agg(F.max(MARK)).first()[0]
-
-
 def closed_by(reached: Column) -> Column:
     """How a window became final, given whether the watermark ever reached its end."""
     return F.when(reached, "watermark").otherwise("flush")

@@ -6,18 +6,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.columns import END, IS_LATE, MARK, START, TIME
-from tideline.functions.aggregates import Aggregates, added, finish, kinds, merged
+from tideline.functions.aggregates import Aggregates, added, finish, kinds
 from tideline.functions.windows import Session, Windows
 from tideline.operators.fixed_windows import place_in_windows
 from tideline.operators.states import merge_states, partial_states
-from tideline.operators.watermarked_sessions import group_sessions, place_in_sessions
-from tideline.operators.watermarks import WatermarkPolicy
-
-_SAVED = "_saved"
+from tideline.operators.watermarked_sessions import WatermarkedSessions
+from tideline.operators.watermarks import WatermarkPolicy, store_stamped
 
 
 @dataclass(frozen=True)
@@ -97,25 +95,20 @@ class WindowedQuery:
 
     def _watermarked(self, events: DataFrame, resume: Resume) -> tuple[DataFrame, DataFrame]:
         feed = self.watermark.feed(events) if self.watermark.per_event else events.drop(MARK)
-        saved = resume.open_states
-        if not isinstance(self.windows, Session):
-            placed = place_in_windows(feed, self.windows, resume.watermark_ms)
-        elif saved is None:
-            placed = place_in_sessions(feed, self.keys, self.windows.gap_ms, resume.watermark_ms)
-        else:
-            # New events can extend and bridge saved sessions, so those are placed along with them.
-            packed = saved.select(*self.keys, START, END, F.struct(*self.aggregates).alias(_SAVED))
-            gap_ms = self.windows.gap_ms
-            both = place_in_sessions(feed, self.keys, gap_ms, resume.watermark_ms, packed)
-            placed = both.where(F.col(TIME).isNotNull())
-            saved = both.where(F.col(TIME).isNull()).select(*self.keys, START, END, f"{_SAVED}.*")
-
-        states = self._group(placed.where(~F.col(IS_LATE)), added(self.aggregates))
-        if saved is not None:
-            states = self._group(states.unionByName(saved), merged(self.aggregates))
-        return states, placed.where(IS_LATE)
-
-    def _group(self, placed: DataFrame, columns: Sequence[Column]) -> DataFrame:
         if isinstance(self.windows, Session):
-            return group_sessions(placed, self.keys, *columns)
-        return placed.groupBy(*self.keys, *self.windows.labels, START, END).agg(*columns)
+            stamped = store_stamped(feed, resume.watermark_ms)
+            sessions = WatermarkedSessions(
+                stamped, self.keys, self.windows.gap_ms, self.aggregates, resume.open_states
+            )
+            return sessions.states(), sessions.late()
+
+        placed = place_in_windows(feed, self.windows, resume.watermark_ms)
+        states = (
+            placed.where(~F.col(IS_LATE))
+            .groupBy(*self.keys, *self.windows.labels, START, END)
+            .agg(*added(self.aggregates))
+        )
+        if resume.open_states is not None:
+            both = states.unionByName(resume.open_states)
+            states = merge_states(both, self.keys, self.windows, self.aggregates)
+        return states, placed.where(IS_LATE)

@@ -14,6 +14,7 @@ from tideline.functions.aggregates import finish
 from tideline.functions.times import long
 from tideline.operators.watermarks import closed_by
 from tideline.plans.query import Resume, WindowedQuery
+from tideline.runtime.scratch import scratch_scope
 from tideline.sinks.journal import Journal
 
 logger = logging.getLogger(__name__)
@@ -61,13 +62,14 @@ class WindowedRun:
         if self.flushed:
             raise ValueError("the run has been flushed and takes no more input")
         progress = self._progress_after(events)
-        evaluation = self.query.evaluate(events, self._resume())
         reached = F.coalesce(F.col(END) <= long(progress[MARK]), F.lit(False))
-        windows = evaluation.windows.withColumn(CLOSED_BY, closed_by(reached))
-        outputs = {WINDOWS: windows, LATE: evaluation.late, UNTIMED: evaluation.untimed}
-        if not flush:
-            outputs |= {WINDOWS: windows.where(reached), OPEN: evaluation.states.where(~reached)}
-        return {"outputs": self.journal.write(outputs), "flushed": flush, **progress}
+        with scratch_scope(events.sparkSession):
+            result = self.query.evaluate(events, self._resume())
+            windows = result.windows.withColumn(CLOSED_BY, closed_by(reached))
+            outputs = {WINDOWS: windows, LATE: result.late, UNTIMED: result.untimed}
+            if not flush:
+                outputs |= {WINDOWS: windows.where(reached), OPEN: result.states.where(~reached)}
+            return {"outputs": self.journal.write(outputs), "flushed": flush, **progress}
 
     def flush(self) -> None:
         """End the input: publish every window that is still open."""

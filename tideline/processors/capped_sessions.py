@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.columns import TIME
-from tideline.functions.times import LONG_MAX, LONG_MIN, floor_to
+from tideline.functions.times import LONG_MAX, LONG_MIN, floor_to, long
 from tideline.functions.windows import require_at_least, timed
 from tideline.operators.joins import join_on_keys
 from tideline.operators.processors import CARRIED, STRETCH, Chunk, Processor, process
@@ -29,6 +29,9 @@ from tideline.runtime.scratch import materialize
 # The length of a block, in maximum session lengths. A task holds one block's distinct times.
 BLOCK_SESSIONS = 8
 
+# What is added up per session: events, their non-null values, and those values.
+_AMOUNTS = ("n", "n_values", "total")
+
 
 class CappedSessions(Processor):
     """An event opens a new session after a pause of ``gap_ms``, or ``cap_ms`` into the current one.
@@ -36,7 +39,7 @@ class CappedSessions(Processor):
     ``total`` adds a session's non-null values, which are whole numbers, and is null without any.
     """
 
-    inputs = (TIME, "n", "n_values", "total")
+    inputs = (TIME, *_AMOUNTS)
     order_by = (TIME,)
     output = "first_ms bigint, last_ms bigint, n bigint, n_values bigint, total bigint"
 
@@ -47,11 +50,11 @@ class CappedSessions(Processor):
     def start(self, carried: Mapping[str, Any]) -> None:
         self._first_ms = carried.get("first_ms", LONG_MIN)
         self._last_ms = carried.get("last_ms", LONG_MIN)
-        self._sums = np.zeros(3, np.int64)
+        self._sums = np.zeros(len(_AMOUNTS), np.int64)
 
     def on_events(self, events: Chunk) -> Iterator[Chunk]:
         times = events[TIME]
-        amounts = np.column_stack([events[name] for name in self.inputs[1:]])
+        amounts = np.column_stack([events[name] for name in _AMOUNTS])
         following = _following(np.append(self._last_ms, times), self._first_ms, *self._limits)
         sessions = []
         begin, end = 0, following[0] - 1
@@ -66,24 +69,26 @@ class CappedSessions(Processor):
             begin, end = end, following[end + 1] - 1
 
     def on_watermark(self, watermark_ms: int) -> Iterator[Chunk]:
-        ends_ms = min(self._last_ms + self._gap_ms, self._first_ms + self._cap_ms)
-        return self._emit([self._close()] if ends_ms <= watermark_ms else [])
+        return self._emit([self._close()] if self.due_ms() <= watermark_ms else [])
 
     def flush(self) -> Iterator[Chunk]:
         return self._emit([self._close()])
 
+    def due_ms(self) -> int:
+        """The open session is complete at this time, unless another event comes before it."""
+        ends_ms = min(self._last_ms + self._gap_ms, self._first_ms + self._cap_ms)
+        return int(ends_ms) if self._sums[0] else LONG_MAX
+
+    def prepare(self, events: DataFrame) -> DataFrame:
+        value = F.col(self._value)
+        return timed(events).withColumns(
+            {"n": long(1), "n_values": long(value.isNotNull()), "total": F.zeroifnull(value)}
+        )
+
     def split(self, events: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Reduce to one row per key and millisecond, and cut large keys into blocks."""
-        moments, n_moments = materialize(
-            timed(events)
-            .groupBy(*keys, TIME)
-            .agg(
-                F.count("*").alias("n"),
-                F.count(self._value).alias("n_values"),
-                F.coalesce(F.sum(self._value), F.lit(0)).alias("total"),
-            ),
-            "moments",
-        )
+        sums = (F.sum(name).alias(name) for name in _AMOUNTS)
+        moments, n_moments = materialize(events.groupBy(*keys, TIME).agg(*sums), "moments")
         large = Ranges.sample(moments, [TIME], keys, n_rows=n_moments).is_split()
         block = floor_to(TIME, self._cap_ms * BLOCK_SESSIONS)
         blocks, per_block = moments.withColumn("block", F.when(large, block)), [*keys, "block"]
@@ -105,13 +110,13 @@ class CappedSessions(Processor):
 
     def _close(self) -> list[int]:
         session = [self._first_ms, self._last_ms, *self._sums]
-        self._sums = np.zeros(3, np.int64)
+        self._sums = np.zeros(len(_AMOUNTS), np.int64)
         return session
 
     def _emit(self, sessions: list[list[int]]) -> Iterator[Chunk]:
         """Sessions carried in from another stretch have no events here and are left out."""
         if filled := [session for session in sessions if session[2]]:
-            yield dict(zip(("first_ms", "last_ms", *self.inputs[1:]), np.array(filled).T))
+            yield dict(zip(("first_ms", "last_ms", *_AMOUNTS), np.array(filled).T))
 
 
 def _following(times: np.ndarray, opened_ms: int, gap_ms: int, cap_ms: int) -> np.ndarray:

@@ -19,7 +19,7 @@ from tideline.operators.running import running_sum
 class CountBatches(Processor):
     """Emits a batch whenever ``size`` events have arrived, and the remainder at the flush.
 
-    Watermarks play no part. ``total`` adds a batch's non-null values and is null if it has none.
+    ``total`` adds a batch's non-null values and is null if it has none.
     """
 
     output = (
@@ -42,6 +42,10 @@ class CountBatches(Processor):
         n_complete = len(self._seqs) - (self._n_emitted + len(self._seqs)) % self._size
         return self._emit(n_complete, "count")
 
+    def on_watermark(self, watermark_ms: int) -> tuple[()]:
+        """A short batch waits for more events, however far event time has moved on."""
+        return ()
+
     def flush(self) -> Iterator[Chunk]:
         return self._emit(len(self._seqs), "flush")
 

@@ -33,12 +33,6 @@ class SharedPath:
         self._fs.mkdirs(self._path)
         return self
 
-    def make_temporary_child(self, prefix: str) -> SharedPath:
-        """Create a new, uniquely named subfolder that goes away when the application ends."""
-        child = (self / f"{prefix}-{uuid4().hex}").make_folder()
-        child._fs.deleteOnExit(child._path)
-        return child
-
     def read_bytes(self) -> bytes:
         stream = self._fs.open(self._path)
         try:
@@ -46,9 +40,13 @@ class SharedPath:
         finally:
             stream.close()
 
+    def draft(self) -> SharedPath:
+        """An unused, hidden path in this folder, for something to be moved once it is complete."""
+        return self / f"_draft-{uuid4().hex}"
+
     def publish(self, name: str, content: bytes) -> SharedPath:
         """Add a file to this folder so that readers see all of it or nothing."""
-        draft = self / f"_draft-{uuid4().hex}"
+        draft = self.draft()
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(content)
@@ -63,3 +61,16 @@ class SharedPath:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {target.path}")
         return target
+
+
+class TemporaryFolder(SharedPath):
+    """A new, uniquely named folder that goes away when the application ends, or sooner."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/tideline-{uuid4().hex}")
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

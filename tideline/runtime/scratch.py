@@ -7,7 +7,9 @@ lineage, outlives lost executors and lets each reader prune to the columns it ne
 from __future__ import annotations
 
 import tempfile
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -17,10 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tideline.runtime.files import SharedPath
+from tideline.runtime.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_application_folders: dict[tuple[str, str], str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch scope", default=None)
+
 
 class Stored(NamedTuple):
     """A written table and its exact size."""
@@ -30,8 +35,29 @@ class Stored(NamedTuple):
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path that no one has used yet. Its contents last until the application ends."""
-    return f"{_session_folder(spark, _shared_root(spark))}/{label}-{uuid4().hex[:12]}"
+    """An unused path. Its contents last until the enclosing scope, or the application, ends."""
+    parent = _scope.get() or application_folder(spark)
+    return f"{parent}/{label}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made within the block, so that a long run does not pile them up."""
+    folder = TemporaryFolder(spark, _shared_root(spark))
+    token = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
+
+
+def application_folder(spark: SparkSession) -> str:
+    """A shared folder of this application's own, which lasts until it ends."""
+    key = (spark.sparkContext.applicationId, _shared_root(spark))
+    if key not in _application_folders:
+        _application_folders[key] = TemporaryFolder(spark, key[1]).path
+    return _application_folders[key]
 
 
 def write_measured(rows: DataFrame, path: str, **metrics: Column) -> dict[str, Any]:
@@ -65,8 +91,3 @@ def _shared_root(spark: SparkSession) -> str:
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tideline-"))
     return context.getCheckpointDir()
-
-
-@cache
-def _session_folder(spark: SparkSession, root: str) -> str:
-    return SharedPath(spark, root).make_temporary_child("tideline").path

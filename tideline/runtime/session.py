@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from pathlib import Path
 from threading import Lock
 from typing import TypeVar
@@ -15,7 +16,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from tideline.runtime.files import SharedPath
-from tideline.runtime.scratch import scratch_folder
+from tideline.runtime.scratch import application_folder
 
 Item = TypeVar("Item")
 Outcome = TypeVar("Outcome")
@@ -28,6 +29,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Window states are narrow and compress well, so a megabyte of them is a lot of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording a Python call site for every expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Incremental runs repeat the same plans, batch after batch; keep their generated code.
@@ -51,7 +54,10 @@ def map_concurrently(
 ) -> list[Outcome]:
     """Submit independent Spark actions side by side, so that they share the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in futures]
 
 
@@ -79,6 +85,6 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        folder = SharedPath(spark, scratch_folder(spark, "code"))
+        folder = SharedPath(spark, application_folder(spark))
         context.addPyFile(folder.publish(f"{package.name}.zip", content.getvalue()).path)
         _shipped_to.add(context.applicationId)

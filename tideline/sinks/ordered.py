@@ -25,12 +25,9 @@ def export_ordered(
 
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     placed = written.select("*", "_metadata.file_name", "_metadata.row_index")
-    earlier_files = Window.orderBy("file_name").rowsBetween(*Frame.BEFORE.value)
     # One row per file, and range_count bounds the files.
-    offsets = (
-        placed.groupBy("file_name")
-        .count()
-        .select("file_name", F.coalesce(F.sum("count").over(earlier_files), F.lit(0)).alias("offset"))
-    )
-    row_no = F.col("offset") + F.col("row_index") + 1
-    return placed.join(F.broadcast(offsets), "file_name").select(*rows.columns, row_no.alias("row_no"))
+    sizes = placed.groupBy("file_name").agg(F.count("*").alias("_size"))
+    earlier_files = Window.orderBy("file_name").rowsBetween(*Frame.BEFORE.value)
+    offsets = sizes.withColumn("_offset", F.zeroifnull(F.sum("_size").over(earlier_files)))
+    row_no = (F.col("_offset") + F.col("row_index") + 1).alias("row_no")
+    return placed.join(F.broadcast(offsets), "file_name").select(*rows.columns, row_no)

@@ -94,7 +94,7 @@ class WindowTable:
         """
         unchanged = F.col(_VERSION) < len(self.log.commits) - 1
         n_absorbed = F.when(unchanged, 1).otherwise(F.col(_N_ABSORBED))
-        state = F.when(unchanged, "unchanged").when(n_absorbed == 0, "inserted").otherwise("updated")
+        state = F.when(unchanged, "unchanged").when(n_absorbed > 0, "updated").otherwise("inserted")
         rows = self._rows(-1).withColumns({"row_state": state, _N_ABSORBED: n_absorbed})
         return finish(rows.drop(_VERSION), self.aggregates)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.columns import TIME
-from tideline.runtime.scratch import materialize
+from tideline.runtime.scratch import materialize, scratch_scope
 from tideline.sinks.journal import Journal
 
 MESSAGE_ID = "message_id"
@@ -39,7 +39,7 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     body = F.get(parsed, 0)
     intact = (F.size(parsed) == 2) & (F.get(parsed, 1)["event_ms"].try_cast("long") == seal)
     fare = body["fare"].try_cast("double")
-    is_fare = _is_a(body["fare"], "BIGINT|DECIMAL|DOUBLE") & (F.abs(fare) < float("inf"))
+    is_fare = _is_a(body["fare"], "BIGINT", "DECIMAL", "DOUBLE") & (F.abs(fare) < float("inf"))
     status = (
         F.when(_fails(intact & body.isNotNull()), "malformed")
         .when(_fails(_is_a(body["event_ms"], "BIGINT")), "bad_time")
@@ -52,9 +52,10 @@ def validate_messages(messages: DataFrame) -> DataFrame:
         "fare": fare,
         TIME: body["event_ms"].try_cast("long"),
     }
+    # Exploding keeps the optimizer from copying the parse into every expression that uses it.
+    parsed_once = F.explode(F.array(F.from_json(sealed, _MEMBERS, _STRICT_JSON)))
     return (
-        # Exploding keeps the optimizer from copying the parse into every expression that uses it.
-        messages.withColumn("_parsed", F.explode(F.array(F.from_json(sealed, _MEMBERS, _STRICT_JSON))))
+        messages.withColumn("_parsed", parsed_once)
         .withColumn(STATUS, status)
         .withColumns({name: F.when(F.col(STATUS) == OK, value) for name, value in values.items()})
         .drop("_parsed")
@@ -75,15 +76,8 @@ class MessageStore:
         """
         batch_id = f"load-{len(self._journal.commits)}" if batch_id is None else batch_id
         if not self._journal.has(batch_id):
-            good = F.col(STATUS) == OK
-            # Validating first means that the payloads of good messages are never shuffled.
-            checked = validate_messages(messages).withColumn("payload", F.when(~good, F.col("payload")))
-            fresh = materialize(self._unseen(checked.distinct(), messages), "messages").rows
-            outputs = {
-                _EVENTS: fresh.where(good).drop("payload", STATUS),
-                _QUARANTINE: fresh.where(~good).select(*messages.columns, STATUS),
-            }
-            self._journal.append(batch_id, outputs)
+            with scratch_scope(messages.sparkSession):
+                self._journal.append(batch_id, self._sort_out(messages))
         commits = [commit for commit in self._journal.commits if commit["batch_id"] == batch_id]
         return self._journal.output(_EVENTS, commits)
 
@@ -94,6 +88,16 @@ class MessageStore:
         """The rejected messages as they came, with the reason in ``status``."""
         return self._journal.output(_QUARANTINE)
 
+    def _sort_out(self, messages: DataFrame) -> dict[str, DataFrame]:
+        good = F.col(STATUS) == OK
+        # Validating first means that the payloads of good messages are never shuffled.
+        checked = validate_messages(messages).withColumn("payload", F.when(~good, F.col("payload")))
+        fresh = materialize(self._unseen(checked.distinct(), messages), "messages").rows
+        return {
+            _EVENTS: fresh.where(good).drop("payload", STATUS),
+            _QUARANTINE: fresh.where(~good).select(*messages.columns, STATUS),
+        }
+
     def _unseen(self, checked: DataFrame, messages: DataFrame) -> DataFrame:
         if not self._journal.commits:
             return checked
@@ -103,8 +107,8 @@ class MessageStore:
         return checked.join(seen.where(F.col(MESSAGE_ID).between(low, high)), MESSAGE_ID, "anti")
 
 
-def _is_a(member: Column, types: str) -> Column:
-    return F.schema_of_variant(member).rlike(f"^({types})")
+def _is_a(member: Column, *types: str) -> Column:
+    return F.substring_index(F.schema_of_variant(member), "(", 1).isin(*types)
 
 
 def _fails(check: Column) -> Column:

@@ -17,9 +17,13 @@ from pyspark.sql.types import StructType
 
 from tideline.columns import TIME, WM_BEFORE
 from tideline.functions.times import LONG_MIN
+from tideline.functions.windows import timed
 from tideline.operators.processors import Processor, to_arrays
 from tideline.runtime.session import ship_package
-from tideline.streaming.native import CLOCK, CLOCK_OFFSET_MS, END_OF_INPUT_MS, with_clock
+from tideline.streaming.native import CLOCK, CLOCK_OFFSET_MS, with_clock
+
+# Any time from here on, the year 5138, ends the input. Later ones would not fit a Python datetime.
+_END_MS = 10**14
 
 
 def process_stream(
@@ -34,15 +38,16 @@ def process_stream(
     columns = dict.fromkeys([*keys, TIME, *processor.order_by, *processor.inputs])
     columns.pop(WM_BEFORE, None)
     # Spark drops rows whose watermarked column is late. A window that never ends is never late.
-    never_late = F.window(CLOCK, f"{2 * END_OF_INPUT_MS} milliseconds")
-    output = StructType([*(stream.schema[key] for key in keys), *StructType.fromDDL(processor.output)])
+    never_late = F.window(CLOCK, f"{2 * _END_MS} milliseconds")
+    output = StructType([*stream.select(*keys).schema, *StructType.fromDDL(processor.output)])
+    events = timed(processor.prepare(stream)).withColumn(TIME, F.least(TIME, F.lit(_END_MS)))
     ship_package(stream.sparkSession)
     return (
-        with_clock(stream, lateness_ms)
+        with_clock(events, lateness_ms)
         .select(*columns, never_late)
         .groupBy(*keys)
         .applyInPandasWithState(
-            partial(_advance, processor, to_arrow_schema(output), END_OF_INPUT_MS - lateness_ms),
+            partial(_advance, processor, to_arrow_schema(output), _END_MS - lateness_ms),
             output,
             "attributes binary",
             "append",
@@ -68,9 +73,10 @@ def _advance(
     chunks = list(processor.on_watermark(watermark_ms))
     if not state.hasTimedOut:
         rows = pd.concat(frames).sort_values(list(processor.order_by))
-        rows = rows[rows[TIME] < END_OF_INPUT_MS].assign(**{WM_BEFORE: np.int64(watermark_ms)})
+        rows = rows[rows[TIME] < _END_MS].assign(**{WM_BEFORE: np.int64(watermark_ms)})
         if len(rows):
-            chunks += processor.on_events({name: rows[name].to_numpy() for name in processor.inputs})
+            events = {name: rows[name].to_numpy() for name in processor.inputs}
+            chunks += processor.on_events(events)
 
     if watermark_ms >= final_ms:
         chunks += processor.flush()

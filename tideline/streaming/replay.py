@@ -31,11 +31,12 @@ class Replay:
         self._inbox = (SharedPath(self._spark, folder) / "inbox").make_folder()
         numbered = rows.withColumn(_LANDING, landing).drop(RANGE)
         self._schema = numbered.drop(_LANDING).schema
-        if not (self._staged / "_READY").exists():
-            numbered.write.partitionBy(_LANDING).parquet(self._staged.path)
-            if not self._staged.names():
-                self._blank_row().limit(0).write.parquet((self._staged / f"{_LANDING}=0").path)
-            self._staged.publish("_READY", b"")
+        if not self._staged.exists():
+            draft = SharedPath(self._spark, folder).draft()
+            numbered.write.partitionBy(_LANDING).parquet(draft.path)
+            if not draft.names():
+                self._blank_row().limit(0).write.parquet((draft / f"{_LANDING}=0").path)
+            draft.move_to(self._staged)
 
     @classmethod
     def in_order(
@@ -66,8 +67,8 @@ class Replay:
     def land_row(self, name: str, **values: Column) -> None:
         """Let one extra row appear, once. Columns without a value are null."""
         if not (self._inbox / name).exists():
-            draft = self._staged / f"_{name}"
-            self._blank_row().withColumns(values).write.mode("append").parquet(draft.path)
+            draft = self._staged.draft()
+            self._blank_row().withColumns(values).write.parquet(draft.path)
             draft.move_to(self._inbox / name)
 
     def play(self, query: StreamingQuery, n_landings: int | None = None) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tideline.columns import SEQ
 from tideline.functions.times import long
-from tideline.runtime.scratch import materialize
+from tideline.runtime.scratch import materialize, scratch_scope
 from tideline.sinks.window_table import WindowTable
 from tideline.streaming.start import start_batches
 
@@ -30,6 +30,7 @@ def start_deduplicated(
         .select(id_column, "_first.*")
     )
 
+    @scratch_scope(stream.sparkSession)
     def upsert_new(updates: DataFrame, batch_id: int) -> None:
         # The state store needs every batch read in full and only once, even a repeated one.
         touched = materialize(updates, "first-arrivals").rows

@@ -17,6 +17,8 @@ STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A busy key's events become a few sessions before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -30,7 +32,9 @@ def start_batches(
     With ``available_now`` the query ends by itself once it has read the input that is there.
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-    return _start(stream, writer.trigger(availableNow=True) if available_now else writer, checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return _start(stream, writer, checkpoint)
 
 
 def start_appending(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
