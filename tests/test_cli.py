@@ -35,6 +35,11 @@ def test_live(folder, capsys):
     assert n_windows >= 8 and n_late > 0
 
 
+def test_a_ready_made_job(spark, data_dir, folder):
+    cli.main(["job", "feed_delay_percentiles", data_dir, "--output", folder])
+    assert spark.read.parquet(folder).count() == 101
+
+
 def test_bad_settings_are_a_usage_error(folder, capsys):
     with pytest.raises(SystemExit):
         cli.main(f"run nowhere --output {folder} --size-ms 0".split())

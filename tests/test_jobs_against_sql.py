@@ -1,23 +1,13 @@
 """Every job that has a DuckDB statement must return what the statement does."""
 
-import importlib
-import pkgutil
-
 import pytest
 
 from tests.comparing import assert_same_table
 from tideline import jobs
 
 
-def find_job(name):
-    for found in pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}."):
-        if job := getattr(importlib.import_module(found.name), name, None):
-            return job
-    raise LookupError(name)
-
-
 @pytest.mark.parametrize("name", jobs.specifications())
 def test_job_equals_its_statement(spark, duck, data_dir, name):
     expected = duck.sql(jobs.specifications()[name]).to_arrow_table()
     assert expected.num_rows > 0
-    assert_same_table(find_job(name)(spark, data_dir).toArrow(), expected)
+    assert_same_table(jobs.catalog()[name](spark, data_dir).toArrow(), expected)

@@ -1,4 +1,4 @@
-"""The command line: window a table, generate a load, or run live on a generated stream."""
+"""The command line: window a table, generate a load, run live on one, or run a ready-made job."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tideline.columns import END, START
 from tideline.functions.aggregates import BUILT_IN
+from tideline.jobs import catalog
 from tideline.plans.run import WindowedRun, run_to_folder
 from tideline.plans.settings import WINDOW_KINDS, JobSettings
 from tideline.runtime.session import build_session
@@ -45,7 +46,7 @@ def _generate(options: argparse.Namespace) -> None:
 def _live(options: argparse.Namespace) -> None:
     settings = JobSettings.from_mapping(vars(options))
     load, disorder = _load(options)
-    stream = disorder.apply(load.stream(build_session()))
+    stream = disorder.apply(load.stream(build_session(), options.duration_s))
     query = settings.query(["zone_key"], "fare")
     cancelled = Event()
     previous = signal.signal(signal.SIGINT, lambda *_: cancelled.set())
@@ -56,6 +57,10 @@ def _live(options: argparse.Namespace) -> None:
     _report(run, options.show)
 
 
+def _job(options: argparse.Namespace) -> None:
+    catalog()[options.name](build_session(), options.data_dir).write.parquet(options.output)
+
+
 def _read(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     reader = spark.read.format(options.format).options(header=True, inferSchema=True)
     return (reader.schema(options.schema) if options.schema else reader).load(options.input)
@@ -123,4 +128,8 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command("live", _live, "window a generated stream for a time", windowing, generating)
     add("--duration-s", type=float, default=3.0, help="how long to run; Ctrl-C ends it early")
+
+    add = command("job", _job, "write the result of a ready-made job")
+    add("name", choices=sorted(catalog()), metavar="name", help="one of %(choices)s")
+    add("data_dir", help="folder with the tables, each as <name>.parquet")
     return parser

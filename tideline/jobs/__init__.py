@@ -7,8 +7,27 @@ Where SQL can state a job's result, ``sql/<job>.sql`` does so for DuckDB, as a s
 
 from __future__ import annotations
 
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
+from pyspark.sql import DataFrame
+
+
+def catalog() -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name: the public functions of the job modules that read a ``data_dir``."""
+    names = (found.name for found in pkgutil.iter_modules(__path__) if found.name != "common")
+    return {
+        name: function
+        for module in (import_module(f"{__name__}.{name}") for name in names)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and "data_dir" in inspect.signature(function).parameters
+    }
+
 
 def specifications() -> dict[str, str]:
     """The DuckDB statement of each job that has one, by job name."""

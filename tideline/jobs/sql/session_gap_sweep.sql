@@ -1,5 +1,8 @@
-WITH timed AS (
-  SELECT zone_key, event_ms, unnest([50, 300, 1000, 2000, 10000, 60000])::BIGINT AS gap_ms
+WITH settings AS (
+  SELECT unnest([50, 300, 1000, 2000, 10000, 60000])::BIGINT AS gap_ms
+),
+timed AS (
+  SELECT zone_key, event_ms, unnest((SELECT list(gap_ms) FROM settings)) AS gap_ms
   FROM trips
   WHERE event_ms IS NOT NULL
 ),
@@ -19,7 +22,7 @@ sessions AS (
   FROM members
   GROUP BY zone_key, gap_ms, window_start_ms
 )
-SELECT gap_ms, count(*) AS n_sessions, count(*) FILTER (n = 1) AS n_single, max(n) AS largest_n,
+SELECT gap_ms, count(n) AS n_sessions, count(*) FILTER (n = 1) AS n_single, max(n) AS largest_n,
        avg(window_end_ms - window_start_ms) AS mean_length_ms
-FROM sessions
+FROM settings LEFT JOIN sessions USING (gap_ms)
 GROUP BY gap_ms

@@ -13,6 +13,7 @@ from tideline.functions.times import LONG_MAX, floor_to, long
 from tideline.functions.windows import FixedWindows, Tumbling, timed
 from tideline.operators.running import Frame, running_min, running_sum, with_running
 from tideline.runtime.scratch import materialize
+from tideline.runtime.session import SHUFFLE_PARTITIONS
 
 # Above this overlap, neighbouring panes are brought together before they fan out to their
 # windows, in blocks of so many windows' worth, so that the copies merge before the shuffle.
@@ -56,7 +57,7 @@ def roll_up(
     if windows.overlap > HEAVY_OVERLAP:
         block_ms = min(windows.pane_ms * windows.overlap * BLOCK_WINDOWS, LONG_MAX)
         # An explicit number, or Spark would size the tasks by their small input, not their work.
-        n_tasks = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_tasks = int(panes.sparkSession.conf.get(SHUFFLE_PARTITIONS))
         blocks = panes.repartition(n_tasks, *keys, floor_to(TIME, block_ms))
         panes = blocks.sortWithinPartitions(*keys, TIME)
     group = [*keys, *windows.labels, START, END]

@@ -56,7 +56,7 @@ def join_spans(
     spans: DataFrame,
     keys: Sequence[str],
     time: Column | str,
-    tile_ms: int,
+    tile_ms: int | Column,
     bounds: tuple[str, str] = (START, END),
 ) -> DataFrame:
     """Left-join each row to the one span of its key, if any, that holds ``time``.

@@ -53,7 +53,7 @@ def fuse_sessions(
     pieces: DataFrame, keys: Sequence[str], gap_ms: int | Column, aggregates: Aggregates
 ) -> DataFrame:
     """Fuse pieces and stored sessions, in any mix, into sessions with merged states."""
-    return fuse_intervals(pieces, keys, long(gap_ms) * BLOCK_GAPS, aggregates)
+    return fuse_intervals(pieces, keys, in_gaps(BLOCK_GAPS, gap_ms), aggregates)
 
 
 def label_sessions(
@@ -63,7 +63,7 @@ def label_sessions(
     sessions, n_sessions = materialize(sessionize(events, keys, gap_ms, aggregates), "sessions")
     number = {"session_no": running_sum(long(1), Frame.THROUGH)}
     numbered = with_running(sessions, [START], number, keys, n_sessions)
-    return join_spans(timed(events), numbered, keys, TIME, gap_ms * TILE_GAPS)
+    return join_spans(timed(events), numbered, keys, TIME, in_gaps(TILE_GAPS, gap_ms))
 
 
 def pauses(events: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -74,3 +74,8 @@ def pauses(events: DataFrame, keys: Sequence[str]) -> DataFrame:
         .where(F.col("previous_ms").isNotNull())
         .select(*keys, (F.col(TIME) - F.col("previous_ms")).alias("pause_ms"))
     )
+
+
+def in_gaps(n_gaps: int, gap_ms: int | Column) -> Column:
+    """The length of ``n_gaps`` gaps, or of one if the gap is so vast that this would overflow."""
+    return F.coalesce(F.try_multiply(long(gap_ms), F.lit(n_gaps)), long(gap_ms))

@@ -30,7 +30,7 @@ from tideline.functions.aggregates import Aggregates, added, merged
 from tideline.functions.times import LONG_MAX, floor_to, long
 from tideline.operators.intervals import join_spans
 from tideline.operators.running import running_max, running_min, with_running
-from tideline.operators.sessions import TILE_GAPS, fuse_sessions, session_pieces
+from tideline.operators.sessions import TILE_GAPS, fuse_sessions, in_gaps, session_pieces
 from tideline.runtime.scratch import materialize, scratch_folder, write_measured
 from tideline.runtime.session import ship_package
 
@@ -127,7 +127,8 @@ class WatermarkedSessions:
     def _locate(self, events: DataFrame) -> DataFrame:
         bounds = (_SPAN_START, _SPAN_END)
         spans = self._spans.select(*self._keys, START, END).toDF(*self._keys, *bounds)
-        return join_spans(events, spans, self._keys, _open_from(), self._gap_ms * TILE_GAPS, bounds)
+        tile_ms = in_gaps(TILE_GAPS, self._gap_ms)
+        return join_spans(events, spans, self._keys, _open_from(), tile_ms, bounds)
 
     def _judge(self, located: DataFrame) -> DataFrame:
         """Add ``is_late`` and window bounds to stragglers that know their span.

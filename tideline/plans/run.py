@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from tideline.functions.times import long
 from tideline.operators.watermarks import closed_by
 from tideline.plans.query import Resume, WindowedQuery
 from tideline.runtime.scratch import scratch_scope
+from tideline.runtime.session import map_concurrently
 from tideline.sinks.journal import Journal
 
 logger = logging.getLogger(__name__)
@@ -61,10 +63,11 @@ class WindowedRun:
         """Write a batch's files, which stay invisible until the returned facts are committed."""
         if self.flushed:
             raise ValueError("the run has been flushed and takes no more input")
-        progress = self._progress_after(events)
-        reached = F.coalesce(F.col(END) <= long(progress[MARK]), F.lit(False))
-        with scratch_scope(events.sparkSession):
-            result = self.query.evaluate(events, self._resume())
+        spark = events.sparkSession
+        passes = [self._progress_after, partial(self.query.evaluate, resume=self._resume())]
+        with scratch_scope(spark):
+            progress, result = map_concurrently(spark, lambda over: over(events), passes)
+            reached = F.coalesce(F.col(END) <= long(progress[MARK]), F.lit(False))
             windows = result.windows.withColumn(CLOSED_BY, closed_by(reached))
             outputs = {WINDOWS: windows, LATE: result.late, UNTIMED: result.untimed}
             if not flush:

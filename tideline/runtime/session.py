@@ -16,13 +16,15 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from tideline.runtime.files import SharedPath
-from tideline.runtime.scratch import application_folder
+from tideline.runtime.scratch import application_folder, is_local
 
 Item = TypeVar("Item")
 Outcome = TypeVar("Outcome")
 
 MAX_CONCURRENT_JOBS = 8
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -46,7 +48,10 @@ def build_session(
 ) -> SparkSession:
     """A session with settings that suit the library. Results never depend on them."""
     builder = SparkSession.builder.appName(name).config(map=DEFAULT_SETTINGS | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def map_concurrently(

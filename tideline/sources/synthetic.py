@@ -6,6 +6,7 @@ on every retry of a task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -72,10 +73,11 @@ class Load:
         """The first ``n_events`` events."""
         return self._events(spark.range(n_events).toDF(SEQ))
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The same events without end, paced by the wall clock."""
+    def stream(self, spark: SparkSession, duration_s: float = math.inf) -> DataFrame:
+        """The same events, paced by the wall clock, for ``duration_s``."""
         ticks = spark.readStream.format("rate").option("rowsPerSecond", self._rate).load()
-        return self._events(ticks.select(F.col("value").alias(SEQ)))
+        numbered = ticks.select(F.col("value").alias(SEQ))
+        return self._events(numbered.where(F.col(SEQ) < self._rate * duration_s))
 
     @property
     def _rate(self) -> int:

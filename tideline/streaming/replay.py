@@ -13,6 +13,9 @@ from tideline.runtime.files import SharedPath
 
 DEFAULT_LANDINGS = 3
 
+# Small row groups let many tasks share a landing that consists of few files.
+ROW_GROUP_BYTES = 4 * 2**20
+
 _LANDING = "landing"
 
 
@@ -33,7 +36,8 @@ class Replay:
         self._schema = numbered.drop(_LANDING).schema
         if not self._staged.exists():
             draft = SharedPath(self._spark, folder).draft()
-            numbered.write.partitionBy(_LANDING).parquet(draft.path)
+            writer = numbered.write.option("parquet.block.size", ROW_GROUP_BYTES)
+            writer.partitionBy(_LANDING).parquet(draft.path)
             if not draft.names():
                 self._blank_row().limit(0).write.parquet((draft / f"{_LANDING}=0").path)
             draft.move_to(self._staged)

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tideline.runtime.session import fallback_settings
+from tideline.runtime.session import SHUFFLE_PARTITIONS, fallback_settings
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -46,7 +46,7 @@ def start_appending(stream: DataFrame, path: str, checkpoint: str) -> StreamingQ
 def _start(stream: DataFrame, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     spark = stream.sparkSession
     # State partitions are never coalesced, so Spark's default of 200 fits few clusters.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    partitions = {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
     # A query copies the session's settings as it starts.
     with fallback_settings(spark, STREAM_SETTINGS | partitions):
         return writer.option("checkpointLocation", checkpoint).start()
