@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
         # An odd zone with daylight saving shows that no result depends on the session's.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("tideline-tests", "local[8]", settings)
+    session = build_session("tideline-tests", "local[8, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

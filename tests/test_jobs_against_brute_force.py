@@ -2,8 +2,9 @@
 
 import json
 import math
+from bisect import bisect_left
 from collections import defaultdict
-from itertools import count, pairwise
+from itertools import accumulate, count, pairwise
 from pathlib import Path
 from statistics import fmean
 
@@ -64,6 +65,27 @@ def test_session_fare_percentiles(spark, data_dir, zone_sessions):
     assert_rows(sessions.session_fare_percentiles(spark, data_dir), expected)
 
 
+def test_session_emission_log(spark, duck, data_dir, trips, zone_sessions):
+    arrivals = dict(duck.sql("SELECT seq, arrival_ms FROM trips").fetchall())
+    watermarks = list(accumulate((trip.event_ms - 500 for trip in trips), max))
+    expected = []
+    for zone, start, end, n in zone_sessions.window_rows():
+        seq = trips[bisect_left(watermarks, end)].seq if end <= watermarks[-1] else None
+        expected.append((zone, start, end, n, seq, None if seq is None else arrivals[seq] - end))
+    assert_rows(sessions.session_emission_log(spark, data_dir), expected)
+
+
+def test_late_session_repair(spark, data_dir, trips, zone_sessions):
+    published_in = {t.seq: window for window, own in zone_sessions.windows.items() for t in own}
+    expected = []
+    for window, own in session_windows(with_watermarks(trips), 2000).windows.items():
+        origins = [published_in.get(trip.seq) for trip in own]
+        n_published, n_late = len(set(origins) - {None}), origins.count(None)
+        if n_published > 1 or n_late:
+            expected.append((*window, len(own), over_values(own, sum), n_published, n_late))
+    assert_rows(sessions.late_session_repair(spark, data_dir), expected)
+
+
 def test_supplied_watermark_sessions(spark, duck, data_dir, trips):
     sent = duck.sql("SELECT seq, watermark_ms FROM feed_marks WHERE watermark_ms NOTNULL")
     marks = sent.fetchall()

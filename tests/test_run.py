@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from tests import brute_force
 from tests.brute_force import Event, as_table, messy_feed
@@ -80,6 +81,21 @@ def test_an_attempt_that_wrote_but_did_not_commit_is_never_seen(spark, folder):
     assert (run.windows().count(), run.late().count()) == (2, 1)
 
 
+@pytest.mark.parametrize("windows", [Sliding(300, 100), Session(90)], ids=repr)
+def test_tasks_that_fail_halfway_and_are_retried_leave_no_trace(spark, folder, windows):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() == 0:
+            raise ConnectionError("made-up loss of an executor")
+
+    events = messy_feed(22, 400)
+    table = as_table(spark, events).coalesce(2)
+    run = run_to_folder(sums(windows), table.mapInArrow(lose_first_attempt, table.schema), folder)
+    expected = brute_force.run(events, windows, 0)
+    assert_rows(run.windows().drop("closed_by"), expected.window_rows(sum))
+    assert run.summary().n_late == run.late().count() == len(expected.late)
+
+
 def test_state_of_another_query_is_refused(spark, folder):
     WindowedRun(spark, sums(Tumbling(1000)), folder).process(batch(spark, (1, 0)), 0)
     for other in (sums(Tumbling(999)), sums(Tumbling(1000), 1), sums(Tumbling(1000), 0, "max")):

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.columns import END, SEQ, START, TIME
-from tideline.functions.aggregates import count, measures, minimum, total
-from tideline.functions.times import DAY_MS, floor_to
+from tideline.columns import CLOSING_SEQ, END, MARK, SEQ, START, TIME, WM_BEFORE
+from tideline.functions.aggregates import count, finish, measures, minimum, total
+from tideline.functions.times import DAY_MS, floor_to, long
 from tideline.jobs.common import (
     BURST_GAP_MS,
     CITY,
     COURIER,
+    DEFAULT_WATERMARK,
     SHIFT_GAP_MS,
     ZONE,
     ZONE_GAP_MS,
@@ -19,9 +20,10 @@ from tideline.jobs.common import (
     timed_deliveries,
     timed_trips,
 )
+from tideline.operators.fixed_windows import with_closing_row
 from tideline.operators.intervals import peak_overlap
 from tideline.operators.percentiles import percentiles
-from tideline.operators.sessions import label_sessions, sessionize
+from tideline.operators.sessions import fuse_sessions, label_sessions, session_pieces, sessionize
 from tideline.operators.watermarked_sessions import WatermarkedSessions
 from tideline.sources.events import to_events
 from tideline.sources.tables import read_table
@@ -56,6 +58,37 @@ def session_fare_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.select(*ZONE, START, END, "n_fares", *percents)
 
 
+def session_emission_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each zone session, the trip whose watermark closed it and how long the result waited.
+
+    Both are null for a session that only the final flush closes.
+    """
+    trips = stamped_trips(spark, data_dir, "arrival_ms")
+    sessions = WatermarkedSessions(trips, ZONE, ZONE_GAP_MS, {"n": count()}).states()
+    advancing = F.coalesce(F.col(MARK) > F.col(WM_BEFORE), F.lit(True))
+    advances = DEFAULT_WATERMARK.feed(trips).where(advancing)
+    closed = with_closing_row(sessions, advances, columns=["arrival_ms"])
+    wait = (F.col("closing_arrival_ms") - F.col(END)).alias("wait_ms")
+    return closed.select(*sessions.columns, CLOSING_SEQ, wait)
+
+
+def late_session_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone sessions that the watermark got wrong, as they are once the side output is merged.
+
+    Published sessions fuse with the late trips, and with each other where one was closed too
+    early. That gives the sessions of a run without a watermark. ``n_published`` counts the
+    published sessions that a row replaces and ``n_late`` the late trips that it takes in.
+    """
+    aggregates = measures("fare", "sum")
+    run = WatermarkedSessions(stamped_trips(spark, data_dir, "fare"), ZONE, ZONE_GAP_MS, aggregates)
+    published = run.states().withColumns({"n_published": long(1), "n_late": long(0)})
+    late = session_pieces(run.late(), ZONE, ZONE_GAP_MS, aggregates)
+    both = published.unionByName(late.withColumns({"n_published": long(0), "n_late": F.col("n")}))
+    origins = {name: total(name) for name in ("n_published", "n_late")}
+    repaired = finish(fuse_sessions(both, ZONE, ZONE_GAP_MS, aggregates | origins), aggregates)
+    return repaired.where((F.col("n_published") > 1) | (F.col("n_late") > 0))
+
+
 def user_session_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the user sessions that start on it and the median and p99 of their length."""
     events = to_events(read_table(spark, data_dir, "events"), ["user_id"], "value", "ts")

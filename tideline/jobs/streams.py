@@ -205,6 +205,21 @@ def stream_user_sessions(
     return _append_all(sessions, replay, folder, flush=True)
 
 
+def stream_sampling_windows(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Each event type's first quarter of every hour, appended once from a stream in time order.
+
+    Events in the other three quarters count nowhere, but they do move the watermark.
+    """
+    folder = output_folder(spark, output)
+    replay = _replay_user_events(spark, data_dir, folder)
+    keys, windows = ["event_type"], Sliding(15 * MINUTE_MS, HOUR_MS)
+    events = with_clock(to_events(replay.stream(), keys, "value", "ts"), lateness_ms=0)
+    quarters = closed_windows(events, keys, windows, measures("value", "sum"))
+    return _append_all(quarters, replay, folder, flush=True)
+
+
 def stream_chained_windows(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

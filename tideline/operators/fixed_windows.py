@@ -20,7 +20,7 @@ from tideline.runtime.session import SHUFFLE_PARTITIONS
 HEAVY_OVERLAP = 4
 BLOCK_WINDOWS = 16
 
-# The most window ends, of 16 bytes each, that are sent to every executor.
+# The most window ends, each with a few numbers, that are sent to every executor.
 MAX_BROADCAST_ENDS = 1_000_000
 
 
@@ -82,23 +82,24 @@ def place_in_windows(
     placed = windows.assign(feed).drop(MARK)
     late = F.col(END) <= long(resume_ms)
     if MARK in feed.columns:
-        closing = closing_rows(feed, windows, of_closing_row)
-        placed = placed.join(closing, END, "left").select(*placed.columns, *closing.columns[1:])
+        placed = with_closing_row(placed, feed, windows.pane_ms, of_closing_row)
         late = late | (F.col(CLOSING_SEQ) < F.col(SEQ))
     return placed.withColumn(IS_LATE, F.coalesce(late, F.lit(False)))
 
 
-def closing_rows(feed: DataFrame, windows: FixedWindows, columns: Sequence[str] = ()) -> DataFrame:
-    """For each window end in use, the first row whose watermark reached it.
+def with_closing_row(
+    windowed: DataFrame, feed: DataFrame, step_ms: int = 1, columns: Sequence[str] = ()
+) -> DataFrame:
+    """Add the first row of ``feed`` whose watermark reached each ``window_end_ms``.
 
     That row's ``seq`` and other ``columns`` get the prefix ``closing_``; they are null for an end
-    that was never reached. The result is marked for broadcast if its counted size allows, and is
-    left to a shuffle join otherwise.
+    that was never reached. Every end must be a multiple of ``step_ms``, and the lookup has at most
+    a row for each multiple. It is broadcast if its counted size allows, and shuffled otherwise.
     """
     claims = feed.where(F.col(MARK).isNotNull()).select(
-        floor_to(MARK, windows.pane_ms).alias(END), SEQ, *columns
+        floor_to(MARK, step_ms).alias(END), SEQ, *columns
     )
-    ends = windows.assign(feed).select(END, F.lit(True).alias("in_use"))
+    ends = windowed.select(END, F.lit(True).alias("in_use"))
     first_row = F.struct(F.min(SEQ).alias(SEQ), *(F.min_by(c, SEQ).alias(c) for c in columns))
     bounds, n_bounds = materialize(
         claims.unionByName(ends, allowMissingColumns=True)
@@ -114,7 +115,8 @@ def closing_rows(feed: DataFrame, windows: FixedWindows, columns: Sequence[str]
         .where("in_use")
         .select(END, *(F.col("closing")[name].alias(f"closing_{name}") for name in (SEQ, *columns)))
     )
-    return F.broadcast(closing) if small else closing
+    joined = windowed.join(F.broadcast(closing) if small else closing, END, "left")
+    return joined.select(*windowed.columns, *closing.columns[1:])
 
 
 def with_open_windows(feed: DataFrame, keys: Sequence[str], windows: FixedWindows) -> DataFrame:
