@@ -59,6 +59,13 @@ def test_deviation_of_equal_or_too_few_values(spark, parts, expected):
     assert merge_parts(spark, parts, {"stddev": A.sample_stddev("value")}).first()[0] == expected
 
 
+def test_equal_values_have_no_deviation_however_tasks_share_them(spark):
+    rows = spark.range(30_000, numPartitions=7).select((F.col("id") % 997 / 100).alias("value"))
+    aggregates = {"stddev": A.sample_stddev("value")}
+    groups = A.finish(rows.groupBy("value").agg(*A.added(aggregates)), aggregates)
+    assert groups.agg(F.max("stddev")).first()[0] == 0
+
+
 def test_a_caller_supplies_add_merge_and_result(spark):
     product = Aggregate("product", add=F.sum(F.log("value")), merge=F.sum, result=F.exp)
     assert_rows(merge_parts(spark, [[2.0, 3.0], [4.0]], {"product": product}), [(24.0,)])

@@ -1,6 +1,7 @@
 """Whole queries on tables, against hand-worked cases and against the rules applied literally."""
 
 import random
+from itertools import accumulate
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -17,6 +18,7 @@ from tideline.operators.intervals import join_periods, peak_overlap
 from tideline.operators.sessions import label_sessions
 from tideline.operators.watermarked_sessions import WatermarkedSessions
 from tideline.operators.watermarks import store_stamped
+from tideline.runtime.scratch import materialize
 
 MARKS = "seq bigint, watermark_ms bigint"
 
@@ -135,6 +137,33 @@ def test_what_each_event_did_to_the_open_sessions(spark, finely_split, gap_ms, l
     )
 
 
+@pytest.mark.parametrize("gap_ms", [3, 8])
+def test_thousands_of_crowded_little_feeds(spark, finely_split, gap_ms):
+    rng, rows, windows, fates = random.Random(gap_ms), [], [], {}
+    for key in map(str, range(2000)):
+        watermarks = accumulate(rng.choices([0, 0, 1, 2, 5], k=12), initial=-12)
+        stamped = [
+            (Event(len(rows) + i, key, 2.0**i, mark + rng.randint(-3 * gap_ms, 2 * gap_ms)), mark)
+            for i, mark in enumerate(watermarks)
+        ]
+        outcome = brute_force.session_windows(stamped, gap_ms)
+        rows += [(*event, mark) for event, mark in stamped]
+        windows += outcome.window_rows(sum)
+        fates |= outcome.fates
+    table = as_table(spark, rows, f"{brute_force.SCHEMA}, wm_before bigint")
+    stored = materialize(table, "feeds").rows
+    sessions = WatermarkedSessions(stored, ["key"], gap_ms, measures("value", "sum"))
+    assert_rows(sessions.states(), windows)
+    outcomes = sessions.outcomes().select("seq", "outcome", "rescued")
+    assert_rows(outcomes, [(seq, *fate) for seq, fate in fates.items()])
+
+
+def test_a_query_says_which_columns_it_lacks(spark):
+    query = WindowedQuery(["key"], Tumbling(10), {"n": count()}, HoldBack(0))
+    with pytest.raises(ValueError, match="seq"):
+        query.evaluate(as_table(spark, []).drop("seq"))
+
+
 def test_events_are_labelled_with_their_numbered_session(spark, finely_split):
     events = messy_feed(11)
     sessions = brute_force.session_windows(with_watermarks(events), 120).windows

@@ -34,7 +34,7 @@ def batch(spark, *events):
 
 
 @pytest.mark.parametrize("lateness_ms", [None, 150])
-@pytest.mark.parametrize("windows", [Sliding(300, 100), Session(90)], ids=repr)
+@pytest.mark.parametrize("windows", [Sliding(300, 100), Sliding(700, 40), Session(90)], ids=repr)
 def test_batch_cuts_and_restarts_do_not_change_the_outcome(spark, folder, windows, lateness_ms):
     events = messy_feed(21, 900)
     for number, (begin, end) in enumerate([(0, 310), (310, 310), (310, 313), (313, 900)]):

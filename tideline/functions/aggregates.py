@@ -121,25 +121,26 @@ def sample_stddev(column: str) -> Aggregate:
     """
     value = F.col(column).cast("double")
 
-    def state(n: Column, centre: Column, deviation: Column) -> Column:
-        return F.struct(n.alias("n"), centre.alias("centre"), deviation.alias("deviation"))
-
-    def clamped(average: Column, values: Column) -> Column:
-        return F.least(F.greatest(average, F.min(values)), F.max(values))
+    def state(n: Column, points: Column, centre: Column, between: Column, within: Column) -> Column:
+        # Averaging equal points can be off in the last digit, which would pass for a deviation.
+        all_equal = F.min(points) == F.max(points)
+        between = F.when(all_equal, 0.0).otherwise(F.greatest(between, F.lit(0.0)))
+        centre = F.when(all_equal, F.min(points)).otherwise(centre)
+        return F.struct(n.alias("n"), centre.alias("centre"), (within + between).alias("deviation"))
 
     def merge(s: Column) -> Column:
         weight, centre = s["n"], s["centre"]
-        joint = clamped(F.try_divide(F.sum(weight * centre), F.sum(weight)), centre)
+        joint = F.try_divide(F.sum(weight * centre), F.sum(weight))
         # Equals sum(weight * (centre - joint) ** 2) in one pass, by way of centred co-moments.
         between = F.count(centre) * (
             F.covar_pop(weight * centre, centre) - joint * F.covar_pop(weight, centre)
         )
-        return state(F.sum(weight), joint, F.sum(s["deviation"]) + F.greatest(between, F.lit(0.0)))
+        return state(F.sum(weight), centre, joint, between, F.sum(s["deviation"]))
 
     n = F.count(value)
     return Aggregate(
         f"stddev({column})",
-        add=state(n, clamped(F.avg(value), value), F.var_pop(value) * n),
+        add=state(n, value, F.avg(value), F.var_pop(value) * n, F.lit(0.0)),
         merge=merge,
         result=lambda s: F.when(s["n"] > 1, F.sqrt(s["deviation"] / (s["n"] - 1))),
     )

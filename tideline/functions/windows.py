@@ -143,9 +143,15 @@ class Session:
 
     gap_ms: int
 
+    labels = ()
+
     def __post_init__(self):
         require_at_least(1, gap_ms=self.gap_ms)
 
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add to every timed row the interval that it proposes."""
+        return timed(rows).withColumns({START: F.col(TIME), END: F.col(TIME) + self.gap_ms})
+
 
 # Windows whose bounds follow from a row's own time, whatever other rows there are.
 FixedWindows = Tumbling | Sliding | CustomWindows

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tideline.columns import TIME
+from tideline.functions.times import LONG_MAX, LONG_MIN, MINUTE_MS
 from tideline.functions.windows import timed
 from tideline.jobs.common import ZONE, output_folder
 from tideline.jobs.upserts import zone_minute_table
@@ -44,11 +45,13 @@ def stream_message_files(
     def start(stream: DataFrame) -> StreamingQuery:
         store = MessageStore(spark, f"{folder}/messages")
         totals = zone_minute_table(spark, f"{folder}/totals")
-        return start_batches(
-            stream,
-            lambda messages, batch_id: totals.upsert(store.ingest(messages, batch_id), batch_id),
-            checkpoint_of(folder),
-        )
+
+        def take_in(messages: DataFrame, batch_id: int) -> None:
+            # A time at the very edge of BIGINT is stored, but the bounds of its minute cannot be.
+            in_a_minute = F.col(TIME).between(LONG_MIN + MINUTE_MS, LONG_MAX - MINUTE_MS)
+            totals.upsert(store.ingest(messages, batch_id).where(in_a_minute), batch_id)
+
+        return start_batches(stream, take_in, checkpoint_of(folder))
 
     messages = read_table(spark, data_dir, "trip_messages")
     Replay.in_order(messages, [MESSAGE_ID], f"{folder}/replay").play_with_restart(start)

@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.columns import END, SEQ, START, TIME
+from tideline.columns import END, IS_LATE, SEQ, START, TIME
 from tideline.functions.aggregates import count, finish, mean, measures, total
 from tideline.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, WEEK_MS
 from tideline.functions.windows import Session, Tumbling, nested, timed
@@ -84,8 +84,8 @@ def late_backfill_repair(
 
     trips = read_table(spark, data_dir, "trips")
     placed = place_in_windows(DEFAULT_WATERMARK.feed(trips), windows)
-    table.upsert(placed.where("not is_late"), "published")
-    side.append("published", {"late": placed.where("is_late").select(*trips.columns)})
+    table.upsert(placed.where(~F.col(IS_LATE)), "published")
+    side.append("published", {"late": placed.where(IS_LATE).select(*trips.columns)})
     table.upsert(side.output("late"), "repair")
 
     def as_of(rows: DataFrame, stage: str) -> DataFrame:

@@ -79,12 +79,33 @@ def place_in_windows(
     Being late is the same as arriving after the row that closed the window. That takes a lookup
     in a table with one row per window end, and the events are neither shuffled nor sorted.
     """
-    placed = windows.assign(feed).drop(MARK)
-    late = F.col(END) <= long(resume_ms)
-    if MARK in feed.columns:
-        placed = with_closing_row(placed, feed, windows.pane_ms, of_closing_row)
-        late = late | (F.col(CLOSING_SEQ) < F.col(SEQ))
-    return placed.withColumn(IS_LATE, F.coalesce(late, F.lit(False)))
+    return _judge(windows.assign(feed), feed, windows.pane_ms, resume_ms, of_closing_row)
+
+
+def counted_and_late(
+    feed: DataFrame,
+    keys: Sequence[str],
+    windows: FixedWindows,
+    aggregates: Aggregates,
+    resume_ms: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Partial states of the events that came in time, and a row for each window that one missed.
+
+    An event that beat the end of its own pane is in time for all its windows. Where they overlap
+    heavily, those events are added once per pane and only the others are judged window by window.
+    """
+    by_pane = windows.overlap > HEAVY_OVERLAP and windows.pane_ms > 1
+    doubtful = feed
+    if by_pane:
+        in_panes = place_in_windows(feed, Tumbling(windows.pane_ms), resume_ms)
+        doubtful = in_panes.where(IS_LATE).drop(CLOSING_SEQ)
+    placed = _judge(windows.assign(doubtful), feed, windows.pane_ms, resume_ms)
+    counted = placed.where(~F.col(IS_LATE))
+    states = counted.groupBy(*keys, *windows.labels, START, END).agg(*added(aggregates))
+    if by_pane:
+        punctual = in_panes.where(~F.col(IS_LATE))
+        states = states.unionByName(window_states(punctual, keys, windows, aggregates))
+    return states, placed.where(IS_LATE)
 
 
 def with_closing_row(
@@ -143,3 +164,17 @@ def with_open_windows(feed: DataFrame, keys: Sequence[str], windows: FixedWindow
     is_event = F.col("_change").isNull()
     counted = with_running(both, [SEQ, is_event], {"n_open": running_sum("_change")})
     return counted.where(is_event).select(*feed.columns, F.zeroifnull("n_open").alias("n_open"))
+
+
+def _judge(
+    placed: DataFrame,
+    feed: DataFrame,
+    step_ms: int,
+    resume_ms: int | None,
+    of_closing_row: Sequence[str] = (),
+) -> DataFrame:
+    late = F.col(END) <= long(resume_ms)
+    if MARK in feed.columns:
+        placed = with_closing_row(placed.drop(MARK), feed, step_ms, of_closing_row)
+        late = late | (F.col(CLOSING_SEQ) < F.col(SEQ))
+    return placed.withColumn(IS_LATE, F.coalesce(late, F.lit(False)))

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tideline.columns import END, IS_LATE, SEQ, START, TIME, WM_BEFORE
 from tideline.functions.aggregates import Aggregates, added, merged
 from tideline.functions.times import LONG_MAX, floor_to, long
+from tideline.functions.windows import Session
 from tideline.operators.intervals import join_spans
 from tideline.operators.running import running_max, running_min, with_running
 from tideline.operators.sessions import TILE_GAPS, fuse_sessions, in_gaps, session_pieces
@@ -139,9 +140,8 @@ class WatermarkedSessions:
         """
         spark = located.sparkSession
         ship_package(spark)
-        own_end, late = F.col(TIME) + self._gap_ms, F.col(IS_LATE)
-        waiting = located.withColumns({START: F.col(TIME), END: own_end, IS_LATE: F.lit(True)})
-        depth = F.col(_SPAN_START) - F.col(TIME)
+        waiting = Session(self._gap_ms).assign(located).withColumn(IS_LATE, F.lit(True))
+        depth, late = F.col(_SPAN_START) - F.col(TIME), F.col(IS_LATE)
         deepest = F.zeroifnull(F.max(F.when(~late, depth)))
         queue = ["_alone", _SPAN_END, *self._keys]
         heads_queue = F.row_number().over(Window.partitionBy(queue).orderBy(SEQ)) == 1
@@ -156,7 +156,7 @@ class WatermarkedSessions:
             if measured["deepest"] + self._gap_ms <= horizon_ms:
                 break
         judged = spark.read.schema(waiting.schema).parquet(path)
-        end = F.when(late, own_end).otherwise(F.col(_SPAN_END))
+        end = F.when(late, F.col(END)).otherwise(F.col(_SPAN_END))
         return judged.withColumn(END, end).drop(_SPAN_START, _SPAN_END)
 
 

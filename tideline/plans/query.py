@@ -9,10 +9,10 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.columns import END, IS_LATE, MARK, START, TIME
-from tideline.functions.aggregates import Aggregates, added, finish, kinds
+from tideline.columns import END, MARK, SEQ, START, TIME
+from tideline.functions.aggregates import Aggregates, finish, kinds
 from tideline.functions.windows import Session, Windows
-from tideline.operators.fixed_windows import place_in_windows
+from tideline.operators.fixed_windows import counted_and_late
 from tideline.operators.states import merge_states, partial_states
 from tideline.operators.watermarked_sessions import WatermarkedSessions
 from tideline.operators.watermarks import WatermarkPolicy, store_stamped
@@ -69,29 +69,32 @@ class WindowedQuery:
 
     def evaluate(self, events: DataFrame, resume: Resume = Resume()) -> Evaluation:
         """Split ``events`` into windows and side outputs, continuing from ``resume``."""
+        self._check(events)
         if self.watermark is None:
             states, late = self._complete(events, resume)
         else:
             states, late = self._watermarked(events, resume)
         columns = [name for name in events.columns if name != MARK]
         is_event = F.col(MARK).isNull() if MARK in events.columns else F.lit(True)
-        labels = () if isinstance(self.windows, Session) else self.windows.labels
         return Evaluation(
             states=states,
             windows=finish(states, self.aggregates),
-            late=late.select(*dict.fromkeys([*columns, *labels, START, END])),
+            late=late.select(*dict.fromkeys([*columns, *self.windows.labels, START, END])),
             untimed=events.where(F.col(TIME).isNull() & is_event).select(*columns),
         )
 
+    def _check(self, events: DataFrame) -> None:
+        if events.isStreaming:
+            raise ValueError("evaluate takes a table; use start_windowed for a stream")
+        policy = self.watermark
+        in_order = policy is not None and (policy.per_event or isinstance(self.windows, Session))
+        needed = [*self.keys, TIME, SEQ] if in_order else [*self.keys, TIME]
+        if missing := [name for name in needed if name not in events.columns]:
+            raise ValueError(f"the query needs the columns {missing}; see to_events")
+
     def _complete(self, events: DataFrame, resume: Resume) -> tuple[DataFrame, DataFrame]:
         states = partial_states(events, self.keys, self.windows, self.aggregates)
-        if resume.open_states is not None:
-            states = states.unionByName(resume.open_states)
-        if isinstance(self.windows, Session):
-            placed = events.withColumns({START: F.col(TIME), END: F.col(TIME)})
-        else:
-            placed = self.windows.assign(events)
-        return merge_states(states, self.keys, self.windows, self.aggregates), placed.where("false")
+        return self._with_open(states, resume), self.windows.assign(events).where(F.lit(False))
 
     def _watermarked(self, events: DataFrame, resume: Resume) -> tuple[DataFrame, DataFrame]:
         feed = self.watermark.feed(events) if self.watermark.per_event else events.drop(MARK)
@@ -101,14 +104,12 @@ class WindowedQuery:
                 stamped, self.keys, self.windows.gap_ms, self.aggregates, resume.open_states
             )
             return sessions.states(), sessions.late()
-
-        placed = place_in_windows(feed, self.windows, resume.watermark_ms)
-        states = (
-            placed.where(~F.col(IS_LATE))
-            .groupBy(*self.keys, *self.windows.labels, START, END)
-            .agg(*added(self.aggregates))
+        states, late = counted_and_late(
+            feed, self.keys, self.windows, self.aggregates, resume.watermark_ms
         )
+        return self._with_open(states, resume), late
+
+    def _with_open(self, states: DataFrame, resume: Resume) -> DataFrame:
         if resume.open_states is not None:
-            both = states.unionByName(resume.open_states)
-            states = merge_states(both, self.keys, self.windows, self.aggregates)
-        return states, placed.where(IS_LATE)
+            states = states.unionByName(resume.open_states)
+        return merge_states(states, self.keys, self.windows, self.aggregates)

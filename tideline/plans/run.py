@@ -64,9 +64,9 @@ class WindowedRun:
         if self.flushed:
             raise ValueError("the run has been flushed and takes no more input")
         spark = events.sparkSession
-        passes = [self._progress_after, partial(self.query.evaluate, resume=self._resume())]
+        passes = [partial(self.query.evaluate, resume=self._resume()), self._progress_after]
         with scratch_scope(spark):
-            progress, result = map_concurrently(spark, lambda over: over(events), passes)
+            result, progress = map_concurrently(spark, lambda over: over(events), passes)
             reached = F.coalesce(F.col(END) <= long(progress[MARK]), F.lit(False))
             windows = result.windows.withColumn(CLOSED_BY, closed_by(reached))
             outputs = {WINDOWS: windows, LATE: result.late, UNTIMED: result.untimed}
