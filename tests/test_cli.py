@@ -29,6 +29,18 @@ def test_run_on_a_csv_file_without_arrival_order(tmp_path, folder, capsys):
     assert reported(capsys) == [2, 0, 1]
 
 
+def test_watch_goes_on_with_the_files_that_it_has_not_read(tmp_path, folder, capsys):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    command = f"watch {inbox} --output {folder} --format csv --seq seq".split()
+    (inbox / "1.csv").write_text("seq,zone_key,fare,event_ms\n1,a,1.5,100\n2,a,2.5,1500\n")
+    cli.main(command)
+    assert reported(capsys) == [1, 0, 0]
+    (inbox / "2.csv").write_text("seq,zone_key,fare,event_ms\n3,a,1.5,900\n4,a,2.5,1100\n")
+    cli.main([*command, "--flush"])
+    assert reported(capsys) == [2, 1, 0]
+
+
 def test_live(folder, capsys):
     cli.main(f"live --output {folder} --duration-s 3 --late-fraction 0.3".split())
     n_windows, n_late, _ = reported(capsys)

@@ -72,7 +72,9 @@ def test_each_message_is_stored_once_however_often_it_comes(spark, folder):
 )
 def test_times_are_floored_to_milliseconds_in_utc(spark, time):
     table = spark.sql(f"SELECT 'k' AS kind, 1 AS amount, {time} AS at, 9 AS position, 0 AS other")
-    assert_rows(to_events(table, ["kind"], "amount", "at", "position"), [("k", 1, -2, 9)])
+    events = to_events(table, ["kind"], "amount", "at", "position")
+    assert events.columns == [*table.columns, "event_ms", "seq"]
+    assert_rows(events.select("kind", "amount", "event_ms", "seq"), [("k", 1, -2, 9)])
 
 
 @pytest.mark.parametrize(

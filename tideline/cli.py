@@ -1,4 +1,4 @@
-"""The command line: window a table, generate a load, run live on one, or run a ready-made job."""
+"""The command line: window a table, a growing folder or a generated load, or run a job."""
 
 from __future__ import annotations
 
@@ -8,17 +8,20 @@ import time
 from collections.abc import Sequence
 from threading import Event
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from tideline.columns import END, START
 from tideline.functions.aggregates import BUILT_IN
 from tideline.jobs import catalog
+from tideline.plans.query import WindowedQuery
 from tideline.plans.run import WindowedRun, run_to_folder
 from tideline.plans.settings import WINDOW_KINDS, JobSettings
 from tideline.runtime.session import build_session
 from tideline.sources.events import to_events
 from tideline.sources.synthetic import Disorder, Load
-from tideline.streaming.lossless import run_for
+from tideline.streaming.lossless import run_for, start_windowed
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -31,13 +34,22 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    settings = JobSettings.from_mapping(vars(options))
-    table = _read(build_session(), options)
-    events = to_events(table, options.key, options.value, options.time, options.seq)
-    query = settings.query(options.key, options.value, watermarked=options.seq is not None)
+    query = _query(options)
+    events = _events(_read(build_session().read, options.schema, options), options)
     _report(run_to_folder(query, events, options.output), options.show)
 
 
+def _watch(options: argparse.Namespace) -> None:
+    query, spark = _query(options), build_session()
+    schema = options.schema or _read(spark.read, None, options).schema
+    events = _events(_read(spark.readStream, schema, options), options)
+    start_windowed(events, query, options.output, not options.follow).awaitTermination()
+    run = WindowedRun(spark, query, options.output)
+    if options.flush:
+        run.flush()
+    _report(run, options.show)
+
+
 def _generate(options: argparse.Namespace) -> None:
     load, disorder = _load(options)
     disorder.apply(load.table(build_session(), options.events)).write.parquet(options.output)
@@ -61,9 +73,23 @@ def _job(options: argparse.Namespace) -> None:
     catalog()[options.name](build_session(), options.data_dir).write.parquet(options.output)
 
 
-def _read(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    reader = spark.read.format(options.format).options(header=True, inferSchema=True)
-    return (reader.schema(options.schema) if options.schema else reader).load(options.input)
+def _query(options: argparse.Namespace) -> WindowedQuery:
+    settings = JobSettings.from_mapping(vars(options))
+    # Expressions need a session, but bad settings should be reported without waiting for one.
+    build_session()
+    return settings.query(options.key, options.value, watermarked=options.seq is not None)
+
+
+def _read(
+    reader: DataFrameReader | DataStreamReader,
+    schema: StructType | str | None,
+    options: argparse.Namespace,
+) -> DataFrame:
+    return reader.load(options.input, options.format, schema, header=True, inferSchema=True)
+
+
+def _events(table: DataFrame, options: argparse.Namespace) -> DataFrame:
+    return to_events(table, options.key, options.value, options.time, options.seq)
 
 
 def _load(options: argparse.Namespace) -> tuple[Load, Disorder]:
@@ -95,6 +121,16 @@ def _parser() -> argparse.ArgumentParser:
     add("--lateness-ms", type=int, default=JobSettings.lateness_ms, help="watermark hold-back")
     add("--show", type=int, default=20, help="how many of the written windows to print")
 
+    reading = argparse.ArgumentParser(add_help=False)
+    add = reading.add_argument
+    add("input", help="file or folder to read")
+    add("--format", default="parquet", help="any format that Spark reads")
+    add("--schema", help="the input's columns as DDL, instead of inferring them")
+    add("--key", nargs="+", default=["zone_key"], help="grouping columns")
+    add("--value", default="fare", help="column to aggregate")
+    add("--time", default="event_ms", help="event time, as a timestamp or Unix milliseconds")
+    add("--seq", help="arrival order; without it there is no watermark and nothing is late")
+
     generating = argparse.ArgumentParser(add_help=False)
     add = generating.add_argument
     add("--events-per-second", type=int, default=Load.events_per_second, help="event rate")
@@ -114,14 +150,11 @@ def _parser() -> argparse.ArgumentParser:
         chosen.add_argument("--output", required=True, help="folder to write to")
         return chosen.add_argument
 
-    add = command("run", _run, "window a stored table", windowing)
-    add("input", help="file or folder to read")
-    add("--format", default="parquet", help="any format that Spark reads")
-    add("--schema", help="the input's columns as DDL, instead of inferring them")
-    add("--key", nargs="+", default=["zone_key"], help="grouping columns")
-    add("--value", default="fare", help="column to aggregate")
-    add("--time", default="event_ms", help="event time, as a timestamp or Unix milliseconds")
-    add("--seq", help="arrival order; without it there is no watermark and nothing is late")
+    command("run", _run, "window a stored table", reading, windowing)
+
+    add = command("watch", _watch, "window the new files of a folder", reading, windowing)
+    add("--follow", action="store_true", help="keep waiting for files instead of stopping")
+    add("--flush", action="store_true", help="no more files will come: publish open windows")
 
     add = command("generate", _generate, "write a table of generated events", generating)
     add("--events", type=int, required=True, help="how many")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,15 +65,18 @@ def _step(
     """
     distances = F.col("_distances")
     own = distances[_nearest(_distances(point, earlier))] if earlier else F.array_min(distances)
-    units = [F.rint(point[i] / _RESOLUTION).cast("decimal(28, 0)") for i in range(len(centres[0]))]
-    mean = F.array(*(F.sum(unit).cast("double") * _RESOLUTION / F.count("*") for unit in units))
-    clusters = (
+    units = F.rint(F.col("coordinate") / _RESOLUTION).cast("decimal(28, 0)")
+    coordinates = (
         points.withColumn("_distances", _distances(point, centres))
-        .groupBy(_nearest(distances).alias("number"))
-        .agg(mean.alias("mean"), F.max(own - F.array_min(distances)).alias("regret"))
+        .withColumns({"number": _nearest(distances), "regret": own - F.array_min(distances)})
+        .select("number", "regret", F.posexplode(point).alias("axis", "coordinate"))
+        .groupBy("number", "axis")
+        .agg(F.sum(units).cast("double") * _RESOLUTION / F.count("*"), F.max("regret"))
         .collect()
     )
-    return [row["mean"] for row in sorted(clusters)], max(row["regret"] for row in clusters)
+    by_cluster = groupby(sorted(coordinates), key=lambda row: row["number"])
+    means = [[mean for _, _, mean, _ in rows] for _, rows in by_cluster]
+    return means, max(regret for *_, regret in coordinates)
 
 
 def _distances(point: Column, centres: Centres) -> Column:

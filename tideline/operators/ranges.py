@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tideline.functions.times import as_column
 
@@ -81,12 +80,13 @@ class Ranges:
 
     def number(self, rows: DataFrame) -> DataFrame:
         """Add the range number, from 0, by a binary search unrolled into projections."""
-        rows = rows.withColumns({_POSITION: self._position(), RANGE: F.lit(0)})
-        positions = ArrayType(rows.schema[_POSITION].dataType)
+        kind = rows.select(self._position()).dtypes[0][1]
+        rows = rows.withColumns({_POSITION: self._position().cast(kind), RANGE: F.lit(0)})
         for bit in reversed(range(len(self.cuts).bit_length())):
             # The bits found so far pick the cut that decides the next one.
-            deciding = F.lit(json.dumps(self.cuts[2**bit - 1 :: 2 * 2**bit]))
-            passed = F.get(F.from_json(deciding, positions), F.col(RANGE)) <= F.col(_POSITION)
+            text = json.dumps(self.cuts[2**bit - 1 :: 2 * 2**bit])
+            deciding = F.from_json(F.lit(text), f"array<{kind}>")
+            passed = F.get(deciding, F.col(RANGE)) <= F.col(_POSITION)
             rows = rows.withColumn(RANGE, F.col(RANGE) * 2 + F.when(passed, 1).otherwise(0))
         return rows.drop(_POSITION)
 

@@ -18,7 +18,7 @@ _TIME_TYPES = (T.TimestampType, T.TimestampNTZType, T.IntegralType)
 def to_events(
     table: DataFrame, keys: Sequence[str], value: str, time: str, seq: str | None = None
 ) -> DataFrame:
-    """Select the keys and the value, with ``event_ms`` and, if one is named, ``seq``.
+    """Check the named columns and add ``event_ms`` and, if one is named, ``seq``.
 
     The time column may hold timestamps, which are floored to milliseconds and read as UTC if they
     have no zone, or Unix milliseconds. A missing or wrongly typed column raises ``ValueError``
@@ -28,11 +28,11 @@ def to_events(
         _require(table, key, "key", _KEY_TYPES)
     _require(table, value, "value", (T.NumericType,))
     _require(table, time, "time", _TIME_TYPES)
-    columns = {name: F.col(name) for name in (*keys, value)} | {TIME: _to_millis(table, time)}
+    columns = {TIME: _to_millis(table, time)}
     if seq is not None:
         _require(table, seq, "arrival order", (T.IntegralType,))
         columns[SEQ] = F.col(seq).cast("long")
-    return table.select(*(column.alias(name) for name, column in columns.items()))
+    return table.withColumns(columns)
 
 
 def _to_millis(table: DataFrame, time: str) -> Column:

@@ -26,13 +26,16 @@ def checkpoint_of(folder: str) -> str:
     return f"{folder}/checkpoint"
 
 
-def start_windowed(stream: DataFrame, query: WindowedQuery, folder: str) -> StreamingQuery:
+def start_windowed(
+    stream: DataFrame, query: WindowedQuery, folder: str, available_now: bool = False
+) -> StreamingQuery:
     """Start ``query`` on a stream, or resume it from what ``folder`` holds.
 
     Read the results, and flush after the last input, with a ``WindowedRun`` on the same folder.
+    With ``available_now`` the query ends by itself once it has read the input that is there.
     """
     run = WindowedRun(stream.sparkSession, query, folder)
-    return start_batches(stream, run.process, checkpoint_of(folder))
+    return start_batches(stream, run.process, checkpoint_of(folder), available_now)
 
 
 def run_for(
