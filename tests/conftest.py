@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from tideline import build_session
-from tideline.operators import ranges, sessions
+from tideline.operators import intervals, ranges, sessions
 from tideline.sources.tables import SCHEMAS
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -50,3 +50,4 @@ def finely_split(monkeypatch):
     """Cut even a few rows into many ranges and blocks, as a large table would be."""
     monkeypatch.setattr(ranges, "MIN_RANGE_ROWS", 1)
     monkeypatch.setattr(sessions, "BLOCK_GAPS", 3)
+    monkeypatch.setattr(intervals, "TILE_RUN", 2)

@@ -1,13 +1,30 @@
 """Every job that has a DuckDB statement must return what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_same_table
 from tideline import jobs
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected jobs, started side by side because one alone leaves most cores idle."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    catalog = jobs.catalog()
+
+    def run(name):
+        return catalog[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        names = (item.callspec.params["name"] for item in selected)
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", jobs.specifications())
-def test_job_equals_its_statement(spark, duck, data_dir, name):
+def test_job_equals_its_statement(duck, results, name):
     expected = duck.sql(jobs.specifications()[name]).to_arrow_table()
     assert expected.num_rows > 0
-    assert_same_table(jobs.catalog()[name](spark, data_dir).toArrow(), expected)
+    assert_same_table(results[name].result(), expected)

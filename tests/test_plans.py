@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tideline import HoldBack, Sliding
 from tideline.jobs import delivery_windows, diagnostics, sessions, trip_windows
-from tideline.operators.fixed_windows import place_in_windows
+from tideline.operators.lateness import place_in_windows
 from tideline.operators.processors import STRETCH
 from tideline.operators.watermarks import stamp
 from tideline.processors.capped_sessions import CappedSessions

@@ -12,7 +12,7 @@ from tests.brute_force import Event, as_table, messy_feed, with_watermarks
 from tests.comparing import assert_rows
 from tideline import HoldBack, Session, Sliding, Supplied, Tumbling, WindowedQuery, interleave
 from tideline.functions.aggregates import count, measures, total
-from tideline.operators import fixed_windows, watermarked_sessions
+from tideline.operators import lateness, watermarked_sessions
 from tideline.operators.audit import balance
 from tideline.operators.intervals import join_periods, peak_overlap
 from tideline.operators.sessions import label_sessions
@@ -112,7 +112,7 @@ def test_a_feed_without_any_event_time(spark, windows):
 
 
 def test_too_many_window_ends_to_broadcast(spark, finely_split, monkeypatch):
-    monkeypatch.setattr(fixed_windows, "MAX_BROADCAST_ENDS", 0)
+    monkeypatch.setattr(lateness, "MAX_BROADCAST_ENDS", 0)
     assert_follows_the_rules(spark, messy_feed(9), Sliding(100, 50), 40)
 
 
@@ -212,7 +212,7 @@ def test_spans_that_only_touch_are_not_concurrent(spark, finely_split):
 )
 def test_the_audit_fails_when_output_was_lost_or_changed(spark, tamper):
     events, windows = as_table(spark, messy_feed(13, 200)), Sliding(100, 50)
-    placed = fixed_windows.place_in_windows(HoldBack(0).feed(events), windows)
+    placed = lateness.place_in_windows(HoldBack(0).feed(events), windows)
     assert balance(events, placed, ["key"], "value", windows).count() == 5
     with pytest.raises(SparkRuntimeException, match="do not balance"):
         balance(events, tamper(placed), ["key"], "value", windows).count()

@@ -6,7 +6,7 @@ from tests.brute_force import Event, as_table, messy_feed, with_watermarks
 from tests.comparing import assert_rows
 from tideline import HoldBack, Sliding, Supplied, interleave
 from tideline.functions.windows import timed
-from tideline.operators.fixed_windows import with_open_windows
+from tideline.operators.lateness import with_open_windows
 from tideline.operators.watermarks import slowest_source_marks, stamp, with_progress
 
 pytestmark = pytest.mark.usefixtures("finely_split")

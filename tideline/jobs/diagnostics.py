@@ -13,7 +13,7 @@ from tideline.functions.times import MINUTE_MS, SECOND_MS, floor_to
 from tideline.functions.windows import Sliding, Tumbling
 from tideline.jobs.common import DEFAULT_LATENESS_MS, DEFAULT_WATERMARK, ZONE, timed_trips
 from tideline.operators.audit import balance
-from tideline.operators.fixed_windows import place_in_windows, with_open_windows
+from tideline.operators.lateness import place_in_windows, with_open_windows
 from tideline.operators.percentiles import percentiles
 from tideline.operators.running import running_max, with_running
 from tideline.operators.watermarks import HoldBack, interleave, stamp, with_progress

@@ -18,8 +18,8 @@ from tideline.jobs.common import (
 )
 from tideline.models.clustering import cluster
 from tideline.models.expectations import forecast_week, loss_rates, with_usual_value
-from tideline.operators.fixed_windows import place_in_windows
 from tideline.operators.joins import join_on_keys
+from tideline.operators.lateness import place_in_windows
 from tideline.operators.percentiles import percentiles
 from tideline.runtime.scratch import materialize
 

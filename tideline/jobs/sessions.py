@@ -20,8 +20,8 @@ from tideline.jobs.common import (
     timed_deliveries,
     timed_trips,
 )
-from tideline.operators.fixed_windows import with_closing_row
 from tideline.operators.intervals import peak_overlap
+from tideline.operators.lateness import with_closing_row
 from tideline.operators.percentiles import percentiles
 from tideline.operators.sessions import fuse_sessions, label_sessions, session_pieces, sessionize
 from tideline.operators.watermarked_sessions import WatermarkedSessions

@@ -25,7 +25,8 @@ from tideline.jobs.common import (
     timed_trips,
     trips_with_marks,
 )
-from tideline.operators.fixed_windows import aggregate_windows, place_in_windows
+from tideline.operators.fixed_windows import aggregate_windows
+from tideline.operators.lateness import place_in_windows
 from tideline.operators.watermarks import closed_by, interleave, slowest_source_marks
 from tideline.sources.events import to_events
 

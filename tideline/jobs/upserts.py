@@ -21,8 +21,9 @@ from tideline.jobs.common import (
     ZONE,
     output_folder,
 )
-from tideline.operators.fixed_windows import place_in_windows, roll_up
+from tideline.operators.fixed_windows import roll_up
 from tideline.operators.joins import join_on_keys
+from tideline.operators.lateness import place_in_windows
 from tideline.sinks.journal import Journal
 from tideline.sinks.window_table import WindowTable
 from tideline.sources.tables import read_table

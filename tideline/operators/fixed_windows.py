@@ -1,4 +1,4 @@
-"""Keyed aggregation over tumbling, sliding and custom windows, and lateness for them."""
+"""Keyed aggregation over tumbling, sliding and custom windows."""
 
 from __future__ import annotations
 
@@ -7,12 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.columns import CLOSING_SEQ, END, IS_LATE, MARK, SEQ, START, TIME
+from tideline.columns import END, START, TIME
 from tideline.functions.aggregates import Aggregates, added, finish, merged
-from tideline.functions.times import LONG_MAX, floor_to, long
-from tideline.functions.windows import FixedWindows, Tumbling, timed
-from tideline.operators.running import Frame, running_min, running_sum, with_running
-from tideline.runtime.scratch import materialize
+from tideline.functions.times import LONG_MAX, floor_to
+from tideline.functions.windows import FixedWindows, Tumbling
 from tideline.runtime.session import SHUFFLE_PARTITIONS
 
 # Above this overlap, neighbouring panes are brought together before they fan out to their
@@ -20,9 +18,6 @@ from tideline.runtime.session import SHUFFLE_PARTITIONS
 HEAVY_OVERLAP = 4
 BLOCK_WINDOWS = 16
 
-# The most window ends, each with a few numbers, that are sent to every executor.
-MAX_BROADCAST_ENDS = 1_000_000
-
 
 def aggregate_windows(
     events: DataFrame, keys: Sequence[str], windows: FixedWindows, aggregates: Aggregates
@@ -62,119 +57,3 @@ def roll_up(
         panes = blocks.sortWithinPartitions(*keys, TIME)
     group = [*keys, *windows.labels, START, END]
     return windows.assign(panes).groupBy(*group).agg(*merged(aggregates))
-
-
-def place_in_windows(
-    feed: DataFrame,
-    windows: FixedWindows,
-    resume_ms: int | None = None,
-    of_closing_row: Sequence[str] = (),
-) -> DataFrame:
-    """One row per event and window that holds it, with ``is_late`` and the window's closing row.
-
-    An event is late for a window whose end the watermark had reached, so with overlapping
-    windows it can be late for some and count in others. ``resume_ms`` is the watermark that
-    earlier input left behind.
-
-    Being late is the same as arriving after the row that closed the window. That takes a lookup
-    in a table with one row per window end, and the events are neither shuffled nor sorted.
-    """
-    return _judge(windows.assign(feed), feed, windows.pane_ms, resume_ms, of_closing_row)
-
-
-def counted_and_late(
-    feed: DataFrame,
-    keys: Sequence[str],
-    windows: FixedWindows,
-    aggregates: Aggregates,
-    resume_ms: int | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Partial states of the events that came in time, and a row for each window that one missed.
-
-    An event that beat the end of its own pane is in time for all its windows. Where they overlap
-    heavily, those events are added once per pane and only the others are judged window by window.
-    """
-    by_pane = windows.overlap > HEAVY_OVERLAP and windows.pane_ms > 1
-    doubtful = feed
-    if by_pane:
-        in_panes = place_in_windows(feed, Tumbling(windows.pane_ms), resume_ms)
-        doubtful = in_panes.where(IS_LATE).drop(CLOSING_SEQ)
-    placed = _judge(windows.assign(doubtful), feed, windows.pane_ms, resume_ms)
-    counted = placed.where(~F.col(IS_LATE))
-    states = counted.groupBy(*keys, *windows.labels, START, END).agg(*added(aggregates))
-    if by_pane:
-        punctual = in_panes.where(~F.col(IS_LATE))
-        states = states.unionByName(window_states(punctual, keys, windows, aggregates))
-    return states, placed.where(IS_LATE)
-
-
-def with_closing_row(
-    windowed: DataFrame, feed: DataFrame, step_ms: int = 1, columns: Sequence[str] = ()
-) -> DataFrame:
-    """Add the first row of ``feed`` whose watermark reached each ``window_end_ms``.
-
-    That row's ``seq`` and other ``columns`` get the prefix ``closing_``; they are null for an end
-    that was never reached. Every end must be a multiple of ``step_ms``, and the lookup has at most
-    a row for each multiple. It is broadcast if its counted size allows, and shuffled otherwise.
-    """
-    claims = feed.where(F.col(MARK).isNotNull()).select(
-        floor_to(MARK, step_ms).alias(END), SEQ, *columns
-    )
-    ends = windowed.select(END, F.lit(True).alias("in_use"))
-    first_row = F.struct(F.min(SEQ).alias(SEQ), *(F.min_by(c, SEQ).alias(c) for c in columns))
-    bounds, n_bounds = materialize(
-        claims.unionByName(ends, allowMissingColumns=True)
-        .groupBy(END)
-        .agg(F.when(F.count(SEQ) > 0, first_row).alias("row"), F.max("in_use").alias("in_use")),
-        "window-ends",
-    )
-    small = n_bounds <= MAX_BROADCAST_ENDS
-    latest_first = [F.bitwise_not(END)]
-    at_or_beyond = {"closing": running_min("row", Frame.THROUGH)}
-    closing = (
-        with_running(bounds, latest_first, at_or_beyond, (), n_bounds, 1 if small else None)
-        .where("in_use")
-        .select(END, *(F.col("closing")[name].alias(f"closing_{name}") for name in (SEQ, *columns)))
-    )
-    joined = windowed.join(F.broadcast(closing) if small else closing, END, "left")
-    return joined.select(*windowed.columns, *closing.columns[1:])
-
-
-def with_open_windows(feed: DataFrame, keys: Sequence[str], windows: FixedWindows) -> DataFrame:
-    """Add to each timed event ``n_open``, the pairs of key and window that are open just after it.
-
-    A pair opens with its first counted event and closes with its closing row, so the number is a
-    running sum of those changes in arrival order.
-    """
-    edges = F.array(
-        F.struct(F.col("opening_seq").alias(SEQ), long(1).alias("_change")),
-        F.struct(F.col(CLOSING_SEQ).alias(SEQ), long(-1).alias("_change")),
-    )
-    changes = (
-        place_in_windows(feed, windows)
-        .where(~F.col(IS_LATE))
-        .groupBy(*keys, *windows.labels, START, END)
-        .agg(F.min(SEQ).alias("opening_seq"), F.min(CLOSING_SEQ).alias(CLOSING_SEQ))
-        .select(F.inline(edges))
-        .where(F.col(SEQ).isNotNull())
-        .groupBy(SEQ)
-        .agg(F.sum("_change").alias("_change"))
-    )
-    both = timed(feed).unionByName(materialize(changes, "open-changes").rows, True)
-    is_event = F.col("_change").isNull()
-    counted = with_running(both, [SEQ, is_event], {"n_open": running_sum("_change")})
-    return counted.where(is_event).select(*feed.columns, F.zeroifnull("n_open").alias("n_open"))
-
-
-def _judge(
-    placed: DataFrame,
-    feed: DataFrame,
-    step_ms: int,
-    resume_ms: int | None,
-    of_closing_row: Sequence[str] = (),
-) -> DataFrame:
-    late = F.col(END) <= long(resume_ms)
-    if MARK in feed.columns:
-        placed = with_closing_row(placed.drop(MARK), feed, step_ms, of_closing_row)
-        late = late | (F.col(CLOSING_SEQ) < F.col(SEQ))
-    return placed.withColumn(IS_LATE, F.coalesce(late, F.lit(False)))

@@ -22,6 +22,9 @@ _TILE_MS = "_tile_ms"
 # Tile widths for periods are powers of this, which is also about the most tiles a period covers.
 TILE_BASE = 32
 
+# The most tiles of a span that are listed at once.
+TILE_RUN = 4096
+
 
 def fuse_intervals(
     pieces: DataFrame, keys: Sequence[str], block_ms: int | Column, aggregates: Aggregates
@@ -64,8 +67,12 @@ def join_spans(
     A key's spans must not overlap. They are copied to the time tiles that they cover, which
     makes this an equi-join in which a busy key is spread over all its tiles.
     """
-    tiled = spans.withColumn(_TILE, F.explode(steps_covering(*bounds, tile_ms)))
-    rows = rows.withColumn(_TILE, floor_to(time, tile_ms))
+    first, last = floor_div(bounds[0], tile_ms), floor_div(F.col(bounds[1]) - 1, tile_ms)
+    tile = F.col(_TILE)
+    # In two steps, so that a very long span never needs one array of all its tiles.
+    runs = spans.withColumn(_TILE, F.explode(F.sequence(first, last, long(TILE_RUN))))
+    tiled = runs.withColumn(_TILE, F.explode(F.sequence(tile, F.least(tile + TILE_RUN - 1, last))))
+    rows = rows.withColumn(_TILE, floor_div(time, tile_ms))
     return join_on_keys(rows, tiled, [*keys, _TILE], "left", contains(time, *bounds)).drop(_TILE)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tideline.columns import END, MARK, SEQ, START, TIME
 from tideline.functions.aggregates import Aggregates, finish, kinds
 from tideline.functions.windows import Session, Windows
-from tideline.operators.fixed_windows import counted_and_late
+from tideline.operators.lateness import counted_and_late
 from tideline.operators.states import merge_states, partial_states
 from tideline.operators.watermarked_sessions import WatermarkedSessions
 from tideline.operators.watermarks import WatermarkPolicy, store_stamped
