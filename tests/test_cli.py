@@ -52,6 +52,11 @@ def test_a_ready_made_job(spark, data_dir, folder):
     assert spark.read.parquet(folder).count() == 101
 
 
+def test_every_job_is_described(capsys):
+    cli.main(["jobs"])
+    assert "tumbling_fare_job\n    The default run" in capsys.readouterr().out
+
+
 def test_bad_settings_are_a_usage_error(folder, capsys):
     with pytest.raises(SystemExit):
         cli.main(f"run nowhere --output {folder} --size-ms 0".split())

@@ -9,6 +9,7 @@ from threading import Event
 import pytest
 
 from tests.brute_force import assert_settled_clusters
+from tideline import WindowedRun
 from tideline.functions.times import DAY_MS
 from tideline.jobs import ingestion, percentiles, predictions, specifications, streams, trip_windows
 from tideline.jobs.common import HISTORY_END_MS
@@ -180,6 +181,19 @@ def test_a_cancelled_run_reports_what_it_had_read(spark, data_dir, default_run):
     assert 0 < report.n_flushed < report.n_windows < default_run[0]
 
 
+def test_the_recovery_drill_really_repeats_a_batch(spark, data_dir, monkeypatch):
+    handed_over, process = [], WindowedRun.process
+
+    def note(run, events, batch_id):
+        handed_over.append(batch_id)
+        process(run, events, batch_id)
+
+    monkeypatch.setattr(WindowedRun, "process", note)
+    ledger = streams.stream_restart_ledger(spark, data_dir)
+    assert handed_over == [0, 1, 1, 2]
+    assert ledger.where("n_published > 1").isEmpty()
+
+
 def test_the_health_table_accounts_for_every_batch(spark, duck, data_dir, default_run):
     n_windows, n_flushed, _, n_late = default_run
     rows = sorted(streams.stream_health_monitor(spark, data_dir).collect())

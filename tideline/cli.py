@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import signal
+import textwrap
 import time
 from collections.abc import Sequence
 from threading import Event
@@ -73,6 +75,11 @@ def _job(options: argparse.Namespace) -> None:
     catalog()[options.name](build_session(), options.data_dir).write.parquet(options.output)
 
 
+def _jobs(options: argparse.Namespace) -> None:
+    for name, job in catalog().items():
+        print(name, textwrap.indent(inspect.getdoc(job), "    "), sep="\n", end="\n\n")
+
+
 def _query(options: argparse.Namespace) -> WindowedQuery:
     settings = JobSettings.from_mapping(vars(options))
     # Expressions need a session, but bad settings should be reported without waiting for one.
@@ -163,6 +170,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--duration-s", type=float, default=3.0, help="how long to run; Ctrl-C ends it early")
 
     add = command("job", _job, "write the result of a ready-made job")
-    add("name", choices=sorted(catalog()), metavar="name", help="one of %(choices)s")
+    add("name", choices=sorted(catalog()), metavar="name", help="as listed by the jobs command")
     add("data_dir", help="folder with the tables, each as <name>.parquet")
+
+    commands.add_parser("jobs", help="describe the ready-made jobs").set_defaults(command=_jobs)
     return parser

@@ -15,19 +15,30 @@ from tideline.sources.tables import read_table
 
 
 def hundred_trip_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fare total for every 100 trips that arrive for a zone, and the remainder at the end."""
+    """A fare total for every 100 trips that arrive for a zone, and the remainder at the end.
+
+    Batches follow arrival order, so trips without an event time count too. ``closed_by`` is
+    ``count`` for a full batch and ``flush`` for a zone's short last one.
+    """
     batches = process(read_table(spark, data_dir, "trips"), ZONE, CountBatches("fare", size=100))
     return batches.withColumnRenamed("total", "fare_sum")
 
 
 def event_time_reorder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's trips numbered in event-time order as the watermark releases them."""
+    """Each zone's trips numbered in event-time order as the watermark releases them.
+
+    This gives an ordered feed to consumers that cannot handle disorder. A trip that arrives behind
+    the watermark is marked late and gets no number.
+    """
     released = process(stamped_trips(spark, data_dir), ZONE, Reorder())
     return released.select(SEQ, *ZONE, TIME, IS_LATE, "release_no", "pause_ms")
 
 
 def capped_courier_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shifts that also end after two hours, so an account that never pauses still gives results."""
+    """Shifts that also end after two hours, so an account that never pauses still gives results.
+
+    ``first_ms`` and ``last_ms`` are the times of a shift's first and last delivery.
+    """
     shifts = CappedSessions("duration_s", gap_ms=SHIFT_GAP_MS, cap_ms=2 * HOUR_MS)
     sessions = process(timed_deliveries(spark, data_dir), COURIER, shifts)
     return sessions.withColumnRenamed("total", "duration_sum")

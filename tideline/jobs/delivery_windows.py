@@ -24,21 +24,30 @@ from tideline.sources.tables import read_table
 
 
 def trailing_week_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seven-day figures per route for every hour. Each delivery is added once, not 168 times."""
+    """Seven-day figures per route for every hour. Each delivery is added once, not 168 times.
+
+    Every window that holds a delivery has a row, also those that reach beyond the history.
+    """
     aggregates = measures("duration_s", "avg", "min", "max", prefix="duration")
     deliveries = timed_deliveries(spark, data_dir)
     return aggregate_windows(deliveries, ROUTE, Sliding(WEEK_MS, HOUR_MS), aggregates)
 
 
 def cumulative_day_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day-so-far totals per city and route, at the end of each hour of the UTC day."""
+    """Day-so-far totals per city and route, at the end of each hour of the UTC day.
+
+    Once a route has had a delivery, every later hour of that day has a row.
+    """
     aggregates = measures("duration_s", "sum", prefix="duration")
     deliveries = timed_deliveries(spark, data_dir)
     return aggregate_windows(deliveries, [*CITY, *ROUTE], cumulative(DAY_MS, HOUR_MS), aggregates)
 
 
 def calendar_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliveries per route in each calendar week and month."""
+    """Deliveries per route in each calendar week and month.
+
+    Both are in UTC and weeks start on Monday. Times outside the years 1900 to 2999 are left out.
+    """
     aggregates = measures("duration_s", "avg", prefix="duration")
     deliveries = timed_deliveries(spark, data_dir).where(on_calendar(TIME))
     windows = aggregate_windows(deliveries, ROUTE, weeks_and_months(), aggregates)
@@ -46,7 +55,11 @@ def calendar_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def local_day_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliveries per city and local day, of 23 to 25 hours. A city without a time zone uses UTC."""
+    """Deliveries per city and local day, of 23 to 25 hours. A city without a time zone uses UTC.
+
+    The bounds are the instants at which the local date begins and ends, so they follow daylight
+    saving. Times outside the years 1900 to 2999 are left out.
+    """
     aggregates = measures("duration_s", "avg", prefix="duration")
     zone, date = F.col("time_zone"), F.col("local_date")
     cities = read_table(spark, data_dir, "cities").withColumn("time_zone", region_or_utc(zone))
@@ -64,7 +77,10 @@ def local_day_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliveries per route in each hand-kept reporting period. Periods may overlap."""
+    """Deliveries per route in each hand-kept reporting period. Periods may overlap.
+
+    A delivery counts in every period that holds it. Empty, reversed or unbounded periods hold none.
+    """
     aggregates = measures("duration_s", "avg", prefix="duration")
     periods = read_table(spark, data_dir, "report_periods")
     held = join_periods(timed_deliveries(spark, data_dir), periods, "start_ms", "end_ms")

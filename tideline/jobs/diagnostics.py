@@ -28,13 +28,19 @@ AUDITED_SHAPES = {
 
 
 def watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trip with the watermark that it met and the one that it left behind."""
+    """Every trip with the watermark that it met and the one that it left behind.
+
+    ``advanced`` marks the trips that moved it, which are the only ones that can close a window.
+    """
     stamped = with_progress(DEFAULT_WATERMARK.feed(timed_trips(spark, data_dir)))
     return stamped.select(SEQ, TIME, WM_BEFORE, "wm_after", "advanced")
 
 
 def grace_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips that arrived behind the watermark and still counted, as their window was open."""
+    """Trips that arrived behind the watermark and still counted, as their window was open.
+
+    They are the near misses: ``behind_ms`` says how far behind the watermark each one was.
+    """
     stamped = stamp(DEFAULT_WATERMARK.feed(timed_trips(spark, data_dir)))
     behind = F.col(WM_BEFORE) - F.col(TIME)
     return (
@@ -46,7 +52,11 @@ def grace_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_emission_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each published window, the trip that closed it and how long the result waited."""
+    """For each published window, the trip that closed it and how long the result waited.
+
+    ``wait_ms`` runs from the window's end to that trip's arrival; it is the latency that the
+    hold-back costs. Both are null for a window that only the final flush closes.
+    """
     feed = DEFAULT_WATERMARK.feed(timed_trips(spark, data_dir))
     placed = place_in_windows(feed, Tumbling(SECOND_MS), of_closing_row=["arrival_ms"])
     return (
@@ -61,7 +71,10 @@ def window_emission_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_window_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many zone windows a live sliding run holds open, per minute of arrival."""
+    """How many zone windows a live sliding run holds open, per minute of arrival.
+
+    Open windows are the run's state, so ``peak_open`` is what it has to be sized for.
+    """
     feed = DEFAULT_WATERMARK.feed(timed_trips(spark, data_dir))
     return (
         with_open_windows(feed, ZONE, Sliding(SECOND_MS, 500))
@@ -75,7 +88,10 @@ def open_window_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_watermark_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per zone, its late trips under the shared watermark and under one of its own."""
+    """Per zone, its late trips under the shared watermark and under one of its own.
+
+    The difference is the price that the zone pays for other zones' faster clocks and gateways.
+    """
     feed = DEFAULT_WATERMARK.feed(timed_trips(spark, data_dir))
     placed = place_in_windows(feed, Tumbling(SECOND_MS))
     return (
@@ -90,7 +106,11 @@ def zone_watermark_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watermark_jump_culprits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips that pushed the watermark past late ones, and how far ahead their clocks ran."""
+    """The trips that pushed the watermark past late ones, and how far ahead their clocks ran.
+
+    Each late trip is charged to the earlier trip with the largest event time. A positive
+    ``ahead_ms`` means that its device claimed a time that had not come yet.
+    """
     candidate = F.struct(
         TIME,
         F.bitwise_not(SEQ).alias("earliness"),
@@ -109,7 +129,11 @@ def watermark_jump_culprits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gateway_disorder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per gateway and minute of arrival, how far its trips trail the newest event time."""
+    """Per gateway and minute of arrival, how far its trips trail the newest event time.
+
+    ``n_behind`` counts those that trail by more than the default hold-back. A stalled gateway shows
+    up as a jump in the percentiles.
+    """
     stamped = stamp(HoldBack(0).feed(timed_trips(spark, data_dir)))
     disorder = F.greatest(F.col(WM_BEFORE) - F.col(TIME), F.lit(0))
     trips = stamped.withColumns(
@@ -126,7 +150,11 @@ def gateway_disorder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def broken_mark_promises(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per gateway, how often its watermarks go backwards and its own later trips break them."""
+    """Per gateway, how often its watermarks go backwards and its own later trips break them.
+
+    Each gateway is held to the largest mark that it has sent itself. Check this before trusting
+    supplied watermarks; ``worst_ms`` is the furthest that a trip fell short.
+    """
     feed = interleave(timed_trips(spark, data_dir), read_table(spark, data_dir, "feed_marks"))
     shortfall = F.col(WM_BEFORE) - F.col(TIME)
     return (
@@ -143,7 +171,11 @@ def broken_mark_promises(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conservation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every trip and fare of each zone under three window shapes, or fail."""
+    """Account for every trip and fare of each zone under three window shapes, or fail.
+
+    A trip has no time, lies between windows, or is counted or late once for each of its windows.
+    Reading the result raises an error if what came out differs from what went in.
+    """
     trips = read_table(spark, data_dir, "trips")
 
     def audit(shape: str) -> DataFrame:

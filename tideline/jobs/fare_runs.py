@@ -37,7 +37,12 @@ def tumbling_fare_job(
     size_ms: int = SECOND_MS,
     lateness_ms: int = DEFAULT_LATENESS_MS,
 ) -> DataFrame:
-    """The default run: fare totals per zone and second, and the trips that came too late."""
+    """The default run: fare totals per zone and second, and the trips that came too late.
+
+    Windows, late trips and trips without a time are written to ``output`` in one commit. The result
+    shows the first two, told apart by ``kind``; ``closed_by`` says whether the watermark or the
+    final flush closed a window.
+    """
     query = WindowedQuery(ZONE, Tumbling(size_ms), measures("fare", "sum"), HoldBack(lateness_ms))
     return windows_and_late(_run_trips(spark, data_dir, query, output), "fare_sum", CLOSED_BY)
 
@@ -50,7 +55,10 @@ def sliding_fare_job(
     slide_ms: int = 500,
     lateness_ms: int = DEFAULT_LATENESS_MS,
 ) -> DataFrame:
-    """The highest fare per zone in overlapping windows, and one late row per missed window."""
+    """The highest fare per zone in overlapping windows, and one late row per missed window.
+
+    A trip is judged for each of its windows alone, so it can count in one and be late for another.
+    """
     windows = Sliding(size_ms, slide_ms)
     query = WindowedQuery(ZONE, windows, measures("fare", "max"), HoldBack(lateness_ms))
     return windows_and_late(_run_trips(spark, data_dir, query, output), "fare_max")
@@ -63,13 +71,20 @@ def session_fare_job(
     gap_ms: int = BURST_GAP_MS,
     lateness_ms: int = DEFAULT_LATENESS_MS,
 ) -> DataFrame:
-    """The average fare per burst of activity in a zone, and the trips that no session took."""
+    """The average fare per burst of activity in a zone, and the trips that no session took.
+
+    A trip can bridge two open sessions, and an open session rescues an old trip that overlaps it. A
+    closed one is never extended, so a zone's sessions are identified by their end.
+    """
     query = WindowedQuery(ZONE, Session(gap_ms), measures("fare", "avg"), HoldBack(lateness_ms))
     return windows_and_late(_run_trips(spark, data_dir, query, output), "fare_avg")
 
 
 def zone_minute_fares(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """All five built-in aggregates per zone and minute, as the default watermark publishes them."""
+    """All five built-in aggregates per zone and minute, as the default watermark publishes them.
+
+    Late trips are left out of the figures and written to the side output.
+    """
     aggregates = measures("fare", "sum", "avg", "min", "max")
     query = WindowedQuery(ZONE, Tumbling(MINUTE_MS), aggregates, DEFAULT_WATERMARK)
     return _run_trips(spark, data_dir, query, output).windows().drop(CLOSED_BY)
@@ -78,7 +93,10 @@ def zone_minute_fares(spark: SparkSession, data_dir: str, output: str | None = N
 def supplied_watermark_sessions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Zone sessions that the gateways' own watermarks close; late trips go to the side output."""
+    """Zone sessions that the gateways' own watermarks close; late trips go to the side output.
+
+    Trips do not move the watermark here, and a mark that goes backwards is ignored.
+    """
     query = WindowedQuery(ZONE, Session(ZONE_GAP_MS), measures("fare", "sum"), Supplied())
     feed = trips_with_marks(spark, data_dir)
     return run_to_folder(query, feed, output_folder(spark, output)).windows()
@@ -135,7 +153,11 @@ def resume_session_job(spark: SparkSession, data_dir: str, output: str | None =
 def ordered_window_export(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Export the default run's windows by zone bytes and start, and its late trips by arrival."""
+    """Export the default run's windows by zone bytes and start, and its late trips by arrival.
+
+    The order is total, so two exports of one feed can be compared file by file. ``row_no`` gives
+    each window's place in it.
+    """
     query = WindowedQuery(ZONE, Tumbling(SECOND_MS), {"fare_sum": total("fare")}, DEFAULT_WATERMARK)
     result = query.evaluate(read_table(spark, data_dir, "trips"))
     folder = output_folder(spark, output)

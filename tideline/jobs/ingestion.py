@@ -59,12 +59,18 @@ def stream_message_files(
 
 
 def synthetic_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable load with as many events as there are trips, to size a cluster for that feed."""
+    """A repeatable load with as many events as there are trips, to size a cluster for that feed.
+
+    Events are a millisecond apart, with eight equally likely zones and fares from 1 up to 100.
+    """
     return Load(start_ms=1_000_000).table(spark, read_table(spark, data_dir, "trips").count())
 
 
 def inject_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ordered event table with repeatable stragglers and jitter, to try hold-backs on."""
+    """The ordered event table with repeatable stragglers and jitter, to try hold-backs on.
+
+    One event in twenty is ``delayed`` by up to two seconds; the others move by up to 250 ms.
+    """
     events = timed(to_events(read_table(spark, data_dir, "events"), ["event_id"], "value", "ts"))
     moved = Disorder().apply(events.withColumn("original_ms", F.col(TIME)), "event_id")
     return moved.select("event_id", "original_ms", TIME, "delayed")

@@ -22,7 +22,10 @@ MEDIAN_AND_TAIL = {"p50_s": 50, "p99_s": 99}
 
 
 def route_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact median and p99 delivery time per route and day."""
+    """The exact median and p99 delivery time per route and day.
+
+    They are taken by nearest rank, so each is a duration that occurred.
+    """
     days = Tumbling(DAY_MS).assign(_measured_deliveries(spark, data_dir))
     return percentiles(days, [*ROUTE, START, END], "duration_s", MEDIAN_AND_TAIL, {"n": count()})
 
@@ -35,7 +38,11 @@ def sliding_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def feed_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long trips take to arrive, at every percent from 0 to 100."""
+    """How long trips take to arrive, at every percent from 0 to 100.
+
+    The delay is arrival time minus event time. It is negative where a clock runs ahead and huge
+    where one was reset, and both count.
+    """
     delay = (F.col("arrival_ms") - F.col(TIME)).alias("delay_ms")
     return percentile_curve(timed_trips(spark, data_dir).select(delay), "delay_ms")
 
@@ -43,7 +50,11 @@ def feed_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_route_percentiles(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store one sketch per route and day, and merge those into weekly medians and p99s."""
+    """Store one sketch per route and day, and merge those into weekly medians and p99s.
+
+    The weeks never read the deliveries, so they can be rebuilt cheaply. They are aligned to the
+    epoch and so start on Thursdays.
+    """
     aggregates = _sketched_durations()
     days = WindowTable(spark, output_folder(spark, output), ROUTE, Tumbling(DAY_MS), aggregates)
     days.upsert(_measured_deliveries(spark, data_dir), "history")
@@ -54,7 +65,10 @@ def approx_route_percentiles(
 def stream_approx_percentiles(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep the median and p99 per city and day current from a stream, in one sketch each."""
+    """Keep the median and p99 per city and day current from a stream, in one sketch each.
+
+    No upload is too late, and the state per day is limited however many deliveries it has.
+    """
     folder = output_folder(spark, output)
     table = WindowTable(spark, folder, CITY, Tumbling(DAY_MS), _sketched_durations())
     uploads = _measured_deliveries(spark, data_dir).select(*CITY, "duration_s", TIME, "arrival_ms")

@@ -55,7 +55,11 @@ def late_count_nowcast(
 def route_demand_forecast(
     spark: SparkSession, data_dir: str, from_ms: int = HISTORY_END_MS
 ) -> DataFrame:
-    """Forecast each route's deliveries for seven days from seven weeks, beside the true counts."""
+    """Forecast each route's deliveries for seven days from seven weeks, beside the true counts.
+
+    The forecast follows the route's weekday pattern as far as its volume supports one. Nothing from
+    ``from_ms`` on is used to make it.
+    """
     deliveries = timed_deliveries(spark, data_dir)
     forecast = forecast_week(deliveries, ROUTE, from_ms, n_weeks=7)
     day = floor_to(F.col(TIME) - from_ms, DAY_MS) + from_ms
@@ -68,7 +72,11 @@ def route_demand_forecast(
 def delivery_time_baseline(
     spark: SparkSession, data_dir: str, from_ms: int = HISTORY_END_MS
 ) -> DataFrame:
-    """Learn each route's usual delivery time by hour of day, and flag later hours far above it."""
+    """Learn each route's usual delivery time by hour of day, and flag later hours far above it.
+
+    Only deliveries before ``from_ms`` are learnt from. Medians keep single outliers from setting
+    the baseline or raising a flag.
+    """
     deliveries = timed_deliveries(spark, data_dir).where(F.col("duration_s") > 0)
     past = F.col(TIME) < from_ms
     recent = Tumbling(HOUR_MS).assign(deliveries.where(~past))
@@ -82,7 +90,11 @@ def delivery_time_baseline(
 def route_profile_clusters(
     spark: SparkSession, data_dir: str, n_clusters: int = 4, min_deliveries: int = 20
 ) -> DataFrame:
-    """Group routes by how their deliveries spread over the hours of the day."""
+    """Group routes by how their deliveries spread over the hours of the day.
+
+    Routes in one group can share window and alert settings. ``distance`` says how far a route's
+    rhythm is from its group's mean; routes with too few deliveries to show one are left out.
+    """
     hour = floor_to(F.pmod(TIME, DAY_MS), HOUR_MS)
     shares = (F.count_if(hour == start) / F.count("*") for start in range(0, DAY_MS, HOUR_MS))
     profiles = materialize(

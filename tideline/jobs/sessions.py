@@ -30,26 +30,40 @@ from tideline.sources.tables import read_table
 
 
 def courier_shift_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each courier's working shifts: deliveries less than half an hour apart."""
+    """Each courier's working shifts: deliveries less than half an hour apart.
+
+    A shift runs from its first delivery to half an hour after its last. Upload order plays no part.
+    """
     aggregates = measures("duration_s", "sum", "avg", "max", prefix="duration")
     return sessionize(timed_deliveries(spark, data_dir), COURIER, SHIFT_GAP_MS, aggregates)
 
 
 def trip_session_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trip with its zone's session, also in a zone that never pauses."""
+    """Every trip with its zone's session, also in a zone that never pauses.
+
+    ``session_no`` numbers the zone's sessions in time order and ``session_n`` is the session's
+    size. There is no watermark, so every timed trip has a session.
+    """
     trips = timed_trips(spark, data_dir)
     labelled = label_sessions(trips, ZONE, ZONE_GAP_MS, {"session_n": count()})
     return labelled.select(SEQ, *ZONE, START, END, "session_no", "session_n")
 
 
 def session_trip_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each trip did on arrival: opened, joined or bridged its zone's sessions, or was late."""
+    """What each trip did on arrival: opened, joined or bridged its zone's sessions, or was late.
+
+    This explains a session run trip by trip. ``rescued`` marks the trips that would have been late
+    but for an open session.
+    """
     bursts = WatermarkedSessions(stamped_trips(spark, data_dir), ZONE, BURST_GAP_MS)
     return bursts.outcomes().select(SEQ, *ZONE, "outcome", "rescued")
 
 
 def session_fare_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact median and p99 fare of each zone session under the default watermark."""
+    """The exact median and p99 fare of each zone session under the default watermark.
+
+    Trips without a fare shape the sessions but take no rank. Late trips are in no session.
+    """
     trips = stamped_trips(spark, data_dir, "fare")
     members = WatermarkedSessions(trips, ZONE, ZONE_GAP_MS).members()
     percents = {"fare_p50": 50, "fare_p99": 99}
@@ -90,7 +104,11 @@ def late_session_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_session_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the user sessions that start on it and the median and p99 of their length."""
+    """Per day, the user sessions that start on it and the median and p99 of their length.
+
+    A session ends with a pause of half an hour, which is part of its length. One that passes
+    midnight counts wholly for the day on which it began.
+    """
     events = to_events(read_table(spark, data_dir, "events"), ["user_id"], "value", "ts")
     sessions = sessionize(events, ["user_id"], SHIFT_GAP_MS, {"n": count()}).withColumns(
         {"day_ms": floor_to(START, DAY_MS), "length_ms": F.col(END) - F.col(START)}
@@ -100,7 +118,10 @@ def user_session_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peak_concurrent_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per city and day, the most couriers on shift at once and when that first was."""
+    """Per city and day, the most couriers on shift at once and when that first was.
+
+    ``n_sessions`` counts every shift that reaches into the day, also those begun the day before.
+    """
     shifts = sessionize(timed_deliveries(spark, data_dir), [*CITY, *COURIER], SHIFT_GAP_MS, {})
     peaks = peak_overlap(shifts, CITY, DAY_MS)
     return peaks.withColumnsRenamed({"period_start_ms": "day_ms", "n_spans": "n_sessions"})

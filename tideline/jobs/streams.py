@@ -57,7 +57,11 @@ DRILL_FAILURE = "recovery drill: this batch fails on purpose"
 
 
 def stream_tumbling_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The live default run: one-second fare totals and late trips, across a restart."""
+    """The live default run: one-second fare totals and late trips, across a restart.
+
+    The stream is stopped midway, resumed from its folder and flushed at the end. Its outputs are
+    those of the same run over the stored table.
+    """
     trips, query = read_table(spark, data_dir, "trips"), _fare_totals(Tumbling(SECOND_MS))
     return windows_and_late(_run_live(trips, query, output), "fare_sum")
 
@@ -69,7 +73,10 @@ def stream_sliding_job(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def stream_session_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Live zone sessions that grow, bridge and rescue old trips while open, across a restart."""
+    """Live zone sessions that grow, bridge and rescue old trips while open, across a restart.
+
+    Open sessions are saved between batches. A closed one is published once and never extended.
+    """
     trips, query = read_table(spark, data_dir, "trips"), _fare_totals(Session(ZONE_GAP_MS))
     return windows_and_late(_run_live(trips, query, output), "fare_sum")
 
@@ -77,7 +84,10 @@ def stream_session_job(spark: SparkSession, data_dir: str, output: str | None =
 def stream_session_spread(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Custom aggregates, range and root mean square, through live sessions and a restart."""
+    """Custom aggregates, range and root mean square, through live sessions and a restart.
+
+    Their states are saved with the open sessions and merged when a trip bridges two of them.
+    """
     aggregates = {
         "n": count(),
         "fare_range": value_range("fare"),
@@ -90,7 +100,10 @@ def stream_session_spread(
 def stream_supplied_watermarks(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Live one-second totals that close on the watermarks which gateways send between trips."""
+    """Live one-second totals that close on the watermarks which gateways send between trips.
+
+    Trips and marks travel in one stream, and the watermark is kept across a restart.
+    """
     query = _fare_totals(Tumbling(SECOND_MS), Supplied())
     return windows_and_late(_run_live(trips_with_marks(spark, data_dir), query, output), "fare_sum")
 
@@ -98,7 +111,11 @@ def stream_supplied_watermarks(
 def stream_batch_watermark(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Window a feed that lands every five minutes, moving the watermark only between landings."""
+    """Window a feed that lands every five minutes, moving the watermark only between landings.
+
+    This suits sources that have no arrival order within a file drop: a trip is late only by what
+    earlier landings held.
+    """
     query = _fare_totals(Tumbling(SECOND_MS), HoldBack(DEFAULT_LATENESS_MS, per_event=False))
     folder = output_folder(spark, output)
     landing = floor_to("arrival_ms", 5 * MINUTE_MS)
@@ -184,7 +201,11 @@ def stream_timed_drain(
 def stream_health_monitor(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Per batch of the live default run: throughput, watermark lag, state size and latency."""
+    """Per batch of the live default run: throughput, watermark lag, state size and latency.
+
+    Each row is appended to a table as its batch ends, so it can be watched while the stream runs.
+    The lag is how far the watermark trails the newest arrival.
+    """
     folder = output_folder(spark, output)
     run = WindowedRun(spark, _fare_totals(Tumbling(SECOND_MS)), folder)
     monitor = HealthMonitor(spark, run, f"{folder}/health", "arrival_ms")
@@ -197,7 +218,10 @@ def stream_health_monitor(
 def stream_user_sessions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """User sessions, each appended once, from a stream in time order that needs no side output."""
+    """User sessions, each appended once, from a stream in time order that needs no side output.
+
+    It runs on Spark's own watermark and state store. A pause of exactly half an hour splits.
+    """
     folder = output_folder(spark, output)
     replay = _replay_user_events(spark, data_dir, folder)
     events = with_clock(to_events(replay.stream(), ["user_id"], "value", "ts"), lateness_ms=0)
@@ -223,7 +247,10 @@ def stream_sampling_windows(
 def stream_chained_windows(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Each event type's busiest hour per day: closed hours feed days within one stream."""
+    """Each event type's busiest hour per day: closed hours feed days within one stream.
+
+    Of equally busy hours the earliest is given. The end of the input flushes both levels.
+    """
     folder = output_folder(spark, output)
     replay = _replay_user_events(spark, data_dir, folder)
     keys = ["event_type"]

@@ -32,7 +32,10 @@ from tideline.sources.events import to_events
 
 
 def bulk_tumbling_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fare totals per zone and second with no watermark: one scan and one shuffle."""
+    """Fare totals per zone and second with no watermark: one scan and one shuffle.
+
+    This is the complete answer for a finished feed, and the yardstick for throughput.
+    """
     trips = timed_trips(spark, data_dir)
     return aggregate_windows(trips, ZONE, Tumbling(SECOND_MS), measures("fare", "sum"))
 
@@ -45,25 +48,37 @@ def event_table_hourly(
     value: str = "value",
     time: str = "ts",
 ) -> DataFrame:
-    """The built-in aggregates per key and hour of any table, given the names of three columns."""
+    """The built-in aggregates per key and hour of any table, given the names of three columns.
+
+    The columns are checked before anything runs. Timestamps without a zone are read as UTC.
+    """
     events = to_events(spark.read.parquet(f"{data_dir}/{table}.parquet"), [key], value, time)
     aggregates = measures(value, "sum", "avg", "min", "max")
     return aggregate_windows(events, [key], Tumbling(HOUR_MS), aggregates)
 
 
 def uneven_sliding_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trip with the three or four one-second windows, 300 ms apart, that hold it."""
+    """Each trip with the three or four one-second windows, 300 ms apart, that hold it.
+
+    Nothing is aggregated, so the rows can feed any grouping or join by window.
+    """
     return Sliding(SECOND_MS, 300).assign(timed_trips(spark, data_dir).select(SEQ, *ZONE, TIME))
 
 
 def sampling_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fares in the first 300 ms of each second. Trips in between only move the watermark."""
+    """Fares in the first 300 ms of each second. Trips in between only move the watermark.
+
+    ``n`` and ``fare_sum`` cover the trips that came in time; ``n_late`` counts the others.
+    """
     feed = DEFAULT_WATERMARK.feed(timed_trips(spark, data_dir))
     return tally_windows(place_in_windows(feed, Sliding(300, SECOND_MS)))
 
 
 def supplied_watermark_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sliding windows under the gateways' own watermarks, with how each published one closed."""
+    """Sliding windows under the gateways' own watermarks, with how each published one closed.
+
+    A window that all of its trips missed has a row too, with a null ``closed_by``.
+    """
     placed = place_in_windows(trips_with_marks(spark, data_dir), Sliding(SECOND_MS, 500))
     published = F.bool_or(~F.col(IS_LATE))
     reason = F.when(published, closed_by(F.max(CLOSING_SEQ).isNotNull()))
@@ -71,14 +86,20 @@ def supplied_watermark_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slowest_gateway_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-second windows that wait for the slowest gateway, so a fast clock cannot close them."""
+    """One-second windows that wait for the slowest gateway, so a fast clock cannot close them.
+
+    Until every gateway has sent a trip, there is no watermark and nothing is late.
+    """
     trips = timed_trips(spark, data_dir)
     marks = slowest_source_marks(trips, "gateway", DEFAULT_LATENESS_MS)
     return tally_windows(place_in_windows(interleave(trips, marks), Tumbling(SECOND_MS)))
 
 
 def window_fare_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Range and standard deviation of fares per zone and minute, as custom aggregates."""
+    """Range and standard deviation of fares per zone and minute, as custom aggregates.
+
+    The deviation is that of a sample, so it is null for fewer than two fares.
+    """
     aggregates = {
         "n_fares": count("fare"),
         "fare_range": value_range("fare"),
@@ -88,7 +109,10 @@ def window_fare_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_first_last_fares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The opening and closing fare per zone and minute, by event time and then arrival."""
+    """The opening and closing fare per zone and minute, by event time and then arrival.
+
+    Trips without a fare are skipped. The order of arrival only decides between equal times.
+    """
     fares = timed_trips(spark, data_dir).where(F.col("fare").isNotNull())
     ends = {"first": first_by([TIME, SEQ], "fare"), "last": last_by([TIME, SEQ], "fare")}
     minutes = aggregate_windows(fares, ZONE, Tumbling(MINUTE_MS), {"n": count(), **ends})
@@ -97,14 +121,22 @@ def window_first_last_fares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_riders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different riders each zone had in ten minutes, every five minutes."""
+    """About how many different riders each zone had in ten minutes, every five minutes.
+
+    Each five minutes are sketched once and merged into their two windows, so the cost does not grow
+    with the number of riders. The trip count ``n`` is exact.
+    """
     windows = Sliding(10 * MINUTE_MS, 5 * MINUTE_MS)
     aggregates = {"n": count(), "n_riders": approx_distinct("rider_id")}
     return aggregate_windows(timed_trips(spark, data_dir), ZONE, windows, aggregates)
 
 
 def approx_hot_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per five minutes, every zone with 2% of the trips or more and none with under 1.5%."""
+    """Per five minutes, every zone with 2% of the trips or more and none with under 1.5%.
+
+    One small summary per window is shuffled, not a count per zone. ``window_n`` is exact, and
+    ``n_estimate`` is off by at most 0.2% of it. Trips without a zone are left out.
+    """
     hot = frequent_items("zone_key", min_share=0.0175, max_error=0.002)
     return (
         Tumbling(5 * MINUTE_MS)
@@ -134,7 +166,11 @@ def top_zones_per_minute(spark: SparkSession, data_dir: str, n_zones: int = 10)
 def zone_surge_alerts(
     spark: SparkSession, data_dir: str, factor: int = 3, min_trips: int = 10, n_minutes: int = 5
 ) -> DataFrame:
-    """Minutes in which a zone has ``factor`` times its average over the ``n_minutes`` before."""
+    """Minutes in which a zone has ``factor`` times its average over the ``n_minutes`` before.
+
+    Minutes without trips count as zero in the average, and ``min_trips`` keeps quiet zones from
+    raising alerts. ``ratio`` is null where the zone had no trips before.
+    """
     trips = timed_trips(spark, data_dir)
     minutes = aggregate_windows(trips, ZONE, Tumbling(MINUTE_MS), {"n": count()})
     lookback_ms = n_minutes * MINUTE_MS
@@ -153,7 +189,10 @@ def zone_surge_alerts(
 
 
 def event_vs_arrival_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zone totals per minute by both clocks, to show how wrong windowing by arrival would be."""
+    """Zone totals per minute by both clocks, to show how wrong windowing by arrival would be.
+
+    ``n_both`` counts the trips that both clocks put in that minute.
+    """
     happened, arrived = floor_to(TIME, MINUTE_MS), floor_to("arrival_ms", MINUTE_MS)
     minutes = F.when(happened == arrived, F.array(happened)).otherwise(F.array(happened, arrived))
     by_event, by_arrival = F.col(START) == happened, F.col(START) == arrived

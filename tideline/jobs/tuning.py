@@ -35,7 +35,10 @@ def lateness_tradeoff(
     data_dir: str,
     settings_ms: Sequence[int] = (0, 250, 500, 1000, 2000, 4000, 60000),
 ) -> DataFrame:
-    """What each hold-back publishes, and the trips and fares that it sends to the side output."""
+    """What each hold-back publishes, and the trips and fares that it sends to the side output.
+
+    A longer hold-back loses fewer trips, but every one-second window waits that much longer.
+    """
     trips = timed_trips(spark, data_dir)
     costs = compare_holdbacks(trips, ZONE, "fare", Tumbling(SECOND_MS), settings_ms)
     return costs.withColumnRenamed("late_sum", "late_fare_sum")
@@ -44,14 +47,21 @@ def lateness_tradeoff(
 def holdback_for_target(
     spark: SparkSession, data_dir: str, permilles: Sequence[int] = (100, 50, 10, 5, 1)
 ) -> DataFrame:
-    """The smallest hold-back that keeps the share of late trips within each target."""
+    """The smallest hold-back that keeps the share of late trips within each target.
+
+    Targets are in late trips per thousand, for one-second windows. The answer is exact to the
+    millisecond.
+    """
     return holdbacks_for_targets(timed_trips(spark, data_dir), Tumbling(SECOND_MS), permilles)
 
 
 def session_holdback_search(
     spark: SparkSession, data_dir: str, permille: int = 20, step_ms: int = 250
 ) -> DataFrame:
-    """The smallest hold-back, in steps, that keeps late trips within 2% for bursts of a zone."""
+    """The smallest hold-back, in steps, that keeps late trips within 2% for bursts of a zone.
+
+    Open sessions rescue old trips, so sessions can do with less hold-back than fixed windows.
+    """
     trips = timed_trips(spark, data_dir)
     found = search_session_holdback(trips, ZONE, BURST_GAP_MS, permille, step_ms)
     schema = "lateness_ms bigint, n_late bigint, n_sessions bigint"
@@ -61,7 +71,11 @@ def session_holdback_search(
 def session_gap_sweep(
     spark: SparkSession, data_dir: str, gaps_ms: Sequence[int] = (50, 300, 1000, 2000, 10000, 60000)
 ) -> DataFrame:
-    """The number, size and length of the zone sessions that each gap gives, in one pass."""
+    """The number, size and length of the zone sessions that each gap gives, in one pass.
+
+    Many single-trip sessions suggest that a gap is too short, and one huge session that it is too
+    long.
+    """
     each_gap = F.explode(F.array(*map(long, gaps_ms))).alias("gap_ms")
     trips = timed_trips(spark, data_dir).select("*", each_gap)
     sessions = sessionize(trips, [*ZONE, "gap_ms"], F.col("gap_ms"), {"n": count()})
@@ -79,7 +93,11 @@ def session_gap_sweep(
 
 
 def session_gap_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's own shift gap: the line between its couriers' short and long pauses."""
+    """Each city's own shift gap: the line between its couriers' short and long pauses.
+
+    The fit starts from the default of half an hour. Deliveries without a city or courier are left
+    out.
+    """
     keys = [*CITY, *COURIER]
     deliveries = timed_deliveries(spark, data_dir).dropna(subset=keys)
     return fit_gap(pauses(deliveries, keys), CITY, initial_ms=SHIFT_GAP_MS)

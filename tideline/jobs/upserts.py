@@ -39,7 +39,11 @@ MINUTE_SHARD_MS = HOUR_MS
 def merge_partials_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store hourly route figures, fold in the next load, and show what that did to each row."""
+    """Store hourly route figures, fold in the next load, and show what that did to each row.
+
+    The second load is what was uploaded from April on, including a backlog for old hours. It is
+    merged with the stored states alone, and the table ends up as one run over everything would.
+    """
     aggregates = measures("duration_s", "sum", "avg", "min", "max", prefix="duration")
     table = WindowTable(spark, output_folder(spark, output), ROUTE, Tumbling(HOUR_MS), aggregates)
     return _load_in_two(table, read_table(spark, data_dir, "deliveries")).drop("n_absorbed")
@@ -48,7 +52,11 @@ def merge_partials_upsert(
 def merge_sessions_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store courier shifts, then fold in a load whose backlog extends and bridges them."""
+    """Store courier shifts, then fold in a load whose backlog extends and bridges them.
+
+    ``n_new`` counts a shift's deliveries from that load, and ``n_absorbed`` the stored shifts that
+    it replaced: none for a new one, two or more after bridging.
+    """
     aggregates = {"n": count(), "n_new": total("is_new"), "duration_avg": mean("duration_s")}
     folder = output_folder(spark, output)
     table = WindowTable(spark, folder, COURIER, Session(SHIFT_GAP_MS), aggregates)
@@ -58,7 +66,11 @@ def merge_sessions_upsert(
 def window_rollup_grains(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store hourly route figures, and derive days, weeks and all-route totals from them alone."""
+    """Store hourly route figures, and derive days, weeks and all-route totals from them alone.
+
+    ``scope`` tells a route's rows from those over all routes. Means weigh every delivery equally,
+    and weeks are aligned to the epoch, so they start on Thursdays.
+    """
     aggregates = measures("duration_s", "sum", "avg", "min", "max", prefix="duration")
     hours = WindowTable(spark, output_folder(spark, output), ROUTE, Tumbling(HOUR_MS), aggregates)
     hours.upsert(read_table(spark, data_dir, "deliveries"), "history")
@@ -77,7 +89,11 @@ def window_rollup_grains(
 def late_backfill_repair(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Publish minutes under the watermark, merge the side output in, and list what changed."""
+    """Publish minutes under the watermark, merge the side output in, and list what changed.
+
+    This gives prompt results first and complete ones later: the repaired table equals a run without
+    a watermark, and the repair reads only the late trips.
+    """
     folder = output_folder(spark, output)
     windows, aggregates = Tumbling(MINUTE_MS), {"n": count(), "avg": mean("fare")}
     table = WindowTable(spark, f"{folder}/windows", ZONE, windows, aggregates, MINUTE_SHARD_MS)
@@ -102,7 +118,10 @@ def late_backfill_repair(
 def stream_window_upserts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep hourly route figures current from a stream of uploads, across a restart."""
+    """Keep hourly route figures current from a stream of uploads, across a restart.
+
+    There is no watermark. An hour is corrected whenever one of its deliveries arrives.
+    """
     aggregates = measures("duration_s", "sum", "avg", "max", prefix="duration")
     folder = output_folder(spark, output)
     open_table = partial(WindowTable, spark, folder, ROUTE, Tumbling(HOUR_MS), aggregates)
@@ -112,7 +131,10 @@ def stream_window_upserts(
 def stream_shift_upserts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep courier shifts current from a stream whose late uploads extend and bridge them."""
+    """Keep courier shifts current from a stream whose late uploads extend and bridge them.
+
+    A shift that was extended or absorbed leaves no row behind, also across a restart.
+    """
     aggregates = measures("duration_s", "avg", prefix="duration")
     folder = output_folder(spark, output)
     open_table = partial(WindowTable, spark, folder, COURIER, Session(SHIFT_GAP_MS), aggregates)
@@ -120,7 +142,11 @@ def stream_shift_upserts(
 
 
 def stream_retry_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Live zone totals per minute in which each ride counts once, as it first arrived."""
+    """Live zone totals per minute in which each ride counts once, as it first arrived.
+
+    A retry is ignored even if it brings another fare or comes after a restart. Trips without a
+    ``trip_id`` cannot be matched and all count.
+    """
     folder = output_folder(spark, output)
     trips = read_table(spark, data_dir, "trips").select(SEQ, "trip_id", *ZONE, "fare", TIME)
     Replay.in_order(trips, [SEQ], f"{folder}/replay").play_with_restart(
