@@ -2,6 +2,7 @@ import math
 from threading import Event as Flag
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import brute_force
@@ -94,6 +95,15 @@ def test_retries_are_recognized_within_a_batch_and_across_a_restart(spark, folde
     assert_rows(table().results(), [(0, 1000, 2, 5.0), (1000, 2000, 2, 24.0)])
 
 
+def test_a_new_id_out_of_arrival_order_stops_the_stream_instead_of_being_lost(spark, folder):
+    events = as_table(spark, [Event(2, "a", 1.0, 0), Event(1, "b", 1.0, 0)])
+    replay = Replay(events, -F.col("seq"), folder)
+    table = WindowTable(spark, folder, [], Tumbling(1000), measures("value"))
+    query = start_deduplicated(replay.stream(), "key", table, f"{folder}/checkpoint")
+    with pytest.raises(StreamingQueryException, match="follows those of earlier batches"):
+        replay.play_and_stop(query)
+
+
 def test_a_cancelled_run_drains_what_has_arrived_and_flushes(spark, folder):
     events = [Event(seq, "z", 1.0, time) for seq, time in enumerate([100, 1200, 50, 1300, 9000])]
     replay, cancelled = Replay(as_table(spark, events), F.floor(F.col("seq") / 2), folder), Flag()

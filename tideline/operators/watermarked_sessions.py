@@ -40,7 +40,7 @@ _SPAN_END = "_span_end"
 _FIRST = "_first"
 
 # How many gaps before a span are walked at first, and by what factor that widens if need be.
-HORIZON_GAPS = 64
+HORIZON_GAPS = 512
 
 
 class WatermarkedSessions:

@@ -93,5 +93,6 @@ def ship_package(spark: SparkSession) -> None:
             for module in package.rglob("*.py"):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
         folder = SharedPath(spark, application_folder(spark))
-        context.addPyFile(folder.publish(f"{package.name}.zip", content.getvalue()).path)
+        name = f"{package.name}-{context.applicationId}.zip"
+        context.addPyFile(folder.publish(name, content.getvalue()).path)
         _shipped_to.add(context.applicationId)

@@ -26,18 +26,24 @@ def start_deduplicated(
     others = [name for name in stream.columns if name not in (id_column, SEQ)]
     firsts = (
         stream.groupBy(id_column, anonymous)
-        .agg(F.min(F.struct(SEQ, *others)).alias("_first"))
-        .select(id_column, "_first.*")
+        .agg(F.min(F.struct(SEQ, *others)).alias("_first"), F.max(SEQ).alias("_latest"))
+        .select(id_column, "_first.*", "_latest")
     )
 
     @scratch_scope(stream.sparkSession)
     def upsert_new(updates: DataFrame, batch_id: int) -> None:
         # The state store needs every batch read in full and only once, even a repeated one.
         touched = materialize(updates, "first-arrivals").rows
-        # A retry brings up its id's first arrival again, recognizable by its old seq.
+        if table.log.has(batch_id):
+            return
         counted_through = long(table.log.latest.get("last_seq"))
+        last_seq, misplaced = touched.agg(
+            F.greatest(F.max("_latest"), counted_through), F.min("_latest") <= counted_through
+        ).first()
+        if misplaced:
+            raise ValueError(f"every row needs a {SEQ} that follows those of earlier batches")
+        # A retry brings up its id's first arrival again, recognizable by its old seq.
         new = touched.where(F.coalesce(F.col(SEQ) > counted_through, F.lit(True)))
-        (last_seq,) = touched.agg(F.greatest(F.max(SEQ), counted_through)).first()
         table.upsert(new, batch_id, last_seq=last_seq)
 
     return start_batches(firsts, upsert_new, checkpoint)
