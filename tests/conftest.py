@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from tideline import build_session
-from tideline.operators import intervals, ranges, sessions
+from tideline.operators import intervals, ranges, sessions, watermarked_sessions
 from tideline.sources.tables import SCHEMAS
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -51,3 +51,4 @@ def finely_split(monkeypatch):
     monkeypatch.setattr(ranges, "MIN_RANGE_ROWS", 1)
     monkeypatch.setattr(sessions, "BLOCK_GAPS", 3)
     monkeypatch.setattr(intervals, "TILE_RUN", 2)
+    monkeypatch.setattr(watermarked_sessions, "QUEUE_ROWS", 3)

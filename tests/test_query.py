@@ -116,8 +116,9 @@ def test_too_many_window_ends_to_broadcast(spark, finely_split, monkeypatch):
     assert_follows_the_rules(spark, messy_feed(9), Sliding(100, 50), 40)
 
 
-def test_a_backlog_sent_newest_first_is_rescued_far_beyond_the_first_horizon(spark, monkeypatch):
-    monkeypatch.setattr(watermarked_sessions, "HORIZON_GAPS", 6)
+@pytest.mark.parametrize("queue_rows", [60, 1000])
+def test_a_backlog_sent_newest_first_is_rescued_from_queue_to_queue(spark, monkeypatch, queue_rows):
+    monkeypatch.setattr(watermarked_sessions, "QUEUE_ROWS", queue_rows)
     rng = random.Random(10)
     times = [0, 50, *(-30 * i - rng.randrange(60) for i in range(300)), -(10**6)]
     events = [Event(seq, "z", 1.0, time) for seq, time in enumerate(times)]

@@ -14,7 +14,9 @@ Two facts make that parallel:
    span holds that watermark. If the straggler's own time lies in the span too, it always does.
 
 Order therefore matters only for stragglers that reach back before the start of a span, where one
-rescue can pull the session's start within reach of the next. Those alone are walked in order.
+rescue can pull the session's start within reach of the next. So stragglers alone are walked in
+order, in a *queue* per session and stretch of arrival. Queues run side by side, and are walked
+again only if an earlier one turns out to have pulled the start within reach of a rejected event.
 """
 
 from __future__ import annotations
@@ -30,17 +32,20 @@ from tideline.functions.aggregates import Aggregates, added, merged
 from tideline.functions.times import LONG_MAX, floor_to, long
 from tideline.functions.windows import Session
 from tideline.operators.intervals import join_spans
-from tideline.operators.running import running_max, running_min, with_running
+from tideline.operators.joins import join_on_keys
+from tideline.operators.ranges import RANGE, Ranges
+from tideline.operators.running import Frame, running_max, running_min, with_running
 from tideline.operators.sessions import TILE_GAPS, fuse_sessions, in_gaps, session_pieces
-from tideline.runtime.scratch import materialize, scratch_folder, write_measured
+from tideline.runtime.scratch import materialize
 from tideline.runtime.session import ship_package
 
 _SPAN_START = "_span_start"
 _SPAN_END = "_span_end"
 _FIRST = "_first"
+_ENTRY = "_entry"
 
-# How many gaps before a span are walked at first, and by what factor that widens if need be.
-HORIZON_GAPS = 512
+# Arrival order is cut after about this many stragglers, which bounds the length of a queue.
+QUEUE_ROWS = 250_000
 
 
 class WatermarkedSessions:
@@ -75,7 +80,7 @@ class WatermarkedSessions:
             pieces = pieces.unionByName(open_states)
         spans = fuse_sessions(pieces, keys, gap_ms, self._aggregates)
         self._spans, self.n_sessions = materialize(spans, "spans")
-        self._stragglers = self._judge(self._locate(stragglers))
+        self._stragglers = self._judge(stragglers)
 
     def states(self) -> DataFrame:
         """One row per session, with the states of the aggregates."""
@@ -131,49 +136,64 @@ class WatermarkedSessions:
         tile_ms = in_gaps(TILE_GAPS, self._gap_ms)
         return join_spans(events, spans, self._keys, _open_from(), tile_ms, bounds)
 
-    def _judge(self, located: DataFrame) -> DataFrame:
-        """Add ``is_late`` and window bounds to stragglers that know their span.
-
-        Those within a horizon before a span queue up for it; each of the others is judged alone.
-        If no rescue comes within a gap of the horizon, none is possible beyond it. Otherwise the
-        walk is repeated with a wider one, so the answer is exact either way.
+    def _judge(self, stragglers: DataFrame) -> DataFrame:
+        """Add ``is_late`` and window bounds to the stragglers."""
+        n_rows = stragglers.count()
+        ranges = Ranges.sample(stragglers, [SEQ], (), n_rows // QUEUE_ROWS + 1, n_rows)
+        waiting = Session(self._gap_ms).assign(self._locate(ranges.number(stragglers)))
+        judged = self._walk(waiting.withColumns({_ENTRY: F.col(_SPAN_START), IS_LATE: F.lit(True)}))
+        if ranges.cuts:
+            reaches_back = F.coalesce(F.col(START) < F.col(_SPAN_START), F.lit(False))
+            settled = self._settle(judged.where(reaches_back))
+            judged = judged.where(~reaches_back).unionByName(settled)
+        end = F.when(F.col(IS_LATE), F.col(END)).otherwise(F.col(_SPAN_END))
+        return judged.withColumn(END, end).drop(_SPAN_START, _SPAN_END, _ENTRY, RANGE)
+
+    def _walk(self, waiting: DataFrame) -> DataFrame:
+        """Judge each queue in order, taking its session to start at ``_ENTRY`` as it begins."""
+        ship_package(waiting.sparkSession)
+        queue = [_SPAN_END, *self._keys, RANGE]
+        place = F.row_number().over(Window.partitionBy(queue).orderBy(SEQ))
+        queued = waiting.withColumn(_FIRST, place == 1).sortWithinPartitions(*queue, SEQ)
+        return materialize(queued.mapInArrow(_rescue, queued.schema).drop(_FIRST), "judged").rows
+
+    def _settle(self, judged: DataFrame) -> DataFrame:
+        """Walk again, each queue from the start that earlier ones reached, until nothing changes.
+
+        A rescue is never taken back, and every pass makes at least one more queue of each
+        unsettled session final, so this ends with the verdicts of one walk over everything.
         """
-        spark = located.sparkSession
-        ship_package(spark)
-        waiting = Session(self._gap_ms).assign(located).withColumn(IS_LATE, F.lit(True))
-        depth, late = F.col(_SPAN_START) - F.col(TIME), F.col(IS_LATE)
-        deepest = F.zeroifnull(F.max(F.when(~late, depth)))
-        queue = ["_alone", _SPAN_END, *self._keys]
-        heads_queue = F.row_number().over(Window.partitionBy(queue).orderBy(SEQ)) == 1
-        horizon_ms = self._gap_ms
+        session, late = [_SPAN_END, *self._keys], F.col(IS_LATE)
+        earlier = Window.partitionBy(session).orderBy(RANGE).rowsBetween(*Frame.BEFORE.value)
         while True:
-            horizon_ms = min(horizon_ms * HORIZON_GAPS, LONG_MAX)
-            alone = F.when(depth.between(1, horizon_ms), None).otherwise(F.col(SEQ))
-            queued = waiting.withColumn("_alone", alone).withColumn(_FIRST, heads_queue)
-            walked = queued.sortWithinPartitions(*queue, SEQ).mapInArrow(_walk, queued.schema)
-            path = scratch_folder(spark, "stragglers")
-            measured = write_measured(walked.select(waiting.columns), path, deepest=deepest)
-            if measured["deepest"] + self._gap_ms <= horizon_ms:
-                break
-        judged = spark.read.schema(waiting.schema).parquet(path)
-        end = F.when(late, F.col(END)).otherwise(F.col(_SPAN_END))
-        return judged.withColumn(END, end).drop(_SPAN_START, _SPAN_END)
+            queues = (
+                judged.groupBy(*session, RANGE, _SPAN_START)
+                .agg(
+                    F.min(F.when(~late, F.col(START))).alias("_reached"),
+                    F.max(F.when(late, F.col(END))).alias("_nearest_miss"),
+                )
+                .withColumn(_ENTRY, F.least(_SPAN_START, F.min("_reached").over(earlier)))
+            )
+            if queues.where(F.col("_nearest_miss") > F.col(_ENTRY)).count() == 0:
+                return judged
+            entries = queues.select(*session, RANGE, _ENTRY)
+            judged = self._walk(join_on_keys(judged.drop(_ENTRY), entries, [*session, RANGE]))
 
 
 def _open_from() -> Column:
     return F.greatest(TIME, WM_BEFORE)
 
 
-def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _rescue(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Go through each queue in arrival order, remembering only where its session starts."""
     session_start = LONG_MAX
     for batch in batches:
         late = []
-        columns = (batch[_FIRST], batch[_SPAN_START].fill_null(LONG_MAX), batch[START], batch[END])
+        columns = (batch[_FIRST], batch[_ENTRY].fill_null(LONG_MAX), batch[START], batch[END])
         rows = zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in columns))
-        for first, span_start, start, end in rows:
+        for first, entry, start, end in rows:
             if first:
-                session_start = span_start
+                session_start = entry
             late.append(end <= session_start)
             if start < session_start < end:
                 session_start = start
