@@ -14,7 +14,7 @@ from typing import Any, NamedTuple
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -60,19 +60,18 @@ def application_folder(spark: SparkSession) -> str:
     return _application_folders[key]
 
 
-def write_measured(rows: DataFrame, path: str, **metrics: Column) -> dict[str, Any]:
-    """Write a new Parquet folder; return ``n_rows`` and other aggregates taken on the way."""
+def write_counted(rows: DataFrame, path: str) -> int:
+    """Write a new Parquet folder and return the number of rows, counted on the way."""
     observation = Observation()
-    measures = [metric.alias(name) for name, metric in metrics.items()]
-    rows.observe(observation, F.count("*").alias("n_rows"), *measures).write.parquet(path)
-    return observation.get
+    rows.observe(observation, F.count("*").alias("n_rows")).write.parquet(path)
+    return observation.get["n_rows"]
 
 
 def materialize(rows: DataFrame, label: str) -> Stored:
     """Compute ``rows`` once into a scratch table and read them back from there."""
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    n_rows = write_measured(rows, path)["n_rows"]
+    n_rows = write_counted(rows, path)
     return Stored(spark.read.schema(rows.schema).parquet(path), n_rows)
 
 

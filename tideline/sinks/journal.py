@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from tideline.runtime.scratch import write_measured
+from tideline.runtime.scratch import write_counted
 from tideline.runtime.session import map_concurrently
 from tideline.sinks.commits import Commit, CommitLog
 
@@ -21,8 +21,8 @@ class Journal(CommitLog):
 
         def write_one(name: str) -> dict[str, Any]:
             folder = f"{attempt}/{name}"
-            measured = write_measured(outputs[name], self.path(folder))
-            return {"folder": folder, "schema": outputs[name].schema.jsonValue(), **measured}
+            n_rows = write_counted(outputs[name], self.path(folder))
+            return {"folder": folder, "schema": outputs[name].schema.jsonValue(), "n_rows": n_rows}
 
         spark = next(iter(outputs.values())).sparkSession
         return dict(zip(outputs, map_concurrently(spark, write_one, outputs)))
