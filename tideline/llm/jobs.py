@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from tideline.llm import byte_bpe
 from tideline.llm.decontamination import find_contamination
+from tideline.llm.jaccard_join import JaccardJoin
+from tideline.llm.kneser_ney import fit_language_model
+from tideline.llm.main_text import extract_main_text
+from tideline.llm.neighbours import nearest_neighbours
 from tideline.llm.quality import fit_quality
+from tideline.llm.secret_scan import RULES, TAGGED, fit_secret_scanner
+from tideline.llm.substring_dedup import remove_repeats
 from tideline.llm.toxicity import fit_toxicity
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -24,6 +30,9 @@ GOOD_FROM = 0.3
 CLASSIFIER_FOLDS = 5
 LANGUAGE_MODEL_FOLDS = 10
 
+# The vectors whose id is a multiple of this are searched for.
+QUERY_STRIDE = 20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
@@ -41,6 +50,11 @@ def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFram
     return labels.select("doc_id", F.col(column).alias("label"))
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of five-word shingles and its class of 75% similar documents."""
+    return JaccardJoin(read_corpus_table(spark, data_dir, "documents")).classes()
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, and whether it was held out from training."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -48,6 +62,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(model.score(docs), TOXIC_FROM)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier 20-word passages, and a digest of the rest."""
+    kept = remove_repeats(read_corpus_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word benchmark passages, and of which items."""
     found = find_contamination(
@@ -76,6 +96,39 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, with counts and a digest of the pattern matches."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+
+    def written(spans: Column | str) -> Column:
+        return F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+
+    def n_of(kind: str) -> Column:
+        return _count(F.filter("spans", lambda span: span.kind == kind)).alias(f"n_{kind}")
+
+    matches = F.filter("spans", lambda span: span.kind != TAGGED)
+    found = fit_secret_scanner(docs).scan(docs)
+    return found.select(
+        "doc_id",
+        *(n_of(rule.kind) for rule in RULES),
+        _list_digest(written(matches)).alias("base_sha256"),
+        F.array_join(written("spans"), ",").alias("spans"),
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others found with the largest inner product."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_STRIDE == 0))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, without its site's template."""
+    texts = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "n_template_subtrees")
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is of good quality, and whether it was held out from training."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -83,6 +136,23 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(model.score(docs), GOOD_FROM)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability and perplexity under a trigram model of the corpus."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    is_held_out = held_out(LANGUAGE_MODEL_FOLDS)
+    model = fit_language_model(docs.where(~is_held_out))
+    return model.score(docs).select(
+        "doc_id",
+        is_held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def _predictions(scores: DataFrame, threshold: float) -> DataFrame:
     return scores.select(
         "doc_id",

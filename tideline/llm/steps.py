@@ -46,6 +46,17 @@ def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return docs.join(broadcast_if_few(ids, n_ids), docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
+def once_per_id(docs: DataFrame) -> DataFrame:
+    """Keep one of the rows that repeat a ``doc_id``. Only those rows are shuffled whole."""
+    repeated = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL")
+    ids, n_ids = store(repeated.select("doc_id"), "repeated-ids")
+    if not n_ids:
+        return docs
+    is_listed, listed = docs["doc_id"] == ids["doc_id"], broadcast_if_few(ids, n_ids)
+    merged = docs.join(listed, is_listed, "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(listed, is_listed, "left_anti").union(merged)
+
+
 def with_shared_key(
     docs: DataFrame, entries: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:

@@ -101,6 +101,12 @@ class Words:
         """The words at which ``size`` consecutive words of one text begin."""
         return ragged(self.first[:-1], np.maximum(self.counts - size + 1, 0))
 
+    def code_points(self, places: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Turn byte offsets into the data into offsets in code points within the given texts."""
+        continuations = np.flatnonzero(np.frombuffer(self.data, np.uint8) & 0xC0 == 0x80)
+        origins = self.text_offsets - np.searchsorted(continuations, self.text_offsets)
+        return places - np.searchsorted(continuations, places) - origins[rows]
+
     def strings(self, chosen: np.ndarray) -> pa.Array:
         """The chosen words as strings."""
         bounds = np.append(np.column_stack((self.starts, self.ends)), len(self.data))
