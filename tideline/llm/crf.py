@@ -16,6 +16,9 @@ OUTSIDE, BEGIN, INSIDE = TAGS = range(3)
 # Sequences begin and end next to a token with these scores, which can only be outside.
 _BOUNDARY = np.array([0.0, -1e4, -1e4])
 
+# Training hides this share of the features, so that no tag hangs on any one of them.
+DROPOUT = 0.3
+
 
 @dataclass(frozen=True)
 class ChainCrf:
@@ -52,13 +55,15 @@ class ChainCrf:
             tokens = ragged(starts[drawn], lengths[drawn])
             places = ragged(1, lengths[drawn]), owners(lengths[drawn])
             scores = np.tile(_BOUNDARY, (lengths[drawn].max() + 2, batch_size, 1))
-            scores[places] = learned[features[tokens]].sum(axis=1)
+            present = features[tokens]
+            shown = (random.random((*present.shape, 1)) >= DROPOUT) / (1 - DROPOUT)
+            scores[places] = np.einsum("tfs,tfx->ts", learned.take(present, axis=0), shown)
             truth = np.full(scores.shape[:2], OUTSIDE)
             truth[places] = tags[tokens]
             singles, pairs = marginals(scores, transitions)
             np.subtract.at(pairs, (truth[:-1], truth[1:]), 1)
-            errors = np.repeat(singles[places] - np.eye(3)[tags[tokens]], features.shape[1], axis=0)
-            by_tag = [np.bincount(features[tokens].ravel(), one, len(seen)) for one in errors.T]
+            errors = (singles[places] - np.eye(len(TAGS))[tags[tokens]]).T[..., None] * shown[..., 0]
+            by_tag = [np.bincount(present.ravel(), own.ravel(), len(seen)) for own in errors]
             return [np.column_stack(by_tag) + 0.02 * learned, pairs + 0.02 * transitions]
 
         descend([learned, transitions], gradients, steps, rate=0.1)

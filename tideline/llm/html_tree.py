@@ -39,7 +39,7 @@ _MARKUP = re.compile(
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in RAW}
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Element:
     """An element, which holds the page's runs of text from ``first`` up to ``end``."""
 
@@ -100,7 +100,8 @@ class Page:
             closed = CLOSES.get(tag, ())
             while tag != "br" and ((open_tag := self._block().tag) == "p" or open_tag in closed):
                 self._end(open_tag)
-        if tag in VOID or tag == "head" or attributes.endswith((' /', '"/', "'/")) or attributes == "/":
+        closes_itself = f" {attributes[-2:]}".endswith((" /", '"/', "'/"))
+        if tag in VOID or tag == "head" or closes_itself:
             return
         self._top = Element(tag, attributes, self._top, self._block(), len(self.runs))
         self.elements.append(self._top)

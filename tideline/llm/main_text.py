@@ -9,7 +9,8 @@ surroundings of a host's only page, is then recognized by its markup.
 from __future__ import annotations
 
 import re
-from collections.abc import Container, Iterator
+from collections.abc import Container, Iterable, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from itertools import groupby
 
@@ -33,12 +34,13 @@ SURROUNDING_NAMES = frozenset(
     "sponsor sponsored subscribe".split()
 )
 
-# Elements that carry an article's own words. Authors repeat these without making them template.
+# Elements that carry an article's own words.
 PROSE_TAGS = frozenset(
     "blockquote caption dd dl dt figcaption h1 h2 h3 h4 h5 h6 li ol p pre table tbody td th thead "
     "tr ul".split()
 )
 
+_HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _NAMING = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 _HIDING = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none""")
 _QUOTED = re.compile(r"""(?<!style)=\s*("[^"]*"|'[^']*')""")
@@ -47,20 +49,34 @@ _QUOTED = re.compile(r"""(?<!style)=\s*("[^"]*"|'[^']*')""")
 _ANY_PAGE = -1
 
 
-def extract_main_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0.3) -> DataFrame:
+@dataclass(frozen=True)
+class Recurrence:
+    """On how many of its host's pages a subtree must stand to be template.
+
+    Sites rotate their banners and vary menus by section, so a small share is enough. Authors
+    repeat themselves too, so prose within the content must be on most pages. The shares bound a
+    host's template by its mean number of subtrees per page, however many pages it has.
+    """
+
+    min_pages: int = 5
+    min_share: float = 0.01
+    min_prose_share: float = 0.8
+
+
+def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_template_subtrees`` for each row of ``pages``.
 
-    ``pages`` has ``page_id``, ``url`` and ``html``. The text is the page's articles, failing that
-    its ``main`` element, failing that its body, less template and surroundings. Blocks are joined
-    by a line feed and white space within them becomes one space. Null or empty HTML gives an empty
-    text, and a page without a host has no template.
+    ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored. The text is the
+    page's articles, failing that its ``main`` element, failing that its body, less template and
+    surroundings. Blocks are joined by a line feed and white space within them becomes one space.
+    Null or empty HTML gives an empty text, a page without a host has no template, and repeated
+    rows give repeated results.
     """
     pages = pages.select("page_id", F.col("url").cast("string"), F.col("html").cast("string"))
-    templates, n_subtrees = store(site_templates(pages, min_pages, min_share), "templates")
-    by_host = store(templates.groupBy("host").agg(F.collect_list("digest").alias("template")), "hosts")
-    marked = pages.withColumn("host", _host()).join(
-        broadcast_if_few(by_host.rows, n_subtrees), "host", "left"
-    )
+    subtrees, n_subtrees = store(site_templates(pages, recurrence), "template-subtrees")
+    templates = subtrees.groupBy("host").agg(F.collect_list("digest").alias("template"))
+    templates = broadcast_if_few(store(templates, "templates").rows, n_subtrees)
+    marked = pages.withColumn("host", _host()).join(templates, "host", "left")
 
     def work(batch: pa.RecordBatch) -> Columns:
         sources = zip(batch["html"].to_pylist(), batch["template"].to_pylist())
@@ -72,18 +88,17 @@ def extract_main_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0
     return map_slices(marked.drop("host"), work, schema)
 
 
-def site_templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+def site_templates(pages: DataFrame, recurrence: Recurrence) -> DataFrame:
     """``host`` (hashed) and ``digest`` of the subtrees on enough of a host's distinct pages.
 
-    Copies of a page count once, so a mirrored article does not become template. The share bounds
-    a host's template by its mean number of subtrees per page, however many pages it has.
+    Copies of a page count once, so a mirrored article does not become template.
     """
 
     def work(batch: pa.RecordBatch) -> Columns:
         contents, digests = [], []
         for layout in map(_Layout, batch["html"].to_pylist()):
             contents.append(xxh64_intdigest(layout.main_text(())[0].encode()) >> 1)
-            digests.append([_ANY_PAGE, *{element.digest for element in layout.removable()}])
+            digests.append([_ANY_PAGE, *{digest for _, digest in layout.subtrees()}])
         return {"host": batch["host"], "content": contents, "digests": digests}
 
     hosted = pages.select(_host().alias("host"), "html").dropna(subset="host")
@@ -92,13 +107,15 @@ def site_templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFr
         .select("host", "content", F.explode("digests").alias("digest"))
         .groupBy("host", "digest")
         .agg(F.count_distinct("content").alias("n"))
-        .where(F.col("n") >= min_pages)
+        .where(F.col("n") >= recurrence.min_pages)
     )
     counts = store(counts, "subtree-counts").rows
     is_total = F.col("digest") == _ANY_PAGE
     totals = counts.where(is_total).select("host", F.col("n").alias("n_pages"))
     recurring = counts.where(~is_total).join(totals, "host")
-    return recurring.where(F.col("n") >= min_share * F.col("n_pages")).select("host", "digest")
+    is_prose = F.col("digest") % 2 == 1
+    share = F.when(is_prose, recurrence.min_prose_share).otherwise(recurrence.min_share)
+    return recurring.where(F.col("n") >= share * F.col("n_pages")).select("host", "digest")
 
 
 class _Layout:
@@ -106,33 +123,34 @@ class _Layout:
 
     def __init__(self, html: str | None):
         self._page = Page(html or "")
-        root = self._page.elements[0]
-        self._elements = [element for element in self._page.elements[1:] if element.n_chars]
-        landmarks = (one for one in self._elements if one.tag == "h1" or _role(one) == "main")
-        self._frames = {id(one) for one in _with_ancestors(landmarks) if 2 * one.n_chars > root.n_chars}
+        root, *others = self._page.elements
+        self._elements = [element for element in others if element.n_chars]
+        # Whatever its name, an element that holds the headline and most of the text is a frame.
+        marks = _with_ancestors(e for e in self._elements if e.tag == "h1" or _role(e) == "main")
+        self._frames = {element for element in marks if 2 * element.n_chars > root.n_chars}
         self._surroundings = list(_outermost(filter(self._is_surrounding, self._elements)))
         shown = self._without(self._surroundings)
-        candidates = (one for one in self._elements if _role(one) in ("article", "main"))
-        candidates = [one for one in candidates if shown[one.first]]
-        articles = [one for one in candidates if _role(one) == "article"]
-        self._content = list(_outermost(articles or candidates))
-
-    def removable(self) -> Iterator[Element]:
-        """The subtrees that recurrence can condemn: all but the marked-up content and its prose."""
-        frames = set(map(id, _with_ancestors(self._content)))
+        marked = [e for e in self._elements if shown[e.first] and _role(e) in ("article", "main")]
+        articles = [element for element in marked if _role(element) == "article"]
+        self._content = list(_outermost(articles or marked)) or [root]
+
+    def subtrees(self) -> Iterator[tuple[Element, int]]:
+        """Each subtree that could be template, with a digest that is odd if it looks like prose."""
+        frames = set(_with_ancestors(self._content))
         outside = self._without(self._content)
+        n_chars = sum(element.n_chars for element in self._content)
         for element in self._elements:
-            if element.tag not in INLINE and id(element) not in frames:
-                if outside[element.first] or element.tag not in PROSE_TAGS:
-                    yield element
+            if element.tag not in INLINE and element not in frames:
+                is_prose = element.tag in PROSE_TAGS or 2 * element.n_chars > n_chars
+                yield element, element.digest & ~1 | (is_prose and not outside[element.first])
 
     def main_text(self, template: Container[int]) -> tuple[str, int]:
         """The text that is left, and how many subtrees went as template."""
-        removable = self.removable() if template else ()
-        recurring = list(_outermost(one for one in removable if one.digest in template))
+        subtrees = self.subtrees() if template else ()
+        recurring = list(_outermost(element for element, digest in subtrees if digest in template))
         shown = self._without(recurring + self._surroundings)
         runs = []
-        for element in self._content or self._page.elements[:1]:
+        for element in self._content:
             places = range(element.first, element.end)
             runs += [*(self._page.runs[place] for place in places if shown[place]), None]
         lines = groupby(runs, key=lambda run: run is not None)
@@ -141,7 +159,7 @@ class _Layout:
 
     def _is_surrounding(self, element: Element) -> bool:
         role = _role(element)
-        if id(element) in self._frames or element.tag in ("html", "body") or role == "main":
+        if element in self._frames or element.tag in ("html", "body") or role == "main":
             return False
         if role == "header":
             return _role(element.parent) not in ("article", "main")
@@ -157,7 +175,7 @@ class _Layout:
 
 
 def _host() -> Column:
-    name = F.regexp_extract(F.lower("url"), r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)", 1)
+    name = F.regexp_extract(F.lower("url"), _HOST, 1)
     return F.when(name != "", F.xxhash64(name))
 
 
@@ -179,7 +197,7 @@ def _declared_role(tag: str, attributes: str) -> str | None:
     return "article" if tag == "article" else "header" if marks else None
 
 
-def _outermost(elements: Iterator[Element] | list[Element]) -> Iterator[Element]:
+def _outermost(elements: Iterable[Element]) -> Iterator[Element]:
     """Those of some elements, given in page order, that no other of them contains."""
     reach = 0
     for element in elements:
@@ -188,10 +206,10 @@ def _outermost(elements: Iterator[Element] | list[Element]) -> Iterator[Element]
             yield element
 
 
-def _with_ancestors(elements: Iterator[Element] | list[Element]) -> Iterator[Element]:
+def _with_ancestors(elements: Iterable[Element]) -> Iterator[Element]:
     seen = set()
     for element in elements:
-        while element is not None and id(element) not in seen:
-            seen.add(id(element))
+        while element is not None and element not in seen:
+            seen.add(element)
             yield element
             element = element.parent

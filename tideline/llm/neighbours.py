@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline.llm.arrays import list_lengths, mix, owners, ragged, runs, slots
+from tideline.llm.arrays import list_lengths, mix, ragged, runs, slots
 from tideline.llm.batches import Columns, map_partitions, map_slices, slices
 from tideline.llm.curves import Curve, lift
 from tideline.llm.steps import store
@@ -70,7 +70,7 @@ def nearest_neighbours(
         found = store(_best(reduce(DataFrame.union, parts), k + 1).drop("rank"), "neighbours").rows
     else:
         found = vectors.sparkSession.createDataFrame([], _FOUND)
-    askers = queries.toDF("query_id", "embedding").join(probes.toDF("embedding", "probe"), "embedding")
+    askers = queries.toDF("query_id", "asked").join(probes.toDF("asked", "probe"), "asked")
     answers = askers.join(found.withColumnRenamed("query_id", "probe"), "probe")
     return _best(answers.where("query_id <> vec_id"), k)
 
@@ -243,7 +243,7 @@ def _top_products(
 def _best(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     merged = found.select("query_id", "vec_id", "score").repartition("query_id").distinct()
-    return merged.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return merged.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
 
 
 def _column(rows: pa.Table | pa.RecordBatch, name: str) -> pa.Array:

@@ -34,7 +34,7 @@ BLOCK_WORDS = 64
 # Every so many labelled examples is kept back to fit the temperature.
 CALIBRATION_STRIDE = 5
 
-_POOLED_AT_ONCE = 4096
+_N_POOL_STATISTICS = 4
 
 
 @dataclass(frozen=True)
@@ -130,7 +130,8 @@ def fit_quality(
     sample = labelled_sample(docs, labels, max_rows)
     schema = "doc_id bigint, label int, inputs array<float>"
     examples = map_slices(sample, describe, schema).distinct().toArrow().sort_by("doc_id")
-    inputs = examples["inputs"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions + 3)
+    inputs = examples["inputs"].combine_chunks().flatten().to_numpy()
+    inputs = inputs.reshape(-1, dimensions + _N_POOL_STATISTICS)
     return QualityModel(vectors, Network.fit(inputs, examples["label"].to_numpy(), hidden_units))
 
 
@@ -191,15 +192,16 @@ def fit_temperature(logits: np.ndarray, targets: np.ndarray) -> float:
 
 
 def _pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """The mean word vector of each text, then how closely its vectors agree, then its size."""
+    """The mean word vector of each text, followed by what a mean hides: repetition and size."""
     words = Words.split(texts, WORDS_AND_SYMBOLS)
-    sums = np.zeros((len(texts), vectors.shape[1]))
-    for total, rows in zip(sums, np.split(slots(words.hashes, len(vectors)), words.first[1:-1])):
-        for start in range(0, len(rows), _POOLED_AT_ONCE):
-            total += vectors.take(rows[start : start + _POOLED_AT_ONCE], axis=0).sum(axis=0)
-    means = sums / np.maximum(words.counts, 1)[:, None]
-    sizes = np.log1p(words.counts), (words.counts + 1) ** -0.5
-    return np.column_stack((means, np.linalg.norm(means, axis=1), *sizes)).astype(np.float32)
+    pooled = np.zeros((len(texts), vectors.shape[1] + _N_POOL_STATISTICS), np.float32)
+    for result, own in zip(pooled, np.split(slots(words.hashes, len(vectors)), words.first[1:-1])):
+        rows, counts = np.unique(own, return_counts=True)
+        size = len(own) + 1
+        shares = (counts / size).astype(np.float32)
+        statistics = np.linalg.norm(shares), len(rows) / size, np.log(size), size**-0.5
+        result[:] = np.append(shares @ vectors.take(rows, axis=0), statistics)
+    return pooled
 
 
 def _pack(sums: np.ndarray) -> bytes:

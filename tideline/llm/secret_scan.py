@@ -291,9 +291,8 @@ def _tags(words: Words, secrets: tuple[list[tuple[int, int]], ...]) -> np.ndarra
     """Tag the tokens that overlap the given ranges of code points of each text."""
     ranges = [(row << 32 | a, row << 32 | b) for row, own in enumerate(secrets) for a, b in own]
     starts, ends = np.array(ranges, np.int64).reshape(-1, 2).T
-    opens, closes = (
-        words.rows << 32 | words.code_points(side, words.rows) for side in (words.starts, words.ends)
-    )
+    opens = words.rows << 32 | words.code_points(words.starts, words.rows)
+    closes = words.rows << 32 | words.code_points(words.ends, words.rows)
     firsts = np.searchsorted(closes, starts, "right")
     tags = np.where(covered(len(words), firsts, np.searchsorted(opens, ends)), INSIDE, OUTSIDE)
     tags[firsts] = BEGIN
