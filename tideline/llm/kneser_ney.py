@@ -249,6 +249,7 @@ def _spectra(spark: SparkSession, layout: _Layout) -> dict[int, np.ndarray]:
             (length, *layout.grams(length).histogram(file))
             for file in batch["id"].to_pylist()
             for length in lengths
+            if length > 1 or file < layout.n_shards
         ]
         which, values, sizes = zip(*files)
         return {
