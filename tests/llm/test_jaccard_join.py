@@ -104,6 +104,14 @@ def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
     assert sum(n_pairs) < 3 * len(rows)
 
 
+def test_the_pairs_of_a_star_and_of_a_dense_group_are_dealt_evenly(spark):
+    star = spark.range(1, 4001).selectExpr("0L AS left_id", "id AS right_id")
+    dense = spark.range(40_000).selectExpr("id div 200 AS left_id", "id % 200 + 200 AS right_id")
+    for pairs in star, dense:
+        sizes = dict(jaccard_join._with_task(pairs, 4).groupBy("task").count().collect()).values()
+        assert len(sizes) == 16 and max(sizes) < 2 * sum(sizes) / 16
+
+
 def test_odd_rows(odd_docs, no_docs):
     assert_rows(JaccardJoin(odd_docs).classes(), brute_force(ODD_ROWS)[1])
     assert JaccardJoin(no_docs).classes().collect() == []

@@ -117,11 +117,7 @@ class JaccardJoin:
         return store(strays, "strays").rows.join(_as_other(members), "key").where(apart)
 
     def _verify(self, candidates: DataFrame) -> DataFrame:
-        """The candidates whose sets are similar enough.
-
-        Pairs are dealt over a square grid of tasks by the hashes of their two ids. A text goes
-        once to each task that needs it, however many pairs it has there.
-        """
+        """The candidates whose sets are similar. A text goes once to each task that needs it."""
         pairs = candidates.select(
             F.least("doc_id", "other_doc_id").alias("left_id"),
             F.greatest("doc_id", "other_doc_id").alias("right_id"),
@@ -133,8 +129,7 @@ class JaccardJoin:
         n_tasks = pairs.agg(F.sum("work")).first()[0] / TASK_SHINGLES
         cores = pairs.sparkSession.sparkContext.defaultParallelism
         side = math.ceil(math.sqrt(max(n_tasks, cores)))
-        row, column = (F.pmod(F.hash(name), F.lit(side)) for name in ("left_id", "right_id"))
-        pairs = pairs.select((row * side + column).alias("task"), "left_id", "right_id")
+        pairs = _with_task(pairs, side)
 
         needs = pairs.select("task", F.explode(F.array("left_id", "right_id")).alias("doc_id"))
         texts = self._docs.join(broadcast_if_few(needs.distinct(), 2 * n_pairs), "doc_id")
@@ -265,18 +260,36 @@ def _as_other(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(name if name == "key" else f"other_{name}" for name in rows.columns))
 
 
+def _with_task(pairs: DataFrame, side: int) -> DataFrame:
+    """Deal pairs evenly over ``side`` times ``side`` tasks, so that few texts have to be copied.
+
+    A pair follows a document that has few partners, which spreads out a star. Pairs between two
+    hubs go by row and column of a grid, so a dense group sends each text to few tasks.
+    """
+    ids = "left_id", "right_id"
+    ends = pairs.select(F.explode(F.array(*ids)).alias("hub"))
+    hubs = store(ends.groupBy("hub").count().where(F.col("count") > side), "hubs").rows
+    row, column = (F.pmod(F.hash(name), F.lit(side)) for name in ids)
+    task = row * side + column
+    for name in ids:
+        pairs = pairs.join(hubs.toDF(name, f"{name}_partners"), name, "left")
+        own = F.pmod(F.hash(name), F.lit(side**2))
+        task = F.when(F.col(f"{name}_partners").isNull(), own).otherwise(task)
+    return pairs.select(task.alias("task"), *ids)
+
+
 def _similar_pairs(texts_and_pairs: DataFrame, similarity: Similarity) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         sets, waiting = {}, []
         for batch in slices(batches):
             texts = batch.filter(batch["doc_id"].is_valid())
             sets.update(zip(texts["doc_id"].to_pylist(), similarity.shingle_sets(texts["text"])))
-            waiting.append([batch[name].drop_null().to_pylist() for name in ("left_id", "right_id")])
-        for lefts, rights in waiting:
-            sizes = [_overlap_and_union(sets[left], sets[right]) for left, right in zip(lefts, rights)]
+            waiting.append(np.array([batch[name].drop_null() for name in ("left_id", "right_id")]))
+        for pairs in waiting:
+            sizes = [_overlap_and_union(sets[one], sets[other]) for one, other in pairs.T.tolist()]
             overlap, union = np.array(sizes, np.int64).reshape(-1, 2).T
             similar = 100 * overlap >= similarity.threshold_percent * union
-            left, right = np.array([lefts, rights], np.int64)[:, similar]
+            left, right = pairs[:, similar]
             yield {"left_id": left, "right_id": right, "jaccard": (overlap / union)[similar]}
 
     return map_partitions(texts_and_pairs, work, "left_id bigint, right_id bigint, jaccard double")
