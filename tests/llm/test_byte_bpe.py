@@ -63,7 +63,8 @@ def test_an_empty_table(no_docs, ranks):
 def test_the_job_reports_digests_of_ids_and_bytes(spark, data_dir, corpus, expected):
     def report(doc_id, text):
         ids = expected.encode_ordinary(text or "")
-        digests = (sha256(one.encode()).hexdigest() for one in (",".join(map(str, ids)), text or ""))
+        written = ",".join(map(str, ids))
+        digests = (sha256(one.encode()).hexdigest() for one in (written, text or ""))
         return doc_id, len(ids), *digests
 
     rows = corpus.sql("SELECT doc_id, text FROM documents").fetchall()

@@ -29,7 +29,8 @@ class Textbook:
         for length in range(order, 0, -1):
             n, found = Counter(counts.values()), [0]
             if all(n[k] for k in (1, 2, 3, 4)):
-                found = [k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3)]
+                y = n[1] / (n[1] + 2 * n[2])
+                found = [k - (k + 1) * y * n[k + 1] / n[k] for k in (1, 2, 3)]
             self.discounts[length] = [0, *(found if min(found) > 0 else (0.5, 1, 1.5))]
             for gram, count in counts.items():
                 self.followers[gram[:-1]][gram[-1]] = count

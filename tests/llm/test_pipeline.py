@@ -31,7 +31,8 @@ def planted(spark, tmp_path_factory):
         f"{folder}/documents.parquet"
     )
     labels = [(doc_id, int(doc_id in toxic)) for doc_id in clean | toxic]
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    labels = spark.createDataFrame(labels, "doc_id long, toxic int")
+    labels.write.parquet(f"{folder}/labels.parquet")
     benchmark = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
     benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return folder, clean | {303: f"use {REDACTED} now"}

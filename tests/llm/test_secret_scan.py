@@ -14,11 +14,11 @@ from tideline.llm import jobs
 from tideline.llm.crf import OUTSIDE, marginals, viterbi
 from tideline.llm.secret_scan import REDACTED, TAGGED, fit_secret_scanner
 
-ASSIGNED = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
 
 def pattern_spans(text):
-    assigned = re.finditer(ASSIGNED, text, re.IGNORECASE | re.ASCII)
+    assigned = re.finditer(ASSIGN, text, re.IGNORECASE | re.ASCII)
     spans = [("assign", *match.span()) for match in assigned if len(match[2]) >= 12]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
@@ -105,4 +105,5 @@ def test_viterbi_and_marginals_equal_enumeration():
         chances, chosen = np.exp(totals) / np.exp(totals).sum(), np.eye(3)[paths]
         singles, pairs = marginals(scores[:, None], transitions)
         assert np.allclose(singles[:, 0], np.einsum("p,pta->ta", chances, chosen))
-        assert np.allclose(pairs, np.einsum("p,pta,ptb->ab", chances, chosen[:, :-1], chosen[:, 1:]))
+        steps = chosen[:, :-1], chosen[:, 1:]
+        assert np.allclose(pairs, np.einsum("p,pta,ptb->ab", chances, *steps))

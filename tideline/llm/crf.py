@@ -62,7 +62,8 @@ class ChainCrf:
             truth[places] = tags[tokens]
             singles, pairs = marginals(scores, transitions)
             np.subtract.at(pairs, (truth[:-1], truth[1:]), 1)
-            errors = (singles[places] - np.eye(len(TAGS))[tags[tokens]]).T[..., None] * shown[..., 0]
+            misses = singles[places] - np.eye(len(TAGS))[tags[tokens]]
+            errors = misses.T[..., None] * shown[..., 0]
             by_tag = [np.bincount(present.ravel(), own.ravel(), len(seen)) for own in errors]
             return [np.column_stack(by_tag) + 0.02 * learned, pairs + 0.02 * transitions]
 

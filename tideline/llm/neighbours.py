@@ -23,6 +23,7 @@ from tideline.llm.arrays import list_lengths, mix, ragged, runs, slots
 from tideline.llm.batches import Columns, map_partitions, map_slices, slices
 from tideline.llm.curves import Curve, lift
 from tideline.llm.steps import store
+from tideline.llm.training import hash_sample
 
 # The candidates that a task holds at a time, and in all. A longer range is split into lanes.
 LANE_ROWS = 20_000
@@ -61,9 +62,9 @@ def nearest_neighbours(
     probes, n_probes = store(distinct, "probes")
     space = _Space.measure(vectors, probes)
     if space.n_rows and n_probes:
-        ids, sample = space.read(_sample(vectors, space.n_rows, max_sample_rows))
+        ids, sample = space.read(hash_sample(vectors, max_sample_rows, "vec_id").toArrow())
         curves = [Curve.fit(lift(sample, space.longest), ids, seed) for seed in range(n_curves)]
-        trials = _sample(probes, n_probes, max_trial_queries)
+        trials = hash_sample(probes, max_trial_queries, "vec_id").toArrow()
         ranges = _calibrate(space, curves, vectors, trials, k, target_recall)
         waves = (curves[at : at + CURVES_AT_ONCE] for at in range(0, n_curves, CURVES_AT_ONCE))
         parts = [_search(space, wave, ranges, vectors, probes, k + 1) for wave in waves]
@@ -130,16 +131,6 @@ class _Ranges:
         return np.clip((halves - 1) // 2, 0, self.count - 2)
 
 
-def _sample(rows: DataFrame, n_rows: int, max_rows: int) -> pa.Table:
-    """The rows with the smallest id hashes. Most others are left out before they are sorted."""
-    draw = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 40))
-    for share in (2 * max_rows + 100) / n_rows, 1:
-        kept = rows.where(draw < share * (1 << 40)).orderBy(draw, "vec_id").limit(max_rows)
-        if (table := kept.toArrow()).num_rows:
-            break
-    return table
-
-
 def _calibrate(
     space: _Space, curves: list[Curve], vectors: DataFrame, trials: pa.Table, k: int, target: float
 ) -> _Ranges:

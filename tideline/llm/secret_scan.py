@@ -27,6 +27,7 @@ from tideline.llm.arrays import covered, mix, runs, slots
 from tideline.llm.batches import Columns, column_function, id_and_text, map_slices
 from tideline.llm.crf import BEGIN, INSIDE, OUTSIDE, ChainCrf
 from tideline.llm.secret_examples import invent_harmless, invent_secret
+from tideline.llm.training import hash_sample
 from tideline.llm.words import Words
 
 
@@ -109,7 +110,10 @@ class SecretScanner:
         return id_and_text(docs).select("doc_id", spans.alias("spans"))
 
     def redact(self, docs: DataFrame) -> DataFrame:
-        """Replace each stretch of spans in ``text`` by a placeholder. All else stays, null too."""
+        """Replace each stretch of spans in ``text`` by a placeholder. A null text stays null.
+
+        Any ``n_chars`` changes by as much as the text's length does, and other columns stay.
+        """
 
         def work(texts: pa.Array) -> pa.Array:
             found = self.find(texts)
@@ -117,8 +121,12 @@ class SecretScanner:
             mask = pa.array(list(map(bool, found)))
             return pc.replace_with_mask(texts, mask, pa.array(changed, texts.type))
 
-        redacted = column_function(docs.sparkSession, work, "string")
-        return docs.withColumn("text", redacted(F.col("text").cast("string")))
+        text = F.col("text").cast("string")
+        changes = {"text": column_function(docs.sparkSession, work, "string")(text)}
+        if "n_chars" in docs.columns:
+            growth = F.zeroifnull(F.length(changes["text"]) - F.length(text))
+            changes["n_chars"] = F.col("n_chars") + growth
+        return docs.withColumns(changes)
 
     def find(self, texts: pa.Array) -> list[list[Span]]:
         found: list[list[Span]] = [[] for _ in range(len(texts))]
@@ -156,7 +164,7 @@ def fit_secret_scanner(docs: DataFrame, max_documents: int = 1500) -> SecretScan
     As many made-up examples are used at any size, so a tiny or empty corpus gets a tagger too.
     """
     docs = id_and_text(docs)
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
+    chosen = hash_sample(docs.select("doc_id").dropna(), max_documents)
     sample = docs.join(F.broadcast(chosen), "doc_id", "left_semi")
     snippets = map_slices(sample, _snippets, "snippet string, file_kind bigint").distinct()
     backgrounds = sorted(snippets.collect(), key=lambda row: (zlib.crc32(row[0].encode()), row))

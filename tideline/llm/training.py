@@ -1,4 +1,4 @@
-"""What the classifiers share: a bounded labelled sample, and gradient descent on it."""
+"""What the fitted models share: bounded samples, and gradient descent on them."""
 
 from __future__ import annotations
 
@@ -10,19 +10,28 @@ from pyspark.sql import functions as F
 
 from tideline.llm.batches import id_and_text
 
+_N_DRAWS = 1 << 48
+
+
+def hash_sample(rows: DataFrame, max_rows: int, id_column: str = "doc_id") -> DataFrame:
+    """The ``max_rows`` rows whose ids have the smallest hashes, however the rows are partitioned.
+
+    Most others are left out before anything is sorted.
+    """
+    draw = F.pmod(F.xxhash64(id_column), F.lit(_N_DRAWS))
+    n_rows, least = rows.agg(F.count("*"), F.min(draw)).first()
+    bar = (least or 0) + min((2 * max_rows + 100) * _N_DRAWS // max(n_rows, 1), _N_DRAWS)
+    return rows.where(draw <= bar).orderBy(draw, id_column).limit(max_rows)
+
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of at most ``max_rows`` ids, chosen by their hash.
 
     Labels other than 0 and 1, null among them, are ignored. An id that has both counts as 1.
     """
-    chosen = (
-        labels.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
-        .groupBy("doc_id")
-        .agg(F.max("label").cast("int").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
-    )
+    usable = labels.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
+    chosen = hash_sample(usable, max_rows).groupBy("doc_id")
+    chosen = chosen.agg(F.max("label").cast("int").alias("label"))
     return id_and_text(docs).join(F.broadcast(chosen), "doc_id")
 
 
