@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -11,7 +12,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
@@ -28,6 +29,8 @@ MAX_REMEMBERED_TOKENS = 2_000_000
 # The bytes that UTF-8 white space can begin with.
 _MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
+_ENCODED = "doc_id bigint, ids array<int>, starts array<int>, ends array<int>"
+
 
 def rank_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -40,13 +43,7 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     Returns a row per input row: ``doc_id``, ``ids`` and each token's ``starts`` and ``ends`` in
     code points. Tokens that share one character all span it. A null or empty text has no tokens.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(_definition(ranks_path))
-
-    def work(batch: pa.RecordBatch) -> Columns:
-        return {"doc_id": batch["doc_id"], **_encoder(definition.value).encode(batch["text"])}
-
-    schema = "doc_id bigint, ids array<int>, starts array<int>, ends array<int>"
-    return map_slices(id_and_text(docs), work, schema, 2 << 20)
+    return map_slices(id_and_text(docs), _encoding(docs.sparkSession, ranks_path), _ENCODED)
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -57,17 +54,21 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     null ids and ids outside the vocabulary give no bytes.
     """
     spark = encoded.sparkSession
-    shared = spark.sparkContext.broadcast(_token_bytes(ranks_path))
+    to_bytes = column_function(spark, _decoding(spark, ranks_path), "binary")
+    text = F.make_valid_utf8(F.col("decoded_bytes").cast("string"))
+    return encoded.withColumn("decoded_bytes", to_bytes("ids")).withColumn("decoded_text", text)
 
-    def work(lists: pa.Array) -> pa.Array:
-        tokens = shared.value
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        ids = np.where((ids >= 0) & (ids < len(tokens)), ids, len(tokens) - 1)
-        return pc.binary_join(as_lists(tokens.take(ids), list_lengths(lists)), b"")
 
-    decoded = encoded.withColumn("decoded_bytes", column_function(spark, work, "binary")("ids"))
-    text = F.make_valid_utf8(F.col("decoded_bytes").cast("string"))
-    return decoded.withColumn("decoded_text", text)
+def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """``encode``, plus the ``decoded_bytes`` of the ids, from one Python worker per task."""
+    spark = docs.sparkSession
+    to_tokens, to_bytes = _encoding(spark, ranks_path), _decoding(spark, ranks_path)
+
+    def work(batch: pa.RecordBatch) -> Columns:
+        tokens = to_tokens(batch)
+        return {**tokens, "decoded_bytes": to_bytes(tokens["ids"])}
+
+    return map_slices(id_and_text(docs), work, f"{_ENCODED}, decoded_bytes binary")
 
 
 def byte_characters() -> list[str]:
@@ -77,6 +78,27 @@ def byte_characters() -> list[str]:
     return [char if char.isprintable() and char != " " else next(spare) for char in own]
 
 
+def _encoding(spark: SparkSession, ranks_path: str) -> Callable[[pa.RecordBatch], Columns]:
+    definition = spark.sparkContext.broadcast(_definition(ranks_path))
+
+    def work(batch: pa.RecordBatch) -> Columns:
+        return {"doc_id": batch["doc_id"], **_encoder(definition.value).encode(batch["text"])}
+
+    return work
+
+
+def _decoding(spark: SparkSession, ranks_path: str) -> Callable[[pa.ListArray], pa.Array]:
+    shared = spark.sparkContext.broadcast(_token_bytes(ranks_path))
+
+    def work(lists: pa.ListArray) -> pa.Array:
+        tokens = shared.value
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        ids = np.where((ids >= 0) & (ids < len(tokens)), ids, len(tokens) - 1)
+        return pc.binary_join(as_lists(tokens.take(ids), list_lengths(lists)), b"")
+
+    return work
+
+
 @lru_cache(maxsize=2)
 def _definition(ranks_path: str) -> str:
     """The tokenizer for a rank file, as JSON. Two tokens merge at the rank of their union."""

@@ -86,9 +86,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of what they decode to."""
-    ranks = byte_bpe.rank_file(VOCABULARY)
-    encoded = byte_bpe.encode(read_corpus_table(spark, data_dir, "documents"), ranks)
-    return byte_bpe.decode(encoded, ranks).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return byte_bpe.round_trip(docs, byte_bpe.rank_file(VOCABULARY)).select(
         "doc_id",
         _count("ids").alias("n_tokens"),
         _list_digest(F.col("ids").cast("array<string>")).alias("ids_sha256"),
