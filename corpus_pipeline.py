@@ -43,16 +43,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a placeholder and bring ``n_chars`` up to date."""
-    redacted = fit_secret_scanner(docs).redact(docs)
-    if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("bigint"))
+    return fit_secret_scanner(docs).redact(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, the token ``ids``, and a digest of the text that they decode to."""
-    ranks = byte_bpe.rank_file(VOCABULARY)
-    return byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).select(
+    return byte_bpe.round_trip(docs, byte_bpe.rank_file(VOCABULARY)).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         "ids",
