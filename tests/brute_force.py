@@ -119,6 +119,24 @@ def capped_sessions(events: Iterable[Event], gap: int, cap: int) -> list[tuple]:
     ]
 
 
+def settlements(stamped: list[tuple[Event, float]], hold: int, final: float) -> list[tuple]:
+    """Rows of late, seq, key, count, last value, deadline and how the hold ended."""
+    holds, latest, late = [], {}, []
+    for event, watermark in stamped:
+        if event.key is not None and latest.get(event.key, (-math.inf,))[0] > watermark:
+            latest[event.key][1].append(event)
+        elif event.event_ms + hold <= watermark:
+            late.append((True, event.seq, event.key, 1, event.value, None, None))
+        else:
+            latest[event.key] = event.event_ms + hold, [event]
+            holds.append(latest[event.key])
+    return late + [
+        (False, *events[0][:2], len(events), over_values(events, list.pop), deadline, reason)
+        for deadline, events in holds
+        for reason in ["watermark" if deadline <= final else "flush"]
+    ]
+
+
 def messy_feed(seed: int, n_events: int = 1500, step_ms: int = 20) -> list[Event]:
     """Made-up events across time zero: a hot key, null and empty keys, ties, stragglers, nulls."""
     rng = random.Random(seed)

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from tideline import build_session
-from tideline.operators import intervals, ranges, sessions, watermarked_sessions
+from tideline.operators import intervals, ranges, rescues, sessions
 from tideline.sources.tables import SCHEMAS
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -29,6 +29,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -51,4 +53,4 @@ def finely_split(monkeypatch):
     monkeypatch.setattr(ranges, "MIN_RANGE_ROWS", 1)
     monkeypatch.setattr(sessions, "BLOCK_GAPS", 3)
     monkeypatch.setattr(intervals, "TILE_RUN", 2)
-    monkeypatch.setattr(watermarked_sessions, "QUEUE_ROWS", 3)
+    monkeypatch.setattr(rescues, "QUEUE_ROWS", 3)

@@ -42,6 +42,17 @@ def test_session_fare_job(spark, data_dir, bursts):
     assert_rows(fare_runs.session_fare_job(spark, data_dir), both_kinds(bursts, fmean))
 
 
+def test_ride_fare_settlement(spark, data_dir, duck):
+    rows = duck.sql("SELECT seq, trip_id, fare, event_ms FROM trips").fetchall()
+    stamped = list(with_watermarks(map(Event._make, rows), 500))
+    watermarks = list(accumulate((trip.event_ms - 500 for trip, _ in stamped), max))
+    expected = []
+    for late, *row, due, reason in brute_force.settlements(stamped, 2000, watermarks[-1]):
+        closing = watermarks[bisect_left(watermarks, due)] if reason == "watermark" else None
+        expected.append(("late" if late else "settled", *row, closing, reason))
+    assert_rows(custom_processing.ride_fare_settlement(spark, data_dir), expected)
+
+
 def test_stream_session_job(spark, data_dir, zone_sessions):
     assert_rows(streams.stream_session_job(spark, data_dir), both_kinds(zone_sessions, sum))
 

@@ -5,14 +5,20 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tideline import HoldBack, Sliding
+from tests.brute_force import Event, as_table, messy_feed
+from tests.comparing import assert_rows
+from tideline import HoldBack, Session, Sliding, WindowedQuery, WindowedRun, process
+from tideline.functions.aggregates import measures
 from tideline.jobs import delivery_windows, diagnostics, sessions, trip_windows
+from tideline.operators import rescues
+from tideline.operators.intervals import join_spans
 from tideline.operators.lateness import place_in_windows
 from tideline.operators.processors import STRETCH
 from tideline.operators.watermarks import stamp
 from tideline.processors.capped_sessions import CappedSessions
 from tideline.processors.count_batches import CountBatches
 from tideline.processors.reorder import Reorder
+from tideline.runtime.session import fallback_settings
 from tideline.sources.tables import read_table
 
 
@@ -47,6 +53,56 @@ def test_lateness_for_fixed_windows_does_not_shuffle_the_events(spark, data_dir,
     assert not re.search("Exchange|Sort", above_the_events)
 
 
+@pytest.mark.parametrize("flush", [True, False])
+def test_a_run_reads_its_events_three_times(spark, folder, flush):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    events = as_table(spark, messy_feed(0, 200))
+    query = WindowedQuery(["key"], Sliding(1000, 500), measures("value"), HoldBack(500))
+    WindowedRun(spark, query, folder).process(events.mapInArrow(counting, events.schema), 0, flush)
+    assert n_read.value == 3 * 200
+
+
+def test_a_long_backlog_is_walked_once_and_other_stragglers_not_at_all(spark, monkeypatch):
+    n_walked, walk = spark.sparkContext.accumulator(0), rescues._Limits
+
+    def counting(rows, keys, processor):
+        def count(batches):
+            for batch in batches:
+                n_walked.add(len(batch) * isinstance(processor, walk))
+                yield batch
+
+        return process(rows.mapInArrow(count, rows.schema), keys, processor)
+
+    monkeypatch.setattr(rescues, "process", counting)
+    monkeypatch.setattr(rescues, "QUEUE_ROWS", 500)
+    backlog = [Event(2 * n, "backlog", 1.0, -70 * n) for n in range(4001)]
+    hopeless = [Event(2 * n + 1, "other", 1.0, -1000 * n) for n in range(4001)]
+    query = WindowedQuery(["key"], Session(100), measures("value"), HoldBack(0))
+    windows = query.evaluate(as_table(spark, backlog + hopeless)).windows
+    assert_rows(windows, [("backlog", -280_000, 100, 4001), ("other", 0, 100, 1)])
+    assert n_walked.value == 4000
+
+
+def test_a_burst_at_one_instant_is_joined_to_its_span_by_many_tasks(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+    burst = spark.range(80_000).withColumns({"key": F.col("id") % 1, "event_ms": F.col("id") % 1})
+    spans = as_table(spark, [(0, 0, 10)], "key long, window_start_ms long, window_end_ms long")
+    with fallback_settings(spark, settings):
+        joined = join_spans(burst, spans, ["key"], "event_ms", 100)
+        sizes = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("id") >= 0)).collect()
+    assert max(size for _, size in sizes) < 80_000 / 5
+
+
 def test_the_top_zones_are_cut_down_before_the_shuffle(spark, data_dir, plan):
     text = plan(trip_windows.top_zones_per_minute(spark, data_dir))
     assert re.search("WindowGroupLimit .* Partial", text)

@@ -7,13 +7,14 @@ import pytest
 from tests import brute_force
 from tests.brute_force import SCHEMA, Event, as_table, messy_feed, over_values, with_watermarks
 from tests.comparing import assert_rows
-from tideline import HoldBack, Processor, process
+from tideline import HoldBack, Processor, ProcessorRun, process
 from tideline.functions.windows import timed
 from tideline.operators.watermarks import stamp
 from tideline.processors import capped_sessions
 from tideline.processors.capped_sessions import CappedSessions
 from tideline.processors.count_batches import CountBatches
 from tideline.processors.reorder import Reorder
+from tideline.processors.settlement import LANE, Settlement
 
 
 @pytest.fixture(autouse=True)
@@ -23,6 +24,15 @@ def small_chunks(spark, finely_split):
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def in_batches(spark, folder, events, processor, lateness_ms, key="key", schema=SCHEMA):
+    """Run over uneven batches, with a restart before each, and flush."""
+    for number, batch in enumerate([events[:700], events[700:703], events[703:]]):
+        run = ProcessorRun(spark, [key], processor, HoldBack(lateness_ms), folder)
+        run.process(as_table(spark, batch, schema), number)
+    run.flush()
+    return run
+
+
 def test_a_callers_processor_sees_each_key_whole_and_in_order(spark):
     class LongestRise(Processor):
         inputs = ("event_ms",)
@@ -60,22 +70,64 @@ def test_count_batches(spark, size):
     assert_rows(process(as_table(spark, events), ["key"], CountBatches("value", size)), expected)
 
 
+def test_a_pickled_processor_goes_on_from_batch_to_batch(spark, folder):
+    events, rules = messy_feed(7), CountBatches("value", 7)
+    whole = process(timed(as_table(spark, events)), ["key"], rules)
+    assert_rows(in_batches(spark, folder, events, rules, 0).results(), whole.collect())
+
+
 @pytest.mark.parametrize("lateness_ms", [0, 400])
-def test_reorder(spark, lateness_ms):
+def test_reorder(spark, folder, lateness_ms):
     events = messy_feed(lateness_ms)
     expected, held = [], defaultdict(list)
+    final_ms = max(event.event_ms or 0 for event in events) - lateness_ms
     for event, watermark in with_watermarks(events, lateness_ms):
         if event.event_ms < watermark:
-            expected.append((event.key, event.seq, event.event_ms, True, None, None))
+            expected.append((event.key, event.seq, event.event_ms, True, None, None, None))
         else:
             held[event.key].append((event.event_ms, event.seq))
     for key, released in held.items():
         released.sort()
         for i, (time, seq) in enumerate(released):
             pause = time - released[i - 1][0] if i else None
-            expected.append((key, seq, time, False, i + 1, pause))
+            reason = "watermark" if time < final_ms else "flush"
+            expected.append((key, seq, time, False, i + 1, pause, reason))
     stamped = stamp(HoldBack(lateness_ms).feed(timed(as_table(spark, events))))
-    assert_rows(process(stamped, ["key"], Reorder()), expected)
+    assert_rows(process(stamped, ["key"], Reorder(), final_ms), expected)
+    assert_rows(in_batches(spark, folder, events, Reorder(), lateness_ms).results(), expected)
+
+
+@pytest.mark.parametrize("n_ids", [3, 300])
+def test_settlement(spark, folder, n_ids):
+    rng = random.Random(n_ids)
+    events = [e._replace(key=rng.choice([None, *range(-1, n_ids)])) for e in messy_feed(n_ids)]
+    final_ms = max(event.event_ms or 0 for event in events) - 50
+    expected = brute_force.settlements(list(with_watermarks(events, 50)), 200, final_ms)
+    rules, schema = Settlement("key", "value", 200, n_lanes=3), SCHEMA.replace("string", "bigint")
+    run = in_batches(spark, folder, events, rules, 50, LANE, schema)
+    assert_rows(run.results().drop(LANE), expected)
+    late = {row[1] for row in expected if row[0]}
+    assert_rows(run.late(), [event for event in events if event.seq in late])
+
+
+def test_an_idle_key_sees_the_final_watermark_before_the_flush(spark):
+    class Silence(Processor):
+        inputs = ("event_ms",)
+        output = "last_ms bigint"
+
+        def start(self, carried):
+            self.last_ms = None
+
+        def on_events(self, events):
+            self.last_ms = events["event_ms"].max()
+            return ()
+
+        def on_watermark(self, watermark_ms):
+            if self.last_ms + 100 <= watermark_ms:
+                yield {"last_ms": np.array([self.last_ms])}
+
+    events = as_table(spark, [Event(1, "idle", 0.0, 0), Event(2, "busy", 0.0, 1)])
+    assert_rows(process(events, ["key"], Silence(), watermark_ms=100), [("idle", 0)])
 
 
 @pytest.mark.parametrize(

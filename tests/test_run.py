@@ -13,9 +13,11 @@ from tideline import (
     JobSettings,
     Session,
     Sliding,
+    Supplied,
     Tumbling,
     WindowedQuery,
     WindowedRun,
+    interleave,
     run_to_folder,
 )
 from tideline.functions.aggregates import measures
@@ -72,6 +74,26 @@ def test_saved_sessions_are_bridged_and_rescue_old_events(spark, folder):
     assert_rows(run.late().select("seq"), [(3,)])
 
 
+@pytest.mark.parametrize("windows", [Tumbling(1000), Session(1000)], ids=repr)
+def test_a_mark_does_not_bind_an_event_with_its_own_seq_in_the_next_batch(spark, folder, windows):
+    run = WindowedRun(spark, WindowedQuery(["key"], windows, measures("value"), Supplied()), folder)
+    batches = [([(1, 0)], [(5, 1000)]), ([], []), ([(5, 0), (6, 0)], [])]
+    for number, (events, marks) in enumerate(batches):
+        marks = as_table(spark, marks, "seq bigint, watermark_ms bigint")
+        run.process(interleave(batch(spark, *events), marks), number)
+    assert_rows(run.windows(), [("z", 0, 1000, 2, "watermark")])
+    assert_rows(run.late().select("seq"), [(6,)])
+
+
+def test_superseded_state_is_removed_and_an_earlier_reader_sees_no_later_batch(spark, folder):
+    run = WindowedRun(spark, sums(Tumbling(1000)), folder)
+    for number in range(3):
+        reader = WindowedRun(spark, sums(Tumbling(1000)), folder)
+        run.process(batch(spark, (number, 1000 * number)), number)
+    assert len(list(Path(folder).glob("commits/*/state"))) == 1
+    assert (reader.windows().count(), run.windows().count()) == (1, 2)
+
+
 def test_an_attempt_that_wrote_but_did_not_commit_is_never_seen(spark, folder):
     events = batch(spark, (1, 100), (2, 5000), (3, 200))
     WindowedRun(spark, sums(Tumbling(1000)), folder).write_batch(events, flush=True)

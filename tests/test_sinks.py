@@ -9,6 +9,7 @@ from tests.brute_force import Event, as_table, messy_feed
 from tests.comparing import assert_rows
 from tideline import Session, Sliding, Tumbling, WindowTable
 from tideline.functions.aggregates import measures
+from tideline.sinks.aging_table import AgingTable, Tier
 from tideline.sinks.commits import CommitLog, IncompatibleState
 from tideline.sinks.ordered import export_ordered
 
@@ -17,6 +18,12 @@ def open_table(spark, folder, windows, aggregate="avg"):
     return WindowTable(spark, folder, ["key"], windows, measures("value", aggregate), shard_ms=5000)
 
 
+def rewritten(table):
+    """The extents of the shards that the last load wrote."""
+    shards = table.log.latest["shards"].values()
+    return [shard["extent"] for shard in shards if shard["commit"] == table.log.size - 1]
+
+
 def at(spark, *times):
     return as_table(spark, [Event(0, None, float(time), time) for time in times])
 
@@ -50,11 +57,55 @@ def test_only_touched_shards_are_rewritten_and_old_versions_stay_readable(spark,
     table = open_table(spark, folder, Tumbling(1000))
     table.upsert(at(spark, 0, 7000), "first")
     table.upsert(at(spark, 7500), "second")
-    before, after = (commit["shards"] for commit in table.log.commits)
-    assert [shard for shard in before if before[shard] != after[shard]] == ["shard=1"]
+    assert rewritten(table) == [[7000, 8000]]
     assert_rows(table.results(0).select("n"), [(1,), (1,)])
 
 
+def test_a_session_load_opens_only_the_shards_that_it_can_reach(spark, folder):
+    table = open_table(spark, folder, Session(3000))
+    table.upsert(at(spark, 4000, 20_000), "first")
+    for file in Path(folder).glob("commits/*/rows/shard=*-4/*.parquet"):
+        file.write_text("corrupted on purpose, so that opening it fails")
+    table.upsert(at(spark, 6000), "second")
+    assert rewritten(table) == [[4000, 9000]]
+
+
+def test_replaced_shards_are_freed_but_never_those_of_an_earlier_run(spark, folder):
+    open_table(spark, folder, Tumbling(1000)).upsert(at(spark, 0), 0)
+    table = open_table(spark, folder, Tumbling(1000))
+    for number in 1, 2, 3:
+        table.upsert(at(spark, 0), number)
+    left = Path(folder).glob("commits/*/rows/shard=*")
+    assert sorted(int(shard.parts[-3]) for shard in left) == [0, 2, 3]
+
+
+def test_rows_age_into_coarser_tiers_and_their_files_are_freed(spark, folder):
+    tiers = [Tier("fine", 10, 100), Tier("coarse", 100, 300)]
+    table = AgingTable(spark, folder, [], tiers, measures("value"), clock="seq")
+
+    def load(now, *times):
+        table.upsert(as_table(spark, [Event(now, None, 1.0, time) for time in times]), now)
+        return table.results()
+
+    assert_rows(load(0), [])
+    expected = [("fine", 0, 10, 1), ("fine", 10, 20, 1), ("coarse", -100, 0, 1)]
+    assert_rows(load(199, 0, 10, -1), expected)
+    assert_rows(load(199, 0, 10, -1), expected)
+    assert_rows(load(300, 99, -500), [("coarse", 0, 100, 3), ("older", None, None, 2)])
+    assert len(list(Path(folder).glob("commits/*/rows/shard=*"))) == 2
+
+
+def test_opening_a_long_log_reads_one_commit_of_constant_size(spark, folder, monkeypatch):
+    log, read = CommitLog(spark, folder, {}), []
+    for batch_id in range(300):
+        log.commit(batch_id)
+    at = CommitLog.at
+    monkeypatch.setattr(CommitLog, "at", lambda self, n: read.append(n) or at(self, n))
+    reopened = CommitLog(spark, folder, {})
+    assert all(map(reopened.has, range(300))) and not any(map(reopened.has, (-1, 300, "0")))
+    assert read == [299] and len(str(reopened.latest)) < len(str(at(log, 0))) + 10
+
+
 def test_a_stop_during_a_merge_leaves_the_old_table(spark, folder, monkeypatch):
     def crash(*_, **__):
         raise OSError("stopped")

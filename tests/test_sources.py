@@ -9,6 +9,11 @@ from tideline.sources.tables import SCHEMAS
 
 # Payloads made up for the test, most of them broken on purpose.
 GOOD = '{"zone":"a","fare":1.5,"event_ms":5}'
+OVERSIZED = [
+    '"x":' + "7" * 1200,
+    '"x":' + '[{"zone":' * 600 + "0" + "}]" * 600,
+    '"' + "n" * 60_000 + '":0',
+]
 ACCEPTED = {
     GOOD: ("a", 1.5, 5),
     ' {\n"event_ms" : -7,\t"fare": 2, "zone": "" }\r\n': ("", 2.0, -7),
@@ -16,11 +21,14 @@ ACCEPTED = {
     '{"zone":"17","fare":1e-999,"event_ms":9223372036854775807}': ("17", 0.0, 2**63 - 1),
     '{"zone":1,"zone":"b","fare":"x","fare":3,"event_ms":1.5,"event_ms":2}': ("b", 3.0, 2),
     '{"app":{"zone":1,"zone":2},"zone":"c","fare":1' + "0" * 50 + ',"event_ms":1}': ("c", 1e50, 1),
+    **{f"{{{member},{GOOD[1:]}": ("a", 1.5, 5) for member in OVERSIZED},
+    GOOD.replace("1.5", "1.5" + "0" * 1200): ("a", 1.5, 5),
 }
 REJECTED = {
     "malformed": [
         *(None, "", " ", "null", "5", '"text"', "[]", f"[{GOOD}]", GOOD[:-1]),
         GOOD.replace('"', "'"),
+        *(f"{{{OVERSIZED[0]}{rest}" for rest in (",}", "]", "}}", ',"a"}', ',"a":[1,]}', "")),
         *(GOOD + tail for tail in (" x", "]", ",", GOOD, "," + GOOD, ',{"event_ms":1}]')),
         *(GOOD.replace("1.5", bad) for bad in ("NaN", "Infinity", "01", "1.", "+1", "1,")),
         *(GOOD.replace('"a"', bad) for bad in ('"\\q"', '"a\tb"')),
@@ -28,7 +36,7 @@ REJECTED = {
     "bad_time": [
         "{}",
         GOOD.upper(),
-        *(GOOD.replace(":5", f":{bad}") for bad in ("5.0", "5e0", 2**63)),
+        *(GOOD.replace(":5", f":{bad}") for bad in ("5.0", "5e0", 2**63, "7" * 1200)),
         *(GOOD.replace(":5", f":{bad}") for bad in ("null", '"5"', "true", "[5]")),
     ],
     "bad_zone": [

@@ -2,7 +2,7 @@ import math
 from threading import Event as Flag
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import brute_force
@@ -11,10 +11,11 @@ from tests.comparing import assert_rows
 from tideline import HoldBack, Session, Sliding, Tumbling, WindowedQuery, WindowTable, run_for
 from tideline.functions.aggregates import measures
 from tideline.functions.times import long
+from tideline.plans.run import ProcessorRun
 from tideline.processors.capped_sessions import CappedSessions
 from tideline.processors.reorder import Reorder
-from tideline.streaming.native import CLOCK, END_OF_INPUT_MS, closed_windows, with_clock
-from tideline.streaming.processors import process_stream
+from tideline.streaming.native import CLOCK, closed_windows, with_clock
+from tideline.streaming.processors import start_processor
 from tideline.streaming.replay import Replay
 from tideline.streaming.retries import start_deduplicated
 from tideline.streaming.start import start_appending, start_batches
@@ -41,34 +42,37 @@ def test_native_windows_equal_those_of_the_table_also_before_1970(spark, folder,
     closed = closed_windows(clocked, ["key"], windows, measures("value", "sum"))
     query = start_appending(closed.drop(CLOCK), f"{folder}/results", f"{folder}/checkpoint")
     replay.play(query)
-    replay.land_row("end", event_ms=long(END_OF_INPUT_MS))
+    replay.land_row("end", event_ms=long(10**6))
     replay.play_and_stop(query)
     expected = brute_force.run(events, windows, None)
     assert_rows(spark.read.parquet(f"{folder}/results"), expected.window_rows(sum))
 
 
-def test_a_stream_processor_gets_late_events_timers_a_restart_and_a_flush(spark, folder):
-    arrivals = [("idle", -50), ("z", 300), ("z", 100), ("z", 150), ("z", 250), ("z", 900)]
-    events = [Event(seq, key, 1.0, time) for seq, (key, time) in enumerate(arrivals)]
-    replay = Replay(as_table(spark, events), F.floor(F.col("seq") / 3), folder)
+def test_the_native_clock_refuses_a_time_that_it_would_lose(spark):
+    clocked = with_clock(as_table(spark, [Event(0, "z", 1.0, -(10**14))]), 0)
+    with pytest.raises(PySparkException, match="cannot hold this time"):
+        clocked.agg(F.count(CLOCK)).collect()
 
-    def start(stream):
-        released = process_stream(stream, ["key"], Reorder(), lateness_ms=100)
-        return start_appending(released, f"{folder}/results", f"{folder}/checkpoint")
 
-    replay.play_with_restart(start)
+@pytest.mark.parametrize("origin", [0, 1_710_520_800 * 10**9, -(10**17)])
+def test_a_stream_processor_gets_late_events_a_restart_and_a_flush(spark, folder, origin):
+    arrivals = [("idle", -50), ("z", 100), ("z", 300), ("z", 150), ("z", 250), ("z", 900)]
+    events = [Event(seq, key, 1.0, origin + time) for seq, (key, time) in enumerate(arrivals)]
+    settings = ["key"], Reorder(), HoldBack(100), folder
+    replay = Replay(as_table(spark, events), F.floor(F.col("seq") / 3), folder)
+    replay.play_with_restart(lambda stream: start_processor(stream, *settings))
     before_flush = [
-        ("idle", 0, -50, False, 1, None),
-        ("z", 2, 100, False, 1, None),
-        ("z", 3, 150, True, None, None),
-        ("z", 4, 250, False, 2, 150),
-        ("z", 1, 300, False, 3, 50),
+        ("idle", 0, False, 1, None, "watermark"),
+        ("z", 1, False, 1, None, "watermark"),
+        ("z", 3, True, None, None, None),
+        ("z", 4, False, 2, 150, "watermark"),
+        ("z", 2, False, 3, 50, "watermark"),
     ]
-    assert_rows(spark.read.parquet(f"{folder}/results"), before_flush)
-    replay.land_row("end", event_ms=long(END_OF_INPUT_MS))
-    replay.play_and_stop(start(replay.stream()))
-    flushed = ("z", 5, 900, False, 4, 600)
-    assert_rows(spark.read.parquet(f"{folder}/results"), [*before_flush, flushed])
+    run = ProcessorRun(spark, *settings)
+    assert_rows(run.results().drop("event_ms"), before_flush)
+    run.flush()
+    assert_rows(run.results().drop("event_ms"), [*before_flush, ("z", 5, False, 4, 600, "flush")])
+    assert_rows(run.late(), [events[3]])
 
 
 def test_the_watermark_ends_a_capped_session_of_a_key_that_has_gone_quiet(spark, folder):
@@ -76,10 +80,10 @@ def test_the_watermark_ends_a_capped_session_of_a_key_that_has_gone_quiet(spark,
     events = [Event(seq, key, 2, time) for seq, (key, time) in enumerate(arrivals)]
     table = as_table(spark, events, SCHEMA.replace("double", "bigint"))
     replay = Replay(table, F.floor(F.col("seq") / 3), folder)
-    ended = process_stream(replay.stream(), ["key"], CappedSessions("value", 100, 200), 0)
-    replay.play_and_stop(start_appending(ended, f"{folder}/results", f"{folder}/checkpoint"))
-    expected = [("idle", 0, 0, 1, 1, 2), ("z", 10, 170, 3, 3, 6)]
-    assert_rows(spark.read.parquet(f"{folder}/results"), expected)
+    settings = ["key"], CappedSessions("value", 100, 200), HoldBack(0), folder
+    replay.play_and_stop(start_processor(replay.stream(), *settings))
+    expected = [("idle", 0, 0, 1, 2), ("z", 10, 170, 3, 6)]
+    assert_rows(ProcessorRun(spark, *settings).results(), expected)
 
 
 def test_retries_are_recognized_within_a_batch_and_across_a_restart(spark, folder):

@@ -4,26 +4,29 @@ from tideline.functions.aggregates import Aggregate
 from tideline.functions.windows import CustomWindows, Session, Sliding, Tumbling
 from tideline.operators.fixed_windows import aggregate_windows
 from tideline.operators.percentiles import percentiles
-from tideline.operators.processors import Processor, process
+from tideline.operators.processors import HoldingProcessor, Processor, process
 from tideline.operators.sessions import sessionize
 from tideline.operators.watermarks import HoldBack, Supplied, interleave
 from tideline.plans.query import WindowedQuery
-from tideline.plans.run import WindowedRun, run_to_folder
+from tideline.plans.run import ProcessorRun, WindowedRun, run_to_folder
 from tideline.plans.settings import JobSettings
 from tideline.runtime.session import build_session
 from tideline.sinks.window_table import WindowTable
 from tideline.sources.events import to_events
 from tideline.sources.synthetic import Disorder, Load
 from tideline.streaming.lossless import run_for, start_windowed
+from tideline.streaming.processors import start_processor
 
 __all__ = [
     "Aggregate",
     "CustomWindows",
     "Disorder",
     "HoldBack",
+    "HoldingProcessor",
     "JobSettings",
     "Load",
     "Processor",
+    "ProcessorRun",
     "Session",
     "Sliding",
     "Supplied",
@@ -39,6 +42,7 @@ __all__ = [
     "run_for",
     "run_to_folder",
     "sessionize",
+    "start_processor",
     "start_windowed",
     "to_events",
 ]

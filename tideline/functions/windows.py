@@ -53,10 +53,11 @@ class Tumbling:
     def pane_ms(self) -> int:
         return self.size_ms
 
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the bounds of its window to every timed row."""
+    def assign(self, rows: DataFrame, keep_untimed: bool = False) -> DataFrame:
+        """Add the bounds of its window to every timed row. Untimed ones, if kept, get nulls."""
         start = floor_to(TIME, self.size_ms)
-        return timed(rows).withColumns({START: start, END: start + self.size_ms})
+        rows = rows if keep_untimed else timed(rows)
+        return rows.withColumns({START: start, END: start + self.size_ms})
 
 
 @dataclass(frozen=True)
@@ -83,15 +84,17 @@ class Sliding:
     def overlap(self) -> int:
         return -(-self.size_ms // self.slide_ms)
 
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """One row per timed row and window that holds it."""
+    def assign(self, rows: DataFrame, keep_untimed: bool = False) -> DataFrame:
+        """One row per timed row and window that holds it. Untimed ones, if kept, get nulls."""
         newest = floor_to(TIME, self.slide_ms)
+        rows = rows if keep_untimed else timed(rows)
         if self.overlap == 1:
-            placed = rows.where(F.col(TIME) - newest < self.size_ms).withColumn(START, newest)
+            held = F.zeroifnull(F.col(TIME) - newest) < self.size_ms
+            placed = rows.where(held).withColumn(START, newest)
         else:
             oldest = floor_to(F.col(TIME) - self.size_ms, self.slide_ms) + self.slide_ms
             starts = F.sequence(oldest, newest, long(self.slide_ms))
-            placed = timed(rows).withColumn(START, F.explode(starts))
+            placed = rows.withColumn(START, F.explode_outer(starts))
         return placed.withColumn(END, F.col(START) + self.size_ms)
 
 
@@ -117,9 +120,24 @@ class CustomWindows:
     def __post_init__(self):
         require_at_least(1, pane_ms=self.pane_ms, overlap=self.overlap)
 
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """One row per timed row and window that the rule gives it."""
-        return timed(rows).drop(START, END).select("*", F.inline(self.rule(F.col(TIME))))
+    def assign(self, rows: DataFrame, keep_untimed: bool = False) -> DataFrame:
+        """One row per timed row and window that the rule gives it, and untimed ones if kept."""
+        windows = self.rule(F.col(TIME))
+        if keep_untimed:
+            windows = F.when(F.col(TIME).isNotNull(), windows).otherwise(F.array(F.lit(None)))
+        rows = rows if keep_untimed else timed(rows)
+        return rows.drop(START, END).select("*", F.inline(windows))
+
+
+def open_ended_tumbling(size_ms: int) -> CustomWindows:
+    """Tumbling windows for any BIGINT time. A bound that BIGINT cannot hold is null."""
+
+    def rule(time: Column) -> Column:
+        passed = F.pmod(time, long(size_ms))
+        return F.array(window(F.try_subtract(time, passed), F.try_add(time, size_ms - passed)))
+
+    require_at_least(1, size_ms=size_ms)
+    return CustomWindows(f"open-ended tumbling({size_ms})", rule, size_ms, overlap=1)
 
 
 def nested(*sizes_ms: int) -> CustomWindows:

@@ -3,15 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tideline.columns import IS_LATE, SEQ, TIME
-from tideline.functions.times import HOUR_MS
-from tideline.jobs.common import COURIER, SHIFT_GAP_MS, ZONE, stamped_trips, timed_deliveries
-from tideline.operators.processors import process
+from tideline.columns import CLOSED_BY, IS_LATE, MARK, SEQ, TIME
+from tideline.functions.times import HOUR_MS, MINUTE_MS
+from tideline.jobs.common import (
+    COURIER,
+    DEFAULT_WATERMARK,
+    SHIFT_GAP_MS,
+    ZONE,
+    output_folder,
+    stamped_trips,
+    timed_deliveries,
+    trips_with_marks,
+)
+from tideline.operators.lateness import with_closing_row
+from tideline.operators.processors import Processor, process
+from tideline.operators.watermarks import Supplied, WatermarkPolicy
+from tideline.plans.run import ProcessorRun
+from tideline.processors.busy_spells import BusySpells
 from tideline.processors.capped_sessions import CappedSessions
 from tideline.processors.count_batches import CountBatches
 from tideline.processors.reorder import Reorder
+from tideline.processors.settlement import LANE, Settlement
 from tideline.sources.tables import read_table
+from tideline.streaming.processors import start_processor
+from tideline.streaming.replay import Replay
+
+# Rides are settled in lanes of about this many trips.
+LANE_TRIPS = 5_000
 
 
 def hundred_trip_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +54,49 @@ def event_time_reorder(spark: SparkSession, data_dir: str) -> DataFrame:
     return released.select(SEQ, *ZONE, TIME, IS_LATE, "release_no", "pause_ms")
 
 
+def stream_event_time_reorder(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The reordering on a live feed, across a restart, with late trips from its side output.
+
+    A trip is appended once the watermark has passed it, even if its zone has gone quiet.
+    ``released_by`` tells those trips from the ones that only the final flush let go.
+    """
+    run = _run_live(read_table(spark, data_dir, "trips"), Reorder(), DEFAULT_WATERMARK, output)
+    late = run.late().select(SEQ, *ZONE, TIME, F.lit(True).alias(IS_LATE))
+    return late.unionByName(run.results().where(~F.col(IS_LATE)), allowMissingColumns=True)
+
+
+def stream_busy_zone_spells(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Each zone's busy spells, reported live as the gateways' watermarks end them.
+
+    A minute with 20 trips starts a spell, and only one with fewer than 5 ends it, so a zone near
+    either threshold does not flap. Late trips are not counted but kept in the side output.
+    """
+    spells = BusySpells(MINUTE_MS, busy_from=20, calm_below=5)
+    return _run_live(trips_with_marks(spark, data_dir), spells, Supplied(), output).results()
+
+
+def ride_fare_settlement(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Hold each ride two seconds for fare corrections and settle it, or list the trip as late.
+
+    A settled row has the ride's last fare and ``closing_wm``, the watermark that ended its hold,
+    which is nearly always set by another ride's trip. Holds still open at the end are flushed.
+    """
+    trips = read_table(spark, data_dir, "trips")
+    rules = Settlement("trip_id", "fare", hold_ms=2000, n_lanes=trips.count() // LANE_TRIPS + 1)
+    run = ProcessorRun(spark, [LANE], rules, DEFAULT_WATERMARK, output_folder(spark, output))
+    run.process(trips, "all", flush=True)
+    closed = with_closing_row(run.results(), DEFAULT_WATERMARK.feed(trips), columns=[MARK])
+    kind = F.when(F.col(IS_LATE), "late").otherwise("settled").alias("kind")
+    closing_wm = F.col(f"closing_{MARK}").alias("closing_wm")
+    return closed.select(kind, SEQ, "trip_id", "n", "fare", closing_wm, CLOSED_BY)
+
+
 def capped_courier_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shifts that also end after two hours, so an account that never pauses still gives results.
 
@@ -42,3 +105,15 @@ def capped_courier_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     shifts = CappedSessions("duration_s", gap_ms=SHIFT_GAP_MS, cap_ms=2 * HOUR_MS)
     sessions = process(timed_deliveries(spark, data_dir), COURIER, shifts)
     return sessions.withColumnRenamed("total", "duration_sum")
+
+
+def _run_live(
+    feed: DataFrame, processor: Processor, watermark: WatermarkPolicy, output: str | None
+) -> ProcessorRun:
+    folder = output_folder(feed.sparkSession, output)
+    Replay.in_order(feed, [SEQ], f"{folder}/replay").play_with_restart(
+        lambda stream: start_processor(stream, ZONE, processor, watermark, folder)
+    )
+    run = ProcessorRun(feed.sparkSession, ZONE, processor, watermark, folder)
+    run.flush()
+    return run

@@ -19,7 +19,7 @@ from tideline.functions.times import DAY_MS, HOUR_MS, WEEK_MS
 from tideline.functions.windows import Sliding
 from tideline.jobs.common import CITY, ROUTE, timed_deliveries
 from tideline.operators.fixed_windows import aggregate_windows
-from tideline.operators.intervals import join_periods
+from tideline.operators.intervals import aggregate_periods
 from tideline.sources.tables import read_table
 
 
@@ -82,6 +82,6 @@ def period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     A delivery counts in every period that holds it. Empty, reversed or unbounded periods hold none.
     """
     aggregates = measures("duration_s", "avg", prefix="duration")
-    periods = read_table(spark, data_dir, "report_periods")
-    held = join_periods(timed_deliveries(spark, data_dir), periods, "start_ms", "end_ms")
-    return finish(held.groupBy("period_id", *ROUTE).agg(*added(aggregates)), aggregates)
+    periods = read_table(spark, data_dir, "report_periods").drop("period_name")
+    deliveries = timed_deliveries(spark, data_dir)
+    return aggregate_periods(deliveries, ROUTE, periods, ("start_ms", "end_ms"), aggregates)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from tideline.functions.windows import Sliding, Tumbling
 from tideline.jobs.common import DEFAULT_LATENESS_MS, DEFAULT_WATERMARK, ZONE, timed_trips
 from tideline.operators.audit import balance
 from tideline.operators.lateness import place_in_windows, with_open_windows
+from tideline.operators.outline import Outline
 from tideline.operators.percentiles import percentiles
 from tideline.operators.running import running_max, with_running
 from tideline.operators.watermarks import HoldBack, interleave, stamp, with_progress
@@ -93,9 +95,9 @@ def zone_watermark_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     The difference is the price that the zone pays for other zones' faster clocks and gateways.
     """
     feed = DEFAULT_WATERMARK.feed(timed_trips(spark, data_dir))
-    placed = place_in_windows(feed, Tumbling(SECOND_MS))
+    outline = Outline.of(feed, SECOND_MS)
     return (
-        stamp(DEFAULT_WATERMARK.feed(placed), ZONE)
+        place_in_windows(stamp(feed, ZONE), Tumbling(SECOND_MS), outline=outline)
         .groupBy(*ZONE)
         .agg(
             F.count("*").alias("n"),
@@ -177,10 +179,12 @@ def conservation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Reading the result raises an error if what came out differs from what went in.
     """
     trips = read_table(spark, data_dir, "trips")
+    feed = DEFAULT_WATERMARK.feed(trips)
+    outline = Outline.of(feed, math.gcd(*(shape.pane_ms for shape in AUDITED_SHAPES.values())))
 
     def audit(shape: str) -> DataFrame:
         windows = AUDITED_SHAPES[shape]
-        placed = place_in_windows(DEFAULT_WATERMARK.feed(trips), windows)
+        placed = place_in_windows(feed, windows, outline=outline)
         ledger = balance(trips, placed, ZONE, "fare", windows)
         return ledger.select(F.lit(shape).alias("shape"), "*")
 

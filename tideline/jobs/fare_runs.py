@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.columns import CLOSED_BY, END, SEQ, START
+from tideline.columns import CLOSED_BY, END, SEQ, START, WM_BEFORE
 from tideline.functions.aggregates import measures, total
 from tideline.functions.times import MINUTE_MS, SECOND_MS, long
 from tideline.functions.windows import Session, Sliding, Tumbling, timed
@@ -16,9 +18,13 @@ from tideline.jobs.common import (
     ZONE,
     ZONE_GAP_MS,
     output_folder,
+    stamped_trips,
     trips_with_marks,
     windows_and_late,
 )
+from tideline.operators.fixed_windows import aggregate_windows
+from tideline.operators.lateness import with_latest_published
+from tideline.operators.outline import Outline
 from tideline.operators.running import Frame, running_sum, with_running
 from tideline.operators.watermarks import HoldBack, Supplied
 from tideline.plans.query import WindowedQuery
@@ -90,6 +96,20 @@ def zone_minute_fares(spark: SparkSession, data_dir: str, output: str | None = N
     return _run_trips(spark, data_dir, query, output).windows().drop(CLOSED_BY)
 
 
+def published_fare_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trip with its zone's latest minute average that had been published when it arrived.
+
+    This is what a live consumer would have seen, so it can feed a model without leaking the
+    future. The figures are null until the zone's first minute has closed.
+    """
+    minutes, trips = Tumbling(MINUTE_MS), stamped_trips(spark, data_dir, "fare")
+    in_time = F.coalesce(F.col(END) > F.col(WM_BEFORE), F.lit(True))
+    counted = minutes.assign(trips).where(in_time)
+    windows = aggregate_windows(counted, ZONE, minutes, measures("fare", "avg")).drop(START)
+    seen = with_latest_published(trips, materialize(windows, "minutes").rows, ZONE)
+    return seen.select(SEQ, *ZONE, "published.*")
+
+
 def supplied_watermark_sessions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -107,25 +127,31 @@ def configured_window_jobs(
 ) -> DataFrame:
     """Validate every submitted spec, run each valid one into its own folder, and summarize them.
 
-    A rejected spec reports why, writes nothing and does not hold up the others.
+    A rejected spec reports why, writes nothing and does not hold up the others. All runs with fixed
+    windows share one watermark pass.
     """
-    folder = output_folder(spark, output)
-
-    def run_spec(spec: Row) -> dict:
+    folder, trips = output_folder(spark, output), read_table(spark, data_dir, "trips")
+    queries, rejections = {}, []
+    # Each spec is a job to submit, so this table is settings rather than data.
+    for spec in read_table(spark, data_dir, "job_specs").collect():
         try:
-            query = JobSettings.from_mapping(spec.asDict()).query(ZONE, "fare")
+            queries[spec.spec_id] = JobSettings.from_mapping(spec.asDict()).query(ZONE, "fare")
         except InvalidSettings as rejection:
-            return {"spec_id": spec.spec_id, "status": rejection.status}
-        run = _run_trips(spark, data_dir, query, f"{folder}/spec-{spec.spec_id}")
+            rejections.append({"spec_id": spec.spec_id, "status": rejection.status})
+
+    fixed = [query for query in queries.values() if not isinstance(query.windows, Session)]
+    step_ms = math.gcd(*(math.gcd(q.windows.pane_ms, q.watermark.lateness_ms) for q in fixed))
+    shared = Outline.of(HoldBack(0).feed(trips), step_ms) if fixed else None
+
+    def run_spec(spec_id: int) -> dict:
+        query = queries[spec_id]
+        outline = shared.held_back(query.watermark.lateness_ms) if query in fixed else None
+        run = run_to_folder(query, trips, f"{folder}/spec-{spec_id}", outline)
         (value_total,) = run.windows().agg(F.sum(VALUE).cast("double")).first()
-        return {"spec_id": spec.spec_id, "status": "ok", "value_total": value_total} | vars(
-            run.summary()
-        )
+        return dict(vars(run.summary()), spec_id=spec_id, status="ok", value_total=value_total)
 
-    # Each spec is a job to submit, so this table is settings rather than data.
-    specs = read_table(spark, data_dir, "job_specs").collect()
     schema = "spec_id bigint, status string, n_windows bigint, n_late bigint, value_total double"
-    return literal_table(spark, map_concurrently(spark, run_spec, specs), schema)
+    return literal_table(spark, map_concurrently(spark, run_spec, queries) + rejections, schema)
 
 
 def resume_session_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -144,8 +170,8 @@ def resume_session_job(spark: SparkSession, data_dir: str, output: str | None =
     resumed.process(trips.where(~in_first_half), 2, flush=True)
 
     first, second = (
-        resumed.journal.output(WINDOWS, [commit]).withColumn("run_no", F.lit(commit["batch_id"]))
-        for commit in resumed.journal.commits
+        resumed.journal.output(WINDOWS, run_no).withColumn("run_no", F.lit(run_no))
+        for run_no in (1, 2)
     )
     return first.unionByName(second).drop(CLOSED_BY)
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tideline.columns import TIME
-from tideline.functions.times import LONG_MAX, LONG_MIN, MINUTE_MS
 from tideline.functions.windows import timed
 from tideline.jobs.common import ZONE, output_folder
 from tideline.jobs.upserts import zone_minute_table
@@ -38,7 +37,8 @@ def stream_message_files(
 ) -> DataFrame:
     """Watch a folder of raw messages, quarantine bad ones and keep zone totals per minute current.
 
-    A message counts once, however late it comes or repeats, and also across a restart.
+    A message counts once, however late it comes or repeats, and also across a restart. A minute at
+    the very edge of BIGINT has null for the bound that does not fit.
     """
     folder = output_folder(spark, output)
 
@@ -47,9 +47,7 @@ def stream_message_files(
         totals = zone_minute_table(spark, f"{folder}/totals")
 
         def take_in(messages: DataFrame, batch_id: int) -> None:
-            # A time at the very edge of BIGINT is stored, but the bounds of its minute cannot be.
-            in_a_minute = F.col(TIME).between(LONG_MIN + MINUTE_MS, LONG_MAX - MINUTE_MS)
-            totals.upsert(store.ingest(messages, batch_id).where(in_a_minute), batch_id)
+            totals.upsert(store.ingest(messages, batch_id), batch_id)
 
         return start_batches(stream, take_in, checkpoint_of(folder))
 

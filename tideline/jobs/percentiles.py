@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.columns import END, START, TIME
-from tideline.functions.aggregates import Aggregates, count, finish
+from tideline.functions.aggregates import Aggregates, count, finish, total
 from tideline.functions.sketches import approx_percentiles
-from tideline.functions.times import DAY_MS, HOUR_MS, WEEK_MS
+from tideline.functions.times import DAY_MS, HOUR_MS, WEEK_MS, floor_to
 from tideline.functions.windows import Sliding, Tumbling
 from tideline.jobs.common import CITY, ROUTE, output_folder, timed_deliveries, timed_trips
 from tideline.operators.fixed_windows import roll_up
@@ -32,9 +32,12 @@ def route_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles per city over 24 hours, every six hours: few groups, each very large."""
-    days = Sliding(DAY_MS, 6 * HOUR_MS).assign(_measured_deliveries(spark, data_dir))
+    windows = Sliding(DAY_MS, 6 * HOUR_MS)
+    pane = floor_to(TIME, windows.pane_ms).alias(TIME)
+    counts = _measured_deliveries(spark, data_dir).groupBy(*CITY, pane, "duration_s").count()
+    days, group = windows.assign(counts), [*CITY, START, END]
     percents = {"p50_s": 50, "p90_s": 90, "p99_s": 99}
-    return percentiles(days, [*CITY, START, END], "duration_s", percents, {"n": count()})
+    return percentiles(days, group, "duration_s", percents, {"n": total("count")}, weight="count")
 
 
 def feed_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

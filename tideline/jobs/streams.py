@@ -19,16 +19,7 @@ from tideline.functions.aggregates import (
     total,
     value_range,
 )
-from tideline.functions.times import (
-    DAY_MS,
-    HOUR_MS,
-    MINUTE_MS,
-    SECOND_MS,
-    floor_to,
-    long,
-    millis_to_wall_clock,
-    wall_clock_to_millis,
-)
+from tideline.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, floor_to, long
 from tideline.functions.windows import Session, Sliding, Tumbling, Windows
 from tideline.jobs.common import (
     BURST_GAP_MS,
@@ -49,9 +40,9 @@ from tideline.sources.events import to_events
 from tideline.sources.tables import read_table
 from tideline.streaming.health import HealthMonitor
 from tideline.streaming.lossless import checkpoint_of, run_for, start_windowed
-from tideline.streaming.native import CLOCK, END_OF_INPUT_MS, closed_windows, with_clock
+from tideline.streaming.ordered import Level, replay_in_time_order
 from tideline.streaming.replay import Replay
-from tideline.streaming.start import start_appending, start_batches
+from tideline.streaming.start import start_batches
 
 DRILL_FAILURE = "recovery drill: this batch fails on purpose"
 
@@ -127,10 +118,10 @@ def stream_batch_watermark(
 def stream_restart_ledger(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """A recovery drill: crash a batch after it has written, restart, and account for every trip.
+    """A recovery drill: crash a batch between writing and committing, and account for every trip.
 
-    Spark hands the batch over again. The ledger, built from the two written outputs alone, shows
-    per zone and window that each trip is in one of them and no window was published twice.
+    After the restart the batch is written a second time. The ledger, built from the two outputs
+    alone, shows per zone and window that each trip is in one and no window was published twice.
     """
     query = _fare_totals(Tumbling(SECOND_MS))
     folder = output_folder(spark, output)
@@ -138,9 +129,10 @@ def stream_restart_ledger(
     doomed_run, doomed_batch = WindowedRun(spark, query, folder), len(replay.pending()) // 2
 
     def write_then_crash(trips: DataFrame, batch_id: int) -> None:
-        doomed_run.process(trips, batch_id)
         if batch_id == doomed_batch:
+            doomed_run.write_batch(trips)
             raise RuntimeError(DRILL_FAILURE)
+        doomed_run.process(trips, batch_id)
 
     doomed_query = start_batches(replay.stream(), write_then_crash, checkpoint_of(folder))
     try:
@@ -222,11 +214,8 @@ def stream_user_sessions(
 
     It runs on Spark's own watermark and state store. A pause of exactly half an hour splits.
     """
-    folder = output_folder(spark, output)
-    replay = _replay_user_events(spark, data_dir, folder)
-    events = with_clock(to_events(replay.stream(), ["user_id"], "value", "ts"), lateness_ms=0)
-    sessions = closed_windows(events, ["user_id"], Session(SHIFT_GAP_MS), measures("value", "sum"))
-    return _append_all(sessions, replay, folder, flush=True)
+    sessions = Level(["user_id"], Session(SHIFT_GAP_MS), measures("value", "sum"))
+    return _replay_user_events(spark, data_dir, [sessions], output)
 
 
 def stream_sampling_windows(
@@ -236,12 +225,8 @@ def stream_sampling_windows(
 
     Events in the other three quarters count nowhere, but they do move the watermark.
     """
-    folder = output_folder(spark, output)
-    replay = _replay_user_events(spark, data_dir, folder)
-    keys, windows = ["event_type"], Sliding(15 * MINUTE_MS, HOUR_MS)
-    events = with_clock(to_events(replay.stream(), keys, "value", "ts"), lateness_ms=0)
-    quarters = closed_windows(events, keys, windows, measures("value", "sum"))
-    return _append_all(quarters, replay, folder, flush=True)
+    quarters = Level(["event_type"], Sliding(15 * MINUTE_MS, HOUR_MS), measures("value", "sum"))
+    return _replay_user_events(spark, data_dir, [quarters], output)
 
 
 def stream_chained_windows(
@@ -251,21 +236,17 @@ def stream_chained_windows(
 
     Of equally busy hours the earliest is given. The end of the input flushes both levels.
     """
-    folder = output_folder(spark, output)
-    replay = _replay_user_events(spark, data_dir, folder)
-    keys = ["event_type"]
-    events = with_clock(to_events(replay.stream(), keys, "value", "ts"), lateness_ms=0)
-    hours = closed_windows(events, keys, Tumbling(HOUR_MS), {"n": count()})
+    hours = Level(["event_type"], Tumbling(HOUR_MS), {"n": count()})
     per_day = {
         "n_hours": count(),
         "n": total("n"),
         "peak_n": maximum("n"),
-        "peak": first_by(["quietness", START]),
+        "peak": first_by(["quietness", "hour_ms"]),
     }
-    ranked = hours.withColumn("quietness", -F.col("n"))
-    days = closed_windows(ranked, keys, Tumbling(DAY_MS), per_day)
-    days = days.withColumn("peak_hour_ms", F.col("peak")[START]).drop("peak")
-    return _append_all(days, replay, folder, flush=True)
+    ranking = {"quietness": -F.col("n"), "hour_ms": F.col(START)}
+    days = Level(hours.keys, Tumbling(DAY_MS), per_day, ranking)
+    found = _replay_user_events(spark, data_dir, [hours, days], output)
+    return found.withColumn("peak_hour_ms", F.col("peak.hour_ms")).drop("peak")
 
 
 def stream_silence_alerts(
@@ -278,11 +259,9 @@ def stream_silence_alerts(
     """
     folder = output_folder(spark, output)
     trips = timed_trips(spark, data_dir).select(*ZONE, TIME)
-    replay = Replay.in_order(trips, [TIME], f"{folder}/replay")
-    clocked = with_clock(replay.stream(), DEFAULT_LATENESS_MS)
-    ended = closed_windows(clocked, ZONE, Session(silence_ms), {"last_event_ms": maximum(TIME)})
-    alerts = ended.select(*ZONE, "last_event_ms", F.col(END).alias("alert_ms"))
-    return _append_all(alerts, replay, folder, flush=False)
+    bursts = Level(ZONE, Session(silence_ms), {"last_event_ms": maximum(TIME)})
+    ended = replay_in_time_order(trips, [bursts], folder, DEFAULT_LATENESS_MS, flush=False)
+    return ended.select(*ZONE, "last_event_ms", F.col(END).alias("alert_ms"))
 
 
 def _fare_totals(windows: Windows, watermark: WatermarkPolicy = DEFAULT_WATERMARK) -> WindowedQuery:
@@ -293,9 +272,12 @@ def _replay_by_arrival(feed: DataFrame, folder: str) -> Replay:
     return Replay.in_order(feed, [SEQ], f"{folder}/replay")
 
 
-def _replay_user_events(spark: SparkSession, data_dir: str, folder: str) -> Replay:
-    events = read_table(spark, data_dir, "events").drop("props")
-    return Replay.in_order(events, [wall_clock_to_millis("ts")], f"{folder}/replay")
+def _replay_user_events(
+    spark: SparkSession, data_dir: str, levels: list[Level], output: str | None
+) -> DataFrame:
+    table = read_table(spark, data_dir, "events").drop("props")
+    events = to_events(table, levels[0].keys, "value", "ts")
+    return replay_in_time_order(events, levels, output_folder(spark, output))
 
 
 def _run_live(feed: DataFrame, query: WindowedQuery, output: str | None) -> WindowedRun:
@@ -309,16 +291,3 @@ def _flushed(spark: SparkSession, query: WindowedQuery, folder: str) -> Windowed
     run = WindowedRun(spark, query, folder)
     run.flush()
     return run
-
-
-def _append_all(results: DataFrame, replay: Replay, folder: str, flush: bool) -> DataFrame:
-    results, path = results.drop(CLOCK), f"{folder}/results"
-    query = start_appending(results, path, checkpoint_of(folder))
-    try:
-        replay.play(query)
-        if flush:
-            replay.land_row("end-of-input", ts=millis_to_wall_clock(long(END_OF_INPUT_MS)))
-            query.processAllAvailable()
-    finally:
-        query.stop()
-    return results.sparkSession.read.schema(results.schema).parquet(path)

@@ -5,11 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tideline.columns import END, START
-from tideline.functions.aggregates import count
-from tideline.functions.times import SECOND_MS, long
+from tideline.functions.times import SECOND_MS
 from tideline.functions.windows import Tumbling
 from tideline.jobs.common import (
     BURST_GAP_MS,
@@ -26,7 +23,7 @@ from tideline.operators.holdback import (
     holdbacks_for_targets,
     search_session_holdback,
 )
-from tideline.operators.sessions import pauses, sessionize
+from tideline.operators.sessions import compare_gaps, pauses
 from tideline.runtime.scratch import literal_table
 
 
@@ -76,20 +73,7 @@ def session_gap_sweep(
     Many single-trip sessions suggest that a gap is too short, and one huge session that it is too
     long.
     """
-    each_gap = F.explode(F.array(*map(long, gaps_ms))).alias("gap_ms")
-    trips = timed_trips(spark, data_dir).select("*", each_gap)
-    sessions = sessionize(trips, [*ZONE, "gap_ms"], F.col("gap_ms"), {"n": count()})
-    # A blank row for each gap keeps it in the report even if there are no trips.
-    return (
-        sessions.unionByName(spark.range(1, numPartitions=1).select(each_gap), True)
-        .groupBy("gap_ms")
-        .agg(
-            F.count("n").alias("n_sessions"),
-            F.count_if(F.col("n") == 1).alias("n_single"),
-            F.max("n").alias("largest_n"),
-            F.avg(F.col(END) - F.col(START)).alias("mean_length_ms"),
-        )
-    )
+    return compare_gaps(timed_trips(spark, data_dir), ZONE, gaps_ms)
 
 
 def session_gap_fit(spark: SparkSession, data_dir: str) -> DataFrame:

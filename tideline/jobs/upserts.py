@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tideline.columns import END, IS_LATE, SEQ, START, TIME
 from tideline.functions.aggregates import count, finish, mean, measures, total
 from tideline.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, WEEK_MS
-from tideline.functions.windows import Session, Tumbling, nested, timed
+from tideline.functions.windows import Session, Tumbling, nested, open_ended_tumbling, timed
 from tideline.jobs.common import (
     COURIER,
     DEFAULT_WATERMARK,
@@ -20,10 +20,12 @@ from tideline.jobs.common import (
     SHIFT_GAP_MS,
     ZONE,
     output_folder,
+    timed_deliveries,
 )
 from tideline.operators.fixed_windows import roll_up
 from tideline.operators.joins import join_on_keys
 from tideline.operators.lateness import place_in_windows
+from tideline.sinks.aging_table import AgingTable, Tier
 from tideline.sinks.journal import Journal
 from tideline.sinks.window_table import WindowTable
 from tideline.sources.tables import read_table
@@ -157,10 +159,28 @@ def stream_retry_dedup(spark: SparkSession, data_dir: str, output: str | None =
     return zone_minute_table(spark, folder).results()
 
 
+def window_table_retention(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Route figures by the hour for a week, by the day for five weeks, and as one total beyond.
+
+    Uploads are loaded in order of arrival. After each load, aged rows are merged into their new
+    tier and their files are freed, so the table stays the same size however old it gets.
+    """
+    folder = output_folder(spark, output)
+    tiers = [Tier("hour", HOUR_MS, WEEK_MS), Tier("day", DAY_MS, 5 * WEEK_MS)]
+    aggregates = measures("duration_s", "sum", "avg", "min", "max", prefix="duration")
+    table = AgingTable(spark, folder, ROUTE, tiers, aggregates, clock="arrival_ms")
+    uploads = timed_deliveries(spark, data_dir).select(*ROUTE, "duration_s", TIME, "arrival_ms")
+    replay = Replay.in_order(uploads, ["arrival_ms"], f"{folder}/replay")
+    replay.play_and_stop(start_batches(replay.stream(), table.upsert, checkpoint_of(folder)))
+    return table.results()
+
+
 def zone_minute_table(spark: SparkSession, folder: str) -> WindowTable:
     """The table of trips and fare totals per zone and minute that ``folder`` holds."""
-    aggregates = measures("fare", "sum")
-    return WindowTable(spark, folder, ZONE, Tumbling(MINUTE_MS), aggregates, MINUTE_SHARD_MS)
+    minutes, aggregates = open_ended_tumbling(MINUTE_MS), measures("fare", "sum")
+    return WindowTable(spark, folder, ZONE, minutes, aggregates, MINUTE_SHARD_MS)
 
 
 def _load_in_two(table: WindowTable, deliveries: DataFrame) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.columns import END, START, TIME
-from tideline.functions.aggregates import Aggregates, merged
+from tideline.functions.aggregates import Aggregates, added, finish, merged
 from tideline.functions.times import floor_div, floor_to, long, steps_covering
-from tideline.functions.windows import contains
+from tideline.functions.windows import contains, timed
 from tideline.operators.joins import join_on_keys
+from tideline.operators.ranges import MAX_RANGES, RANGE, Ranges
 from tideline.operators.running import Frame, running_sum, with_running
 from tideline.runtime.scratch import materialize
 
@@ -99,6 +100,30 @@ def join_periods(events: DataFrame, periods: DataFrame, start: str, end: str) ->
     )
 
 
+def aggregate_periods(
+    events: DataFrame,
+    keys: Sequence[str],
+    periods: DataFrame,
+    bounds: tuple[str, str],
+    aggregates: Aggregates,
+) -> DataFrame:
+    """Aggregate the events of each key in each period, keeping the periods' other columns.
+
+    Events between two neighbouring bounds share all their periods, so they are added up first and
+    only their states are copied. With too many bounds for that, only equal times are.
+    """
+    edges = periods.select(F.explode(F.array(*bounds)).alias(TIME)).dropna().distinct()
+    edges = [row[0] for row in edges.orderBy(TIME).limit(MAX_RANGES).collect()]
+    if len(edges) < MAX_RANGES:
+        events = Ranges.at(TIME, edges).number(timed(events))
+    else:
+        events = timed(events).withColumn(RANGE, F.col(TIME))
+    states = events.groupBy(*keys, RANGE).agg(F.min(TIME).alias(TIME), *added(aggregates))
+    names = [name for name in periods.columns if name not in bounds]
+    held = join_periods(states, periods, *bounds)
+    return finish(held.groupBy(*names, *keys).agg(*merged(aggregates)), aggregates)
+
+
 def peak_overlap(spans: DataFrame, keys: Sequence[str], period_ms: int) -> DataFrame:
     """Per key and aligned period, how many spans reach into it and the most that hold one instant.
 

@@ -11,12 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.columns import CLOSING_SEQ, END, IS_LATE, MARK, SEQ, START
+from tideline.columns import CLOSING_SEQ, END, IS_LATE, MARK, SEQ, START, TIME, WM_BEFORE
 from tideline.functions.aggregates import Aggregates, added
 from tideline.functions.times import floor_to, long
-from tideline.functions.windows import FixedWindows, Tumbling, timed
+from tideline.functions.windows import CustomWindows, FixedWindows, Tumbling, timed
 from tideline.operators.fixed_windows import HEAVY_OVERLAP, window_states
-from tideline.operators.running import Frame, running_min, running_sum, with_running
+from tideline.operators.outline import Outline
+from tideline.operators.running import Frame, running_max, running_min, running_sum, with_running
+from tideline.operators.watermarks import without_marks
 from tideline.runtime.scratch import materialize
 
 # The most window ends, each with a few numbers, that are sent to every executor.
@@ -28,40 +30,47 @@ def place_in_windows(
     windows: FixedWindows,
     resume_ms: int | None = None,
     of_closing_row: Sequence[str] = (),
+    outline: Outline | None = None,
 ) -> DataFrame:
     """One row per event and window that holds it, with ``is_late`` and the window's closing row.
 
     An event is late for a window whose end the watermark had reached, so with overlapping
     windows it can be late for some and count in others. ``resume_ms`` is the watermark that
-    earlier input left behind.
+    earlier input left behind. Passing the feed's ``outline`` saves a pass over it.
     """
-    return _judge(windows.assign(feed), feed, windows.pane_ms, resume_ms, of_closing_row)
+    closing = _closings(feed, windows, outline, of_closing_row)
+    return _judge(windows.assign(feed.drop(MARK)), closing, resume_ms)
 
 
-def counted_and_late(
+def counted_and_set_aside(
     feed: DataFrame,
     keys: Sequence[str],
     windows: FixedWindows,
     aggregates: Aggregates,
     resume_ms: int | None = None,
+    outline: Outline | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Partial states of the events that came in time, and a row for each window that one missed.
+    """Partial states of the events that came in time, and the other events. Each is one pass.
+
+    The others have a row for each window that they missed, or one without bounds if untimed.
 
     An event that beat the end of its own pane is in time for all its windows. Where they overlap
     heavily, those events are added once per pane and only the others are judged window by window.
     """
     by_pane = windows.overlap > HEAVY_OVERLAP and windows.pane_ms > 1
-    doubtful = feed
+    closing = _closings(feed, windows, outline, with_panes=by_pane)
+    missed = F.col(IS_LATE) | F.col(TIME).isNull()
+    doubtful = without_marks(feed)
     if by_pane:
-        in_panes = place_in_windows(feed, Tumbling(windows.pane_ms), resume_ms)
-        doubtful = in_panes.where(IS_LATE).drop(CLOSING_SEQ)
-    placed = _judge(windows.assign(doubtful), feed, windows.pane_ms, resume_ms)
-    counted = placed.where(~F.col(IS_LATE))
+        in_panes = _judge(Tumbling(windows.pane_ms).assign(doubtful, True), closing, resume_ms)
+        doubtful = in_panes.where(missed).drop(CLOSING_SEQ)
+    placed = _judge(windows.assign(doubtful, keep_untimed=True), closing, resume_ms)
+    counted = placed.where(~missed)
     states = counted.groupBy(*keys, *windows.labels, START, END).agg(*added(aggregates))
     if by_pane:
-        punctual = in_panes.where(~F.col(IS_LATE))
+        punctual = in_panes.where(~missed)
         states = states.unionByName(window_states(punctual, keys, windows, aggregates))
-    return states, placed.where(IS_LATE)
+    return states, placed.where(missed)
 
 
 def with_closing_row(
@@ -73,27 +82,21 @@ def with_closing_row(
     that was never reached. Every end must be a multiple of ``step_ms``, and the lookup has at most
     a row for each multiple. It is broadcast if its counted size allows, and shuffled otherwise.
     """
-    claims = feed.where(F.col(MARK).isNotNull()).select(
-        floor_to(MARK, step_ms).alias(END), SEQ, *columns
-    )
-    ends = windowed.select(END, F.lit(True).alias("in_use"))
-    first_row = F.struct(F.min(SEQ).alias(SEQ), *(F.min_by(c, SEQ).alias(c) for c in columns))
-    bounds, n_bounds = materialize(
-        claims.unionByName(ends, allowMissingColumns=True)
-        .groupBy(END)
-        .agg(F.when(F.count(SEQ) > 0, first_row).alias("row"), F.max("in_use").alias("in_use")),
-        "window-ends",
-    )
-    small = n_bounds <= MAX_BROADCAST_ENDS
-    latest_first = [F.bitwise_not(END)]
-    at_or_beyond = {"closing": running_min("row", Frame.THROUGH)}
-    closing = (
-        with_running(bounds, latest_first, at_or_beyond, (), n_bounds, 1 if small else None)
-        .where("in_use")
-        .select(END, *(F.col("closing")[name].alias(f"closing_{name}") for name in (SEQ, *columns)))
-    )
-    joined = windowed.join(F.broadcast(closing) if small else closing, END, "left")
-    return joined.select(*windowed.columns, *closing.columns[1:])
+    return _look_up(windowed, _closing_rows(windowed.dropna(subset=END), feed, step_ms, columns))
+
+
+def with_latest_published(stamped: DataFrame, windows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to each event ``published``: its key's latest window that had closed when it arrived.
+
+    That is a struct of the window's end and its other columns, or null. Windows and events are
+    laid on one line of watermarks, so no event is paired with more than one window.
+    """
+    others = [name for name in windows.columns if name not in (*keys, END)]
+    closes = windows.select(*keys, F.col(END).alias("_at"), F.struct(END, *others).alias("_window"))
+    both = stamped.withColumn("_at", F.col(WM_BEFORE)).unionByName(closes, True)
+    is_event = F.col("_window").isNull()
+    latest = with_running(both, ["_at", is_event], {"published": running_max("_window")}, keys)
+    return latest.where(is_event).select(*stamped.columns, "published")
 
 
 def with_open_windows(feed: DataFrame, keys: Sequence[str], windows: FixedWindows) -> DataFrame:
@@ -122,15 +125,62 @@ def with_open_windows(feed: DataFrame, keys: Sequence[str], windows: FixedWindow
     return counted.where(is_event).select(*feed.columns, F.zeroifnull("n_open").alias("n_open"))
 
 
-def _judge(
-    placed: DataFrame,
+def _closings(
+    feed: DataFrame,
+    windows: FixedWindows,
+    outline: Outline | None,
+    columns: Sequence[str] = (),
+    with_panes: bool = False,
+) -> DataFrame | None:
+    """The closing row of each window, and pane, that the feed uses; None if it claims nothing."""
+    if MARK not in feed.columns:
+        return None
+    outline = outline or Outline.of(feed, windows.pane_ms, columns)
+    if windows.pane_ms % outline.step_ms:
+        raise ValueError(f"an outline in steps of {outline.step_ms} ms is too coarse for {windows}")
+    ends = windows.assign(outline.rows).select(END)
+    if with_panes:
+        ends = ends.union(Tumbling(windows.pane_ms).assign(outline.rows).select(END))
+    # A custom rule's overlap is only a guide, so its ends have to be counted.
+    at_most = None if isinstance(windows, CustomWindows) else outline.n_rows * (windows.overlap + 2)
+    return _closing_rows(ends, outline.rows, windows.pane_ms, columns, at_most)
+
+
+def _closing_rows(
+    windowed: DataFrame,
     feed: DataFrame,
     step_ms: int,
-    resume_ms: int | None,
-    of_closing_row: Sequence[str] = (),
+    columns: Sequence[str],
+    at_most: int | None = None,
 ) -> DataFrame:
+    claims = feed.where(F.col(MARK).isNotNull()).select(
+        floor_to(MARK, step_ms).alias(END), SEQ, *columns
+    )
+    both = claims.unionByName(windowed.select(END, F.lit(True).alias("in_use")), True)
+    first_row = F.struct(F.min(SEQ).alias(SEQ), *(F.min_by(c, SEQ).alias(c) for c in columns))
+    per_end = F.when(F.count(SEQ) > 0, first_row).alias("row"), F.max("in_use").alias("in_use")
+    if at_most is not None and at_most <= MAX_BROADCAST_ENDS:
+        bounds, n_bounds = both.coalesce(1).groupBy(END).agg(*per_end), at_most
+    else:
+        bounds, n_bounds = materialize(both.groupBy(END).agg(*per_end), "window-ends")
+    small = n_bounds <= MAX_BROADCAST_ENDS
+    latest_first = [F.bitwise_not(END)]
+    at_or_beyond = {"closing": running_min("row", Frame.THROUGH)}
+    closing = (
+        with_running(bounds, latest_first, at_or_beyond, (), n_bounds, 1 if small else None)
+        .where("in_use")
+        .select(END, *(F.col("closing")[name].alias(f"closing_{name}") for name in (SEQ, *columns)))
+    )
+    return F.broadcast(closing) if small else closing
+
+
+def _look_up(windowed: DataFrame, closing: DataFrame) -> DataFrame:
+    return windowed.join(closing, END, "left").select(*windowed.columns, *closing.columns[1:])
+
+
+def _judge(placed: DataFrame, closing: DataFrame | None, resume_ms: int | None) -> DataFrame:
     late = F.col(END) <= long(resume_ms)
-    if MARK in feed.columns:
-        placed = with_closing_row(placed.drop(MARK), feed, step_ms, of_closing_row)
+    if closing is not None:
+        placed = _look_up(placed, closing)
         late = late | (F.col(CLOSING_SEQ) < F.col(SEQ))
     return placed.withColumn(IS_LATE, F.coalesce(late, F.lit(False)))

@@ -30,13 +30,18 @@ def nearest_rank(percent: float | Column, n: Column) -> Column:
 
 
 def rank_values(
-    rows: DataFrame, keys: Sequence[str], value: str, aggregates: Aggregates | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    aggregates: Aggregates | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per group and distinct value, with its counts and the states of ``aggregates``.
 
     The null value has a row too, but takes no rank.
     """
-    counted = [F.count(value).alias(N_EQUAL), *added(aggregates or {})]
+    repeats = F.when(F.col(value).isNotNull(), F.col(weight) if weight else 1).otherwise(0)
+    counted = [F.sum(repeats).alias(N_EQUAL), *added(aggregates or {})]
     counts, n_counts = materialize(rows.groupBy(*keys, value).agg(*counted), "value-counts")
     sums = {
         N_THROUGH: running_sum(N_EQUAL, Frame.THROUGH),
@@ -56,17 +61,19 @@ def percentiles(
     value: str,
     percents: Mapping[str, float],
     aggregates: Aggregates | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per group, with any other ``aggregates`` and a column for each named percent.
 
     Every percentile is a value that occurs. Nulls are skipped; a group of only nulls gives null.
+    The column ``weight`` says how many equal rows each row stands for.
     """
     aggregates = aggregates or {}
     picks = [
         at_rank(value, nearest_rank(percent, F.col(N_VALUES))).alias(name)
         for name, percent in percents.items()
     ]
-    ranked = rank_values(rows, keys, value, aggregates)
+    ranked = rank_values(rows, keys, value, aggregates, weight)
     return finish(ranked.groupBy(*keys).agg(*merged(aggregates), *picks), aggregates)
 
 

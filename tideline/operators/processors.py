@@ -9,9 +9,10 @@ starts from ``carried``, a summary of what came before it; see :meth:`Processor.
 
 from __future__ import annotations
 
+import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import partial
+from dataclasses import dataclass
 from itertools import pairwise
 from typing import Any
 
@@ -23,9 +24,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tideline.columns import SEQ, WM_BEFORE
-from tideline.functions.times import LONG_MAX, LONG_MIN, long
+from tideline.functions.times import LONG_MIN, long
 from tideline.operators.ranges import RANGE, Ranges
 from tideline.operators.running import Running, with_carried
+from tideline.runtime.scratch import materialize
 from tideline.runtime.session import ship_package
 
 # The columns that Processor.split adds.
@@ -34,6 +36,9 @@ CARRIED = "_carried"
 
 _KEY = "_key"
 _FIRST = "_first"
+_EMITTED = "_emitted"
+_HELD = "_held"
+_PICKLED = "_pickled"
 
 # Equally long arrays by column name. In input, a null number is NaN. In output, NaN and masked
 # entries become null.
@@ -63,16 +68,24 @@ class Processor(ABC):
         """Take in the key's next events, one or more."""
 
     def on_watermark(self, watermark_ms: int) -> Iterable[Chunk]:
-        """React to the watermark that was in force at the last event seen, or a later one."""
+        """React to the watermark that was in force at the last event seen, or a later one.
+
+        After its last event, every key or stretch also sees the newest watermark of the whole feed.
+        """
         return ()
 
     def flush(self) -> Iterable[Chunk]:
         """Give up whatever is still held: the key, or this stretch of it, has ended."""
         return ()
 
-    def due_ms(self) -> int:
-        """The watermark at which a stream should call :meth:`on_watermark` for an idle key."""
-        return LONG_MAX
+    def late(self, events: DataFrame, output: DataFrame) -> DataFrame:
+        """The events that belong in the side output, given what was emitted for them."""
+        return events.limit(0)
+
+    def describe(self) -> str:
+        """What must stay the same for saved state to be continued: the class and its settings."""
+        plain = {name: v for name, v in vars(self).items() if isinstance(v, str | int | float)}
+        return f"{type(self).__name__}({plain})"
 
     def prepare(self, events: DataFrame) -> DataFrame:
         """Derive any of the ``inputs`` that the events do not have, row by row."""
@@ -87,6 +100,19 @@ class Processor(ABC):
         return output
 
 
+class HoldingProcessor(Processor):
+    """A processor whose state can be written as rows of its own ``inputs``.
+
+    On a stream those rows join the next batch's events, so ``split`` can share out a large key as
+    it does on a table, and a key that holds nothing costs nothing. Any other processor is saved by
+    pickling its attributes, and each of its keys stays in one task per batch.
+    """
+
+    @abstractmethod
+    def held(self) -> Iterable[Chunk]:
+        """Rows from which :meth:`on_events` restores what this key or stretch has taken in."""
+
+
 def split_by_range(
     events: DataFrame, keys: Sequence[str], order_by: Sequence[str], carried: Mapping[str, Running]
 ) -> DataFrame:
@@ -98,69 +124,139 @@ def split_by_range(
     )
 
 
-def process(events: DataFrame, keys: Sequence[str], processor: Processor) -> DataFrame:
-    """Run ``processor`` over each key of a table."""
-    events = processor.split(processor.prepare(events), keys)
-    stretch = [STRETCH] if STRETCH in events.columns else []
-    carried = [CARRIED] if CARRIED in events.columns else []
+def process(
+    events: DataFrame, keys: Sequence[str], processor: Processor, watermark_ms: int | None = None
+) -> DataFrame:
+    """Run ``processor`` over each key of a table.
+
+    ``watermark_ms`` is the feed's final watermark, which every key sees before the flush.
+    """
+    stretches = processor.split(processor.prepare(events), keys)
+    both = _run(stretches, keys, processor, watermark_ms, flush=True)
+    return processor.combine(_part(both, _EMITTED), keys)
+
+
+def advance(
+    events: DataFrame,
+    keys: Sequence[str],
+    processor: Processor,
+    saved: DataFrame | None,
+    watermark_ms: int | None,
+    flush: bool,
+) -> tuple[DataFrame, DataFrame]:
+    """Run one batch on from ``saved``: its output, not yet combined, and what to save next."""
+    rows = processor.prepare(events)
+    if saved is not None:
+        rows = rows.unionByName(saved, allowMissingColumns=True)
+    if isinstance(processor, HoldingProcessor):
+        rows = processor.split(rows, keys)
+    both = materialize(_run(rows, keys, processor, watermark_ms, flush), "processed").rows
+    return _part(both, _EMITTED), _part(both, _HELD)
+
+
+def _run(
+    rows: DataFrame,
+    keys: Sequence[str],
+    processor: Processor,
+    watermark_ms: int | None,
+    flush: bool,
+) -> DataFrame:
+    stretch = [STRETCH] if STRETCH in rows.columns else []
+    inherited = [name for name in (CARRIED, _PICKLED) if name in rows.columns]
     if WM_BEFORE in processor.inputs:
-        events = events.withColumn(WM_BEFORE, F.coalesce(WM_BEFORE, long(LONG_MIN)))
-    in_order = Window.partitionBy(*keys, *stretch).orderBy(*processor.order_by)
+        rows = rows.withColumn(WM_BEFORE, F.coalesce(WM_BEFORE, long(LONG_MIN)))
+    order = [F.col(_PICKLED).isNull()] * (_PICKLED in inherited) + list(processor.order_by)
+    in_order = Window.partitionBy(*keys, *stretch).orderBy(*order)
     queue = (
-        events.withColumn(_FIRST, F.row_number().over(in_order) == 1)
-        .sortWithinPartitions(*keys, *stretch, *processor.order_by)
-        .select(F.struct(*keys).alias(_KEY), _FIRST, *carried, *processor.inputs)
-    )
-    output = StructType.fromDDL(processor.output)
-    ship_package(events.sparkSession)
-    processed = queue.mapInArrow(
-        partial(_run_partition, processor, to_arrow_schema(output)),
-        StructType([queue.schema[_KEY], *output]),
+        rows.withColumn(_FIRST, F.row_number().over(in_order) == 1)
+        .sortWithinPartitions(*keys, *stretch, *order)
+        .select(F.struct(*keys).alias(_KEY), _FIRST, *inherited, *processor.inputs)
     )
-    return processor.combine(processed.select(f"{_KEY}.*", *output.names), keys)
-
-
-def to_arrays(chunks: Sequence[Chunk], schema: pa.Schema) -> list[pa.Array]:
-    """Join output chunks into one Arrow array per field."""
-    return [
-        pa.concat_arrays([pa.array(chunk[name], kind, from_pandas=True) for chunk in chunks])
-        for name, kind in zip(schema.names, schema.types)
-    ]
-
-
-def _run_partition(
-    processor: Processor, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    key = None
-    for batch in batches:
-        emitted = []
+    held = StructType().add(_PICKLED, "binary")
+    if isinstance(processor, HoldingProcessor):
+        held = queue.select(*processor.inputs).schema.toNullable()
+    schema = StructType([queue.schema[_KEY]])
+    schema.add(_EMITTED, StructType.fromDDL(processor.output)).add(_HELD, held)
+    ship_package(rows.sparkSession)
+    task = _Task(processor, to_arrow_schema(schema), watermark_ms, flush)
+    return queue.mapInArrow(task.run, schema)
+
+
+def _part(both: DataFrame, name: str) -> DataFrame:
+    return both.where(F.col(name).isNotNull()).select(f"{_KEY}.*", f"{name}.*")
+
+
+@dataclass
+class _Task:
+    """Feeds a processor the sorted rows of one partition, key after key."""
+
+    processor: Processor
+    schema: pa.Schema
+    watermark_ms: int | None
+    flush: bool
+
+    def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        self._key, self._chunks = None, {_EMITTED: [], _HELD: []}
+        for batch in batches:
+            self._feed(batch)
+            yield from self._drain()
+        self._end_key()
+        yield from self._drain()
+
+    def _feed(self, batch: pa.RecordBatch) -> None:
+        processor, rows, is_event = self.processor, batch, np.ones(len(batch), bool)
+        if _PICKLED in batch.schema.names:
+            is_event = batch[_PICKLED].is_null().to_numpy(zero_copy_only=False)
+            rows = batch.filter(is_event)
+        columns = {name: rows[name].to_numpy(zero_copy_only=False) for name in processor.inputs}
+        places = np.append(0, np.cumsum(is_event))
         first = batch[_FIRST].to_numpy(zero_copy_only=False)
-        columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in processor.inputs}
         for begin, end in pairwise(np.union1d(np.flatnonzero(first), [0, len(first)]).tolist()):
             if first[begin]:
-                if key is not None:
-                    emitted += [(key, chunk) for chunk in processor.flush()]
-                key = batch[_KEY].slice(begin, 1)
+                self._end_key()
+                self._key = batch[_KEY].slice(begin, 1)
                 processor.start(_carried_at(batch, begin))
-            events = {name: values[begin:end] for name, values in columns.items()}
-            emitted += [(key, chunk) for chunk in processor.on_events(events)]
-            if WM_BEFORE in events:
-                watermark_ms = int(events[WM_BEFORE][-1])
-                emitted += [(key, chunk) for chunk in processor.on_watermark(watermark_ms)]
-        yield from _to_batch(emitted, schema)
-    if key is not None:
-        yield from _to_batch([(key, chunk) for chunk in processor.flush()], schema)
+                if not is_event[begin]:
+                    vars(processor).update(pickle.loads(batch[_PICKLED][begin].as_py()))
+            if places[end] > places[begin]:
+                events = {name: one[places[begin] : places[end]] for name, one in columns.items()}
+                self._keep(_EMITTED, processor.on_events(events))
+                if WM_BEFORE in events:
+                    self._keep(_EMITTED, processor.on_watermark(int(events[WM_BEFORE][-1])))
+
+    def _end_key(self) -> None:
+        if self._key is None:
+            return
+        processor = self.processor
+        if self.watermark_ms is not None:
+            self._keep(_EMITTED, processor.on_watermark(self.watermark_ms))
+        if self.flush:
+            self._keep(_EMITTED, processor.flush())
+        elif isinstance(processor, HoldingProcessor):
+            self._keep(_HELD, processor.held())
+        else:
+            self._keep(_HELD, [{_PICKLED: [pickle.dumps(vars(processor))]}])
+
+    def _keep(self, name: str, chunks: Iterable[Chunk]) -> None:
+        self._chunks[name] += ((self._key, chunk) for chunk in chunks)
+
+    def _drain(self) -> Iterator[pa.RecordBatch]:
+        waiting, self._chunks = self._chunks, {name: [] for name in self._chunks}
+        for name in filter(waiting.get, waiting):
+            (keys, chunks), fields = zip(*waiting[name]), list(self.schema.field(name).type)
+            lengths = [len(chunk[fields[0].name]) for chunk in chunks]
+            columns = {field.name: pa.nulls(sum(lengths), field.type) for field in self.schema}
+            columns[_KEY] = pa.concat_arrays(keys).take(np.repeat(np.arange(len(keys)), lengths))
+            values = [_joined(chunks, field) for field in fields]
+            columns[name] = pa.StructArray.from_arrays(values, fields=fields)
+            yield pa.record_batch(columns)
+
+
+def _joined(chunks: Sequence[Chunk], field: pa.Field) -> pa.Array:
+    parts = [pa.array(chunk[field.name], field.type, from_pandas=True) for chunk in chunks]
+    return pa.concat_arrays(parts)
 
 
 def _carried_at(batch: pa.RecordBatch, row: int) -> dict[str, Any]:
     fields = batch[CARRIED][row].as_py() if CARRIED in batch.schema.names else None
     return {name: value for name, value in (fields or {}).items() if value is not None}
-
-
-def _to_batch(emitted: list[tuple[pa.Array, Chunk]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    if not emitted:
-        return
-    keys, chunks = zip(*emitted)
-    lengths = [len(chunk[schema.names[0]]) for chunk in chunks]
-    repeated = pa.concat_arrays(keys).take(np.repeat(np.arange(len(keys)), lengths))
-    yield pa.record_batch([repeated, *to_arrays(chunks, schema)], names=[_KEY, *schema.names])

@@ -48,6 +48,11 @@ class Ranges:
     order_by: Sequence[Column | str]
     cuts: Sequence[dict] = ()
 
+    @classmethod
+    def at(cls, column: str, starts: Sequence[int]) -> Ranges:
+        """Ranges of one column that begin at the given values, in ascending order."""
+        return cls((), [column], [{"o0": start} for start in starts])
+
     @classmethod
     def sample(
         cls,

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.columns import END, START, TIME
-from tideline.functions.aggregates import Aggregates, added, finish
+from tideline.functions.aggregates import Aggregates, added, count, finish
 from tideline.functions.times import floor_to, long
 from tideline.functions.windows import require_at_least, timed
 from tideline.operators.intervals import fuse_intervals, join_spans
@@ -76,6 +76,42 @@ def pauses(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def compare_gaps(events: DataFrame, keys: Sequence[str], gaps_ms: Sequence[int]) -> DataFrame:
+    """Per gap: ``n_sessions``, ``n_single`` (of one event), ``largest_n`` and ``mean_length_ms``.
+
+    The pieces of the smallest gap are put in order once and never copied. Under any gap, a piece
+    opens a session if the pause before it is long enough, and a session's size so far is the number
+    of events since the last piece that did.
+    """
+    least_ms, n = min(gaps_ms), F.col("n")
+    pieces = session_pieces(events, keys, least_ms, {"n": count()})
+    pieces, n_pieces = materialize(pieces.withColumn(END, F.col(END) - least_ms), "pieces")
+    earlier = {"previous_ms": running_max(END), "n_through": running_sum("n", Frame.THROUGH)}
+    pieces = materialize(with_running(pieces, [START], earlier, keys, n_pieces), "pauses").rows
+    pause, n_through = F.col(START) - F.col("previous_ms"), F.col("n_through")
+
+    def opens(gap_ms: int) -> Column:
+        return F.coalesce(F.col(START) - gap_ms >= F.col("previous_ms"), F.lit(True))
+
+    def report(gap_ms: int) -> Column:
+        size = n_through - F.col(f"opened_{gap_ms}")
+        length = F.col(END) - F.col(START) + F.when(opens(gap_ms), gap_ms).otherwise(pause)
+        return F.struct(
+            long(gap_ms).alias("gap_ms"),
+            F.count_if(opens(gap_ms)).alias("n_sessions"),
+            (F.count_if(size == 1) - F.count_if(size - n == 1)).alias("n_single"),
+            F.max(size).alias("largest_n"),
+            F.try_divide(F.sum(length), F.count_if(opens(gap_ms))).alias("mean_length_ms"),
+        )
+
+    opened = {
+        f"opened_{gap_ms}": running_max(F.when(opens(gap_ms), n_through - n), Frame.THROUGH)
+        for gap_ms in gaps_ms
+    }
+    sized = with_running(pieces, [START], opened, keys, n_pieces)
+    return sized.agg(F.array(*map(report, gaps_ms)).alias("reports")).select(F.inline("reports"))
+
+
 def in_gaps(n_gaps: int, gap_ms: int | Column) -> Column:
     """The length of ``n_gaps`` gaps, or of one if the gap is so vast that this would overflow."""
     return F.coalesce(F.try_multiply(long(gap_ms), F.lit(n_gaps)), long(gap_ms))

@@ -13,39 +13,29 @@ Two facts make that parallel:
 2. A *straggler*, an event that arrived behind the watermark, can only belong to the session whose
    span holds that watermark. If the straggler's own time lies in the span too, it always does.
 
-Order therefore matters only for stragglers that reach back before the start of a span, where one
-rescue can pull the session's start within reach of the next. So stragglers alone are walked in
-order, in a *queue* per session and stretch of arrival. Queues run side by side, and are walked
-again only if an earlier one turns out to have pulled the start within reach of a rejected event.
+Order therefore matters only for stragglers that end before the start of a span, where one rescue
+can pull the session's start within reach of the next; see :mod:`tideline.operators.rescues`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.columns import END, IS_LATE, SEQ, START, TIME, WM_BEFORE
 from tideline.functions.aggregates import Aggregates, added, merged
-from tideline.functions.times import LONG_MAX, floor_to, long
+from tideline.functions.times import floor_to, long
 from tideline.functions.windows import Session
 from tideline.operators.intervals import join_spans
-from tideline.operators.joins import join_on_keys
-from tideline.operators.ranges import RANGE, Ranges
-from tideline.operators.running import Frame, running_max, running_min, with_running
+from tideline.operators.rescues import ORIGIN, chained_rescues
+from tideline.operators.running import running_max, running_min, with_running
 from tideline.operators.sessions import TILE_GAPS, fuse_sessions, in_gaps, session_pieces
 from tideline.runtime.scratch import materialize
-from tideline.runtime.session import ship_package
 
-_SPAN_START = "_span_start"
 _SPAN_END = "_span_end"
-_FIRST = "_first"
-_ENTRY = "_entry"
-
-# Arrival order is cut after about this many stragglers, which bounds the length of a queue.
-QUEUE_ROWS = 250_000
+_RESCUED = "_rescued"
 
 
 class WatermarkedSessions:
@@ -131,76 +121,29 @@ class WatermarkedSessions:
         )
 
     def _locate(self, events: DataFrame) -> DataFrame:
-        bounds = (_SPAN_START, _SPAN_END)
+        bounds = (ORIGIN, _SPAN_END)
         spans = self._spans.select(*self._keys, START, END).toDF(*self._keys, *bounds)
         tile_ms = in_gaps(TILE_GAPS, self._gap_ms)
         return join_spans(events, spans, self._keys, _open_from(), tile_ms, bounds)
 
     def _judge(self, stragglers: DataFrame) -> DataFrame:
         """Add ``is_late`` and window bounds to the stragglers."""
-        n_rows = stragglers.count()
-        ranges = Ranges.sample(stragglers, [SEQ], (), n_rows // QUEUE_ROWS + 1, n_rows)
-        waiting = Session(self._gap_ms).assign(self._locate(ranges.number(stragglers)))
-        judged = self._walk(waiting.withColumns({_ENTRY: F.col(_SPAN_START), IS_LATE: F.lit(True)}))
-        if ranges.cuts:
-            reaches_back = F.coalesce(F.col(START) < F.col(_SPAN_START), F.lit(False))
-            settled = self._settle(judged.where(reaches_back))
-            judged = judged.where(~reaches_back).unionByName(settled)
-        end = F.when(F.col(IS_LATE), F.col(END)).otherwise(F.col(_SPAN_END))
-        return judged.withColumn(END, end).drop(_SPAN_START, _SPAN_END, _ENTRY, RANGE)
-
-    def _walk(self, waiting: DataFrame) -> DataFrame:
-        """Judge each queue in order, taking its session to start at ``_ENTRY`` as it begins."""
-        ship_package(waiting.sparkSession)
-        queue = [_SPAN_END, *self._keys, RANGE]
-        place = F.row_number().over(Window.partitionBy(queue).orderBy(SEQ))
-        queued = waiting.withColumn(_FIRST, place == 1).sortWithinPartitions(*queue, SEQ)
-        return materialize(queued.mapInArrow(_rescue, queued.schema).drop(_FIRST), "judged").rows
-
-    def _settle(self, judged: DataFrame) -> DataFrame:
-        """Walk again, each queue from the start that earlier ones reached, until nothing changes.
-
-        A rescue is never taken back, and every pass makes at least one more queue of each
-        unsettled session final, so this ends with the verdicts of one walk over everything.
-        """
-        session, late = [_SPAN_END, *self._keys], F.col(IS_LATE)
-        earlier = Window.partitionBy(session).orderBy(RANGE).rowsBetween(*Frame.BEFORE.value)
-        while True:
-            queues = (
-                judged.groupBy(*session, RANGE, _SPAN_START)
-                .agg(
-                    F.min(F.when(~late, F.col(START))).alias("_reached"),
-                    F.max(F.when(late, F.col(END))).alias("_nearest_miss"),
-                )
-                .withColumn(_ENTRY, F.least(_SPAN_START, F.min("_reached").over(earlier)))
-            )
-            if queues.where(F.col("_nearest_miss") > F.col(_ENTRY)).count() == 0:
-                return judged
-            entries = queues.select(*session, RANGE, _ENTRY)
-            judged = self._walk(join_on_keys(judged.drop(_ENTRY), entries, [*session, RANGE]))
+        placed = Session(self._gap_ms).assign(self._locate(stragglers))
+        placed = materialize(placed, "stragglers").rows
+        joins = F.coalesce(F.col(END) > F.col(ORIGIN), F.lit(False))
+        rescued = chained_rescues(placed, [_SPAN_END, *self._keys])
+        if rescued is not None:
+            marked = rescued.select(F.col(SEQ).alias(_RESCUED))
+            placed = placed.join(marked, F.col(SEQ) == F.col(_RESCUED), "left")
+            joins = joins | F.col(_RESCUED).isNotNull()
+        end = F.when(joins, F.col(_SPAN_END)).otherwise(F.col(END))
+        return placed.withColumns({IS_LATE: ~joins, END: end}).drop(ORIGIN, _SPAN_END, _RESCUED)
 
 
 def _open_from() -> Column:
     return F.greatest(TIME, WM_BEFORE)
 
 
-def _rescue(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Go through each queue in arrival order, remembering only where its session starts."""
-    session_start = LONG_MAX
-    for batch in batches:
-        late = []
-        columns = (batch[_FIRST], batch[_ENTRY].fill_null(LONG_MAX), batch[START], batch[END])
-        rows = zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in columns))
-        for first, entry, start, end in rows:
-            if first:
-                session_start = entry
-            late.append(end <= session_start)
-            if start < session_start < end:
-                session_start = start
-        index = batch.schema.get_field_index(IS_LATE)
-        yield batch.set_column(index, batch.field(index), pa.array(late, pa.bool_()))
-
-
 def _with_outcome(events: DataFrame, keys: Sequence[str], gap_ms: int) -> DataFrame:
     """The ``outcome`` of events whose interval was still open.
 

@@ -32,6 +32,8 @@ class HoldBack:
     lateness_ms: int
     per_event: bool = True
 
+    has_marks = False
+
     def __post_init__(self):
         require_at_least(0, lateness_ms=self.lateness_ms)
 
@@ -44,6 +46,7 @@ class Supplied:
     """The sources send watermarks between their events; see :func:`interleave`."""
 
     per_event = True
+    has_marks = True
 
     def feed(self, events: DataFrame) -> DataFrame:
         if MARK not in events.columns:
@@ -59,6 +62,18 @@ def interleave(events: DataFrame, marks: DataFrame) -> DataFrame:
     return events.unionByName(marks.where(F.col(MARK).isNotNull()), allowMissingColumns=True)
 
 
+def without_marks(feed: DataFrame) -> DataFrame:
+    """A feed's events, without the rows and the column that only carry watermarks."""
+    if MARK not in feed.columns:
+        return feed
+    return feed.where(F.col(TIME).isNotNull() | F.col(MARK).isNull()).drop(MARK)
+
+
+def untimed(feed: DataFrame) -> DataFrame:
+    """The events that have no event time."""
+    return without_marks(feed).where(F.col(TIME).isNull())
+
+
 def stamp(feed: DataFrame, keys: Sequence[str] = (), resume_ms: int | None = None) -> DataFrame:
     """Add ``wm_before``, the watermark that each row met; null before the first claim.
 

@@ -7,15 +7,15 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tideline.columns import END, MARK, SEQ, START, TIME
 from tideline.functions.aggregates import Aggregates, finish, kinds
-from tideline.functions.windows import Session, Windows
-from tideline.operators.lateness import counted_and_late
+from tideline.functions.windows import Session, Windows, timed
+from tideline.operators.lateness import counted_and_set_aside
+from tideline.operators.outline import Outline
 from tideline.operators.states import merge_states, partial_states
 from tideline.operators.watermarked_sessions import WatermarkedSessions
-from tideline.operators.watermarks import WatermarkPolicy, store_stamped
+from tideline.operators.watermarks import WatermarkPolicy, store_stamped, untimed
 
 
 @dataclass(frozen=True)
@@ -35,12 +35,14 @@ class Evaluation:
         windows: the same rows with finished aggregates.
         late: the events that came too late, unchanged, once for each window they missed.
         untimed: the events without an event time.
+        set_aside: the late and the untimed events together, for reading them in one pass.
     """
 
     states: DataFrame
     windows: DataFrame
     late: DataFrame
     untimed: DataFrame
+    set_aside: DataFrame
 
 
 @dataclass(frozen=True, eq=False)
@@ -67,21 +69,35 @@ class WindowedQuery:
             "watermark": repr(self.watermark),
         }
 
-    def evaluate(self, events: DataFrame, resume: Resume = Resume()) -> Evaluation:
+    def outline(self, events: DataFrame) -> Outline | None:
+        """The watermark pass over ``events``, for fixed windows under a per-event watermark."""
+        self._check(events)
+        policy = self.watermark
+        if policy is None or not policy.per_event or isinstance(self.windows, Session):
+            return None
+        return Outline.of(policy.feed(events), self.windows.pane_ms)
+
+    def evaluate(
+        self, events: DataFrame, resume: Resume = Resume(), outline: Outline | None = None
+    ) -> Evaluation:
         """Split ``events`` into windows and side outputs, continuing from ``resume``."""
         self._check(events)
         if self.watermark is None:
-            states, late = self._complete(events, resume)
-        else:
-            states, late = self._watermarked(events, resume)
-        columns = [name for name in events.columns if name != MARK]
-        is_event = F.col(MARK).isNull() if MARK in events.columns else F.lit(True)
-        return Evaluation(
-            states=states,
-            windows=finish(states, self.aggregates),
-            late=late.select(*dict.fromkeys([*columns, *self.windows.labels, START, END])),
-            untimed=events.where(F.col(TIME).isNull() & is_event).select(*columns),
+            states = partial_states(events, self.keys, self.windows, self.aggregates)
+            late = self.windows.assign(events).limit(0)
+            return self._evaluation(events, self._with_open(states, resume), late)
+        feed = self.watermark.feed(events) if self.watermark.per_event else events.drop(MARK)
+        if isinstance(self.windows, Session):
+            stamped = store_stamped(feed, resume.watermark_ms)
+            sessions = WatermarkedSessions(
+                stamped, self.keys, self.windows.gap_ms, self.aggregates, resume.open_states
+            )
+            return self._evaluation(events, sessions.states(), sessions.late())
+        states, set_aside = counted_and_set_aside(
+            feed, self.keys, self.windows, self.aggregates, resume.watermark_ms, outline
         )
+        states = self._with_open(states, resume)
+        return self._evaluation(events, states, timed(set_aside), set_aside)
 
     def _check(self, events: DataFrame) -> None:
         if events.isStreaming:
@@ -92,22 +108,20 @@ class WindowedQuery:
         if missing := [name for name in needed if name not in events.columns]:
             raise ValueError(f"the query needs the columns {missing}; see to_events")
 
-    def _complete(self, events: DataFrame, resume: Resume) -> tuple[DataFrame, DataFrame]:
-        states = partial_states(events, self.keys, self.windows, self.aggregates)
-        return self._with_open(states, resume), self.windows.assign(events).where(F.lit(False))
-
-    def _watermarked(self, events: DataFrame, resume: Resume) -> tuple[DataFrame, DataFrame]:
-        feed = self.watermark.feed(events) if self.watermark.per_event else events.drop(MARK)
-        if isinstance(self.windows, Session):
-            stamped = store_stamped(feed, resume.watermark_ms)
-            sessions = WatermarkedSessions(
-                stamped, self.keys, self.windows.gap_ms, self.aggregates, resume.open_states
-            )
-            return sessions.states(), sessions.late()
-        states, late = counted_and_late(
-            feed, self.keys, self.windows, self.aggregates, resume.watermark_ms
-        )
-        return self._with_open(states, resume), late
+    def _evaluation(
+        self,
+        events: DataFrame,
+        states: DataFrame,
+        late: DataFrame,
+        set_aside: DataFrame | None = None,
+    ) -> Evaluation:
+        no_time = untimed(events)
+        columns = list(dict.fromkeys([*no_time.columns, *self.windows.labels, START, END]))
+        late = late.select(columns)
+        if set_aside is None:
+            set_aside = late.unionByName(no_time, allowMissingColumns=True)
+        windows = finish(states, self.aggregates)
+        return Evaluation(states, windows, late, no_time, set_aside.select(columns))
 
     def _with_open(self, states: DataFrame, resume: Resume) -> DataFrame:
         if resume.open_states is not None:

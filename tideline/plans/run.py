@@ -1,8 +1,10 @@
-"""Running a windowed query into a folder, in one go or batch by batch."""
+"""Running a windowed query or a processor into a folder, in one go or batch by batch."""
 
 from __future__ import annotations
 
 import logging
+from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -10,21 +12,26 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.columns import CLOSED_BY, END, MARK, SEQ
+from tideline.columns import CLOSED_BY, END, MARK, TIME, WM_BEFORE
 from tideline.functions.aggregates import finish
 from tideline.functions.times import long
-from tideline.operators.watermarks import closed_by
+from tideline.operators.outline import Outline
+from tideline.operators.processors import Processor, advance
+from tideline.operators.watermarks import WatermarkPolicy, closed_by, store_stamped, untimed
+from tideline.plans.progress import Progress
 from tideline.plans.query import Resume, WindowedQuery
-from tideline.runtime.scratch import scratch_scope
+from tideline.runtime.scratch import materialize, scratch_scope
 from tideline.runtime.session import map_concurrently
-from tideline.sinks.journal import Journal
+from tideline.sinks.journal import STATE, Journal, Split
 
 logger = logging.getLogger(__name__)
 
 WINDOWS = "windows"
+RESULTS = "results"
 LATE = "late"
 UNTIMED = "untimed"
-OPEN = "open"
+
+Outputs = dict[str, DataFrame | Split]
 
 
 @dataclass(frozen=True)
@@ -36,19 +43,18 @@ class Summary:
     n_untimed: int
 
 
-class WindowedRun:
-    """A query's outputs and saved state in one folder.
+class Run(ABC):
+    """Outputs and saved state in one folder.
 
-    Each batch publishes the windows that its watermark closed, once and for all, along with its
-    late and untimed events, and saves the watermark and the windows still open. All of that is
-    one commit. A new ``WindowedRun`` on the same folder continues where the last one stopped,
-    and refuses to if the query differs. How the input is cut into batches does not change the
-    outcome, as long as they come in ``seq`` order.
+    Each batch publishes what has become final, once and for all, along with its late and untimed
+    events, and saves the watermark and what is still open. All of that is one commit. A new run on
+    the same folder continues where the last one stopped, and refuses to if its settings differ.
+    How the input is cut into batches does not change the outcome, as long as they come in ``seq``
+    order.
     """
 
-    def __init__(self, spark: SparkSession, query: WindowedQuery, folder: str):
-        self.query = query
-        self.journal = Journal(spark, folder, query.describe())
+    def __init__(self, spark: SparkSession, folder: str, settings: Mapping[str, Any]):
+        self.journal = Journal(spark, folder, settings)
 
     def process(self, events: DataFrame, batch_id: int | str, flush: bool = False) -> None:
         """Take in a batch, unless its id is committed already. ``flush`` marks it as the last.
@@ -57,80 +63,146 @@ class WindowedRun:
         """
         if not self.journal.has(batch_id):
             self.journal.commit(batch_id, **self.write_batch(events, flush))
-            logger.info("batch %s committed: %s", batch_id, self.summary())
+            sizes = {name: part["n_rows"] for name, part in self.journal.latest["outputs"].items()}
+            logger.info("batch %s committed: %s", batch_id, sizes)
 
     def write_batch(self, events: DataFrame, flush: bool = False) -> dict[str, Any]:
         """Write a batch's files, which stay invisible until the returned facts are committed."""
         if self.flushed:
             raise ValueError("the run has been flushed and takes no more input")
-        spark = events.sparkSession
-        passes = [partial(self.query.evaluate, resume=self._resume()), self._progress_after]
-        with scratch_scope(spark):
-            result, progress = map_concurrently(spark, lambda over: over(events), passes)
-            reached = F.coalesce(F.col(END) <= long(progress[MARK]), F.lit(False))
-            windows = result.windows.withColumn(CLOSED_BY, closed_by(reached))
-            outputs = {WINDOWS: windows, LATE: result.late, UNTIMED: result.untimed}
-            if not flush:
-                outputs |= {WINDOWS: windows.where(reached), OPEN: result.states.where(~reached)}
-            return {"outputs": self.journal.write(outputs), "flushed": flush, **progress}
+        with scratch_scope(events.sparkSession):
+            outputs, progress = self._step(self.progress.with_pending_mark(events), flush)
+            return {**self.journal.write(outputs), "flushed": flush, "progress": vars(progress)}
 
+    @abstractmethod
     def flush(self) -> None:
-        """End the input: publish every window that is still open."""
-        open_states = self._resume().open_states
-        if open_states is None:
-            return
-        windows = finish(open_states, self.query.aggregates).withColumn(CLOSED_BY, F.lit("flush"))
-        outputs = self.journal.write({WINDOWS: windows})
-        self.journal.commit("flush", outputs=outputs, flushed=True, **{MARK: self.watermark_ms})
-        logger.info("flushed: %s", self.summary())
+        """End the input: publish everything that is still open."""
 
     @property
     def flushed(self) -> bool:
         return self.journal.latest.get("flushed", False)
 
     @property
-    def watermark_ms(self) -> int | None:
-        return self.journal.latest.get(MARK)
+    def progress(self) -> Progress:
+        return Progress(**self.journal.latest.get("progress", {}))
 
-    def windows(self) -> DataFrame:
-        """Every published window, with ``closed_by``."""
-        return self.journal.output(WINDOWS)
+    @property
+    def watermark_ms(self) -> int | None:
+        return self.progress.watermark_ms
 
     def late(self) -> DataFrame:
-        """The side output: each late event unchanged, with the window that it missed."""
+        """The side output: each late event unchanged, with any window that it missed."""
         return self.journal.output(LATE)
 
     def untimed(self) -> DataFrame:
         """The events that were set aside for having no event time."""
         return self.journal.output(UNTIMED)
 
+    @abstractmethod
+    def _step(self, events: DataFrame, flush: bool) -> tuple[Outputs, Progress]:
+        """What a batch adds to each output, and the progress after it."""
+
+    def _saved(self) -> DataFrame | None:
+        return self.journal.state() if self.journal.size and not self.flushed else None
+
+
+class WindowedRun(Run):
+    """A run of a windowed query. Each batch publishes the windows that its watermark closed.
+
+    Queries over one table can share its ``outline``; the table must then be the only batch.
+    """
+
+    def __init__(
+        self, spark: SparkSession, query: WindowedQuery, folder: str, outline: Outline | None = None
+    ):
+        super().__init__(spark, folder, query.describe())
+        self.query, self._outline = query, outline
+
+    def flush(self) -> None:
+        if (states := self._saved()) is not None:
+            facts = self.journal.write({WINDOWS: self._finished(states, self.progress)})
+            self.journal.commit("flush", **facts, flushed=True, progress=vars(self.progress))
+            logger.info("flushed: %s", self.summary())
+
+    def windows(self) -> DataFrame:
+        """Every published window, with ``closed_by``."""
+        return self.journal.output(WINDOWS)
+
     def summary(self) -> Summary:
         return Summary(*map(self.journal.count, (WINDOWS, LATE, UNTIMED)))
 
-    def _resume(self) -> Resume:
-        if not self.journal.commits or self.flushed:
-            return Resume()
-        return Resume(self.watermark_ms, self.journal.output(OPEN, [self.journal.latest]))
-
-    def _progress_after(self, events: DataFrame) -> dict[str, Any]:
-        """The watermark and last ``seq`` once ``events`` are in. Checks their arrival order."""
-        policy = self.query.watermark
-        if policy is None:
-            return {MARK: None}
-        watermark = F.greatest(F.max(MARK), long(self.watermark_ms)).alias(MARK)
-        if not policy.per_event:
-            return policy.feed(events).agg(watermark).first().asDict()
-        last_seq = long(self.journal.latest.get("last_seq"))
-        misplaced = F.count_if(F.col(SEQ).isNull() | (F.col(SEQ) < last_seq)).alias("misplaced")
-        newest = F.greatest(F.max(SEQ), last_seq).alias("last_seq")
-        progress = policy.feed(events).agg(watermark, newest, misplaced).first().asDict()
-        if progress.pop("misplaced"):
-            raise ValueError(f"every row needs a {SEQ} that follows those of earlier batches")
-        return progress
-
-
-def run_to_folder(query: WindowedQuery, events: DataFrame, folder: str) -> WindowedRun:
+    def _step(self, events: DataFrame, flush: bool) -> tuple[Outputs, Progress]:
+        outline = self._outline or self.query.outline(events)
+        resume = Resume(self.progress.settled_ms, self._saved())
+        passes = [
+            partial(self.query.evaluate, events, resume, outline),
+            partial(self.progress.after, events, self.query.watermark, outline and outline.reach),
+        ]
+        result, progress = map_concurrently(events.sparkSession, lambda run: run(), passes)
+
+        side = F.when(F.col(TIME).isNull(), UNTIMED).otherwise(LATE)
+        columns = {LATE: result.late.columns, UNTIMED: result.untimed.columns}
+        outputs: Outputs = {"set-aside": Split(result.set_aside, side, columns)}
+        final = result.states
+        if not flush:
+            states = materialize(result.states, "states").rows
+            closed = F.coalesce(F.col(END) <= long(progress.settled_ms), F.lit(False))
+            final, outputs[STATE] = states.where(closed), states.where(~closed)
+        return outputs | {WINDOWS: self._finished(final, progress)}, progress
+
+    def _finished(self, states: DataFrame, progress: Progress) -> DataFrame:
+        reached = F.col(END) <= long(progress.watermark_ms)
+        return finish(states, self.query.aggregates).withColumn(CLOSED_BY, closed_by(reached))
+
+
+class ProcessorRun(Run):
+    """A run of a custom processor, which gives the rows that it would give on the whole table.
+
+    Events meet the same watermark as on a table. After each batch every key that holds something
+    sees the newest watermark, whether or not it had events.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        keys: Sequence[str],
+        processor: Processor,
+        watermark: WatermarkPolicy,
+        folder: str,
+    ):
+        settings = {"keys": keys, "processor": processor.describe(), "watermark": repr(watermark)}
+        super().__init__(spark, folder, settings)
+        self._keys, self._processor, self._policy = keys, processor, watermark
+
+    def flush(self) -> None:
+        if self._saved() is not None:
+            nothing = self.journal.output(UNTIMED, self.journal.latest["batch_id"]).limit(0)
+            self.process(nothing.withColumn(MARK, long(None)), "flush", flush=True)
+
+    def results(self) -> DataFrame:
+        """All that the processor has emitted."""
+        return self._processor.combine(self.journal.output(RESULTS), self._keys)
+
+    def _step(self, events: DataFrame, flush: bool) -> tuple[Outputs, Progress]:
+        feed = self._policy.feed(events) if self._policy.per_event else events.drop(MARK)
+        passes = [
+            partial(store_stamped, feed, self.progress.settled_ms),
+            partial(self.progress.after, events, self._policy),
+        ]
+        stamped, progress = map_concurrently(events.sparkSession, lambda run: run(), passes)
+        watermark_ms = progress.watermark_ms if flush else progress.settled_ms
+        results, held = advance(
+            stamped, self._keys, self._processor, self._saved(), watermark_ms, flush
+        )
+        late = self._processor.late(stamped, results).drop(WM_BEFORE)
+        outputs: Outputs = {RESULTS: results, LATE: late, UNTIMED: untimed(events)}
+        return outputs if flush else outputs | {STATE: held}, progress
+
+
+def run_to_folder(
+    query: WindowedQuery, events: DataFrame, folder: str, outline: Outline | None = None
+) -> WindowedRun:
     """Run ``query`` over a whole table and flush. Repeating it on the same folder does nothing."""
-    run = WindowedRun(events.sparkSession, query, folder)
+    run = WindowedRun(events.sparkSession, query, folder, outline)
     run.process(events, "all", flush=True)
     return run

@@ -69,12 +69,12 @@ class CappedSessions(Processor):
             begin, end = end, following[end + 1] - 1
 
     def on_watermark(self, watermark_ms: int) -> Iterator[Chunk]:
-        return self._emit([self._close()] if self.due_ms() <= watermark_ms else [])
+        return self._emit([self._close()] if self._due_ms() <= watermark_ms else [])
 
     def flush(self) -> Iterator[Chunk]:
         return self._emit([self._close()])
 
-    def due_ms(self) -> int:
+    def _due_ms(self) -> int:
         """The open session is complete at this time, unless another event comes before it."""
         ends_ms = min(self._last_ms + self._gap_ms, self._first_ms + self._cap_ms)
         return int(ends_ms) if self._sums[0] else LONG_MAX

@@ -10,42 +10,74 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.columns import IS_LATE, SEQ, TIME, WM_BEFORE
-from tideline.functions.times import LONG_MAX
-from tideline.operators.processors import Chunk, Processor, split_by_range
+from tideline.functions.times import LONG_MIN, long
+from tideline.operators.processors import Chunk, HoldingProcessor, split_by_range
 from tideline.operators.running import running_max, running_sum
 
+# Positive in a saved row that stands for so many released events, the last at the row's time.
+_N_RELEASED = "n_released"
 
-class Reorder(Processor):
-    """Holds events until the watermark passes them, then releases them by time and ``seq``.
+
+class Reorder(HoldingProcessor):
+    """Holds events until the watermark has passed them, then releases them by time and ``seq``.
 
     An event that arrives behind the watermark is passed on at once as late. The others get a
-    ``release_no`` from 1 per key and the ``pause_ms`` since the release before.
+    ``release_no`` from 1 per key, the ``pause_ms`` since the release before, and ``released_by``.
     """
 
-    inputs = (SEQ, TIME, WM_BEFORE)
-    output = "seq bigint, event_ms bigint, is_late boolean, release_no bigint, pause_ms bigint"
+    inputs = (SEQ, TIME, WM_BEFORE, _N_RELEASED)
+    output = (
+        "seq bigint, event_ms bigint, is_late boolean, release_no bigint, pause_ms bigint, "
+        "released_by string"
+    )
 
     def start(self, carried: Mapping[str, Any]) -> None:
-        self._n_released = carried.get("n_released", 0)
-        self._last_ms = carried.get("last_ms", 0)
+        self._n_carried = self._n_released = carried.get("n_before", 0)
+        self._last_ms = carried.get("last_ms", LONG_MIN)
         self._seqs = self._times = np.empty(0, np.int64)
 
     def on_events(self, events: Chunk) -> Iterator[Chunk]:
-        late = events[TIME] < events[WM_BEFORE]
-        self._seqs = np.concatenate([self._seqs, events[SEQ][~late]])
-        self._times = np.concatenate([self._times, events[TIME][~late]])
+        late, saved = events[TIME] < events[WM_BEFORE], events[_N_RELEASED] > 0
+        self._n_released += events[_N_RELEASED].sum()
+        self._last_ms = events[TIME][saved].max(initial=self._last_ms)
+        self._seqs = np.concatenate([self._seqs, events[SEQ][~late & ~saved]])
+        self._times = np.concatenate([self._times, events[TIME][~late & ~saved]])
         if n_late := np.count_nonzero(late):
-            nulls = np.ma.masked_all(n_late, np.int64)
-            yield {
-                SEQ: events[SEQ][late],
-                TIME: events[TIME][late],
-                IS_LATE: np.ones(n_late, bool),
-                "release_no": nulls,
-                "pause_ms": nulls,
-            }
+            nulls = dict.fromkeys(("release_no", "pause_ms", "released_by"), np.full(n_late, None))
+            yield {SEQ: events[SEQ][late], TIME: events[TIME][late], IS_LATE: late[late], **nulls}
 
     def on_watermark(self, watermark_ms: int) -> Iterator[Chunk]:
-        due = self._times <= watermark_ms
+        return self._release(self._times < watermark_ms, "watermark")
+
+    def flush(self) -> Iterator[Chunk]:
+        return self._release(np.ones(len(self._times), bool), "flush")
+
+    def held(self) -> Iterator[Chunk]:
+        rows = {
+            SEQ: np.append(self._seqs, LONG_MIN),
+            TIME: np.append(self._times, self._last_ms),
+            WM_BEFORE: np.full(len(self._seqs) + 1, LONG_MIN),
+            _N_RELEASED: np.append(np.zeros_like(self._seqs), self._n_released - self._n_carried),
+        }
+        n_rows = len(self._seqs) + (self._n_released > self._n_carried)
+        yield {name: values[:n_rows] for name, values in rows.items()}
+
+    def prepare(self, events: DataFrame) -> DataFrame:
+        return events.withColumn(_N_RELEASED, long(0))
+
+    def late(self, events: DataFrame, output: DataFrame) -> DataFrame:
+        return events.where(F.col(TIME) < F.col(WM_BEFORE))
+
+    def split(self, events: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Cut along the order of release, so that no held event has to cross a cut."""
+        on_time = F.coalesce(F.col(TIME) >= F.col(WM_BEFORE), F.lit(True))
+        carried = {
+            "n_before": running_sum(F.greatest(on_time.cast("long"), _N_RELEASED)),
+            "last_ms": running_max(F.when(on_time, F.col(TIME))),
+        }
+        return split_by_range(events, keys, [TIME, SEQ], carried)
+
+    def _release(self, due: np.ndarray, reason: str) -> Iterator[Chunk]:
         if not due.any():
             return
         # Events are held in arrival order, which a stable sort keeps between equal times.
@@ -61,19 +93,5 @@ class Reorder(Processor):
             IS_LATE: np.zeros(len(times), bool),
             "release_no": numbers,
             "pause_ms": pauses,
+            "released_by": np.full(len(times), reason, object),
         }
-
-    def flush(self) -> Iterator[Chunk]:
-        return self.on_watermark(LONG_MAX)
-
-    def due_ms(self) -> int:
-        return int(self._times.min(initial=LONG_MAX))
-
-    def split(self, events: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Cut along the order of release, so that no held event has to cross a cut."""
-        on_time = F.coalesce(F.col(TIME) >= F.col(WM_BEFORE), F.lit(True))
-        carried = {
-            "n_released": running_sum(on_time.cast("long")),
-            "last_ms": running_max(F.when(on_time, F.col(TIME))),
-        }
-        return split_by_range(events, keys, [TIME, SEQ], carried)

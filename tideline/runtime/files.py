@@ -63,12 +63,29 @@ class SharedPath:
         return target
 
 
-class TemporaryFolder(SharedPath):
+class NewFolder(SharedPath):
+    """A folder that this object creates. Only from such a folder is anything ever removed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(path)
+        self.make_folder()
+
+    def relocate(self, target: SharedPath) -> None:
+        """Move the folder, and go on standing for it."""
+        self.move_to(target)
+        self.path, self._path = target.path, target._path
+
+    def remove_part(self, name: str) -> None:
+        self._fs.delete((self / name)._path, True)
+
+
+class TemporaryFolder(NewFolder):
     """A new, uniquely named folder that goes away when the application ends, or sooner."""
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent.rstrip('/')}/tideline-{uuid4().hex}")
-        self.make_folder()
         self._fs.deleteOnExit(self._path)
 
     def remove(self) -> None:

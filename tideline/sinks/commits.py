@@ -1,13 +1,15 @@
 """All-or-nothing, repeatable writes on plain Parquet folders.
 
-Every attempt writes to a new folder under ``data/``. It counts only once a small numbered file
-under ``commits/`` names it, so a failed attempt is never seen and nothing is ever overwritten.
-A folder takes one writer at a time.
+Every attempt writes to a new folder under ``attempts/``. It counts once it has been renamed to
+the next number under ``commits/``, so a failed attempt is never seen and nothing is overwritten.
+The newest commit holds all that a writer needs to go on, so a batch costs the same however many
+came before it. A folder takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from typing import Any
 from uuid import uuid4
@@ -15,52 +17,97 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tideline.runtime.files import SharedPath
+from tideline.runtime.files import NewFolder, SharedPath
 
 Commit = dict[str, Any]
 
+_RECORD = "commit.json"
+_DIGITS = 8
+
 
 class IncompatibleState(ValueError):
     """A folder holds results that were made with other settings."""
 
 
 class CommitLog:
-    """The commits of one output folder, oldest first."""
+    """The commits of one output folder, numbered from 0.
+
+    Attributes:
+        size: how many there are.
+        latest: the newest one; empty if there is none.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Mapping[str, Any]):
         self._root = SharedPath(spark, folder)
         self._log = self._root / "commits"
         self._settings = json.loads(json.dumps(settings))
-        self.commits: list[Commit] = [
-            json.loads((self._log / name).read_bytes()) for name in self._log.names()
-        ]
-        if self.commits and self.latest["settings"] != self._settings:
+        self.size = self._count()
+        self.latest: Commit = self.at(self.size - 1) if self.size else {}
+        if self.size and self.latest["settings"] != self._settings:
             raise IncompatibleState(
                 f"{folder} was written with {self.latest['settings']}, not {self._settings}"
             )
 
-    @property
-    def latest(self) -> Commit:
-        """The newest commit; empty if there is none."""
-        return self.commits[-1] if self.commits else {}
+    def at(self, number: int) -> Commit:
+        return json.loads((self._log / folder_name(number) / _RECORD).read_bytes())
 
     def has(self, batch_id: int | str) -> bool:
-        return any(commit["batch_id"] == batch_id for commit in self.commits)
+        if isinstance(batch_id, str):
+            return batch_id in self.latest.get("named_batches", ())
+        return any(low <= batch_id <= high for low, high in self.latest.get("batch_ranges", ()))
 
-    def new_attempt(self) -> str:
-        """An unused folder, relative to the root so that the root can be moved."""
-        return f"data/{len(self.commits):08d}-{uuid4().hex[:12]}"
+    def number_of(self, batch_id: int | str) -> int:
+        """The commit that holds a batch. Recent ones are found soonest."""
+        return next(n for n in reversed(range(self.size)) if self.at(n)["batch_id"] == batch_id)
 
-    def path(self, relative: str) -> str:
-        return f"{self._root.path}/{relative}"
+    def new_attempt(self) -> NewFolder:
+        return NewFolder(self._root.spark, f"{self._root.path}/attempts/{uuid4().hex}")
 
     def read(self, folders: Sequence[str], schema: Mapping[str, Any]) -> DataFrame:
-        """Read committed folders with a schema saved as ``StructType.jsonValue()``."""
+        """Read folders below ``commits/`` with a schema saved as ``StructType.jsonValue()``."""
         reader = self._root.spark.read.schema(StructType.fromJson(schema))
-        return reader.parquet(*map(self.path, folders))
-
-    def commit(self, batch_id: int | str, **facts: Any) -> Commit:
-        record = {"batch_id": batch_id, "settings": self._settings, **facts}
-        self._log.publish(f"{len(self.commits):08d}.json", json.dumps(record).encode())
-        self.commits.append(record)
-        return record
+        return reader.parquet(*(f"{self._log.path}/{folder}" for folder in folders))
+
+    def every_commit(self) -> str:
+        """A pattern for ``read`` that matches the commits so far and no later one."""
+        limit = folder_name(self.size)
+        below = (
+            f"{limit[:place]}[0-{int(digit) - 1}]{'?' * (_DIGITS - place - 1)}"
+            for place, digit in enumerate(limit)
+            if digit != "0"
+        )
+        return "{" + ",".join(below) + "}"
+
+    def commit(self, batch_id: int | str, attempt: NewFolder | None = None, **facts: Any) -> None:
+        """Make an attempt's files visible, together with ``facts``."""
+        record = {"batch_id": batch_id, "settings": self._settings, **self._seen(batch_id), **facts}
+        attempt = attempt or self.new_attempt()
+        attempt.publish(_RECORD, json.dumps(record).encode())
+        attempt.relocate(self._log.make_folder() / folder_name(self.size))
+        self.size, self.latest = self.size + 1, record
+
+    def _count(self) -> int:
+        """Find the first free number by doubling and halving, without listing the folder."""
+
+        def is_free(number: int) -> bool:
+            return not (self._log / folder_name(number)).exists()
+
+        bound = 0
+        while not is_free(bound):
+            bound = 2 * bound + 1
+        return bisect_left(range(bound), True, (bound + 1) // 2, key=is_free)
+
+    def _seen(self, batch_id: int | str) -> dict[str, list]:
+        """The ids so far. A stream's are consecutive and so take one range."""
+        names, ranges = self.latest.get("named_batches", []), self.latest.get("batch_ranges", [])
+        if isinstance(batch_id, str):
+            names = [*names, batch_id]
+        elif ranges and ranges[-1][1] == batch_id - 1:
+            ranges = [*ranges[:-1], [ranges[-1][0], batch_id]]
+        else:
+            ranges = [*ranges, [batch_id, batch_id]]
+        return {"named_batches": names, "batch_ranges": ranges}
+
+
+def folder_name(number: int) -> str:
+    return f"{number:0{_DIGITS}d}"

@@ -3,46 +3,97 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
+from tideline.runtime.files import NewFolder
 from tideline.runtime.scratch import write_counted
 from tideline.runtime.session import map_concurrently
-from tideline.sinks.commits import Commit, CommitLog
+from tideline.sinks.commits import CommitLog, folder_name
+
+# The output that each batch replaces instead of adding to it.
+STATE = "state"
+
+_OUTPUT = "journal_output"
+
+
+class Split(NamedTuple):
+    """Rows for several outputs, to be written in one pass.
+
+    ``output`` names each row's output, and ``columns`` lists what each output holds.
+    """
+
+    rows: DataFrame
+    output: Column
+    columns: Mapping[str, Sequence[str]]
 
 
 class Journal(CommitLog):
-    """Several named Parquet outputs, such as windows and late events, under one commit log."""
+    """Several named Parquet outputs, such as windows and late events, under one commit log.
 
-    def write(self, outputs: Mapping[str, DataFrame]) -> dict[str, Any]:
-        """Write the outputs side by side. Pass the result to ``commit`` as ``outputs``."""
+    A ``STATE`` that this object wrote is removed once the next commit has superseded it.
+    """
+
+    _previous: NewFolder | None = None
+
+    def write(self, outputs: Mapping[str, DataFrame | Split]) -> dict[str, Any]:
+        """Write the outputs side by side. Pass the result on to ``commit`` as keywords."""
         attempt = self.new_attempt()
 
-        def write_one(name: str) -> dict[str, Any]:
-            folder = f"{attempt}/{name}"
-            n_rows = write_counted(outputs[name], self.path(folder))
-            return {"folder": folder, "schema": outputs[name].schema.jsonValue(), "n_rows": n_rows}
+        def write_one(name: str) -> dict[str, tuple[DataFrame, int]]:
+            rows = outputs[name]
+            if isinstance(rows, Split):
+                return _write_split(rows, attempt, name)
+            return {name: (rows, write_counted(rows, (attempt / name).path))}
+
+        parts = {name: {**part, "n_rows": 0} for name, part in self._parts().items()}
+        for written in map_concurrently(attempt.spark, write_one, outputs):
+            for name, (rows, n_rows) in written.items():
+                sizes = {"n_rows": n_rows, "n_so_far": self.count(name) + n_rows}
+                parts[name] = {"schema": rows.schema.jsonValue(), **sizes}
+        return {"attempt": attempt, "outputs": parts}
 
-        spark = next(iter(outputs.values())).sparkSession
-        return dict(zip(outputs, map_concurrently(spark, write_one, outputs)))
+    def commit(self, batch_id: int | str, attempt: NewFolder | None = None, **facts: Any) -> None:
+        super().commit(batch_id, attempt, **facts)
+        if self._previous is not None:
+            self._previous.remove_part(STATE)
+        self._previous = attempt
 
     def append(self, batch_id: int | str, outputs: Mapping[str, DataFrame]) -> None:
         """Write and commit, unless this batch has been committed before."""
         if not self.has(batch_id):
-            self.commit(batch_id, outputs=self.write(outputs))
+            self.commit(batch_id, **self.write(outputs))
 
-    def output(self, name: str, commits: Sequence[Commit] | None = None) -> DataFrame:
-        """The committed rows of one output, from all commits or the given ones."""
-        parts = self._parts(name, self.commits if commits is None else commits)
-        if not parts:
+    def output(self, name: str, batch_id: int | str | None = None) -> DataFrame:
+        """The committed rows of one output, from all batches or the given one."""
+        commits = self.every_commit() if batch_id is None else folder_name(self.number_of(batch_id))
+        if name not in self._parts():
             raise LookupError(f"no {name!r} output has been committed")
-        return self.read([part["folder"] for part in parts], parts[-1]["schema"])
+        return self.read([f"{commits}/{name}"], self._parts()[name]["schema"])
+
+    def state(self) -> DataFrame:
+        """The ``STATE`` that the last batch left."""
+        return self.output(STATE, self.latest.get("batch_id"))
 
     def count(self, name: str) -> int:
         """How many rows of one output are committed, without reading them."""
-        return sum(part["n_rows"] for part in self._parts(name, self.commits))
+        return self._parts().get(name, {}).get("n_so_far", 0)
+
+    def _parts(self) -> dict[str, dict[str, Any]]:
+        return self.latest.get("outputs", {})
+
 
-    @staticmethod
-    def _parts(name: str, commits: Sequence[Commit]) -> list[dict[str, Any]]:
-        return [commit["outputs"][name] for commit in commits if name in commit["outputs"]]
+def _write_split(split: Split, attempt: NewFolder, name: str) -> dict[str, tuple[DataFrame, int]]:
+    observation = Observation()
+    counts = (F.count_if(F.col(_OUTPUT) == output).alias(output) for output in split.columns)
+    rows = split.rows.withColumn(_OUTPUT, split.output).observe(observation, *counts)
+    rows.write.partitionBy(_OUTPUT).parquet((attempt / name).path)
+    for output in split.columns:
+        (attempt / name / f"{_OUTPUT}={output}").make_folder().move_to(attempt / output)
+    attempt.remove_part(name)
+    return {
+        output: (split.rows.select(*columns), observation.get[output])
+        for output, columns in split.columns.items()
+    }

@@ -2,35 +2,33 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
+from itertools import accumulate
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.columns import END, START
 from tideline.functions.aggregates import Aggregates, finish, kinds, maximum, total
-from tideline.functions.times import WEEK_MS, floor_div, long, steps_covering
+from tideline.functions.times import LONG_MIN, WEEK_MS, long
 from tideline.functions.windows import Session, Windows, require_at_least
 from tideline.operators.states import merge_states, partial_states
-from tideline.runtime.files import SharedPath
-from tideline.sinks.commits import CommitLog
+from tideline.runtime.scratch import materialize, scratch_scope
+from tideline.sinks.shards import Extent, Shards, extents, time_shard
 
 # Stored with every row: the version that last changed it, and how many stored rows went into it.
 _VERSION = "version"
 _N_ABSORBED = "n_absorbed"
-_SHARD = "shard"
-
-# Shard numbers wrap, which bounds the size of a commit whatever times the data holds.
-MAX_SHARDS = 4096
 
 
 class WindowTable:
-    """Mergeable states per key and window, sharded by window start.
+    """Mergeable states per key and window, sharded by key and by window start.
 
     A load reads and rewrites only the shards that it touches, and never the old events. It takes
     effect at once or not at all, and applying it again under the same id changes nothing.
     Opening the table with other keys, windows or aggregates raises ``IncompatibleState``.
+    The last ``keep_versions`` versions stay readable.
     """
 
     def __init__(
@@ -41,17 +39,20 @@ class WindowTable:
         windows: Windows,
         aggregates: Aggregates,
         shard_ms: int = WEEK_MS,
+        n_key_buckets: int = 4,
+        keep_versions: int = 2,
     ):
-        require_at_least(1, shard_ms=shard_ms)
+        require_at_least(1, shard_ms=shard_ms, n_key_buckets=n_key_buckets)
         self.keys, self.windows, self.aggregates = keys, windows, aggregates
-        self._spark, self._shard_ms = spark, shard_ms
+        bucket = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(n_key_buckets))
+        self._shard = F.concat_ws("-", bucket, time_shard(shard_ms))
         settings = {
             "keys": keys,
             "windows": repr(windows),
             "aggregates": kinds(aggregates),
-            "shard_ms": shard_ms,
+            "shards": [n_key_buckets, shard_ms],
         }
-        self.log = CommitLog(spark, folder, settings)
+        self.log = Shards(spark, folder, settings, keep_versions)
 
     def upsert(self, events: DataFrame, load_id: int | str, **facts: Any) -> None:
         """Fold events into the table. ``facts`` are saved in the same commit.
@@ -61,26 +62,21 @@ class WindowTable:
         if self.log.has(load_id):
             return
         rows = partial_states(events, self.keys, self.windows, self.aggregates).withColumns(
-            {_VERSION: long(len(self.log.commits)), _N_ABSORBED: long(0)}
+            {_VERSION: long(self.log.size), _N_ABSORBED: long(0)}
         )
-        shards = dict(self.log.latest.get("shards", {}))
-        if shards:
-            touched = [shards.pop(shard) for shard in self._touched(rows) if shard in shards]
-            stored = self.log.read(touched, self.log.latest["schema"])
-            rows = rows.unionByName(stored.withColumn(_N_ABSORBED, long(1)))
-
-        lineage = {_VERSION: maximum(_VERSION), _N_ABSORBED: total(_N_ABSORBED)}
-        rows = merge_states(rows, self.keys, self.windows, {**self.aggregates, **lineage})
-        attempt = self.log.new_attempt()
-        target = SharedPath(self._spark, self.log.path(attempt))
-        sharded = rows.withColumn(_SHARD, self._shard_of(START)).hint("rebalance", _SHARD)
-        sharded.write.partitionBy(_SHARD).parquet(target.path)
-        shards |= {name: f"{attempt}/{name}" for name in target.names()}
-        self.log.commit(load_id, shards=shards, schema=rows.schema.jsonValue(), **facts)
+        with scratch_scope(events.sparkSession):
+            touched = set()
+            if self.log.extents():
+                rows = materialize(rows, "partials").rows
+                touched = self._touched(extents(rows, self._shard))
+                rows = rows.unionByName(self.log.rows(touched).withColumn(_N_ABSORBED, long(1)))
+            lineage = {_VERSION: maximum(_VERSION), _N_ABSORBED: total(_N_ABSORBED)}
+            rows = merge_states(rows, self.keys, self.windows, {**self.aggregates, **lineage})
+            self.log.replace(load_id, touched, rows, self._shard, **facts)
 
     def states(self, version: int = -1) -> DataFrame:
         """The mergeable states, as they are now or were after an earlier load, counted from 0."""
-        return self._rows(version).drop(_VERSION, _N_ABSORBED)
+        return self.log.rows(version=version).drop(_VERSION, _N_ABSORBED)
 
     def results(self, version: int = -1) -> DataFrame:
         """The finished aggregates, as they are now or were after an earlier load."""
@@ -92,33 +88,25 @@ class WindowTable:
         ``row_state`` is ``inserted``, ``updated`` or ``unchanged``. ``n_absorbed`` counts the rows
         of the previous version that the row contains: two or more where sessions were bridged.
         """
-        unchanged = F.col(_VERSION) < len(self.log.commits) - 1
+        unchanged = F.col(_VERSION) < self.log.size - 1
         n_absorbed = F.when(unchanged, 1).otherwise(F.col(_N_ABSORBED))
         state = F.when(unchanged, "unchanged").when(n_absorbed > 0, "updated").otherwise("inserted")
-        rows = self._rows(-1).withColumns({"row_state": state, _N_ABSORBED: n_absorbed})
+        rows = self.log.rows().withColumns({"row_state": state, _N_ABSORBED: n_absorbed})
         return finish(rows.drop(_VERSION), self.aggregates)
 
-    def _rows(self, version: int) -> DataFrame:
-        if not self.log.commits:
-            raise LookupError("no load has been committed")
-        commit = self.log.commits[version]
-        return self.log.read(list(commit["shards"].values()), commit["schema"])
-
-    def _shard_of(self, time: Column | str) -> Column:
-        return F.pmod(floor_div(time, self._shard_ms), MAX_SHARDS)
-
-    def _touched(self, new: DataFrame) -> list[str]:
-        """The shards that hold a row which the new states could change, or will receive one."""
-        if isinstance(self.windows, Session):
-            # A session lies in the shard of its start but can reach into later ones.
-            covered = F.explode(steps_covering(START, END, self._shard_ms))
-            numbers = self._shards_in(new.withColumn("_time", covered), "_time")
-            stored = self._rows(-1).withColumn("_time", covered)
-            reaching = stored.where(self._shard_of("_time").isin(numbers))
-            numbers |= self._shards_in(reaching, START)
-        else:
-            numbers = self._shards_in(new, START)
-        return [f"{_SHARD}={number}" for number in sorted(numbers)]
-
-    def _shards_in(self, rows: DataFrame, time: str) -> set[int]:
-        return set(rows.agg(F.collect_set(self._shard_of(time))).first()[0])
+    def _touched(self, new: dict[str, Extent]) -> set[str]:
+        """The shards that will receive a new state, or hold a session that one could overlap."""
+        touched, stored = set(new), self.log.extents()
+        for bucket in set(map(_bucket, new)) if isinstance(self.windows, Session) else ():
+            starts, ends = zip(*sorted(new[name] for name in new if _bucket(name) == bucket))
+            reach = list(accumulate(ends, max, initial=LONG_MIN))
+            touched |= {
+                name
+                for name, (start_ms, end_ms) in stored.items()
+                if _bucket(name) == bucket and reach[bisect_left(starts, end_ms)] > start_ms
+            }
+        return touched
+
+
+def _bucket(shard: str) -> str:
+    return shard.partition("-")[0]

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.columns import TIME
 from tideline.runtime.scratch import materialize, scratch_scope
+from tideline.runtime.session import ship_package
 from tideline.sinks.journal import Journal
+from tideline.sources.oversized_json import reduced
 
 MESSAGE_ID = "message_id"
 STATUS = "status"
@@ -20,6 +23,9 @@ _QUARANTINE = "quarantine"
 _MEMBERS = "array<struct<zone: variant, fare: variant, event_ms: variant>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The JVM's parser refuses numbers of over 1,000 digits, deep nesting and very long names.
+_WITHIN_PARSER_LIMITS = 1000
+
 
 def validate_messages(messages: DataFrame) -> DataFrame:
     """Add ``status`` and, where it is ``ok``, the ``zone_key``, ``fare`` and ``event_ms``.
@@ -28,13 +34,15 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     64-bit integer ``event_ms``. Other members are ignored; of repeated ones the last counts. The
     status names the first failure: ``malformed``, ``bad_time``, ``bad_zone`` or ``bad_fare``.
     """
+    return _second_opinion(_parse(messages))
+
+
+def _parse(messages: DataFrame, payload: str = "payload") -> DataFrame:
     # Spark's parser stops after the first value and would accept anything behind it. So the
     # payload is parsed as the first of two array elements, the second being a seal made from its
     # hash, which text in the payload cannot imitate.
-    seal = F.xxhash64("payload")
-    sealed = F.concat(
-        F.lit("["), "payload", F.lit(',{"event_ms":'), seal.cast("string"), F.lit("}]")
-    )
+    seal = F.xxhash64(payload)
+    sealed = F.concat(F.lit("["), payload, F.lit(',{"event_ms":'), seal.cast("string"), F.lit("}]"))
     parsed = F.col("_parsed")
     body = F.get(parsed, 0)
     intact = (F.size(parsed) == 2) & (F.get(parsed, 1)["event_ms"].try_cast("long") == seal)
@@ -62,6 +70,20 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def _second_opinion(parsed: DataFrame) -> DataFrame:
+    """Judge again, cut down to their members, the payloads that may have met a parser limit."""
+    suspect = (F.col(STATUS) == "malformed") & (F.length("payload") > _WITHIN_PARSER_LIMITS)
+
+    @F.arrow_udf("string")
+    def cut_down(payloads: pa.Array) -> pa.Array:
+        texts = payloads.fill_null("").to_pylist()
+        return pa.array([reduced(text, ("zone", "fare", TIME)) for text in texts], pa.string())
+
+    ship_package(parsed.sparkSession)
+    again = _parse(parsed.where(suspect).withColumn("_small", cut_down("payload")), "_small")
+    return parsed.where(_fails(suspect)).unionByName(again.drop("_small"))
+
+
 class MessageStore:
     """Good events and quarantined messages in one folder, each ``message_id`` stored once."""
 
@@ -74,12 +96,11 @@ class MessageStore:
         Rows with one id must be copies. Repeating a batch id stores nothing and returns what that
         batch stored the first time.
         """
-        batch_id = f"load-{len(self._journal.commits)}" if batch_id is None else batch_id
+        batch_id = f"load-{self._journal.size}" if batch_id is None else batch_id
         if not self._journal.has(batch_id):
             with scratch_scope(messages.sparkSession):
                 self._journal.append(batch_id, self._sort_out(messages))
-        commits = [commit for commit in self._journal.commits if commit["batch_id"] == batch_id]
-        return self._journal.output(_EVENTS, commits)
+        return self._journal.output(_EVENTS, batch_id)
 
     def events(self) -> DataFrame:
         return self._journal.output(_EVENTS)
@@ -91,15 +112,16 @@ class MessageStore:
     def _sort_out(self, messages: DataFrame) -> dict[str, DataFrame]:
         good = F.col(STATUS) == OK
         # Validating first means that the payloads of good messages are never shuffled.
-        checked = validate_messages(messages).withColumn("payload", F.when(~good, F.col("payload")))
+        checked = _parse(messages).withColumn("payload", F.when(~good, F.col("payload")))
         fresh = materialize(self._unseen(checked.distinct(), messages), "messages").rows
+        fresh = _second_opinion(fresh)
         return {
             _EVENTS: fresh.where(good).drop("payload", STATUS),
             _QUARANTINE: fresh.where(~good).select(*messages.columns, STATUS),
         }
 
     def _unseen(self, checked: DataFrame, messages: DataFrame) -> DataFrame:
-        if not self._journal.commits:
+        if not self._journal.size:
             return checked
         # Ids are log positions, so Parquet statistics skip most of the history.
         low, high = messages.agg(F.min(MESSAGE_ID), F.max(MESSAGE_ID)).first()

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import math
 import time
+from collections import Counter
+from collections.abc import Mapping
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.times import long
-from tideline.plans.run import LATE, OPEN, WINDOWS, WindowedRun
-from tideline.sinks.journal import Journal
+from tideline.plans.run import LATE, WINDOWS, WindowedRun
+from tideline.sinks.journal import STATE, Journal
 
-# Latency percentiles cover this many of the latest batches.
-LATENCY_HISTORY = 1000
+# Latencies are recorded to this many digits, so a count per value covers a run of any length.
+LATENCY_DIGITS = 3
 
 _HEALTH = "health"
 
@@ -32,10 +34,10 @@ class HealthMonitor:
             return
         started = time.monotonic()
         self._run.process(events, batch_id)
-        latency_ms = (time.monotonic() - started) * 1000
+        latency_ms = float(f"{(time.monotonic() - started) * 1000:.{LATENCY_DIGITS}g}")
 
-        earlier = [commit["latency_ms"] for commit in self._journal.commits[1 - LATENCY_HISTORY :]]
-        p50_ms, p99_ms = np.percentile([*earlier, latency_ms], [50, 99], method="inverted_cdf")
+        latencies = Counter(dict(self._journal.latest.get("latencies", ())))
+        latencies[latency_ms] += 1
         written = self._run.journal.latest["outputs"]
         watermark = long(self._run.watermark_ms)
         figures = {
@@ -44,17 +46,23 @@ class HealthMonitor:
             "events_per_s": F.try_divide(F.count("*") * 1000, F.lit(latency_ms)),
             "watermark_ms": watermark,
             "watermark_lag_ms": F.max(self._arrival) - watermark,
-            "n_open_windows": long(written[OPEN]["n_rows"]),
+            "n_open_windows": long(written[STATE]["n_rows"]),
             "n_published": long(written[WINDOWS]["n_rows"]),
             "n_late": long(written[LATE]["n_rows"]),
             "latency_ms": F.lit(latency_ms),
-            "p50_latency_ms": F.lit(float(p50_ms)),
-            "p99_latency_ms": F.lit(float(p99_ms)),
+            "p50_latency_ms": F.lit(percentile_of(latencies, 50)),
+            "p99_latency_ms": F.lit(percentile_of(latencies, 99)),
         }
         row = events.agg(*(figure.alias(name) for name, figure in figures.items()))
-        outputs = self._journal.write({_HEALTH: row})
-        self._journal.commit(batch_id, outputs=outputs, latency_ms=latency_ms)
+        facts = self._journal.write({_HEALTH: row})
+        self._journal.commit(batch_id, **facts, latencies=sorted(latencies.items()))
 
     def table(self) -> DataFrame:
-        """One row per batch so far."""
+        """One row per batch so far. Its percentiles cover every batch up to that one."""
         return self._journal.output(_HEALTH)
+
+
+def percentile_of(counts: Mapping[float, int], percent: int) -> float:
+    """The nearest-rank percentile of values that are given with how often they occur."""
+    rank = math.ceil(percent * sum(counts.values()) / 100)
+    return next(value for value in sorted(counts) if (rank := rank - counts[value]) <= 0)

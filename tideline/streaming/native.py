@@ -22,15 +22,20 @@ CLOCK = "_clock"
 # Spark's watermark starts at 1970 and would drop anything older, so the clock runs this far ahead.
 CLOCK_OFFSET_MS = 1_000_000 * DAY_MS
 
-# An event at this time, in the year 33658, closes every window before it and so flushes a stream.
-# Its own window never closes. The stream can take no input after it.
-END_OF_INPUT_MS = 10**15
+# The event times that the clock can show: from the year -768 to about the year 287,000.
+CLOCK_TIMES_MS = range(-CLOCK_OFFSET_MS, 9 * 10**15)
 
 
 def with_clock(stream: DataFrame, lateness_ms: int) -> DataFrame:
-    """Keep the timed events and let Spark's watermark trail them by ``lateness_ms``."""
+    """Keep the timed events and let Spark's watermark trail them by ``lateness_ms``.
+
+    A time outside ``CLOCK_TIMES_MS`` stops the stream with an error rather than being lost.
+    """
     require_at_least(0, lateness_ms=lateness_ms)
-    clock = F.timestamp_millis(F.col(TIME) + CLOCK_OFFSET_MS)
+    fits = F.col(TIME).between(CLOCK_TIMES_MS[0], CLOCK_TIMES_MS[-1])
+    complaint = F.concat(F.lit("a timestamp cannot hold this time; use start_windowed: "), TIME)
+    time = F.when(~fits, F.raise_error(complaint)).otherwise(F.col(TIME))
+    clock = F.timestamp_millis(time + CLOCK_OFFSET_MS)
     return timed(stream).withColumn(CLOCK, clock).withWatermark(CLOCK, _duration(lateness_ms))
 
 

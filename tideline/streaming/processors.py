@@ -1,93 +1,31 @@
-"""Running a custom processor on a stream, with its state in Spark's state store."""
+"""Running a custom processor on a stream, under the same watermark as on a table."""
 
 from __future__ import annotations
 
-import pickle
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import StreamingQuery
 
-from tideline.columns import TIME, WM_BEFORE
-from tideline.functions.times import LONG_MIN
-from tideline.functions.windows import timed
-from tideline.operators.processors import Processor, to_arrays
-from tideline.runtime.session import ship_package
-from tideline.streaming.native import CLOCK, CLOCK_OFFSET_MS, with_clock
+from tideline.operators.processors import Processor
+from tideline.operators.watermarks import WatermarkPolicy
+from tideline.plans.run import ProcessorRun
+from tideline.streaming.lossless import checkpoint_of
+from tideline.streaming.start import start_batches
 
-# Any time from here on, the year 5138, ends the input. Later ones would not fit a Python datetime.
-_END_MS = 10**14
 
-
-def process_stream(
-    stream: DataFrame, keys: Sequence[str], processor: Processor, lateness_ms: int
-) -> DataFrame:
-    """Run ``processor`` over each key of a stream, for writing in append mode.
-
-    The watermark is Spark's, so it moves between batches. Late events still reach the processor.
-    An event at ``END_OF_INPUT_MS`` is not passed on, but flushes every key. Keys are not split:
-    one key's share of a micro-batch must fit a task, and the processor's attributes must pickle.
-    """
-    columns = dict.fromkeys([*keys, TIME, *processor.order_by, *processor.inputs])
-    columns.pop(WM_BEFORE, None)
-    # Spark drops rows whose watermarked column is late. A window that never ends is never late.
-    never_late = F.window(CLOCK, f"{2 * _END_MS} milliseconds")
-    output = StructType([*stream.select(*keys).schema, *StructType.fromDDL(processor.output)])
-    events = timed(processor.prepare(stream)).withColumn(TIME, F.least(TIME, F.lit(_END_MS)))
-    ship_package(stream.sparkSession)
-    return (
-        with_clock(events, lateness_ms)
-        .select(*columns, never_late)
-        .groupBy(*keys)
-        .applyInPandasWithState(
-            partial(_advance, processor, to_arrow_schema(output), _END_MS - lateness_ms),
-            output,
-            "attributes binary",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-    )
-
-
-def _advance(
+def start_processor(
+    stream: DataFrame,
+    keys: Sequence[str],
     processor: Processor,
-    schema: pa.Schema,
-    final_ms: int,
-    key: tuple,
-    frames: Iterator[pd.DataFrame],
-    state: GroupState,
-) -> Iterator[pd.DataFrame]:
-    clock_ms = state.getCurrentWatermarkMs()
-    watermark_ms = clock_ms - CLOCK_OFFSET_MS if clock_ms else LONG_MIN
-    processor.start({})
-    if state.exists:
-        vars(processor).update(pickle.loads(state.get[0]))
-
-    chunks = list(processor.on_watermark(watermark_ms))
-    if not state.hasTimedOut:
-        rows = pd.concat(frames).sort_values(list(processor.order_by))
-        rows = rows[rows[TIME] < _END_MS].assign(**{WM_BEFORE: np.int64(watermark_ms)})
-        if len(rows):
-            events = {name: rows[name].to_numpy() for name in processor.inputs}
-            chunks += processor.on_events(events)
-
-    if watermark_ms >= final_ms:
-        chunks += processor.flush()
-        state.remove()
-    else:
-        state.update((pickle.dumps(vars(processor)),))
-        # A timer fires once the watermark is strictly beyond it.
-        wake_ms = min(processor.due_ms(), final_ms) + CLOCK_OFFSET_MS - 1
-        state.setTimeoutTimestamp(max(wake_ms, clock_ms))
-
-    if chunks:
-        values = to_arrays(chunks, pa.schema(list(schema)[len(key) :]))
-        constants = [pa.repeat(pa.scalar(*part), len(values[0])) for part in zip(key, schema.types)]
-        yield pa.table([*constants, *values], schema.names).to_pandas(integer_object_nulls=True)
+    watermark: WatermarkPolicy,
+    folder: str,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Start ``processor`` on a stream in ``seq`` order, or resume it from what ``folder`` holds.
+
+    Read the results, and flush after the last input, with a ``ProcessorRun`` on the same folder.
+    No event time has a special meaning; only that call ends the input.
+    """
+    run = ProcessorRun(stream.sparkSession, keys, processor, watermark, folder)
+    return start_batches(stream, run.process, checkpoint_of(folder), available_now)

@@ -18,16 +18,19 @@ def start_deduplicated(
 ) -> StreamingQuery:
     """Upsert into ``table`` the first arrival of each id, from a stream in ``seq`` order.
 
-    Events with a null id all count. Retries may differ from the original, and ``dropDuplicates``
-    would keep any one of them within a batch. So the state store keeps the smallest ``seq`` of
-    each id instead, which also combines a much-retried id before the shuffle. Ids never expire.
+    Events with a null id all count and leave no state. Retries may differ from the original, and
+    ``dropDuplicates`` would keep any one of them within a batch. So the state store keeps the
+    smallest ``seq`` of each id instead, which also combines a much-retried id before the shuffle.
+    Ids never expire.
     """
-    anonymous = F.when(F.col(id_column).isNull(), F.col(SEQ)).alias("_anonymous")
+    anonymous = F.col(id_column).isNull()
     others = [name for name in stream.columns if name not in (id_column, SEQ)]
     firsts = (
-        stream.groupBy(id_column, anonymous)
+        stream.where(~anonymous)
+        .groupBy(id_column)
         .agg(F.min(F.struct(SEQ, *others)).alias("_first"), F.max(SEQ).alias("_latest"))
         .select(id_column, "_first.*", "_latest")
+        .unionByName(stream.where(anonymous).withColumn("_latest", F.col(SEQ)))
     )
 
     @scratch_scope(stream.sparkSession)

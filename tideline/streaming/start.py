@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tideline.runtime.scratch import is_local
 from tideline.runtime.session import SHUFFLE_PARTITIONS, fallback_settings
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -45,8 +46,10 @@ def start_appending(stream: DataFrame, path: str, checkpoint: str) -> StreamingQ
 
 def _start(stream: DataFrame, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     spark = stream.sparkSession
-    # State partitions are never coalesced, so Spark's default of 200 fits few clusters.
-    partitions = {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
+    # State partitions are never coalesced, so Spark's default of 200 is too many for one machine.
+    # They are also fixed for good, so the cores that a cluster has just now are no guide.
+    cores = str(spark.sparkContext.defaultParallelism)
+    partitions = {SHUFFLE_PARTITIONS: cores} if is_local(spark) else {}
     # A query copies the session's settings as it starts.
     with fallback_settings(spark, STREAM_SETTINGS | partitions):
         return writer.option("checkpointLocation", checkpoint).start()
