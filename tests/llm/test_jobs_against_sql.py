@@ -2,6 +2,7 @@ import pytest
 
 from tests.comparing import assert_rows
 from tideline.llm import jobs, specifications
+from tideline.llm.__main__ import main
 
 
 @pytest.mark.parametrize(
@@ -26,3 +27,9 @@ def test_the_language_model_reports_its_baseline_and_beats_it(spark, data_dir, c
     assert_rows(found.select(*expected.columns), expected.fetchall())
     score, base_score = found.where("held_out").groupBy().sum("score", "base_score").first()
     assert score > base_score
+
+
+def test_the_command_writes_a_jobs_result(spark, data_dir, corpus, folder):
+    main(["benchmark_contamination", data_dir, "--output", folder])
+    expected = corpus.sql(specifications.BENCHMARK_CONTAMINATION)
+    assert_rows(spark.read.parquet(folder), expected.fetchall())
