@@ -12,7 +12,7 @@ from tests.brute_force import Event, as_table, messy_feed, with_watermarks
 from tests.comparing import assert_rows
 from tideline import HoldBack, Session, Sliding, Supplied, Tumbling, WindowedQuery, interleave
 from tideline.functions.aggregates import count, measures, total
-from tideline.operators import lateness, watermarked_sessions
+from tideline.operators import lateness, rescues
 from tideline.operators.audit import balance
 from tideline.operators.intervals import join_periods, peak_overlap
 from tideline.operators.sessions import label_sessions
@@ -118,7 +118,7 @@ def test_too_many_window_ends_to_broadcast(spark, finely_split, monkeypatch):
 
 @pytest.mark.parametrize("queue_rows", [60, 1000])
 def test_a_backlog_sent_newest_first_is_rescued_from_queue_to_queue(spark, monkeypatch, queue_rows):
-    monkeypatch.setattr(watermarked_sessions, "QUEUE_ROWS", queue_rows)
+    monkeypatch.setattr(rescues, "QUEUE_ROWS", queue_rows)
     rng = random.Random(10)
     times = [0, 50, *(-30 * i - rng.randrange(60) for i in range(300)), -(10**6)]
     events = [Event(seq, "z", 1.0, time) for seq, time in enumerate(times)]

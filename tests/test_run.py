@@ -1,5 +1,6 @@
 """Running batch by batch: resuming, repeating, crashing and flushing."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -101,6 +102,8 @@ def test_an_attempt_that_wrote_but_did_not_commit_is_never_seen(spark, folder):
     for _ in range(2):
         run = run_to_folder(sums(Tumbling(1000)), events, folder)
     assert (run.windows().count(), run.late().count()) == (2, 1)
+    reported = json.loads(Path(folder, "summary.json").read_text())
+    assert reported == {"n_windows": 2, "n_late": 1, "n_untimed": 0}
 
 
 @pytest.mark.parametrize("windows", [Sliding(300, 100), Session(90)], ids=repr)

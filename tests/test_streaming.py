@@ -14,6 +14,7 @@ from tideline.functions.times import long
 from tideline.plans.run import ProcessorRun
 from tideline.processors.capped_sessions import CappedSessions
 from tideline.processors.reorder import Reorder
+from tideline.streaming.health import percentile_of
 from tideline.streaming.native import CLOCK, closed_windows, with_clock
 from tideline.streaming.processors import start_processor
 from tideline.streaming.replay import Replay
@@ -122,6 +123,11 @@ def test_a_cancelled_run_drains_what_has_arrived_and_flushes(spark, folder):
     assert_rows(run.late().select("seq"), [(2,)])
 
 
+def test_latency_percentiles_cover_a_run_of_any_length():
+    counts = {900.0: 1001, 10.0: 50_000, 20.0: 48_999}
+    assert (percentile_of(counts, 50), percentile_of(counts, 99)) == (10.0, 900.0)
+
+
 def test_starting_a_stream_leaves_the_sessions_settings_as_they_were(spark, folder):
     before = spark.conf.getAll
     replay = Replay(spark.range(0), long(0), folder)

@@ -33,24 +33,22 @@ _LIMIT = "_limit"
 _ENTRY = "_entry"
 
 
-def chained_rescues(events: DataFrame, session: Sequence[str]) -> DataFrame | None:
+def chained_rescues(events: DataFrame, n_events: int, session: Sequence[str]) -> DataFrame:
     """The ``seq`` of events that join, among them all that end before their session's ``ORIGIN``.
 
-    Only sessions in which a direct rescue brings another event within reach are looked at in
-    order. Returns None if there is no such session.
+    Only sessions in which a direct rescue brings another event within reach are walked.
     """
     reaching = events.where(F.col(START) < F.col(ORIGIN)).select(*session, ORIGIN, SEQ, START, END)
     direct = F.col(END) > F.col(ORIGIN)
     in_reach = F.min(F.when(direct, F.col(START))) < F.max(F.when(~direct, F.col(END)))
     verdicts = reaching.groupBy(*session).agg(in_reach.alias("_open"))
     doubtful = join_on_keys(reaching, verdicts.where("_open"), session, "left_semi")
-    doubtful, n_rows = materialize(doubtful, "doubtful")
-    if not n_rows:
-        return None
+    if n_events >= QUEUE_ROWS:
+        doubtful, n_events = materialize(doubtful, "doubtful")
 
     session = [*session, ORIGIN]
     queue = [*session, RANGE]
-    ranges = Ranges.sample(doubtful, [SEQ], (), n_rows // QUEUE_ROWS + 1, n_rows)
+    ranges = Ranges.sample(doubtful, [SEQ], (), n_events // QUEUE_ROWS + 1, n_events)
     limits = process(ranges.number(doubtful), queue, _Limits())
     if ranges.cuts:
         limits = materialize(limits, "limits").rows

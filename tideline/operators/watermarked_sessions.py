@@ -129,13 +129,10 @@ class WatermarkedSessions:
     def _judge(self, stragglers: DataFrame) -> DataFrame:
         """Add ``is_late`` and window bounds to the stragglers."""
         placed = Session(self._gap_ms).assign(self._locate(stragglers))
-        placed = materialize(placed, "stragglers").rows
-        joins = F.coalesce(F.col(END) > F.col(ORIGIN), F.lit(False))
-        rescued = chained_rescues(placed, [_SPAN_END, *self._keys])
-        if rescued is not None:
-            marked = rescued.select(F.col(SEQ).alias(_RESCUED))
-            placed = placed.join(marked, F.col(SEQ) == F.col(_RESCUED), "left")
-            joins = joins | F.col(_RESCUED).isNotNull()
+        placed, n_placed = materialize(placed, "stragglers")
+        rescued = chained_rescues(placed, n_placed, [_SPAN_END, *self._keys]).toDF(_RESCUED)
+        placed = placed.join(rescued, F.col(SEQ) == F.col(_RESCUED), "left")
+        joins = F.coalesce(F.col(END) > F.col(ORIGIN), F.lit(False)) | F.col(_RESCUED).isNotNull()
         end = F.when(joins, F.col(_SPAN_END)).otherwise(F.col(END))
         return placed.withColumns({IS_LATE: ~joins, END: end}).drop(ORIGIN, _SPAN_END, _RESCUED)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
@@ -20,7 +21,8 @@ from tideline.operators.processors import Processor, advance
 from tideline.operators.watermarks import WatermarkPolicy, closed_by, store_stamped, untimed
 from tideline.plans.progress import Progress
 from tideline.plans.query import Resume, WindowedQuery
-from tideline.runtime.scratch import materialize, scratch_scope
+from tideline.runtime.files import SharedPath
+from tideline.runtime.scratch import scratch_scope
 from tideline.runtime.session import map_concurrently
 from tideline.sinks.journal import STATE, Journal, Split
 
@@ -31,6 +33,10 @@ RESULTS = "results"
 LATE = "late"
 UNTIMED = "untimed"
 
+SUMMARY_FILE = "summary.json"
+
+_OPEN = "_open"
+
 Outputs = dict[str, DataFrame | Split]
 
 
@@ -143,12 +149,20 @@ class WindowedRun(Run):
         side = F.when(F.col(TIME).isNull(), UNTIMED).otherwise(LATE)
         columns = {LATE: result.late.columns, UNTIMED: result.untimed.columns}
         outputs: Outputs = {"set-aside": Split(result.set_aside, side, columns)}
-        final = result.states
-        if not flush:
-            states = materialize(result.states, "states").rows
-            closed = F.coalesce(F.col(END) <= long(progress.settled_ms), F.lit(False))
-            final, outputs[STATE] = states.where(closed), states.where(~closed)
-        return outputs | {WINDOWS: self._finished(final, progress)}, progress
+        if flush:
+            return outputs | {WINDOWS: self._finished(result.states, progress)}, progress
+        return outputs | {"aggregated": self._closed_and_open(result.states, progress)}, progress
+
+    def _closed_and_open(self, states: DataFrame, progress: Progress) -> Split:
+        """The results of the closed windows and the states of the others, from one aggregation."""
+        closed = F.coalesce(F.col(END) <= long(progress.settled_ms), F.lit(False))
+        rows = self._finished(states.withColumn(_OPEN, F.when(~closed, F.struct("*"))), progress)
+        columns = {WINDOWS: rows.drop(_OPEN).columns, STATE: [_OPEN]}
+        return Split(rows, F.when(closed, WINDOWS).otherwise(STATE), columns)
+
+    def _saved(self) -> DataFrame | None:
+        saved = super()._saved()
+        return None if saved is None else saved.select(f"{_OPEN}.*")
 
     def _finished(self, states: DataFrame, progress: Progress) -> DataFrame:
         reached = F.col(END) <= long(progress.watermark_ms)
@@ -202,7 +216,13 @@ class ProcessorRun(Run):
 def run_to_folder(
     query: WindowedQuery, events: DataFrame, folder: str, outline: Outline | None = None
 ) -> WindowedRun:
-    """Run ``query`` over a whole table and flush. Repeating it on the same folder does nothing."""
+    """Run ``query`` over a whole table, flush, and report the counts in ``summary.json``.
+
+    Repeating it on the same folder does nothing.
+    """
     run = WindowedRun(events.sparkSession, query, folder, outline)
     run.process(events, "all", flush=True)
+    root = SharedPath(events.sparkSession, folder)
+    if not (root / SUMMARY_FILE).exists():
+        root.publish(SUMMARY_FILE, json.dumps(vars(run.summary())).encode())
     return run

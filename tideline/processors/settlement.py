@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from typing import Any
 
 import numpy as np
@@ -18,6 +18,7 @@ LANE = "lane"
 
 _ID = "_id"
 _ANONYMOUS = "_anonymous"
+_VALUE_SEQ = "_value_seq"
 
 
 class Settlement(HoldingProcessor):
@@ -35,7 +36,7 @@ class Settlement(HoldingProcessor):
         require_at_least(1, hold_ms=hold_ms, n_lanes=n_lanes)
         self._id_column, self._value, self._hold_ms = id_column, value, hold_ms
         self._n_lanes = n_lanes
-        self.inputs = (SEQ, _ID, _ANONYMOUS, END, WM_BEFORE, "n", value)
+        self.inputs = (SEQ, _ID, _ANONYMOUS, END, WM_BEFORE, "n", value, _VALUE_SEQ)
         self.output = (
             f"{IS_LATE} boolean, {SEQ} bigint, {id_column} bigint, n bigint, {value} double, "
             f"{END} bigint, {CLOSED_BY} string"
@@ -52,11 +53,14 @@ class Settlement(HoldingProcessor):
 
         places = np.arange(len(rows[SEQ]))
         n_before = np.append(0, np.cumsum(rows["n"]))
-        valued = np.maximum.accumulate(np.where(np.isnan(rows[self._value]), -1, places))
+        by_recency = np.lexsort((rows[_VALUE_SEQ], ~np.isnan(rows[self._value])))
+        recency, bounds = np.append(np.argsort(by_recency), 0), np.column_stack((firsts, ends))
+        latest = by_recency[np.maximum.reduceat(recency, bounds.ravel())[::2]]
         self._holds = _take(rows, firsts) | {
             WM_BEFORE: np.full(len(firsts), LONG_MIN),
             "n": n_before[ends] - n_before[firsts],
-            self._value: rows[self._value][np.maximum(valued[ends - 1], firsts)],
+            self._value: rows[self._value][latest],
+            _VALUE_SEQ: rows[_VALUE_SEQ][latest],
         }
         unheld = np.searchsorted(firsts, places, "right") == np.searchsorted(ends, places, "right")
         yield self._report(_take(rows, unheld), None)
@@ -81,9 +85,25 @@ class Settlement(HoldingProcessor):
                 _ANONYMOUS: F.col(self._id_column).isNull(),
                 END: F.col(TIME) + self._hold_ms,
                 "n": long(1),
+                _VALUE_SEQ: F.col(SEQ),
             }
         )
 
+    def split(self, events: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """An id's events that are in time for the same watermark share a hold, so merge them first.
+
+        A much-repeated id is then bounded by how often the watermark moves, overdue events aside.
+        """
+        overdue_seq = F.when(F.col(END) <= F.col(WM_BEFORE), F.col(SEQ)).alias("_overdue")
+        valued_seq = F.when(F.col(self._value).isNotNull(), F.col(_VALUE_SEQ))
+        return events.groupBy(*keys, _ID, _ANONYMOUS, WM_BEFORE, overdue_seq).agg(
+            F.min(SEQ).alias(SEQ),
+            F.min_by(END, SEQ).alias(END),
+            F.sum("n").alias("n"),
+            F.max_by(self._value, valued_seq).alias(self._value),
+            F.zeroifnull(F.max(valued_seq)).alias(_VALUE_SEQ),
+        )
+
     def late(self, events: DataFrame, output: DataFrame) -> DataFrame:
         return events.join(output.where(IS_LATE), SEQ, "left_semi").select(*events.columns)
 

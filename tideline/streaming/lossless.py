@@ -7,9 +7,10 @@ windows and the side output that the same query gives on a table.
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Callable
-from threading import Event
+from threading import Event, Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +19,8 @@ from tideline.plans.query import WindowedQuery
 from tideline.plans.run import WindowedRun
 from tideline.streaming.start import start_batches
 
+logger = logging.getLogger(__name__)
+
 POLL_INTERVAL_S = 0.1
 
 
@@ -48,24 +51,37 @@ def run_for(
 ) -> WindowedRun:
     """Run for a wall-clock time or until ``cancelled`` is set, then drain the source and flush.
 
-    The source is polled in passes that each end by themselves, so no batch is ever cut short.
-    The last pass begins after the time is up and takes all that had arrived by then.
-    ``before_poll`` is called with the seconds elapsed ahead of each pass.
+    One query runs until then and is stopped between two batches. A last pass takes all that had
+    arrived by that time. ``before_poll`` is called with the seconds elapsed at each look at the
+    clock, and once more ahead of the last pass.
     """
     if duration_s < 0:
         raise ValueError(f"duration_s must not be negative, not {duration_s}")
     run = WindowedRun(stream.sparkSession, query, folder)
-    cancelled = cancelled or Event()
+    cancelled, stopping, in_batch = cancelled or Event(), Event(), Lock()
+
+    def process_until_stopped(events: DataFrame, batch_id: int) -> None:
+        with in_batch:
+            if stopping.is_set():
+                raise InterruptedError("the time is up; the last pass will take this batch")
+            run.process(events, batch_id)
+
     started = time.monotonic()
-    draining = False
-    while not draining:
-        elapsed_s = time.monotonic() - started
-        draining = cancelled.is_set() or elapsed_s >= duration_s
-        if before_poll:
-            before_poll(elapsed_s)
-        poll = start_batches(stream, run.process, checkpoint_of(folder), available_now=True)
-        poll.awaitTermination()
-        if not draining:
-            cancelled.wait(POLL_INTERVAL_S)
+    live = start_batches(stream, process_until_stopped, checkpoint_of(folder))
+    try:
+        while not stopping.is_set():
+            elapsed_s = time.monotonic() - started
+            if cancelled.is_set() or elapsed_s >= duration_s:
+                stopping.set()
+            if before_poll:
+                before_poll(elapsed_s)
+            if not stopping.is_set():
+                live.awaitTermination(POLL_INTERVAL_S)
+    finally:
+        stopping.set()
+        with in_batch:
+            logger.info("stopping after %s batches", run.journal.size)
+        live.stop()
+    start_batches(stream, run.process, checkpoint_of(folder), available_now=True).awaitTermination()
     run.flush()
     return run

@@ -11,7 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tideline.operators.ranges import RANGE, Ranges
 from tideline.runtime.files import SharedPath
 
-DEFAULT_LANDINGS = 3
+# A table is replayed in at least this many landings, and in more if they would exceed this size.
+MIN_LANDINGS = 3
+MAX_LANDING_ROWS = 50_000_000
 
 # Small row groups let many tasks share a landing that consists of few files.
 ROW_GROUP_BYTES = 4 * 2**20
@@ -48,10 +50,12 @@ class Replay:
         rows: DataFrame,
         order_by: Sequence[Column | str],
         folder: str,
-        n_landings: int = DEFAULT_LANDINGS,
+        n_landings: int | None = None,
     ) -> Replay:
         """Landings of similar size in ascending order. Rows that tie land together."""
-        ranges = Ranges.sample(rows, order_by, n_ranges=n_landings)
+        n_rows = rows.count()
+        n_landings = n_landings or max(MIN_LANDINGS, n_rows // MAX_LANDING_ROWS + 1)
+        ranges = Ranges.sample(rows, order_by, (), n_landings, n_rows)
         return cls(ranges.number(rows), F.col(RANGE), folder)
 
     def stream(self) -> DataFrame:
