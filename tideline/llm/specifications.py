@@ -6,102 +6,93 @@ _LOWER_CASED = (
 _NON_SPACE = r"'[^\x20\x09-\x0D]+'"
 _ALPHANUMERIC = r"'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'"
 
+
+def _words(table: str, id_column: str, text: str, pattern: str) -> str:
+    """A row per word: ``id``, ``place`` from 1, ``word`` and the text's ``n_words``."""
+    return f"""
+    SELECT id, generate_subscripts(words, 1) AS place, unnest(words) AS word, len(words) AS n_words
+    FROM (SELECT {id_column} AS id, regexp_extract_all({text}, {pattern}) AS words FROM {table})
+    """
+
+
+def _onward(size: int) -> str:
+    """The list of up to ``size`` words from each word on."""
+    following = (f"lead(word, {n}) OVER (PARTITION BY id ORDER BY place)" for n in range(size))
+    return f"[{', '.join(following)}][:n_words - place + 1]"
+
+
 NEAR_DUPLICATE_CLASSES = f"""
-WITH RECURSIVE split AS (
-    SELECT doc_id, regexp_extract_all({_LOWER_CASED}, {_NON_SPACE}) AS words FROM documents
-), sets AS (
-    SELECT doc_id, list_distinct(
-        [array_to_string(words[i:i + 4], ' ')
-         FOR i IN generate_series(1, greatest(len(words) - 4, least(len(words), 1)))]
-    ) AS shingles
-    FROM split
-), members AS (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
-), links AS (
-    SELECT a.doc_id AS one, b.doc_id AS other
-    FROM members a JOIN members b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
-    GROUP BY a.doc_id, b.doc_id, a.size, b.size
-    HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))
+WITH RECURSIVE words AS ({_words("documents", "doc_id", _LOWER_CASED, _NON_SPACE)}
+), members AS MATERIALIZED (
+    SELECT DISTINCT id, array_to_string({_onward(5)}, ' ') AS shingle
+    FROM words
+    QUALIFY place <= greatest(n_words - 4, 1)
+), sizes AS (
+    SELECT id, count(*) AS size FROM members GROUP BY id
+), shared AS MATERIALIZED (
+    SELECT a.id AS one, b.id AS other, count(*) AS n
+    FROM members a JOIN members b USING (shingle)
+    GROUP BY ALL
+), links AS MATERIALIZED (
+    SELECT one, other
+    FROM shared JOIN sizes a ON a.id = one JOIN sizes b ON b.id = other
+    WHERE 100 * n >= 75 * (a.size + b.size - n)
 ), reach(doc_id, reached) AS (
     SELECT doc_id, doc_id FROM documents
     UNION
     SELECT doc_id, other FROM reach JOIN links ON reached = one
 )
-SELECT doc_id, len(shingles) AS n_shingles, min(reached) AS component_id
-FROM sets JOIN reach USING (doc_id)
-GROUP BY doc_id, n_shingles
+SELECT doc_id, coalesce(size, 0) AS n_shingles, min(reached) AS component_id
+FROM reach LEFT JOIN sizes ON id = doc_id
+GROUP BY ALL
 """
 
 REPEATED_PASSAGES = f"""
-WITH split AS (
-    SELECT doc_id, regexp_extract_all(coalesce(text, ''), {_NON_SPACE}) AS words FROM documents
+WITH words AS ({_words("documents", "doc_id", "text", _NON_SPACE)}
 ), windows AS (
-    SELECT
-        doc_id,
-        unnest(generate_series(1, len(words) - 19)) AS place,
-        unnest([array_to_string(words[i:i + 19], ' ')
-                FOR i IN generate_series(1, len(words) - 19)]) AS passage
-    FROM split
+    SELECT id, place, array_to_string({_onward(20)}, ' ') AS passage
+    FROM words
+    QUALIFY place <= n_words - 19
 ), repeats AS (
-    SELECT doc_id, place FROM windows
-    QUALIFY row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1
+    SELECT id, place FROM windows
+    QUALIFY row_number() OVER (PARTITION BY passage ORDER BY id, place) > 1
 ), removed AS (
-    SELECT doc_id, unnest(generate_series(place, place + 19)) AS place FROM repeats
-), placed AS (
-    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
-), kept AS (
-    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
-    FROM placed ANTI JOIN removed USING (doc_id, place)
-    GROUP BY doc_id
+    SELECT DISTINCT id, unnest(range(place, place + 20)) AS place, true AS gone FROM repeats
 )
 SELECT
     doc_id,
-    len(words) AS n_words,
-    len(words) - coalesce(n_kept, 0) AS n_removed,
-    sha256(coalesce(text, '')) AS kept_sha256
-FROM split LEFT JOIN kept USING (doc_id)
+    count(word) AS n_words,
+    count(gone) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (gone IS NULL), '')) AS kept_sha256
+FROM words LEFT JOIN removed USING (id, place) RIGHT JOIN documents ON id = doc_id
+GROUP BY doc_id
 """
 
 BENCHMARK_CONTAMINATION = f"""
-WITH split AS (
-    SELECT doc_id, regexp_extract_all({_LOWER_CASED}, {_ALPHANUMERIC}) AS words FROM documents
-), items AS (
-    SELECT item_id, regexp_extract_all({_LOWER_CASED}, {_ALPHANUMERIC}) AS words FROM benchmark
+WITH words AS ({_words("documents", "doc_id", _LOWER_CASED, _ALPHANUMERIC)}
+), items AS MATERIALIZED (
+    SELECT row_number() OVER () AS id, CAST(item_id AS VARCHAR) AS item, text FROM benchmark
+), item_words AS ({_words("items", "id", _LOWER_CASED, _ALPHANUMERIC)}
 ), item_windows AS (
-    SELECT
-        CAST(item_id AS VARCHAR) AS item,
-        least(len(words), 10) AS size,
-        unnest([array_to_string(words[i:i + 9], ' ')
-                FOR i IN generate_series(1, greatest(len(words) - 9, 1))]) AS passage
-    FROM items
-    WHERE len(words) > 0
+    SELECT item, least(n_words, 10) AS size, array_to_string({_onward(10)}, ' ') AS passage
+    FROM item_words JOIN items USING (id)
+    QUALIFY place <= greatest(n_words - 9, 1)
 ), windows AS (
-    SELECT
-        doc_id,
-        unnest(generate_series(1, len(words) - size + 1)) AS place,
-        unnest([array_to_string(words[i:i + size - 1], ' ')
-                FOR i IN generate_series(1, len(words) - size + 1)]) AS passage
-    FROM split, (SELECT DISTINCT size FROM item_windows)
+    SELECT id, place, size, array_to_string(onward[:size], ' ') AS passage
+    FROM (SELECT *, {_onward(10)} AS onward FROM words), (SELECT DISTINCT size FROM item_windows)
 ), hits AS (
-    SELECT doc_id, item, unnest(range(place, place + size)) AS place
-    FROM windows JOIN item_windows USING (passage)
-), totals AS (
-    SELECT
-        doc_id,
-        count(DISTINCT place) AS n_hit,
-        count(DISTINCT item) AS n_items,
-        string_agg(DISTINCT item, ',' ORDER BY item) AS items
-    FROM hits
-    GROUP BY doc_id
+    SELECT id, item, unnest(range(place, place + size)) AS place
+    FROM windows JOIN item_windows USING (size, passage)
 )
 SELECT
     doc_id,
-    len(words) AS n_words,
-    coalesce(n_hit, 0) AS n_hit,
-    coalesce(n_items, 0) AS n_items,
-    sha256(coalesce(items, '')) AS items_sha256,
-    n_hit IS NOT NULL AS contaminated
-FROM split LEFT JOIN totals USING (doc_id)
+    (SELECT count(*) FROM words WHERE words.id = doc_id) AS n_words,
+    count(DISTINCT place) AS n_hit,
+    count(DISTINCT item) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+    n_hit > 0 AS contaminated
+FROM documents LEFT JOIN hits ON id = doc_id
+GROUP BY doc_id
 """
 
 # DuckDB has no CRC-32, so this one also reads a table folds(doc_id, held_out).
