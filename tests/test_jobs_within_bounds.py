@@ -181,16 +181,16 @@ def test_a_cancelled_run_reports_what_it_had_read(spark, data_dir, default_run):
     assert 0 < report.n_flushed < report.n_windows < default_run[0]
 
 
-def test_the_recovery_drill_really_repeats_a_batch(spark, data_dir, monkeypatch):
-    handed_over, process = [], WindowedRun.process
+def test_the_recovery_drill_really_writes_a_batch_twice(spark, data_dir, monkeypatch):
+    written, write_batch = [], WindowedRun.write_batch
 
-    def note(run, events, batch_id):
-        handed_over.append(batch_id)
-        process(run, events, batch_id)
+    def note(run, *arguments):
+        written.append(run.journal.size)
+        return write_batch(run, *arguments)
 
-    monkeypatch.setattr(WindowedRun, "process", note)
+    monkeypatch.setattr(WindowedRun, "write_batch", note)
     ledger = streams.stream_restart_ledger(spark, data_dir)
-    assert handed_over == [0, 1, 1, 2]
+    assert written == [0, 1, 1, 2]
     assert ledger.where("n_published > 1").isEmpty()
 
 
