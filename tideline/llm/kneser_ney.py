@@ -23,11 +23,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.llm.arrays import combine, mix, offsets_of, owners, ragged, runs, slots
-from tideline.llm.batches import Columns, id_and_text, map_partitions, map_slices, slices
+from tideline.llm.batches import (
+    SLICE_BYTES,
+    Columns,
+    id_and_text,
+    map_partitions,
+    map_slices,
+    slices,
+)
 from tideline.llm.hash_arrays import HashArrays
 from tideline.llm.packed import PACKED, joined, scatter, unpack
 from tideline.llm.steps import store
 from tideline.llm.words import Words
+from tideline.runtime.files import SharedPath
 from tideline.runtime.scratch import scratch_folder
 
 # Bytes of training text per pass and per task. They shape the job but not the model.
@@ -93,7 +101,7 @@ class LanguageModel:
         A null or empty text is just the end token.
         """
         schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-        scored = map_slices(id_and_text(docs), self._score, schema, 3 << 20)
+        scored = map_slices(id_and_text(docs), self._score, schema, 3 * SLICE_BYTES)
         return scored.withColumn("perplexity", F.pow(10.0, -scored.score / scored.n_tokens))
 
     def discounts(self, length: int) -> np.ndarray:
@@ -162,7 +170,8 @@ def fit_language_model(docs: DataFrame, order: int = 3) -> LanguageModel:
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_passes = min(n_bytes // PASS_BYTES + 1, MAX_PASSES)
     n_shards = math.ceil((n_bytes + 1) / n_passes / SHARD_BYTES)
-    layout = _Layout(scratch_folder(spark, "language-model"), order, n_passes, n_shards)
+    folder = SharedPath(spark, scratch_folder(spark, "language-model")).uri()
+    layout = _Layout(folder.replace("s3a://", "s3://"), order, n_passes, n_shards)
 
     word_counts = []
     for number in range(n_passes):

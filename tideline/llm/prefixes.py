@@ -27,7 +27,8 @@ class Similarity:
     """When two texts link, and how their sets are indexed.
 
     ``combine_from`` holds the numbers of documents from which a shingle is indexed in pairs, in
-    triples and so on. It changes the number of candidates but never the links.
+    triples and so on. It changes the number of candidates but never the links. Cells grow as the
+    threshold falls, so below about 50% it is better to stop at pairs.
     """
 
     shingle_words: int = 5
