@@ -39,7 +39,7 @@ from tideline.runtime.files import SharedPath
 from tideline.runtime.scratch import scratch_folder
 
 # Bytes of training text per pass and per task. They shape the job but not the model.
-PASS_BYTES = 128 << 20
+PASS_BYTES = 32 << 20
 SHARD_BYTES = 6 << 20
 MAX_PASSES = 6
 
