@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import base64
 import os
+import string
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
@@ -18,16 +20,25 @@ from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from tideline.llm.arrays import as_lists, list_lengths, offsets_of, ragged
 from tideline.llm.batches import Columns, column_function, id_and_text, map_slices
-from tideline.llm.words import cut, utf8
+from tideline.llm.words import NON_ASCII, byte_classes, cut, utf8
 
 # The pieces that are encoded separately: contractions, letters, digits, symbols and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A worker forgets the chunks it has encoded once they hold this many tokens.
-MAX_REMEMBERED_TOKENS = 2_000_000
+MAX_REMEMBERED_TOKENS = 4_000_000
 
-# The bytes that UTF-8 white space can begin with.
-_MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_ENCODED_AT_ONCE = 2048
+
+# Kinds of byte. The unsure ones are controls and those that UTF-8 white space can begin with.
+_SPACE, _BREAK, _UNSURE, _VISIBLE, _SYMBOL, _ALPHANUMERIC = range(6)
+_BYTE_KINDS = byte_classes(
+    b" ",
+    string.whitespace.encode(),
+    bytes([*range(0x20), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3]),
+    NON_ASCII,
+    string.punctuation.encode(),
+)
 
 _ENCODED = "doc_id bigint, ids array<int>, starts array<int>, ends array<int>"
 
@@ -134,11 +145,7 @@ def _token_bytes(ranks_path: str) -> pa.Array:
 
 
 class _Encoder:
-    """Sends each distinct chunk of text through the tokenizer once and reuses its tokens.
-
-    A space before a visible character always opens a new match of the split pattern, so texts
-    can be cut there without changing their tokens. Most such chunks are common words.
-    """
+    """Sends each distinct chunk of text through the tokenizer once and reuses its tokens."""
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -147,47 +154,64 @@ class _Encoder:
 
     def encode(self, texts: pa.Array) -> Columns:
         data, text_offsets = utf8(texts)
-        octets = np.frombuffer(data, np.uint8)
-        opens = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(octets[:-1] == ord(" "))
-        opens[spaces[~_MAY_OPEN_SPACE[octets[spaces + 1]]]] = True
-        opens[text_offsets] = True
-        bounds = np.flatnonzero(opens)
+        bounds = _chunk_bounds(data, text_offsets)
         first_chunks = np.searchsorted(bounds, text_offsets)
 
         chunks = cut(data, bounds).dictionary_encode()
-        numbers = self._remember(chunks.dictionary.to_pylist())[chunks.indices.to_numpy()]
-        lengths = self._offsets[numbers + 1] - self._offsets[numbers]
-        ids, starts, ends = self._tokens.take(ragged(self._offsets[numbers], lengths), axis=0).T
+        numbers = self._remember(chunks.dictionary)
+        offsets, which = np.asarray(self._offsets), chunks.indices.to_numpy().astype(np.int64)
+        lengths = (offsets[numbers + 1] - offsets[numbers])[which]
+        tokens = ragged(offsets[numbers][which], lengths)
+        starts, ends = np.asarray(self._spans).reshape(-1, 2).take(tokens, axis=0).T
 
-        continuations = np.flatnonzero(octets & 0xC0 == 0x80)
-        places = bounds - np.searchsorted(continuations, bounds)
+        places = offsets_of(pc.utf8_length(chunks.dictionary).to_numpy()[which])
         places = places[:-1] - np.repeat(places[first_chunks[:-1]], np.diff(first_chunks))
         shifts = np.repeat(places.astype(np.int32), lengths)
         n_tokens = np.diff(offsets_of(lengths)[first_chunks])
-        columns = {"ids": ids.copy(), "starts": starts + shifts, "ends": ends + shifts}
-        return {name: as_lists(values, n_tokens) for name, values in columns.items()}
+        return {
+            "ids": as_lists(np.asarray(self._ids)[tokens], n_tokens),
+            "starts": as_lists(starts + shifts, n_tokens),
+            "ends": as_lists(ends + shifts, n_tokens),
+        }
 
-    def _remember(self, chunks: list[str]) -> np.ndarray:
+    def _remember(self, chunks: pa.Array) -> np.ndarray:
         """The number under which each of the distinct chunks is kept."""
-        if len(self._tokens) > MAX_REMEMBERED_TOKENS:
+        if len(self._ids) > MAX_REMEMBERED_TOKENS:
             self._forget()
-        known, n_known = self._numbers, len(self._numbers)
-        numbers = np.array([known.setdefault(chunk, len(known)) for chunk in chunks], np.int64)
-        new = [chunks[index] for index in np.flatnonzero(numbers >= n_known)]
-        encodings = self._tokenizer.encode_batch(new, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(found.ids for found in encodings), np.int32)
-        spans = chain.from_iterable(found.offsets for found in encodings)
-        spans = np.fromiter(chain.from_iterable(spans), np.int32).reshape(-1, 2)
-        ends = len(self._tokens) + offsets_of([len(found) for found in encodings])[1:]
-        self._offsets = np.concatenate((self._offsets, ends))
-        self._tokens = np.concatenate((self._tokens, np.column_stack((ids, spans))))
+        matches = pc.index_in(self._chunks, value_set=chunks)
+        numbers = np.full(len(chunks), -1)
+        numbers[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+        new = chunks.filter(numbers < 0)
+        numbers[numbers < 0] = len(self._chunks) + np.arange(len(new))
+        for start in range(0, len(new), _ENCODED_AT_ONCE):
+            some = new.slice(start, _ENCODED_AT_ONCE).to_numpy(zero_copy_only=False).tolist()
+            for encoding in self._tokenizer.encode_batch(some, add_special_tokens=False):
+                self._ids.fromlist(encoding.ids)
+                self._spans.extend(chain.from_iterable(encoding.offsets))
+                self._offsets.append(len(self._ids))
+        self._chunks = pa.concat_arrays([self._chunks, new])
         return numbers
 
     def _forget(self) -> None:
-        self._numbers: dict[str, int] = {}
-        self._offsets = np.zeros(1, np.int64)
-        self._tokens = np.zeros((0, 3), np.int32)
+        self._chunks = pa.array([], pa.string())
+        self._offsets, self._ids, self._spans = array("q", [0]), array("i"), array("i")
+
+
+def _chunk_bounds(data: bytes, text_offsets: np.ndarray) -> np.ndarray:
+    """Places where the split pattern always begins a match, so that cutting changes no token.
+
+    They lie where ASCII letters and digits meet other ASCII, before the last white space ahead of
+    a visible character, and also after it unless it is a space. Most chunks are then plain words.
+    """
+    kinds = np.frombuffer(data.translate(_BYTE_KINDS), np.uint8)
+    before, after = kinds[:-1], kinds[1:]
+    leads_in = (before <= _BREAK) & (after >= _VISIBLE)
+    opens = np.zeros(len(data) + 1, bool)
+    opens[1:-1] = (before == _ALPHANUMERIC) & ((after == _SYMBOL) | (after <= _BREAK))
+    opens[1:-1] |= leads_in & (before == _BREAK)
+    opens[:-2] |= leads_in
+    opens[text_offsets] = True
+    return np.flatnonzero(opens)
 
 
 @lru_cache(maxsize=1)

@@ -28,7 +28,7 @@ from tideline.llm.batches import Columns, column_function, id_and_text, map_slic
 from tideline.llm.crf import BEGIN, INSIDE, OUTSIDE, ChainCrf
 from tideline.llm.secret_examples import invent_harmless, invent_secret
 from tideline.llm.training import hash_sample
-from tideline.llm.words import Words
+from tideline.llm.words import NON_ASCII, Words, byte_classes
 
 
 class Rule(NamedTuple):
@@ -63,24 +63,15 @@ FEATURE_SLOTS = 1 << 15
 # A training snippet reaches this many characters to each side of its subject.
 SNIPPET_REACH = 60
 
-_NON_ASCII = bytes(range(128, 256))
-_WORD_BYTES = (string.ascii_letters + string.digits + "+/_-").encode() + _NON_ASCII
-
-
-def _byte_classes(*groups: bytes) -> bytes:
-    """A table from each byte to the number of the first group that holds it."""
-    groups += (bytes(range(256)),)
-    return bytes([byte in group for group in groups].index(True) for byte in range(256))
-
-
-_TOKEN_RULE = _byte_classes(string.whitespace.encode(), _WORD_BYTES, b"=", b".", b"\"'")
-_CHARACTER_KINDS = _byte_classes(
+_WORD_BYTES = (string.ascii_letters + string.digits + "+/_-").encode() + NON_ASCII
+_TOKEN_RULE = byte_classes(string.whitespace.encode(), _WORD_BYTES, b"=", b".", b"\"'")
+_CHARACTER_KINDS = byte_classes(
     string.digits.encode(),
     string.ascii_lowercase.encode(),
     string.ascii_uppercase.encode(),
     b"_-",
     b"+/",
-    _NON_ASCII,
+    NON_ASCII,
 )
 _KIND_BITS = bytes(1 << kind for kind in _CHARACTER_KINDS)
 _DIGIT_BIT, _SYMBOL_BIT = _KIND_BITS[ord("0")], _KIND_BITS[ord("=")]

@@ -12,12 +12,21 @@ import pyarrow.compute as pc
 
 from tideline.llm.arrays import as_lists, combine, mix, offsets_of, owners, ragged
 
+NON_ASCII = bytes(range(128, 256))
+
+
+def byte_classes(*groups: bytes) -> bytes:
+    """A table from each byte to the first group that holds it. The rest are one more group."""
+    groups += (bytes(range(256)),)
+    return bytes([byte in group for group in groups].index(True) for byte in range(256))
+
+
 # A splitting rule gives each byte a class. A word is a run of one class; class 0 separates.
 _SPACE = string.whitespace.encode()
-_ALPHANUMERIC = (string.ascii_letters + string.digits).encode() + bytes(range(128, 256))
-NON_SPACE = bytes(byte not in _SPACE for byte in range(256))
-ALPHANUMERIC = bytes(byte in _ALPHANUMERIC for byte in range(256))
-WORDS_AND_SYMBOLS = bytes(map(sum, zip(NON_SPACE, ALPHANUMERIC)))
+_LETTERS = (string.ascii_letters + string.digits).encode() + NON_ASCII
+NON_SPACE = byte_classes(_SPACE)
+ALPHANUMERIC = bytes(byte in _LETTERS for byte in range(256))
+WORDS_AND_SYMBOLS = byte_classes(_SPACE, _LETTERS)
 
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
