@@ -32,7 +32,7 @@ MAX_KNOWN_FREQUENCIES = 2_000_000
 MIN_KNOWN_FREQUENCY = 4
 
 # About this many shingles are counted, or compared, in one task.
-TASK_SHINGLES = 8_000_000
+TASK_SHINGLES = 4_000_000
 
 
 class JaccardJoin:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.llm.arrays import combine, runs
-from tideline.llm.batches import Columns, map_slices
+from tideline.llm.batches import SLICE_BYTES, Columns, map_slices
 from tideline.runtime.scratch import Stored, materialize
 from tideline.runtime.session import fallback_settings
 
@@ -77,7 +77,7 @@ def with_shared_key(
         lanes[order[starts]] = 0
         return {**columns, "lane": lanes, "repeats": repeats}
 
-    found = map_slices(docs, routed, f"{schema}, lane smallint, repeats boolean", 4 << 20)
+    found = map_slices(docs, routed, f"{schema}, lane smallint, repeats boolean", 2 * SLICE_BYTES)
     meets_another = F.count("*").over(Window.partitionBy("key", "lane")) > 1
     return (
         found.withColumn("repeats", F.col("repeats") | meets_another)

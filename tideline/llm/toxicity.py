@@ -196,7 +196,7 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> HashIndex:
     expected = n * (share or 0.0)
     evidence = 2 * (_surprise(toxic, expected) + _surprise(n - toxic, n - expected))
     chosen = (
-        map_slices(sample, count, "term bigint, n bigint, toxic double", 4 << 20)
+        map_slices(sample, count, "term bigint, n bigint, toxic double")
         .groupBy("term")
         .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
         .where((toxic > expected + (n - expected) / 10) & (evidence >= MIN_EVIDENCE))
