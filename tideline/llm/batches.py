@@ -21,6 +21,8 @@ Columns = Mapping[str, np.ndarray | pa.Array | list]
 # Working arrays take some tens of times the text, so this bounds a worker's memory.
 SLICE_BYTES = 1 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def id_and_text(docs: DataFrame) -> DataFrame:
     """The two columns that document operators read."""
@@ -33,7 +35,7 @@ def slices(
     """Cut batches into slices of about ``slice_bytes``. A row is never cut."""
     for batch in batches:
         sizes = sum(map(_row_bytes, batch.columns))
-        starts, _ = runs(np.cumsum(sizes) // slice_bytes)
+        starts, _ = runs((np.cumsum(sizes) - sizes) // slice_bytes)
         for start, end in pairwise([*starts, batch.num_rows]):
             yield batch.slice(start, end - start)
 
@@ -42,7 +44,7 @@ def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields columns by name."""
-    ship_package(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     fields = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches):
@@ -68,7 +70,7 @@ def column_function(
     spark: SparkSession, work: Callable[[pa.Array], np.ndarray | pa.Array | list], returns: str
 ) -> Callable[[Column | str], Column]:
     """A Column function that maps each slice of values to as many values of type ``returns``."""
-    ship_package(spark)
+    _prepare_workers(spark)
     kind = to_arrow_type(DataType.fromDDL(returns))
 
     def run(values: pa.Array) -> pa.Array:
@@ -79,6 +81,17 @@ def column_function(
     return F.arrow_udf(run, returns)
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    """Ship the code, and keep Arrow batches small unless the user has chosen their size.
+
+    A batch is held several times over, outside the heap. The setting stays on the session because
+    the caller runs the plan later.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 8 * SLICE_BYTES)
+
+
 def _row_bytes(column: pa.Array) -> np.ndarray:
     if pa.types.is_list(column.type):
         return 8 * list_lengths(column) + 8
