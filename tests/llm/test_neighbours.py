@@ -5,9 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
-from tideline.llm import jobs, neighbours
-from tideline.llm.curves import hilbert_keys
+from tideline.llm import jobs, neighbours, products
+from tideline.llm.curves import fit_curves, hilbert_keys, lift
+from tideline.llm.key_windows import KeyWindows
 from tideline.llm.neighbours import nearest_neighbours
+from tideline.llm.products import BestProducts
 
 
 def as_vectors(spark, rows):
@@ -47,8 +49,41 @@ def test_recall_on_the_embeddings_table(spark, data_dir, corpus):
     assert recall(jobs.embedding_neighbours(spark, data_dir), rows) >= 0.9
 
 
-def test_recall_with_clusters_unequal_lengths_and_a_third_of_copies(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "LANE_ROWS", 40)
+def test_a_query_starts_with_the_ranges_around_its_own_key():
+    points, ids = lift(np.random.default_rng(0).normal(size=(3000, 30)), None), np.arange(3000)
+    windows = KeyWindows.fit(fit_curves(points, ids, 1)[0], points, ids, 50)
+    homes, order = windows.holding(points, ids), windows.nearest_first(points)
+    assert (np.bincount(homes) == 60).all()
+    assert (np.sort(order) == np.arange(50)).all()
+    assert (order[:, :2] == homes[:, None]).any(axis=1).all()
+    assert (np.diff(windows.nearest(points, 2)) == 1).all()
+
+
+def test_ties_go_to_the_smaller_id_across_blocks(monkeypatch):
+    monkeypatch.setattr(products, "MAX_PRODUCTS", 50)
+    random = np.random.default_rng(0)
+    matrix, askers = random.integers(-1, 2, (200, 3)).astype(float), np.arange(10)
+    best = BestProducts(askers, matrix[askers], 7)
+    for ids in np.array_split(random.permutation(200), 40):
+        best.meet(askers, np.tile(ids, 2), matrix[np.tile(ids, 2)])
+    expected = np.argsort(-matrix[askers] @ matrix.T, axis=1, kind="stable")[:, :7]
+    assert best.columns()["vec_id"].tolist() == expected.ravel().tolist()
+
+
+def test_evenly_spread_vectors_take_fewer_products_than_a_scan(spark, caplog, monkeypatch):
+    monkeypatch.setattr(neighbours, "LANE_ROWS", 2000)
+    caplog.set_level("INFO", neighbours.__name__)
+    rows = list(enumerate(lift(np.random.default_rng(0).normal(size=(8000, 31)), None).tolist()))
+    vectors = as_vectors(spark, rows)
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), n_curves=6)
+    ((n_met, n_ranges),) = (log.args for log in caplog.records if log.name == neighbours.__name__)
+    assert recall(found, rows) >= 0.9
+    assert 6 * n_met / n_ranges < 0.6
+
+
+@pytest.mark.parametrize("lane_rows", [20, 40])
+def test_recall_with_clusters_unequal_lengths_and_a_third_of_copies(spark, monkeypatch, lane_rows):
+    monkeypatch.setattr(neighbours, "LANE_ROWS", lane_rows)
     random = np.random.default_rng(0)
     matrix = random.normal(size=(30, 24))[random.integers(30, size=4000)]
     matrix = (matrix + random.normal(0, 0.3, matrix.shape)) * random.uniform(0.8, 1, (4000, 1))

@@ -60,18 +60,18 @@ class Curve:
     sampled_keys: np.ndarray | None = None
 
     @classmethod
-    def fit(cls, points: np.ndarray, ids: np.ndarray, seed: int) -> Curve:
-        random = np.random.default_rng(seed)
-        width = points.shape[1]
-        projection = np.linalg.qr(random.normal(size=(max(width, AXES), AXES)))[0][:width]
-        projection /= np.maximum((points @ projection).std(axis=0), 1e-9)
-        shift = random.uniform(-MAX_SHIFT, MAX_SHIFT, AXES)
+    def fit(cls, points: np.ndarray, ids: np.ndarray, axes: np.ndarray, shift: np.ndarray) -> Curve:
+        projection = axes / np.maximum((points @ axes).std(axis=0), 1e-9)
         grid = projection, np.median(points @ projection, axis=0), shift, np.sort(ids)
         return cls(*grid, np.sort(cls(*grid).keys(points, ids)))
 
+    def coordinates(self, points: np.ndarray) -> np.ndarray:
+        """The points on the curve's axes, in standard deviations from the median."""
+        return points @ self.projection - self.centre
+
     def keys(self, points: np.ndarray, ids: np.ndarray | None) -> np.ndarray:
         """Points without ids, the queries, come first in their cell, next to its smallest ids."""
-        spread = 0.5 + 0.5 * np.tanh(0.8 * (points @ self.projection - self.centre))
+        spread = 0.5 + 0.5 * np.tanh(0.8 * self.coordinates(points))
         side = 1 << BITS_PER_AXIS
         cells = np.clip((spread + self.shift) * side, 0, side - 1)
         keys = hilbert_keys(cells, BITS_PER_AXIS) << np.uint64(TIE_BITS)
@@ -83,3 +83,14 @@ class Curve:
     def positions(self, points: np.ndarray, ids: np.ndarray | None) -> np.ndarray:
         places = np.searchsorted(self.sampled_keys, self.keys(points, ids))
         return np.minimum(places, len(self.sampled_keys) - 1)
+
+
+def fit_curves(points: np.ndarray, ids: np.ndarray, n_curves: int) -> list[Curve]:
+    """Curves whose axes are orthogonal as far as the width allows, so that their misses differ."""
+    random, width, curves = np.random.default_rng(0), points.shape[1], []
+    while len(curves) < n_curves:
+        n_more = min(max(width // AXES, 1), n_curves - len(curves))
+        rotation = np.linalg.qr(random.normal(size=(max(width, AXES), n_more * AXES)))[0][:width]
+        for axes in np.hsplit(rotation, n_more):
+            curves.append(Curve.fit(points, ids, axes, random.uniform(-MAX_SHIFT, MAX_SHIFT, AXES)))
+    return curves

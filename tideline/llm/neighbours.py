@@ -1,30 +1,35 @@
 """Approximate largest-inner-product search along shifted space-filling curves.
 
 Each curve (see ``curves``) puts all vectors in one order, which is cut into ranges of equal size.
-A query meets the two ranges nearest to its own key on every curve; the best of each are merged
-and reranked by their exact products. How wide the ranges must be depends on the data, so it is
-measured: some queries are answered by brute force, and the narrowest ranges that would have
-found enough of their neighbours are taken.
+On every curve a query meets the two ranges around its own key, and those that the curve's folds
+lay next to them (see ``key_windows``). The best of each are merged and reranked by their exact
+products. How many ranges that takes depends on the data, so it is measured: some queries are
+answered by brute force, and the fewest that would have found enough of their neighbours are taken.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline.llm.arrays import list_lengths, mix, ragged, runs, slots
+from tideline.llm.arrays import as_lists, list_lengths, mix, owners, runs, slots
 from tideline.llm.batches import Columns, map_partitions, map_slices, slices
-from tideline.llm.curves import Curve, lift
+from tideline.llm.curves import fit_curves, lift
+from tideline.llm.key_windows import KeyWindows
+from tideline.llm.products import BestProducts
 from tideline.llm.steps import store
 from tideline.llm.training import hash_sample
 
+logger = logging.getLogger(__name__)
+
 # The candidates that a task holds at a time, and in all. A longer range is split into lanes.
 LANE_ROWS = 20_000
 TASK_ROWS = 100_000
@@ -32,8 +37,8 @@ TASK_ROWS = 100_000
 # Curves are searched so many at a time, since each takes a copy of the vectors on disk.
 CURVES_AT_ONCE = 3
 
-# The largest block of products that is computed at once.
-MAX_PRODUCTS = 2_000_000
+# A range's centre rests on at least this many sampled vectors.
+MIN_SAMPLED_PER_RANGE = 16
 
 _FOUND = "query_id bigint, vec_id bigint, score double"
 
@@ -62,12 +67,13 @@ def nearest_neighbours(
     probes, n_probes = store(distinct, "probes")
     space = _Space.measure(vectors, probes)
     if space.n_rows and n_probes:
-        ids, sample = space.read(hash_sample(vectors, max_sample_rows, "vec_id").toArrow())
-        curves = [Curve.fit(lift(sample, space.longest), ids, seed) for seed in range(n_curves)]
+        sample = hash_sample(vectors, max_sample_rows, "vec_id").toArrow()
+        curves = _cut_curves(space, sample, n_curves)
         trials = hash_sample(probes, max_trial_queries, "vec_id").toArrow()
-        ranges = _calibrate(space, curves, vectors, trials, k, target_recall)
+        n_met = _calibrate(space, curves, vectors, trials, k, target_recall)
+        logger.info("a query meets %d of the %d ranges of each curve", n_met, curves[0].n_ranges)
         waves = (curves[at : at + CURVES_AT_ONCE] for at in range(0, n_curves, CURVES_AT_ONCE))
-        parts = [_search(space, wave, ranges, vectors, probes, k + 1) for wave in waves]
+        parts = [_search(space, wave, n_met, vectors, probes, k + 1) for wave in waves]
         found = store(_best(reduce(DataFrame.union, parts), k + 1).drop("rank"), "neighbours").rows
     else:
         found = vectors.sparkSession.createDataFrame([], _FOUND)
@@ -82,7 +88,9 @@ def exact_neighbours(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame
     def work(batch: pa.RecordBatch) -> Columns:
         width = max(list_lengths(_column(side, "embedding")).max() for side in (queries, batch))
         space = _Space(len(batch), width, 0.0)
-        return _top_products(*space.read(queries), *space.read(batch), k + 1)
+        best = BestProducts(*space.read(queries), k + 1)
+        best.meet(np.arange(len(queries)), *space.read(batch))
+        return best.columns()
 
     return _best(map_slices(usable(vectors), work, _FOUND).where("query_id <> vec_id"), k)
 
@@ -115,120 +123,118 @@ class _Space:
         return _column(rows, "vec_id").to_numpy(), matrix
 
 
-@dataclass(frozen=True)
-class _Ranges:
-    """A cut of each curve's ``n_positions`` into ``count`` ranges."""
-
-    count: int
-    n_positions: int
-
-    def holding(self, positions: np.ndarray) -> np.ndarray:
-        return positions * self.count // self.n_positions
-
-    def window(self, positions: np.ndarray) -> np.ndarray:
-        """The first of the two neighbouring ranges around each position."""
-        halves = 2 * positions * self.count // self.n_positions
-        return np.clip((halves - 1) // 2, 0, self.count - 2)
+def _cut_curves(space: _Space, sample: pa.Table, n_curves: int) -> list[KeyWindows]:
+    """Ranges grow with the root of the table, which balances choosing them and searching them."""
+    ids, matrix = space.read(sample)
+    points = lift(matrix, space.longest)
+    n_ranges = max(min(2 * math.isqrt(space.n_rows), len(ids) // MIN_SAMPLED_PER_RANGE), 2)
+    return [KeyWindows.fit(one, points, ids, n_ranges) for one in fit_curves(points, ids, n_curves)]
 
 
 def _calibrate(
-    space: _Space, curves: list[Curve], vectors: DataFrame, trials: pa.Table, k: int, target: float
-) -> _Ranges:
-    """The finest ranges at which the trial queries meet ``target`` of their true neighbours."""
+    space: _Space,
+    curves: Sequence[KeyWindows],
+    vectors: DataFrame,
+    trials: pa.Table,
+    k: int,
+    target: float,
+) -> int:
+    """The fewest ranges per curve in which trial queries meet ``target`` of their neighbours."""
     true = exact_neighbours(vectors, trials, k).select("query_id", "vec_id")
-    true = vectors.join(F.broadcast(store(true, "true-neighbours").rows), "vec_id").toArrow()
+    true = vectors.join(F.broadcast(store(true, "true-neighbours").rows), "vec_id")
+    true = true.dropDuplicates(["query_id", "vec_id"]).toArrow()
+    if not len(true):
+        return 2
     (trial_ids, asked), (ids, wanted) = space.read(trials.sort_by("vec_id")), space.read(true)
-    asked = lift(asked, None)[np.searchsorted(trial_ids, true["query_id"].to_numpy())]
-    from_places = np.array([curve.positions(asked, None) for curve in curves])
-    to_places = np.array([curve.positions(lift(wanted, space.longest), ids) for curve in curves])
-
-    n_positions = len(curves[0].sampled_keys)
-    ranges = _Ranges(2, n_positions)
-    while ranges.count < min(n_positions / 16, space.n_rows / (2 * k)):
-        finer = _Ranges(math.ceil(1.1 * ranges.count), n_positions)
-        distances = finer.holding(to_places) - finer.window(from_places)
-        if np.isin(distances, (0, 1)).any(axis=0).sum() < target * len(ids):
-            break
-        ranges = finer
-    return ranges
+    asked, wanted = lift(asked, None), lift(wanted, space.longest)
+    askers = np.searchsorted(trial_ids, true["query_id"].to_numpy())
+    turns = [
+        np.argsort(curve.nearest_first(asked), axis=1)[askers, curve.holding(wanted, ids)]
+        for curve in curves
+    ]
+    return max(int(np.quantile(np.min(turns, axis=0), target, method="higher")) + 1, 2)
 
 
 def _search(
     space: _Space,
-    curves: Sequence[Curve],
-    ranges: _Ranges,
+    curves: Sequence[KeyWindows],
+    n_met: int,
     vectors: DataFrame,
     probes: DataFrame,
     k: int,
 ) -> DataFrame:
-    """Each probe's best ``k`` on these curves. A cell is a lane of a range of a curve."""
-    n_lanes = math.ceil(space.n_rows / ranges.count / LANE_ROWS)
+    """Each probe's best ``k`` on these curves.
 
-    def placed(rows: DataFrame, is_query: bool) -> DataFrame:
-        def work(batch: pa.RecordBatch) -> Columns:
+    Short ranges travel in stretches, to each of which a probe is sent once with the ranges that
+    it wants there. A cell is a lane of a stretch of a curve.
+    """
+    n_ranges = curves[0].n_ranges
+    n_stretches = min(math.ceil(space.n_rows / LANE_ROWS), n_ranges)
+    n_lanes = math.ceil(space.n_rows / n_stretches / LANE_ROWS)
+
+    def place_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in slices(batches):
             ids, matrix = space.read(batch)
-            points, cells = lift(matrix, None if is_query else space.longest), []
             for number, curve in enumerate(curves):
-                if is_query:
-                    first = ranges.window(curve.positions(points, None))
-                    lanes = np.arange(2 * n_lanes)
-                else:
-                    first = ranges.holding(curve.positions(points, ids))
-                    lanes = slots(mix(ids), n_lanes)[:, None]
-                cells.append((number * ranges.count + first[:, None]) * n_lanes + lanes)
-            cells = np.hstack(cells)
-            copies = batch.take(np.repeat(np.arange(len(batch)), cells.shape[1]))
-            return {"cell": cells.ravel(), "vec_id": copies[0], "embedding": copies[1]}
+                ranges = curve.holding(lift(matrix, space.longest), ids)
+                stretches = number * n_stretches + ranges * n_stretches // n_ranges
+                cells = stretches * n_lanes + slots(mix(ids), n_lanes)
+                yield _addressed(batch, cells, as_lists(ranges, np.ones_like(ranges)))
 
-        rows = rows.select("vec_id", "embedding")
-        schema = f"cell bigint, vec_id bigint, embedding {rows.dtypes[1][1]}"
-        return map_slices(rows, work, schema).withColumn("is_query", F.lit(is_query))
-
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        cell, held = None, []
+    def place_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in slices(batches):
-            cells, asking = batch["cell"].to_numpy(), batch["is_query"].to_numpy(False)
-            for start, length in zip(*runs(cells, asking)):
-                if cells[start] != cell:
-                    cell, held = cells[start], []
-                rows = space.read(batch.slice(start, length))
-                if not asking[start]:
-                    held.append(rows)
-                elif held:
-                    held = [tuple(map(np.concatenate, zip(*held)))]
-                    yield _top_products(*rows, *held[0], k)
+            points = lift(space.read(batch)[1], None)
+            rows = owners(np.full(len(batch), n_met))
+            for number, curve in enumerate(curves):
+                ranges = curve.nearest(points, n_met).ravel()
+                stretches = number * n_stretches + ranges * n_stretches // n_ranges
+                starts, lengths = runs(rows, stretches)
+                copies, wanted = batch.take(rows[starts]), as_lists(ranges, lengths)
+                for lane in range(n_lanes):
+                    yield _addressed(copies, stretches[starts] * n_lanes + lane, wanted)
+
+    def placed(rows: DataFrame, is_query: bool) -> DataFrame:
+        rows = rows.select("vec_id", "embedding")
+        schema = f"cell bigint, ranges array<int>, vec_id bigint, embedding {rows.dtypes[1][1]}"
+        dealt = map_partitions(rows, place_probes if is_query else place_vectors, schema)
+        return dealt.withColumn("is_query", F.lit(is_query))
 
     met = placed(vectors, False).union(placed(probes, True))
     # Consecutive cells share a task, so this is a range partitioning by curve and key.
-    n_cells = len(curves) * ranges.count * n_lanes
+    n_cells = len(curves) * n_stretches * n_lanes
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     n_tasks = min(n_cells, max(cores, len(curves) * space.n_rows // TASK_ROWS))
     met = met.repartitionById(n_tasks, (F.col("cell") * n_tasks / n_cells).cast("int"))
-    found = map_partitions(met.sortWithinPartitions("cell", "is_query"), match, _FOUND)
+    ordered = met.sortWithinPartitions("cell", "is_query")
+    found = map_partitions(ordered, partial(_match, space, k), _FOUND)
     return store(_best(found, k).drop("rank"), "found").rows
 
 
-def _top_products(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, candidates: np.ndarray, k: int
-) -> Columns:
-    """Each query's best ``k`` candidates.
-
-    A matrix product shortlists them. Its rounding depends on the block, so the shortlist is
-    summed again from left to right, which gives one pair the same score wherever it meets.
-    """
-    ids, firsts = np.unique(ids, return_index=True)
-    candidates = candidates[firsts]
-    margins = 1e-12 * np.linalg.norm(queries, axis=1) * np.linalg.norm(candidates, axis=1).max()
-    found, step = [], max(MAX_PRODUCTS // len(ids), 1)
-    for start in range(0, len(queries), step):
-        block = queries[start : start + step]
-        rough = block @ candidates.T
-        bar = np.partition(rough, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
-        rows, columns = np.nonzero(rough >= (bar - margins[start : start + step])[:, None])
-        scores = sum(asked[rows] * held[columns] for asked, held in zip(block.T, candidates.T))
-        best = np.lexsort((-scores, rows))[ragged(0, runs(rows)[1]) < k]
-        found.append((query_ids[start + rows[best]], ids[columns[best]], scores[best]))
-    return dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found))))
+def _addressed(rows: pa.RecordBatch, cells: np.ndarray, ranges: pa.ListArray) -> Columns:
+    return {"cell": cells, "ranges": ranges, "vec_id": rows[0], "embedding": rows[1]}
+
+
+def _match(space: _Space, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Hold each cell's vectors, which come first, and stream its probes past them."""
+    cell, held = None, []
+    for batch in slices(batches):
+        cells, asking = batch["cell"].to_numpy(), batch["is_query"].to_numpy(False)
+        for start, length in zip(*runs(cells, asking)):
+            if cells[start] != cell:
+                cell, held = cells[start], []
+            part = batch.slice(start, length)
+            ranges = part["ranges"].flatten().to_numpy()
+            if not asking[start]:
+                held.append((ranges, *space.read(part)))
+            elif held:
+                held = [tuple(map(np.concatenate, zip(*held)))]
+                homes, ids, candidates = held[0]
+                askers = owners(list_lengths(part["ranges"]))
+                best = BestProducts(*space.read(part), k)
+                for wanted in np.intersect1d(ranges, homes):
+                    within = np.flatnonzero(homes == wanted)
+                    best.meet(askers[ranges == wanted], ids[within], candidates[within])
+                yield best.columns()
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
