@@ -70,6 +70,14 @@ def test_ties_go_to_the_smaller_id_across_blocks(monkeypatch):
     assert best.columns()["vec_id"].tolist() == expected.ravel().tolist()
 
 
+def test_a_floor_keeps_ties_and_leaves_out_what_is_below():
+    ids, candidates = np.arange(5), np.array([[1.0], [2.0], [3.0], [3.0], [4.0]])
+    best = BestProducts(ids[:2], np.ones((2, 1)), 4, np.array([3.0, 9.0]))
+    best.meet(ids[:2], ids, candidates)
+    assert best.columns()["query_id"].tolist() == [0, 0, 0]
+    assert best.columns()["vec_id"].tolist() == [4, 2, 3]
+
+
 def test_evenly_spread_vectors_take_fewer_products_than_a_scan(spark, caplog, monkeypatch):
     monkeypatch.setattr(neighbours, "LANE_ROWS", 2000)
     caplog.set_level("INFO", neighbours.__name__)

@@ -13,7 +13,7 @@ import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -72,9 +72,7 @@ def nearest_neighbours(
         trials = hash_sample(probes, max_trial_queries, "vec_id").toArrow()
         n_met = _calibrate(space, curves, vectors, trials, k, target_recall)
         logger.info("a query meets %d of the %d ranges of each curve", n_met, curves[0].n_ranges)
-        waves = (curves[at : at + CURVES_AT_ONCE] for at in range(0, n_curves, CURVES_AT_ONCE))
-        parts = [_search(space, wave, n_met, vectors, probes, k + 1) for wave in waves]
-        found = store(_best(reduce(DataFrame.union, parts), k + 1).drop("rank"), "neighbours").rows
+        found = _search_in_waves(space, curves, n_met, vectors, probes, k + 1)
     else:
         found = vectors.sparkSession.createDataFrame([], _FOUND)
     askers = queries.toDF("query_id", "asked").join(probes.toDF("asked", "probe"), "asked")
@@ -155,6 +153,30 @@ def _calibrate(
     return max(int(np.quantile(np.min(turns, axis=0), target, method="higher")) + 1, 2)
 
 
+def _search_in_waves(
+    space: _Space,
+    curves: Sequence[KeyWindows],
+    n_met: int,
+    vectors: DataFrame,
+    probes: DataFrame,
+    k: int,
+) -> DataFrame:
+    """Each probe's best ``k`` on all curves.
+
+    A probe carries its ``k``-th best score so far as a floor, so tasks return only what could still
+    enter its answer. The first waves are small, because their floors are missing or low.
+    """
+    found, n_done = vectors.sparkSession.createDataFrame([], _FOUND).limit(0), 0
+    asking = probes.withColumn("floor", F.lit(None).cast("double"))
+    while wave := curves[n_done : n_done + min(n_done + 1, CURVES_AT_ONCE)]:
+        met = _search(space, wave, n_met, vectors, asking, k)
+        best = store(_best(found.union(met), k), "found").rows
+        floors = best.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "floor")
+        found, asking = best.drop("rank"), probes.join(floors, "vec_id", "left")
+        n_done += len(wave)
+    return found
+
+
 def _search(
     space: _Space,
     curves: Sequence[KeyWindows],
@@ -163,7 +185,7 @@ def _search(
     probes: DataFrame,
     k: int,
 ) -> DataFrame:
-    """Each probe's best ``k`` on these curves.
+    """Each probe's best ``k`` in every cell that it visits, as far as they reach its ``floor``.
 
     Short ranges travel in stretches, to each of which a probe is sent once with the ranges that
     it wants there. A cell is a lane of a stretch of a curve.
@@ -194,24 +216,22 @@ def _search(
                     yield _addressed(copies, stretches[starts] * n_lanes + lane, wanted)
 
     def placed(rows: DataFrame, is_query: bool) -> DataFrame:
-        rows = rows.select("vec_id", "embedding")
-        schema = f"cell bigint, ranges array<int>, vec_id bigint, embedding {rows.dtypes[1][1]}"
+        schema = ", ".join(["cell bigint", "ranges array<int>", *map(" ".join, rows.dtypes)])
         dealt = map_partitions(rows, place_probes if is_query else place_vectors, schema)
         return dealt.withColumn("is_query", F.lit(is_query))
 
-    met = placed(vectors, False).union(placed(probes, True))
+    met = placed(vectors, False).unionByName(placed(probes, True), allowMissingColumns=True)
     # Consecutive cells share a task, so this is a range partitioning by curve and key.
     n_cells = len(curves) * n_stretches * n_lanes
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     n_tasks = min(n_cells, max(cores, len(curves) * space.n_rows // TASK_ROWS))
     met = met.repartitionById(n_tasks, (F.col("cell") * n_tasks / n_cells).cast("int"))
     ordered = met.sortWithinPartitions("cell", "is_query")
-    found = map_partitions(ordered, partial(_match, space, k), _FOUND)
-    return store(_best(found, k).drop("rank"), "found").rows
+    return map_partitions(ordered, partial(_match, space, k), _FOUND)
 
 
 def _addressed(rows: pa.RecordBatch, cells: np.ndarray, ranges: pa.ListArray) -> Columns:
-    return {"cell": cells, "ranges": ranges, "vec_id": rows[0], "embedding": rows[1]}
+    return {"cell": cells, "ranges": ranges, **dict(zip(rows.column_names, rows.columns))}
 
 
 def _match(space: _Space, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -230,7 +250,8 @@ def _match(space: _Space, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator
                 held = [tuple(map(np.concatenate, zip(*held)))]
                 homes, ids, candidates = held[0]
                 askers = owners(list_lengths(part["ranges"]))
-                best = BestProducts(*space.read(part), k)
+                floors = part["floor"].fill_null(-math.inf).to_numpy()
+                best = BestProducts(*space.read(part), k, floors)
                 for wanted in np.intersect1d(ranges, homes):
                     within = np.flatnonzero(homes == wanted)
                     best.meet(askers[ranges == wanted], ids[within], candidates[within])

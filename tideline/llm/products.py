@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 from tideline.llm.arrays import ragged, runs
 from tideline.llm.batches import Columns
@@ -18,10 +19,13 @@ class BestProducts:
     summed again from left to right, which gives one pair the same score wherever it meets.
     """
 
-    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int):
+    def __init__(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, floors: ArrayLike = -np.inf
+    ):
+        """Candidates that score below a query's floor may be left out."""
         self._query_ids, self._queries, self._k = query_ids, queries, k
         self._lengths, self._longest = np.linalg.norm(queries, axis=1), 0.0
-        self._rough = np.full((len(queries), k), -np.inf)
+        self._rough = np.full((len(queries), k), np.reshape(floors, (-1, 1)))
         self._found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
 
     def meet(self, askers: np.ndarray, ids: np.ndarray, candidates: np.ndarray) -> None:
