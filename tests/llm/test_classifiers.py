@@ -37,6 +37,11 @@ def test_pairing_clears_neutral_mentions_and_keeps_insults(biased):
     assert np.diff(model.probabilities(pa.array([LONG_TEXT, LONG_TEXT + " idiot"]))) > 0
 
 
+def test_repeated_insults_weigh_more_than_one(biased):
+    texts = pa.array(["cook cook cook", "clown cook cook", "clown clown clown"])
+    assert (np.diff(fit_toxicity(*biased).probabilities(texts)) > 0).all()
+
+
 def test_swaps_change_whole_identity_terms_only():
     pairs = list(IdentitySwapper(IDENTITY_TERMS).pairs("A Woman spoke. Many mangoes fell."))
     assert {original for original, _ in pairs} == {"A Woman spoke"}

@@ -5,7 +5,8 @@ sentence with an identity term is paired with copies that name other groups, and
 change of the logit between them is added to the loss (counterfactual logit pairing).
 
 The model is a logistic regression on the words and word beginnings that a text contains, and
-on its length. Presence rather than frequency keeps one insult visible in a very long text.
+on its length. Logarithmic counts, rather than shares of the text, keep one insult visible in a
+very long text and still let repeated ones weigh more.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +49,7 @@ STEM_BYTES = (5, 7)
 MIN_EVIDENCE = 15.0
 
 _SENTENCE = re.compile(r"[^.!?\n]+")
+_FEATURES = ("terms", "amounts", "n_words")
 
 
 @dataclass(frozen=True)
@@ -87,17 +90,17 @@ def fit_toxicity(
     terms = _telling_terms(sample, max_terms)
 
     def describe(batch: pa.RecordBatch) -> Columns:
-        present, n_words = _features(batch["text"], terms)
-        return {**dict(zip(batch.column_names, batch.columns)), "terms": present, "n": n_words}
+        described = zip(_FEATURES, _features(batch["text"], terms))
+        return {"doc_id": batch["doc_id"], "label": batch["label"], **dict(described)}
 
-    schema = "doc_id bigint, label int, terms array<int>, n bigint"
+    schema = "doc_id bigint, label int, terms array<int>, amounts array<double>, n_words bigint"
     examples = map_slices(sample, describe, schema).distinct().toArrow().sort_by("doc_id")
-    design = _Design(examples["terms"].combine_chunks(), examples["n"].to_numpy())
+    design = _Design(*(examples[name].combine_chunks() for name in _FEATURES))
     targets = examples["label"].to_numpy()
 
     pairs = _counterfactual_pairs(sample, terms, identity_terms, max_rows)
     repeats = pairs["count"].to_numpy()
-    lost, gained = (_Design(pairs[side].combine_chunks(), 0) for side in ("lost", "gained"))
+    swaps = _Design(pairs["terms"].combine_chunks(), pairs["amounts"].combine_chunks(), 0, 0)
 
     # The prior holds weights near zero, and a text harmless until the labels say otherwise.
     prior = np.append(np.zeros(len(terms.hashes) + 1), -2.0)
@@ -106,8 +109,7 @@ def fit_toxicity(
     def gradients() -> list[np.ndarray]:
         size = len(weights)
         fit = design.transposed_times(sigmoid(design.times(weights)) - targets, size)
-        change = 2 * pairing * repeats * (lost.times(weights) - gained.times(weights))
-        fairness = lost.transposed_times(change, size) - gained.transposed_times(change, size)
+        fairness = swaps.transposed_times(2 * pairing * repeats * swaps.times(weights), size)
         return [fit + fairness + 0.1 * (weights - prior)]
 
     descend([weights], gradients, steps=600, rate=0.2)
@@ -143,20 +145,24 @@ class IdentitySwapper:
 
 
 class _Design:
-    """A sparse design matrix: term indicators, then log length, then a constant."""
+    """A sparse design matrix: the amounts of terms, then log length, then a constant."""
 
-    def __init__(self, present: pa.ListArray, n_words: np.ndarray | int):
-        self._rows = owners(list_lengths(present))
-        self._terms = present.flatten().to_numpy().astype(np.int64)
-        self._lengths = np.broadcast_to(np.log1p(n_words / 500), len(present))
+    def __init__(
+        self, terms: pa.ListArray, amounts: pa.ListArray, n_words: ArrayLike, constant: int = 1
+    ):
+        self._rows = owners(list_lengths(terms))
+        self._terms = terms.flatten().to_numpy().astype(np.int64)
+        self._amounts = amounts.flatten().to_numpy()
+        lengths = np.broadcast_to(np.log1p(np.asarray(n_words) / 500), len(terms))
+        self._dense = np.column_stack((lengths, np.full(len(terms), constant)))
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        evidence = np.bincount(self._rows, weights[self._terms], len(self._lengths))
-        return evidence + weights[-2] * self._lengths + weights[-1]
+        evidence = np.bincount(self._rows, weights[self._terms] * self._amounts, len(self._dense))
+        return evidence + (self._dense * weights[-2:]).sum(axis=1)
 
     def transposed_times(self, values: np.ndarray, size: int) -> np.ndarray:
-        by_term = np.bincount(self._terms, values[self._rows], size - 2)
-        return np.append(by_term, (values @ self._lengths, values.sum()))
+        by_term = np.bincount(self._terms, values[self._rows] * self._amounts, size - 2)
+        return np.append(by_term, values @ self._dense)
 
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -169,13 +175,15 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(hashes)
 
 
-def _features(texts: pa.Array, terms: HashIndex) -> tuple[pa.ListArray, np.ndarray]:
-    """The numbers of the known terms in each text, and its length in words."""
+def _features(texts: pa.Array, terms: HashIndex) -> tuple[pa.ListArray, pa.ListArray, np.ndarray]:
+    """The numbers of the known terms in each text, their log counts, and its length in words."""
     words = Words.split(texts, ALPHANUMERIC, lower=True)
     rows, hashes = _terms(words)
     found, numbers = terms.find(hashes)
-    rows, numbers = np.divmod(distinct(rows[found] << 32 | numbers), 1 << 32)
-    return as_lists(numbers, np.bincount(rows, minlength=len(texts))), words.counts
+    pairs, counts = np.unique(rows[found] << 32 | numbers, return_counts=True)
+    rows, numbers = np.divmod(pairs, 1 << 32)
+    lengths = np.bincount(rows, minlength=len(texts))
+    return as_lists(numbers, lengths), as_lists(np.log2(1 + counts), lengths), words.counts
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> HashIndex:
@@ -214,24 +222,30 @@ def _surprise(seen: Column, expected: Column) -> Column:
 def _counterfactual_pairs(
     sample: DataFrame, terms: HashIndex, identity_terms: Sequence[Sequence[str]], max_pairs: int
 ) -> pa.Table:
-    """The features that identity swaps take from and add to sentences, and how often."""
+    """The changes that identity swaps make to the amounts of terms, and how often."""
     swapper = IdentitySwapper(identity_terms)
 
     def changes(batch: pa.RecordBatch) -> Columns:
         texts = batch["text"].filter(pc.match_substring_regex(batch["text"], swapper.pattern))
         sides = [side for text in texts.to_pylist() for two in swapper.pairs(text) for side in two]
-        present = list(map(set, _features(pa.array(sides, pa.string()), terms)[0].to_pylist()))
-        pairs = list(zip(present[::2], present[1::2]))
+        numbers, amounts, _ = _features(pa.array(sides, pa.string()), terms)
+        bags = list(map(dict, map(zip, numbers.to_pylist(), amounts.to_pylist())))
+        differences = list(map(_difference, bags[::2], bags[1::2]))
         return {
-            "lost": [sorted(original - swapped) for original, swapped in pairs],
-            "gained": [sorted(swapped - original) for original, swapped in pairs],
+            "terms": [list(difference) for difference in differences],
+            "amounts": [list(difference.values()) for difference in differences],
         }
 
     return (
-        map_slices(sample, changes, "lost array<int>, gained array<int>")
-        .groupBy("lost", "gained")
+        map_slices(sample, changes, "terms array<int>, amounts array<double>")
+        .groupBy("terms", "amounts")
         .count()
-        .orderBy(F.desc("count"), "lost", "gained")
+        .orderBy(F.desc("count"), "terms", "amounts")
         .limit(max_pairs)
         .toArrow()
     )
+
+
+def _difference(one: dict[int, float], other: dict[int, float]) -> dict[int, float]:
+    changed = sorted({term for term, _ in one.items() ^ other.items()})
+    return {term: one.get(term, 0.0) - other.get(term, 0.0) for term in changed}
