@@ -13,7 +13,8 @@ class SharedPath:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        # By its whole name: each package on the way would cost a failed search of the class path.
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> SharedPath:
