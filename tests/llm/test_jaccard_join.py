@@ -1,3 +1,4 @@
+from collections import Counter
 from itertools import combinations
 from random import Random
 
@@ -33,6 +34,11 @@ def brute_force(rows, size=5, percent=75):
     return links, [(doc_id, len(shingles(text, size)), label.get(doc_id)) for doc_id, text in rows]
 
 
+def link_counts(rows, links):
+    ends = Counter(doc_id for link in links for doc_id in link[:2])
+    return [(doc_id, ends[doc_id]) for doc_id, _ in rows]
+
+
 def families(seed):
     """Chains of edits around the threshold, many of which also share a stock passage."""
     random, texts = Random(seed), []
@@ -55,6 +61,7 @@ def test_links_and_classes_equal_brute_force(spark, size, percent, combine_from)
     copies = {row.doc_id for row in join.copies.collect()}
     assert_rows(join.links(), [link for link in links if copies.isdisjoint(link[:2])])
     assert_rows(join.classes(), classes)
+    assert_rows(join.link_counts(), link_counts(rows, links))
 
 
 def test_the_plan_for_large_inputs_gives_the_same_classes(spark, monkeypatch):
@@ -113,8 +120,11 @@ def test_the_pairs_of_a_star_and_of_a_dense_group_are_dealt_evenly(spark):
 
 
 def test_odd_rows(odd_docs, no_docs):
-    assert_rows(JaccardJoin(odd_docs).classes(), brute_force(ODD_ROWS)[1])
-    assert JaccardJoin(no_docs).classes().collect() == []
+    odd, empty = JaccardJoin(odd_docs), JaccardJoin(no_docs)
+    links, classes = brute_force(ODD_ROWS)
+    assert_rows(odd.classes(), classes)
+    assert_rows(odd.link_counts(), link_counts(ODD_ROWS, links))
+    assert empty.classes().collect() == empty.link_counts().collect() == []
 
 
 def test_components_of_a_shuffled_path_and_a_star(spark):

@@ -65,6 +65,21 @@ class JaccardJoin:
         pairs = self._postings.join(_as_other(self._postings), "key")
         return self._verify(pairs.where((pairs.doc_id < pairs.other_doc_id) & self._may_link()))
 
+    def link_counts(self) -> DataFrame:
+        """Per input row: ``doc_id`` and ``n_links``, the number of other ids that it links with.
+
+        Copies are counted by their number, without being paired. Unlike :meth:`classes`, this
+        verifies every link between different sets. Rows that link with nothing have 0.
+        """
+        extra = self.copies.groupBy("original_id").agg(F.count("*").alias("n"))
+        links = self.links().select("left_id", "right_id")
+        both_ways = links.union(links.select("right_id", "left_id")).toDF("own_id", "original_id")
+        partners = both_ways.join(extra, "original_id", "left")
+        shares = extra.union(partners.select("own_id", F.zeroifnull("n") + 1))
+        totals = shares.groupBy("original_id").agg(F.sum("n").alias("n"))
+        counted = self._with_originals().join(totals, "original_id", "left")
+        return counted.select("doc_id", F.zeroifnull("n").alias("n_links"))
+
     def classes(self) -> DataFrame:
         """Per input row: ``doc_id``, ``n_shingles`` and the smallest id that links lead to."""
         centres = store(_bucket_centres(self._postings), "centres").rows
@@ -75,13 +90,17 @@ class JaccardJoin:
             known = groups.toDF("left_id", "right_id")
             groups = connected_components(known.unionByName(further_links.drop("jaccard")))
         return (
-            self._sets.join(self.copies, "doc_id", "left")
-            .withColumn("original_id", F.coalesce("original_id", "doc_id"))
+            self._with_originals()
             .join(groups.withColumnRenamed("doc_id", "original_id"), "original_id", "left")
             .withColumn("component_id", F.coalesce("component_id", "original_id"))
             .select("doc_id", "n_shingles", "component_id")
         )
 
+    def _with_originals(self) -> DataFrame:
+        """Each input row with the id under which its set is indexed."""
+        marked = self._sets.join(self.copies, "doc_id", "left")
+        return marked.withColumn("original_id", F.coalesce("original_id", "doc_id"))
+
     def _may_link(self) -> Column:
         """Whether two postings leave room for enough overlap. A link's first shared one does."""
         percent = self.similarity.threshold_percent
