@@ -10,7 +10,7 @@ from tests.llm.corpora import ODD_ROWS, as_documents, words_of
 from tideline.llm import kneser_ney
 from tideline.llm.arrays import mix
 from tideline.llm.hash_arrays import HashArrays
-from tideline.llm.kneser_ney import fit_language_model
+from tideline.llm.kneser_ney import fit_language_model, load_language_model
 
 START, END = 0, 1
 
@@ -83,6 +83,19 @@ def test_odd_rows(odd_docs, no_docs):
     assert_rows(untrained.select("n_known", "score", "base_score").distinct(), [(0, 0.0, 0.0)])
 
 
+def test_a_kept_model_scores_alike_after_a_move_and_is_never_overwritten(spark, tmp_path):
+    texts = zipf_texts(50)
+    docs, expected = as_documents(spark, list(enumerate(texts))), Textbook(texts, 3)
+    fit_language_model(docs, folder=str(tmp_path / "fitted"))
+    moved = str((tmp_path / "fitted").rename(tmp_path / "moved model"))
+    with pytest.raises(FileExistsError):
+        fit_language_model(docs.limit(1), folder=moved)
+    with pytest.raises(FileNotFoundError):
+        load_language_model(spark, str(tmp_path))
+    found = load_language_model(spark, moved).score(docs).select("doc_id", "score")
+    assert_rows(found, list(enumerate(map(expected.score, texts))))
+
+
 def test_hash_arrays_survive_a_second_write_and_give_zeros_for_strangers(folder):
     hashes = np.sort(mix(np.arange(20_000)))
     values = np.vstack((np.arange(20_000) % 700, np.full(20_000, 2**40))) * (np.arange(20_000) % 2)

@@ -11,6 +11,7 @@ counted in several passes, split by that word, with one pass's shuffle on disk a
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -35,7 +36,7 @@ from tideline.llm.hash_arrays import HashArrays
 from tideline.llm.packed import PACKED, joined, scatter, unpack
 from tideline.llm.steps import store
 from tideline.llm.words import Words
-from tideline.runtime.files import SharedPath
+from tideline.runtime.files import NewFolder, SharedPath
 from tideline.runtime.scratch import scratch_folder
 
 # Bytes of training text per pass and per task. They shape the job but not the model.
@@ -60,6 +61,9 @@ _N_GRAM_COUNTS = 2
 _N_CONTEXT_COUNTS = 4
 _MESSAGE = f"{PACKED}, is_context boolean"
 
+# Written last, so a folder that holds it holds a whole model.
+_DESCRIPTION = "model.json"
+
 
 @dataclass(frozen=True)
 class _Layout:
@@ -83,7 +87,7 @@ class _Layout:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Tables in the shared checkpoint folder, which last as long as the application.
+    """Tables of counts in a folder that all executors share.
 
     ``spectra[n]`` tells how many n-grams have a count of 1, 2, 3, 4 and more.
     """
@@ -158,20 +162,24 @@ class LanguageModel:
         return np.where(total > 0, mass / np.maximum(total, 1), shorter)
 
 
-def fit_language_model(docs: DataFrame, order: int = 3) -> LanguageModel:
+def fit_language_model(docs: DataFrame, order: int = 3, folder: str | None = None) -> LanguageModel:
     """Count all n-grams of up to ``order`` words in all rows of ``docs``; none is pruned.
 
     Words are runs of anything but ASCII white space. Repeated rows count each time. A model of
     no rows knows only the unknown word and gives it probability 1.
+
+    The model is kept in ``folder``, which must not exist yet, for :func:`load_language_model`.
+    Without one it lies in the checkpoint folder and lasts as long as the application.
     """
     if order < 2:
         raise ValueError("order must be at least 2")
     spark, texts = docs.sparkSession, id_and_text(docs).select("text")
+    root = NewFolder(spark, folder or scratch_folder(spark, "language-model"))
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_passes = min(n_bytes // PASS_BYTES + 1, MAX_PASSES)
     n_shards = math.ceil((n_bytes + 1) / n_passes / SHARD_BYTES)
-    folder = SharedPath(spark, scratch_folder(spark, "language-model")).uri()
-    layout = _Layout(folder.replace("s3a://", "s3://"), order, n_passes, n_shards)
+    shape = {"order": order, "n_passes": n_passes, "n_shards": n_shards}
+    layout = _Layout(_arrow_uri(root), **shape)
 
     word_counts = []
     for number in range(n_passes):
@@ -180,7 +188,25 @@ def fit_language_model(docs: DataFrame, order: int = 3) -> LanguageModel:
             messages = _reduce_level(messages, layout, number, length)
         word_counts.append(store(messages, "word-counts").rows)
     n_tokens = _write_vocabulary(reduce(DataFrame.union, word_counts), layout)
-    return LanguageModel(layout, _spectra(spark, layout), n_tokens)
+    spectra = [spectrum.tolist() for spectrum in _spectra(spark, layout).values()]
+    description = {"shape": shape, "spectra": spectra, "train_tokens": n_tokens}
+    root.publish(_DESCRIPTION, json.dumps(description).encode())
+    return load_language_model(spark, root.path)
+
+
+def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """Open a fitted model, which may have been moved. One whose fit broke off is refused."""
+    root = SharedPath(spark, folder)
+    if not (root / _DESCRIPTION).exists():
+        raise FileNotFoundError(f"{folder} holds no finished language model")
+    description = json.loads((root / _DESCRIPTION).read_bytes())
+    layout = _Layout(_arrow_uri(root), **description["shape"])
+    spectra = dict(enumerate(np.array(description["spectra"]), start=1))
+    return LanguageModel(layout, spectra, description["train_tokens"])
+
+
+def _arrow_uri(folder: SharedPath) -> str:
+    return folder.uri().replace("s3a://", "s3://")
 
 
 def _token_stream(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
