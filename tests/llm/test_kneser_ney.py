@@ -8,7 +8,7 @@ import pytest
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_ROWS, as_documents, words_of
 from tideline.llm import kneser_ney
-from tideline.llm.arrays import mix
+from tideline.llm.arrays import mix, sort_hashes
 from tideline.llm.hash_arrays import HashArrays
 from tideline.llm.kneser_ney import fit_language_model, load_language_model
 
@@ -96,6 +96,15 @@ def test_a_kept_model_scores_alike_after_a_move_and_is_never_overwritten(spark,
     assert_rows(found, list(enumerate(map(expected.score, texts))))
 
 
+@pytest.mark.parametrize("size", [0, 1, 4096, 5000])
+def test_hashes_that_repeat_or_differ_only_in_their_low_bits_are_sorted_stably(size):
+    random = np.random.default_rng(0)
+    hashes = mix(random.integers(0, 50, size)) ^ random.integers(0, 8, size, np.uint64)
+    ordered, order = sort_hashes(hashes)
+    assert ordered.tolist() == sorted(hashes.tolist())
+    assert order.tolist() == np.argsort(hashes, kind="stable").tolist()
+
+
 def test_hash_arrays_survive_a_second_write_and_give_zeros_for_strangers(folder):
     hashes = np.sort(mix(np.arange(20_000)))
     values = np.vstack((np.arange(20_000) % 700, np.full(20_000, 2**40))) * (np.arange(20_000) % 2)

@@ -76,6 +76,23 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[fresh]
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in ascending order, and where each came from. Equal ones keep their order.
+
+    A plain sort is several times faster than ``argsort``, so positions ride in the low bits. The
+    few hashes that differ only in those bits are put right afterwards.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low | np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & low).view(np.int64)
+    ordered = hashes.take(order)
+    if (ordered[1:] >= ordered[:-1]).all():
+        return ordered, order
+    correction = np.argsort(ordered, kind="stable")
+    return ordered[correction], order[correction]
+
+
 def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Which of ``range(size)`` lie in one of the half-open spans."""
     steps = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)

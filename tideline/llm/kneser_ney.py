@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm.arrays import combine, mix, offsets_of, owners, ragged, runs, slots
+from tideline.llm.arrays import combine, mix, offsets_of, owners, ragged, slots, sort_hashes
 from tideline.llm.batches import (
     SLICE_BYTES,
     Columns,
@@ -85,6 +85,28 @@ class _Layout:
         return slots(previous_words, self.n_passes)
 
 
+@dataclass(frozen=True)
+class _Grams:
+    """The distinct n-grams of a token stream, in hash order, so that lookups read files forwards.
+
+    ``ends`` holds a place where each one ends, and ``numbers`` the one that ends at each place.
+    """
+
+    hashes: np.ndarray
+    ends: np.ndarray
+    numbers: np.ndarray
+
+    @classmethod
+    def of(cls, tokens: np.ndarray, length: int) -> _Grams:
+        words = (np.roll(tokens, back) for back in reversed(range(length)))
+        hashes, order = sort_hashes(combine(words))
+        is_new = np.append(True, hashes[1:] != hashes[:-1])
+        numbers = np.empty(len(tokens), np.int64)
+        numbers[order] = np.cumsum(is_new) - 1
+        firsts = np.flatnonzero(is_new)
+        return cls(hashes[firsts], order[firsts], numbers)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Tables of counts in a folder that all executors share.
@@ -120,23 +142,25 @@ class LanguageModel:
     def _score(self, batch: pa.RecordBatch) -> Columns:
         layout = self.layout
         tokens, at, n_tokens = _token_stream(batch["text"], layout.order)
-        words = pa.array(tokens[at]).dictionary_encode()
-        continued, plain = layout.grams(1).lookup(0, combine([words.dictionary.to_numpy()]))
-        numbers = words.indices.to_numpy()
-        probability, plain = self._unigram(continued)[numbers], plain[numbers]
-
-        passes = layout.pass_of(tokens[at - 1])
+        words = shorter = _Grams.of(tokens, 1)
+        continued, plain = layout.grams(1).lookup(0, words.hashes)
+        probability = self._unigram(continued)
         for length in range(2, layout.order + 1):
-            gram = [tokens[at - back] for back in reversed(range(length))]
-            total, *followers = layout.contexts(length - 1).lookup(passes, combine(gram[:-1]))
-            (count,) = layout.grams(length).lookup(passes, combine(gram))
-            probability = self._interpolate(length, count, total, followers, probability)
+            grams = _Grams.of(tokens, length)
+            passes = layout.pass_of(tokens[shorter.ends])
+            total, *followers = layout.contexts(length - 1).lookup(passes, shorter.hashes)
+            context, suffix = shorter.numbers[grams.ends - 1], shorter.numbers[grams.ends]
+            (count,) = layout.grams(length).lookup(passes[context], grams.hashes)
+            total, freed = total[context], self._freed(length, followers)[context]
+            probability = self._interpolate(length, count, total, freed, probability[suffix])
+            shorter = grams
 
         smoothed_total = self.train_tokens + BASELINE_SMOOTHING * (self.spectra[1].sum() + 1)
+        word = words.numbers[at]
         per_token = {
-            "n_known": (plain > 0).astype(np.int64),
-            "base_score": np.log10((plain + BASELINE_SMOOTHING) / smoothed_total),
-            "score": np.log10(probability),
+            "n_known": (plain > 0).astype(np.int64)[word],
+            "base_score": np.log10((plain + BASELINE_SMOOTHING) / smoothed_total)[word],
+            "score": np.log10(probability)[shorter.numbers[at]],
         }
         firsts = offsets_of(n_tokens)[:-1]
         sums = {name: np.add.reduceat(values, firsts) for name, values in per_token.items()}
@@ -145,20 +169,22 @@ class LanguageModel:
     def _unigram(self, continued: np.ndarray) -> np.ndarray:
         once, twice, *more = self.spectra[1]
         uniform = np.full(len(continued), 1 / (self.spectra[1].sum() + 1))
-        n_bigrams = self.spectra[2].sum()
-        return self._interpolate(1, continued, n_bigrams, (once, twice, sum(more)), uniform)
+        n_bigrams, freed = self.spectra[2].sum(), self._freed(1, (once, twice, sum(more)))
+        return self._interpolate(1, continued, n_bigrams, freed, uniform)
+
+    def _freed(self, length: int, followers: Iterable[np.ndarray]) -> np.ndarray:
+        """What the discounts take from a context with so many followers of count 1, 2 and more."""
+        return sum(discount * n for discount, n in zip(self.discounts(length)[1:], followers))
 
     def _interpolate(
         self,
         length: int,
         count: np.ndarray,
         total: np.ndarray,
-        followers: Iterable[np.ndarray],
+        freed: np.ndarray,
         shorter: np.ndarray,
     ) -> np.ndarray:
-        discounts = self.discounts(length)
-        freed = sum(discount * n for discount, n in zip(discounts[1:], followers))
-        mass = count - discounts[np.minimum(count, 3)] + freed * shorter
+        mass = count - self.discounts(length)[np.minimum(count, 3)] + freed * shorter
         return np.where(total > 0, mass / np.maximum(total, 1), shorter)
 
 
@@ -321,12 +347,14 @@ class _Tally:
         """Hand over the sorted hashes of the keys and their summed records."""
         records, self._parts = np.concatenate(self._parts, axis=1), []
         hashes = records[0] if self._is_context else combine(records[: self._n_keys])
-        order = np.argsort(hashes)
-        starts, _ = runs(hashes[order])
-        summed = records.take(order[starts], axis=1)
+        hashes, order = sort_hashes(hashes)
+        lasts = np.flatnonzero(hashes != np.append(hashes[1:], ~hashes[-1:]))
+        summed = np.empty((self.n_fields, len(lasts)), np.uint64)
+        summed[: self._n_keys] = records[: self._n_keys].take(order[lasts], axis=1)
         for field in range(self._n_keys, self.n_fields):
-            summed[field] = np.add.reduceat(records[field][order], starts)
-        return hashes[order[starts]], summed
+            summed[field] = so_far = records[field].take(order).cumsum().take(lasts)
+            summed[field, 1:] -= so_far[:-1]
+        return hashes[lasts], summed
 
 
 def _messages(layout: _Layout, records: np.ndarray, n_keys: int, is_context: bool) -> Columns:
