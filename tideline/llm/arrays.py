@@ -14,16 +14,22 @@ _SECOND_MIX = np.uint64(0x94D049BB133111EB)
 
 LOW_HALF = np.uint64(0xFFFFFFFF)
 
+# So many 64-bit values stay in a core's cache from one operation to the next.
+CACHED_VALUES = 1 << 14
+
 
 def mix(values: np.ndarray, salt: int = 0) -> np.ndarray:
     """Scramble integers one-to-one into uniform 64-bit hashes, differently for each salt."""
     mixed = values.astype(np.uint64)
-    mixed += np.uint64((salt + 1) * int(GOLDEN) % 2**64)
-    mixed ^= mixed >> np.uint64(30)
-    mixed *= _FIRST_MIX
-    mixed ^= mixed >> np.uint64(27)
-    mixed *= _SECOND_MIX
-    mixed ^= mixed >> np.uint64(31)
+    offset = np.uint64((salt + 1) * int(GOLDEN) % 2**64)
+    for start in range(0, len(mixed), CACHED_VALUES):
+        block = mixed[start : start + CACHED_VALUES]
+        block += offset
+        block ^= block >> np.uint64(30)
+        block *= _FIRST_MIX
+        block ^= block >> np.uint64(27)
+        block *= _SECOND_MIX
+        block ^= block >> np.uint64(31)
     return mixed
 
 

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from tideline.llm.arrays import as_lists, combine, mix, offsets_of, owners, ragged, runs, slots
+from tideline.llm.arrays import GOLDEN, as_lists, combine, mix, offsets_of, runs, slots
 from tideline.llm.packed import group_order
 
 ENTRIES_PER_SLOT = 4
@@ -31,6 +31,17 @@ class Shard(NamedTuple):
     codes: np.ndarray
     values: np.ndarray
 
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions, in ``wanted`` and in the shard, of the hashes that both hold."""
+        slot = slots(wanted, len(self.directory) - 1)
+        ends = self.directory.take(slot + 1).astype(np.int64)
+        sizes = ends - self.directory.take(slot)
+        n_so_far = np.cumsum(sizes)
+        askers = np.bincount(n_so_far)[:-1].cumsum()
+        entries = (ends - n_so_far).take(askers) + np.arange(len(askers))
+        hits = np.flatnonzero(self.tails.take(entries) == wanted.astype(np.uint32).take(askers))
+        return askers.take(hits), entries.take(hits)
+
 
 @dataclass(frozen=True)
 class HashArrays:
@@ -44,7 +55,7 @@ class HashArrays:
     n_fields: int
 
     def shard_of(self, hashes: np.ndarray) -> np.ndarray:
-        return slots(mix(hashes), self.n_shards)
+        return slots(hashes * GOLDEN, self.n_shards)
 
     def write(self, part: int, shard: int, sorted_hashes: np.ndarray, values: np.ndarray) -> None:
         """Write one file under a draft name and rename it, so a task may safely run twice."""
@@ -73,18 +84,16 @@ class HashArrays:
         """A row per field with each hash's count in the given part; zeros where it is absent."""
         files = parts * self.n_shards + self.shard_of(hashes)
         order = group_order(files)
-        result = np.zeros((len(hashes), self.n_fields), np.int64)
-        for start, length in zip(*runs(files[order])):
-            asked = order[start : start + length]
-            shard, wanted = _mapped(self._path(files[asked[0]])), hashes[asked]
-            slot = slots(wanted, len(shard.directory) - 1)
-            first = shard.directory[slot].astype(np.int64)
-            sizes = shard.directory[slot + 1] - first
-            entries, askers = ragged(first, sizes), owners(sizes)
-            hits = np.flatnonzero(shard.tails[entries] == wanted.astype(np.uint32)[askers])
-            rows = shard.values.reshape(-1, self.n_fields)
-            result[asked[askers[hits]]] = rows.take(shard.codes[entries[hits]], axis=0)
-        return result.T
+        files, hashes = files.take(order), hashes.take(order)
+        result = np.zeros((self.n_fields, len(hashes)), np.int64)
+        for start, length in zip(*runs(files)):
+            shard = _mapped(self._path(files[start]))
+            found, entries = shard.find(hashes[start : start + length])
+            rows = shard.values.reshape(-1, self.n_fields).take(shard.codes.take(entries), axis=0)
+            places = order.take(start + found)
+            for counts, field in zip(result, rows.T):
+                counts[places] = field
+        return result
 
     def histogram(self, file: int) -> tuple[np.ndarray, np.ndarray]:
         """The distinct values of one file, a row per field, and how many hashes have each."""

@@ -6,7 +6,8 @@ become numbers of distinct predecessors, and the totals of their contexts. Every
 before it is sent and dealt by its own hash, so a frequent word or context makes no large task.
 
 All that is needed to predict a word shares the word before it. A large corpus is therefore
-counted in several passes, split by that word, with one pass's shuffle on disk at a time.
+counted in several passes, split by that word, with one pass's shuffle on disk at a time. The
+passes shrink as the model takes up more of the disk, which saves reading the corpus more often.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm.arrays import combine, mix, offsets_of, owners, ragged, slots, sort_hashes
+from tideline.llm.arrays import combine, mix, offsets_of, owners, ragged, sort_hashes
 from tideline.llm.batches import (
     SLICE_BYTES,
     Columns,
@@ -41,8 +42,11 @@ from tideline.runtime.scratch import scratch_folder
 
 # Bytes of training text per pass and per task. They shape the job but not the model.
 PASS_BYTES = 32 << 20
-SHARD_BYTES = 6 << 20
-MAX_PASSES = 6
+SHARD_BYTES = 8 << 20
+MAX_PASSES = 4
+
+# Each pass takes this fraction of the words that the one before it took.
+PASS_SHRINKAGE = 0.75
 
 # Tasks sum their records whenever this many have gathered.
 SUMMED_AT_ONCE = 500_000
@@ -82,7 +86,10 @@ class _Layout:
         return HashArrays(f"{self.folder}/contexts-{length}", self.n_shards, _N_CONTEXT_COUNTS)
 
     def pass_of(self, previous_words: np.ndarray) -> np.ndarray:
-        return slots(previous_words, self.n_passes)
+        passes = np.zeros(len(previous_words), np.uint8)
+        for share in np.cumsum(_pass_shares(self.n_passes))[:-1]:
+            passes += previous_words >= np.uint64(round(share * 2**16) << 48)
+        return passes.astype(np.int64)
 
 
 @dataclass(frozen=True)
@@ -203,7 +210,7 @@ def fit_language_model(docs: DataFrame, order: int = 3, folder: str | None = Non
     root = NewFolder(spark, folder or scratch_folder(spark, "language-model"))
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_passes = min(n_bytes // PASS_BYTES + 1, MAX_PASSES)
-    n_shards = math.ceil((n_bytes + 1) / n_passes / SHARD_BYTES)
+    n_shards = math.ceil((n_bytes + 1) * _pass_shares(n_passes)[0] / SHARD_BYTES)
     shape = {"order": order, "n_passes": n_passes, "n_shards": n_shards}
     layout = _Layout(_arrow_uri(root), **shape)
 
@@ -231,6 +238,11 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
     return LanguageModel(layout, spectra, description["train_tokens"])
 
 
+def _pass_shares(n_passes: int) -> np.ndarray:
+    sizes = PASS_SHRINKAGE ** np.arange(n_passes)
+    return sizes / sizes.sum()
+
+
 def _arrow_uri(folder: SharedPath) -> str:
     return folder.uri().replace("s3a://", "s3://")
 
