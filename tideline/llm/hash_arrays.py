@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from tideline.llm.arrays import GOLDEN, as_lists, combine, mix, offsets_of, runs, slots
+from tideline.llm.arrays import GOLDEN, as_lists, combine, mix, offsets_of, slots
 from tideline.llm.packed import group_order
 
 ENTRIES_PER_SLOT = 4
@@ -82,15 +82,15 @@ class HashArrays:
 
     def lookup(self, parts: np.ndarray | int, hashes: np.ndarray) -> np.ndarray:
         """A row per field with each hash's count in the given part; zeros where it is absent."""
-        files = parts * self.n_shards + self.shard_of(hashes)
+        files = parts * np.int64(self.n_shards) + self.shard_of(hashes)
         order = group_order(files)
-        files, hashes = files.take(order), hashes.take(order)
+        bounds, hashes = offsets_of(np.bincount(files)), hashes.take(order)
         result = np.zeros((self.n_fields, len(hashes)), np.int64)
-        for start, length in zip(*runs(files)):
-            shard = _mapped(self._path(files[start]))
-            found, entries = shard.find(hashes[start : start + length])
+        for file in np.flatnonzero(np.diff(bounds)).tolist():
+            shard, asked = _mapped(self._path(file)), slice(bounds[file], bounds[file + 1])
+            found, entries = shard.find(hashes[asked])
             rows = shard.values.reshape(-1, self.n_fields).take(shard.codes.take(entries), axis=0)
-            places = order.take(start + found)
+            places = order[asked].take(found)
             for counts, field in zip(result, rows.T):
                 counts[places] = field
         return result

@@ -89,12 +89,12 @@ class _Layout:
         passes = np.zeros(len(previous_words), np.uint8)
         for share in np.cumsum(_pass_shares(self.n_passes))[:-1]:
             passes += previous_words >= np.uint64(round(share * 2**16) << 48)
-        return passes.astype(np.int64)
+        return passes
 
 
 @dataclass(frozen=True)
 class _Grams:
-    """The distinct n-grams of a token stream, in hash order, so that lookups read files forwards.
+    """The distinct n-grams of a token stream.
 
     ``ends`` holds a place where each one ends, and ``numbers`` the one that ends at each place.
     """
@@ -103,15 +103,24 @@ class _Grams:
     ends: np.ndarray
     numbers: np.ndarray
 
+    @classmethod
+    def of_words(cls, tokens: np.ndarray) -> _Grams:
+        coded = pa.array(tokens).dictionary_encode()
+        numbers, ends = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
+        ends[numbers] = np.arange(len(tokens))
+        return cls(combine([coded.dictionary.to_numpy()]), ends, numbers)
+
     @classmethod
     def of(cls, tokens: np.ndarray, length: int) -> _Grams:
-        words = (np.roll(tokens, back) for back in reversed(range(length)))
+        """In hash order, so that looking them up reads the large tables forwards."""
+        ring = np.concatenate((tokens[1 - length :], tokens))
+        words = (ring[shift : shift + len(tokens)] for shift in range(length))
         hashes, order = sort_hashes(combine(words))
         is_new = np.append(True, hashes[1:] != hashes[:-1])
-        numbers = np.empty(len(tokens), np.int64)
-        numbers[order] = np.cumsum(is_new) - 1
+        numbers = np.empty(len(tokens), np.int32)
+        numbers[order] = np.cumsum(is_new, dtype=np.int32) - 1
         firsts = np.flatnonzero(is_new)
-        return cls(hashes[firsts], order[firsts], numbers)
+        return cls(hashes.take(firsts), order.take(firsts), numbers)
 
 
 @dataclass(frozen=True)
@@ -149,25 +158,26 @@ class LanguageModel:
     def _score(self, batch: pa.RecordBatch) -> Columns:
         layout = self.layout
         tokens, at, n_tokens = _token_stream(batch["text"], layout.order)
-        words = shorter = _Grams.of(tokens, 1)
+        words = shorter = _Grams.of_words(tokens)
         continued, plain = layout.grams(1).lookup(0, words.hashes)
         probability = self._unigram(continued)
         for length in range(2, layout.order + 1):
             grams = _Grams.of(tokens, length)
-            passes = layout.pass_of(tokens[shorter.ends])
+            passes = layout.pass_of(tokens).take(shorter.ends)
             total, *followers = layout.contexts(length - 1).lookup(passes, shorter.hashes)
-            context, suffix = shorter.numbers[grams.ends - 1], shorter.numbers[grams.ends]
-            (count,) = layout.grams(length).lookup(passes[context], grams.hashes)
-            total, freed = total[context], self._freed(length, followers)[context]
-            probability = self._interpolate(length, count, total, freed, probability[suffix])
+            context = shorter.numbers.take(grams.ends - 1).astype(np.int64)
+            (count,) = layout.grams(length).lookup(passes.take(context), grams.hashes)
+            masses = np.column_stack((total, self._freed(length, followers))).take(context, axis=0)
+            of_suffix = probability.take(shorter.numbers.take(grams.ends))
+            probability = self._interpolate(length, count, *masses.T, of_suffix)
             shorter = grams
 
         smoothed_total = self.train_tokens + BASELINE_SMOOTHING * (self.spectra[1].sum() + 1)
-        word = words.numbers[at]
+        word = words.numbers.take(at).astype(np.int64)
         per_token = {
-            "n_known": (plain > 0).astype(np.int64)[word],
-            "base_score": np.log10((plain + BASELINE_SMOOTHING) / smoothed_total)[word],
-            "score": np.log10(probability)[shorter.numbers[at]],
+            "n_known": (plain > 0).astype(np.int64).take(word),
+            "base_score": np.log10((plain + BASELINE_SMOOTHING) / smoothed_total).take(word),
+            "score": np.log10(probability).take(shorter.numbers.take(at)),
         }
         firsts = offsets_of(n_tokens)[:-1]
         sums = {name: np.add.reduceat(values, firsts) for name, values in per_token.items()}
@@ -191,7 +201,7 @@ class LanguageModel:
         freed: np.ndarray,
         shorter: np.ndarray,
     ) -> np.ndarray:
-        mass = count - self.discounts(length)[np.minimum(count, 3)] + freed * shorter
+        mass = count - self.discounts(length).take(count, mode="clip") + freed * shorter
         return np.where(total > 0, mass / np.maximum(total, 1), shorter)
 
 
@@ -252,16 +262,19 @@ def _token_stream(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray,
     words = Words.split(texts, lower=True)
     bounds = offsets_of(words.counts + order)
     tokens = np.full(bounds[-1], _START)
-    tokens[ragged(bounds[:-1] + order - 1, words.counts)] = words.hashes
-    tokens[bounds[1:] - 1] = _END
-    return tokens, ragged(bounds[:-1] + order - 1, words.counts + 1), words.counts + 1
+    is_word = np.ones(len(tokens), bool)
+    is_word[ragged(bounds[:-1], np.full(len(texts), order - 1))] = False
+    at = np.flatnonzero(is_word)
+    is_word[bounds[1:] - 1], tokens[bounds[1:] - 1] = False, _END
+    tokens[is_word] = words.hashes
+    return tokens, at, words.counts + 1
 
 
 def _longest_grams(texts: DataFrame, layout: _Layout, number: int) -> DataFrame:
     def records(batch: pa.RecordBatch) -> np.ndarray:
         tokens, at, _ = _token_stream(batch["text"], layout.order)
-        at = at[layout.pass_of(tokens[at - 1]) == number]
-        words = [tokens[at - back] for back in reversed(range(layout.order))]
+        at = at.take(np.flatnonzero(layout.pass_of(tokens).take(at - 1) == number))
+        words = [tokens.take(at - back) for back in reversed(range(layout.order))]
         return np.vstack((*words, np.ones((_N_GRAM_COUNTS, len(at)), np.uint64)))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -362,11 +375,11 @@ class _Tally:
         hashes, order = sort_hashes(hashes)
         lasts = np.flatnonzero(hashes != np.append(hashes[1:], ~hashes[-1:]))
         summed = np.empty((self.n_fields, len(lasts)), np.uint64)
-        summed[: self._n_keys] = records[: self._n_keys].take(order[lasts], axis=1)
+        summed[: self._n_keys] = records[: self._n_keys].take(order.take(lasts), axis=1)
         for field in range(self._n_keys, self.n_fields):
             summed[field] = so_far = records[field].take(order).cumsum().take(lasts)
             summed[field, 1:] -= so_far[:-1]
-        return hashes[lasts], summed
+        return hashes.take(lasts), summed
 
 
 def _messages(layout: _Layout, records: np.ndarray, n_keys: int, is_context: bool) -> Columns:
