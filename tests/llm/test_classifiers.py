@@ -42,6 +42,33 @@ def test_repeated_insults_weigh_more_than_one(biased):
     assert (np.diff(fit_toxicity(*biased).probabilities(texts)) > 0).all()
 
 
+def fit_beside_a_rare_insult(spark, rants):
+    """Fit on toxic ``rants`` and on comments, made up for the test, of which a few say "oaf"."""
+    random = Random(0)
+    toxic = [*rants, *(" ".join([*random_words(random, 100, 300), "oaf"]) for _ in range(12))]
+    clean = [" ".join(random_words(random, 100, 300)) for _ in range(3000)]
+    rows = list(enumerate(toxic + clean))
+    labels = [(doc_id, int(doc_id < len(toxic))) for doc_id, _ in rows]
+    return fit_toxicity(as_documents(spark, rows), as_labels(spark, labels))
+
+
+def test_copies_of_a_toxic_text_count_once(spark):
+    rant = " ".join(f"r{number}" for number in range(5000))
+    once, copied = (fit_beside_a_rare_insult(spark, [rant] * n_copies) for n_copies in (1, 20))
+    insult, harmless = copied.probabilities(pa.array(["w1 oaf", "w1 r1 r2 r3"]))
+    assert insult > 0.5 > harmless
+    assert np.array_equal(copied.terms.hashes, once.terms.hashes)
+    assert copied.weights == pytest.approx(once.weights)
+
+
+def test_thousands_of_stronger_terms_do_not_push_out_a_rare_insult(spark):
+    rant = " ".join(f"r{number}" for number in range(5000))
+    model = fit_beside_a_rare_insult(spark, [f"{rant} w{number}" for number in range(20)])
+    insult, harmless = model.probabilities(pa.array(["w1 oaf", "w1 r1 r2 r3"]))
+    assert insult > 0.5 > harmless
+    assert len(model.terms.hashes) > 5000
+
+
 def test_swaps_change_whole_identity_terms_only():
     pairs = list(IdentitySwapper(IDENTITY_TERMS).pairs("A Woman spoke. Many mangoes fell."))
     assert {original for original, _ in pairs} == {"A Woman spoke"}

@@ -78,16 +78,17 @@ def fit_toxicity(
     pairing: float = 1.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     max_rows: int = 30_000,
-    max_terms: int = 4096,
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``label``), with ``pairing`` weighing the swap penalty.
 
     The fit sees at most ``max_rows`` documents and as many distinct counterfactual pairs, each
-    reduced to the ``max_terms`` terms that speak most for toxicity. Null labels are ignored.
-    Without a toxic example, every text scores below one half.
+    reduced to the terms that speak for toxicity, however many those are. Copies of a text are no
+    new evidence, so they count once per label. Null labels are ignored. Without a toxic example,
+    every text scores below one half.
     """
-    sample = store(labelled_sample(docs, labels, max_rows), "toxicity-sample").rows
-    terms = _telling_terms(sample, max_terms)
+    copies = labelled_sample(docs, labels, max_rows).groupBy("text", "label")
+    sample = store(copies.agg(F.min("doc_id").alias("doc_id")), "toxicity-sample").rows
+    terms = _telling_terms(sample)
 
     def describe(batch: pa.RecordBatch) -> Columns:
         described = zip(_FEATURES, _features(batch["text"], terms))
@@ -186,7 +187,7 @@ def _features(texts: pa.Array, terms: HashIndex) -> tuple[pa.ListArray, pa.ListA
     return as_lists(numbers, lengths), as_lists(np.log2(1 + counts), lengths), words.counts
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> HashIndex:
+def _telling_terms(sample: DataFrame) -> HashIndex:
     """The terms that occur in toxic documents more often than chance explains, by a G-test."""
 
     def count(batch: pa.RecordBatch) -> Columns:
@@ -208,8 +209,7 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> HashIndex:
         .groupBy("term")
         .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
         .where((toxic > expected + (n - expected) / 10) & (evidence >= MIN_EVIDENCE))
-        .orderBy(evidence.desc(), "term")
-        .limit(max_terms)
+        .select("term")
         .toArrow()
     )
     return HashIndex(np.sort(chosen["term"].to_numpy().view(np.uint64)))
