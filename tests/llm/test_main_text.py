@@ -53,6 +53,16 @@ def test_recurring_subtrees_go_only_on_their_own_host(spark, monkeypatch):
     assert texts_of(spark, pages) == [*stories, whole, whole]
 
 
+def test_the_banners_of_small_sections_go_on_a_large_host(spark):
+    stories = [f"Story {number}, told at its full length." for number in range(1004)]
+    pages = [
+        (f"http://a.example/{number}", f"<div>Section {number // 5}</div><p>{story}</p>")
+        for number, story in enumerate(stories)
+    ]
+    too_few = [f"Section 200\n{story}" for story in stories[1000:]]
+    assert texts_of(spark, pages) == stories[:1000] + too_few
+
+
 def test_copies_of_one_page_do_not_make_it_template(spark):
     assert texts_of(spark, [("http://a.example/", "<div><p>Story</div>")] * 9) == ["Story"] * 9
 

@@ -53,13 +53,11 @@ _ANY_PAGE = -1
 class Recurrence:
     """On how many of its host's pages a subtree must stand to be template.
 
-    Sites rotate their banners and vary menus by section, so a small share is enough. Authors
-    repeat themselves too, so prose within the content must be on most pages. The shares bound a
-    host's template by its mean number of subtrees per page, however many pages it has.
+    Sites rotate their banners and vary menus by section, so a few pages are enough, however many
+    the host has. Authors repeat themselves too, so prose within the content must be on most pages.
     """
 
     min_pages: int = 5
-    min_share: float = 0.01
     min_prose_share: float = 0.8
 
 
@@ -73,10 +71,15 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
     rows give repeated results.
     """
     pages = pages.select("page_id", F.col("url").cast("string"), F.col("html").cast("string"))
-    subtrees, n_subtrees = store(site_templates(pages, recurrence), "template-subtrees")
-    templates = subtrees.groupBy("host").agg(F.collect_list("digest").alias("template"))
-    templates = broadcast_if_few(store(templates, "templates").rows, n_subtrees)
-    marked = pages.withColumn("host", _host()).join(templates, "host", "left")
+    pages = pages.withColumns({"host": _host(), "page": F.xxhash64("page_id", "url", "html")})
+    subtrees = _page_subtrees(pages)
+    recurring, n_recurring = store(site_templates(subtrees, recurrence), "template-subtrees")
+    # A host's template grows with the host, so each page is given only the part that it holds.
+    held = subtrees.join(broadcast_if_few(recurring, n_recurring), ["host", "digest"], "left_semi")
+    templates = held.groupBy("host", "page").agg(F.collect_set("digest").alias("template"))
+    # The lists grow with the pages, too many to broadcast; hashing them spares sorting the HTML.
+    templates = store(templates, "templates").rows.hint("shuffle_hash")
+    marked = pages.join(templates, ["host", "page"], "left")
 
     def work(batch: pa.RecordBatch) -> Columns:
         sources = zip(batch["html"].to_pylist(), batch["template"].to_pylist())
@@ -85,27 +88,16 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
         return {"page_id": batch["page_id"], "url": batch["url"], **found}
 
     schema = f"page_id {pages.dtypes[0][1]}, url string, text string, n_template_subtrees int"
-    return map_slices(marked.drop("host"), work, schema)
+    return map_slices(marked.drop("host", "page"), work, schema)
 
 
-def site_templates(pages: DataFrame, recurrence: Recurrence) -> DataFrame:
+def site_templates(subtrees: DataFrame, recurrence: Recurrence) -> DataFrame:
     """``host`` (hashed) and ``digest`` of the subtrees on enough of a host's distinct pages.
 
     Copies of a page count once, so a mirrored article does not become template.
     """
-
-    def work(batch: pa.RecordBatch) -> Columns:
-        contents, digests = [], []
-        for layout in map(_Layout, batch["html"].to_pylist()):
-            contents.append(xxh64_intdigest(layout.main_text(())[0].encode()) >> 1)
-            digests.append([_ANY_PAGE, *{digest for _, digest in layout.subtrees()}])
-        return {"host": batch["host"], "content": contents, "digests": digests}
-
-    hosted = pages.select(_host().alias("host"), "html").dropna(subset="host")
     counts = (
-        map_slices(hosted, work, "host bigint, content bigint, digests array<bigint>")
-        .select("host", "content", F.explode("digests").alias("digest"))
-        .groupBy("host", "digest")
+        subtrees.groupBy("host", "digest")
         .agg(F.count_distinct("content").alias("n"))
         .where(F.col("n") >= recurrence.min_pages)
     )
@@ -114,8 +106,25 @@ def site_templates(pages: DataFrame, recurrence: Recurrence) -> DataFrame:
     totals = counts.where(is_total).select("host", F.col("n").alias("n_pages"))
     recurring = counts.where(~is_total).join(totals, "host")
     is_prose = F.col("digest") % 2 == 1
-    share = F.when(is_prose, recurrence.min_prose_share).otherwise(recurrence.min_share)
-    return recurring.where(F.col("n") >= share * F.col("n_pages")).select("host", "digest")
+    on_most_pages = F.col("n") >= recurrence.min_prose_share * F.col("n_pages")
+    return recurring.where(~is_prose | on_most_pages).select("host", "digest")
+
+
+def _page_subtrees(pages: DataFrame) -> DataFrame:
+    """``host``, ``page``, hashed ``content`` and ``digest`` of each subtree of the hosted pages."""
+
+    def work(batch: pa.RecordBatch) -> Columns:
+        contents, digests = [], []
+        for layout in map(_Layout, batch["html"].to_pylist()):
+            contents.append(xxh64_intdigest(layout.main_text(())[0].encode()) >> 1)
+            digests.append([_ANY_PAGE, *{digest for _, digest in layout.subtrees()}])
+        found = {"content": contents, "digests": digests}
+        return {"host": batch["host"], "page": batch["page"], **found}
+
+    hosted = pages.select("host", "page", "html").dropna(subset="host")
+    schema = "host bigint, page bigint, content bigint, digests array<bigint>"
+    listed = store(map_slices(hosted, work, schema), "page-subtrees").rows
+    return listed.select("host", "page", "content", F.explode("digests").alias("digest"))
 
 
 class _Layout:
