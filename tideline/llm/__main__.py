@@ -20,6 +20,9 @@ JOBS = (
     jobs.page_texts,
     jobs.quality_scores,
     jobs.language_model_scores,
+    jobs.benchmark_search,
+    jobs.looping_text,
+    jobs.fingerprint_classes,
 )
 
 

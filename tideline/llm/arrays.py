@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +74,12 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(opens))
 
 
+def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut consecutive items into portions that exceed ``limit`` by less than their last item."""
+    for start, length in zip(*runs(offsets_of(sizes)[:-1] // limit)):
+        yield slice(start, start + length)
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values in ascending order."""
     ordered = np.sort(values)

@@ -13,10 +13,13 @@ from tideline.llm import byte_bpe
 from tideline.llm.decontamination import find_contamination
 from tideline.llm.jaccard_join import JaccardJoin
 from tideline.llm.kneser_ney import fit_language_model
+from tideline.llm.lexical_search import search
 from tideline.llm.main_text import extract_main_text
 from tideline.llm.neighbours import nearest_neighbours
+from tideline.llm.periodic_runs import collapse_runs, most_repetitive
 from tideline.llm.quality import fit_quality
 from tideline.llm.secret_scan import RULES, TAGGED, fit_secret_scanner
+from tideline.llm.simhash import SimHash
 from tideline.llm.substring_dedup import remove_repeats
 from tideline.llm.toxicity import fit_toxicity
 
@@ -152,6 +155,45 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by BM25, where paraphrases may hide."""
+    return search(
+        read_corpus_table(spark, data_dir, "documents"),
+        read_corpus_table(spark, data_dir, "benchmark"),
+    )
+
+
+def looping_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where documents say the same words over and over, as spam and generated text do."""
+    return report_runs(read_corpus_table(spark, data_dir, "documents"))
+
+
+def report_runs(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, the most repetitive one, and two digests.
+
+    The digests cover the list of runs and the text that is left when each keeps one period.
+    """
+    lines = F.transform(
+        "runs", lambda run: F.format_string("%s,%s,%s\n", run.start, run.length, run.period)
+    )
+    top = F.col("top")
+    found = collapse_runs(docs).withColumn("top", most_repetitive("runs"))
+    return found.select(
+        "doc_id",
+        _count("runs").alias("n_runs"),
+        "top.*",
+        F.call_function("div", 1000 * top.length, top.period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def fingerprint_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash in hex, and its class of fingerprints at most three bits apart."""
+    classes = SimHash(read_corpus_table(spark, data_dir, "documents")).classes()
+    return classes.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
 def _predictions(scores: DataFrame, threshold: float) -> DataFrame:
     return scores.select(
         "doc_id",

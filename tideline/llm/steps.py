@@ -18,6 +18,9 @@ from tideline.runtime.session import fallback_settings
 # A table of ids is broadcast up to this many rows and joined by a shuffle beyond.
 MAX_BROADCAST_IDS = 1_000_000
 
+# A key is hot if it has more than one in so many rows, so there are fewer hot keys than this.
+MAX_HOT_KEYS = 10_000
+
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -40,6 +43,17 @@ def broadcast_if_few(ids: DataFrame, at_most: int) -> DataFrame:
     return F.broadcast(ids) if at_most <= MAX_BROADCAST_IDS else ids
 
 
+def look_up(rows: DataFrame, n_rows: int, table: DataFrame, key: str) -> DataFrame:
+    """Left-join a table of unique keys, whose column ``n`` counts each key among the ``rows``.
+
+    Hot keys are looked up in a broadcast, so their rows stay where they are.
+    """
+    is_hot = F.col("n") > n_rows // MAX_HOT_KEYS
+    hot, others = F.broadcast(table.where(is_hot).drop("n")), table.where(~is_hot).drop("n")
+    shuffled = rows.join(hot, key, "left_anti").join(others, key, "left")
+    return shuffled.unionByName(rows.join(hot, key))
+
+
 def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``doc_id`` is not in ``unwanted``."""
     ids, n_ids = store(unwanted.select("doc_id"), "unwanted")
