@@ -1,7 +1,8 @@
 """Mergeable aggregates.
 
 An aggregate is three Column rules, so a custom one runs in generated code like the built-in
-ones, is combined before every shuffle, and can be stored and merged again later.
+ones, is combined before every shuffle, and can be stored and merged again later. One that Columns
+cannot express is written as ordinary code; see :mod:`tideline.functions.coded_aggregates`.
 """
 
 from __future__ import annotations
@@ -12,6 +13,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tideline.functions.times import floor_div, long
+
+# Given the columns by which rows are grouped and sorted, a column that holds the state of each
+# group's rows in the last of them, and null in the others.
+Combiner = Callable[[Sequence[str]], Column]
+
+# The states that so many tasks make of one group are merged before they meet the others.
+FAN_IN = 1024
+
+_LANE = "_lane"
+
 
 def _unchanged(state: Column) -> Column:
     return state
@@ -28,12 +40,19 @@ class Aggregate:
         merge: given a column of states, an aggregate expression for their joint state. A null
             state stands for no rows and must change nothing.
         result: turns a state into the published value.
+        of_row: the state of a single row. It lets the state be read back from Spark's state store,
+            and may be given if ``merge`` is a plain sum, min or max of the state or of each field.
     """
 
     kind: str
-    add: Column
+    add: Column | Combiner
     merge: Callable[[Column], Column]
     result: Callable[[Column], Column] = _unchanged
+    of_row: Column | None = None
+
+    @property
+    def is_coded(self) -> bool:
+        return not isinstance(self.add, Column)
 
 
 # Aggregates by the name of their output column.
@@ -42,9 +61,31 @@ Aggregates = Mapping[str, Aggregate]
 
 def added(aggregates: Aggregates) -> list[Column]:
     """Expressions for ``agg`` that turn rows into states."""
+    if coded := [aggregate.kind for aggregate in aggregates.values() if aggregate.is_coded]:
+        raise ValueError(f"only aggregates made of Columns can be used here, not {coded}")
     return [aggregate.add.alias(name) for name, aggregate in aggregates.items()]
 
 
+def add_up(rows: DataFrame, group: Sequence[str], aggregates: Aggregates) -> DataFrame:
+    """One row of states per group. Each task reduces its share of a group before the shuffle.
+
+    Spark cannot merge the opaque states of coded aggregates as they come in, so they meet in two
+    steps. Even a group that a million tasks have seen never has more than ``FAN_IN`` side by side.
+    """
+    partials = {name: f"_partial_{name}" for name, one in aggregates.items() if one.is_coded}
+    if not partials:
+        return rows.groupBy(*group).agg(*added(aggregates))
+    combined = rows.sortWithinPartitions(*group).withColumns(
+        {partial: aggregates[name].add(group) for name, partial in partials.items()}
+    )
+    per_lane = (
+        (aggregate.merge(F.col(partials[name])) if name in partials else aggregate.add).alias(name)
+        for name, aggregate in aggregates.items()
+    )
+    lanes = combined.withColumn(_LANE, floor_div(F.spark_partition_id(), FAN_IN))
+    return lanes.groupBy(*group, _LANE).agg(*per_lane).groupBy(*group).agg(*merged(aggregates))
+
+
 def merged(aggregates: Aggregates) -> list[Column]:
     """Expressions for ``agg`` that merge states."""
     return [aggregate.merge(F.col(name)).alias(name) for name, aggregate in aggregates.items()]
@@ -63,22 +104,23 @@ def kinds(aggregates: Aggregates) -> dict[str, str]:
 
 def count(column: str = "*") -> Aggregate:
     """The number of rows, or of non-null values if a column is named."""
-    return Aggregate(f"count({column})", F.count(column), F.sum)
+    of_row = long(1) if column == "*" else _one_unless_null(F.col(column))
+    return Aggregate(f"count({column})", F.count(column), F.sum, F.zeroifnull, of_row)
 
 
 def total(column: str) -> Aggregate:
     """The sum of the non-null values."""
-    return Aggregate(f"sum({column})", F.sum(column), F.sum)
+    return Aggregate(f"sum({column})", F.sum(column), F.sum, of_row=F.col(column))
 
 
 def minimum(column: str) -> Aggregate:
     """The smallest non-null value."""
-    return Aggregate(f"min({column})", F.min(column), F.min)
+    return Aggregate(f"min({column})", F.min(column), F.min, of_row=F.col(column))
 
 
 def maximum(column: str) -> Aggregate:
     """The largest non-null value; NaN ranks above all numbers."""
-    return Aggregate(f"max({column})", F.max(column), F.max)
+    return Aggregate(f"max({column})", F.max(column), F.max, of_row=F.col(column))
 
 
 def mean(column: str) -> Aggregate:
@@ -89,6 +131,7 @@ def mean(column: str) -> Aggregate:
         add=F.struct(F.sum(value).alias("total"), F.count(value).alias("n")),
         merge=lambda s: F.struct(F.sum(s["total"]).alias("total"), F.sum(s["n"]).alias("n")),
         result=lambda s: F.try_divide(s["total"], s["n"]),
+        of_row=F.struct(value.alias("total"), _one_unless_null(value).alias("n")),
     )
 
 
@@ -99,6 +142,7 @@ def value_range(column: str) -> Aggregate:
         add=F.struct(F.min(column).alias("low"), F.max(column).alias("high")),
         merge=lambda s: F.struct(F.min(s["low"]).alias("low"), F.max(s["high"]).alias("high")),
         result=lambda s: s["high"] - s["low"],
+        of_row=F.struct(F.col(column).alias("low"), F.col(column).alias("high")),
     )
 
 
@@ -110,6 +154,7 @@ def root_mean_square(column: str) -> Aggregate:
         add=F.struct(F.sum(value * value).alias("squares"), F.count(value).alias("n")),
         merge=lambda s: F.struct(F.sum(s["squares"]).alias("squares"), F.sum(s["n"]).alias("n")),
         result=lambda s: F.sqrt(F.try_divide(s["squares"], s["n"])),
+        of_row=F.struct((value * value).alias("squares"), _one_unless_null(value).alias("n")),
     )
 
 
@@ -149,13 +194,19 @@ def sample_stddev(column: str) -> Aggregate:
 def first_by(order_by: Sequence[str], *carried: str) -> Aggregate:
     """The first row in the given order, as a struct of the order and ``carried`` columns."""
     fields = [*order_by, *carried]
-    return Aggregate(f"first({', '.join(fields)})", F.min(F.struct(*fields)), F.min)
+    row = F.struct(*fields)
+    return Aggregate(f"first({', '.join(fields)})", F.min(row), F.min, of_row=row)
 
 
 def last_by(order_by: Sequence[str], *carried: str) -> Aggregate:
     """The last row in the given order, as a struct of the order and ``carried`` columns."""
     fields = [*order_by, *carried]
-    return Aggregate(f"last({', '.join(fields)})", F.max(F.struct(*fields)), F.max)
+    row = F.struct(*fields)
+    return Aggregate(f"last({', '.join(fields)})", F.max(row), F.max, of_row=row)
+
+
+def _one_unless_null(value: Column) -> Column:
+    return value.isNotNull().cast("long")
 
 
 # The aggregates that settings can ask for by name. Count counts rows, whatever their value.

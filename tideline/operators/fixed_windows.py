@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.columns import END, START, TIME
-from tideline.functions.aggregates import Aggregates, added, finish, merged
+from tideline.functions.aggregates import Aggregates, add_up, finish, merged
 from tideline.functions.times import LONG_MAX, floor_to
 from tideline.functions.windows import FixedWindows, Tumbling
 from tideline.runtime.session import SHUFFLE_PARTITIONS
@@ -37,8 +37,7 @@ def window_states(
     if windows.overlap > 1 and windows.pane_ms > 1:
         panes = window_states(events, keys, Tumbling(windows.pane_ms), aggregates)
         return roll_up(panes, keys, windows, aggregates)
-    group = [*keys, *windows.labels, START, END]
-    return windows.assign(events).groupBy(*group).agg(*added(aggregates))
+    return add_up(windows.assign(events), [*keys, *windows.labels, START, END], aggregates)
 
 
 def roll_up(

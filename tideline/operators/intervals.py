@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.columns import END, START, TIME
-from tideline.functions.aggregates import Aggregates, added, finish, merged
+from tideline.functions.aggregates import Aggregates, add_up, finish, merged, minimum
 from tideline.functions.times import floor_div, floor_to, long, steps_covering
 from tideline.functions.windows import contains, timed
 from tideline.operators.joins import join_on_keys
@@ -118,7 +118,7 @@ def aggregate_periods(
         events = Ranges.at(TIME, edges).number(timed(events))
     else:
         events = timed(events).withColumn(RANGE, F.col(TIME))
-    states = events.groupBy(*keys, RANGE).agg(F.min(TIME).alias(TIME), *added(aggregates))
+    states = add_up(events, [*keys, RANGE], {TIME: minimum(TIME), **aggregates})
     names = [name for name in periods.columns if name not in bounds]
     held = join_periods(states, periods, *bounds)
     return finish(held.groupBy(*names, *keys).agg(*merged(aggregates)), aggregates)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.columns import CLOSING_SEQ, END, IS_LATE, MARK, SEQ, START, TIME, WM_BEFORE
-from tideline.functions.aggregates import Aggregates, added
+from tideline.functions.aggregates import Aggregates, add_up
+from tideline.functions.coded_windows import CodedWindows
 from tideline.functions.times import floor_to, long
 from tideline.functions.windows import CustomWindows, FixedWindows, Tumbling, timed
 from tideline.operators.fixed_windows import HEAVY_OVERLAP, window_states
@@ -57,6 +58,8 @@ def counted_and_set_aside(
     An event that beat the end of its own pane is in time for all its windows. Where they overlap
     heavily, those events are added once per pane and only the others are judged window by window.
     """
+    if isinstance(windows, CodedWindows):
+        windows = windows.prepared_for(feed if outline is None else outline.rows)
     by_pane = windows.overlap > HEAVY_OVERLAP and windows.pane_ms > 1
     closing = _closings(feed, windows, outline, with_panes=by_pane)
     missed = F.col(IS_LATE) | F.col(TIME).isNull()
@@ -66,7 +69,7 @@ def counted_and_set_aside(
         doubtful = in_panes.where(missed).drop(CLOSING_SEQ)
     placed = _judge(windows.assign(doubtful, keep_untimed=True), closing, resume_ms)
     counted = placed.where(~missed)
-    states = counted.groupBy(*keys, *windows.labels, START, END).agg(*added(aggregates))
+    states = add_up(counted, [*keys, *windows.labels, START, END], aggregates)
     if by_pane:
         punctual = in_panes.where(~missed)
         states = states.unionByName(window_states(punctual, keys, windows, aggregates))

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.functions.aggregates import Aggregates, added, finish, merged
+from tideline.functions.aggregates import Aggregate, Aggregates, add_up, finish, merged
 from tideline.operators.running import Frame, running_sum, with_running
 from tideline.runtime.scratch import materialize
 
@@ -41,8 +41,13 @@ def rank_values(
     The null value has a row too, but takes no rank.
     """
     repeats = F.when(F.col(value).isNotNull(), F.col(weight) if weight else 1).otherwise(0)
-    counted = [F.sum(repeats).alias(N_EQUAL), *added(aggregates or {})]
-    counts, n_counts = materialize(rows.groupBy(*keys, value).agg(*counted), "value-counts")
+    counted = {N_EQUAL: Aggregate("repeats", F.sum(repeats), F.sum), **(aggregates or {})}
+    return rank_counts(add_up(rows, [*keys, value], counted), keys, value)
+
+
+def rank_counts(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add ``n_through`` and ``n_values`` to one row per group and value that has ``n_equal``."""
+    counts, n_counts = materialize(counts, "value-counts")
     sums = {
         N_THROUGH: running_sum(N_EQUAL, Frame.THROUGH),
         N_VALUES: running_sum(N_EQUAL, Frame.ALL),
@@ -68,12 +73,22 @@ def percentiles(
     Every percentile is a value that occurs. Nulls are skipped; a group of only nulls gives null.
     The column ``weight`` says how many equal rows each row stands for.
     """
-    aggregates = aggregates or {}
+    ranked = rank_values(rows, keys, value, aggregates, weight)
+    return pick_percentiles(ranked, keys, value, percents, aggregates or {})
+
+
+def pick_percentiles(
+    ranked: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: Mapping[str, float],
+    aggregates: Aggregates,
+) -> DataFrame:
+    """Reduce ranked values, and the states that they carry, to one finished row per group."""
     picks = [
         at_rank(value, nearest_rank(percent, F.col(N_VALUES))).alias(name)
         for name, percent in percents.items()
     ]
-    ranked = rank_values(rows, keys, value, aggregates, weight)
     return finish(ranked.groupBy(*keys).agg(*merged(aggregates), *picks), aggregates)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.columns import END, START, TIME
-from tideline.functions.aggregates import Aggregates, added, count, finish
+from tideline.functions.aggregates import Aggregates, add_up, count, finish, maximum, minimum
 from tideline.functions.times import floor_to, long
 from tideline.functions.windows import require_at_least, timed
 from tideline.operators.intervals import fuse_intervals, join_spans
@@ -41,12 +41,10 @@ def session_pieces(
     """
     if not isinstance(gap_ms, Column):
         require_at_least(1, gap_ms=gap_ms)
-    return (
-        timed(events)
-        .groupBy(*keys, floor_to(TIME, gap_ms).alias("_cell"))
-        .agg(F.min(TIME).alias(START), (F.max(TIME) + gap_ms).alias(END), *added(aggregates))
-        .drop("_cell")
-    )
+    cells = timed(events).withColumn("_cell", floor_to(TIME, gap_ms))
+    with_bounds = {START: minimum(TIME), END: maximum(TIME), **aggregates}
+    pieces = add_up(cells, [*keys, "_cell"], with_bounds).drop("_cell")
+    return pieces.withColumn(END, F.col(END) + gap_ms)
 
 
 def fuse_sessions(

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.columns import END, IS_LATE, SEQ, START, TIME, WM_BEFORE
-from tideline.functions.aggregates import Aggregates, added, merged
+from tideline.functions.aggregates import Aggregates, add_up, merged, minimum
 from tideline.functions.times import floor_to, long
 from tideline.functions.windows import Session
 from tideline.operators.intervals import join_spans
@@ -74,9 +74,10 @@ class WatermarkedSessions:
 
     def states(self) -> DataFrame:
         """One row per session, with the states of the aggregates."""
-        kept = self._stragglers.where(~F.col(IS_LATE))
-        joiners = self._per_session(kept, added(self._aggregates))
-        return self._per_session(self._spans.unionByName(joiners), merged(self._aggregates))
+        session, with_start = [*self._keys, END], {START: minimum(START), **self._aggregates}
+        joiners = add_up(self._stragglers.where(~F.col(IS_LATE)), session, with_start)
+        states = self._spans.unionByName(joiners).groupBy(*session).agg(*merged(with_start))
+        return states.select(*self._keys, START, END, *self._aggregates)
 
     def late(self) -> DataFrame:
         """The events that no session took, with their own interval as the window."""
@@ -88,6 +89,11 @@ class WatermarkedSessions:
         punctual = self._locate(self._punctual).withColumnRenamed(_SPAN_END, END).select(columns)
         return punctual.union(self._stragglers.where(~F.col(IS_LATE)).select(columns))
 
+    def inherited(self, rows: DataFrame) -> DataFrame:
+        """Move rows that have the ``window_end_ms`` of an open session to the one it is now in."""
+        inside = rows.withColumns({TIME: F.col(END) - 1, WM_BEFORE: long(None)})
+        return self._locate(inside).withColumn(END, F.col(_SPAN_END)).select(rows.columns)
+
     def outcomes(self) -> DataFrame:
         """Every event with what it did on arrival: ``outcome`` and ``rescued``.
 
@@ -104,10 +110,6 @@ class WatermarkedSessions:
         explained = _with_outcome(in_time, self._keys, self._gap_ms)
         return explained.withColumn("rescued", F.lit(False)).union(overdue)
 
-    def _per_session(self, rows: DataFrame, columns: Sequence[Column]) -> DataFrame:
-        sessions = rows.groupBy(*self._keys, END).agg(F.min(START).alias(START), *columns)
-        return sessions.select(*self._keys, START, END, *self._aggregates)
-
     def _remainders(self, stragglers: DataFrame) -> DataFrame:
         """What is left of the stragglers' intervals. Those that share a grid point are combined."""
         end = F.col(TIME) + self._gap_ms

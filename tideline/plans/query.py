@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -31,18 +32,22 @@ class Evaluation:
     """Where a query's input went.
 
     Attributes:
-        states: one mergeable state per key and window that counted an event.
-        windows: the same rows with finished aggregates.
+        states: the mergeable state of each key and window that counted an event.
         late: the events that came too late, unchanged, once for each window they missed.
         untimed: the events without an event time.
         set_aside: the late and the untimed events together, for reading them in one pass.
     """
 
     states: DataFrame
-    windows: DataFrame
     late: DataFrame
     untimed: DataFrame
     set_aside: DataFrame
+    _finish: Callable[[DataFrame], DataFrame]
+
+    @cached_property
+    def windows(self) -> DataFrame:
+        """One row per key and window, with finished aggregates."""
+        return self._finish(self.states)
 
 
 @dataclass(frozen=True, eq=False)
@@ -54,6 +59,9 @@ class WindowedQuery:
     aggregates: Aggregates
     watermark: WatermarkPolicy | None = None
 
+    # Whether a window's state is a single row, which can be finished without looking at others.
+    row_per_window = True
+
     def __post_init__(self):
         if isinstance(self.keys, str):
             raise ValueError("keys must be a list of column names")
@@ -84,9 +92,9 @@ class WindowedQuery:
         self._check(events)
         if self.watermark is None:
             states = partial_states(events, self.keys, self.windows, self.aggregates)
-            late = self.windows.assign(events).limit(0)
+            late = self.windows.assign(events.limit(0))
             return self._evaluation(events, self._with_open(states, resume), late)
-        feed = self.watermark.feed(events) if self.watermark.per_event else events.drop(MARK)
+        feed = self._feed(events)
         if isinstance(self.windows, Session):
             stamped = store_stamped(feed, resume.watermark_ms)
             sessions = WatermarkedSessions(
@@ -99,6 +107,10 @@ class WindowedQuery:
         states = self._with_open(states, resume)
         return self._evaluation(events, states, timed(set_aside), set_aside)
 
+    def finish(self, states: DataFrame) -> DataFrame:
+        """Turn the complete states of some windows into their results."""
+        return finish(states, self.aggregates)
+
     def _check(self, events: DataFrame) -> None:
         if events.isStreaming:
             raise ValueError("evaluate takes a table; use start_windowed for a stream")
@@ -108,6 +120,11 @@ class WindowedQuery:
         if missing := [name for name in needed if name not in events.columns]:
             raise ValueError(f"the query needs the columns {missing}; see to_events")
 
+    def _feed(self, events: DataFrame) -> DataFrame:
+        """The events with the claims that bind within their own batch."""
+        policy = self.watermark
+        return policy.feed(events) if policy and policy.per_event else events.drop(MARK)
+
     def _evaluation(
         self,
         events: DataFrame,
@@ -120,8 +137,7 @@ class WindowedQuery:
         late = late.select(columns)
         if set_aside is None:
             set_aside = late.unionByName(no_time, allowMissingColumns=True)
-        windows = finish(states, self.aggregates)
-        return Evaluation(states, windows, late, no_time, set_aside.select(columns))
+        return Evaluation(states, late, no_time, set_aside.select(columns), self.finish)
 
     def _with_open(self, states: DataFrame, resume: Resume) -> DataFrame:
         if resume.open_states is not None:

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.columns import CLOSED_BY, END, MARK, TIME, WM_BEFORE
-from tideline.functions.aggregates import finish
 from tideline.functions.times import long
 from tideline.operators.outline import Outline
 from tideline.operators.processors import Processor, advance
@@ -22,7 +21,7 @@ from tideline.operators.watermarks import WatermarkPolicy, closed_by, store_stam
 from tideline.plans.progress import Progress
 from tideline.plans.query import Resume, WindowedQuery
 from tideline.runtime.files import SharedPath
-from tideline.runtime.scratch import scratch_scope
+from tideline.runtime.scratch import materialize, scratch_scope
 from tideline.runtime.session import map_concurrently
 from tideline.sinks.journal import STATE, Journal, Split
 
@@ -151,14 +150,18 @@ class WindowedRun(Run):
         outputs: Outputs = {"set-aside": Split(result.set_aside, side, columns)}
         if flush:
             return outputs | {WINDOWS: self._finished(result.states, progress)}, progress
-        return outputs | {"aggregated": self._closed_and_open(result.states, progress)}, progress
+        return outputs | self._closed_and_open(result.states, progress), progress
 
-    def _closed_and_open(self, states: DataFrame, progress: Progress) -> Split:
+    def _closed_and_open(self, states: DataFrame, progress: Progress) -> Outputs:
         """The results of the closed windows and the states of the others, from one aggregation."""
         closed = F.coalesce(F.col(END) <= long(progress.settled_ms), F.lit(False))
+        if not self.query.row_per_window:
+            states = materialize(states, "states").rows
+            still_open = states.where(~closed).select(F.struct("*").alias(_OPEN))
+            return {WINDOWS: self._finished(states.where(closed), progress), STATE: still_open}
         rows = self._finished(states.withColumn(_OPEN, F.when(~closed, F.struct("*"))), progress)
         columns = {WINDOWS: rows.drop(_OPEN).columns, STATE: [_OPEN]}
-        return Split(rows, F.when(closed, WINDOWS).otherwise(STATE), columns)
+        return {"aggregated": Split(rows, F.when(closed, WINDOWS).otherwise(STATE), columns)}
 
     def _saved(self) -> DataFrame | None:
         saved = super()._saved()
@@ -166,14 +169,14 @@ class WindowedRun(Run):
 
     def _finished(self, states: DataFrame, progress: Progress) -> DataFrame:
         reached = F.col(END) <= long(progress.watermark_ms)
-        return finish(states, self.query.aggregates).withColumn(CLOSED_BY, closed_by(reached))
+        return self.query.finish(states).withColumn(CLOSED_BY, closed_by(reached))
 
 
 class ProcessorRun(Run):
     """A run of a custom processor, which gives the rows that it would give on the whole table.
 
-    Events meet the same watermark as on a table. After each batch every key that holds something
-    sees the newest watermark, whether or not it had events.
+    Events meet the same watermark as on a table. A batch runs the processor for the keys that have
+    events, and for those whose ``next_deadline`` its watermark has reached.
     """
 
     def __init__(
