@@ -143,3 +143,30 @@ def test_capped_sessions(spark, monkeypatch, gap_ms, cap_ms, block_sessions):
         process(table, ["key"], CappedSessions("value", gap_ms, cap_ms)),
         brute_force.capped_sessions(events, gap_ms, cap_ms),
     )
+
+
+def test_a_batch_wakes_only_the_keys_that_have_events_or_are_due(spark, folder):
+    class Wakings(Processor):
+        inputs = ("value",)
+        output = "watermark_ms bigint"
+
+        def start(self, carried):
+            self.deadline = None
+
+        def on_events(self, events):
+            self.deadline = int(events["value"][-1])
+            return ()
+
+        def on_watermark(self, watermark_ms):
+            yield {"watermark_ms": [watermark_ms]}
+
+        def next_deadline(self):
+            return self.deadline
+
+    first = [(1, "due", 500.0, 0), (2, None, 501.0, 0), (3, "active", 9000.0, 0)]
+    run = ProcessorRun(spark, ["key"], Wakings(), HoldBack(0), folder)
+    for number, rows in enumerate([first, [(4, "active", 9000.0, 500)], [(5, "new", 9000.0, 501)]]):
+        run.process(as_table(spark, rows), number)
+    woken = [("due", 500), ("active", 500), ("due", 501), (None, 501), ("new", 501)]
+    assert_rows(run.results().where("watermark_ms > 0"), woken)
+    assert run.journal.state().count() == 4

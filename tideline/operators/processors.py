@@ -24,7 +24,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tideline.columns import SEQ, WM_BEFORE
-from tideline.functions.times import LONG_MIN, long
+from tideline.functions.times import LONG_MAX, LONG_MIN, long
+from tideline.operators.joins import join_on_keys
 from tideline.operators.ranges import RANGE, Ranges
 from tideline.operators.running import Running, with_carried
 from tideline.runtime.scratch import materialize
@@ -39,6 +40,7 @@ _FIRST = "_first"
 _EMITTED = "_emitted"
 _HELD = "_held"
 _PICKLED = "_pickled"
+_DEADLINE = "_deadline"
 
 # Equally long arrays by column name. In input, a null number is NaN. In output, NaN and masked
 # entries become null.
@@ -74,6 +76,14 @@ class Processor(ABC):
         """
         return ()
 
+    def next_deadline(self) -> int:
+        """The earliest watermark at which :meth:`on_watermark` could do anything with this state.
+
+        On a stream, a key without events is left alone until then. By default a processor that
+        reacts to watermarks sees every batch's.
+        """
+        return LONG_MAX if type(self).on_watermark is Processor.on_watermark else LONG_MIN
+
     def flush(self) -> Iterable[Chunk]:
         """Give up whatever is still held: the key, or this stretch of it, has ended."""
         return ()
@@ -145,13 +155,25 @@ def advance(
     flush: bool,
 ) -> tuple[DataFrame, DataFrame]:
     """Run one batch on from ``saved``: its output, not yet combined, and what to save next."""
-    rows = processor.prepare(events)
+    rows, asleep = processor.prepare(events), None
     if saved is not None:
+        if not flush:
+            saved, asleep = _awake_and_asleep(saved, rows, keys, watermark_ms)
         rows = rows.unionByName(saved, allowMissingColumns=True)
     if isinstance(processor, HoldingProcessor):
         rows = processor.split(rows, keys)
     both = materialize(_run(rows, keys, processor, watermark_ms, flush), "processed").rows
-    return _part(both, _EMITTED), _part(both, _HELD)
+    held = _part(both, _HELD)
+    return _part(both, _EMITTED), held if asleep is None else held.unionByName(asleep)
+
+
+def _awake_and_asleep(
+    saved: DataFrame, events: DataFrame, keys: Sequence[str], watermark_ms: int | None
+) -> tuple[DataFrame, DataFrame]:
+    """The saved rows of keys that have events or are due, and the others, which skip Python."""
+    due = saved.where(F.col(_DEADLINE) <= long(watermark_ms))
+    awake = materialize(events.select(*keys).union(due.select(*keys)).distinct(), "awake").rows
+    return join_on_keys(saved, awake, keys, "semi"), join_on_keys(saved, awake, keys, "anti")
 
 
 def _run(
@@ -176,7 +198,8 @@ def _run(
     if isinstance(processor, HoldingProcessor):
         held = queue.select(*processor.inputs).schema.toNullable()
     schema = StructType([queue.schema[_KEY]])
-    schema.add(_EMITTED, StructType.fromDDL(processor.output)).add(_HELD, held)
+    schema.add(_EMITTED, StructType.fromDDL(processor.output))
+    schema.add(_HELD, held.add(_DEADLINE, "long"))
     ship_package(rows.sparkSession)
     task = _Task(processor, to_arrow_schema(schema), watermark_ms, flush)
     return queue.mapInArrow(task.run, schema)
@@ -233,9 +256,14 @@ class _Task:
         if self.flush:
             self._keep(_EMITTED, processor.flush())
         elif isinstance(processor, HoldingProcessor):
-            self._keep(_HELD, processor.held())
+            self._hold(processor.held())
         else:
-            self._keep(_HELD, [{_PICKLED: [pickle.dumps(vars(processor))]}])
+            self._hold([{_PICKLED: [pickle.dumps(vars(processor))]}])
+
+    def _hold(self, chunks: Iterable[Chunk]) -> None:
+        for chunk in chunks:
+            deadlines = np.full(len(next(iter(chunk.values()))), self.processor.next_deadline())
+            self._keep(_HELD, [{**chunk, _DEADLINE: deadlines}])
 
     def _keep(self, name: str, chunks: Iterable[Chunk]) -> None:
         self._chunks[name] += ((self._key, chunk) for chunk in chunks)

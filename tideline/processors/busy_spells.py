@@ -68,6 +68,9 @@ class BusySpells(HoldingProcessor):
         if ended:
             yield {**self._as_chunk(ended), CLOSED_BY: np.full(len(ended), reason)}
 
+    def next_deadline(self) -> int:
+        return self._spell.end + self._size_ms if self._spell else self._open[0].end
+
     def flush(self) -> Iterator[Chunk]:
         return self.on_watermark(np.inf, "flush")
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.columns import IS_LATE, SEQ, TIME, WM_BEFORE
-from tideline.functions.times import LONG_MIN, long
+from tideline.functions.times import LONG_MAX, LONG_MIN, long
 from tideline.operators.processors import Chunk, HoldingProcessor, split_by_range
 from tideline.operators.running import running_max, running_sum
 
@@ -49,6 +49,9 @@ class Reorder(HoldingProcessor):
     def on_watermark(self, watermark_ms: int) -> Iterator[Chunk]:
         return self._release(self._times < watermark_ms, "watermark")
 
+    def next_deadline(self) -> int:
+        return self._times.min(initial=LONG_MAX - 1) + 1
+
     def flush(self) -> Iterator[Chunk]:
         return self._release(np.ones(len(self._times), bool), "flush")
 

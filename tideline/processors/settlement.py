@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.columns import CLOSED_BY, END, IS_LATE, SEQ, TIME, WM_BEFORE
-from tideline.functions.times import LONG_MIN, long
+from tideline.functions.times import LONG_MAX, LONG_MIN, long
 from tideline.functions.windows import require_at_least
 from tideline.operators.processors import Chunk, HoldingProcessor
 
@@ -70,6 +70,9 @@ class Settlement(HoldingProcessor):
         settled, self._holds = _take(self._holds, due), _take(self._holds, ~due)
         yield self._report(settled, "watermark")
 
+    def next_deadline(self) -> int:
+        return self._holds[END].min(initial=LONG_MAX)
+
     def flush(self) -> Iterator[Chunk]:
         yield self._report(self._holds, "flush")
 
