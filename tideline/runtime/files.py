@@ -24,6 +24,9 @@ class SharedPath:
         """The path with its file system spelled out, for readers other than Spark's."""
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
+    def is_on_local_disk(self) -> bool:
+        return self.uri().startswith("file:")
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

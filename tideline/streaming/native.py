@@ -52,27 +52,37 @@ def closed_windows(
     if isinstance(windows, Session):
         # Spark also joins intervals that only touch. A microsecond less keeps those apart.
         window = F.session_window(CLOCK, f"{windows.gap_ms * 1000 - 1} microseconds")
-        start = _from_clock(F.col("_window.start"))
-        end = _from_clock(F.col("_window.end")) + 1
     else:
         size_ms = windows.size_ms
         slide_ms = windows.slide_ms if isinstance(windows, Sliding) else size_ms
         # Spark has no windows with gaps between them: pad each at the front and filter the rows.
         padding_ms = max(slide_ms - size_ms, 0)
         if padding_ms:
-            clocked = clocked.where(F.pmod(_from_clock(F.col(CLOCK)), slide_ms) < size_ms)
+            clocked = clocked.where(F.pmod(from_clock(F.col(CLOCK)), slide_ms) < size_ms)
         phase_ms = (CLOCK_OFFSET_MS - padding_ms) % slide_ms
         window = F.window(CLOCK, *map(_duration, (size_ms + padding_ms, slide_ms, phase_ms)))
-        end = _from_clock(F.col("_window.end"))
-        start = end - size_ms
     states = clocked.groupBy(*keys, window.alias("_window")).agg(*added(aggregates))
-    bounds = [start.alias(START), end.alias(END), F.window_time("_window").alias(CLOCK)]
+    bounds = [*window_bounds(F.col("_window"), windows), F.window_time("_window").alias(CLOCK)]
     return finish(states.select(*keys, *bounds, *aggregates), aggregates)
 
 
-def _duration(milliseconds: int) -> str:
-    return f"{milliseconds} milliseconds"
+def window_bounds(window: Column, windows: Tumbling | Sliding | Session) -> list[Column]:
+    """The start and end, in event time, of a window by which :func:`closed_windows` groups."""
+    start, end = from_clock(window["start"]), from_clock(window["end"])
+    if isinstance(windows, Session):
+        return [start.alias(START), (end + 1).alias(END)]
+    return [(end - windows.size_ms).alias(START), end.alias(END)]
 
 
-def _from_clock(timestamp: Column) -> Column:
+def from_clock(timestamp: Column) -> Column:
+    """The event time that a clock shows."""
     return F.unix_millis(timestamp) - CLOCK_OFFSET_MS
+
+
+def watermark_from_clock(clock_ms: int) -> int | None:
+    """The event time of a watermark that Spark reports. Its initial 0 means that there is none."""
+    return clock_ms - CLOCK_OFFSET_MS if clock_ms else None
+
+
+def _duration(milliseconds: int) -> str:
+    return f"{milliseconds} milliseconds"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,15 @@ ROW_GROUP_BYTES = 4 * 2**20
 _LANDING = "landing"
 
 
+def in_landings(
+    rows: DataFrame, order_by: Sequence[Column | str], at_least: int = MIN_LANDINGS
+) -> DataFrame:
+    """Add ``RANGE``, which numbers landings of similar size from 0 in ascending order."""
+    n_rows = rows.count()
+    n_landings = max(at_least, n_rows // MAX_LANDING_ROWS + 1)
+    return Ranges.sample(rows, order_by, (), n_landings, n_rows).number(rows)
+
+
 class Replay:
     """A table cut into *landings*, which appear in a watched folder one after another.
 
@@ -50,22 +60,20 @@ class Replay:
         rows: DataFrame,
         order_by: Sequence[Column | str],
         folder: str,
-        n_landings: int | None = None,
+        n_landings: int = MIN_LANDINGS,
     ) -> Replay:
         """Landings of similar size in ascending order. Rows that tie land together."""
-        n_rows = rows.count()
-        n_landings = n_landings or max(MIN_LANDINGS, n_rows // MAX_LANDING_ROWS + 1)
-        ranges = Ranges.sample(rows, order_by, (), n_landings, n_rows)
-        return cls(ranges.number(rows), F.col(RANGE), folder)
+        return cls(in_landings(rows, order_by, n_landings), F.col(RANGE), folder)
 
     def stream(self) -> DataFrame:
         """The watched folder as a stream with the table's schema."""
         reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", "true")
         return reader.parquet(self._inbox.path)
 
-    def pending(self) -> list[str]:
-        """The landings still to come, in order."""
-        return sorted(self._staged.names(), key=lambda name: int(name.partition("=")[2]))
+    def pending(self, below: float = math.inf) -> list[str]:
+        """The landings still to come, in order, or those of them with a number ``below`` some."""
+        names = {int(name.partition("=")[2]): name for name in self._staged.names()}
+        return [names[number] for number in sorted(names) if number < below]
 
     def land(self, n_landings: int = 1) -> None:
         """Let the next landings appear."""

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tideline.runtime.files import SharedPath
 from tideline.runtime.scratch import is_local
 from tideline.runtime.session import SHUFFLE_PARTITIONS, fallback_settings
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+_COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+
 STREAM_SETTINGS = {
     # State lives on disk rather than on the heap, and only its changes go to the checkpoint.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -19,11 +22,19 @@ STREAM_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows would cost a lookup before every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    _COUNT_STATE_ROWS: "false",
     # A busy key's events become a few sessions before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# On a local disk, Spark's default way to rename checkpoint files starts several processes per file.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def start_batches(
     stream: DataFrame, handle: BatchHandler, checkpoint: str, available_now: bool = False
@@ -44,12 +55,26 @@ def start_appending(stream: DataFrame, path: str, checkpoint: str) -> StreamingQ
     return _start(stream, writer, checkpoint)
 
 
-def _start(stream: DataFrame, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+def start_accounted(
+    stream: DataFrame, handle: BatchHandler, checkpoint: str, name: str
+) -> StreamingQuery:
+    """Hand the final rows of each micro-batch to ``handle``, and count the rows in the state."""
+    writer = stream.writeStream.queryName(name).outputMode("append").foreachBatch(handle)
+    return _start(stream, writer, checkpoint, STREAM_SETTINGS | {_COUNT_STATE_ROWS: "true"})
+
+
+def _start(
+    stream: DataFrame,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    settings: Mapping[str, str] = STREAM_SETTINGS,
+) -> StreamingQuery:
     spark = stream.sparkSession
     # State partitions are never coalesced, so Spark's default of 200 is too many for one machine.
     # They are also fixed for good, so the cores that a cluster has just now are no guide.
     cores = str(spark.sparkContext.defaultParallelism)
     partitions = {SHUFFLE_PARTITIONS: cores} if is_local(spark) else {}
+    renaming = LOCAL_DISK_SETTINGS if SharedPath(spark, checkpoint).is_on_local_disk() else {}
     # A query copies the session's settings as it starts.
-    with fallback_settings(spark, STREAM_SETTINGS | partitions):
+    with fallback_settings(spark, {**settings, **partitions, **renaming}):
         return writer.option("checkpointLocation", checkpoint).start()
