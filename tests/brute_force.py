@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from fractions import Fraction
 from statistics import geometric_mean
 from typing import NamedTuple
 
@@ -178,3 +179,37 @@ def assert_settled_clusters(vectors, numbers, distances, k: int, tolerance: floa
     to_centres = ((vectors[:, None] - centres) ** 2).sum(axis=2)
     np.testing.assert_allclose(distances, to_centres[np.arange(len(numbers)), numbers], atol=1e-10)
     assert (np.array(distances) - to_centres.min(axis=1)).max() <= tolerance
+
+
+def commonest_band(values: list[float], max_bands: int = 16) -> tuple[float, float, int]:
+    width = 1
+    while len(bands := Counter(Fraction(value) // width for value in values)) > max_bands:
+        width *= 2
+    number = min(bands, key=lambda band: (-bands[band], band))
+    return float(width), float(number * width), bands[number]
+
+
+def tabs(landings: Iterable[list[Event]], lateness: int, hold: int, most: int) -> list[tuple]:
+    """Rows of first seq, key, deadline, count, total and what closed the tab, or ``late``."""
+    open_tabs, closed, watermark = {}, [], -math.inf
+
+    def deadline(events: list[Event]) -> int:
+        return max(event.event_ms for event in events) + hold
+
+    for landing in landings:
+        timed = sorted(event for event in landing if event.event_ms is not None)
+        for event in timed:
+            if event.key not in open_tabs and deadline([event]) <= watermark:
+                closed.append(([event], "late"))
+                continue
+            open_tabs.setdefault(event.key, []).append(event)
+            if len(open_tabs[event.key]) == most:
+                closed.append((open_tabs.pop(event.key), "count"))
+        watermark = max([watermark, *(event.event_ms - lateness for event in timed)])
+        due = [key for key, events in open_tabs.items() if deadline(events) <= watermark]
+        closed += [(open_tabs.pop(key), "timer") for key in due]
+    closed += [(events, "flush") for events in open_tabs.values()]
+    return [
+        (*events[0][:2], deadline(events), len(events), over_values(events, sum), reason)
+        for events, reason in closed
+    ]

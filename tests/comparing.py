@@ -32,12 +32,16 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
     rows = actual.collect() if isinstance(actual, DataFrame) else actual
-    got, wanted = (sorted(map(tuple, side), key=_sort_key) for side in (rows, expected))
+    got, wanted = (sorted(map(_plain, side), key=_sort_key) for side in (rows, expected))
     for left, right in zip(got, wanted):
         assert len(left) == len(right) and all(map(_close, left, right)), f"{left} != {right}"
     assert len(got) == len(wanted)
 
 
+def _plain(row: Iterable) -> tuple:
+    return tuple(_plain(value) if isinstance(value, tuple) else value for value in row)
+
+
 def _sort_key(row: tuple) -> tuple[str, str]:
     inexact = [f"{value:.6e}" for value in row if isinstance(value, float)]
     return repr([value for value in row if not isinstance(value, float)]), repr(inexact)

@@ -4,6 +4,7 @@ import os
 
 import duckdb
 import pytest
+from pyspark import cloudpickle
 
 from tideline import build_session
 from tideline.operators import intervals, ranges, rescues, sessions
@@ -42,6 +43,12 @@ def duck(data_dir):
     return connection
 
 
+@pytest.fixture(scope="module", autouse=True)
+def shipped_by_value(request):
+    """Send a test module's own rules to the workers whole, since they cannot import it."""
+    cloudpickle.register_pickle_by_value(request.module)
+
+
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path / "out")

@@ -64,6 +64,12 @@ def test_stream_session_spread(spark, data_dir, bursts):
     assert_rows(streams.stream_session_spread(spark, data_dir), expected)
 
 
+def test_stream_session_fare_bands(spark, data_dir, zone_sessions):
+    rows = zone_sessions.window_rows(brute_force.commonest_band)
+    expected = [(*row, *(band or [None] * 3)) for *row, band in rows]
+    assert_rows(streams.stream_session_fare_bands(spark, data_dir), expected)
+
+
 def test_session_trip_outcomes(spark, data_dir, trips, bursts):
     expected = [(trip.seq, trip.key, *bursts.fates[trip.seq]) for trip in trips]
     assert {row[2] for row in expected} == {"late", "opened", "joined", "bridged"}

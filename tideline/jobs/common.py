@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.columns import END, IS_LATE, SEQ, START, TIME
+from tideline.columns import CLOSED_BY, END, IS_LATE, SEQ, START, TIME
 from tideline.functions.times import MINUTE_MS, long
 from tideline.functions.windows import timed
 from tideline.operators.watermarks import HoldBack, interleave, store_stamped
@@ -44,6 +44,11 @@ def timed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return timed(read_table(spark, data_dir, "deliveries"))
 
 
+def in_upload_order(deliveries: DataFrame) -> DataFrame:
+    """Let the upload time be the ``seq``. Deliveries that tie do not make one another late."""
+    return deliveries.withColumn(SEQ, F.col("arrival_ms"))
+
+
 def trips_with_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips and the gateways' watermarks as one feed."""
     marks = read_table(spark, data_dir, "feed_marks")
@@ -70,6 +75,19 @@ def windows_and_late(run: WindowedRun, fare: str, *extra: str) -> DataFrame:
     return published.unionByName(late, allowMissingColumns=True)
 
 
+def windows_with_late_counts(run: WindowedRun, counted: str) -> DataFrame:
+    """Every fixed window that had an event, with ``n_late`` after its count named ``counted``.
+
+    That count is 0, and the other results are null, for a window whose events were all late.
+    """
+    window = [*run.query.windows.labels, *run.query.keys, START, END]
+    published = run.windows().drop(CLOSED_BY)
+    both = published.unionByName(run.late().select(*window, long(1).alias("n_late")), True)
+    counts = (F.zeroifnull(F.sum(name)).alias(name) for name in (counted, "n_late"))
+    others = (F.max(name).alias(name) for name in published.drop(*window, counted).columns)
+    return both.groupBy(window).agg(*counts, *others)
+
+
 def tally_windows(placed: DataFrame, *extra: Column) -> DataFrame:
     """Per zone and window: the trips that count, those that were late, and the former's fares."""
     late = F.col(IS_LATE)

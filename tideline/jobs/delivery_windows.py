@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.columns import END, START, TIME
 from tideline.functions.aggregates import added, finish, measures
+from tideline.functions.business_days import EASTER_MONDAY, GOOD_FRIDAY, BusinessCalendar
 from tideline.functions.calendars import (
     cumulative,
     local_date,
@@ -17,11 +20,30 @@ from tideline.functions.calendars import (
 )
 from tideline.functions.times import DAY_MS, HOUR_MS, WEEK_MS
 from tideline.functions.windows import Sliding
-from tideline.jobs.common import CITY, ROUTE, timed_deliveries
+from tideline.jobs.common import (
+    CITY,
+    DEFAULT_WATERMARK,
+    ROUTE,
+    in_upload_order,
+    output_folder,
+    timed_deliveries,
+    windows_with_late_counts,
+)
 from tideline.operators.fixed_windows import aggregate_windows
 from tideline.operators.intervals import aggregate_periods
+from tideline.plans.query import WindowedQuery
+from tideline.plans.run import run_to_folder
 from tideline.sources.tables import read_table
 
+# The head office is closed at New Year, over Easter, on 1 May and at Christmas.
+HEAD_OFFICE = BusinessCalendar(
+    zone="Europe/Berlin",
+    opens=time(8),
+    closes=time(18),
+    fixed_holidays=((1, 1), (5, 1), (12, 25), (12, 26)),
+    easter_holidays=(GOOD_FRIDAY, EASTER_MONDAY),
+)
+
 
 def trailing_week_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven-day figures per route for every hour. Each delivery is added once, not 168 times.
@@ -76,6 +98,22 @@ def local_day_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return finish(days, aggregates).select(*CITY, date, start, end, *aggregates)
 
 
+def business_day_windows(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Deliveries per route in the office hours and the settlement period of each business day.
+
+    A settlement period runs from one close of business to the next, across weekends and holidays.
+    A delivery that was uploaded after a window had closed is counted in its ``n_late``. Times
+    outside the years 1900 to 2999 are left out.
+    """
+    aggregates = measures("duration_s", "avg", prefix="duration")
+    query = WindowedQuery(ROUTE, HEAD_OFFICE.windows(HOUR_MS), aggregates, DEFAULT_WATERMARK)
+    deliveries = in_upload_order(timed_deliveries(spark, data_dir).where(on_calendar(TIME)))
+    run = run_to_folder(query, deliveries, output_folder(spark, output))
+    return windows_with_late_counts(run, "n")
+
+
 def period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries per route in each hand-kept reporting period. Periods may overlap.
 

@@ -1,4 +1,4 @@
-"""Percentiles of delivery time and feed delay, exact and from stored summaries."""
+"""Percentiles of delivery time and feed delay: exact, live and from stored summaries."""
 
 from __future__ import annotations
 
@@ -10,11 +10,23 @@ from tideline.functions.aggregates import Aggregates, count, finish, total
 from tideline.functions.sketches import approx_percentiles
 from tideline.functions.times import DAY_MS, HOUR_MS, WEEK_MS, floor_to
 from tideline.functions.windows import Sliding, Tumbling
-from tideline.jobs.common import CITY, ROUTE, output_folder, timed_deliveries, timed_trips
+from tideline.jobs.common import (
+    CITY,
+    DEFAULT_WATERMARK,
+    ROUTE,
+    in_upload_order,
+    output_folder,
+    timed_deliveries,
+    timed_trips,
+    windows_with_late_counts,
+)
 from tideline.operators.fixed_windows import roll_up
 from tideline.operators.percentiles import percentile_curve, percentiles
+from tideline.plans.percentile_query import PercentileQuery
+from tideline.plans.run import WindowedRun
 from tideline.sinks.window_table import WindowTable
-from tideline.streaming.lossless import checkpoint_of
+from tideline.sources.tables import read_table
+from tideline.streaming.lossless import checkpoint_of, start_windowed
 from tideline.streaming.replay import Replay
 from tideline.streaming.start import start_batches
 
@@ -50,6 +62,31 @@ def feed_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return percentile_curve(timed_trips(spark, data_dir).select(delay), "delay_ms")
 
 
+def stream_exact_percentiles(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Each route's exact weekly median and p99, published once from a live feed that restarts.
+
+    An open week keeps a count per distinct duration, not its deliveries. Those that are uploaded
+    after their week has closed go to the side output and are counted in ``n_late``.
+    """
+    folder = output_folder(spark, output)
+    query = PercentileQuery(
+        ROUTE,
+        Tumbling(WEEK_MS),
+        {"n_durations": count("duration_s")},
+        DEFAULT_WATERMARK,
+        value="duration_s",
+        percents=MEDIAN_AND_TAIL,
+    )
+    uploads = read_table(spark, data_dir, "deliveries")
+    replay = Replay.in_order(uploads, ["arrival_ms"], f"{folder}/replay")
+    replay.play_with_restart(lambda stream: start_windowed(in_upload_order(stream), query, folder))
+    run = WindowedRun(spark, query, folder)
+    run.flush()
+    return windows_with_late_counts(run, "n_durations")
+
+
 def approx_route_percentiles(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

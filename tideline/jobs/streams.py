@@ -19,6 +19,7 @@ from tideline.functions.aggregates import (
     total,
     value_range,
 )
+from tideline.functions.histogram import CommonestBand
 from tideline.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, floor_to, long
 from tideline.functions.windows import Session, Sliding, Tumbling, Windows
 from tideline.jobs.common import (
@@ -88,6 +89,20 @@ def stream_session_spread(
     return _run_live(read_table(spark, data_dir, "trips"), query, output).windows().drop(CLOSED_BY)
 
 
+def stream_session_fare_bands(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The commonest band of fares in each live zone session, from a sketch written as code.
+
+    An open session keeps a histogram of at most 16 bands instead of its fares. The histograms are
+    saved across a restart, and merged when a trip bridges two sessions.
+    """
+    aggregates = {"n": count(), "band": CommonestBand(max_bands=16).over("fare")}
+    query = WindowedQuery(ZONE, Session(ZONE_GAP_MS), aggregates, DEFAULT_WATERMARK)
+    run = _run_live(read_table(spark, data_dir, "trips"), query, output)
+    return run.windows().select(*ZONE, START, END, "n", "band.*")
+
+
 def stream_supplied_watermarks(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
