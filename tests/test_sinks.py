@@ -9,6 +9,8 @@ from tests.brute_force import Event, as_table, messy_feed
 from tests.comparing import assert_rows
 from tideline import Session, Sliding, Tumbling, WindowTable
 from tideline.functions.aggregates import measures
+from tideline.runtime.files import SharedPath
+from tideline.sinks import commits, shards
 from tideline.sinks.aging_table import AgingTable, Tier
 from tideline.sinks.commits import CommitLog, IncompatibleState
 from tideline.sinks.ordered import export_ordered
@@ -18,10 +20,17 @@ def open_table(spark, folder, windows, aggregate="avg"):
     return WindowTable(spark, folder, ["key"], windows, measures("value", aggregate), shard_ms=5000)
 
 
-def rewritten(table):
-    """The extents of the shards that the last load wrote."""
-    shards = table.log.latest["shards"].values()
-    return [shard["extent"] for shard in shards if shard["commit"] == table.log.size - 1]
+def rewritten(folder, table, events):
+    """Load the events and give the extents of the files that this added to the table."""
+    before = set(Path(folder).glob("rows/*/*.parquet"))
+    table.upsert(events, "second")
+    added = map(pq.ParquetFile, set(Path(folder).glob("rows/*/*.parquet")) - before)
+    files = (file.read().to_pydict() for file in added)
+    return [[min(rows["window_start_ms"]), max(rows["window_end_ms"])] for rows in files]
+
+
+def shard_folders(folder):
+    return sorted(str(shard.parent.relative_to(folder)) for shard in Path(folder).rglob("shard=*"))
 
 
 def at(spark, *times):
@@ -56,27 +65,63 @@ def test_a_load_finds_sessions_that_began_in_earlier_shards(spark, folder):
 def test_only_touched_shards_are_rewritten_and_old_versions_stay_readable(spark, folder):
     table = open_table(spark, folder, Tumbling(1000))
     table.upsert(at(spark, 0, 7000), "first")
-    table.upsert(at(spark, 7500), "second")
-    assert rewritten(table) == [[7000, 8000]]
+    assert rewritten(folder, table, at(spark, 7500)) == [[7000, 8000]]
     assert_rows(table.results(0).select("n"), [(1,), (1,)])
 
 
 def test_a_session_load_opens_only_the_shards_that_it_can_reach(spark, folder):
     table = open_table(spark, folder, Session(3000))
     table.upsert(at(spark, 4000, 20_000), "first")
-    for file in Path(folder).glob("commits/*/rows/shard=*-4/*.parquet"):
-        file.write_text("corrupted on purpose, so that opening it fails")
-    table.upsert(at(spark, 6000), "second")
-    assert rewritten(table) == [[4000, 9000]]
+    (file,) = Path(folder).glob("rows/shard=*-4/*.parquet")
+    file.write_text("corrupted on purpose, so that opening it fails")
+    assert rewritten(folder, table, at(spark, 6000)) == [[4000, 9000]]
+
+
+def test_a_neighbouring_shard_whose_sessions_only_touch_the_load_stays(spark, folder):
+    table = open_table(spark, folder, Session(3000))
+    table.upsert(at(spark, 3000), "first")
+    assert rewritten(folder, table, at(spark, 6000)) == [[6000, 9000]]
+    assert pq.read_table(f"{folder}/rows").num_rows == 2
+
+
+def test_storage_stays_flat_over_loads_that_each_reopen_the_table(spark, folder):
+    for number in range(4):
+        open_table(spark, folder, Tumbling(1000)).upsert(at(spark, 0), number)
+    assert shard_folders(folder) == ["commits/00000003/replaced", "rows"]
+    with pytest.raises(LookupError):
+        open_table(spark, folder, Tumbling(1000)).results(1)
 
 
-def test_replaced_shards_are_freed_but_never_those_of_an_earlier_run(spark, folder):
-    open_table(spark, folder, Tumbling(1000)).upsert(at(spark, 0), 0)
+def test_replaced_shards_are_freed_but_never_those_of_an_earlier_run(spark, folder, monkeypatch):
+    with monkeypatch.context() as another_application:
+        another_application.setattr(shards, "_own_shards", {})
+        another_application.setattr(commits, "_own_commits", {})
+        open_table(spark, folder, Tumbling(1000)).upsert(at(spark, 0), 0)
     table = open_table(spark, folder, Tumbling(1000))
     for number in 1, 2, 3:
         table.upsert(at(spark, 0), number)
-    left = Path(folder).glob("commits/*/rows/shard=*")
-    assert sorted(int(shard.parts[-3]) for shard in left) == [0, 2, 3]
+    assert shard_folders(folder) == [*(f"commits/0000000{n}/replaced" for n in (1, 3)), "rows"]
+
+
+@pytest.mark.parametrize("n_renames", [0, 1, 3])
+def test_a_stop_between_the_commit_and_the_last_rename_is_made_good(
+    spark, folder, monkeypatch, n_renames
+):
+    move_to, allowed = SharedPath.move_to, iter(range(n_renames))
+
+    def move_some(path, target):
+        if "shard=" in path.path and next(allowed, None) is None:
+            raise OSError("stopped")
+        return move_to(path, target)
+
+    open_table(spark, folder, Tumbling(1000)).upsert(at(spark, 0, 7000), "first")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(SharedPath, "move_to", move_some)
+        open_table(spark, folder, Tumbling(1000)).upsert(at(spark, 0, 7000), "second")
+    table = open_table(spark, folder, Tumbling(1000))
+    table.upsert(at(spark, 0, 7000), "second")
+    assert_rows(table.results().select("n"), [(2,), (2,)])
+    assert_rows(table.results(0).select("n"), [(1,), (1,)])
 
 
 def test_rows_age_into_coarser_tiers_and_their_files_are_freed(spark, folder):
@@ -92,7 +137,7 @@ def test_rows_age_into_coarser_tiers_and_their_files_are_freed(spark, folder):
     assert_rows(load(199, 0, 10, -1), expected)
     assert_rows(load(199, 0, 10, -1), expected)
     assert_rows(load(300, 99, -500), [("coarse", 0, 100, 3), ("older", None, None, 2)])
-    assert len(list(Path(folder).glob("commits/*/rows/shard=*"))) == 2
+    assert shard_folders(folder) == ["rows", "rows"]
 
 
 def test_opening_a_long_log_reads_one_commit_of_constant_size(spark, folder, monkeypatch):

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,6 +76,19 @@ def test_each_message_is_stored_once_however_often_it_comes(spark, folder):
     assert_rows(store.quarantine(), [(2, 0, "{}", "bad_time")])
 
 
+def test_a_batch_opens_only_the_shards_of_its_own_ids(spark, folder, monkeypatch):
+    monkeypatch.setattr("tideline.sources.messages.IDS_PER_SHARD", 100)
+    store = MessageStore(spark, folder)
+    for message_id in 1, 2, 3, 101, 4:
+        store.ingest(messages(spark, (message_id, GOOD)))
+    shards = sorted(Path(folder).glob("seen/rows/*/*.parquet"))
+    assert len(shards) == 2
+    for file in [shards[1], *Path(folder).glob("commits/0000000[0-3]/*/*.parquet")]:
+        file.write_text("corrupted on purpose, so that opening it fails")
+    fresh = store.ingest(messages(spark, (1, GOOD), (4, GOOD), (5, GOOD)))
+    assert_rows(fresh.select("message_id"), [(5,)])
+
+
 @pytest.mark.parametrize(
     "time",
     ["TIMESTAMP_NTZ '1969-12-31 23:59:59.998500'", "TIMESTAMP '1969-12-31 23:59:59.998500Z'", "-2"],

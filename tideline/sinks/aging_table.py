@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.columns import END, START
@@ -15,7 +15,7 @@ from tideline.functions.times import floor_to, long
 from tideline.functions.windows import Tumbling
 from tideline.operators.fixed_windows import window_states
 from tideline.runtime.scratch import materialize, scratch_scope
-from tideline.sinks.shards import Shards, extents, time_shard
+from tideline.sinks.shards import Shards, shard_name, shards_of, stretch
 
 TIER = "tier"
 
@@ -40,7 +40,7 @@ class AgingTable:
     The present is the largest ``clock`` of any timed event so far, floored to the coarsest window.
     Each load merges the rows that have aged into their new tier, from their states alone, and
     frees the files that it replaces. So the table does not grow with its age, and no event is too
-    late for it. A load takes effect at once or not at all, and repeating it changes nothing.
+    late for it. A load takes effect wholly or not at all, and repeating it changes nothing.
     """
 
     def __init__(
@@ -58,14 +58,14 @@ class AgingTable:
             raise ValueError("tiers must nest, and be kept for multiples of the coarsest window")
         self._keys, self._tiers, self._aggregates, self._clock = keys, tiers, aggregates, clock
         settings = {"keys": keys, "tiers": repr(list(tiers)), "aggregates": kinds(aggregates)}
-        self.log = Shards(spark, folder, settings, keep_versions=1)
+        self.log = Shards(spark, folder, settings)
 
     def upsert(self, events: DataFrame, load_id: int | str) -> None:
         """Fold events into the table and age it. The signature suits ``foreachBatch``."""
         if self.log.has(load_id):
             return
         finest, clock = Tumbling(self._tiers[0].size_ms), {_CLOCK: maximum(self._clock)}
-        shard = F.concat_ws("-", TIER, time_shard(self._step_ms))
+        shard = shard_name(TIER, stretch(START, self._step_ms))
         with scratch_scope(events.sparkSession):
             loaded = window_states(events, self._keys, finest, {**self._aggregates, **clock})
             loaded = materialize(loaded, "partials").rows
@@ -74,10 +74,10 @@ class AgingTable:
             present_ms = loaded.agg(present).first()[0]
 
             rows, replaced = self._aged(loaded, present_ms), set()
-            if self.log.extents():
-                outgrown = self._outgrown(present_ms)
+            if self.log.size:
+                outgrown = shards_of(self._outgrown(present_ms), shard)
                 rows = rows.union(self._aged(self.log.rows(outgrown), present_ms))
-                replaced = outgrown | extents(rows, shard).keys()
+                replaced = outgrown | shards_of(rows, shard)
                 rows = rows.union(self.log.rows(replaced - outgrown))
             rows = rows.groupBy(TIER, *self._keys, START, END).agg(*merged(self._aggregates))
             self.log.replace(load_id, replaced, rows, shard, present_ms=present_ms)
@@ -89,8 +89,7 @@ class AgingTable:
 
     def _aged(self, states: DataFrame, present_ms: int | None) -> DataFrame:
         """Give each state the number of its tier at this time, and its window in that tier."""
-        age = long(present_ms).cast("decimal(20)") - F.col(START)
-        number, size = F.lit(len(self._tiers)), long(None)
+        age, number, size = _age(present_ms), F.lit(len(self._tiers)), long(None)
         for index, tier in reversed(list(enumerate(self._tiers))):
             number = F.when(age <= tier.keep_ms, index).otherwise(number)
             size = F.when(age <= tier.keep_ms, long(tier.size_ms)).otherwise(size)
@@ -98,11 +97,13 @@ class AgingTable:
         bounds = start.alias(START), (start + size).alias(END)
         return states.select(number.alias(TIER), *self._keys, *bounds, *self._aggregates)
 
-    def _outgrown(self, present_ms: int) -> set[str]:
-        """The shards that hold a row which is too old for its tier."""
-        return {
-            name
-            for name, extent in self.log.extents().items()
-            for number, tier in enumerate(self._tiers)
-            if name.startswith(f"{number}-") and extent.start_ms < present_ms - tier.keep_ms
-        }
+    def _outgrown(self, present_ms: int | None) -> DataFrame:
+        """The stored rows that are too old for their tier."""
+        if present_ms == self.log.latest["present_ms"]:
+            return self.log.rows(())
+        keep_ms = F.get(F.array(*(long(tier.keep_ms) for tier in self._tiers)), TIER)
+        return self.log.rows().where(_age(present_ms) > keep_ms)
+
+
+def _age(present_ms: int | None) -> Column:
+    return long(present_ms).cast("decimal(20)") - F.col(START)

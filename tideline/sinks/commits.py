@@ -24,6 +24,9 @@ Commit = dict[str, Any]
 _RECORD = "commit.json"
 _DIGITS = 8
 
+# The folders of the commits that this application made and that are still the newest, by attempt.
+_own_commits: dict[str, NewFolder] = {}
+
 
 class IncompatibleState(ValueError):
     """A folder holds results that were made with other settings."""
@@ -82,10 +85,22 @@ class CommitLog:
         """Make an attempt's files visible, together with ``facts``."""
         record = {"batch_id": batch_id, "settings": self._settings, **self._seen(batch_id), **facts}
         attempt = attempt or self.new_attempt()
+        record["attempt"] = attempt.path.rpartition("/")[2]
         attempt.publish(_RECORD, json.dumps(record).encode())
         attempt.relocate(self._log.make_folder() / folder_name(self.size))
+        _own_commits.pop(self.latest.get("attempt"), None)
+        _own_commits[record["attempt"]] = attempt
         self.size, self.latest = self.size + 1, record
 
+    def own_latest(self) -> NewFolder | None:
+        """The newest commit's folder if this application made it, by this object or another."""
+        own = _own_commits.get(self.latest.get("attempt"))
+        # A copy of an output folder has the same attempts as the original.
+        return own if own and own.path == self._last_commit().path else None
+
+    def _last_commit(self) -> SharedPath:
+        return self._log / folder_name(self.size - 1)
+
     def _count(self) -> int:
         """Find the first free number by doubling and halving, without listing the folder."""
 

@@ -33,11 +33,9 @@ class Split(NamedTuple):
 class Journal(CommitLog):
     """Several named Parquet outputs, such as windows and late events, under one commit log.
 
-    A ``STATE`` that this object wrote is removed once the next commit has superseded it.
+    A ``STATE`` that this application wrote is removed once the next commit has superseded it.
     """
 
-    _previous: NewFolder | None = None
-
     def write(self, outputs: Mapping[str, DataFrame | Split]) -> dict[str, Any]:
         """Write the outputs side by side. Pass the result on to ``commit`` as keywords."""
         attempt = self.new_attempt()
@@ -56,10 +54,10 @@ class Journal(CommitLog):
         return {"attempt": attempt, "outputs": parts}
 
     def commit(self, batch_id: int | str, attempt: NewFolder | None = None, **facts: Any) -> None:
+        previous = self.own_latest()
         super().commit(batch_id, attempt, **facts)
-        if self._previous is not None:
-            self._previous.remove_part(STATE)
-        self._previous = attempt
+        if previous is not None:
+            previous.remove_part(STATE)
 
     def append(self, batch_id: int | str, outputs: Mapping[str, DataFrame]) -> None:
         """Write and commit, unless this batch has been committed before."""

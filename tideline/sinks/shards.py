@@ -1,97 +1,122 @@
-"""Window states stored in shards, any of which one commit can replace."""
+"""A partitioned Parquet table in which one load replaces some partitions, all or none.
+
+The table is the plain folder ``rows/shard=<name>/``, which any engine can read. A load stages its
+shards, commits, and then swaps them in by renames. If it is stopped in between, the next use of the
+table completes the swap.
+"""
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Collection, Mapping
-from typing import Any, NamedTuple
+from collections.abc import Collection, Iterable, Mapping
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tideline.columns import END, START
-from tideline.functions.times import long
-from tideline.functions.windows import require_at_least
-from tideline.runtime.files import NewFolder
-from tideline.sinks.commits import CommitLog, folder_name
+from tideline.functions.times import as_column, long
+from tideline.runtime.files import NewFolder, SharedPath
+from tideline.sinks.commits import CommitLog
 
-# Stretches of time share shards beyond this many, which bounds a commit whatever times occur.
-MAX_TIME_SHARDS = 1024
+# Stretches share shards beyond this many, which bounds the folder whatever values occur.
+MAX_STRETCHES = 1024
 
 _SHARD = "shard"
 _ROWS = "rows"
+_REPLACED = "replaced"
+_ALL_MOVED = "_all-moved"
 
+# By the folder of a table's newest commit: which of the table's shards this application wrote, and
+# which of those that the commit replaced.
+_own_shards: dict[NewFolder, tuple[set[str], set[str]]] = {}
 
-class Extent(NamedTuple):
-    """The smallest window start and the largest end in a shard."""
 
-    start_ms: int | None
-    end_ms: int | None
+def stretch(value: Column | str, length: int) -> Column:
+    """The number of the stretch of the given length in which a time or an id lies."""
+    return F.call_function("div", as_column(value), long(length))
 
 
-def time_shard(shard_ms: int) -> Column:
-    """The number of the stretch of time in which a window lies."""
-    stretch = F.call_function("div", F.coalesce(START, END), long(shard_ms))
-    return F.pmod(stretch, F.lit(MAX_TIME_SHARDS))
+def shard_name(group: Column | str, number: Column) -> Column:
+    """The shard of one stretch within a group of rows. A null number gives one for the group."""
+    return F.concat_ws("-", group, F.pmod(number, F.lit(MAX_STRETCHES)))
 
 
-def extents(states: DataFrame, shard: Column | str) -> dict[str, Extent]:
-    """The extent of the states in each shard, by the shard's name."""
-    found = states.groupBy(shard).agg(F.min(START), F.max(END)).collect()
-    return {name: Extent(*bounds) for name, *bounds in found}
+def shards_of(rows: DataFrame, shard: Column | str) -> set[str]:
+    return {name for (name,) in rows.select(shard).distinct().collect()}
 
 
 class Shards(CommitLog):
-    """The last ``keep_versions`` versions stay readable.
+    """The shards that a load replaces go to ``commits/<number>/replaced/``.
 
-    The files of older ones are removed, as far as this object wrote them.
+    Those that this application wrote are then removed: at once, or with ``keep_replaced`` by the
+    next load. Others are never removed, but nothing reads them once there is a later load.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, settings: Mapping[str, Any], keep_versions: int
+        self,
+        spark: SparkSession,
+        folder: str,
+        settings: Mapping[str, Any],
+        keep_replaced: bool = False,
     ):
-        require_at_least(1, keep_versions=keep_versions)
         super().__init__(spark, folder, settings)
-        self._keep_versions = keep_versions
-        self._written: dict[str, NewFolder] = {}
-        self._replaced: deque[dict[str, NewFolder]] = deque()
+        self._table, self._keep_replaced = self._root / _ROWS, keep_replaced
+        self._swapped = 0
 
-    def extents(self) -> dict[str, Extent]:
-        """The current shards, as the last commit recorded them."""
-        return {name: Extent(*one["extent"]) for name, one in self.latest.get("shards", {}).items()}
+    def rows(self, names: Collection[str] | None = None) -> DataFrame:
+        """The rows of the named shards, or of all."""
+        self._complete_swap()
+        return self._read(self._table, _names(self._table) if names is None else names)
 
-    def rows(self, names: Collection[str] | None = None, version: int = -1) -> DataFrame:
-        """The rows of the named shards, or of all, now or after an earlier commit."""
-        if not self.size:
-            raise LookupError("no load has been committed")
-        commit = self.latest if version == -1 else self.at(range(self.size)[version])
-        folders = [
-            f"{folder_name(shard['commit'])}/{_part(name)}"
-            for name, shard in commit["shards"].items()
-            if names is None or name in names
-        ]
-        return self.read(folders, commit["schema"])
+    def replaced(self) -> DataFrame:
+        """The rows that the last load replaced, if they are kept."""
+        self._complete_swap()
+        return self._read(self._last_commit() / _REPLACED, self.latest.get("replaced", ()))
 
     def replace(
         self, load_id: int | str, old: Collection[str], rows: DataFrame, shard: Column, **facts: Any
     ) -> None:
         """Put ``rows`` in place of the ``old`` shards, which must include any that they go to."""
+        self._complete_swap()
         attempt = self.new_attempt()
-        sharded, path = rows.withColumn(_SHARD, shard), (attempt / _ROWS).path
-        sharded.hint("rebalance", _SHARD).write.partitionBy(_SHARD).parquet(path)
-        new = extents(rows.sparkSession.read.schema(sharded.schema).parquet(path), _SHARD)
+        sharded = rows.withColumn(_SHARD, shard).hint("rebalance", _SHARD)
+        sharded.write.partitionBy(_SHARD).parquet((attempt / _ROWS).path)
+        new = set(_names(attempt / _ROWS))
+        old = {name for name in old if _shard(self._table, name).exists()}
+
+        previous = self.own_latest()
+        own, expired = _own_shards.pop(previous, (set(), set()))
+        self.commit(load_id, attempt, replaced=sorted(old), schema=rows.schema.jsonValue(), **facts)
+        self._complete_swap()
+        _own_shards[attempt] = own - old | new, own & old
+        holder, names = (previous, expired) if self._keep_replaced else (attempt, own & old)
+        for name in names:
+            holder.remove_part(f"{_REPLACED}/{_SHARD}={name}")
+
+    def _complete_swap(self) -> None:
+        """Do whichever renames of the last commit have not been done."""
+        if self._swapped == self.size:
+            return
+        staged, replaced = self._last_commit() / _ROWS, self._last_commit() / _REPLACED
+        if not (replaced / _ALL_MOVED).exists():
+            for name in set(self.latest["replaced"]) - set(_names(replaced.make_folder())):
+                _shard(self._table, name).move_to(_shard(replaced, name))
+            (replaced / _ALL_MOVED).make_folder()
+        for name in _names(staged):
+            _shard(staged, name).move_to(_shard(self._table.make_folder(), name))
+        self._swapped = self.size
+
+    def _read(self, folder: SharedPath, names: Iterable[str]) -> DataFrame:
+        if not self.size:
+            raise LookupError("no load has been committed")
+        shards = (_shard(folder, name) for name in names)
+        reader = folder.spark.read.schema(StructType.fromJson(self.latest["schema"]))
+        return reader.parquet(*(shard.path for shard in shards if shard.exists()))
 
-        shards = {name: self.latest["shards"][name] for name in self.extents() if name not in old}
-        shards |= {name: {"commit": self.size, "extent": list(new[name])} for name in new}
-        self.commit(load_id, attempt, shards=shards, schema=rows.schema.jsonValue(), **facts)
 
-        own = self._written.keys() & old
-        self._replaced.append({name: self._written.pop(name) for name in own})
-        self._written |= dict.fromkeys(new, attempt)
-        if len(self._replaced) == self._keep_versions:
-            for name, folder in self._replaced.popleft().items():
-                folder.remove_part(_part(name))
+def _shard(folder: SharedPath, name: str) -> SharedPath:
+    return folder / f"{_SHARD}={name}"
 
 
-def _part(name: str) -> str:
-    return f"{_ROWS}/{_SHARD}={name}"
+def _names(folder: SharedPath) -> list[str]:
+    return [entry.removeprefix(f"{_SHARD}=") for entry in folder.names()]

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Sequence
-from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideline.columns import END, START
 from tideline.functions.aggregates import Aggregates, finish, kinds, maximum, total
-from tideline.functions.times import LONG_MIN, WEEK_MS, long
+from tideline.functions.times import WEEK_MS, long
 from tideline.functions.windows import Session, Windows, require_at_least
 from tideline.operators.states import merge_states, partial_states
 from tideline.runtime.scratch import materialize, scratch_scope
-from tideline.sinks.shards import Extent, Shards, extents, time_shard
+from tideline.sinks.shards import MAX_STRETCHES, Shards, shard_name, shards_of, stretch
 
 # Stored with every row: the version that last changed it, and how many stored rows went into it.
 _VERSION = "version"
@@ -26,9 +25,9 @@ class WindowTable:
     """Mergeable states per key and window, sharded by key and by window start.
 
     A load reads and rewrites only the shards that it touches, and never the old events. It takes
-    effect at once or not at all, and applying it again under the same id changes nothing.
+    effect wholly or not at all, and applying it again under the same id changes nothing.
     Opening the table with other keys, windows or aggregates raises ``IncompatibleState``.
-    The last ``keep_versions`` versions stay readable.
+    The table as it was before the last load stays readable.
     """
 
     def __init__(
@@ -40,19 +39,21 @@ class WindowTable:
         aggregates: Aggregates,
         shard_ms: int = WEEK_MS,
         n_key_buckets: int = 4,
-        keep_versions: int = 2,
     ):
         require_at_least(1, shard_ms=shard_ms, n_key_buckets=n_key_buckets)
         self.keys, self.windows, self.aggregates = keys, windows, aggregates
-        bucket = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(n_key_buckets))
-        self._shard = F.concat_ws("-", bucket, time_shard(shard_ms))
+        self._bucket = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(n_key_buckets))
+        self._first, self._last = stretch(F.coalesce(START, END), shard_ms), stretch(END, shard_ms)
+        # A session that outlasts the next stretch lies in a shard that every load looks at.
+        is_near = self._last <= self._first + 1 if isinstance(windows, Session) else F.lit(True)
+        self._shard = shard_name(self._bucket, F.when(is_near, self._first))
         settings = {
             "keys": keys,
             "windows": repr(windows),
             "aggregates": kinds(aggregates),
             "shards": [n_key_buckets, shard_ms],
         }
-        self.log = Shards(spark, folder, settings, keep_versions)
+        self.log = Shards(spark, folder, settings, keep_replaced=True)
 
     def upsert(self, events: DataFrame, load_id: int | str, **facts: Any) -> None:
         """Fold events into the table. ``facts`` are saved in the same commit.
@@ -66,20 +67,26 @@ class WindowTable:
         )
         with scratch_scope(events.sparkSession):
             touched = set()
-            if self.log.extents():
+            if self.log.size:
                 rows = materialize(rows, "partials").rows
-                touched = self._touched(extents(rows, self._shard))
+                touched = self._touched(rows)
                 rows = rows.unionByName(self.log.rows(touched).withColumn(_N_ABSORBED, long(1)))
             lineage = {_VERSION: maximum(_VERSION), _N_ABSORBED: total(_N_ABSORBED)}
             rows = merge_states(rows, self.keys, self.windows, {**self.aggregates, **lineage})
             self.log.replace(load_id, touched, rows, self._shard, **facts)
 
     def states(self, version: int = -1) -> DataFrame:
-        """The mergeable states, as they are now or were after an earlier load, counted from 0."""
-        return self.log.rows(version=version).drop(_VERSION, _N_ABSORBED)
+        """The mergeable states after the last load or the one before, counted from 0."""
+        rows, last = self.log.rows(), self.log.size - 1
+        if (version := range(self.log.size)[version]) < last - 1:
+            raise LookupError(f"version {version} has been replaced; the last is {last}")
+        if version < last:
+            untouched = (F.col(_VERSION) < last) & ~self._shard.isin(self.log.latest["replaced"])
+            rows = rows.where(untouched).union(self.log.replaced())
+        return rows.drop(_VERSION, _N_ABSORBED)
 
     def results(self, version: int = -1) -> DataFrame:
-        """The finished aggregates, as they are now or were after an earlier load."""
+        """The finished aggregates after the last load or the one before."""
         return finish(self.states(version), self.aggregates)
 
     def changes(self) -> DataFrame:
@@ -94,19 +101,18 @@ class WindowTable:
         rows = self.log.rows().withColumns({"row_state": state, _N_ABSORBED: n_absorbed})
         return finish(rows.drop(_VERSION), self.aggregates)
 
-    def _touched(self, new: dict[str, Extent]) -> set[str]:
-        """The shards that will receive a new state, or hold a session that one could overlap."""
-        touched, stored = set(new), self.log.extents()
-        for bucket in set(map(_bucket, new)) if isinstance(self.windows, Session) else ():
-            starts, ends = zip(*sorted(new[name] for name in new if _bucket(name) == bucket))
-            reach = list(accumulate(ends, max, initial=LONG_MIN))
-            touched |= {
-                name
-                for name, (start_ms, end_ms) in stored.items()
-                if _bucket(name) == bucket and reach[bisect_left(starts, end_ms)] > start_ms
-            }
-        return touched
-
-
-def _bucket(shard: str) -> str:
-    return shard.partition("-")[0]
+    def _touched(self, new: DataFrame) -> set[str]:
+        """The shards that may receive a new state, or hold a session that one could overlap."""
+        if not isinstance(self.windows, Session):
+            return shards_of(new, self._shard)
+        near = F.sequence(self._first - 1, F.least(self._last, self._first + MAX_STRETCHES))
+        reach = (
+            new.withColumn("_near", F.explode(near))
+            .groupBy(shard_name(self._bucket, F.col("_near")).alias("_shard"))
+            .agg(F.min(START).alias("_from"), F.max(END).alias("_to"))
+        )
+        overlaps = (F.col(START) < F.col("_to")) & (F.col("_from") < F.col(END))
+        stored = self.log.rows(shards_of(reach, "_shard"))
+        met = stored.join(reach, (self._shard == F.col("_shard")) & overlaps, "semi")
+        far = shard_name(self._bucket, long(None))
+        return shards_of(new.unionByName(met), F.explode(F.array(self._shard, far)))

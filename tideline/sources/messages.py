@@ -7,15 +7,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.columns import TIME
+from tideline.functions.times import LONG_MAX
 from tideline.runtime.scratch import materialize, scratch_scope
 from tideline.runtime.session import ship_package
 from tideline.sinks.journal import Journal
+from tideline.sinks.shards import Shards, shard_name, shards_of, stretch
 from tideline.sources.oversized_json import reduced
 
 MESSAGE_ID = "message_id"
 STATUS = "status"
 OK = "ok"
 
+# Seen ids are kept in ranges that hold about this many, if they are as dense as the first ones.
+IDS_PER_SHARD = 4_000_000
+
 _EVENTS = "events"
 _QUARANTINE = "quarantine"
 
@@ -85,10 +90,15 @@ def _second_opinion(parsed: DataFrame) -> DataFrame:
 
 
 class MessageStore:
-    """Good events and quarantined messages in one folder, each ``message_id`` stored once."""
+    """Good events and quarantined messages in one folder, each ``message_id`` stored once.
+
+    The ids are also kept in a table that is sharded by range. A batch opens only the shards of its
+    own ids, however many batches came before it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._journal = Journal(spark, folder, {"holds": "trip messages"})
+        self._seen = Shards(spark, f"{folder}/seen", {"holds": "message ids"})
 
     def ingest(self, messages: DataFrame, batch_id: int | str | None = None) -> DataFrame:
         """Store the messages not seen before, and return the good events among them.
@@ -98,6 +108,7 @@ class MessageStore:
         """
         batch_id = f"load-{self._journal.size}" if batch_id is None else batch_id
         if not self._journal.has(batch_id):
+            self._note_stored_ids()
             with scratch_scope(messages.sparkSession):
                 self._journal.append(batch_id, self._sort_out(messages))
         return self._journal.output(_EVENTS, batch_id)
@@ -121,12 +132,32 @@ class MessageStore:
         }
 
     def _unseen(self, checked: DataFrame, messages: DataFrame) -> DataFrame:
-        if not self._journal.size:
+        if not (width := self._seen.latest.get("width")):
             return checked
-        # Ids are log positions, so Parquet statistics skip most of the history.
-        low, high = messages.agg(F.min(MESSAGE_ID), F.max(MESSAGE_ID)).first()
-        seen = self.events().select(MESSAGE_ID).union(self.quarantine().select(MESSAGE_ID))
-        return checked.join(seen.where(F.col(MESSAGE_ID).between(low, high)), MESSAGE_ID, "anti")
+        seen = self._seen.rows(shards_of(messages, _id_shard(width)))
+        return checked.join(seen, MESSAGE_ID, "anti")
+
+    def _note_stored_ids(self) -> None:
+        """Add the ids of the committed batches that the table lacks: normally just the last."""
+        for number in range(self._seen.size, self._journal.size):
+            batch_id = self._journal.at(number)["batch_id"]
+            good, bad = (self._journal.output(name, batch_id) for name in (_EVENTS, _QUARANTINE))
+            ids = good.select(MESSAGE_ID).union(bad.select(MESSAGE_ID))
+            width = self._seen.latest.get("width") or _shard_width(ids)
+            shard, touched = _id_shard(width or 1), set()
+            if number:
+                touched = shards_of(ids, shard)
+                ids = ids.union(self._seen.rows(touched))
+            self._seen.replace(number, touched, ids, shard, width=width)
+
+
+def _id_shard(width: int) -> Column:
+    return shard_name(F.lit("ids"), stretch(MESSAGE_ID, width))
+
+
+def _shard_width(ids: DataFrame) -> int | None:
+    n_ids, low, high = ids.agg(F.count("*"), F.min(MESSAGE_ID), F.max(MESSAGE_ID)).first()
+    return min((high - low + 1) * IDS_PER_SHARD // n_ids, LONG_MAX) if n_ids else None
 
 
 def _is_a(member: Column, *types: str) -> Column:
