@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from tideline.runtime.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
-from tideline.runtime.session import map_concurrently
+from tideline.runtime.session import fallback_settings, map_concurrently
 
 
 def local_path(rows):
@@ -34,3 +34,13 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
         inside = map_concurrently(spark, store, [0, 5])
         assert all(path.exists() for path in inside)
     assert outside.exists() and not any(path.exists() for path in inside)
+
+
+def test_overlapping_blocks_share_a_fallback_setting_until_the_last_ends(spark):
+    settings = {"tideline.test.unset": "fallback", "spark.sql.shuffle.partitions": "99"}
+    first, second = fallback_settings(spark, settings), fallback_settings(spark, settings)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert [spark.conf.get(name) for name in settings] == ["fallback", "4"]
+    assert [spark.conf.get(name, None) for name in settings] == [None, "4"]

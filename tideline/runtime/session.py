@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -40,6 +41,7 @@ DEFAULT_SETTINGS = {
 }
 
 _changing_settings = Lock()
+_n_blocks: Counter[tuple[SparkSession, str]] = Counter()
 _shipping = Lock()
 _shipped_to: set[str] = set()
 
@@ -69,16 +71,27 @@ def map_concurrently(
 
 @contextmanager
 def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of ``settings`` that the user has not chosen."""
+    """Within the block, apply those of ``settings`` that the user has not chosen.
+
+    Blocks in other threads need not wait. Where they overlap, a setting keeps the value of the
+    first until the last has ended.
+    """
     with _changing_settings:
-        missing = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in missing:
-            spark.conf.set(name, settings[name])
-        try:
-            yield
-        finally:
-            for name in missing:
-                spark.conf.unset(name)
+        for name in settings:
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, settings[name])
+                _n_blocks[spark, name] = 0
+        applied = [(spark, name) for name in settings if (spark, name) in _n_blocks]
+        _n_blocks.update(applied)
+    try:
+        yield
+    finally:
+        with _changing_settings:
+            _n_blocks.subtract(applied)
+            for _, name in applied:
+                if not _n_blocks[spark, name]:
+                    del _n_blocks[spark, name]
+                    spark.conf.unset(name)
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -35,6 +36,8 @@ LOCAL_DISK_SETTINGS = {
     ),
 }
 
+_starting = Lock()
+
 
 def start_batches(
     stream: DataFrame, handle: BatchHandler, checkpoint: str, available_now: bool = False
@@ -76,5 +79,5 @@ def _start(
     partitions = {SHUFFLE_PARTITIONS: cores} if is_local(spark) else {}
     renaming = LOCAL_DISK_SETTINGS if SharedPath(spark, checkpoint).is_on_local_disk() else {}
     # A query copies the session's settings as it starts.
-    with fallback_settings(spark, {**settings, **partitions, **renaming}):
+    with _starting, fallback_settings(spark, {**settings, **partitions, **renaming}):
         return writer.option("checkpointLocation", checkpoint).start()
