@@ -1,7 +1,9 @@
 """The pages and readers' comments here are made up for the tests."""
 
 import re
+from collections import Counter
 from html import unescape
+from random import Random
 
 from pyspark.sql import functions as F
 
@@ -27,6 +29,28 @@ MARKUP = {
     "<p>line" * 50_000: "\n".join(["line"] * 50_000),
 }
 
+STORY, LINKS = "<h2>Head</h2><p>Body</p>", "<ul><li><a>1</a><li><a>2</a><li><a>3</a></ul>"
+TEASER = "<article><h3><a href=/next>Next</a></h3><p>Read on</p></article>"
+
+# Markup that is easily mistaken for surroundings, or for the article.
+MISLEADING = {
+    f"<article class='post category-social-media'>{STORY}</article>"
+    f"<div class='comments-area'>{'<p>Me too!' * 50}</div>": "Head\nBody",
+    f"<div class='layout has-sidebar'><article>{STORY}</article></div>": "Head\nBody",
+    f"<div class=sidebar-left><article>{STORY}</article><p class=sidebar>More</div>": "Head\nBody",
+    f"<form><article>{STORY}</article><button>Send</button></form>Imprint": "Head\nBody",
+    f"<main>{STORY}{TEASER}</main>": "Head\nBody",
+    f"<main>{STORY}<article><p>More</p></article></main>": "Head\nBody\nMore",
+    f"<div>{STORY}</div>{TEASER}": "Head\nBody",
+    f"<article>{STORY}</article>{TEASER}<p>Imprint": "Head\nBody",
+    f"<div>{STORY}</div><div class=sidebar><article><p>Other</article></div>": "Head\nBody",
+    f"<article>{STORY}<section id='related-work'><p>Work</section></article>": "Head\nBody\nWork",
+    "<article><div><header><h1>Head</h1></header></div><p>Body</article>": "Head\nBody",
+    f"{LINKS}<article>{STORY}{LINKS}</article>": "Head\nBody\n1\n2\n3",
+    "<article><p>Bo<span class=ad>Buy!</span>dy</article>": "Body",
+    "<section id=comments><article><p>First!</article></section>": "",
+}
+
 
 def texts_of(spark, pages):
     rows = [(number, *page) for number, page in enumerate(pages)]
@@ -72,6 +96,50 @@ def test_odd_and_sloppy_markup(spark):
     assert texts_of(spark, []) == []
 
 
+def test_misleading_markup_loses_no_article(spark):
+    assert texts_of(spark, [(None, html) for html in MISLEADING]) == list(MISLEADING.values())
+
+
+def test_a_wrapped_paragraph_that_few_articles_share_stays(spark):
+    page = "<article><p>Story {}, told at its full length.</p>{}</article>".format
+    pages = [("//a.example", page(n, "<div><p>Shared</p></div>" * (n < 5))) for n in range(200)]
+    assert sum(text.endswith("\nShared") for text in texts_of(spark, pages)) == 5
+
+
+def test_template_counts_equal_brute_force(spark):
+    random, chances = Random(0), [0.8, 0.3, 0.08] * 6
+    parts = {(tag, f"part {n}"): share for tag in ("div", "p") for n, share in enumerate(chances)}
+    pages = [
+        (host, f"Story {n}" + " and on" * 99, [p for p in parts if random.random() < parts[p]])
+        for host, n_pages in {"a": 4, "b": 5, "c": 10, "d": 60}.items()
+        for n in range(n_pages)
+    ]
+    sizes = Counter(host for host, _, _ in pages)
+    counts = Counter((host, part) for host, _, own in pages for part in own)
+    pages += pages[-1:] * 30
+
+    def stays(host, part):
+        return counts[host, part] < max(5, 0.8 * sizes[host] if part[0] == "p" else 0)
+
+    def html(story, own):
+        return "".join(f"<{tag}>{text}</{tag}>" for tag, text in [("p", story), *own])
+
+    expected = [[story, *(p[1] for p in own if stays(host, p))] for host, story, own in pages]
+    found = texts_of(spark, [(f"//{host}", html(story, own)) for host, story, own in pages])
+    assert found == list(map("\n".join, expected))
+
+
+def test_counting_finds_the_articles_when_no_markup_gives_them_away(spark, data_dir):
+    pages = jobs.read_corpus_table(spark, data_dir, "pages")
+    article = F.regexp_extract("html", "(?s)<article>(.*)</article>", 1)
+    site, section = F.col("page_id") % 3, F.col("page_id") % 4
+    html = F.format_string("<div>Site %s<div>Section %s</div></div>%s", site, section, article)
+    plain = pages.withColumns({"url": F.format_string("//%s.example", site), "html": html})
+    found = extract_main_text(plain).where("n_template_blocks = 2 AND n_marked_blocks = 0")
+    expected = extract_main_text(pages).select("page_id", "text").collect()
+    assert_rows(found.select("page_id", "text"), expected)
+
+
 def test_the_job_returns_the_blocks_of_each_article(spark, data_dir, corpus):
     def report(page_id, url, html):
         blocks = re.split("</?(?:p|h1|br)>", re.search("(?s)<article>(.*)</article>", html)[1])
@@ -79,5 +147,5 @@ def test_the_job_returns_the_blocks_of_each_article(spark, data_dir, corpus):
         text = "\n".join(filter(None, blocks))
         return page_id, url, text, len(text)
 
-    found = jobs.page_texts(spark, data_dir).drop("n_template_subtrees")
+    found = jobs.page_texts(spark, data_dir).drop("n_template_blocks", "n_marked_blocks")
     assert_rows(found, [report(*row) for row in corpus.sql("FROM pages").fetchall()])

@@ -128,7 +128,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page, without its site's template."""
     texts = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
     n_chars = F.length("text").cast("bigint").alias("n_chars")
-    return texts.select("page_id", "url", "text", n_chars, "n_template_subtrees")
+    return texts.select("page_id", "url", "text", n_chars, "n_template_blocks", "n_marked_blocks")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,50 +3,46 @@
 Every subtree of every page is hashed, Spark counts on how many of a host's pages each one
 stands, and the subtrees that recur are deleted. That takes out menus, banners and footers however
 they are marked up. What counting cannot see, such as rotating adverts, readers' comments and the
-surroundings of a host's only page, is then recognized by its markup.
+surroundings of a host's only page, then goes by its markup; see :mod:`tideline.llm.page_layout`.
+
+Each page is parsed once, into a stored table of blocks and digests. No HTML is shuffled.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Container, Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tideline.llm.batches import Columns, map_slices
-from tideline.llm.html_tree import INLINE, Element, Page
-from tideline.llm.steps import broadcast_if_few, store
-
-# Elements that are never main text, and the words by which class, id and role name others.
-SURROUNDING_TAGS = frozenset(
-    "aside button dialog footer form header menu nav object select svg template".split()
-)
-SURROUNDING_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies share sidebar social "
-    "sponsor sponsored subscribe".split()
-)
-
-# Elements that carry an article's own words.
-PROSE_TAGS = frozenset(
-    "blockquote caption dd dl dt figcaption h1 h2 h3 h4 h5 h6 li ol p pre table tbody td th thead "
-    "tr ul".split()
+from tideline.llm import steps
+from tideline.llm.arrays import (
+    HashIndex,
+    as_lists,
+    covered,
+    distinct,
+    list_lengths,
+    offsets_of,
+    owners,
 )
+from tideline.llm.batches import Columns, map_slices
+from tideline.llm.page_layout import Layout
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
-_NAMING = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
-_HIDING = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none""")
-_QUOTED = re.compile(r"""(?<!style)=\s*("[^"]*"|'[^']*')""")
 
-# The digest under which a host's pages themselves are counted; those of subtrees are positive.
-_ANY_PAGE = -1
+# A parsed page. A subtree's key mixes its digest with the host and is odd for prose.
+_PARSED = {
+    "content": "bigint",
+    "lines": "string",
+    "is_main": "array<boolean>",
+    "keys": "array<bigint>",
+    "firsts": "array<int>",
+    "ends": "array<int>",
+}
 
 
 @dataclass(frozen=True)
@@ -62,125 +58,48 @@ class Recurrence:
 
 
 def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
-    """``page_id``, ``url``, ``text`` and ``n_template_subtrees`` for each row of ``pages``.
+    """``page_id``, ``url`` and ``text`` for each row, and how many blocks of text were deleted.
 
-    ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored. The text is the
-    page's articles, failing that its ``main`` element, failing that its body, less template and
-    surroundings. Blocks are joined by a line feed and white space within them becomes one space.
-    Null or empty HTML gives an empty text, a page without a host has no template, and repeated
-    rows give repeated results.
+    ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored. Counting deletes
+    ``n_template_blocks``, and markup ``n_marked_blocks`` of the rest. Blocks are joined by a line
+    feed and white space within them becomes one space. Null or empty HTML gives an empty text, a
+    page without a host has no template, and repeated rows give repeated results. A page takes some
+    tens of times its size in memory.
     """
     pages = pages.select("page_id", F.col("url").cast("string"), F.col("html").cast("string"))
-    pages = pages.withColumns({"host": _host(), "page": F.xxhash64("page_id", "url", "html")})
-    subtrees = _page_subtrees(pages)
-    recurring, n_recurring = store(site_templates(subtrees, recurrence), "template-subtrees")
-    # A host's template grows with the host, so each page is given only the part that it holds.
-    held = subtrees.join(broadcast_if_few(recurring, n_recurring), ["host", "digest"], "left_semi")
-    templates = held.groupBy("host", "page").agg(F.collect_set("digest").alias("template"))
-    # The lists grow with the pages, too many to broadcast; hashing them spares sorting the HTML.
-    templates = store(templates, "templates").rows.hint("shuffle_hash")
-    marked = pages.join(templates, ["host", "page"], "left")
-
-    def work(batch: pa.RecordBatch) -> Columns:
-        sources = zip(batch["html"].to_pylist(), batch["template"].to_pylist())
-        texts, removed = zip(*(_Layout(html).main_text(set(own or ())) for html, own in sources))
-        found = {"text": list(texts), "n_template_subtrees": list(removed)}
-        return {"page_id": batch["page_id"], "url": batch["url"], **found}
+    identity = f"page_id {pages.dtypes[0][1]}, url string"
+    schema = ", ".join([identity, "host bigint", *map(" ".join, _PARSED.items())])
+    parsed = map_slices(pages.withColumn("host", _host()), _parse, schema)
+    parsed = steps.store(parsed.withColumn("page", F.monotonically_increasing_id()), "parsed").rows
+    recurring, n_recurring = steps.store(site_templates(parsed, recurrence), "templates")
 
-    schema = f"page_id {pages.dtypes[0][1]}, url string, text string, n_template_subtrees int"
-    return map_slices(marked.drop("host", "page"), work, schema)
+    schema = f"{identity}, text string, n_template_blocks int, n_marked_blocks int"
+    if n_recurring <= steps.MAX_BROADCAST_IDS:
+        known = pages.sparkSession.sparkContext.broadcast(_index(recurring.toArrow()["key"]))
+        return map_slices(parsed, lambda batch: _without(batch, known.value), schema)
+    held = parsed.select("page", F.explode("keys").alias("key")).join(recurring, "key", "left_semi")
+    held = held.groupBy("page").agg(F.collect_set("key").alias("own"))
+    marked = parsed.join(held, "page", "left")
+    return map_slices(marked, lambda batch: _without(batch, _index(batch["own"].flatten())), schema)
 
 
-def site_templates(subtrees: DataFrame, recurrence: Recurrence) -> DataFrame:
-    """``host`` (hashed) and ``digest`` of the subtrees on enough of a host's distinct pages.
+def site_templates(parsed: DataFrame, recurrence: Recurrence) -> DataFrame:
+    """The ``key`` of each subtree that stands on enough of its host's distinct pages.
 
     Copies of a page count once, so a mirrored article does not become template.
     """
+    n_pages = F.count_distinct("content")
     counts = (
-        subtrees.groupBy("host", "digest")
-        .agg(F.count_distinct("content").alias("n"))
+        parsed.select("host", "content", F.explode("keys").alias("key"))
+        .groupBy("host", "key")
+        .agg(n_pages.alias("n"))
         .where(F.col("n") >= recurrence.min_pages)
     )
-    counts = store(counts, "subtree-counts").rows
-    is_total = F.col("digest") == _ANY_PAGE
-    totals = counts.where(is_total).select("host", F.col("n").alias("n_pages"))
-    recurring = counts.where(~is_total).join(totals, "host")
-    is_prose = F.col("digest") % 2 == 1
+    totals = parsed.groupBy("host").agg(n_pages.alias("n_pages"))
+    is_prose = F.col("key").bitwiseAND(1) == 1
     on_most_pages = F.col("n") >= recurrence.min_prose_share * F.col("n_pages")
-    return recurring.where(~is_prose | on_most_pages).select("host", "digest")
-
-
-def _page_subtrees(pages: DataFrame) -> DataFrame:
-    """``host``, ``page``, hashed ``content`` and ``digest`` of each subtree of the hosted pages."""
-
-    def work(batch: pa.RecordBatch) -> Columns:
-        contents, digests = [], []
-        for layout in map(_Layout, batch["html"].to_pylist()):
-            contents.append(xxh64_intdigest(layout.main_text(())[0].encode()) >> 1)
-            digests.append([_ANY_PAGE, *{digest for _, digest in layout.subtrees()}])
-        found = {"content": contents, "digests": digests}
-        return {"host": batch["host"], "page": batch["page"], **found}
-
-    hosted = pages.select("host", "page", "html").dropna(subset="host")
-    schema = "host bigint, page bigint, content bigint, digests array<bigint>"
-    listed = store(map_slices(hosted, work, schema), "page-subtrees").rows
-    return listed.select("host", "page", "content", F.explode("digests").alias("digest"))
-
-
-class _Layout:
-    """A page, divided by its markup into main text and surroundings."""
-
-    def __init__(self, html: str | None):
-        self._page = Page(html or "")
-        root, *others = self._page.elements
-        self._elements = [element for element in others if element.n_chars]
-        # Whatever its name, an element that holds the headline and most of the text is a frame.
-        marks = _with_ancestors(e for e in self._elements if e.tag == "h1" or _role(e) == "main")
-        self._frames = {element for element in marks if 2 * element.n_chars > root.n_chars}
-        self._surroundings = list(_outermost(filter(self._is_surrounding, self._elements)))
-        shown = self._without(self._surroundings)
-        marked = [e for e in self._elements if shown[e.first] and _role(e) in ("article", "main")]
-        articles = [element for element in marked if _role(element) == "article"]
-        self._content = list(_outermost(articles or marked)) or [root]
-
-    def subtrees(self) -> Iterator[tuple[Element, int]]:
-        """Each subtree that could be template, with a digest that is odd if it looks like prose."""
-        frames = set(_with_ancestors(self._content))
-        outside = self._without(self._content)
-        n_chars = sum(element.n_chars for element in self._content)
-        for element in self._elements:
-            if element.tag not in INLINE and element not in frames:
-                is_prose = element.tag in PROSE_TAGS or 2 * element.n_chars > n_chars
-                yield element, element.digest & ~1 | (is_prose and not outside[element.first])
-
-    def main_text(self, template: Container[int]) -> tuple[str, int]:
-        """The text that is left, and how many subtrees went as template."""
-        subtrees = self.subtrees() if template else ()
-        recurring = list(_outermost(element for element, digest in subtrees if digest in template))
-        shown = self._without(recurring + self._surroundings)
-        runs = []
-        for element in self._content:
-            places = range(element.first, element.end)
-            runs += [*(self._page.runs[place] for place in places if shown[place]), None]
-        lines = groupby(runs, key=lambda run: run is not None)
-        blocks = (" ".join("".join(line).split()) for is_text, line in lines if is_text)
-        return "\n".join(filter(None, blocks)), len(recurring)
-
-    def _is_surrounding(self, element: Element) -> bool:
-        role = _role(element)
-        if element in self._frames or element.tag in ("html", "body") or role == "main":
-            return False
-        if role == "header":
-            return _role(element.parent) not in ("article", "main")
-        is_menu = element.n_links >= 3 and element.n_link_chars > 0.8 * element.n_chars
-        return role == "surrounding" or is_menu and element.tag in ("div", "ol", "ul")
-
-    def _without(self, elements: list[Element]) -> list[bool]:
-        """For each run of text, whether it lies outside all the elements."""
-        outside = [True] * len(self._page.runs)
-        for element in elements:
-            outside[element.first : element.end] = [False] * (element.end - element.first)
-        return outside
+    counts, totals = steps.store(counts, "subtree-counts").rows, steps.store(totals, "hosts").rows
+    return counts.join(totals, "host").where(~is_prose | on_most_pages).select("key")
 
 
 def _host() -> Column:
@@ -188,37 +107,50 @@ def _host() -> Column:
     return F.when(name != "", F.xxhash64(name))
 
 
-def _role(element: Element) -> str | None:
-    return _declared_role(element.tag, element.attributes if element.tag != "a" else "")
-
-
-@lru_cache(maxsize=4096)
-def _declared_role(tag: str, attributes: str) -> str | None:
-    """What markup says an element is: article, main, header, surrounding or nothing special."""
-    attributes = attributes.lower()
-    naming = [(name, re.findall("[a-z]+", value)) for name, value in _NAMING.findall(attributes)]
-    if tag == "main" or ("role", ["main"]) in naming:
-        return "main"
-    marks = SURROUNDING_NAMES.intersection(word for _, words in naming for word in words)
-    marks |= SURROUNDING_TAGS & {tag}
-    if marks - {"header"} or _HIDING.search(_QUOTED.sub("", attributes)):
-        return "surrounding"
-    return "article" if tag == "article" else "header" if marks else None
-
-
-def _outermost(elements: Iterable[Element]) -> Iterator[Element]:
-    """Those of some elements, given in page order, that no other of them contains."""
-    reach = 0
-    for element in elements:
-        if element.first >= reach:
-            reach = element.end
-            yield element
-
-
-def _with_ancestors(elements: Iterable[Element]) -> Iterator[Element]:
-    seen = set()
-    for element in elements:
-        while element is not None and element not in seen:
-            seen.add(element)
-            yield element
-            element = element.parent
+def _parse(batch: pa.RecordBatch) -> Columns:
+    rows = map(_parsed_page, batch["html"].to_pylist(), batch["host"].to_pylist())
+    kept = {name: batch[name] for name in ("page_id", "url", "host")}
+    return kept | dict(zip(_PARSED, map(list, zip(*rows))))
+
+
+def _parsed_page(html: str | None, host: int | None) -> tuple:
+    layout = Layout(html)
+    subtrees = [] if host is None else list(layout.subtrees())
+    content = "\n".join(block.text for block in layout.blocks if block.is_main)
+    return (
+        xxh64_intdigest(content.encode()) >> 1,
+        "\n".join(block.text for block in layout.blocks) or None,
+        [block.is_main for block in layout.blocks],
+        [(subtree.digest ^ host) & ~1 | subtree.is_prose for subtree in subtrees],
+        [subtree.first for subtree in subtrees],
+        [subtree.end for subtree in subtrees],
+    )
+
+
+def _index(keys: pa.Array | pa.ChunkedArray) -> HashIndex:
+    return HashIndex(distinct(keys.to_numpy().view(np.uint64)))
+
+
+def _without(batch: pa.RecordBatch, template: HashIndex) -> Columns:
+    """Delete the blocks of the template's subtrees, and then those that markup rules out."""
+    is_main, keys, firsts, ends = (
+        batch[name].flatten().to_numpy(zero_copy_only=False)
+        for name in ("is_main", "keys", "firsts", "ends")
+    )
+    n_blocks = list_lengths(batch["is_main"])
+    found, _ = template.find(keys.view(np.uint64))
+    origins = offsets_of(n_blocks)[owners(list_lengths(batch["keys"]))[found]]
+    recurs = covered(len(is_main), origins + firsts[found], origins + ends[found])
+
+    def per_page(marked: np.ndarray) -> np.ndarray:
+        return np.bincount(owners(n_blocks)[marked], minlength=len(batch))
+
+    kept = is_main & ~recurs
+    blocks = pc.split_pattern(batch["lines"], "\n").flatten().filter(kept)
+    return {
+        "page_id": batch["page_id"],
+        "url": batch["url"],
+        "text": pc.binary_join(as_lists(blocks, per_page(kept)), "\n"),
+        "n_template_blocks": per_page(recurs),
+        "n_marked_blocks": per_page(~is_main & ~recurs),
+    }
