@@ -1,3 +1,4 @@
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -6,9 +7,15 @@ import pytest
 
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, as_documents, as_labels, random_words
 from tideline.llm import jobs
-from tideline.llm.arrays import slots
+from tideline.llm.arrays import HashIndex, slots
 from tideline.llm.quality import Network, fit_quality, fit_temperature, word_vectors
-from tideline.llm.toxicity import IDENTITY_TERMS, IdentitySwapper, fit_toxicity
+from tideline.llm.toxicity import (
+    IDENTITY_TERMS,
+    IdentitySwapper,
+    ToxicityModel,
+    fit_toxicity,
+    swap_penalty,
+)
 from tideline.llm.training import labelled_sample, sigmoid
 from tideline.llm.words import Words
 
@@ -69,6 +76,33 @@ def test_thousands_of_stronger_terms_do_not_push_out_a_rare_insult(spark):
     assert len(model.terms.hashes) > 5000
 
 
+def test_the_penalty_is_the_squared_change_of_every_counterfactual_pair(biased):
+    model, swapper = fit_toxicity(*biased, pairing=0), IdentitySwapper(IDENTITY_TERMS)
+    sentences = [pair for row in biased[0].collect() for pair in swapper.pairs(row.text)]
+    before, after = (model.probabilities(pa.array(side)) for side in zip(*sentences))
+    changes = np.log(before / (1 - before)) - np.log(after / (1 - after))
+    one, other, products = swap_penalty(biased[0], model.terms, IDENTITY_TERMS)
+    penalty = (model.weights[one] * products * model.weights[other]).sum()
+    assert penalty == pytest.approx((changes**2).sum(), rel=1e-4) and penalty > 1
+
+
+def test_a_score_is_the_logistic_of_log_counts_and_length():
+    insults = ["idiot", "oaf"]
+    hashes = Words.split(pa.array(insults)).hashes
+    weights = np.array([3.0, 0.5])[np.argsort(hashes)]
+    model = ToxicityModel(HashIndex(np.sort(hashes)), np.append(weights, [0.25, -2.0]))
+    logit = 3 * np.log2(3) + 0.5 * np.log2(2) + 0.25 * np.log1p(5 / 500) - 2
+    scores = model.probabilities(pa.array(["Idiot, oaf and loaf-IDIOT!", None]))
+    assert scores == pytest.approx(1 / (1 + np.exp([-logit, 2])))
+
+
+def test_a_score_exactly_on_the_threshold_is_predicted(spark):
+    for threshold in jobs.TOXIC_FROM, jobs.GOOD_FROM:
+        rows = [(1, threshold), (2, float(np.nextafter(threshold, 0)))]
+        scores = spark.createDataFrame(rows, "doc_id bigint, score double")
+        assert [row.predicted for row in jobs._predictions(scores, threshold).collect()] == [1, 0]
+
+
 def test_swaps_change_whole_identity_terms_only():
     pairs = list(IdentitySwapper(IDENTITY_TERMS).pairs("A Woman spoke. Many mangoes fell."))
     assert {original for original, _ in pairs} == {"A Woman spoke"}
@@ -110,6 +144,14 @@ def test_held_out_accuracy(spark, data_dir, corpus, job, label):
     assert corpus.sql(f"{right} WHERE held_out").fetchall()[0][0] > 0.95
 
 
+def test_held_out_recall_of_toxic_documents(spark, data_dir):
+    larger = str(Path(data_dir).with_name("sf0.1"))
+    labels = jobs.read_corpus_table(spark, larger, "labels")
+    held_out = jobs.toxicity_scores(spark, larger).where("held_out").join(labels, "doc_id")
+    flagged = dict(held_out.groupBy("toxic").avg("predicted").collect())
+    assert flagged[1] > 0.9 and flagged[0] < 0.005
+
+
 @pytest.mark.parametrize("fit", [fit_toxicity, fit_quality])
 def test_odd_rows(spark, fit, odd_docs, no_docs):
     labels = as_labels(spark, [(1, 0), (4, 1), (4, 1), (5, None), (None, 1), (7, 0), (99, 1)])

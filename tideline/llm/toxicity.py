@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -67,7 +69,10 @@ class ToxicityModel:
         return column_function(spark, self.probabilities, "double")(text)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and ``score`` for each input row, repeated rows and null ids included."""
+        """``doc_id`` and ``score`` for each input row, repeated rows and null ids included.
+
+        A text takes some tens of times its size in memory.
+        """
         score = self.column(docs.sparkSession, "text")
         return id_and_text(docs).select("doc_id", score.alias("score"))
 
@@ -81,7 +86,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``label``), with ``pairing`` weighing the swap penalty.
 
-    The fit sees at most ``max_rows`` documents and as many distinct counterfactual pairs, each
+    The fit sees at most ``max_rows`` documents and all their counterfactual pairs, each
     reduced to the terms that speak for toxicity, however many those are. Copies of a text are no
     new evidence, so they count once per label. Null labels are ignored. Without a toxic example,
     every text scores below one half.
@@ -99,9 +104,7 @@ def fit_toxicity(
     design = _Design(*(examples[name].combine_chunks() for name in _FEATURES))
     targets = examples["label"].to_numpy()
 
-    pairs = _counterfactual_pairs(sample, terms, identity_terms, max_rows)
-    repeats = pairs["count"].to_numpy()
-    swaps = _Design(pairs["terms"].combine_chunks(), pairs["amounts"].combine_chunks(), 0, 0)
+    one, other, products = swap_penalty(sample, terms, identity_terms)
 
     # The prior holds weights near zero, and a text harmless until the labels say otherwise.
     prior = np.append(np.zeros(len(terms.hashes) + 1), -2.0)
@@ -110,7 +113,7 @@ def fit_toxicity(
     def gradients() -> list[np.ndarray]:
         size = len(weights)
         fit = design.transposed_times(sigmoid(design.times(weights)) - targets, size)
-        fairness = swaps.transposed_times(2 * pairing * repeats * swaps.times(weights), size)
+        fairness = 2 * pairing * np.bincount(one, products * weights[other], size)
         return [fit + fairness + 0.1 * (weights - prior)]
 
     descend([weights], gradients, steps=600, rate=0.2)
@@ -148,14 +151,11 @@ class IdentitySwapper:
 class _Design:
     """A sparse design matrix: the amounts of terms, then log length, then a constant."""
 
-    def __init__(
-        self, terms: pa.ListArray, amounts: pa.ListArray, n_words: ArrayLike, constant: int = 1
-    ):
+    def __init__(self, terms: pa.ListArray, amounts: pa.ListArray, n_words: ArrayLike):
         self._rows = owners(list_lengths(terms))
         self._terms = terms.flatten().to_numpy().astype(np.int64)
         self._amounts = amounts.flatten().to_numpy()
-        lengths = np.broadcast_to(np.log1p(np.asarray(n_words) / 500), len(terms))
-        self._dense = np.column_stack((lengths, np.full(len(terms), constant)))
+        self._dense = np.column_stack((np.log1p(np.asarray(n_words) / 500), np.ones(len(terms))))
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         evidence = np.bincount(self._rows, weights[self._terms] * self._amounts, len(self._dense))
@@ -219,31 +219,31 @@ def _surprise(seen: Column, expected: Column) -> Column:
     return F.coalesce(seen * F.log(F.try_divide(seen, expected)), F.lit(0.0))
 
 
-def _counterfactual_pairs(
-    sample: DataFrame, terms: HashIndex, identity_terms: Sequence[Sequence[str]], max_pairs: int
-) -> pa.Table:
-    """The changes that identity swaps make to the amounts of terms, and how often."""
+def swap_penalty(
+    sample: DataFrame, terms: HashIndex, identity_terms: Sequence[Sequence[str]]
+) -> tuple[np.ndarray, ...]:
+    """The rows, columns and values of the matrix whose quadratic form is the swap penalty.
+
+    That is the sum over all pairs of the outer product of their change in the amounts of terms.
+    Swaps change only terms that hold an identity term, so it is small however many pairs there are.
+    """
     swapper = IdentitySwapper(identity_terms)
 
-    def changes(batch: pa.RecordBatch) -> Columns:
+    def products(batch: pa.RecordBatch) -> Columns:
         texts = batch["text"].filter(pc.match_substring_regex(batch["text"], swapper.pattern))
         sides = [side for text in texts.to_pylist() for two in swapper.pairs(text) for side in two]
         numbers, amounts, _ = _features(pa.array(sides, pa.string()), terms)
         bags = list(map(dict, map(zip, numbers.to_pylist(), amounts.to_pylist())))
-        differences = list(map(_difference, bags[::2], bags[1::2]))
-        return {
-            "terms": [list(difference) for difference in differences],
-            "amounts": [list(difference.values()) for difference in differences],
-        }
-
-    return (
-        map_slices(sample, changes, "terms array<int>, amounts array<double>")
-        .groupBy("terms", "amounts")
-        .count()
-        .orderBy(F.desc("count"), "terms", "amounts")
-        .limit(max_pairs)
-        .toArrow()
-    )
+        sums = Counter()
+        for change in map(_difference, bags[::2], bags[1::2]):
+            sums.update({(i, j): change[i] * change[j] for i, j in product(change, repeat=2)})
+        one, other = np.array(list(sums), np.int64).reshape(-1, 2).T
+        return {"one": one, "other": other, "product": list(sums.values())}
+
+    cells = map_slices(sample, products, "one bigint, other bigint, product double")
+    matrix = cells.groupBy("one", "other").sum("product").toArrow()
+    in_order = matrix.sort_by([("one", "ascending"), ("other", "ascending")])
+    return tuple(column.to_numpy() for column in in_order.columns)
 
 
 def _difference(one: dict[int, float], other: dict[int, float]) -> dict[int, float]:
