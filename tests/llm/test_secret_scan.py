@@ -1,16 +1,19 @@
 """Every credential here is made up for the tests."""
 
 import re
+import sysconfig
 from hashlib import sha256
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_ROWS, as_documents
-from tideline.llm import jobs
+from tideline.llm import jobs, secret_scan
 from tideline.llm.crf import OUTSIDE, marginals, viterbi
 from tideline.llm.secret_scan import REDACTED, TAGGED, fit_secret_scanner
 
@@ -64,6 +67,47 @@ def test_harmless_text_is_left_alone(scanner):
     assert scanner.find(pa.array(texts)) == [[], [], []]
 
 
+def test_real_programs_are_left_almost_wholly_alone(scanner):
+    files = sorted(Path(sysconfig.get_path("stdlib")).glob("*.py"))
+    programs = [file.read_text("utf-8", "replace") for file in files]
+    found = (span for text in programs for span in scanner.find(pa.array([text]))[0])
+    assert sum(map(len, programs)) > 10**6
+    assert sum(span.kind == TAGGED for span in found) <= sum(map(len, programs)) / 10**6
+
+
+def test_in_a_configuration_file_only_the_credential_is_found(scanner):
+    secret = "T7xq2Lw9ZkP4mVb8RdN3"
+    text = (
+        "[database]\nhost = db-01.example.org\nmax_connections_per_pool=128\nsslMode: verify-full\n"
+        f'# ==========\nexport CACHE_DIR="${{HOME}}/cache"\npassphrase: {secret}\n'
+        '{"passwordMinLength": 12, "tokenEndpointAuthMethod": "client_secret_basic"}\n'
+    )
+    assert [text[start:end] for _, start, end in scanner.find(pa.array([text]))[0]] == [secret]
+
+
+def test_secrets_deep_in_a_very_long_text_are_found(scanner):
+    matched, tagged = "token=" + "Zy" * 7, "q7Zt2LmX9vRb4KdW8sYc1NhE"
+    filler = "Größe is nothing but a word. " * 40_000
+    text = f"{filler}{matched} {filler}Authorization: Bearer {tagged} {filler}"
+    (spans,) = scanner.find(pa.array([text]))
+    assert [text[start:end] for _, start, end in spans] == [matched, tagged]
+
+
+def test_every_match_of_a_sampled_document_is_an_example():
+    secrets = [f"{number:x}" * 300 for number in range(1, 6)]
+    batch = pa.record_batch({"text": [(" word" * 99 + " ").join(secrets)]})
+    snippets = secret_scan._snippets(batch, reach=10, n_backgrounds=1)["snippet"]
+    assert all(any(secret in snippet for snippet in snippets) for secret in secrets)
+
+
+def test_only_a_numeric_length_is_brought_up_to_date(spark, scanner):
+    docs = as_documents(spark, [(1, f"é {'0f' * 9}"), (2, None)])
+    counted = scanner.redact(docs.withColumn("n_chars", F.length("text")))
+    assert_rows(counted.select("doc_id", "n_chars"), [(1, 2 + len(REDACTED)), (2, None)])
+    clashing = scanner.redact(docs.withColumn("n_chars", F.lit("many")))
+    assert_rows(clashing.select("n_chars"), [("many",)] * 2)
+
+
 def test_redaction_merges_overlaps_and_keeps_other_columns(spark, scanner):
     rows = [(1, f"é token={'ab12' * 6} and {'0f' * 9}"), (2, None), (3, "plain")]
     docs = as_documents(spark, rows)

@@ -1,10 +1,11 @@
-"""Made-up credentials and harmless look-alikes, from which the secret tagger learns.
+"""Made-up credentials, harmless look-alikes and code, from which the secret tagger learns.
 
 Every value is drawn at random; none is real.
 """
 
 from __future__ import annotations
 
+import re
 from random import Random
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
@@ -27,6 +28,38 @@ HARMLESS = (
     "a secret ~", "token ~", "key: ~", "password = None", "~~~~", "#########", "~##",
 )
 
+# A grammar of harmless program and configuration text. <name> stands for one of its choices.
+CODE_GRAMMAR = {
+    "line": (
+        "<place> = <value>", "<name>=<value>", "<name>: <value>", '"<name>": <value>,',
+        "<place> <operator>= <value>;", "if <value> <operator> <value>:", "return <value>",
+        "def <name>(<name>, <name>=<atom>):", "class <name>(<place>):", "<place>(<value>)",
+        "from <place> import <name>", "for <name> in <value>:", "export <name>=<atom>", "[<name>]",
+        "const <name> = <value>;", "while (<value>) {", "# <word> <word> <name> <word>.", "<name>",
+        "--<word>-<word> <atom>", "<ruler>", ">>> <value>", '<<name> <word>="<atom>"/>', "})",
+    ),
+    "value": (
+        "<atom>", "<atom>", "<place>", "<place>", "<place>(<value>)", "<place>[<atom>]",
+        "<place>(<atom>, <name>=<atom>)", "<place>()", "<atom> <operator> <value>",
+        "[<atom>, <atom>]", "(<atom>, <atom>)", "{<atom>: <atom>}", "not <place>",
+    ),
+    "atom": (
+        "<name>", "<name>", "<number>", "'<name>'", '"<name>"', '"<word> <word> %s"', "None",
+        "true", '"/<word>/<name>/<word>.<word>"', "${<name>}", "'<word>-<word>'", "b'\\x<number>'",
+    ),
+    "place": ("<name>", "<name>", "self.<name>", "<name>.<name>", "<word>.<word>.<name>"),
+    "operator": "== != <= >= < > + - * / // % & | ** << >> -> => === && and or is in".split(),
+    "ruler": ("# " + "-" * 40, "=" * 30, "#" * 60, "/* ---- */", "+------+------+", "...", "___"),
+    "word": (
+        "get set add read write open close parse load init check make find is has to from with max "
+        "min default current next file path name type value index size count offset length buffer "
+        "data item list node error message result state config option handler request response "
+        "user host port timeout encoding context attribute exception connection transport x i n "
+        "key token secret password auth session utf8 sha256 base64 int32 ipv6 x509 http2 id url"
+    ).split(),
+}
+
+_PLACEHOLDER = re.compile("<([a-z]+)>")
 _ALPHANUMERIC = ascii_letters + digits
 
 
@@ -60,3 +93,18 @@ def invent_harmless(random: Random, words: list[str]) -> str:
     case = random.choice((str.lower, str.lower, str.upper, str.capitalize))
     fill = {"#": lambda: random.choice(digits), "~": lambda: case(random.choice(words))}
     return "".join(fill[mark]() if mark in fill else mark for mark in random.choice(HARMLESS))
+
+
+def invent_code(random: Random, symbol: str = "line") -> str:
+    """A harmless line of a program or a configuration file, or one of its parts."""
+    if symbol == "number":
+        number = random.randrange(10 ** random.choice((1, 2, 3, 5, 10)))
+        return random.choice(("{}", "{}", "-{}", "0x{:X}", "0x{:08x}", "0.{}")).format(number)
+    if symbol == "name":
+        words = random.choices(CODE_GRAMMAR["word"], k=random.choice((1, 1, 2, 2, 3, 4, 5)))
+        snake, pascal = "_".join(words), "".join(map(str.capitalize, words))
+        camel, acronym = (case(words[0]) + pascal[len(words[0]) :] for case in (str, str.upper))
+        styles = snake, snake, snake.upper(), f"_{snake}", f"__{snake}__", f"_{snake.upper()}"
+        return random.choice((*styles, pascal, f"_{pascal}", camel, acronym, snake.title()))
+    choice = random.choice(CODE_GRAMMAR[symbol])
+    return _PLACEHOLDER.sub(lambda found: invent_code(random, found[1]), choice)

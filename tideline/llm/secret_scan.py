@@ -3,7 +3,8 @@
 The patterns find the plain cases. The field tags every token as beginning, inside or outside a
 secret, from its shape, the words around it and the kind of file, and so adds bearer tokens,
 passwords in URLs and keys in unknown formats. It learns from snippets of the corpus, labelled by
-the patterns, into which made-up credentials and harmless look-alikes are mixed.
+the patterns, into which made-up credentials and harmless look-alikes are mixed, and from made-up
+program text, whose operators and long names it must leave alone.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import string
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from functools import partial
 from random import Random
 from typing import NamedTuple
 
@@ -22,11 +23,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tideline.llm.arrays import covered, mix, runs, slots
 from tideline.llm.batches import Columns, column_function, id_and_text, map_slices
 from tideline.llm.crf import BEGIN, INSIDE, OUTSIDE, ChainCrf
-from tideline.llm.secret_examples import invent_harmless, invent_secret
+from tideline.llm.secret_examples import invent_code, invent_harmless, invent_secret
 from tideline.llm.training import hash_sample
 from tideline.llm.words import NON_ASCII, Words, byte_classes
 
@@ -60,8 +62,12 @@ REDACTED = "[REDACTED]"
 N_FEATURE_KINDS = 12
 FEATURE_SLOTS = 1 << 15
 
-# A training snippet reaches this many characters to each side of its subject.
-SNIPPET_REACH = 60
+# Anything shorter could be guessed, so it is no secret whatever the tagger says.
+MIN_TAGGED_CHARS = 8
+
+# The lines of a made-up program, and of each training example that is cut from it.
+_PROGRAM_LINES = 12
+_EXAMPLE_LINES = 3
 
 _WORD_BYTES = (string.ascii_letters + string.digits + "+/_-").encode() + NON_ASCII
 _TOKEN_RULE = byte_classes(string.whitespace.encode(), _WORD_BYTES, b"=", b".", b"\"'")
@@ -94,7 +100,8 @@ class SecretScanner:
         """``doc_id`` and ``spans`` (``kind``, ``start``, ``end``) for each input row.
 
         Spans are ordered by start and then as in ``KINDS``. Every whole pattern match is there,
-        and every tagged span that lies within none of them. A null or empty text has none.
+        and every tagged span that lies within none of them. A null or empty text has none. A text
+        takes about a hundred times its size in memory.
         """
         returns = "array<struct<kind: string, start: int, end: int>>"
         spans = column_function(docs.sparkSession, self.find, returns)("text")
@@ -103,7 +110,7 @@ class SecretScanner:
     def redact(self, docs: DataFrame) -> DataFrame:
         """Replace each stretch of spans in ``text`` by a placeholder. A null text stays null.
 
-        Any ``n_chars`` changes by as much as the text's length does, and other columns stay.
+        A numeric ``n_chars`` changes by as much as the text's length does; other columns stay.
         """
 
         def work(texts: pa.Array) -> pa.Array:
@@ -114,7 +121,7 @@ class SecretScanner:
 
         text = F.col("text").cast("string")
         changes = {"text": column_function(docs.sparkSession, work, "string")(text)}
-        if "n_chars" in docs.columns:
+        if "n_chars" in docs.columns and isinstance(docs.schema["n_chars"].dataType, NumericType):
             growth = F.zeroifnull(F.length(changes["text"]) - F.length(text))
             changes["n_chars"] = F.col("n_chars") + growth
         return docs.withColumns(changes)
@@ -149,28 +156,39 @@ class SecretScanner:
             yield rows[first], spans[first : first + size]
 
 
-def fit_secret_scanner(docs: DataFrame, max_documents: int = 1500) -> SecretScanner:
-    """Train the tagger on short snippets of at most ``max_documents``, chosen by their id's hash.
+def fit_secret_scanner(
+    docs: DataFrame, max_documents: int = 1500, context_chars: int = 60, n_backgrounds: int = 1
+) -> SecretScanner:
+    """Train the tagger on at most ``max_documents``, chosen by their id's hash.
 
+    Every pattern match in them is an example, with ``context_chars`` to each side. So are, as
+    harmless text, ``n_backgrounds`` evenly spaced places of each and as many of its numbers.
     As many made-up examples are used at any size, so a tiny or empty corpus gets a tagger too.
     """
     docs = id_and_text(docs)
     chosen = hash_sample(docs.select("doc_id").dropna(), max_documents)
     sample = docs.join(F.broadcast(chosen), "doc_id", "left_semi")
-    snippets = map_slices(sample, _snippets, "snippet string, file_kind bigint").distinct()
+    cut = partial(_snippets, reach=context_chars, n_backgrounds=n_backgrounds)
+    snippets = map_slices(sample, cut, "snippet string, file_kind bigint").distinct()
     backgrounds = sorted(snippets.collect(), key=lambda row: (zlib.crc32(row[0].encode()), row))
+    return SecretScanner(_fit_tagger(backgrounds, 2 * max_documents, Random(0)))
+
 
-    random, examples = Random(0), []
-    for number in range(max(len(backgrounds), 2 * max_documents)):
+def _fit_tagger(backgrounds: list[tuple[str, int]], n_made_up: int, random: Random) -> ChainCrf:
+    """Learn from snippets with their file kinds, and from as much program text as is made up."""
+    examples = []
+    for number in range(max(len(backgrounds), n_made_up)):
         snippet, file_kind = backgrounds[number % len(backgrounds)] if backgrounds else ("", 0)
         examples.append((*_training_example(snippet, random), file_kind))
+    for _ in range(n_made_up * _EXAMPLE_LINES // _PROGRAM_LINES):
+        examples += _program_examples(random)
     texts, secrets, file_kinds = zip(*examples)
 
     tokens = _Tokens(pa.array(texts))
     features = np.column_stack(list(tokens.features(np.array(file_kinds))))
     tags = _tags(tokens.words, secrets)
     n_features = N_FEATURE_KINDS * FEATURE_SLOTS
-    return SecretScanner(ChainCrf.fit(features, tags, tokens.words.counts, n_features))
+    return ChainCrf.fit(features, tags, tokens.words.counts, n_features)
 
 
 class _Tokens:
@@ -203,7 +221,8 @@ class _Tokens:
         long = np.flatnonzero(lengths >= 8)
         prefixes, jumpiness = np.zeros((2, len(words)), np.int64)
         prefixes[long] = slots(mix(words.leading_bytes(words.starts[long], 3)), FEATURE_SLOTS)
-        jumpiness[long] = 1 + 8 * self._kind_changes(long) // lengths[long]
+        # In eighths. Random text changes kind at over half its characters, and more tells no more.
+        jumpiness[long] = 1 + np.minimum(8 * self._kind_changes(long) // lengths[long], 4)
         features = (
             shapes,
             16 * shapes + jumpiness,
@@ -237,12 +256,12 @@ def _matches(rule: Rule, text: str) -> Iterator[re.Match]:
 
 
 def _outside(tagged: list[Span], known: list[Span]) -> list[Span]:
-    """The tagged spans that no known span contains."""
+    """The tagged spans that are long enough and that no known span contains."""
     kept, reach = [], 0
     for span in sorted(known + tagged, key=lambda span: span.start):
         if span.kind != TAGGED:
             reach = max(reach, span.end)
-        elif span.end > reach:
+        elif span.end > reach and span.end - span.start >= MIN_TAGGED_CHARS:
             kept.append(span)
     return kept
 
@@ -256,19 +275,30 @@ def _redacted(text: str, spans: list[Span]) -> str:
     return REDACTED.join([*kept, text[reach:]])
 
 
-def _snippets(batch: pa.RecordBatch) -> Columns:
-    """From each text: its middle, and the surroundings of a number and of each rule's match."""
+def _snippets(batch: pa.RecordBatch, reach: int, n_backgrounds: int) -> Columns:
+    """From each text, the surroundings of every match and of evenly spaced places and numbers."""
     snippets, rows = [], []
+    shares = (np.arange(n_backgrounds) + 0.5) / n_backgrounds
     for row, text in enumerate(batch["text"].fill_null("").to_pylist()):
-        finders = [re.finditer("[0-9]+", text), *(_matches(rule, text) for rule in RULES)]
-        subjects = [match.span() for found in finders for match in islice(found, 1)]
-        for start, end in [(len(text) // 2,) * 2, *subjects]:
-            end = min(end, start + 2 * SNIPPET_REACH)
-            snippets.append(text[max(start - SNIPPET_REACH, 0) : end + SNIPPET_REACH])
-            rows.append(row)
+        numbers = [match.span() for match in re.finditer("[0-9]+", text)]
+        subjects = [match.span() for rule in RULES for match in _matches(rule, text)]
+        subjects += [(int(share * len(text)),) * 2 for share in shares]
+        subjects += [numbers[int(share * len(numbers))] for share in shares if numbers]
+        snippets += [text[max(start - reach, 0) : end + reach] for start, end in subjects]
+        rows += [row] * len(subjects)
     return {"snippet": snippets, "file_kind": _Tokens(batch["text"]).file_kinds()[rows]}
 
 
+def _program_examples(random: Random) -> Iterator[tuple[str, list[tuple[int, int]], int]]:
+    """The pieces of a made-up program, some with a credential, each with the program's kind."""
+    lines = [invent_code(random) for _ in range(_PROGRAM_LINES)]
+    (file_kind,) = _Tokens(pa.array(["\n".join(lines)])).file_kinds()
+    for start in range(0, _PROGRAM_LINES, _EXAMPLE_LINES):
+        first, *others = lines[start : start + _EXAMPLE_LINES]
+        before, secret, after = invent_secret(random) if random.random() < 0.25 else ("", "", "")
+        yield *_labelled(f"{first}\n{before}", secret, "\n".join([after, *others])), file_kind
+
+
 def _training_example(snippet: str, random: Random) -> tuple[str, list[tuple[int, int]]]:
     """A snippet and the credentials in it. One without any gets something made up put in."""
     words = snippet.split(" ")[1:-1]
@@ -282,7 +312,10 @@ def _training_example(snippet: str, random: Random) -> tuple[str, list[tuple[int
         vocabulary = re.findall("[A-Za-z]+", text) or ["example"]
         before, secret, after = invent_harmless(random, vocabulary), "", ""
     place = random.randint(0, len(words))
-    head, tail = " ".join([*words[:place], before]), " ".join([after, *words[place:]])
+    return _labelled(" ".join([*words[:place], before]), secret, " ".join([after, *words[place:]]))
+
+
+def _labelled(head: str, secret: str, tail: str) -> tuple[str, list[tuple[int, int]]]:
     return head + secret + tail, [(len(head), len(head + secret))] if secret else []
 
 
