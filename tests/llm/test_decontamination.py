@@ -2,6 +2,7 @@ from random import Random
 
 from tests.comparing import assert_rows
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, as_documents, edited, random_words, words_of
+from tideline.llm import decontamination
 from tideline.llm.decontamination import find_contamination
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -43,6 +44,17 @@ def test_equals_brute_force_for_items_of_every_length(spark):
     assert_rows(found, brute_force(rows, items))
 
 
+def test_an_instruction_that_all_items_share_is_extended_once(spark):
+    instruction = " ".join(random_words(Random(1), 40))
+    items = [(number, f"{instruction} question{number}") for number in range(300)]
+    seeds = decontamination._item_seeds(as_benchmark(spark, items), 10, 5)
+    shared = decontamination._contexts(seeds).where("size(item_ids) = 300")
+    assert 300 * shared.count() == seeds.where("position + 10 <= 40").count() > 0
+    rows = [(1, f"so {instruction}"), (2, items[7][1]), (3, items[7][1].split(maxsplit=31)[-1])]
+    found = find_contamination(as_documents(spark, rows), as_benchmark(spark, items))
+    assert_rows(found, brute_force(rows, items))
+
+
 def test_a_window_does_not_reach_across_documents(spark):
     items = as_benchmark(spark, [(1, "a b c d e f g h i j")])
     docs = as_documents(spark, [(1, "a b c d e f g"), (2, "h i j")]).coalesce(1)

@@ -3,6 +3,9 @@
 Each window of words keeps the k-gram with the smallest hash as its fingerprint. Equal windows
 keep the same one, so joining the fingerprints of both sides seeds every shared window. A seed
 is then extended word by word in both directions, and counts if it grows to a whole window.
+
+Items often share an instruction. Their equal seeds are extended once, and the items behind them
+are looked up only after a document's hits have been reduced.
 """
 
 from __future__ import annotations
@@ -37,11 +40,12 @@ def find_contamination(
     Returns a row per input row: ``doc_id``, ``n_words``, ``hit_words`` (the positions, from 0,
     of words inside an occurrence) and ``item_ids``, both sorted. Null and empty texts have no
     words and match nothing. Rows that repeat a ``doc_id`` share their hits, and rows without one
-    have none. An item without an id hits words but is not listed.
+    have none. An item without an id hits words but is not listed. A text takes some tens of times
+    its size in memory.
     """
     if not 1 <= gram_words <= window_words:
         raise ValueError("gram_words must be between 1 and window_words")
-    items = store(_item_seeds(benchmark, window_words, gram_words), "item-seeds").rows
+    items = store(_contexts(_item_seeds(benchmark, window_words, gram_words)), "item-seeds").rows
     scanned = store(_document_seeds(docs, items, gram_words), "document-seeds").rows
 
     seeds = scanned.where(F.col("fingerprint").isNotNull()).alias("doc")
@@ -49,20 +53,35 @@ def find_contamination(
     forth = _common_prefix("doc.onward", "item.onward")
     span = F.sequence(F.col("position") - F.col("back"), F.col("position") + F.col("forth") - 1)
     hits = (
-        seeds.join(items.drop("position").alias("item"), "fingerprint")
+        seeds.join(items.drop("item_ids").alias("item"), "fingerprint")
         .withColumns({"back": back, "forth": forth})
         .where(F.col("back") + F.col("forth") >= F.col("window_words"))
         .groupBy("doc_id")
         .agg(
             F.array_distinct(F.flatten(F.collect_set(span))).alias("hit_words"),
-            F.collect_set("item_id").alias("item_ids"),
+            F.collect_set("owners").alias("owners"),
         )
     )
+    hits = store(hits, "hits").rows
+    quoted = (
+        hits.select("doc_id", F.explode("owners").alias("owners"))
+        .join(store(items.select("owners", "item_ids").distinct(), "owners").rows, "owners")
+        .groupBy("doc_id")
+        .agg(F.array_distinct(F.flatten(F.collect_list("item_ids"))).alias("item_ids"))
+    )
+    hits = hits.drop("owners").join(quoted, "doc_id")
     lists = [F.sort_array(F.coalesce(name, F.array())).alias(name) for name in hits.columns[1:]]
     sizes = scanned.where(F.col("fingerprint").isNull()).select("doc_id", "n_words")
     return sizes.join(hits, "doc_id", "left").select("doc_id", "n_words", *lists)
 
 
+def _contexts(seeds: DataFrame) -> DataFrame:
+    """Each distinct seed with the ``item_ids`` that have it, and ``owners``, a digest of those."""
+    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    contexts = seeds.groupBy("fingerprint", "window_words", "before", "onward").agg(item_ids)
+    return contexts.withColumn("owners", F.unhex(F.sha2(F.to_json("item_ids"), 256)))
+
+
 def _item_seeds(benchmark: DataFrame, window_words: int, gram_words: int) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in slices(batches):
