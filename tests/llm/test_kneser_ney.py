@@ -7,7 +7,7 @@ import pytest
 
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_ROWS, as_documents, words_of
-from tideline.llm import kneser_ney
+from tideline.llm import hash_arrays, kneser_ney
 from tideline.llm.arrays import mix, sort_hashes
 from tideline.llm.hash_arrays import HashArrays
 from tideline.llm.kneser_ney import fit_language_model, load_language_model
@@ -67,6 +67,28 @@ def test_scores_equal_the_textbook_model(spark, monkeypatch, order, pass_bytes):
     assert_rows(found, [(doc_id, expected.score(text)) for doc_id, text in rows])
 
 
+def test_a_model_too_large_for_a_worker_is_scored_shard_by_shard(spark, monkeypatch, no_docs):
+    for name, value in {"PASS_BYTES": 12_000, "SHARD_BYTES": 2000, "MAX_MAPPED_FILES": 9}.items():
+        monkeypatch.setattr(kneser_ney, name, value)
+    rows = [*enumerate(zipf_texts(400)), *ODD_ROWS]
+    model = fit_language_model(as_documents(spark, rows[:300]))
+    expected, docs = Textbook([text for _, text in rows[:300]], 3), as_documents(spark, rows)
+    assert not model.layout.fits_every_worker() and model.score(no_docs).collect() == []
+    routed = model.score(docs).collect()
+    scores = [(row.doc_id, row.score) for row in routed]
+    assert_rows(scores, [(doc_id, expected.score(text)) for doc_id, text in rows])
+    monkeypatch.undo()
+    assert_rows(routed, model.score(docs).collect())
+
+
+def test_whole_hashes_tell_apart_those_that_share_their_stored_bits(folder):
+    stored = mix(np.arange(1))
+    table = HashArrays(folder, n_shards=1, n_fields=1, whole_hashes=True)
+    table.write(0, 0, stored, np.array([[7]]))
+    assert table.lookup(0, np.append(stored, stored ^ np.uint64(1 << 40))).tolist() == [[7, 0]]
+    assert hash_arrays._fetched(f"{folder}/000000.arrow").tails == stored
+
+
 def test_the_textbook_probabilities_add_up_to_one():
     model = Textbook(zipf_texts(100), 3)
     vocabulary = [*model.followers[()], "unknown"]

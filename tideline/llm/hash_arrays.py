@@ -3,13 +3,11 @@
 A shard keeps its hashes in order. A directory finds the few that share their leading bits, so
 only the low four bytes of each are stored. Values are stored once per distinct row and referred
 to by a short code. An entry takes about seven bytes, and an absent hash is mistaken for a stored
-one about once in a billion lookups.
+one about once in a billion lookups. A table that must be exact stores all eight bytes.
 """
 
 from __future__ import annotations
 
-import shutil
-import tempfile
 from dataclasses import dataclass
 from functools import lru_cache
 from typing import NamedTuple
@@ -24,6 +22,10 @@ from tideline.llm.packed import group_order
 
 ENTRIES_PER_SLOT = 4
 
+# How many files a worker keeps mapped, and how many of a remote store it keeps in memory.
+MAX_MAPPED_FILES = 2048
+MAX_FETCHED_FILES = 32
+
 
 class Shard(NamedTuple):
     directory: np.ndarray
@@ -39,7 +41,8 @@ class Shard(NamedTuple):
         n_so_far = np.cumsum(sizes)
         askers = np.bincount(n_so_far)[:-1].cumsum()
         entries = (ends - n_so_far).take(askers) + np.arange(len(askers))
-        hits = np.flatnonzero(self.tails.take(entries) == wanted.astype(np.uint32).take(askers))
+        tails = wanted.astype(self.tails.dtype)
+        hits = np.flatnonzero(self.tails.take(entries) == tails.take(askers))
         return askers.take(hits), entries.take(hits)
 
 
@@ -53,6 +56,7 @@ class HashArrays:
     folder: str
     n_shards: int
     n_fields: int
+    whole_hashes: bool = False
 
     def shard_of(self, hashes: np.ndarray) -> np.ndarray:
         return slots(hashes * GOLDEN, self.n_shards)
@@ -67,7 +71,7 @@ class HashArrays:
         examples[codes] = np.arange(len(codes))
         arrays = Shard(
             offsets_of(sizes).astype(np.uint32),
-            sorted_hashes.astype(np.uint32),
+            sorted_hashes.astype(np.uint64 if self.whole_hashes else np.uint32),
             codes.astype(np.min_scalar_type(len(examples))),
             values[:, examples].T.astype(np.int64).ravel(),
         )
@@ -87,7 +91,7 @@ class HashArrays:
         bounds, hashes = offsets_of(np.bincount(files)), hashes.take(order)
         result = np.zeros((self.n_fields, len(hashes)), np.int64)
         for file in np.flatnonzero(np.diff(bounds)).tolist():
-            shard, asked = _mapped(self._path(file)), slice(bounds[file], bounds[file + 1])
+            shard, asked = _opened(self._path(file)), slice(bounds[file], bounds[file + 1])
             found, entries = shard.find(hashes[asked])
             rows = shard.values.reshape(-1, self.n_fields).take(shard.codes.take(entries), axis=0)
             places = order[asked].take(found)
@@ -97,26 +101,35 @@ class HashArrays:
 
     def histogram(self, file: int) -> tuple[np.ndarray, np.ndarray]:
         """The distinct values of one file, a row per field, and how many hashes have each."""
-        shard = _mapped(self._path(file))
+        shard = _opened(self._path(file))
         return shard.values.reshape(-1, self.n_fields).T, np.bincount(shard.codes)
 
     def _path(self, file: int) -> str:
         return f"{self.folder}/{file:06d}.arrow"
 
 
-@lru_cache(maxsize=16_384)
+def can_be_mapped(uri: str) -> bool:
+    """Whether a shared folder is mounted on every machine, rather than reached as a service."""
+    return uri.startswith(("/", "file:"))
+
+
+def _opened(uri: str) -> Shard:
+    return _mapped(uri) if can_be_mapped(uri) else _fetched(uri)
+
+
+@lru_cache(MAX_MAPPED_FILES)
 def _mapped(uri: str) -> Shard:
-    """Map a file in place, or from a remote store through a copy that ends with the mapping."""
+    with pa.memory_map(fs.FileSystem.from_uri(uri)[1]) as file:
+        return _shard_in(file)
+
+
+@lru_cache(MAX_FETCHED_FILES)
+def _fetched(uri: str) -> Shard:
     system, path = fs.FileSystem.from_uri(uri)
-    if isinstance(system, fs.LocalFileSystem):
-        return _map_file(path)
-    with system.open_input_stream(path) as source, tempfile.NamedTemporaryFile() as copy:
-        shutil.copyfileobj(source, copy)
-        copy.flush()
-        return _map_file(copy.name)
+    with system.open_input_file(path) as file:
+        return _shard_in(file)
 
 
-def _map_file(path: str) -> Shard:
-    with pa.memory_map(path) as file:
-        content = pa.ipc.open_file(file).get_batch(0)
+def _shard_in(file: pa.NativeFile) -> Shard:
+    content = pa.ipc.open_file(file).get_batch(0)
     return Shard(*(column.values.to_numpy() for column in content.columns))

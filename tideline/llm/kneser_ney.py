@@ -8,6 +8,9 @@ before it is sent and dealt by its own hash, so a frequent word or context makes
 All that is needed to predict a word shares the word before it. A large corpus is therefore
 counted in several passes, split by that word, with one pass's shuffle on disk at a time. The
 passes shrink as the model takes up more of the disk, which saves reading the corpus more often.
+
+A model of a few gigabytes is mapped whole by every worker. With a larger one, the n-grams to be
+scored travel to the tasks that map their shards; see :mod:`tideline.llm.routed_lookups`.
 """
 
 from __future__ import annotations
@@ -33,8 +36,9 @@ from tideline.llm.batches import (
     map_slices,
     slices,
 )
-from tideline.llm.hash_arrays import HashArrays
+from tideline.llm.hash_arrays import MAX_MAPPED_FILES, HashArrays, can_be_mapped
 from tideline.llm.packed import PACKED, joined, scatter, unpack
+from tideline.llm.routed_lookups import Lookup, map_with_lookups
 from tideline.llm.steps import store
 from tideline.llm.words import Words
 from tideline.runtime.files import NewFolder, SharedPath
@@ -80,11 +84,19 @@ class _Layout:
 
     def grams(self, length: int) -> HashArrays:
         n_fields = _N_GRAM_COUNTS if length == 1 else 1
-        return HashArrays(f"{self.folder}/grams-{length}", self.n_shards, n_fields)
+        return HashArrays(f"{self.folder}/grams-{length}", self.n_shards, n_fields, length == 1)
 
     def contexts(self, length: int) -> HashArrays:
         return HashArrays(f"{self.folder}/contexts-{length}", self.n_shards, _N_CONTEXT_COUNTS)
 
+    def tables(self) -> list[HashArrays]:
+        lengths = range(1, self.order + 1)
+        return [*map(self.grams, lengths), *map(self.contexts, lengths[:-1])]
+
+    def fits_every_worker(self) -> bool:
+        n_files = self.n_shards * (1 + self.n_passes * (len(self.tables()) - 1))
+        return n_files <= MAX_MAPPED_FILES and can_be_mapped(self.folder)
+
     def pass_of(self, previous_words: np.ndarray) -> np.ndarray:
         passes = np.zeros(len(previous_words), np.uint8)
         for share in np.cumsum(_pass_shares(self.n_passes))[:-1]:
@@ -140,10 +152,15 @@ class LanguageModel:
         Returns a row per input row: ``doc_id``, ``n_tokens``, ``n_known`` (seen in training),
         ``score`` (the log10 probability), ``perplexity``, and ``base_score``, the log10
         probability by smoothed word counts alone. All unknown words count as one extra word.
-        A null or empty text is just the end token.
+        A null or empty text is just the end token. A text takes some tens of times its size in
+        memory.
         """
         schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-        scored = map_slices(id_and_text(docs), self._score, schema, 3 * SLICE_BYTES)
+        docs, slice_bytes = id_and_text(docs), 3 * SLICE_BYTES
+        if self.layout.fits_every_worker():
+            scored = map_slices(docs, self._score, schema, slice_bytes)
+        else:
+            scored = map_with_lookups(docs, self._score, self.layout.tables(), schema, slice_bytes)
         return scored.withColumn("perplexity", F.pow(10.0, -scored.score / scored.n_tokens))
 
     def discounts(self, length: int) -> np.ndarray:
@@ -155,18 +172,18 @@ class LanguageModel:
                 return np.append(0, estimate)
         return np.append(0, FALLBACK_DISCOUNTS)
 
-    def _score(self, batch: pa.RecordBatch) -> Columns:
+    def _score(self, batch: pa.RecordBatch, lookup: Lookup = HashArrays.lookup) -> Columns:
         layout = self.layout
         tokens, at, n_tokens = _token_stream(batch["text"], layout.order)
         words = shorter = _Grams.of_words(tokens)
-        continued, plain = layout.grams(1).lookup(0, words.hashes)
+        continued, plain = lookup(layout.grams(1), 0, words.hashes)
         probability = self._unigram(continued)
         for length in range(2, layout.order + 1):
             grams = _Grams.of(tokens, length)
             passes = layout.pass_of(tokens).take(shorter.ends)
-            total, *followers = layout.contexts(length - 1).lookup(passes, shorter.hashes)
+            total, *followers = lookup(layout.contexts(length - 1), passes, shorter.hashes)
             context = shorter.numbers.take(grams.ends - 1).astype(np.int64)
-            (count,) = layout.grams(length).lookup(passes.take(context), grams.hashes)
+            (count,) = lookup(layout.grams(length), passes.take(context), grams.hashes)
             masses = np.column_stack((total, self._freed(length, followers))).take(context, axis=0)
             of_suffix = probability.take(shorter.numbers.take(grams.ends))
             probability = self._interpolate(length, count, *masses.T, of_suffix)
