@@ -55,6 +55,14 @@ def test_odd_rows_pass_through_with_their_columns(spark, planted, odd_docs):
     assert set(kept) == {doc_id for doc_id, _ in ODD_ROWS} - {5, 2**62}
 
 
+def test_differing_texts_under_one_id_are_judged_alone_and_then_made_one(spark, planted):
+    docs = as_documents(spark, [(900, "z last"), (900, "b first"), (900, "a total idiot")])
+    docs = docs.unionByName(jobs.read_corpus_table(spark, planted[0], "documents").drop("n_chars"))
+    for (name, stage), left in zip(corpus_pipeline.STAGES, (["b first", "z last"], ["b first"])):
+        docs = store(stage(spark, docs, planted[0]), name).rows
+        assert sorted(row.text for row in docs.where("doc_id = 900").collect()) == left
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_an_empty_table_stays_empty(spark, planted, no_docs, name, stage):
     assert stage(spark, no_docs, planted[0]).collect() == []

@@ -61,14 +61,15 @@ def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def once_per_id(docs: DataFrame) -> DataFrame:
-    """Keep one of the rows that repeat a ``doc_id``. Only those rows are shuffled whole."""
+    """Of rows that repeat a ``doc_id``, keep one with the smallest text. Only they are shuffled."""
     repeated = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL")
     ids, n_ids = store(repeated.select("doc_id"), "repeated-ids")
     if not n_ids:
         return docs
     is_listed, listed = docs["doc_id"] == ids["doc_id"], broadcast_if_few(ids, n_ids)
-    merged = docs.join(listed, is_listed, "left_semi").dropDuplicates(["doc_id"])
-    return docs.join(listed, is_listed, "left_anti").union(merged)
+    smallest = F.min_by(F.struct("*"), F.coalesce(F.col("text").cast("string"), F.lit("")))
+    merged = docs.join(listed, is_listed, "left_semi").groupBy("doc_id").agg(smallest.alias("row"))
+    return docs.join(listed, is_listed, "left_anti").union(merged.select("row.*"))
 
 
 def with_shared_key(
