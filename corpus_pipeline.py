@@ -2,8 +2,10 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds the tables
 ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they were
-given, whatever their names. A null text is treated as empty and stays null, rows that repeat a
-``doc_id`` share their fate, and an empty table gives an empty table.
+given, whatever their names. A null text is treated as empty and stays null, and an empty table
+gives an empty table. Rows that repeat a ``doc_id`` are judged for toxicity one by one, and the next
+stage keeps at most the one with the smallest text. A very long text takes up to a hundred times
+its size in a worker's memory.
 """
 
 from __future__ import annotations
