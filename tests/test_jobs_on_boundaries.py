@@ -1,5 +1,7 @@
 """Hand-worked feeds in which every row sits on, or just beside, a boundary or a tie."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -181,3 +183,94 @@ def test_stream_busy_zone_spells(run):
     ended = [("a", 60_000, 240_000, 46, 21, "watermark"), ("b", 0, 300_000, 100, 20, "watermark")]
     found = run("stream_busy_zone_spells", trips=trips(rows), feed_marks=marks)
     assert_rows(found, [*ended, ("a", 300_000, 360_000, 20, 20, "flush")])
+
+
+def deliveries(names, *rows):
+    return [{"arrival_ms": 0} | dict(zip(names.split(), row)) for row in rows]
+
+
+def test_slowest_gateway_watermark(run):
+    rows = [("a", 5000, "fast"), ("a", 0, "fast"), ("b", 1499, "slow"), ("a", 1, "fast")]
+    rows += [("b", 1500, "slow"), ("a", 999, "fast")]
+    found = run("slowest_gateway_watermark", trips=trips(rows, "gateway")).drop("window_end_ms")
+    assert_rows(found, [("a", 0, 2, 1, 6.0), ("a", 5000, 1, 0, 1.0), ("b", 1000, 2, 0, 8.0)])
+
+
+def test_open_window_profile(run):
+    rows = [("a", 0, 0), (None, 999, 59_999), ("a", 1000, 60_000), ("b", 499, 60_000)]
+    found = run("open_window_profile", trips=trips([*rows, ("a", 2500, 60_001)], "arrival_ms"))
+    assert_rows(found, [(0, 2, 4, 4), (60_000, 3, 6, 2)])
+
+
+def test_conservation_audit(run):
+    found = run("conservation_audit", trips=trips([("a", t) for t in (1500, 299, 300, 999, None)]))
+    pairs = {"tumbling": (0, 1, 3, 1.0, 9.0), "sliding": (0, 3, 5, 6.0, 14.0)}
+    pairs["sampling"] = (3, 0, 1, 0.0, 2.0)
+    assert_rows(found, [(shape, "a", 5, 1, *figures) for shape, figures in pairs.items()])
+
+
+def test_session_gap_sweep(run):
+    found = run("session_gap_sweep", trips=trips([("a", 0), ("a", 50), ("a", 349), (None, 0)]))
+    joined = [(gap, 2, 1, 3, gap + 174.5) for gap in (300, 1000, 2000, 10_000, 60_000)]
+    assert_rows(found, [(50, 4, 4, 1, 50.0), *joined])
+
+
+def test_peak_concurrent_shifts(run):
+    times = 0, HOUR_MS // 2, DAY_MS - HOUR_MS // 2, DAY_MS - 1
+    shifts = deliveries("courier_id event_ms", *enumerate(times))
+    expected = [(None, 0, 4, 2, DAY_MS - 1), (None, DAY_MS, 1, 1, DAY_MS)]
+    assert_rows(run("peak_concurrent_shifts", deliveries=shifts), expected)
+
+
+def test_local_day_windows(run):
+    start = 1_711_839_600_000
+    end, midnight_utc = start + 23 * HOUR_MS, start + HOUR_MS
+    rows = (1, start, 2), (1, end - 1, 4), (1, end, 5), (2, end, None)
+    found = run(
+        "local_day_windows",
+        cities=[{"city_id": 1, "time_zone": "Europe/Berlin"}],
+        deliveries=deliveries("city_id event_ms duration_s", *rows),
+    )
+    short_day, next_day = date(2024, 3, 31), date(2024, 4, 1)
+    expected = [(1, short_day, start, end, 2, 3.0), (1, next_day, end, end + DAY_MS, 1, 5.0)]
+    assert_rows(found, [*expected, (2, short_day, midnight_utc, midnight_utc + DAY_MS, 1, None)])
+
+
+def test_window_rollup_grains(run):
+    rows = ("r", -1, 9), ("r", 0, 1), ("r", 1, 1), (None, 7 * DAY_MS - 1, 7)
+    history = deliveries("route_key event_ms duration_s", *rows)
+    weeks = run("window_rollup_grains", deliveries=history).where(F.col("size_ms") == 7 * DAY_MS)
+    expected = [("route", "r", 0, 9.0), ("all", None, 0, 9.0), ("all", None, 7 * DAY_MS, 3.0)]
+    expected += [("route", "r", 7 * DAY_MS, 1.0), ("route", None, 7 * DAY_MS, 7.0)]
+    assert_rows(weeks.select("scope", "route_key", "window_end_ms", "duration_avg"), expected)
+
+
+def test_late_backfill_repair(run):
+    rows = [("a", 60_499), ("a", 0), ("a", 60_500), ("a", 59_999), ("b", 1), ("a", 60_000)]
+    expected = [("a", 0, 60_000, 1, 2.0, 2, 3.0), ("b", 0, 60_000, 0, None, 1, 5.0)]
+    assert_rows(run("late_backfill_repair", trips=trips(rows)), expected)
+
+
+def test_deliveries_that_are_uploaded_together_do_not_make_one_another_late(run):
+    week = 7 * DAY_MS
+    rows = (1, week + 500, None), (1, 0, 7), (1, 0, 9), (2, week - 1, 1), (2, -1, 1)
+    uploads = deliveries("arrival_ms event_ms duration_s", *rows)
+    found = run("stream_exact_percentiles", deliveries=uploads).drop("route_key", "window_end_ms")
+    assert_rows(found, [(-week, 0, 1, None, None), (0, 2, 1, 7, 9), (week, 0, 0, None, None)])
+
+
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("stream_rider_tabs", "trips"),
+        ("stream_idle_gateways", "trips"),
+        ("stream_session_fare_bands", "trips"),
+        ("stream_exact_percentiles", "deliveries"),
+        ("business_day_windows", "deliveries"),
+        ("stream_click_windows", "events"),
+        ("stream_stop_snapshot", "events"),
+        ("stream_state_reconciliation", "events"),
+    ],
+)
+def test_an_empty_table_gives_no_rows(run, name, table):
+    assert_rows(run(name, **{table: []}), [])

@@ -118,7 +118,9 @@ def announced(spark, folder, clicks, buys, length_ms):
     return *replays, AnnouncedWindows(*streams, ["key"], length_ms, sums, 10, folder)
 
 
-def test_announced_windows_are_half_open_wait_for_both_streams_and_free_state(spark, folder):
+def test_announced_windows_are_half_open_wait_for_both_streams_and_free_state(
+    spark, folder, monkeypatch
+):
     clicks = [at(("a", 0), ("a", 0), ("b", 50), (None, 0)), at(("b", 50), ("a", 5000))]
     buys = [at(("a", -1), ("a", 0), (None, 7)), at(("a", 99), ("a", 100), ("c", 109))]
     clicks, buys = [*clicks, at(("a", 5000))], [*buys, at(("c", 112))]
@@ -129,6 +131,7 @@ def test_announced_windows_are_half_open_wait_for_both_streams_and_free_state(sp
         events.play(query, 1)
     assert run.watermark_ms == 99 and run.windows().count() == 0
     announcements.land()
+    monkeypatch.setattr(Reports, "record", lambda *lost: None)
     play(events, run)
 
     closed = [("a", 0, 100, 2, 2.0, "watermark"), (None, 0, 100, 1, 1.0, "watermark")]

@@ -7,6 +7,7 @@ watermarks. So either may run ahead, and whatever can no longer match is freed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ from tideline.streaming.reports import counting_input
 _EVENT_CLOCK = "_event_clock"
 _LANE = "_lane"
 
+# Spark's name for the operator that lets each window through once.
+_DISTINCT = "dedupe"
+
 
 class AnnouncedWindows(StatefulWindows):
     """Each announcement opens ``[time, time + length_ms)`` for the events of its key.
@@ -64,7 +68,7 @@ class AnnouncedWindows(StatefulWindows):
 
     def holdings(self) -> DataFrame:
         """Per batch, the watermark and how many windows and events were held after it."""
-        opened = F.col("operators.dedupe.n_updated") - F.col("n_emitted")
+        opened = F.col(f"operators.{_DISTINCT}.n_updated") - F.col("n_emitted")
         windows = {"n_windows_held": running_sum(opened, Frame.THROUGH)}
         events = F.col(f"operators.{JOIN}.n_held") - self._n_lanes * F.col("n_windows_held")
         held = with_running(self.reports(), ["batch_id"], windows)
@@ -92,6 +96,13 @@ class AnnouncedWindows(StatefulWindows):
         both = filled.unionByName(announced.select(identity), allowMissingColumns=True)
         return self._finished(both.groupBy(identity).agg(*merged(self._aggregates)))
 
+    def _recovered(self, batch_id: int) -> dict[str, Any]:
+        figures = super()._recovered(batch_id)
+        n_before = self._held_after(batch_id - 1).count() if batch_id else 0
+        n_accounted = self._held_after(batch_id).count() + figures["n_emitted"]
+        figures["operators"][_DISTINCT]["n_updated"] = n_accounted - n_before
+        return figures
+
     def _finished(self, states: DataFrame) -> DataFrame:
         start = from_clock(F.col(CLOCK))
         bounds = start.alias(START), (start + self._length_ms).alias(END)

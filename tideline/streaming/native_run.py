@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,9 +71,9 @@ class NativeRun(StatefulWindows):
         )
         return finish(states, query.aggregates)
 
-    def _recovered_input(self, batch_id: int) -> dict[str, int | None]:
+    def _recovered(self, batch_id: int) -> dict[str, Any]:
         """A watermark that moved gives away the latest time, and a row count the rows read."""
-        figures, after_ms = {}, self.checkpoint.watermark_after(batch_id)
+        figures, after_ms = super()._recovered(batch_id), self.checkpoint.watermark_after(batch_id)
         if after_ms != self.checkpoint.watermark_of(batch_id):
             figures["latest_ms"] = after_ms + self.query.watermark.lateness_ms
         counts = [name for name, one in self.query.aggregates.items() if one.kind == count().kind]

@@ -76,9 +76,16 @@ class StatefulRun(ABC):
     def _held_after(self, batch_id: int) -> DataFrame:
         """The final rows that the saved state would give if the input had ended with that batch."""
 
-    def _recovered_input(self, batch_id: int) -> dict[str, int | None]:
-        """As much of a batch's ``n_read`` and ``latest_ms`` as saved state can tell."""
-        return {}
+    def _recovered(self, batch_id: int) -> dict[str, Any]:
+        """As much of a batch's report as its saved state and its output can tell."""
+        sizes = self.checkpoint.state_sizes(batch_id)
+        written = self.journal.at(self.journal.number_of(batch_id))["outputs"]
+        return {
+            "watermark_ms": self.checkpoint.watermark_of(batch_id),
+            "n_emitted": sum(output["n_rows"] for output in written.values()),
+            "n_held": sum(sizes.values()),
+            "operators": {name: {"n_held": size} for name, size in sizes.items()},
+        }
 
     def _unpublished(self) -> DataFrame:
         if self.flushed or not self.journal.size:
@@ -110,14 +117,4 @@ class StatefulRun(ABC):
         """Spark reports a batch after saving it, so a crash can lose the report. Rebuild it."""
         for batch_id in self.checkpoint.batches():
             if not self._reports.has(batch_id):
-                sizes = self.checkpoint.state_sizes(batch_id)
-                written = self.journal.at(self.journal.number_of(batch_id))["outputs"]
-                self._reports.add(
-                    batch_id,
-                    watermark_ms=self.checkpoint.watermark_of(batch_id),
-                    n_emitted=sum(output["n_rows"] for output in written.values()),
-                    n_held=sum(sizes.values()),
-                    operators={name: {"n_held": size} for name, size in sizes.items()},
-                    recovered=True,
-                    **self._recovered_input(batch_id),
-                )
+                self._reports.add(batch_id, **self._recovered(batch_id), recovered=True)
