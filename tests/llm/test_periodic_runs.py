@@ -53,7 +53,7 @@ def repeated(parts):
 NESTED_REPEATS = st.recursive(st.text("abc", max_size=4), repeated, max_leaves=6)
 
 
-@settings(max_examples=400, deadline=None, database=None)
+@settings(max_examples=400, deadline=None, database=None, derandomize=True)
 @given(st.lists(NESTED_REPEATS, min_size=1, max_size=3), st.integers(0, 12), st.integers(2, 5))
 def test_maximal_pairs_give_exactly_the_runs(texts, min_words, min_repeats):
     limits = RunLimits(min_words, min_repeats)
