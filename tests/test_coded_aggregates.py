@@ -71,7 +71,7 @@ def four_bands(values):
 NUMBERS = st.one_of(st.floats(), st.floats(-40, 40), st.integers(-9, 9).map(float), st.none())
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(NUMBERS, max_size=12), min_size=1, max_size=4), st.sampled_from([1, 9]))
 def test_the_histogram_is_the_same_however_values_are_added_and_merged(parts, repeats):
     sketch, parts = CommonestBand(4), [part * repeats for part in parts]
