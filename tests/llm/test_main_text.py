@@ -142,7 +142,8 @@ def test_counting_finds_the_articles_when_no_markup_gives_them_away(spark, data_
 
 def test_the_job_returns_the_blocks_of_each_article(spark, data_dir, corpus):
     def report(page_id, url, html):
-        blocks = re.split("</?(?:p|h1|br)>", re.search("(?s)<article>(.*)</article>", html)[1])
+        article = re.search("(?s)<article>(.*)</article>", html)[1] if html else ""
+        blocks = re.split("</?(?:p|h1|br)>", article)
         blocks = (" ".join(unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
         text = "\n".join(filter(None, blocks))
         return page_id, url, text, len(text)
