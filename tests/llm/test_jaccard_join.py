@@ -7,7 +7,7 @@ import pytest
 
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_ROWS, as_documents, edited, random_words, words_of
-from tideline.llm import jaccard_join, steps
+from tideline.llm import bitmaps, jaccard_join, steps, tiles
 from tideline.llm.arrays import mix
 from tideline.llm.components import connected_components
 from tideline.llm.jaccard_join import JaccardJoin
@@ -53,6 +53,28 @@ def families(seed):
     return list(enumerate(texts))
 
 
+def filled_forms(n_forms):
+    """One text of 200 words with ten blanks of eight choices. Five equal choices make a link."""
+    random, words, rows = Random(0), [f"w{number}" for number in range(200)], []
+    for doc_id in range(n_forms):
+        words[10::20] = (f"choice{random.randrange(8)}" for _ in range(10))
+        rows.append((doc_id, " ".join(words)))
+    return rows
+
+
+@pytest.fixture
+def n_verified(monkeypatch):
+    """The number of pairs in each verification so far."""
+    verify, n_pairs = JaccardJoin._verify, []
+
+    def counting(self, pairs):
+        n_pairs.append(pairs.select("doc_id", "other_doc_id").distinct().count())
+        return verify(self, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verify", counting)
+    return n_pairs
+
+
 @pytest.mark.parametrize("size, percent, combine_from", [(5, 75, (4, 20)), (2, 50, (6,))])
 def test_links_and_classes_equal_brute_force(spark, size, percent, combine_from):
     rows = families(size)
@@ -96,19 +118,51 @@ def test_exactly_three_quarters_link_and_less_does_not(spark):
     assert_rows(classes, [(1, 100, 1), (2, 75, 1), (3, 74, 3)])
 
 
-def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
-    random, verify, n_pairs = Random(0), JaccardJoin._verify, []
-
-    def counting(self, pairs):
-        n_pairs.append(pairs.select("doc_id", "other_doc_id").distinct().count())
-        return verify(self, pairs)
-
-    monkeypatch.setattr(JaccardJoin, "_verify", counting)
+def test_a_large_group_of_near_copies_takes_few_comparisons(spark, n_verified):
+    random = Random(0)
     words = random_words(random, 200)
     rows = [(doc_id, " ".join(edited(random, words, 2))) for doc_id in range(1500)]
     classes = JaccardJoin(as_documents(spark, rows)).classes()
     assert {row.component_id for row in classes.collect()} == {0}
-    assert sum(n_pairs) < 3 * len(rows)
+    assert sum(n_verified) < 3 * len(rows)
+
+
+def test_many_waves_and_small_tiles_lose_no_link(spark, monkeypatch, n_verified):
+    monkeypatch.setattr(jaccard_join, "FIRST_WAVE_PAIRS", 2)
+    monkeypatch.setattr(tiles, "TILE_POSTINGS", 8)
+    rows = filled_forms(300)
+    classes = brute_force(rows)[1]
+    assert 20 < len({component for _, _, component in classes}) < 200
+    assert_rows(JaccardJoin(as_documents(spark, rows)).classes(), classes)
+    assert len(n_verified) > 3
+
+
+def test_comparisons_of_filled_in_forms_follow_their_number_not_its_square(spark, n_verified):
+    totals = []
+    for n_forms in 1000, 4000:
+        n_verified.clear()
+        JaccardJoin(as_documents(spark, filled_forms(n_forms))).classes()
+        totals.append(sum(n_verified))
+    assert totals[1] < 6 * totals[0] and totals[1] < 50 * 4000
+
+
+def test_a_crowded_bucket_is_joined_in_small_tiles_that_hold_each_pair_once(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "TILE_POSTINGS", 50)
+    postings = spark.range(900).selectExpr("id AS doc_id", "least(id, 600) AS key")
+    members = steps.store(postings, "postings")
+    details = members.rows.select("doc_id")
+    pairs = tiles.meetings(members.rows, members, tiles.bucket_sizes(members.rows), details)
+    sizes = [row["count"] for row in pairs.groupBy("key", "row", "column").count().collect()]
+    assert sum(sizes) == pairs.select("doc_id", "other_doc_id").distinct().count() == 600 + 300**2
+    assert max(sizes) < 2 * 50**2
+
+
+def test_bitmaps_never_overstate_a_difference_and_come_close_to_a_small_one():
+    for n_shared, n_own in (0, 0), (500, 0), (500, 1), (500, 20), (0, 20), (9000, 3000):
+        hashes = mix(np.arange(n_shared + 2 * n_own))
+        pair = bitmaps.of_sets([hashes[n_own:], hashes[: n_shared + n_own]]).to_pylist()
+        bound = sum(((one ^ other) % 2**64).bit_count() for one, other in zip(*pair))
+        assert min(1.5 * n_own, 200) <= bound <= 2 * n_own
 
 
 def test_the_pairs_of_a_star_and_of_a_dense_group_are_dealt_evenly(spark):

@@ -1,10 +1,10 @@
 """An exact n-gram Jaccard self-join on token-combination prefixes (see ``prefixes``).
 
 Documents with equal shingle sets are collapsed first. The others are indexed by signature,
-candidates are screened by how much they could still overlap, and the rest are verified on their
-whole sets. A group of near copies has quadratically many links, so classes are found without
-most of them: each document is first tried against one central document of its buckets, and then
-only pairs that are not yet connected are examined.
+candidates are screened by how much they could still overlap and by their bitmaps, and the rest are
+verified on their whole sets. A group of near copies has quadratically many links, so classes are
+found without most of them: each document is first tried against one central document of its
+buckets, and the other candidates follow in waves that leave out whatever is connected by then.
 """
 
 from __future__ import annotations
@@ -19,12 +19,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tideline.functions.times import long
+from tideline.llm import bitmaps
 from tideline.llm.arrays import LOW_HALF, HashIndex, mix, offsets_of, runs, slots
 from tideline.llm.batches import Columns, id_and_text, map_partitions, map_slices, slices
 from tideline.llm.components import connected_components
 from tideline.llm.packed import PACKED, joined, scatter, unpack
 from tideline.llm.prefixes import Similarity
-from tideline.llm.steps import broadcast_if_few, store, with_shared_key
+from tideline.llm.steps import broadcast_if_few, look_up, store, with_shared_key
+from tideline.llm.tiles import as_other, bucket_sizes, meetings
+from tideline.runtime.scratch import Stored
 
 # Workers know the frequency of at most this many shingles, each in at least so many documents.
 # All others are ordered as equally rare, which can add candidates but never loses one.
@@ -34,6 +38,10 @@ MIN_KNOWN_FREQUENCY = 4
 # About this many shingles are counted, or compared, in one task.
 TASK_SHINGLES = 4_000_000
 
+# The first wave screens about this many pairs per posting, and each later one twice as many as the
+# last. Waves go on until no pair is left, so this changes the plan and never the classes.
+FIRST_WAVE_PAIRS = 16
+
 
 class JaccardJoin:
     """The similarity index of a corpus. Building it runs Spark jobs.
@@ -55,15 +63,16 @@ class JaccardJoin:
         originals = self._docs.dropna(subset="doc_id").join(copy_ids, "doc_id", "left_anti")
         n_shingles = linkable.agg(F.sum("n_shingles")).first()[0] or 0
         frequencies = _Frequencies.count(originals, similarity, n_shingles)
-        self._postings = store(_postings(originals, similarity, frequencies), "postings").rows
+        self._postings = store(_postings(originals, similarity, frequencies), "postings")
 
     def links(self) -> DataFrame:
         """Every link between different sets: ``left_id``, ``right_id`` and ``jaccard``.
 
         Each set stands under its smallest id; ``copies`` maps the other ids to ``original_id``.
         """
-        pairs = self._postings.join(_as_other(self._postings), "key")
-        return self._verify(pairs.where((pairs.doc_id < pairs.other_doc_id) & self._may_link()))
+        probes = self._postings.rows
+        pairs = meetings(probes, self._postings, bucket_sizes(probes), self._bitmaps())
+        return self._verify(self._screened(pairs.where("doc_id < other_doc_id")))
 
     def link_counts(self) -> DataFrame:
         """Per input row: ``doc_id`` and ``n_links``, the number of other ids that it links with.
@@ -82,13 +91,9 @@ class JaccardJoin:
 
     def classes(self) -> DataFrame:
         """Per input row: ``doc_id``, ``n_shingles`` and the smallest id that links lead to."""
-        centres = store(_bucket_centres(self._postings), "centres").rows
+        centres = store(_bucket_centres(self._postings.rows), "centres").rows
         first_links = self._verify(self._likeliest_centres(centres))
-        groups = connected_components(first_links)
-        further_links = self._verify(self._unconnected_pairs(centres, groups))
-        if not further_links.isEmpty():
-            known = groups.toDF("left_id", "right_id")
-            groups = connected_components(known.unionByName(further_links.drop("jaccard")))
+        groups = self._merged_in_waves(centres, connected_components(first_links))
         return (
             self._with_originals()
             .join(groups.withColumnRenamed("doc_id", "original_id"), "original_id", "left")
@@ -101,6 +106,17 @@ class JaccardJoin:
         marked = self._sets.join(self.copies, "doc_id", "left")
         return marked.withColumn("original_id", F.coalesce("original_id", "doc_id"))
 
+    def _bitmaps(self) -> DataFrame:
+        return self._sets.select("doc_id", "bitmap").distinct()
+
+    def _screened(self, pairs: DataFrame) -> DataFrame:
+        """The pairs that neither their postings nor their bitmaps rule out."""
+        percent = self.similarity.threshold_percent
+        sizes = F.col("size").cast("bigint") + F.col("other_size")
+        difference = bitmaps.least_difference("bitmap", "other_bitmap")
+        close = (100 + percent) * difference <= (100 - percent) * sizes
+        return pairs.where(self._may_link() & close)
+
     def _may_link(self) -> Column:
         """Whether two postings leave room for enough overlap. A link's first shared one does."""
         percent = self.similarity.threshold_percent
@@ -111,7 +127,7 @@ class JaccardJoin:
     def _likeliest_centres(self, centres: DataFrame) -> DataFrame:
         """Each document with the centre that it meets in most buckets."""
         return (
-            self._postings.join(_as_other(centres), "key")
+            look_up(*self._postings, as_other(centres, "key", "n"), "key")
             .where((F.col("doc_id") != F.col("other_doc_id")) & self._may_link())
             .groupBy("doc_id", "size", "other_doc_id", "other_size")
             .count()
@@ -120,20 +136,45 @@ class JaccardJoin:
             .select("doc_id", "size", "best.*")
         )
 
-    def _unconnected_pairs(self, centres: DataFrame, groups: DataFrame) -> DataFrame:
-        """All candidates from different groups. One of the two is not in the centre's group."""
-
-        def grouped(rows: DataFrame) -> DataFrame:
-            labelled = rows.join(groups, "doc_id", "left")
-            return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    def _merged_in_waves(self, centres: DataFrame, groups: DataFrame) -> DataFrame:
+        """Merge the groups along all remaining links.
 
-        members = grouped(self._postings)
-        apart = (F.col("component_id") != F.col("other_component_id")) & self._may_link()
-        best_case = grouped(centres).select(
-            "key", "component_id", centres.least_size.alias("size"), centres.most_room.alias("room")
+        One group leads each bucket, so of two postings from different groups, one is a *stray*. A
+        wave tries some strays against their buckets and retires them. Its links enlarge the
+        leading groups, which leaves fewer strays for the next; the last wave takes all there are.
+        """
+        postings, leaders = self._postings, _grouped(centres, groups)
+        allowance = FIRST_WAVE_PAIRS * postings.n_rows
+        while True:
+            strays, n_strays = store(self._strays(postings, leaders, groups), "strays")
+            if not n_strays:
+                return groups
+            n_shares = math.ceil(strays.agg(F.sum("n_members")).first()[0] / allowance)
+            wave = strays.where(F.pmod(F.xxhash64("doc_id", long(n_strays)), long(n_shares)) == 0)
+            sizes, details = bucket_sizes(wave, "n_members"), _grouped(self._bitmaps(), groups)
+            pairs = meetings(wave, postings, sizes, details)
+            links = self._verify(self._screened(pairs.where("component_id <> other_component_id")))
+            if not links.isEmpty():
+                groups = connected_components(links.drop("jaccard").union(groups))
+            if n_shares == 1:
+                return groups
+            postings = store(_still_open(postings, strays, wave), "open-postings")
+            leaders = _bucket_leaders(postings.rows, groups)
+            allowance *= 2
+
+    def _strays(self, postings: Stored, leaders: DataFrame, groups: DataFrame) -> DataFrame:
+        """The postings outside their bucket's leading group that may link, with ``n_members``."""
+        best_case = leaders.select(
+            "key",
+            "n",
+            F.col("n").alias("n_members"),
+            F.col("component_id").alias("leader"),
+            F.col("least_size").alias("other_size"),
+            F.col("most_room").alias("other_room"),
         )
-        strays = members.join(_as_other(best_case), "key").where(apart).select(*members.columns)
-        return store(strays, "strays").rows.join(_as_other(members), "key").where(apart)
+        hopeful = look_up(*postings, best_case, "key").where(self._may_link())
+        strays = _grouped(hopeful, groups).where("component_id <> leader")
+        return strays.select(*postings.rows.columns, "n_members")
 
     def _verify(self, candidates: DataFrame) -> DataFrame:
         """The candidates whose sets are similar. A text goes once to each task that needs it."""
@@ -222,9 +263,11 @@ def _describe_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     def work(batch: pa.RecordBatch) -> Columns:
         sets = list(similarity.shingle_sets(batch["text"]))
         digests = [xxhash.xxh128_digest(shingles) for shingles in sets]
-        return {"doc_id": batch["doc_id"], "n_shingles": list(map(len, sets)), "digest": digests}
+        described = {"n_shingles": list(map(len, sets)), "digest": digests}
+        return {"doc_id": batch["doc_id"], **described, "bitmap": bitmaps.of_sets(sets)}
 
-    return map_slices(docs, work, "doc_id bigint, n_shingles bigint, digest binary")
+    schema = "doc_id bigint, n_shingles bigint, digest binary, bitmap array<bigint>"
+    return map_slices(docs, work, schema)
 
 
 def _copies(sets: DataFrame) -> DataFrame:
@@ -264,19 +307,34 @@ def _postings(docs: DataFrame, similarity: Similarity, frequencies: _Frequencies
 def _bucket_centres(postings: DataFrame) -> DataFrame:
     """Per signature: the posting with the fewest rarer shingles, and the bucket's extremes."""
     oddness = 1 - F.col("room") / F.col("size")
-    return (
-        postings.groupBy("key")
-        .agg(
-            F.min(F.struct(oddness, "doc_id", "size", "room")).alias("centre"),
-            F.min("size").alias("least_size"),
-            F.max("room").alias("most_room"),
-        )
-        .select("key", "centre.doc_id", "centre.size", "centre.room", "least_size", "most_room")
-    )
+    return _per_bucket(postings, F.min(F.struct(oddness, "doc_id", "size", "room")))
+
+
+def _bucket_leaders(postings: DataFrame, groups: DataFrame) -> DataFrame:
+    """Per signature: the ``component_id`` of the largest group in it, and the bucket's extremes."""
+    n_members = F.count("*")
+    sizes = groups.groupBy("component_id").agg(n_members.alias("n"), n_members.alias("weight"))
+    weighed = look_up(groups, groups.count(), store(sizes, "group-sizes").rows, "component_id")
+    largest = F.max(F.struct(F.zeroifnull("weight"), "component_id"))
+    return store(_per_bucket(_grouped(postings, weighed), largest), "leaders").rows
+
+
+def _per_bucket(postings: DataFrame, choice: Column) -> DataFrame:
+    extremes = F.min("size").alias("least_size"), F.max("room").alias("most_room")
+    buckets = postings.groupBy("key").agg(choice.alias("best"), F.count("*").alias("n"), *extremes)
+    return buckets.select("key", "n", "least_size", "most_room", "best.*")
+
+
+def _grouped(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add the ``component_id`` of each row's document, which may be alone in its group."""
+    labelled = rows.join(groups, "doc_id", "left")
+    return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
-def _as_other(rows: DataFrame) -> DataFrame:
-    return rows.toDF(*(name if name == "key" else f"other_{name}" for name in rows.columns))
+def _still_open(postings: Stored, strays: DataFrame, tried: DataFrame) -> DataFrame:
+    """The untried postings of the buckets that have strays. All other buckets are settled."""
+    unsettled = look_up(*postings, bucket_sizes(strays, "n_members"), "key").dropna()
+    return unsettled.drop("n_probes").join(tried, postings.rows.columns, "left_anti")
 
 
 def _with_task(pairs: DataFrame, side: int) -> DataFrame:
