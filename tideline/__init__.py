@@ -6,6 +6,7 @@ from tideline.functions.coded_windows import CodedWindows
 from tideline.functions.windows import CustomWindows, Session, Sliding, Tumbling
 from tideline.operators.fixed_windows import aggregate_windows
 from tideline.operators.idle_sources import SlowestActive
+from tideline.operators.keyed_rules import apply_rules
 from tideline.operators.logs import Logs
 from tideline.operators.percentiles import percentiles
 from tideline.operators.processors import HoldingProcessor, Processor, process
@@ -57,6 +58,7 @@ __all__ = [
     "WindowedQuery",
     "WindowedRun",
     "aggregate_windows",
+    "apply_rules",
     "build_session",
     "interleave",
     "percentiles",

@@ -17,6 +17,7 @@ from tideline.jobs.common import (
     timed_deliveries,
     trips_with_marks,
 )
+from tideline.operators.keyed_rules import apply_rules
 from tideline.operators.lateness import with_closing_row
 from tideline.operators.processors import Processor, process
 from tideline.operators.watermarks import Supplied, WatermarkPolicy
@@ -24,6 +25,7 @@ from tideline.plans.run import ProcessorRun
 from tideline.processors.busy_spells import BusySpells
 from tideline.processors.capped_sessions import CappedSessions
 from tideline.processors.count_batches import CountBatches
+from tideline.processors.escalation import Escalation
 from tideline.processors.reorder import Reorder
 from tideline.processors.settlement import LANE, Settlement
 from tideline.sources.tables import read_table
@@ -107,6 +109,16 @@ def capped_courier_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.withColumnRenamed("total", "duration_sum")
 
 
+def zone_outage_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try an alerting rule on history: the notices that silent zones would have caused.
+
+    A zone is reported after one minute without a trip, and again after two, four and so on. Each
+    such silence ends with one more notice, ``recovered`` or ``unresolved``.
+    """
+    trips = read_table(spark, data_dir, "trips").select(SEQ, *ZONE, TIME)
+    return apply_rules(trips, ZONE, Escalation(MINUTE_MS), DEFAULT_WATERMARK).results
+
+
 def _run_live(
     feed: DataFrame, processor: Processor, watermark: WatermarkPolicy, output: str | None
 ) -> ProcessorRun:
