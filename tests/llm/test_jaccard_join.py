@@ -114,8 +114,9 @@ def test_sets_at_the_threshold_share_a_signature_that_leaves_room(percent):
 def test_exactly_three_quarters_link_and_less_does_not(spark):
     words = [f"w{number}" for number in range(104)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:79]).upper()), (3, " ".join(words[26:]))]
-    classes = JaccardJoin(as_documents(spark, rows)).classes()
-    assert_rows(classes, [(1, 100, 1), (2, 75, 1), (3, 74, 3)])
+    join = JaccardJoin(as_documents(spark, rows))
+    assert_rows(join.classes(), [(1, 100, 1), (2, 75, 1), (3, 74, 3)])
+    assert_rows(join.links(), [(1, 2, 0.75)])
 
 
 def test_a_large_group_of_near_copies_takes_few_comparisons(spark, n_verified):
@@ -137,13 +138,18 @@ def test_many_waves_and_small_tiles_lose_no_link(spark, monkeypatch, n_verified)
     assert len(n_verified) > 3
 
 
-def test_comparisons_of_filled_in_forms_follow_their_number_not_its_square(spark, n_verified):
-    totals = []
+def test_verified_pairs_of_filled_in_forms_grow_less_than_quadratically(spark, monkeypatch):
+    deal, totals = jaccard_join._with_task, []
+
+    def counting(pairs, side):
+        totals[-1] += pairs.count()
+        return deal(pairs, side)
+
+    monkeypatch.setattr(jaccard_join, "_with_task", counting)
     for n_forms in 1000, 4000:
-        n_verified.clear()
+        totals.append(0)
         JaccardJoin(as_documents(spark, filled_forms(n_forms))).classes()
-        totals.append(sum(n_verified))
-    assert totals[1] < 6 * totals[0] and totals[1] < 50 * 4000
+    assert totals[1] < 4**2 / 2 * totals[0] and totals[1] < 30 * 4000
 
 
 def test_a_crowded_bucket_is_joined_in_small_tiles_that_hold_each_pair_once(spark, monkeypatch):
