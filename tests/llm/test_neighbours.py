@@ -1,13 +1,14 @@
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from tideline.llm import jobs, neighbours, products
-from tideline.llm.curves import fit_curves, hilbert_keys, lift
-from tideline.llm.key_windows import KeyWindows
+from tideline.llm.curves import hilbert_keys, lift
+from tideline.llm.key_windows import KeyWindows, Places, slide
 from tideline.llm.neighbours import nearest_neighbours
 from tideline.llm.products import BestProducts
 
@@ -49,14 +50,32 @@ def test_recall_on_the_embeddings_table(spark, data_dir, corpus):
     assert recall(jobs.embedding_neighbours(spark, data_dir), rows) >= 0.9
 
 
-def test_a_query_starts_with_the_ranges_around_its_own_key():
-    points, ids = lift(np.random.default_rng(0).normal(size=(3000, 30)), None), np.arange(3000)
-    windows = KeyWindows.fit(fit_curves(points, ids, 1)[0], points, ids, 50)
-    homes, order = windows.holding(points, ids), windows.nearest_first(points)
-    assert (np.bincount(homes) == 60).all()
-    assert (np.sort(order) == np.arange(50)).all()
-    assert (order[:, :2] == homes[:, None]).any(axis=1).all()
-    assert (np.diff(windows.nearest(points, 2)) == 1).all()
+@pytest.mark.parametrize("batch_rows", [1, 7, 1000])
+def test_a_window_is_the_range_of_a_query_and_the_one_to_either_side(batch_rows):
+    random = np.random.default_rng(0)
+    cells, asks = np.sort(random.integers(4, size=300)), random.random(300) < 0.3
+    rows = pa.table({"cell": cells, "vec_id": np.arange(300), "is_query": asks})
+    repeated = rows.take(np.repeat(np.arange(300), random.choice([1, 1, 9], 300)))
+    met = [
+        (query_id, window["vec_id"].to_pylist())
+        for queries, window in slide(repeated.to_batches(batch_rows), 5)
+        for query_id in queries["vec_id"].to_pylist()
+    ]
+    expected = []
+    for query_id in np.flatnonzero(asks):
+        indexed = np.flatnonzero(~asks & (cells == cells[query_id]))
+        own = (indexed < query_id).sum() // 5
+        expected.append((query_id, indexed[max(own - 1, 0) * 5 : (own + 2) * 5].tolist()))
+    assert met == expected
+
+
+def test_curves_are_added_before_windows_are_widened():
+    windows, origin = KeyWindows(n_rows=600, n_sampled=50, range_rows=10), np.zeros((3, 4), int)
+    ranks = np.array([[19, 20, 500, 500], [500, 5, 500, 39], [500, 500, 0, 500]])
+    pairs = Places(origin, origin), Places(origin, ranks)
+    assert windows.recalls(*pairs).tolist() == [0.25, 0.5, 0.75]
+    assert windows.reaching(0.75, *pairs) == (windows, 3)
+    assert windows.reaching(1.0, *pairs) == (KeyWindows(600, 50, 10, n_lanes=2), 3)
 
 
 def test_ties_go_to_the_smaller_id_across_blocks(monkeypatch):
@@ -78,34 +97,49 @@ def test_a_floor_keeps_ties_and_leaves_out_what_is_below():
     assert best.columns()["vec_id"].tolist() == [4, 2, 3]
 
 
-def test_evenly_spread_vectors_take_fewer_products_than_a_scan(spark, caplog, monkeypatch):
-    monkeypatch.setattr(neighbours, "LANE_ROWS", 2000)
+def searched(spark, caplog, rows, **settings):
+    """The recall, the size of a window and the number of curves."""
     caplog.set_level("INFO", neighbours.__name__)
-    rows = list(enumerate(lift(np.random.default_rng(0).normal(size=(8000, 31)), None).tolist()))
     vectors = as_vectors(spark, rows)
-    found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), n_curves=6)
-    ((n_met, n_ranges),) = (log.args for log in caplog.records if log.name == neighbours.__name__)
-    assert recall(found, rows) >= 0.9
-    assert 6 * n_met / n_ranges < 0.6
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), **settings)
+    (plan,) = (log.args for log in caplog.records if log.name == neighbours.__name__)
+    return recall(found, rows), *plan
+
+
+def test_evenly_spread_vectors_take_fewer_products_than_a_scan(spark, caplog):
+    rows = list(enumerate(lift(np.random.default_rng(0).normal(size=(8000, 31)), None).tolist()))
+    share, window_rows, n_curves = searched(spark, caplog, rows, range_rows=50)
+    assert share >= 0.9
+    assert n_curves * window_rows / len(rows) < 0.6
 
 
-@pytest.mark.parametrize("lane_rows", [20, 40])
-def test_recall_with_clusters_unequal_lengths_and_a_third_of_copies(spark, monkeypatch, lane_rows):
-    monkeypatch.setattr(neighbours, "LANE_ROWS", lane_rows)
+def test_too_few_curves_are_made_up_for_by_wider_windows(spark, caplog):
+    rows = list(enumerate(np.random.default_rng(0).normal(size=(2000, 31)).tolist()))
+    share, window_rows, n_curves = searched(spark, caplog, rows, range_rows=25, max_curves=3)
+    assert share >= 0.9 and window_rows > 75 and n_curves == 3
+
+
+@pytest.mark.parametrize("range_rows", [21, 40])
+def test_recall_with_clusters_unequal_lengths_and_a_third_of_copies(spark, caplog, range_rows):
     random = np.random.default_rng(0)
     matrix = random.normal(size=(30, 24))[random.integers(30, size=4000)]
     matrix = (matrix + random.normal(0, 0.3, matrix.shape)) * random.uniform(0.8, 1, (4000, 1))
     matrix[::3] = 1.3 * matrix[0]
     rows = list(enumerate(matrix.tolist()))
-    vectors = as_vectors(spark, rows)
-    assert recall(nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0")), rows) >= 0.9
+    assert searched(spark, caplog, rows, range_rows=range_rows)[0] >= 0.9
 
 
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(0, [1.0, 2.0]), (1, [3.0]), (2, [1.0, 1.0]), (2, [1.0, 1.0]), (3, [-1.0, 0.0, 5.0])]
     vectors = as_vectors(spark, [*rows, (None, [1.0, 1.0]), *enumerate(unusable, 10)])
-    found = nearest_neighbours(vectors, vectors.where("vec_id = 0 OR vec_id >= 10"), n_curves=2)
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 0 OR vec_id >= 10"), max_curves=2)
     assert_rows(found, [(0, 1, 1, 3.0), (0, 2, 2, 3.0), (0, 3, 3, -1.0)])
     for few in as_vectors(spark, rows[:1]), as_vectors(spark, []):
-        assert nearest_neighbours(few, few, n_curves=2).collect() == []
+        assert nearest_neighbours(few, few, max_curves=2).collect() == []
+
+
+@pytest.mark.parametrize("setting", [{"k": 0}, {"range_rows": 20}, {"target_recall": 1.1}])
+def test_settings_that_cannot_be_met_are_refused(spark, setting):
+    with pytest.raises(ValueError):
+        nearest_neighbours(as_vectors(spark, []), as_vectors(spark, []), **setting)

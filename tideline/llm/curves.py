@@ -69,20 +69,17 @@ class Curve:
         """The points on the curve's axes, in standard deviations from the median."""
         return points @ self.projection - self.centre
 
-    def keys(self, points: np.ndarray, ids: np.ndarray | None) -> np.ndarray:
-        """Points without ids, the queries, come first in their cell, next to its smallest ids."""
+    def keys(self, points: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Ids break the ties within a grid cell, so that even a crowded one can be cut."""
         spread = 0.5 + 0.5 * np.tanh(0.8 * self.coordinates(points))
         side = 1 << BITS_PER_AXIS
         cells = np.clip((spread + self.shift) * side, 0, side - 1)
         keys = hilbert_keys(cells, BITS_PER_AXIS) << np.uint64(TIE_BITS)
-        if ids is None:
-            return keys
         ties = (np.searchsorted(self.sampled_ids, ids) << TIE_BITS) // (len(self.sampled_ids) + 1)
         return keys | ties.astype(np.uint64)
 
-    def positions(self, points: np.ndarray, ids: np.ndarray | None) -> np.ndarray:
-        places = np.searchsorted(self.sampled_keys, self.keys(points, ids))
-        return np.minimum(places, len(self.sampled_keys) - 1)
+    def positions(self, keys: np.ndarray) -> np.ndarray:
+        return np.minimum(np.searchsorted(self.sampled_keys, keys), len(self.sampled_keys) - 1)
 
 
 def fit_curves(points: np.ndarray, ids: np.ndarray, n_curves: int) -> list[Curve]:

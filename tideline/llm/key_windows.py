@@ -1,56 +1,119 @@
-"""Cutting a curve into ranges of keys, and choosing those that neighbour a query."""
+"""Windows of neighbouring keys: where rows go, whom a query meets, and how many curves it takes.
+
+A curve is cut into *stretches*, which Spark sorts by key, queries and vectors together. A task cuts
+that order into *ranges* of a fixed number of vectors, and a query's *window* is its own range and
+the one to either side. To widen the windows, the vectors are dealt into *lanes* and a query visits
+each of them, so what a task holds stays the same.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
+from itertools import chain, groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from tideline.llm.arrays import runs
+
+# A lane of a stretch holds about this many ranges. Windows end at its edges.
+STRETCH_RANGES = 64
 
-from tideline.llm.curves import Curve
 
-# So many queries are compared with all centres at once.
-BLOCK_QUERIES = 1024
+class Places(NamedTuple):
+    """Per curve and point: how many sampled vectors come before it, and how many of all vectors."""
+
+    positions: np.ndarray
+    ranks: np.ndarray
 
 
 @dataclass(frozen=True)
 class KeyWindows:
-    """A curve in ranges that hold equally many points, with the centre of each on its axes."""
+    """The layout of ``n_rows`` vectors along curves that were fitted on ``n_sampled`` of them."""
 
-    curve: Curve
-    centres: np.ndarray
+    n_rows: int
+    n_sampled: int
+    range_rows: int
+    n_lanes: int = 1
 
-    @classmethod
-    def fit(cls, curve: Curve, points: np.ndarray, ids: np.ndarray, n_ranges: int) -> KeyWindows:
-        coordinates = curve.coordinates(points)
-        sums = np.zeros((n_ranges, coordinates.shape[1]))
-        ranges = cls(curve, sums).holding(points, ids)
-        np.add.at(sums, ranges, coordinates)
-        return cls(curve, sums / np.maximum(np.bincount(ranges, minlength=n_ranges), 1)[:, None])
+    @property
+    def n_stretches(self) -> int:
+        wanted = math.ceil(self.n_rows / (STRETCH_RANGES * self.range_rows * self.n_lanes))
+        return min(wanted, self.n_sampled)
 
     @property
-    def n_ranges(self) -> int:
-        return len(self.centres)
+    def window_rows(self) -> int:
+        """The most vectors that a query meets on one curve."""
+        return 3 * self.range_rows * self.n_lanes
 
-    def holding(self, points: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """The range of each indexed point."""
-        return self._place(points, ids, self.n_ranges)
+    def stretches(self, positions: np.ndarray) -> np.ndarray:
+        return positions * self.n_stretches // self.n_sampled
 
-    def nearest(self, queries: np.ndarray, n_wanted: int) -> np.ndarray:
-        """Each query's first ``n_wanted`` of :meth:`nearest_first`, in the order of the curve."""
-        blocks = np.split(queries, range(BLOCK_QUERIES, len(queries), BLOCK_QUERIES))
-        return np.vstack([np.sort(self.nearest_first(block)[:, :n_wanted]) for block in blocks])
+    def recalls(self, queries: Places, neighbours: Places) -> np.ndarray:
+        """The share of pairs that meet on the first curve, on one of the first two, and so on."""
+        span = self.range_rows * self.n_lanes
+        near = np.abs(queries.ranks // span - neighbours.ranks // span) <= 1
+        together = self.stretches(queries.positions) == self.stretches(neighbours.positions)
+        return np.logical_or.accumulate(near & together).mean(axis=1)
 
-    def nearest_first(self, queries: np.ndarray) -> np.ndarray:
-        """All ranges for each query: the two around its key, then the others by their centres.
+    def reaching(
+        self, target: float, queries: Places, neighbours: Places
+    ) -> tuple[KeyWindows, int]:
+        """The windows and the fewest curves in which a ``target`` share of the pairs meet.
 
-        The curve folds, so it passes a point again at keys that lie far from the point's own.
+        Windows are widened only if all the curves together fall short.
         """
-        products = self.curve.coordinates(queries) @ self.centres.T
-        distances = np.square(self.centres).sum(axis=1) - 2 * products
-        halves = self._place(queries, None, 2 * self.n_ranges)
-        first = np.clip((halves - 1) // 2, 0, self.n_ranges - 2)
-        np.put_along_axis(distances, first[:, None] + (0, 1), -np.inf, axis=1)
-        return np.argsort(distances, axis=1, kind="stable")
-
-    def _place(self, points: np.ndarray, ids: np.ndarray | None, n_parts: int) -> np.ndarray:
-        return self.curve.positions(points, ids) * n_parts // len(self.curve.sampled_keys)
+        windows = self
+        while (recalls := windows.recalls(queries, neighbours))[-1] < target:
+            windows = replace(windows, n_lanes=math.ceil(1.25 * windows.n_lanes))
+        return windows, int(np.argmax(recalls >= target)) + 1
+
+
+def slide(
+    batches: Iterable[pa.RecordBatch], range_rows: int
+) -> Iterator[tuple[pa.Table, pa.Table]]:
+    """The queries of each range with the vectors of their window, holding three ranges at a time.
+
+    Rows have ``cell``, ``vec_id`` and ``is_query``, and come cell by cell in the curve's order.
+    """
+    for _, parts in groupby(_by_cell(batches), itemgetter(0)):
+        pieces = groupby(_by_range(map(itemgetter(1), parts), range_rows), itemgetter(0))
+        ranges = ([piece for _, piece in own] for _, own in pieces)
+        before, own = [], next(ranges)
+        for after in chain(ranges, [[]]):
+            queries = pa.Table.from_batches(own)
+            queries = queries.filter(queries["is_query"])
+            window = pa.Table.from_batches(before + own + after)
+            window = window.filter(pc.invert(window["is_query"]))
+            if len(queries) and len(window):
+                yield queries, window
+            before, own = own, after
+
+
+def _by_cell(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Repeats of a row follow one another, and are left out so that they fill no window."""
+    last = None
+    for batch in batches:
+        names = [batch[name].to_numpy(False) for name in ("cell", "vec_id", "is_query")]
+        firsts, _ = runs(*names)
+        batch = batch.take(firsts[1:] if last == [column[0] for column in names] else firsts)
+        last, cells = [column[-1] for column in names], batch["cell"].to_numpy()
+        for start, length in zip(*runs(cells)):
+            yield cells[start], batch.slice(start, length)
+
+
+def _by_range(
+    parts: Iterable[pa.RecordBatch], range_rows: int
+) -> Iterator[tuple[int, pa.RecordBatch]]:
+    n_before = 0
+    for part in parts:
+        indexed = ~part["is_query"].to_numpy(False)
+        numbers = (n_before + np.cumsum(indexed) - indexed) // range_rows
+        n_before += indexed.sum()
+        for start, length in zip(*runs(numbers)):
+            yield numbers[start], part.slice(start, length)

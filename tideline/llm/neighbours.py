@@ -1,10 +1,10 @@
 """Approximate largest-inner-product search along shifted space-filling curves.
 
-Each curve (see ``curves``) puts all vectors in one order, which is cut into ranges of equal size.
-On every curve a query meets the two ranges around its own key, and those that the curve's folds
-lay next to them (see ``key_windows``). The best of each are merged and reranked by their exact
-products. How many ranges that takes depends on the data, so it is measured: some queries are
-answered by brute force, and the fewest that would have found enough of their neighbours are taken.
+Each curve (see ``curves``) puts vectors and queries in one order, which Spark partitions by ranges
+of keys and sorts. On every curve a query meets a window of neighbouring keys (see ``key_windows``).
+The best of each window are merged and reranked by their exact products. How many curves that takes
+depends on the data, so it is measured: some queries are answered by brute force, and the fewest
+curves that would have found enough of their neighbours are taken.
 """
 
 from __future__ import annotations
@@ -20,26 +20,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline.llm.arrays import as_lists, list_lengths, mix, owners, runs, slots
+from tideline.llm.arrays import list_lengths, mix, slots
 from tideline.llm.batches import Columns, map_partitions, map_slices, slices
-from tideline.llm.curves import fit_curves, lift
-from tideline.llm.key_windows import KeyWindows
+from tideline.llm.curves import Curve, fit_curves, lift
+from tideline.llm.key_windows import KeyWindows, Places, slide
 from tideline.llm.products import BestProducts
 from tideline.llm.steps import store
 from tideline.llm.training import hash_sample
 
 logger = logging.getLogger(__name__)
 
-# The candidates that a task holds at a time, and in all. A longer range is split into lanes.
-LANE_ROWS = 20_000
+# About this many vectors pass through one task.
 TASK_ROWS = 100_000
 
 # Curves are searched so many at a time, since each takes a copy of the vectors on disk.
 CURVES_AT_ONCE = 3
 
-# A range's centre rests on at least this many sampled vectors.
-MIN_SAMPLED_PER_RANGE = 16
+# Even where the trial queries need fewer, so many curves cover for one another's seams.
+MIN_CURVES = 3
 
+# Flipping this bit turns unsigned keys into signed ones of the same order.
+_SIGN = np.uint64(1 << 63)
+
+_PLACED = "cell bigint, key bigint, vec_id bigint, packed binary, floor double"
 _FOUND = "query_id bigint, vec_id bigint, score double"
 
 
@@ -47,7 +50,8 @@ def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = 20,
-    n_curves: int = 12,
+    range_rows: int = 512,
+    max_curves: int = 32,
     target_recall: float = 0.95,
     max_sample_rows: int = 20_000,
     max_trial_queries: int = 256,
@@ -58,21 +62,29 @@ def nearest_neighbours(
     in double precision, and ties go to the smaller id. Every vector is indexed; the curves are
     fitted on ``max_sample_rows`` and the recall is measured on ``max_trial_queries``.
 
+    On each curve a query meets three ranges of ``range_rows`` vectors, and a task holds three
+    ranges with the queries among them. Windows grow only if ``max_curves`` cannot reach the recall.
+
     Rows without an id, and vectors that are null, empty, zero or hold a null or non-finite value,
     take no part. A shorter vector counts as padded with zeros. Repeated rows count once.
     """
+    if min(k, max_curves) < 1 or range_rows <= k or not 0 < target_recall <= 1:
+        raise ValueError("it takes a curve, 0 < k < range_rows and 0 < target_recall <= 1")
     vectors, queries = usable(vectors), usable(queries)
     # Equal queries are searched once, for one neighbour more: each will find itself.
     distinct = queries.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"))
     probes, n_probes = store(distinct, "probes")
     space = _Space.measure(vectors, probes)
     if space.n_rows and n_probes:
-        sample = hash_sample(vectors, max_sample_rows, "vec_id").toArrow()
-        curves = _cut_curves(space, sample, n_curves)
+        ids, sample = space.read(hash_sample(vectors, max_sample_rows, "vec_id").toArrow())
+        curves = fit_curves(lift(sample, space.longest), ids, max_curves)
         trials = hash_sample(probes, max_trial_queries, "vec_id").toArrow()
-        n_met = _calibrate(space, curves, vectors, trials, k, target_recall)
-        logger.info("a query meets %d of the %d ranges of each curve", n_met, curves[0].n_ranges)
-        found = _search_in_waves(space, curves, n_met, vectors, probes, k + 1)
+        windows, n_curves = KeyWindows(space.n_rows, len(ids), range_rows), 1
+        if pairs := _true_pairs(space, curves, vectors, trials, k):
+            windows, n_curves = windows.reaching(target_recall, *pairs)
+        curves = curves[: max(n_curves, MIN_CURVES)]
+        logger.info("a query meets %d rows on each of %d curves", windows.window_rows, len(curves))
+        found = _search_in_waves(space, curves, windows, vectors, probes, k + 1)
     else:
         found = vectors.sparkSession.createDataFrame([], _FOUND)
     askers = queries.toDF("query_id", "asked").join(probes.toDF("asked", "probe"), "asked")
@@ -105,13 +117,16 @@ class _Space:
     n_rows: int
     width: int
     longest: float
+    packing: type = np.float64
 
     @classmethod
     def measure(cls, vectors: DataFrame, probes: DataFrame) -> _Space:
         square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
         width = F.max(F.size("embedding"))
         n_rows, own_width, longest = vectors.agg(F.count("*"), width, F.sqrt(F.max(square))).first()
-        return cls(n_rows, max(own_width or 0, probes.agg(width).first()[0] or 0), longest)
+        width = max(own_width or 0, probes.agg(width).first()[0] or 0)
+        single = all(dict(side.dtypes)["embedding"] == "array<float>" for side in (vectors, probes))
+        return cls(n_rows, width, longest, np.float32 if single else np.float64)
 
     def read(self, rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some rows, and their vectors as a matrix of doubles."""
@@ -120,43 +135,65 @@ class _Space:
         matrix[np.arange(self.width) < list_lengths(lists)[:, None]] = lists.flatten().to_numpy()
         return _column(rows, "vec_id").to_numpy(), matrix
 
+    def pack(self, matrix: np.ndarray) -> pa.Array:
+        """Each row as bytes, without loss. Spark moves those far faster than arrays."""
+        values = matrix.astype(self.packing)
+        kind = pa.binary(self.width * values.itemsize)
+        rows = pa.Array.from_buffers(kind, len(values), [None, pa.py_buffer(values)])
+        return rows.cast(pa.binary())
 
-def _cut_curves(space: _Space, sample: pa.Table, n_curves: int) -> list[KeyWindows]:
-    """Ranges grow with the root of the table, which balances choosing them and searching them."""
-    ids, matrix = space.read(sample)
-    points = lift(matrix, space.longest)
-    n_ranges = max(min(2 * math.isqrt(space.n_rows), len(ids) // MIN_SAMPLED_PER_RANGE), 2)
-    return [KeyWindows.fit(one, points, ids, n_ranges) for one in fit_curves(points, ids, n_curves)]
+    def unpack(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`read`, for rows whose vectors are ``packed``."""
+        values = np.frombuffer(b"".join(rows["packed"].to_numpy()), self.packing)
+        return rows["vec_id"].to_numpy(), values.reshape(-1, self.width).astype(np.float64)
 
 
-def _calibrate(
-    space: _Space,
-    curves: Sequence[KeyWindows],
-    vectors: DataFrame,
-    trials: pa.Table,
-    k: int,
-    target: float,
-) -> int:
-    """The fewest ranges per curve in which trial queries meet ``target`` of their neighbours."""
+def _true_pairs(
+    space: _Space, curves: Sequence[Curve], vectors: DataFrame, trials: pa.Table, k: int
+) -> tuple[Places, Places] | None:
+    """Where the trial queries and their true neighbours lie, pair by pair; None without a pair."""
     true = exact_neighbours(vectors, trials, k).select("query_id", "vec_id")
     true = vectors.join(F.broadcast(store(true, "true-neighbours").rows), "vec_id")
     true = true.dropDuplicates(["query_id", "vec_id"]).toArrow()
     if not len(true):
-        return 2
+        return None
     (trial_ids, asked), (ids, wanted) = space.read(trials.sort_by("vec_id")), space.read(true)
-    asked, wanted = lift(asked, None), lift(wanted, space.longest)
-    askers = np.searchsorted(trial_ids, true["query_id"].to_numpy())
-    turns = [
-        np.argsort(curve.nearest_first(asked), axis=1)[askers, curve.holding(wanted, ids)]
-        for curve in curves
-    ]
-    return max(int(np.quantile(np.min(turns, axis=0), target, method="higher")) + 1, 2)
+    points = np.vstack((lift(asked, None), lift(wanted, space.longest)))
+    keys = np.array([curve.keys(points, np.append(trial_ids, ids)) for curve in curves])
+    positions = np.array([curve.positions(own) for curve, own in zip(curves, keys)])
+    ranks = _ranks(space, curves, vectors, keys)
+    sides = np.searchsorted(trial_ids, true["query_id"].to_numpy()), slice(len(trial_ids), None)
+    return tuple(Places(positions[:, side], ranks[:, side]) for side in sides)
+
+
+def _ranks(
+    space: _Space, curves: Sequence[Curve], vectors: DataFrame, keys: np.ndarray
+) -> np.ndarray:
+    """How many vectors come before each of a few keys per curve.
+
+    All vectors are counted, since a window can be far narrower than the gaps in a sample.
+    """
+    marks = np.sort(keys)
+    shape = len(curves), keys.shape[1] + 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        counts = np.zeros(shape, np.int64)
+        for ids, matrix in map(space.read, slices(batches)):
+            points = lift(matrix, space.longest)
+            for curve, own, gaps in zip(curves, marks, counts):
+                np.add.at(gaps, np.searchsorted(own, curve.keys(points, ids), "right"), 1)
+        yield {"gap": np.flatnonzero(counts), "n": counts[counts > 0]}
+
+    totals = map_partitions(vectors, count, "gap bigint, n bigint").groupBy("gap").sum("n")
+    gaps, sizes = (column.to_numpy() for column in totals.toArrow().columns)
+    before = np.bincount(gaps, sizes, math.prod(shape)).astype(np.int64).reshape(shape).cumsum(1)
+    return np.take_along_axis(before, np.array(list(map(np.searchsorted, marks, keys))), axis=1)
 
 
 def _search_in_waves(
     space: _Space,
-    curves: Sequence[KeyWindows],
-    n_met: int,
+    curves: Sequence[Curve],
+    windows: KeyWindows,
     vectors: DataFrame,
     probes: DataFrame,
     k: int,
@@ -164,98 +201,65 @@ def _search_in_waves(
     """Each probe's best ``k`` on all curves.
 
     A probe carries its ``k``-th best score so far as a floor, so tasks return only what could still
-    enter its answer. The first waves are small, because their floors are missing or low.
+    enter its answer.
     """
-    found, n_done = vectors.sparkSession.createDataFrame([], _FOUND).limit(0), 0
+    found = vectors.sparkSession.createDataFrame([], _FOUND).limit(0)
     asking = probes.withColumn("floor", F.lit(None).cast("double"))
-    while wave := curves[n_done : n_done + min(n_done + 1, CURVES_AT_ONCE)]:
-        met = _search(space, wave, n_met, vectors, asking, k)
+    for first in range(0, len(curves), CURVES_AT_ONCE):
+        wave = curves[first : first + CURVES_AT_ONCE]
+        met = _search(space, wave, windows, vectors, asking, k)
         best = store(_best(found.union(met), k), "found").rows
         floors = best.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "floor")
         found, asking = best.drop("rank"), probes.join(floors, "vec_id", "left")
-        n_done += len(wave)
     return found
 
 
 def _search(
     space: _Space,
-    curves: Sequence[KeyWindows],
-    n_met: int,
+    curves: Sequence[Curve],
+    windows: KeyWindows,
     vectors: DataFrame,
     probes: DataFrame,
     k: int,
 ) -> DataFrame:
-    """Each probe's best ``k`` in every cell that it visits, as far as they reach its ``floor``.
+    """Each probe's best ``k`` in each of its windows, as far as they reach its ``floor``.
 
-    Short ranges travel in stretches, to each of which a probe is sent once with the ranges that
-    it wants there. A cell is a lane of a stretch of a curve.
+    A cell is a lane of a stretch of a curve.
     """
-    n_ranges = curves[0].n_ranges
-    n_stretches = min(math.ceil(space.n_rows / LANE_ROWS), n_ranges)
-    n_lanes = math.ceil(space.n_rows / n_stretches / LANE_ROWS)
+    n_stretches, n_lanes = windows.n_stretches, windows.n_lanes
 
-    def place_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def place(is_query: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in slices(batches):
             ids, matrix = space.read(batch)
+            points = lift(matrix, None if is_query else space.longest)
+            floors = batch["floor"] if is_query else pa.nulls(len(ids))
+            rows = {"vec_id": ids, "packed": space.pack(matrix), "floor": floors}
+            lanes = range(n_lanes) if is_query else [slots(mix(ids), n_lanes)]
             for number, curve in enumerate(curves):
-                ranges = curve.holding(lift(matrix, space.longest), ids)
-                stretches = number * n_stretches + ranges * n_stretches // n_ranges
-                cells = stretches * n_lanes + slots(mix(ids), n_lanes)
-                yield _addressed(batch, cells, as_lists(ranges, np.ones_like(ranges)))
-
-    def place_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in slices(batches):
-            points = lift(space.read(batch)[1], None)
-            rows = owners(np.full(len(batch), n_met))
-            for number, curve in enumerate(curves):
-                ranges = curve.nearest(points, n_met).ravel()
-                stretches = number * n_stretches + ranges * n_stretches // n_ranges
-                starts, lengths = runs(rows, stretches)
-                copies, wanted = batch.take(rows[starts]), as_lists(ranges, lengths)
-                for lane in range(n_lanes):
-                    yield _addressed(copies, stretches[starts] * n_lanes + lane, wanted)
+                keys = curve.keys(points, ids)
+                stretches = number * n_stretches + windows.stretches(curve.positions(keys))
+                for lane in lanes:
+                    yield {"cell": stretches * n_lanes + lane, "key": keys ^ _SIGN, **rows}
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for asking, window in slide(slices(batches), windows.range_rows):
+            floors = asking["floor"].fill_null(-math.inf).to_numpy()
+            best = BestProducts(*space.unpack(asking), k, floors)
+            best.meet(np.arange(len(asking)), *space.unpack(window))
+            yield best.columns()
 
     def placed(rows: DataFrame, is_query: bool) -> DataFrame:
-        schema = ", ".join(["cell bigint", "ranges array<int>", *map(" ".join, rows.dtypes)])
-        dealt = map_partitions(rows, place_probes if is_query else place_vectors, schema)
+        dealt = map_partitions(rows, partial(place, is_query), _PLACED)
         return dealt.withColumn("is_query", F.lit(is_query))
 
-    met = placed(vectors, False).unionByName(placed(probes, True), allowMissingColumns=True)
     # Consecutive cells share a task, so this is a range partitioning by curve and key.
     n_cells = len(curves) * n_stretches * n_lanes
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     n_tasks = min(n_cells, max(cores, len(curves) * space.n_rows // TASK_ROWS))
+    met = placed(vectors, False).union(placed(probes, True))
     met = met.repartitionById(n_tasks, (F.col("cell") * n_tasks / n_cells).cast("int"))
-    ordered = met.sortWithinPartitions("cell", "is_query")
-    return map_partitions(ordered, partial(_match, space, k), _FOUND)
-
-
-def _addressed(rows: pa.RecordBatch, cells: np.ndarray, ranges: pa.ListArray) -> Columns:
-    return {"cell": cells, "ranges": ranges, **dict(zip(rows.column_names, rows.columns))}
-
-
-def _match(space: _Space, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Hold each cell's vectors, which come first, and stream its probes past them."""
-    cell, held = None, []
-    for batch in slices(batches):
-        cells, asking = batch["cell"].to_numpy(), batch["is_query"].to_numpy(False)
-        for start, length in zip(*runs(cells, asking)):
-            if cells[start] != cell:
-                cell, held = cells[start], []
-            part = batch.slice(start, length)
-            ranges = part["ranges"].flatten().to_numpy()
-            if not asking[start]:
-                held.append((ranges, *space.read(part)))
-            elif held:
-                held = [tuple(map(np.concatenate, zip(*held)))]
-                homes, ids, candidates = held[0]
-                askers = owners(list_lengths(part["ranges"]))
-                floors = part["floor"].fill_null(-math.inf).to_numpy()
-                best = BestProducts(*space.read(part), k, floors)
-                for wanted in np.intersect1d(ranges, homes):
-                    within = np.flatnonzero(homes == wanted)
-                    best.meet(askers[ranges == wanted], ids[within], candidates[within])
-                yield best.columns()
+    ordered = met.sortWithinPartitions("cell", "key", "vec_id", "is_query").drop("key")
+    return map_partitions(ordered, match, _FOUND)
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
