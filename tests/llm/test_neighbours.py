@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
-from tideline.llm import jobs, neighbours, products
+from tideline.llm import jobs, key_windows, neighbours, products
 from tideline.llm.curves import hilbert_keys, lift
 from tideline.llm.key_windows import KeyWindows, Places, slide
 from tideline.llm.neighbours import nearest_neighbours
@@ -69,13 +69,15 @@ def test_a_window_is_the_range_of_a_query_and_the_one_to_either_side(batch_rows)
     assert met == expected
 
 
-def test_curves_are_added_before_windows_are_widened():
+def test_windows_widen_no_further_than_the_recall_needs(monkeypatch):
     windows, origin = KeyWindows(n_rows=600, n_sampled=50, range_rows=10), np.zeros((3, 4), int)
     ranks = np.array([[19, 20, 500, 500], [500, 5, 500, 39], [500, 500, 0, 500]])
     pairs = Places(origin, origin), Places(origin, ranks)
-    assert windows.recalls(*pairs).tolist() == [0.25, 0.5, 0.75]
-    assert windows.reaching(0.75, *pairs) == (windows, 3)
-    assert windows.reaching(1.0, *pairs) == (KeyWindows(600, 50, 10, n_lanes=2), 3)
+    assert windows.recall(*pairs) == 0.75
+    assert windows.reaching(0.75, *pairs) == windows
+    assert windows.reaching(1.0, *pairs) == KeyWindows(600, 50, 20)
+    monkeypatch.setattr(key_windows, "MAX_RANGE_ROWS", 10)
+    assert windows.reaching(1.0, *pairs) == KeyWindows(600, 50, 10, n_lanes=2)
 
 
 def test_ties_go_to_the_smaller_id_across_blocks(monkeypatch):
@@ -108,38 +110,43 @@ def searched(spark, caplog, rows, **settings):
 
 def test_evenly_spread_vectors_take_fewer_products_than_a_scan(spark, caplog):
     rows = list(enumerate(lift(np.random.default_rng(0).normal(size=(8000, 31)), None).tolist()))
-    share, window_rows, n_curves = searched(spark, caplog, rows, range_rows=50)
+    share, window_rows, n_curves = searched(spark, caplog, rows, n_curves=33)
     assert share >= 0.9
     assert n_curves * window_rows / len(rows) < 0.6
 
 
-def test_too_few_curves_are_made_up_for_by_wider_windows(spark, caplog):
+def test_windows_too_wide_for_a_task_are_searched_in_lanes(spark, caplog, monkeypatch):
+    monkeypatch.setattr(key_windows, "MAX_RANGE_ROWS", 25)
     rows = list(enumerate(np.random.default_rng(0).normal(size=(2000, 31)).tolist()))
-    share, window_rows, n_curves = searched(spark, caplog, rows, range_rows=25, max_curves=3)
-    assert share >= 0.9 and window_rows > 75 and n_curves == 3
+    share, window_rows, _ = searched(spark, caplog, rows, n_curves=3)
+    assert share >= 0.9 and window_rows > 75
 
 
-@pytest.mark.parametrize("range_rows", [21, 40])
-def test_recall_with_clusters_unequal_lengths_and_a_third_of_copies(spark, caplog, range_rows):
+@pytest.mark.parametrize("range_rows", [20, 40])
+def test_recall_with_clusters_unequal_lengths_and_a_third_of_copies(
+    spark, caplog, monkeypatch, range_rows
+):
+    monkeypatch.setattr(key_windows, "MAX_RANGE_ROWS", range_rows)
     random = np.random.default_rng(0)
     matrix = random.normal(size=(30, 24))[random.integers(30, size=4000)]
     matrix = (matrix + random.normal(0, 0.3, matrix.shape)) * random.uniform(0.8, 1, (4000, 1))
     matrix[::3] = 1.3 * matrix[0]
     rows = list(enumerate(matrix.tolist()))
-    assert searched(spark, caplog, rows, range_rows=range_rows)[0] >= 0.9
+    share, window_rows, _ = searched(spark, caplog, rows)
+    assert share >= 0.9 and window_rows < 200
 
 
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(0, [1.0, 2.0]), (1, [3.0]), (2, [1.0, 1.0]), (2, [1.0, 1.0]), (3, [-1.0, 0.0, 5.0])]
     vectors = as_vectors(spark, [*rows, (None, [1.0, 1.0]), *enumerate(unusable, 10)])
-    found = nearest_neighbours(vectors, vectors.where("vec_id = 0 OR vec_id >= 10"), max_curves=2)
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 0 OR vec_id >= 10"), n_curves=2)
     assert_rows(found, [(0, 1, 1, 3.0), (0, 2, 2, 3.0), (0, 3, 3, -1.0)])
     for few in as_vectors(spark, rows[:1]), as_vectors(spark, []):
-        assert nearest_neighbours(few, few, max_curves=2).collect() == []
+        assert nearest_neighbours(few, few, n_curves=2).collect() == []
 
 
-@pytest.mark.parametrize("setting", [{"k": 0}, {"range_rows": 20}, {"target_recall": 1.1}])
+@pytest.mark.parametrize("setting", [{"k": 0}, {"n_curves": 0}, {"target_recall": 1.1}])
 def test_settings_that_cannot_be_met_are_refused(spark, setting):
     with pytest.raises(ValueError):
         nearest_neighbours(as_vectors(spark, []), as_vectors(spark, []), **setting)

@@ -1,16 +1,16 @@
-"""Windows of neighbouring keys: where rows go, whom a query meets, and how many curves it takes.
+"""Windows of neighbouring keys: where rows go, whom a query meets, and how wide they must be.
 
 A curve is cut into *stretches*, which Spark sorts by key, queries and vectors together. A task cuts
 that order into *ranges* of a fixed number of vectors, and a query's *window* is its own range and
-the one to either side. To widen the windows, the vectors are dealt into *lanes* and a query visits
-each of them, so what a task holds stays the same.
+the one to either side. Where ranges would be too long to hold, the vectors are dealt into *lanes*
+and a query visits each of them.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import chain, groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -22,7 +22,10 @@ import pyarrow.compute as pc
 from tideline.llm.arrays import runs
 
 # A lane of a stretch holds about this many ranges. Windows end at its edges.
-STRETCH_RANGES = 64
+STRETCH_RANGES = 16
+
+# A task holds three ranges of at most this many vectors.
+MAX_RANGE_ROWS = 8192
 
 
 class Places(NamedTuple):
@@ -54,24 +57,21 @@ class KeyWindows:
     def stretches(self, positions: np.ndarray) -> np.ndarray:
         return positions * self.n_stretches // self.n_sampled
 
-    def recalls(self, queries: Places, neighbours: Places) -> np.ndarray:
-        """The share of pairs that meet on the first curve, on one of the first two, and so on."""
+    def recall(self, queries: Places, neighbours: Places) -> float:
+        """The share of pairs that meet on at least one curve."""
         span = self.range_rows * self.n_lanes
         near = np.abs(queries.ranks // span - neighbours.ranks // span) <= 1
         together = self.stretches(queries.positions) == self.stretches(neighbours.positions)
-        return np.logical_or.accumulate(near & together).mean(axis=1)
-
-    def reaching(
-        self, target: float, queries: Places, neighbours: Places
-    ) -> tuple[KeyWindows, int]:
-        """The windows and the fewest curves in which a ``target`` share of the pairs meet.
+        return (near & together).any(axis=0).mean()
 
-        Windows are widened only if all the curves together fall short.
-        """
+    def reaching(self, target: float, queries: Places, neighbours: Places) -> KeyWindows:
+        """These windows, widened in small steps until a ``target`` share of the pairs meet."""
         windows = self
-        while (recalls := windows.recalls(queries, neighbours))[-1] < target:
-            windows = replace(windows, n_lanes=math.ceil(1.25 * windows.n_lanes))
-        return windows, int(np.argmax(recalls >= target)) + 1
+        while windows.recall(queries, neighbours) < target:
+            span = math.ceil(1.05 * windows.range_rows * windows.n_lanes)
+            n_lanes = math.ceil(span / MAX_RANGE_ROWS)
+            windows = KeyWindows(self.n_rows, self.n_sampled, math.ceil(span / n_lanes), n_lanes)
+        return windows
 
 
 def slide(

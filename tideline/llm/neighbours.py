@@ -2,9 +2,9 @@
 
 Each curve (see ``curves``) puts vectors and queries in one order, which Spark partitions by ranges
 of keys and sorts. On every curve a query meets a window of neighbouring keys (see ``key_windows``).
-The best of each window are merged and reranked by their exact products. How many curves that takes
-depends on the data, so it is measured: some queries are answered by brute force, and the fewest
-curves that would have found enough of their neighbours are taken.
+The best of each window are merged and reranked by their exact products. How wide windows must be
+depends on the data, so it is measured: some queries are answered by brute force, and the narrowest
+that would have found enough of their neighbours are taken.
 """
 
 from __future__ import annotations
@@ -36,9 +36,6 @@ TASK_ROWS = 100_000
 # Curves are searched so many at a time, since each takes a copy of the vectors on disk.
 CURVES_AT_ONCE = 3
 
-# Even where the trial queries need fewer, so many curves cover for one another's seams.
-MIN_CURVES = 3
-
 # Flipping this bit turns unsigned keys into signed ones of the same order.
 _SIGN = np.uint64(1 << 63)
 
@@ -50,8 +47,7 @@ def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = 20,
-    range_rows: int = 512,
-    max_curves: int = 32,
+    n_curves: int = 12,
     target_recall: float = 0.95,
     max_sample_rows: int = 20_000,
     max_trial_queries: int = 256,
@@ -62,14 +58,15 @@ def nearest_neighbours(
     in double precision, and ties go to the smaller id. Every vector is indexed; the curves are
     fitted on ``max_sample_rows`` and the recall is measured on ``max_trial_queries``.
 
-    On each curve a query meets three ranges of ``range_rows`` vectors, and a task holds three
-    ranges with the queries among them. Windows grow only if ``max_curves`` cannot reach the recall.
+    Each curve costs one shuffle of the vectors. More curves allow narrower windows and fewer
+    products in all, which pays where the vectors form no clusters. A task holds one window of a
+    lane at a time, with the queries whose keys lie in it.
 
     Rows without an id, and vectors that are null, empty, zero or hold a null or non-finite value,
     take no part. A shorter vector counts as padded with zeros. Repeated rows count once.
     """
-    if min(k, max_curves) < 1 or range_rows <= k or not 0 < target_recall <= 1:
-        raise ValueError("it takes a curve, 0 < k < range_rows and 0 < target_recall <= 1")
+    if min(k, n_curves) < 1 or not 0 < target_recall <= 1:
+        raise ValueError("k and n_curves must be positive, and target_recall in (0, 1]")
     vectors, queries = usable(vectors), usable(queries)
     # Equal queries are searched once, for one neighbour more: each will find itself.
     distinct = queries.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"))
@@ -77,13 +74,12 @@ def nearest_neighbours(
     space = _Space.measure(vectors, probes)
     if space.n_rows and n_probes:
         ids, sample = space.read(hash_sample(vectors, max_sample_rows, "vec_id").toArrow())
-        curves = fit_curves(lift(sample, space.longest), ids, max_curves)
+        curves = fit_curves(lift(sample, space.longest), ids, n_curves)
         trials = hash_sample(probes, max_trial_queries, "vec_id").toArrow()
-        windows, n_curves = KeyWindows(space.n_rows, len(ids), range_rows), 1
+        windows = KeyWindows(space.n_rows, len(ids), range_rows=k + 1)
         if pairs := _true_pairs(space, curves, vectors, trials, k):
-            windows, n_curves = windows.reaching(target_recall, *pairs)
-        curves = curves[: max(n_curves, MIN_CURVES)]
-        logger.info("a query meets %d rows on each of %d curves", windows.window_rows, len(curves))
+            windows = windows.reaching(target_recall, *pairs)
+        logger.info("a query meets %d rows on each of %d curves", windows.window_rows, n_curves)
         found = _search_in_waves(space, curves, windows, vectors, probes, k + 1)
     else:
         found = vectors.sparkSession.createDataFrame([], _FOUND)
