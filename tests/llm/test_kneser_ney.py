@@ -1,3 +1,4 @@
+import json
 import math
 from collections import Counter, defaultdict
 from random import Random
@@ -7,10 +8,11 @@ import pytest
 
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_ROWS, as_documents, words_of
-from tideline.llm import hash_arrays, kneser_ney
+from tideline.llm import hash_arrays, kneser_ney, routed_lookups
 from tideline.llm.arrays import mix, sort_hashes
 from tideline.llm.hash_arrays import HashArrays
 from tideline.llm.kneser_ney import fit_language_model, load_language_model
+from tideline.llm.steps import store
 
 START, END = 0, 1
 
@@ -81,6 +83,47 @@ def test_a_model_too_large_for_a_worker_is_scored_shard_by_shard(spark, monkeypa
     assert_rows(routed, model.score(docs).collect())
 
 
+def test_a_large_model_shuffles_a_small_share_of_the_texts_at_a_time(spark, monkeypatch):
+    waves = []
+
+    def noting(rows, label):
+        waves.append(store(rows, label))
+        return waves[-1]
+
+    monkeypatch.setattr(kneser_ney, "SHARD_BYTES", 12_000)
+    monkeypatch.setattr(kneser_ney, "MAX_MAPPED_FILES", 1)
+    monkeypatch.setattr(routed_lookups, "WAVE_BYTES", 12_000)
+    monkeypatch.setattr(routed_lookups, "store", noting)
+    # These give counts on both sides of what one byte holds.
+    loops = [f"loop{n} " * n for n in (255, 256, 257, 258)]
+    rows = list(enumerate([*zipf_texts(300), *loops]))
+    docs, expected = as_documents(spark, rows), Textbook([text for _, text in rows], 3)
+    found = fit_language_model(docs).score(docs).select("doc_id", "score")
+    assert_rows(found, [(doc_id, expected.score(text)) for doc_id, text in rows])
+    sizes = [wave.n_rows for wave in waves]
+    assert sum(sizes) == len(rows) and max(sizes) < 0.4 * len(rows)
+
+
+def test_a_model_whose_description_lacks_the_shrinkage_scores_alike(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(kneser_ney, "PASS_BYTES", 4000)
+    monkeypatch.setattr(kneser_ney, "PASS_SHRINKAGE", 0.75)
+    texts, folder = zipf_texts(50), tmp_path / "model"
+    docs = as_documents(spark, list(enumerate(texts)))
+    dumps = json.dumps
+
+    def without_shrinkage(value, **options):
+        return dumps(value, **options).replace(', "shrinkage": 0.75', "")
+
+    monkeypatch.setattr(json, "dumps", without_shrinkage)
+    fit_language_model(docs, folder=str(folder))
+    monkeypatch.undo()
+    assert "shrinkage" not in (folder / "model.json").read_text()
+    model = load_language_model(spark, str(folder))
+    assert (model.layout.n_passes, model.layout.shrinkage) == (2, 0.75)
+    found = model.score(docs).select("doc_id", "score")
+    assert_rows(found, list(enumerate(map(Textbook(texts, 3).score, texts))))
+
+
 def test_whole_hashes_tell_apart_those_that_share_their_stored_bits(folder):
     stored = mix(np.arange(1))
     table = HashArrays(folder, n_shards=1, n_fields=1, whole_hashes=True)

@@ -24,7 +24,7 @@ ENTRIES_PER_SLOT = 4
 
 # How many files a worker keeps mapped, and how many of a remote store it keeps in memory.
 MAX_MAPPED_FILES = 2048
-MAX_FETCHED_FILES = 32
+MAX_FETCHED_FILES = 64
 
 
 class Shard(NamedTuple):

@@ -39,18 +39,21 @@ from tideline.llm.batches import (
 from tideline.llm.hash_arrays import MAX_MAPPED_FILES, HashArrays, can_be_mapped
 from tideline.llm.packed import PACKED, joined, scatter, unpack
 from tideline.llm.routed_lookups import Lookup, map_with_lookups
-from tideline.llm.steps import store
+from tideline.llm.steps import freeing_shuffles, store
 from tideline.llm.words import Words
 from tideline.runtime.files import NewFolder, SharedPath
-from tideline.runtime.scratch import scratch_folder
+from tideline.runtime.scratch import scratch_folder, scratch_scope
 
 # Bytes of training text per pass and per task. They shape the job but not the model.
 PASS_BYTES = 32 << 20
 SHARD_BYTES = 8 << 20
-MAX_PASSES = 4
+
+# The more shards there are, the fewer words repeat within a message and the worse it compresses.
+# So many passes keep even a shuffle that does not compress smaller than the finished model.
+MAX_PASSES = 8
 
 # Each pass takes this fraction of the words that the one before it took.
-PASS_SHRINKAGE = 0.75
+PASS_SHRINKAGE = 0.8
 
 # Tasks sum their records whenever this many have gathered.
 SUMMED_AT_ONCE = 500_000
@@ -81,6 +84,8 @@ class _Layout:
     order: int
     n_passes: int
     n_shards: int
+    # What models were fitted with whose description does not say.
+    shrinkage: float = 0.75
 
     def grams(self, length: int) -> HashArrays:
         n_fields = _N_GRAM_COUNTS if length == 1 else 1
@@ -99,7 +104,7 @@ class _Layout:
 
     def pass_of(self, previous_words: np.ndarray) -> np.ndarray:
         passes = np.zeros(len(previous_words), np.uint8)
-        for share in np.cumsum(_pass_shares(self.n_passes))[:-1]:
+        for share in np.cumsum(_pass_shares(self.n_passes, self.shrinkage))[:-1]:
             passes += previous_words >= np.uint64(round(share * 2**16) << 48)
         return passes
 
@@ -153,7 +158,7 @@ class LanguageModel:
         ``score`` (the log10 probability), ``perplexity``, and ``base_score``, the log10
         probability by smoothed word counts alone. All unknown words count as one extra word.
         A null or empty text is just the end token. A text takes some tens of times its size in
-        memory.
+        memory. A model that is too large to map scores at once, into scratch tables.
         """
         schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
         docs, slice_bytes = id_and_text(docs), 3 * SLICE_BYTES
@@ -237,17 +242,19 @@ def fit_language_model(docs: DataFrame, order: int = 3, folder: str | None = Non
     root = NewFolder(spark, folder or scratch_folder(spark, "language-model"))
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_passes = min(n_bytes // PASS_BYTES + 1, MAX_PASSES)
-    n_shards = math.ceil((n_bytes + 1) * _pass_shares(n_passes)[0] / SHARD_BYTES)
-    shape = {"order": order, "n_passes": n_passes, "n_shards": n_shards}
+    n_shards = math.ceil((n_bytes + 1) * _pass_shares(n_passes, PASS_SHRINKAGE)[0] / SHARD_BYTES)
+    shape = dict(order=order, n_passes=n_passes, n_shards=n_shards, shrinkage=PASS_SHRINKAGE)
     layout = _Layout(_arrow_uri(root), **shape)
 
-    word_counts = []
-    for number in range(n_passes):
-        messages = _longest_grams(texts, layout, number)
-        for length in range(order, 0, -1):
-            messages = _reduce_level(messages, layout, number, length)
-        word_counts.append(store(messages, "word-counts").rows)
-    n_tokens = _write_vocabulary(reduce(DataFrame.union, word_counts), layout)
+    with scratch_scope(spark):
+        word_counts = []
+        for number in range(n_passes):
+            messages = _longest_grams(texts, layout, number)
+            for length in range(order, 0, -1):
+                messages = _reduce_level(messages, layout, number, length)
+            word_counts.append(store(messages, "word-counts").rows)
+        with freeing_shuffles(spark):
+            n_tokens = _write_vocabulary(reduce(DataFrame.union, word_counts), layout)
     spectra = [spectrum.tolist() for spectrum in _spectra(spark, layout).values()]
     description = {"shape": shape, "spectra": spectra, "train_tokens": n_tokens}
     root.publish(_DESCRIPTION, json.dumps(description).encode())
@@ -265,8 +272,8 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
     return LanguageModel(layout, spectra, description["train_tokens"])
 
 
-def _pass_shares(n_passes: int) -> np.ndarray:
-    sizes = PASS_SHRINKAGE ** np.arange(n_passes)
+def _pass_shares(n_passes: int, shrinkage: float) -> np.ndarray:
+    sizes = shrinkage ** np.arange(n_passes)
     return sizes / sizes.sum()
 
 

@@ -2,13 +2,16 @@
 
 Each slice of rows sends its questions to the tasks that map their shards, and the answers come
 back to it. A task opens the files of one shard only, so no worker's share grows with the tables.
+
+Questions and answers take several times the room of their text. The slices therefore go in waves,
+with one wave's shuffles on disk at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import count
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,42 +20,56 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tideline.llm.arrays import owners
+from tideline.llm.arrays import as_lists, offsets_of, owners, ragged
 from tideline.llm.batches import Columns, map_slices
 from tideline.llm.hash_arrays import HashArrays
-from tideline.llm.packed import PACKED, scatter, unpack
+from tideline.llm.packed import PACKED, group_order, scatter, unpack
+from tideline.llm.steps import store
 
 # The signature of HashArrays.lookup.
 Lookup = Callable[[HashArrays, np.ndarray | int, np.ndarray], np.ndarray]
 Work = Callable[[pa.RecordBatch, Lookup], Columns]
 
-# A question is the number of its call, its place in that call, and a table, part and hash. An
-# answer repeats the first two and adds the counts.
-_QUESTION_FIELDS = 5
-_ADDRESS_FIELDS = 2
+# Bytes of text per wave. Each wave reads the documents anew, so their number is bounded.
+WAVE_BYTES = 16 << 20
+MAX_WAVES = 10
+
+# A question is a hash, with a byte each in ``files`` for its table and part.
+_QUESTIONS = f"slice bigint, {PACKED}, files binary"
 
-_QUESTIONS = f"slice bigint, {PACKED}"
+# Answers keep the order of the questions and so need no address. A count takes one byte, and the
+# few that reach ``_LARGE`` are listed in full as well.
+_ANSWERS = "asker bigint, bucket int, packed binary, large array<bigint>"
+_LARGE = 255
 
 
 def map_with_lookups(
     docs: DataFrame, work: Work, tables: Sequence[HashArrays], schema: str, slice_bytes: int
 ) -> DataFrame:
-    """Map slices of documents by work that looks into ``tables``, which must be sharded alike.
+    """Map slices of documents by work that looks into ``tables``. This runs Spark jobs.
+
+    There may be 256 tables of 256 parts each, and they must be sharded alike.
 
     The work runs twice on each slice, first only to note its questions, so what it asks must not
     depend on the answers. Slices are made by hash and sorted, so that both runs and any retried
     task see the same rows. Only rows that are equal in both id and text must share one.
     """
     n_bytes = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 8)).first()[0] or 0
-    number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_bytes // slice_bytes + 1))
-    slices = docs.withColumn("slice", number).groupBy("slice")
+    n_waves = min(n_bytes // WAVE_BYTES + 1, MAX_WAVES)
+    n_slices = n_waves * (n_bytes // (n_waves * slice_bytes) + 1)
+    numbered = docs.withColumn("slice", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_slices)))
     layouts = (to_arrow_schema(StructType.fromDDL(one)) for one in (_QUESTIONS, schema))
     router = _Router(work, tables, *layouts)
 
-    questions = slices.applyInArrow(lambda key, rows: router.ask(key[0].as_py(), rows), _QUESTIONS)
-    by_shard = questions.repartitionById(tables[0].n_shards, "bucket")
-    answers = map_slices(by_shard, router.answer, "asker bigint, packed binary").groupBy("asker")
-    return slices.cogroup(answers).applyInArrow(lambda rows, got: router.finish(rows, got), schema)
+    def wave(number: int) -> DataFrame:
+        slices = numbered.where(F.col("slice") % n_waves == number).groupBy("slice")
+        asked = slices.applyInArrow(lambda key, rows: router.ask(key[0].as_py(), rows), _QUESTIONS)
+        by_shard = asked.repartitionById(tables[0].n_shards, "bucket")
+        both = slices.cogroup(map_slices(by_shard, router.answer, _ANSWERS).groupBy("asker"))
+        results = both.applyInArrow(lambda rows, got: router.finish(rows, got), schema)
+        return store(results, "wave").rows
+
+    return reduce(DataFrame.union, map(wave, range(n_waves)))
 
 
 @dataclass(frozen=True)
@@ -63,48 +80,69 @@ class _Router:
     result_schema: pa.Schema
 
     def ask(self, number: int, docs: pa.Table) -> pa.Table:
-        shards, questions = [], []
+        asked, files = [], []
 
         def note(table: HashArrays, parts: np.ndarray | int, hashes: np.ndarray) -> np.ndarray:
-            address = len(questions), np.arange(len(hashes))
-            fields = *address, self.tables.index(table), parts, hashes.view(np.int64)
-            questions.append(np.stack(np.broadcast_arrays(*fields)))
-            shards.append(table.shard_of(hashes))
+            file = np.empty((2, len(hashes)), np.uint8)
+            file[0], file[1] = self.tables.index(table), parts
+            asked.append(hashes)
+            files.append(file)
             return np.zeros((table.n_fields, len(hashes)), np.int64)
 
         self.work(_in_order(docs), note)
-        sent = scatter(np.concatenate(shards), np.hstack(questions))
+        hashes = np.concatenate(asked)
+        shards = self.tables[0].shard_of(hashes)
+        sent = dict(scatter(shards, hashes[None]))
+        sent["files"] = scatter(shards, np.hstack(files))["packed"]
         return pa.table({"slice": [number] * len(sent["bucket"]), **sent}, self.question_schema)
 
     def answer(self, batch: pa.RecordBatch) -> Columns:
-        """A hash that no table holds gets no answer."""
-        asked = list(unpack(batch["packed"], _QUESTION_FIELDS, np.int64))
-        *address, which, parts, hashes = np.hstack(asked)
-        answers = np.zeros((self._answer_fields, len(hashes)), np.int64)
-        answers[:_ADDRESS_FIELDS], counts = address, answers[_ADDRESS_FIELDS:]
+        asked = [hashes for (hashes,) in unpack(batch["packed"], 1)]
+        hashes, askers = np.concatenate(asked), owners(list(map(len, asked)))
+        which, parts = np.hstack(list(unpack(batch["files"], 2, np.uint8)))
+        counts = np.zeros((self._n_fields, len(hashes)), np.int64)
         for number, table in enumerate(self.tables):
             own = np.flatnonzero(which == number)
-            counts[: table.n_fields, own] = table.lookup(parts[own], hashes[own].view(np.uint64))
-        found = counts.any(axis=0)
-        sent = scatter(owners([one.shape[1] for one in asked])[found], answers[:, found])
-        return {"asker": batch["slice"].take(sent["bucket"]), "packed": sent["packed"]}
+            for field, found in zip(counts, table.lookup(parts.take(own), hashes.take(own))):
+                field[own] = found
+        small = np.minimum(counts, _LARGE).astype(np.uint8)
+        fields, places = _large_places(small)
+        n_large = np.bincount(askers.take(places), minlength=len(asked))
+        return {
+            "asker": batch["slice"],
+            "bucket": batch["bucket"],
+            "packed": scatter(askers, small)["packed"],
+            "large": as_lists(counts[fields, places], n_large),
+        }
 
     def finish(self, docs: pa.Table, replies: pa.Table) -> pa.Table:
-        received = unpack(replies["packed"], self._answer_fields, np.int64)
-        answers = np.hstack((np.empty((self._answer_fields, 0), np.int64), *received))
-        calls: Iterator[int] = count()
+        received = list(unpack(replies["packed"], self._n_fields, np.uint8))
+        small = np.hstack((np.empty((self._n_fields, 0), np.uint8), *received))
+        counts = small.astype(np.int64)
+        counts[_large_places(small)] = replies["large"].combine_chunks().flatten().to_numpy()
+        unread = np.zeros(self.tables[0].n_shards, np.int64)
+        unread[replies["bucket"].to_numpy()] = offsets_of([one.shape[1] for one in received])[:-1]
 
         def recall(table: HashArrays, parts: np.ndarray | int, hashes: np.ndarray) -> np.ndarray:
-            _, places, *counts = answers[:, answers[0] == next(calls)]
-            found = np.zeros((table.n_fields, len(hashes)), np.int64)
-            found[:, places] = counts[: table.n_fields]
-            return found
+            shards = table.shard_of(hashes)
+            sizes = np.bincount(shards, minlength=len(unread))
+            places = np.empty(len(hashes), np.int64)
+            places[group_order(shards)] = ragged(unread, sizes)
+            unread[:] += sizes
+            return counts[: table.n_fields].take(places, axis=1)
 
         return pa.table(dict(self.work(_in_order(docs), recall)), self.result_schema)
 
     @property
-    def _answer_fields(self) -> int:
-        return _ADDRESS_FIELDS + max(table.n_fields for table in self.tables)
+    def _n_fields(self) -> int:
+        return max(table.n_fields for table in self.tables)
+
+
+def _large_places(small: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The field and the question of each count that is listed in full, question by question."""
+    fields, places = np.unravel_index(np.flatnonzero(small == _LARGE), small.shape)
+    order = np.argsort(places, kind="stable")
+    return fields[order], places[order]
 
 
 def _in_order(docs: pa.Table) -> pa.RecordBatch:
