@@ -23,6 +23,7 @@ from tideline.sources.events import to_events
 from tideline.sources.synthetic import Disorder, Load
 from tideline.streaming.announced import AnnouncedWindows
 from tideline.streaming.keyed import KeyedRun
+from tideline.streaming.keyed_bulk import BulkKeyedRun
 from tideline.streaming.lossless import run_for, start_windowed
 from tideline.streaming.multi_source import LogSequencer, SourceWatermarks
 from tideline.streaming.native_run import NativeRun
@@ -32,6 +33,7 @@ __all__ = [
     "Aggregate",
     "Aggregator",
     "AnnouncedWindows",
+    "BulkKeyedRun",
     "CodedWindows",
     "CustomWindows",
     "Disorder",

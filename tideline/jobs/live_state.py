@@ -22,7 +22,7 @@ from tideline.sinks.journal import Journal
 from tideline.sources.events import to_events
 from tideline.sources.tables import read_table
 from tideline.streaming.announced import AnnouncedWindows
-from tideline.streaming.keyed import KeyedRun
+from tideline.streaming.keyed_bulk import BulkKeyedRun
 from tideline.streaming.ledger import ledger, reconcile
 from tideline.streaming.native_run import NativeRun
 from tideline.streaming.replay import Replay, in_landings
@@ -48,7 +48,7 @@ def stream_rider_tabs(spark: SparkSession, data_dir: str, output: str | None = N
     folder, rules = output_folder(spark, output), Tabs("fare", 10 * MINUTE_MS, max_events=5)
     landing = floor_div("arrival_ms", 5 * MINUTE_MS)
     replay = Replay(read_table(spark, data_dir, "trips"), landing, f"{folder}/replay")
-    run = KeyedRun(replay.stream(), ["rider_id"], rules, DEFAULT_LATENESS_MS, folder)
+    run = BulkKeyedRun(replay.stream(), ["rider_id"], rules, DEFAULT_LATENESS_MS, folder)
     _play_with_restart_and_flush(replay, run)
 
     due = F.col(TIME) + rules.hold_ms

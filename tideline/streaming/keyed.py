@@ -56,8 +56,7 @@ class KeyedRun(StatefulRun):
         result = StructType([*stream.select(*keys).schema, *StructType.fromDDL(rules.output)])
         self._either = StructType().add(RESULTS, result).add(LATE, stream.schema).toNullable()
         self._task = _Task(rules, keys, stream.columns, to_arrow_type(self._either))
-        untimed = stream.where(F.col(TIME).isNull()).select(F.struct("*").alias(UNTIMED))
-        final_rows = self._processed(stream, keys, lateness_ms).unionByName(untimed, True)
+        final_rows = self._processed(stream, keys, lateness_ms)
         settings = {"keys": keys, "rules": rules.describe(), "lateness_ms": lateness_ms}
         super().__init__(final_rows, folder, settings)
 
@@ -82,7 +81,9 @@ class KeyedRun(StatefulRun):
         blank = long(None).alias(CLOCK, metadata=clocked.schema[CLOCK].metadata)
         schema, timers = f"{_PACKED} binary", GroupStateTimeout.EventTimeTimeout
         by_key = clocked.select(*keys, packed, blank).groupBy(*keys)
-        return by_key.applyInPandasWithState(self._task.process, schema, schema, "append", timers)
+        rows = by_key.applyInPandasWithState(self._task.process, schema, schema, "append", timers)
+        untimed = stream.where(F.col(TIME).isNull()).select(F.struct("*").alias(UNTIMED))
+        return rows.unionByName(untimed, True)
 
     def _held_after(self, batch_id: int) -> DataFrame:
         watermark = long(self.checkpoint.watermark_after(batch_id))
@@ -96,15 +97,19 @@ class KeyedRun(StatefulRun):
         return final_rows.withColumn("either", unpack(_PACKED)).select("either.*", UNTIMED)
 
     def _outputs(self, rows: DataFrame, flushing: bool) -> dict[str, Split]:
-        rows = self._unpacked(rows)
-        output = F.coalesce(*(F.when(rows[name].isNotNull(), name) for name in rows.columns))
-        return {"all": Split(rows, output, {name: [name] for name in rows.columns})}
+        return by_output(self._unpacked(rows))
 
     def _read(self, name: str) -> DataFrame:
         rows = self.journal.output(name) if self.journal.size else self._unpacked(self._no_rows())
         return rows.select(f"{name}.*")
 
 
+def by_output(rows: DataFrame) -> dict[str, Split]:
+    """Send each row to the output that is named like its one column that is set."""
+    output = F.coalesce(*(F.when(rows[name].isNotNull(), name) for name in rows.columns))
+    return {"all": Split(rows, output, {name: [name] for name in rows.columns})}
+
+
 @dataclass(frozen=True)
 class _Task:
     """What the workers do. A packed event begins with its ``seq``, so that it sorts as bytes."""

@@ -20,7 +20,7 @@ from tideline.streaming.lossless import checkpoint_of
 from tideline.streaming.reports import Reports, counting_output
 from tideline.streaming.start import start_accounted
 
-_FLUSH = "flush"
+FLUSH = "flush"
 
 
 class StatefulRun(ABC):
@@ -53,11 +53,11 @@ class StatefulRun(ABC):
     def flush(self) -> None:
         """End the input of the stopped stream: publish what its saved state still holds."""
         if not self.flushed:
-            self.journal.append(_FLUSH, self._outputs(self._unpublished(), flushing=True))
+            self.journal.append(FLUSH, self._outputs(self._unpublished(), flushing=True))
 
     @property
     def flushed(self) -> bool:
-        return self.journal.has(_FLUSH)
+        return self.journal.has(FLUSH)
 
     @property
     def watermark_ms(self) -> int | None:
