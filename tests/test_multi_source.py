@@ -26,6 +26,7 @@ from tideline.functions.aggregates import measures
 from tideline.functions.times import LONG_MAX, LONG_MIN
 from tideline.operators.idle_sources import lowest_holds
 from tideline.operators.logs import MissingOffset
+from tideline.runtime.scratch import materialize
 
 LOGGED = "log string, place bigint, arrival_ms bigint, key string, value double, event_ms bigint"
 SOURCED = f"{SCHEMA}, source string, arrival_ms bigint"
@@ -100,6 +101,47 @@ def test_a_row_is_released_as_soon_as_its_place_is_certain(spark, folder):
         stage.process(entries(spark), 3)
 
 
+@pytest.fixture
+def stored(monkeypatch):
+    """The scratch tables that sequencing writes."""
+    tables = []
+
+    def noting(rows, label):
+        tables.append(materialize(rows, label))
+        return tables[-1]
+
+    monkeypatch.setattr("tideline.operators.logs.materialize", noting)
+    return tables
+
+
+def test_rows_far_beyond_a_gap_wait_without_being_sorted(spark, stored):
+    rows = [("a", n, n) for n in range(1000) if not 64 <= n < 128]
+    rows += [("b", n, n) for n in range(1000) if n != 70]
+    sent = entries(spark, *rows, ("b", 150, 150))
+    released, held, cursors = logs("a", "b").sequence(sent, final=False)
+    feed = sorted(rows, key=lambda row: (row[2], row[0]))[:127]
+    numbered = [(seq, *row[:2]) for seq, row in enumerate(feed, 1)]
+    assert_rows(released.select("seq", "log", "place"), numbered)
+    assert_rows(held.select("log", "place", "arrival_ms"), [row for row in rows if row not in feed])
+    assert cursors == {"a": (64, 63), "b": (63, 62)}
+    assert [table.n_rows for table in stored] == [64 + 191]
+    with pytest.raises(MissingOffset, match="offset 64 of 'a'"):
+        logs("a", "b").sequence(sent)
+
+
+def test_copies_and_gaps_are_found_with_one_stored_copy(spark, finely_split, stored):
+    # The first row's stamp holds for all of "a", also beyond its gaps.
+    rows = [("a", n, 50 - n) for n in range(30) if n not in (12, 20)]
+    rows += [("b", n, 45 + n) for n in range(10)]
+    released, held, cursors = logs("a", "b").sequence(entries(spark, *rows * 3), final=False)
+    feed = [*(("b", n) for n in range(5)), *(("a", n) for n in range(12))]
+    numbered = [(seq, *row) for seq, row in enumerate(feed, 1)]
+    assert_rows(released.select("seq", "log", "place"), numbered)
+    assert_rows(held.select("log", "place"), [row[:2] for row in rows if row[:2] not in feed])
+    assert cursors == {"a": (12, 50), "b": (5, 49)}
+    assert [table.n_rows for table in stored] == [len(rows)]
+
+
 @pytest.mark.parametrize("row", [("c", 0, 1), ("a", None, 1), ("a", -1, 1), ("a", 0, None)])
 def test_a_row_that_cannot_be_placed_is_an_error(spark, row):
     with pytest.raises(ValueError, match="declared log"):

@@ -10,6 +10,7 @@ certain once it ranks no later than the earliest of those last rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -18,15 +19,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.columns import SEQ
-from tideline.functions.times import long
+from tideline.functions.times import floor_div, long
+from tideline.operators.ranges import range_count
 from tideline.operators.running import Frame, running_max, running_sum, with_running
 from tideline.runtime.scratch import literal_table, materialize
 
 # Bounds what is collected, broadcast and saved: a few numbers per log.
 MAX_LOGS = 100_000
 
+# Logs are sorted with all their columns, and a task holds its range twice, so ranges are small.
+RANGE_ROWS = 500_000
+
 _STAMP = "_stamp"
 _NEXT_OFFSET = "_next_offset"
+_GAP = "_gap"
+
+# Offsets are surveyed in blocks from their log's cursor on, as the bits of one BIGINT each.
+_BLOCK_OFFSETS = 64
+_BLOCK = "_block"
+_LAST_SORTED = "_last_sorted"
+
+
+def log_range_count(rows: DataFrame, n_rows: int) -> int:
+    """How many ranges the rows of logs are sorted in."""
+    return max(range_count(rows, n_rows), math.ceil(n_rows / RANGE_ROWS))
 
 
 class MissingOffset(ValueError):
@@ -77,64 +93,124 @@ class Logs:
         a log and offset must be copies, and count once. With ``final`` nothing more will come, so
         all rows are released and a gap raises :class:`MissingOffset`. A row of an undeclared log,
         or without a valid offset or arrival time, raises ``ValueError``.
+
+        The rows are read several times, so store them first if they are costly.
         """
         cursors = {name: Cursor(*(cursors or {}).get(name, ())) for name in self.names}
-        stamped = self._stamped(self._unreleased(rows, cursors))
-        contiguous = F.col(_STAMP).isNotNull()
-        ends = after = self._advanced(cursors, stamped.where(contiguous))
+        n_rows, last_sorted = self._survey(self._unreleased(rows, cursors, {}))
+        unreleased = self._unreleased(rows, cursors, last_sorted)
+        block = floor_div(self._ahead(), _BLOCK_OFFSETS)
+        must_wait = F.coalesce(block > F.col(_LAST_SORTED), F.lit(False))
+        stamped = self._stamped(unreleased.where(~must_wait).drop(_LAST_SORTED), n_rows)
+        after, gaps = self._advanced(cursors, stamped)
+        ends = after | gaps
         if final:
-            certain = contiguous
-            if beyond := stamped.where(~contiguous).select(self.log).first():
-                name = beyond[0]
+            certain = F.lit(True)
+            if gaps or last_sorted:
+                name = min([*gaps, *last_sorted])
                 raise MissingOffset(f"offset {ends[name].next_offset} of {name!r} never came")
         else:
-            certain = contiguous & self._no_later_than_all(ends)
-            after = self._advanced(cursors, stamped.where(certain))
+            certain = self._no_later_than_all(ends)
+            after, _ = self._advanced(cursors, stamped.where(certain))
 
         n_before, n_after = (sum(c.next_offset for c in one.values()) for one in (cursors, after))
         order, place = [_STAMP, self.log, self.offset], {SEQ: running_sum(long(1), Frame.THROUGH)}
-        placed = with_running(stamped.where(certain), order, place, n_rows=n_after - n_before)
+        ready, n_ready = stamped.where(certain).drop(_GAP), n_after - n_before
+        placed = with_running(ready, order, place, (), n_ready, log_range_count(ready, n_ready))
         released = placed.withColumn(SEQ, F.col(SEQ) + n_before).drop(_STAMP)
-        return Sequenced(released, stamped.where(~certain).drop(_STAMP), after)
-
-    def _unreleased(self, rows: DataFrame, cursors: Mapping[str, Cursor]) -> DataFrame:
-        """Each row that is beyond its log's cursor, once, with that cursor. Bad rows stay in."""
+        held = stamped.where(~certain).select(rows.columns)
+        if last_sorted:
+            held = held.union(unreleased.where(must_wait).select(rows.columns))
+        return Sequenced(released, held, after)
+
+    def _unreleased(
+        self, rows: DataFrame, cursors: Mapping[str, Cursor], last_sorted: Mapping[str, int]
+    ) -> DataFrame:
+        """The rows beyond their log's cursor, with what is known of that log. Bad rows stay in."""
+        facts = (_NEXT_OFFSET, _STAMP, _LAST_SORTED)
         records = [
-            {self.log: name, _NEXT_OFFSET: cursor.next_offset, _STAMP: cursor.stamp}
+            {self.log: name, **dict(zip(facts, (*cursor, last_sorted.get(name))))}
             for name, cursor in cursors.items()
         ]
-        schema = f"{self.log} string, {_NEXT_OFFSET} bigint, {_STAMP} bigint"
+        schema = ", ".join([f"{self.log} string", *(f"{fact} bigint" for fact in facts)])
         known = F.broadcast(literal_table(rows.sparkSession, records, schema))
         is_new = self._is_invalid() | (F.col(self.offset) >= F.col(_NEXT_OFFSET))
-        joined = rows.join(known, self.log, "left").select(*rows.columns, _NEXT_OFFSET, _STAMP)
-        return joined.where(is_new).dropDuplicates([self.log, self.offset])
-
-    def _stamped(self, rows: DataFrame) -> DataFrame:
-        """Store the rows with their stamps, which are null beyond a gap."""
-        rows, n_rows = materialize(rows, "unreleased")
-        invalid = rows.where(self._is_invalid()).select(self.log, self.offset, self.arrival)
-        if bad := invalid.first():
-            raise ValueError(f"a row needs a declared log, an offset and an arrival time: {bad}")
-        so_far = {
-            "_n_rows": running_sum(long(1), Frame.THROUGH),
-            "_latest": running_max(self.arrival, Frame.THROUGH),
+        return rows.join(known, self.log, "left").select(*rows.columns, *facts).where(is_new)
+
+    def _survey(self, rows: DataFrame) -> tuple[int, dict[str, int]]:
+        """Check and count the rows, and find the last block to be sorted of each log with more.
+
+        The rows beyond it follow a gap and have no copies, so they can wait as they are.
+        """
+        bit = F.call_function("shiftleft", long(1), (self._ahead() % _BLOCK_OFFSETS).cast("int"))
+        counts = {
+            "_n_rows": F.count("*"),
+            "_n_offsets": F.bit_count(F.bit_or(bit)),
+            "_n_invalid": F.count_if(self._is_invalid()),
         }
-        contiguous = F.col(self.offset) == F.col(_NEXT_OFFSET) + F.col("_n_rows") - 1
-        stamped = with_running(rows, [self.offset], so_far, [self.log], n_rows).withColumn(
-            _STAMP, F.when(contiguous, F.greatest(_STAMP, "_latest"))
+        n_rows, n_offsets, n_invalid, block, at = map(F.col, (*counts, _BLOCK, "_at"))
+        first_gap = F.min(F.when(n_offsets < _BLOCK_OFFSETS, at))
+        last_sorted = F.greatest(first_gap, F.max(F.when(n_rows > n_offsets, at)))
+        per_log = (
+            rows.groupBy(self.log, floor_div(self._ahead(), _BLOCK_OFFSETS).alias(_BLOCK))
+            .agg(*(count.alias(name) for name, count in counts.items()))
+            # The first block without a row is block 0 or follows one that has rows.
+            .withColumn("_at", F.explode(F.array_distinct(F.array(long(0), block, block + 1))))
+            .groupBy(self.log, at)
+            .agg(*(F.sum(F.when(at == block, F.col(n)).otherwise(0)).alias(n) for n in counts))
+            .groupBy(self.log)
+            .agg(last_sorted, F.max(at) - 1, F.sum(n_rows), F.sum(n_invalid))
+            .collect()
         )
-        return materialize(stamped.drop(_NEXT_OFFSET, *so_far), "stamped").rows
+        if any(n_bad for *_, n_bad in per_log):
+            bad = rows.where(self._is_invalid()).select(self.log, self.offset, self.arrival).first()
+            raise ValueError(f"a row needs a declared log, an offset and an arrival time: {bad}")
+        with_more = {name: through for name, through, last, *_ in per_log if through < last}
+        return sum(size for *_, size, _ in per_log), with_more
 
-    def _advanced(self, cursors: Mapping[str, Cursor], passed: DataFrame) -> dict[str, Cursor]:
-        lasts = passed.groupBy(self.log).agg(F.max(self.offset), F.max(_STAMP)).collect()
-        return {**cursors, **{name: Cursor(offset + 1, stamp) for name, offset, stamp in lasts}}
+    def _stamped(self, rows: DataFrame, at_most: int) -> DataFrame:
+        """Store each row once, with its stamp. One sort finds the copies, stamps and gaps.
+
+        A row that follows a gap has the cursor before that in ``_GAP``. Stamps beyond a gap may
+        still rise.
+        """
+        earlier = {"_previous": running_max(self.offset), "_latest": running_max(self.arrival)}
+        n_ranges = log_range_count(rows, at_most)
+        rows = with_running(rows, [self.offset], earlier, [self.log], at_most, n_ranges)
+        offset, expected = F.col(self.offset), F.coalesce(F.col("_previous") + 1, _NEXT_OFFSET)
+        stamp = F.greatest(_STAMP, "_latest")
+        cursor = F.struct(expected.alias(_NEXT_OFFSET), stamp.alias(_STAMP))
+        stamped = rows.where(offset >= expected).withColumns(
+            {_GAP: F.when(offset > expected, cursor), _STAMP: F.greatest(stamp, self.arrival)}
+        )
+        return materialize(stamped.drop(_NEXT_OFFSET, *earlier), "stamped").rows
+
+    def _advanced(
+        self, cursors: Mapping[str, Cursor], passed: DataFrame
+    ) -> tuple[dict[str, Cursor], dict[str, Cursor]]:
+        """The cursors after some stamped rows, and before the first gap of each log with one."""
+        # Field by field, since Spark would sort the rows to find the least struct.
+        missing = F.col(_GAP)[_NEXT_OFFSET]
+        first_gap = F.min(missing), F.min_by(F.col(_GAP)[_STAMP], missing)
+        per_log = passed.groupBy(self.log).agg(F.max(self.offset), F.max(_STAMP), *first_gap)
+        after, gaps = dict(cursors), {}
+        for name, offset, stamp, *gap in per_log.collect():
+            after[name] = Cursor(offset + 1, stamp)
+            if gap[0] is not None:
+                gaps[name] = Cursor(*gap)
+        return after, gaps
 
     def _no_later_than_all(self, ends: Mapping[str, Cursor]) -> Column:
         if not ends or any(end.stamp is None for end in ends.values()):
             return F.lit(False)
         # Code points and UTF-8 bytes, by which Spark compares, have the same order.
         stamp, name = min((end.stamp, name) for name, end in ends.items())
-        return (F.col(_STAMP) < stamp) | ((F.col(_STAMP) == stamp) & (F.col(self.log) <= name))
+        log, offset = F.col(self.log), F.col(self.offset)
+        tie_break = (log < name) | ((log == name) & (offset < ends[name].next_offset))
+        return (F.col(_STAMP) < stamp) | ((F.col(_STAMP) == stamp) & tie_break)
+
+    def _ahead(self) -> Column:
+        return F.when(self._is_invalid(), 0).otherwise(F.col(self.offset) - F.col(_NEXT_OFFSET))
 
     def _is_invalid(self) -> Column:
         needed = (F.col(name).isNull() for name in (_NEXT_OFFSET, self.offset, self.arrival))
