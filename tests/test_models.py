@@ -4,12 +4,13 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.brute_force import as_table, messy_feed, with_watermarks
+from tests.brute_force import Event, as_table, messy_feed, with_watermarks
 from tests.comparing import assert_rows
 from tideline.models.clustering import cluster
 from tideline.models.expectations import forecast_week
 from tideline.models.gap_fit import fit_gap
 from tideline.operators.holdback import SessionTrial, search_session_holdback
+from tideline.operators.watermarked_sessions import WatermarkedSessions
 
 
 def test_the_fitted_gap_is_where_the_iteration_stops(spark, finely_split):
@@ -36,6 +37,42 @@ def test_the_holdback_search_finds_the_first_setting_that_is_enough(spark, permi
     assert found == SessionTrial(lateness_ms, len(outcome.late), len(outcome.windows))
 
 
+def feed_with_stragglers(keys, share):
+    rng = random.Random(54)
+    delays = (rng.randrange(600) * (rng.random() < share) for _ in range(2000))
+    times = (5 * seq - 3000 - delay for seq, delay in enumerate(delays))
+    return [Event(seq, rng.choice(keys), 1.0, time) for seq, time in enumerate(times)]
+
+
+def first_holdback_that_is_enough(events, gap_ms, permille, step_ms):
+    for lateness_ms in range(0, 10**6, step_ms):
+        outcome = brute_force.session_windows(with_watermarks(events, lateness_ms), gap_ms)
+        if len(outcome.late) * 1000 <= permille * len(outcome.fates):
+            return SessionTrial(lateness_ms, len(outcome.late), len(outcome.windows))
+
+
+def test_a_holdback_trial_runs_only_stragglers_and_their_sessions(spark, monkeypatch):
+    sizes = []
+
+    def noting(stamped, keys, gap_ms, aggregates=None, open_states=None):
+        sizes.append(stamped.count() + (open_states.count() if open_states else 0))
+        return WatermarkedSessions(stamped, keys, gap_ms, aggregates, open_states)
+
+    monkeypatch.setattr("tideline.operators.holdback.WatermarkedSessions", noting)
+    monkeypatch.setattr("tideline.operators.sessions.BLOCK_GAPS", 25)
+    events = feed_with_stragglers(["a", "b", "c", "d", None], 0.05)
+    found = search_session_holdback(as_table(spark, events), ["key"], 40, 20, 50)
+    assert found == first_holdback_that_is_enough(events, 40, 20, 50)
+    assert len(sizes) > 1 and max(sizes) < len(events) / 5
+
+
+def test_the_holdback_search_goes_far_down_where_most_stragglers_are_rescued(spark):
+    events = feed_with_stragglers(["busy"] * 30 + ["quiet"], 0.3)
+    found = search_session_holdback(as_table(spark, events), ["key"], 40, 20, 200)
+    assert found == first_holdback_that_is_enough(events, 40, 20, 200)
+    assert found.lateness_ms == 200
+
+
 def points(spark, vectors):
     return as_table(spark, list(enumerate(vectors)), "id bigint, vector array<double>")
 

@@ -5,20 +5,25 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tideline.columns import END, SEQ, TIME, WM_BEFORE
 from tideline.functions.times import floor_div, floor_to, long
 from tideline.functions.windows import Tumbling, require_at_least, timed
 from tideline.operators.percentiles import N_THROUGH, N_VALUES, at_rank, rank_values
+from tideline.operators.sessions import ISOLATED, sure_sessions
 from tideline.operators.watermarked_sessions import WatermarkedSessions
 from tideline.operators.watermarks import HoldBack, stamp, store_stamped
-from tideline.runtime.scratch import scratch_scope
+from tideline.runtime.scratch import materialize, scratch_scope
 
 # The smallest hold-back with which an event is on time.
 _NEEDED = "needed_ms"
 
+# Trials are first prepared for this many more stragglers per mille than may be late. That shapes
+# the job but not its result.
+SPARE_PERMILLE = 40
+
 
 @dataclass(frozen=True)
 class SessionTrial:
@@ -82,24 +87,28 @@ def search_session_holdback(
 
     Rescues make an event's fate depend on that of others, so candidates have to be run. The
     hold-back that would do without any rescue is an upper bound and usually close. The search
-    steps down from it in growing strides and then bisects.
+    steps down from it in growing strides and then bisects. What all candidates agree on is worked
+    out once, so that each runs only the stragglers and the sessions that those overlap.
     """
     require_at_least(1, gap_ms=gap_ms, step_ms=step_ms)
     events = store_stamped(HoldBack(0).feed(events.select(*keys, SEQ, TIME)))
     needs = _with_needed(events, F.col(TIME) + gap_ms)
     stepped = needs.withColumn(_NEEDED, floor_to(F.col(_NEEDED) + (step_ms - 1), step_ms))
-    bound = _meet_targets(stepped, [permille]).first()
+    bound, lax = _meet_targets(stepped, [permille, min(permille + SPARE_PERMILLE, 1000)]).collect()
 
     enough, too_little, stride = bound["lateness_ms"] // step_ms, -1, 1
-    best = None
+    least_ms = min(lax["lateness_ms"] + gap_ms, max(enough - 1, 0) * step_ms)
+    trials, best = _Trials(events, keys, gap_ms, least_ms), None
     while enough - too_little > 1:
         steps = max(enough - stride, (enough + too_little) // 2)
-        trial = _try_sessions(events, keys, gap_ms, steps * step_ms)
+        if steps * step_ms < trials.least_ms:
+            trials = _Trials(events, keys, gap_ms, (too_little + 1) * step_ms)
+        trial = trials.run(steps * step_ms)
         if trial.n_late <= bound["n_allowed"]:
             best, enough, stride = trial, steps, stride * 2
         else:
             too_little = steps
-    return best or _try_sessions(events, keys, gap_ms, enough * step_ms)
+    return best or trials.run(enough * step_ms)
 
 
 def _with_newest_time(events: DataFrame) -> DataFrame:
@@ -126,10 +135,26 @@ def _meet_targets(needs: DataFrame, permilles: Sequence[int]) -> DataFrame:
     return rank_values(needs, [], _NEEDED).agg(targets).select(F.inline("targets"))
 
 
-def _try_sessions(
-    events: DataFrame, keys: Sequence[str], gap_ms: int, lateness_ms: int
-) -> SessionTrial:
-    held_back = events.withColumn(WM_BEFORE, F.col(WM_BEFORE) - lateness_ms)
-    with scratch_scope(events.sparkSession):
-        sessions = WatermarkedSessions(held_back, keys, gap_ms)
-        return SessionTrial(lateness_ms, sessions.late().count(), sessions.n_sessions)
+class _Trials:
+    """Runs sessions under any hold-back of at least ``least_ms``.
+
+    An event that is not behind the watermark with that one is not with a larger one either. Such
+    events are fused once, and their sessions are only counted unless another event overlaps them.
+    """
+
+    def __init__(self, events: DataFrame, keys: Sequence[str], gap_ms: int, least_ms: int):
+        self._keys, self._gap_ms, self.least_ms = keys, gap_ms, least_ms
+        behind = F.coalesce(F.col(TIME) < F.col(WM_BEFORE) - least_ms, F.lit(False))
+        self._stragglers = materialize(events.where(behind), "behind").rows
+        isolated = Observation()
+        sessions = sure_sessions(events, keys, gap_ms, behind)
+        sessions = sessions.observe(isolated, F.count_if(ISOLATED).alias("n"))
+        self._nearby = materialize(sessions.where(~F.col(ISOLATED)).drop(ISOLATED), "nearby").rows
+        self._n_isolated = isolated.get["n"]
+
+    def run(self, lateness_ms: int) -> SessionTrial:
+        held_back = self._stragglers.withColumn(WM_BEFORE, F.col(WM_BEFORE) - lateness_ms)
+        with scratch_scope(held_back.sparkSession):
+            rest = WatermarkedSessions(held_back, self._keys, self._gap_ms, None, self._nearby)
+            n_sessions = self._n_isolated + rest.n_sessions
+            return SessionTrial(lateness_ms, rest.late().count(), n_sessions)

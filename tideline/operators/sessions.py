@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.columns import END, START, TIME
@@ -19,6 +19,8 @@ from tideline.runtime.scratch import materialize
 BLOCK_GAPS = 4096
 TILE_GAPS = 4
 
+ISOLATED = "_isolated"
+
 
 def sessionize(
     events: DataFrame, keys: Sequence[str], gap_ms: int | Column, aggregates: Aggregates
@@ -54,6 +56,44 @@ def fuse_sessions(
     return fuse_intervals(pieces, keys, in_gaps(BLOCK_GAPS, gap_ms), aggregates)
 
 
+def sure_sessions(
+    events: DataFrame, keys: Sequence[str], gap_ms: int, doubtful: Column
+) -> DataFrame:
+    """Fuse the events that are not ``doubtful``, block by block, and tell which results stand.
+
+    One that is ``ISOLATED`` overlaps no other event's interval, so it is a whole session whatever
+    becomes of the doubtful events. The others, and any at a block's edge, may have to be fused on.
+    """
+    in_doubt, start, end, block = map(F.col, ("_in_doubt", START, END, "_block"))
+    block_ms = in_gaps(BLOCK_GAPS, gap_ms)
+    marked = events.withColumn("_in_doubt", doubtful)
+    pieces = session_pieces(marked, [*keys, "_in_doubt"], gap_ms, {})
+    by_start = Window.partitionBy(*keys, "_block").orderBy(START)
+
+    def is_reached_by(kind: Column) -> Column:
+        reach = F.max(F.when(kind, end)).over(by_start.rowsBetween(*Frame.BEFORE.value))
+        return F.coalesce(reach > start, F.lit(False))
+
+    opens = ~in_doubt & ~is_reached_by(~in_doubt)
+    opened = F.max(F.when(F.col("_opens"), start)).over(by_start.rowsBetween(*Frame.THROUGH.value))
+    fused = (
+        pieces.withColumn("_block", floor_to(START, block_ms))
+        .withColumns({"_opens": opens, "_reached": is_reached_by(in_doubt)})
+        .withColumn("_opened", opened)
+        .where(F.col("_opened").isNotNull())
+        .groupBy(*keys, "_block", "_opened")
+        .agg(
+            F.max(F.when(~in_doubt, end)).alias(END),
+            F.max(~in_doubt & F.col("_reached")).alias("_reached"),
+            F.min(F.when(in_doubt, start)).alias("_next_doubt"),
+        )
+        .withColumnRenamed("_opened", START)
+    )
+    meets_doubt = F.col("_reached") | F.coalesce(F.col("_next_doubt") < end, F.lit(False))
+    at_edge = (start - block < gap_ms) | (end - block > block_ms)
+    return fused.select(*keys, START, END, (~meets_doubt & ~at_edge).alias(ISOLATED))
+
+
 def label_sessions(
     events: DataFrame, keys: Sequence[str], gap_ms: int, aggregates: Aggregates
 ) -> DataFrame:
